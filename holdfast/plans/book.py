@@ -12,7 +12,7 @@ from holdfast.operators import churn, curated, enrichment, rollups
 from holdfast.operators.candidates import action_candidates
 from holdfast.operators.households import bundle_gaps_of, household_bundle_gap
 from holdfast.operators.recommendations import flag_suppressed, rank_actions, score_candidates
-from holdfast.operators.suppression import suppression_list
+from holdfast.operators.suppression import exclude_suppressed, suppression_list
 from holdfast.operators.timeline import customer_timeline
 from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import Tables
@@ -201,6 +201,13 @@ class Book:
         """Each customer's actions, marked recommended or suppressed and ranked."""
         return rank_actions(self.flagged_actions)
 
+    @cached_property
+    def allowed_actions(self) -> DataFrame:
+        """The feed for outside systems: only the actions that nothing blocks, and their value."""
+        return exclude_suppressed(self.scored_actions, self.for_actions.suppressions).selectExpr(
+            "party_id", "action_type", "evidence_ref", "channel", "expected_value", "nba_score"
+        )
+
     @cached_property
     def for_actions(self) -> Book:
         """The book that this one's actions are built on, with just their inputs stored."""
