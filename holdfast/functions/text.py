@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Sequence
 from string import Formatter
 
 from holdfast.functions.expressions import literal
@@ -29,22 +30,33 @@ def words(text: str) -> str:
     return f"regexp_extract_all(lower({text}), {literal(WORD)}, 0)"
 
 
-def spaced_words(text: str) -> str:
-    """The words of a text, each between spaces of its own, as the phrase functions expect them."""
-    return f"concat(' ', regexp_replace(lower({text}), {literal(_WORD_GAP)}, '  '), ' ')"
+def known_words(said: str, phrases: Iterable[str]) -> str:
+    """Those of the ``words`` of a text that belong to any of the phrases, each once.
 
+    Most of a text is none of them, so later questions about it are cheap to ask of this array.
+    """
+    vocabulary = sorted({word for phrase in phrases for word in _words_of(phrase)})
+    return f"array_intersect({said}, CAST({literal(vocabulary)} AS array<string>))"
 
-def has_phrase(spaced: str, phrase: str) -> str:
-    """Whether a word, or a run of consecutive words, occurs in ``spaced_words`` text."""
-    return f"contains({spaced}, {literal(_spaced(phrase))})"
 
+def count_phrase(said: str, known: str, phrase: str) -> str:
+    """How often a word, or a run of consecutive words, occurs among the ``words`` of a text."""
+    first, *rest = _words_of(phrase)
+    if rest:
+        # Each word has spaces of its own, so repeats that follow each other are all found.
+        spaced = "".join(f" {word} " for word in (first, *rest))
+        text = f"concat(' ', array_join({said}, '  '), ' ')"
+        count = f"regexp_count({text}, {literal(spaced)})"
+    else:
+        count = f"size({said}) - size(array_remove({said}, {literal(first)}))"
+    return f"IF({_has_words(known, phrase)}, {count}, 0)"
 
-def count_phrases(spaced: str, phrases: Sequence[str]) -> str:
-    """How often any of the phrases occurs in ``spaced_words`` text."""
-    if not phrases:
-        return "0"
-    choices = "|".join(_verbatim(_spaced(phrase).strip()) for phrase in phrases)
-    return f"regexp_count({spaced}, {literal(f' (?:{choices}) ')})"
+
+def has_phrase(said: str, known: str, phrase: str) -> str:
+    """Whether ``count_phrase`` would find the phrase at all."""
+    if len(_words_of(phrase)) == 1:
+        return _has_words(known, phrase)
+    return f"{count_phrase(said, known, phrase)} > 0"
 
 
 def first_sentence(text: str) -> str:
@@ -56,7 +68,7 @@ def sentence_with(text: str, phrases: Sequence[str]) -> str:
     """The first sentence that holds one of the phrases, verbatim; null if none does."""
     if not phrases:
         return "CAST(NULL AS string)"
-    choices = "|".join(_WORD_GAP.join(map(_verbatim, phrase.split())) for phrase in phrases)
+    choices = "|".join(_WORD_GAP.join(_words_of(phrase)) for phrase in phrases)
     # Matches may only begin where a sentence does, which keeps the search linear in the text.
     pattern = (
         f"(?iu)(?<!{_IN_SENTENCE}){_IN_SENTENCE}*?"
@@ -81,9 +93,9 @@ def standard_code(text: str) -> str:
     return f"upper({blank_to_null(text)})"
 
 
-def _spaced(phrase: str) -> str:
-    return "".join(f" {word} " for word in phrase.lower().split())
+def _words_of(phrase: str) -> list[str]:
+    return re.findall(r"[^\W_]+", phrase.lower())
 
 
-def _verbatim(text: str) -> str:
-    return rf"\Q{text}\E"
+def _has_words(known: str, phrase: str) -> str:
+    return " AND ".join(f"array_contains({known}, {literal(word)})" for word in _words_of(phrase))

@@ -81,9 +81,10 @@ def _train(examples: DataFrame, learner: Estimator) -> PipelineModel:
     )
     lowest, highest = training.selectExpr("min(label)", "max(label)").first()
     if lowest == highest:
-        # There is nothing to tell apart: answer with the only label seen, or with a shrug.
+        # There is nothing to tell apart: answer with the only label seen, or with the middle.
         guess = literal(0.5 if lowest is None else lowest)
-        return PipelineModel([SQLTransformer(statement=f"SELECT *, {guess} prediction FROM __THIS__")])
+        constant = SQLTransformer(statement=f"SELECT *, {guess} AS prediction FROM __THIS__")
+        return PipelineModel([constant])
     stages = [
         RegexTokenizer(inputCol="transcript_text", outputCol="words", pattern=WORD, gaps=False),
         HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS, binary=True),

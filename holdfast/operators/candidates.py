@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from holdfast.functions.expressions import aliased, any_of, first_label, literal, rows_of
 from holdfast.functions.text import render
 from holdfast.operators import catalog
+from holdfast.operators.rows import stack
 from holdfast.operators.skew import join_skewed
 from holdfast.sources.tables import Tables
 
@@ -137,11 +137,10 @@ def action_candidates(sources: Tables, rules: Sequence[Eligibility] = ELIGIBILIT
             proposed = _propose(sources[rule.table], [rule], rule.link)
             evidence.setdefault(rule.link, []).append(proposed)
     for link, parts in evidence.items():
-        proposed = reduce(DataFrame.unionByName, parts)
-        proposals.append(join_skewed(proposed, customers, [link], "inner"))
+        proposals.append(join_skewed(stack(parts), customers, [link], "inner"))
 
     columns = ("party_id", "action_type", "evidence_ref", *aliased(_INHERITED), "reason_text")
-    return reduce(DataFrame.unionByName, (rows.selectExpr(*columns) for rows in proposals))
+    return stack(rows.selectExpr(*columns) for rows in proposals)
 
 
 def _propose(rows: DataFrame, rules: Sequence[Eligibility], keep: str) -> DataFrame:

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.functions.expressions import aliased, lookup
+from holdfast.functions.expressions import lookup
 from holdfast.sources.schemas import MONEY, SCORE
 from holdfast.sources.tables import small_table
 
@@ -134,13 +134,10 @@ def in_category(*categories: str) -> tuple[Action, ...]:
     return tuple(action for action in CATALOG if action.category in categories)
 
 
-def with_catalog(actions: DataFrame, catalog: Sequence[Action] = CATALOG) -> DataFrame:
-    """Add the catalog's attributes to each row by its ``action_type``; null for unknown types."""
-    attributes = {}
-    for name, data_type in _ATTRIBUTE_TYPES.items():
-        values = {action.action_type: getattr(action, name) for action in catalog}
-        attributes[name] = f"CAST({lookup('action_type', values)} AS {data_type})"
-    return actions.selectExpr("*", *aliased(attributes))
+def attribute(name: str, catalog: Sequence[Action] = CATALOG) -> str:
+    """An expression for one attribute of a row's ``action_type``; null for an unknown type."""
+    values = {action.action_type: getattr(action, name) for action in catalog}
+    return f"CAST({lookup('action_type', values)} AS {_ATTRIBUTE_TYPES[name]})"
 
 
 def action_catalog(spark: SparkSession, catalog: Sequence[Action] = CATALOG) -> DataFrame:

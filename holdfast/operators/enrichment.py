@@ -11,6 +11,7 @@ from holdfast.functions.expressions import aliased, evaluated_once, holds, liter
 from holdfast.functions.json_replies import is_one_value, json_field, parse_sealed, reply_body
 from holdfast.functions.text import preview
 from holdfast.operators.rollups import per_party
+from holdfast.operators.rows import rows_with
 from holdfast.operators.skew import broadcast_if_small
 from holdfast.sources.schemas import SCORE
 
@@ -91,10 +92,9 @@ def pending_transcripts(interactions: DataFrame, model_replies: DataFrame) -> Da
     call_ids = interactions.where(PHONE_CALL).select("interaction_id").distinct()
     answered = model_replies.select("interaction_id").distinct()
     unanswered = call_ids.join(answered.hint("merge"), "interaction_id", "left_anti")
+    calls = transcribed_calls(interactions).select("interaction_id", "party_id", "transcript_text")
     return (
-        transcribed_calls(interactions)
-        .select("interaction_id", "party_id", "transcript_text")
-        .join(broadcast_if_small(unanswered), "interaction_id", "left_semi")
+        rows_with(calls, broadcast_if_small(unanswered))
         .dropDuplicates(["interaction_id"])
         .selectExpr("*", f"concat({literal(_INSTRUCTIONS)}, transcript_text) AS prompt")
     )
@@ -120,6 +120,12 @@ def enrich_calls(calls: DataFrame, model_replies: DataFrame) -> DataFrame:
     return parse_replies(calls.join(first_replies(model_replies).hint("merge"), "interaction_id"))
 
 
+def enrich_few(calls: DataFrame, model_replies: DataFrame) -> DataFrame:
+    """``enrich_calls`` for a small share of all calls: the others' replies are not shuffled."""
+    calls = broadcast_if_small(calls)
+    return enrich_calls(calls, rows_with(model_replies, calls.select("interaction_id")))
+
+
 def ai_signals(enriched_calls: DataFrame) -> DataFrame:
     """Whether any parsed call of a party, however old, spoke of leaving or named a competitor."""
     flags = {

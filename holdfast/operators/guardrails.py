@@ -28,7 +28,9 @@ GUARDRAILS = {
 }
 
 
-def guardrail_report(recommendations: DataFrame, claims: DataFrame, billing: DataFrame) -> DataFrame:
+def guardrail_report(
+    recommendations: DataFrame, claims: DataFrame, billing: DataFrame
+) -> DataFrame:
     """One row per guardrail: its violations among the recommended actions, the customers behind
     them, whether it passed, and a message if it did not."""
     actions = per_party(

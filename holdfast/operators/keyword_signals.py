@@ -6,18 +6,19 @@ Word lists miss irony, negation and paraphrase. They are a fallback, not the mod
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame
 
 from holdfast.functions.expressions import aliased, any_of, first_label, record
 from holdfast.functions.text import (
-    count_phrases,
+    count_phrase,
     first_sentence,
     has_phrase,
+    known_words,
     preview,
     sentence_with,
-    spaced_words,
+    words,
 )
 from holdfast.operators.enrichment import REPLY_FIELDS, transcribed_calls
 from holdfast.sources.schemas import SCORE
@@ -72,14 +73,17 @@ def keyword_replies(calls: DataFrame, lexicon: Lexicon = LEXICON) -> DataFrame:
 
 def _with_signals(calls: DataFrame, lexicon: Lexicon) -> DataFrame:
     def mentions(phrases: Sequence[str]) -> str:
-        return any_of(has_phrase("_words", phrase) for phrase in phrases)
+        return any_of(has_phrase("_said", "_known", phrase) for phrase in phrases)
 
     def first_of(phrases: Sequence[str]) -> str:
-        return first_label({phrase: has_phrase("_words", phrase) for phrase in phrases})
+        return first_label({phrase: has_phrase("_said", "_known", phrase) for phrase in phrases})
 
-    praise = count_phrases("_words", lexicon.positive)
-    blame = count_phrases("_words", lexicon.negative)
-    score = f"CAST(least(greatest(0.5 + 0.2 * ({praise} - {blame}), 0), 1) AS {SCORE})"
+    def occurrences(phrases: Sequence[str]) -> str:
+        return " + ".join(count_phrase("_said", "_known", phrase) for phrase in phrases) or "0"
+
+    balance = f"({occurrences(lexicon.positive)}) - ({occurrences(lexicon.negative)})"
+    score = f"CAST(least(greatest(0.5 + 0.2 * ({balance}), 0), 1) AS {SCORE})"
+    known = known_words("_said", (phrase for phrases in astuple(lexicon) for phrase in phrases))
     alarms = [*lexicon.churn, *lexicon.complaint]
     alarming = f"IF({mentions(alarms)}, {sentence_with('transcript_text', alarms)}, NULL)"
     signals = {
@@ -94,7 +98,8 @@ def _with_signals(calls: DataFrame, lexicon: Lexicon) -> DataFrame:
         "key_quote": f"coalesce({alarming}, {first_sentence('transcript_text')})",
     }
     return (
-        calls.selectExpr("*", f"{spaced_words('transcript_text')} AS _words")
+        calls.selectExpr("*", f"{words('transcript_text')} AS _said")
+        .selectExpr("*", f"{known} AS _known")
         .selectExpr("*", f"{score} AS sentiment_score")
         .selectExpr(*calls.columns, "sentiment_score", *aliased(signals))
     )

@@ -4,27 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from holdfast.operators.rows import replace_rows, rows_with
 from holdfast.operators.skew import broadcast_if_small
-from holdfast.sources.schemas import RAW_TABLES
+from holdfast.sources.schemas import CHILD_TABLES, RAW_TABLES
 from holdfast.sources.tables import Tables
 
-CHILD_TABLES = ("policies", "claims", "billing", "interactions", "premium_quotes")
-
-
-def rows_with(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows whose key is among ``keys``, a table of just the key columns."""
-    return rows.join(keys, keys.columns, "left_semi").selectExpr(*rows.columns)
-
-
-def rows_without(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows whose key is null or not among ``keys``."""
-    return rows.join(keys, keys.columns, "left_anti").selectExpr(*rows.columns)
-
-
-def replace_rows(rows: DataFrame, keys: DataFrame, replacements: DataFrame) -> DataFrame:
-    """Drop all rows of the keys and add the replacements. A key without any is deleted."""
-    return rows_without(rows, keys).unionByName(replacements)
-
 
 class Extract:
     """A newer delivery of some households and parties, with all the rows of those parties.

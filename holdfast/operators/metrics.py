@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 
-from holdfast.functions.expressions import named
+from holdfast.functions.expressions import aliased, named
 from holdfast.operators.skew import join_skewed
 
 # How each aggregate is put together from partial sums, counts, minimums and maximums.
@@ -58,12 +58,11 @@ def metric_query(
     dimensions: Sequence[str],
     measures: Mapping[str, Measure] = MEASURES,
     where: Column | str = "TRUE",
-    keep_idle_customers: bool = False,
 ) -> DataFrame:
     """Group by any columns of the two tables and take the measures of each group.
 
     ``where`` may use columns of both tables. A measure on a customer column counts each customer
-    of a group once. Customers without any recommendation are left out unless they are asked for.
+    of a group once. Customers without any recommendation are left out.
     """
     of_customer = set(customers.columns)
     of_action = [column for column in recommendations.columns if column not in of_customer]
@@ -73,25 +72,22 @@ def metric_query(
     if not measures:
         raise ValueError("name at least one measure")
 
+    actions = recommendations.selectExpr("party_id", *of_action)
+    rows = join_skewed(actions, customers, ["party_id"], "inner").where(where)
+    # Summing in two steps widens a decimal twice; the result keeps the type of a plain sum.
+    sums = {name: f"sum({m.column})" for name, m in measures.items() if m.aggregate == "sum"}
+    sum_types = dict(rows.selectExpr(*aliased(sums)).dtypes)
+
     partials, totals = {}, {}
     for name, measure in measures.items():
         parts = {part: f"_{part}_{measure.column}" for part in measure.partials}
         for part, alias in parts.items():
             partials[alias] = _partial(part, measure.column, measure.column in of_customer)
-        totals[name] = _FROM_PARTIALS[measure.aggregate].format(**parts)
+        total = _FROM_PARTIALS[measure.aggregate].format(**parts)
+        totals[name] = f"CAST({total} AS {sum_types[name]})" if name in sums else total
 
-    actions = recommendations.selectExpr("party_id", *of_action)
-    rows = join_skewed(actions, customers, ["party_id"], "inner")
-    if keep_idle_customers:
-        idle = customers.join(actions.select("party_id").distinct(), "party_id", "left_anti")
-        rows = rows.unionByName(idle, allowMissingColumns=True)
-    return (
-        rows.where(where)
-        .groupBy(*dict.fromkeys(["party_id", *dimensions]))
-        .agg(*named(partials))
-        .groupBy(*dimensions)
-        .agg(*named(totals))
-    )
+    per_customer = rows.groupBy(*dict.fromkeys(["party_id", *dimensions])).agg(*named(partials))
+    return per_customer.groupBy(*dimensions).agg(*named(totals))
 
 
 def _partial(aggregate: str, column: str, once_per_customer: bool) -> str:

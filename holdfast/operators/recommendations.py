@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.codes import RECOMMENDED, SUPPRESSED
-from holdfast.functions.expressions import first_match, literal, named, rounded
-from holdfast.operators.catalog import CATALOG, Action, with_catalog
+from holdfast.functions.expressions import aliased, first_match, literal, named, rounded
+from holdfast.operators.catalog import CATALOG, Action, attribute
 from holdfast.operators.skew import join_skewed, number_within
 
 ACTION_KEY = ("party_id", "action_type")
@@ -21,6 +21,15 @@ BASE_URGENCY = Decimal("0.3")
 # Added urgency by the age of an open claim: more than this many days.
 CLAIM_URGENCY = {60: Decimal("0.3"), 30: Decimal("0.15")}
 
+_SHOWN_ATTRIBUTES = (
+    "action_name",
+    "category",
+    "channel",
+    "needs_supervisor",
+    "supervisor_threshold",
+    "sla_days",
+)
+
 RECOMMENDATION_COLUMNS = (
     "party_id",
     "action_type",
@@ -50,7 +59,7 @@ RECOMMENDATION_COLUMNS = (
 def score_candidates(candidates: DataFrame, catalog: Sequence[Action] = CATALOG) -> DataFrame:
     """Add the catalog's attributes, the expected value, the urgency and their product.
 
-    ``exact_value`` is the value before rounding. Scores and ranks are taken from it.
+    The product is taken before the value is rounded.
     """
     renewal = first_match(
         ((f"nearest_renewal_days <= {days}", literal(u)) for days, u in RENEWAL_URGENCY.items()),
@@ -60,19 +69,18 @@ def score_candidates(candidates: DataFrame, catalog: Sequence[Action] = CATALOG)
         ((f"max_claim_days_open > {days}", literal(u)) for days, u in CLAIM_URGENCY.items()),
         otherwise="0",
     )
-    valued = with_catalog(candidates, catalog).selectExpr(
-        "*",
-        "propensity * ev_share_of_premium * premium_at_risk AS exact_value",
-        f"CAST({renewal} + {claim} AS decimal(3,2)) AS urgency",
-    )
-    return valued.selectExpr(
+    urgency = f"CAST({renewal} + {claim} AS decimal(3,2))"
+    value = _exact_value(catalog)
+    return candidates.selectExpr(
         "*",
-        f"{rounded('exact_value', 22, 2)} AS expected_value",
-        f"{rounded('exact_value * urgency', 22, 2)} AS nba_score",
+        *aliased({name: attribute(name, catalog) for name in _SHOWN_ATTRIBUTES}),
+        f"{rounded(value, 22, 2)} AS expected_value",
+        f"{urgency} AS urgency",
+        f"{rounded(f'{value} * {urgency}', 22, 2)} AS nba_score",
     )
 
 
-def flag_suppressed(scored: DataFrame, suppressions: DataFrame) -> DataFrame:
+def flag_suppressed(actions: DataFrame, suppressions: DataFrame) -> DataFrame:
     """Mark each action recommended, or repeat it as suppressed once for each block on it.
 
     Blocked actions stay visible so that an audit can show what each rule cost.
@@ -83,23 +91,29 @@ def flag_suppressed(scored: DataFrame, suppressions: DataFrame) -> DataFrame:
         "rule_name AS suppression_rule_name",
         "reason AS suppression_reason",
     )
-    return join_skewed(scored, blocks, ACTION_KEY, "left").selectExpr(
+    return join_skewed(actions, blocks, ACTION_KEY, "left").selectExpr(
         "*", "IF(suppression_rule_id IS NULL, 'RECOMMENDED', 'SUPPRESSED') AS status"
     )
 
 
-def rank_actions(flagged: DataFrame) -> DataFrame:
-    """Number each customer's actions: recommended ones first, then by value. Urgency plays no part."""
+def next_best_actions(
+    candidates: DataFrame, suppressions: DataFrame, catalog: Sequence[Action] = CATALOG
+) -> DataFrame:
+    """Flag, rank and score the candidates.
+
+    A customer's recommended actions come first, by value; urgency plays no part in the rank. The
+    catalog's texts are added last, so that they do not travel through the shuffles.
+    """
     order = [
         F.expr(SUPPRESSED),
-        F.desc_nulls_last("exact_value"),
+        F.expr(_exact_value(catalog)).desc_nulls_last(),
         "action_type",
         "evidence_ref",
         "suppression_rule_id",
     ]
-    *columns, rank = RECOMMENDATION_COLUMNS
-    ranked = number_within(flagged.selectExpr(*columns, "exact_value"), ["party_id"], order, rank)
-    return ranked.selectExpr(*RECOMMENDATION_COLUMNS)
+    flagged = flag_suppressed(candidates, suppressions)
+    ranked = number_within(flagged, ["party_id"], order, "rank_for_customer")
+    return score_candidates(ranked, catalog).selectExpr(*RECOMMENDATION_COLUMNS)
 
 
 def recommended_actions(recommendations: DataFrame) -> DataFrame:
@@ -130,5 +144,9 @@ def action_offers(recommendations: DataFrame) -> DataFrame:
     return recommendations.groupBy(*ACTION_KEY).agg(*named(first))
 
 
+def _exact_value(catalog: Sequence[Action]) -> str:
+    return f"propensity * {attribute('ev_share_of_premium', catalog)} * premium_at_risk"
+
+
 def _best(columns: Sequence[str]) -> dict[str, str]:
     return {column: f"min_by({column}, rank_for_customer)" for column in columns}

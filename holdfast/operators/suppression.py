@@ -7,9 +7,8 @@ party before anything is joined or expanded into blocked actions.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -24,6 +23,7 @@ from holdfast.operators.catalog import (
     Action,
     in_category,
 )
+from holdfast.operators.rows import stack
 from holdfast.operators.skew import join_skewed
 from holdfast.sources.tables import Tables
 
@@ -166,7 +166,7 @@ def conduct_rules(as_of: datetime) -> tuple[TriggeredRule, ...]:
 
 
 def rule_matches(rows: DataFrame, rules: Sequence[TriggeredRule], *columns: str) -> DataFrame:
-    """One row per input row and rule whose condition it meets. Works on streams as well."""
+    """One row per input row and rule whose condition it meets."""
     met = labels_where({rule.rule_id: rule.condition for rule in rules})
     return rows.where(any_of(rule.condition for rule in rules)).selectExpr(
         "party_id", f"explode({met}) AS rule_id", *columns
@@ -178,15 +178,24 @@ def fired_rules(
 ) -> DataFrame:
     """Keep the counts of ``trigger_rows`` per party and rule that make their rule fire."""
     needed = lookup("rule_id", {rule.rule_id: rule.min_rows for rule in rules})
+    fired = counts.where(f"trigger_rows >= {needed}")
+    if not any(rule.customers_only for rule in rules):
+        return fired
     for_anyone = lookup("rule_id", {rule.rule_id: not rule.customers_only for rule in rules})
     known = customers.selectExpr("party_id", "TRUE AS is_customer")
     return (
-        join_skewed(counts.where(f"trigger_rows >= {needed}"), known, ["party_id"], "left")
+        fired.join(known, "party_id", "left")
         .where(f"is_customer OR {for_anyone}")
         .drop("is_customer")
     )
 
 
+def for_any_party(rules: Sequence[TriggeredRule]) -> tuple[TriggeredRule, ...]:
+    """The rules without their test for being a customer. It saves a join where the blocks will
+    only be held against customers' actions anyway."""
+    return tuple(replace(rule, customers_only=False) for rule in rules)
+
+
 def rule_suppressions(
     curated: Tables, rules: Sequence[TriggeredRule], as_of: datetime
 ) -> DataFrame:
@@ -198,11 +207,7 @@ def rule_suppressions(
         rule_matches(curated[table], [rule for rule in rules if rule.table == table])
         for table in dict.fromkeys(rule.table for rule in rules)
     ]
-    counts = (
-        reduce(DataFrame.unionByName, matches)
-        .groupBy("party_id", "rule_id")
-        .agg(*named({"trigger_rows": "count(*)"}))
-    )
+    counts = stack(matches).groupBy("party_id", "rule_id").agg(*named({"trigger_rows": "count(*)"}))
     blocked = lookup("rule_id", {rule.rule_id: _types(rule.blocks) for rule in rules})
     blocks = fired_rules(counts, curated["customers"], rules).selectExpr(
         "party_id", f"explode({blocked}) AS action_type", "rule_id"

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +17,7 @@ from holdfast.functions.codes import (
 )
 from holdfast.functions.expressions import aliased, first_match, literal, rows_of
 from holdfast.functions.text import render
+from holdfast.operators.rows import stack
 from holdfast.operators.skew import top_per_group
 
 RATE_SHOCK_TAG = "[RATE SHOCK]"
@@ -144,7 +144,7 @@ def customer_timeline(
         _events(interactions, "interaction_id", INTERACTION_EVENTS),
         _events(quotes.where("party_id IS NOT NULL"), "quote_id", QUOTE_EVENTS),
     ]
-    return reduce(DataFrame.unionByName, sources)
+    return stack(sources)
 
 
 def recent_timeline(timeline: DataFrame, events: int = 30) -> DataFrame:

@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from holdfast.functions.expressions import named, rows_of
+from holdfast.functions.expressions import first_match, named, record, rows_of
+from holdfast.operators.rows import stack
 from holdfast.operators.skew import top_per_group
 from holdfast.sources.schemas import RAW_TABLES, id_column
+from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import Tables, small_table
 
 # A check with more violations than this reports their number only.
@@ -63,67 +64,70 @@ RAW_KEYS = (
 
 def validate_keys(tables: Tables, keys: Sequence[Key] = RAW_KEYS) -> DataFrame:
     """One row per key: the rows checked, the violations, and the orphan values if they are few."""
-    parents = [key.parent for key in keys if key.parent]
-    slots = {key: slot for slot, key in enumerate(dict.fromkeys([*keys, *parents]))}
-    findings = _value_counts(tables, slots).selectExpr(
-        "value", rows_of(_finding(key, slots) for key in keys)
-    )
-    findings = findings.where("checked > 0")
-
-    totals = findings.groupBy("slot").agg(
-        *named({"rows_checked": "sum(checked)", "violations": "sum(repeats + orphans)"})
-    )
-    few_orphans = findings.where(f"orphans BETWEEN 1 AND {MAX_LISTED_ORPHANS}")
-    listed = "sort_array(array_compact(flatten(collect_list(array_repeat(value, int(orphans))))))"
-    examples = (
-        top_per_group(few_orphans, ["slot"], ["value"], MAX_LISTED_ORPHANS, "position")
-        .groupBy("slot")
-        .agg(*named({"listed": listed}))
+    findings = _findings(tables, keys)
+    spark = findings.sparkSession
+    # Sound values collapse into one row per check, and each orphan keeps a row of its own.
+    sums = {column: f"sum({column})" for column in ("checked", "repeats", "orphans")}
+    findings = materialize(
+        findings.groupBy("check_no", *named({"orphan": "IF(orphans > 0, value, NULL)"})).agg(
+            *named(sums)
+        )
     )
-
-    # Starting from the list of checks gives an empty table its rows in the report too.
+    few_orphans = findings.where(f"orphan IS NOT NULL AND orphans <= {MAX_LISTED_ORPHANS}")
+    examples = top_per_group(few_orphans, ["check_no"], ["orphan"], MAX_LISTED_ORPHANS, "place")
+    # The list of checks gives an empty table its rows in the report too.
     checks = small_table(
-        findings.sparkSession,
-        [{"slot": slots[key], "check_name": key.name, "kind": key.kind} for key in keys],
-        {"slot": "int", "check_name": "string", "kind": "string"},
+        spark,
+        [{"check_no": no, "check_name": key.name, "kind": key.kind} for no, key in enumerate(keys)],
+        {"check_no": "int", "check_name": "string", "kind": "string"},
     )
-    report = checks.join(totals.hint("merge"), "slot", "left")
-    return report.join(examples.hint("merge"), "slot", "left").selectExpr(
-        "check_name",
-        "kind",
-        "coalesce(rows_checked, 0) AS rows_checked",
-        "coalesce(violations, 0) AS violations",
-        f"coalesce(IF(violations <= {MAX_LISTED_ORPHANS}, listed, NULL), array()) AS orphan_values",
-        "coalesce(violations, 0) = 0 AS passed",
-    )
-
-
-def _value_counts(tables: Tables, slots: dict[Key, int]) -> DataFrame:
-    """For each value of each id, how many rows hold it in each key's column."""
-    occurrences = [
-        tables[table].selectExpr(
-            rows_of(
-                {
-                    "id": str(slots[key.parent or key]),
-                    "value": f"CAST({key.column} AS string)",
-                    "slot": str(slot),
-                }
-                for key, slot in slots.items()
-                if key.table == table
-            )
+    lists = examples.selectExpr("check_no", "array_repeat(orphan, int(orphans)) AS listed")
+
+    violations = "coalesce(sum(repeats + orphans), 0)"
+    listed = "sort_array(flatten(collect_list(listed)))"
+    report = {
+        "check_name": "max(check_name)",
+        "kind": "max(kind)",
+        "rows_checked": "coalesce(sum(checked), 0)",
+        "violations": violations,
+        "orphan_values": f"IF({violations} <= {MAX_LISTED_ORPHANS}, {listed}, array())",
+        "passed": f"{violations} = 0",
+    }
+    return stack([checks, findings, lists]).groupBy("check_no").agg(*named(report)).drop("check_no")
+
+
+def _findings(tables: Tables, keys: Sequence[Key]) -> DataFrame:
+    """For each value and each check that concerns it: its rows checked, repeats and orphans."""
+    # A family is an id column followed by the columns that refer to it.
+    ids = dict.fromkeys(key.parent or key for key in keys)
+    families = [[id_key, *(key for key in keys if key.parent == id_key)] for id_key in ids]
+
+    occurrences: dict[str, list[dict[str, str]]] = {}
+    for family_no, family in enumerate(families):
+        for member_no, key in enumerate(family):
+            place = {"family": str(family_no), "member": str(member_no)}
+            occurrences.setdefault(key.table, []).append(place | {"value": f"string({key.column})"})
+    values = stack(tables[name].selectExpr(rows_of(found)) for name, found in occurrences.items())
+    counts = {f"rows_{no}": f"count_if(member = {no})" for no in range(max(map(len, families)))}
+
+    def findings_in(family: list[Key]) -> str:
+        findings = (
+            record({"check_no": str(keys.index(key)), **_finding(key, f"rows_{member_no}")})
+            for member_no, key in enumerate(family)
+            if key in keys
         )
-        for table in dict.fromkeys(key.table for key in slots)
-    ]
-    counts = {f"rows_{slot}": f"count_if(slot = {slot})" for slot in slots.values()}
-    return reduce(DataFrame.unionByName, occurrences).groupBy("id", "value").agg(*named(counts))
+        return f"array({', '.join(findings)})"
+
+    findings = first_match((f"family = {no}", findings_in(f)) for no, f in enumerate(families))
+    counted = values.groupBy("family", "value").agg(*named(counts))
+    return counted.selectExpr("value", f"inline({findings})")
 
 
-def _finding(key: Key, slots: dict[Key, int]) -> dict[str, str]:
-    """What one value contributes to one check."""
-    rows = f"rows_{slots[key]}"
-    finding = {"slot": str(slots[key]), "checked": rows, "repeats": "0L", "orphans": "0L"}
+def _finding(key: Key, rows: str) -> dict[str, str]:
+    """What a value adds to a check, given its ``rows`` there and ``rows_0`` in the id column."""
     if key.parent is None:
-        return finding | {"repeats": f"{rows} - IF(value IS NULL, 0, 1)"}
-    if key.optional:
-        finding["checked"] = f"IF(value IS NULL, 0, {rows})"
-    return finding | {"orphans": f"IF(value IS NULL OR rows_{slots[key.parent]} = 0, {rows}, 0)"}
+        repeats = f"IF(value IS NULL, {rows}, greatest({rows} - 1, 0))"
+        return {"checked": rows, "repeats": repeats, "orphans": "0L"}
+    checked = f"IF(value IS NULL, 0, {rows})" if key.optional else rows
+    orphans = f"IF(value IS NULL OR rows_0 = 0, {checked}, 0)"
+    return {"checked": checked, "repeats": "0L", "orphans": orphans}

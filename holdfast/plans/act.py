@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from holdfast.operators.execution import alerts, decide_requests, log_entries
-from holdfast.operators.merge import rows_without
+from holdfast.operators.rows import rows_without
 from holdfast.plans import layout
 from holdfast.sources.schemas import schema_of
 from holdfast.sources.scratch import materialize

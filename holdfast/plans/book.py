@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
@@ -9,14 +11,25 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from holdfast.operators import churn, curated, enrichment, rollups
-from holdfast.operators.candidates import action_candidates
+from holdfast.operators.candidates import ELIGIBILITY, Eligibility, action_candidates
+from holdfast.operators.catalog import Action
 from holdfast.operators.households import bundle_gaps_of, household_bundle_gap
-from holdfast.operators.recommendations import flag_suppressed, rank_actions, score_candidates
-from holdfast.operators.suppression import exclude_suppressed, suppression_list
+from holdfast.operators.recommendations import flag_suppressed, next_best_actions, score_candidates
+from holdfast.operators.rows import rows_with
+from holdfast.operators.suppression import (
+    TriggeredRule,
+    conduct_rules,
+    exclude_suppressed,
+    for_any_party,
+    suppression_list,
+)
 from holdfast.operators.timeline import customer_timeline
+from holdfast.sources.schemas import CHILD_TABLES
 from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import Tables
 
+_PARTY_TABLES = ("parties", *CHILD_TABLES, "action_log")
+
 # All that proposing and blocking actions needs to know about a call and about a customer.
 _CALL_FLAGS = (
     "interaction_id",
@@ -26,7 +39,7 @@ _CALL_FLAGS = (
     "ai_competitor_mentioned",
     "ai_promised_callback",
 )
-_ACTION_INPUTS = (
+ACTION_INPUTS = (
     "party_id",
     "household_id",
     "state",
@@ -45,12 +58,24 @@ _ACTION_INPUTS = (
 
 @dataclass(frozen=True)
 class HouseRules:
-    """The choices that a business makes about scoring and conduct."""
+    """The choices that a business makes about scoring, actions and conduct.
+
+    A rule may read any table of a ``Book``. ``customer_columns`` are those of the customer table
+    that the rules read. ``conduct`` gives the rules that hold at a moment.
+    """
 
     churn_model: churn.ChurnModel = churn.CHURN_MODEL
+    eligibility: Sequence[Eligibility] = ELIGIBILITY
+    conduct: Callable[[datetime], Sequence[TriggeredRule]] = conduct_rules
+    customer_columns: tuple[str, ...] = ACTION_INPUTS
     exact_age: bool = False
     moratoriums: DataFrame | None = None
 
+    @property
+    def catalog(self) -> tuple[Action, ...]:
+        """The actions that can be proposed."""
+        return tuple(dict.fromkeys(rule.action for rule in self.eligibility))
+
 
 class Book:
     """Every table derived from one set of input tables at one moment.
@@ -88,14 +113,30 @@ class Book:
     def with_customers_stored(self, *columns: str) -> Book:
         """The same book with the call flags and the customer table computed once, now.
 
-        Actions read both several times. Naming columns keeps only those of the customer table.
+        Actions read both several times. Only their inputs are kept of the customer table, and any
+        further ``columns`` that are named.
         """
         book = self.with_calls_stored()
         if "customer_360" not in book._stored:
-            customers = book.customer_360.selectExpr(*(columns or ["*"]))
-            book = book.using(customer_360=materialize(customers))
+            kept = dict.fromkeys(self.rules.customer_columns + columns)
+            book = book.using(customer_360=materialize(book.customer_360.selectExpr(*kept)))
         return book.using(customers=book.customer_360)
 
+    def restricted_to(self, parties: DataFrame) -> Book:
+        """The book of just some parties, whose ids come from ``broadcast_if_small``.
+
+        Their customer rows equal those of the whole book. Bundle gaps depend on housemates too, so
+        they are still taken from the whole book.
+        """
+        tables = {name: rows_with(self.tables[name], parties) for name in _PARTY_TABLES}
+        stored = {"bundle_gaps": self.bundle_gaps}
+        if "enriched_calls" in self._stored:
+            stored["enriched_calls"] = rows_with(self.enriched_calls, parties)
+        else:
+            calls = enrichment.distinct_calls(tables["interactions"])
+            stored["enriched_calls"] = enrichment.enrich_few(calls, self.tables["model_replies"])
+        return Book(ChainMap(tables, self.tables), self.as_of, self.rules).using(**stored)
+
     @cached_property
     def customers(self) -> DataFrame:
         """The parties with a known household."""
@@ -172,46 +213,56 @@ class Book:
     @cached_property
     def suppressions(self) -> DataFrame:
         """Every blocked party and action."""
-        return suppression_list(
-            self.named("customers", "policies", "claims", "billing", "interactions"),
-            self.tables["action_log"],
-            self.as_of,
-            moratoriums=self.rules.moratoriums,
-        )
+        return self._blocks(self.rules.conduct(self.as_of))
 
     @cached_property
     def candidates(self) -> DataFrame:
         """The actions that each customer is eligible for."""
-        book = self.for_actions
-        sources = book.named("customer_360", "policies", "claims", "enriched_calls")
-        return action_candidates({**sources, "bundle_gaps": bundle_gaps_of(book.customer_360)})
+        book = self._for_actions
+        sources = book.named("customer_360", *{rule.table for rule in self.rules.eligibility})
+        return action_candidates(sources, self.rules.eligibility)
 
     @cached_property
     def scored_actions(self) -> DataFrame:
         """The candidates with their value and urgency."""
-        return score_candidates(self.candidates)
+        return score_candidates(self.candidates, self.rules.catalog)
 
     @cached_property
     def flagged_actions(self) -> DataFrame:
         """The recommendations before they are ranked, which is all that totals need."""
-        return flag_suppressed(self.scored_actions, self.for_actions.suppressions)
+        flagged = flag_suppressed(self.candidates, self._candidate_blocks)
+        return score_candidates(flagged, self.rules.catalog)
 
     @cached_property
     def recommendations(self) -> DataFrame:
         """Each customer's actions, marked recommended or suppressed and ranked."""
-        return rank_actions(self.flagged_actions)
+        return next_best_actions(self.candidates, self._candidate_blocks, self.rules.catalog)
 
     @cached_property
     def allowed_actions(self) -> DataFrame:
         """The feed for outside systems: only the actions that nothing blocks, and their value."""
-        return exclude_suppressed(self.scored_actions, self.for_actions.suppressions).selectExpr(
+        allowed = exclude_suppressed(self.candidates, self._candidate_blocks)
+        return score_candidates(allowed, self.rules.catalog).selectExpr(
             "party_id", "action_type", "evidence_ref", "channel", "expected_value", "nba_score"
         )
 
     @cached_property
-    def for_actions(self) -> Book:
-        """The book that this one's actions are built on, with just their inputs stored."""
-        return self.with_customers_stored(*_ACTION_INPUTS)
+    def _for_actions(self) -> Book:
+        book = self.with_customers_stored()
+        if "bundle_gaps" in book._stored:
+            return book
+        return book.using(bundle_gaps=bundle_gaps_of(book.customer_360))
+
+    @cached_property
+    def _candidate_blocks(self) -> DataFrame:
+        if "suppressions" in self._stored:
+            return self.suppressions
+        return self._for_actions._blocks(for_any_party(self.rules.conduct(self.as_of)))
+
+    def _blocks(self, rules: Sequence[TriggeredRule]) -> DataFrame:
+        sources = self.named("customers", *{rule.table for rule in rules})
+        log = self.tables["action_log"]
+        return suppression_list(sources, log, self.as_of, rules, self.rules.moratoriums)
 
     def _variant(self, tables: Tables, stored: dict[str, DataFrame]) -> Book:
         book = Book(tables, self.as_of, self.rules)

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from holdfast.functions.expressions import any_of
+from holdfast.operators.rows import stack
 from holdfast.plans import layout
 from holdfast.plans.book import Book
 from holdfast.plans.parallel import publish_together
-from holdfast.plans.reports import measure, stack
+from holdfast.plans.reports import measure
 from holdfast.sources.warehouse import Warehouse
 
 CURATED_TABLES = (

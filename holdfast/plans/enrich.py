@@ -12,12 +12,12 @@ from holdfast.operators.enrichment import (
     ENRICHED_COLUMNS,
     distinct_calls,
     enrich_calls,
+    enrich_few,
     pending_transcripts,
 )
 from holdfast.operators.keyword_signals import keyword_replies
 from holdfast.operators.language_model import LanguageModel, complete
-from holdfast.operators.merge import rows_with, rows_without
-from holdfast.operators.skew import broadcast_if_small
+from holdfast.operators.rows import rows_without
 from holdfast.plans import layout
 from holdfast.sources.schemas import TIME, ddl, schema_of
 from holdfast.sources.warehouse import Warehouse
@@ -55,15 +55,15 @@ def refresh_enrichment(
     calls = distinct_calls(interactions)
     if warehouse.exists(layout.ENRICHED_CALLS):
         stored = enrichment_store(warehouse).select(*calls.columns)
-        calls = broadcast_if_small(rows_without(calls, stored))
-        # Most replies belong to calls that are stored already. They need not be shuffled.
-        model_replies = rows_with(model_replies, calls.select("interaction_id"))
-    return warehouse.append(layout.ENRICHED_CALLS, store_rows(calls, model_replies, as_of))
+        added = enrich_few(rows_without(calls, stored), model_replies)
+    else:
+        added = enrich_calls(calls, model_replies)
+    return warehouse.append(layout.ENRICHED_CALLS, store_rows(added, as_of))
 
 
-def store_rows(calls: DataFrame, model_replies: DataFrame, as_of: datetime) -> DataFrame:
-    """The answered ones of the ``distinct_calls``, in the columns of the store."""
-    return enrich_calls(calls, model_replies).selectExpr("*", f"{literal(as_of)} AS processed_at")
+def store_rows(enriched_calls: DataFrame, as_of: datetime) -> DataFrame:
+    """Enriched calls in the columns of the store."""
+    return enriched_calls.selectExpr("*", f"{literal(as_of)} AS processed_at")
 
 
 def all_replies(model_replies: DataFrame, warehouse: Warehouse) -> DataFrame:

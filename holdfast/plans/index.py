@@ -1,14 +1,16 @@
-"""Building and opening the search indexes."""
+"""Building the search indexes, and searching the published ones."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from holdfast.operators.merge import rows_with, rows_without
+from holdfast.operators.rows import rows_with, rows_without
 from holdfast.operators.skew import broadcast_if_small
 from holdfast.plans import layout
-from holdfast.search.keyword import DOCUMENT_ROW, INDEX_COLUMNS, documents, index_rows
-from holdfast.search.vector_index import assign_cells, describe_cells
+from holdfast.search.keyword import DOCUMENT_ROW, INDEX_COLUMNS, documents, index_rows, keyword_hits
+from holdfast.search.ranking import ANSWER_DEPTH, FUSION_DEPTH, Depth, fuse_rankings
+from holdfast.search.semantic import semantic_hits
+from holdfast.search.vector_index import approximate_hits, file_calls
 from holdfast.sources.schemas import ddl
 from holdfast.sources.warehouse import Warehouse
 
@@ -37,9 +39,9 @@ def build_vector_index(call_vectors: DataFrame, warehouse: Warehouse) -> None:
     """Replace the vector index. Its calls and its cells are committed together."""
 
     def write(path: str) -> None:
-        assign_cells(call_vectors).write.parquet(f"{path}/calls")
-        filed = warehouse.spark.read.schema(_FILED_CALLS).parquet(f"{path}/calls")
-        describe_cells(filed).write.parquet(f"{path}/cells")
+        calls, cells = file_calls(call_vectors)
+        calls.write.parquet(f"{path}/calls")
+        cells.write.parquet(f"{path}/cells")
 
     warehouse.publish_files(layout.VECTOR_INDEX, write)
 
@@ -51,3 +53,32 @@ def vector_index(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
         warehouse.spark.read.schema(_FILED_CALLS).parquet(f"{path}/calls"),
         warehouse.spark.read.schema(_CELLS).parquet(f"{path}/cells"),
     )
+
+
+def search_keywords(
+    questions: DataFrame, warehouse: Warehouse, depth: Depth = ANSWER_DEPTH
+) -> DataFrame:
+    """Each question's best matches in the full-text index."""
+    warehouse.require(layout.TERM_INDEX)
+    return keyword_hits(term_index(warehouse), questions, depth)
+
+
+def search_meaning(
+    questions: DataFrame, warehouse: Warehouse, depth: Depth = ANSWER_DEPTH
+) -> DataFrame:
+    """Each question's most similar calls among all of the vector index."""
+    calls, _ = vector_index(warehouse)
+    return semantic_hits(calls.drop("cell"), questions, depth)
+
+
+def search_meaning_approximately(questions: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Each book-wide question's most similar calls among the nearest cells of the vector index."""
+    return approximate_hits(*vector_index(warehouse), questions)
+
+
+def search_both(questions: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """One ranking per question from both indexes."""
+    return fuse_rankings(
+        search_keywords(questions, warehouse, FUSION_DEPTH),
+        search_meaning(questions, warehouse, FUSION_DEPTH),
+    )

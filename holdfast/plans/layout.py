@@ -11,6 +11,7 @@ TIMELINE = "serving/customer_timeline"
 BUNDLE_GAPS = "serving/household_bundle_gap"
 ACTION_CATALOG = "serving/action_catalog"
 SUPPRESSIONS = "serving/suppressions"
+BLOCKING_CONTACTS = "serving/blocking_contacts"
 BLOCKED_PARTIES = "serving/blocked_parties"
 RECOMMENDATIONS = "serving/recommendations"
 

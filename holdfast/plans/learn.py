@@ -6,8 +6,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
 from holdfast.learning import transcripts
-from holdfast.learning.churn_weights import fit_churn_weights
-from holdfast.learning.themes import find_themes
+from holdfast.learning.churn_weights import cancellation_probability, fit_churn_weights
+from holdfast.learning.themes import assign_themes, find_themes
+from holdfast.operators.enrichment import transcribed_calls
 from holdfast.plans import layout
 from holdfast.plans.book import Book
 from holdfast.search.semantic import call_vectors
@@ -45,7 +46,31 @@ def learn_sentiment(book: Book, warehouse: Warehouse) -> DataFrame:
     return transcripts.estimate(model, examples, "predicted_score").drop("transcript_text")
 
 
-def load_transcript_model(warehouse: Warehouse, name: str) -> PipelineModel:
-    """The latest published model of that name, ready for ``transcripts.estimate``."""
-    (path,) = warehouse.paths(name)
-    return PipelineModel.load(path)
+def predict_themes(book: Book, warehouse: Warehouse) -> DataFrame:
+    """Put every call under the nearest of the published themes."""
+    calls = call_vectors(book.interactions, book.tables["model_replies"])
+    return assign_themes(calls, warehouse.read(layout.THEME_CENTRES))
+
+
+def predict_cancellations(book: Book, warehouse: Warehouse) -> DataFrame:
+    """Score every customer with the published weights."""
+    return cancellation_probability(book.customer_360, warehouse.read(layout.CHURN_WEIGHTS))
+
+
+def predict_churn_language(book: Book, warehouse: Warehouse) -> DataFrame:
+    """Score every transcribed call with the published classifier."""
+    calls = transcribed_calls(book.interactions)
+    return _read_transcripts(calls, warehouse, layout.CHURN_LANGUAGE_MODEL, "churn_probability")
+
+
+def predict_sentiment(book: Book, warehouse: Warehouse) -> DataFrame:
+    """Score every transcript with the published sentiment model."""
+    texts = book.interactions.where("transcript_text IS NOT NULL")
+    return _read_transcripts(texts, warehouse, layout.SENTIMENT_MODEL, "predicted_score")
+
+
+def _read_transcripts(rows: DataFrame, warehouse: Warehouse, model: str, name: str) -> DataFrame:
+    (path,) = warehouse.paths(model)
+    texts = rows.select("interaction_id", "transcript_text")
+    estimates = transcripts.estimate(PipelineModel.load(path), texts, name)
+    return estimates.drop("transcript_text").distinct()

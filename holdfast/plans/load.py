@@ -8,9 +8,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from holdfast.functions.expressions import literal, named, one_of
+from holdfast.operators.rows import stack
 from holdfast.plans import layout
 from holdfast.plans.parallel import publish_together, run_together
-from holdfast.plans.reports import add_up, measure, stack
+from holdfast.plans.reports import add_up, measure
 from holdfast.sources.csv_export import read_csv, write_csv
 from holdfast.sources.schemas import COLUMNS, RAW_TABLES
 from holdfast.sources.staging import rejected_lines, typed_rows

@@ -1,4 +1,4 @@
-"""Applying a newer extract, and bringing just its customers up to date."""
+"""Applying a newer extract to the raw tables."""
 
 from __future__ import annotations
 
@@ -6,10 +6,9 @@ from collections import ChainMap
 
 from pyspark.sql import DataFrame
 
-from holdfast.operators.merge import CHILD_TABLES, Extract, replace_rows, rows_with
-from holdfast.operators.skew import broadcast_if_small
+from holdfast.operators.merge import Extract
+from holdfast.operators.rows import rows_with
 from holdfast.plans import layout
-from holdfast.plans.book import Book
 from holdfast.plans.parallel import publish_together
 from holdfast.plans.reports import add_up, measure
 from holdfast.sources.schemas import RAW_TABLES
@@ -47,19 +46,3 @@ def merge_report(before: Tables, after: Tables, extract: Extract) -> DataFrame:
         "rows_after - rows_before + rows_removed AS rows_inserted",
         "rows_after",
     )
-
-
-def refresh_customers(book: Book, parties: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Recompute some parties in the published customer table, and return the new table.
-
-    ``parties`` holds ids, as prepared by ``broadcast_if_small``. Only their rows are aggregated.
-    Those who are no longer customers are deleted; all other rows stay as they were.
-    """
-    own_rows = {
-        table: rows_with(book.tables[table], parties) for table in ("parties", *CHILD_TABLES)
-    }
-    own_calls = broadcast_if_small(own_rows["interactions"].select("interaction_id"))
-    own_rows["model_replies"] = rows_with(book.tables["model_replies"], own_calls)
-    fresh = Book(ChainMap(own_rows, book.tables), book.as_of, book.rules).customer_360
-    published = warehouse.read(layout.CUSTOMER_360, fresh.schema)
-    return warehouse.publish(layout.CUSTOMER_360, replace_rows(published, parties, fresh))

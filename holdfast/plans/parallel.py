@@ -15,7 +15,9 @@ from holdfast.sources.warehouse import Warehouse
 Result = TypeVar("Result")
 
 
-def run_together(spark: SparkSession, jobs: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
+def run_together(
+    spark: SparkSession, jobs: Mapping[str, Callable[[], Result]]
+) -> dict[str, Result]:
     """Submit all jobs at once, so that small tables fill the cores that large ones leave idle.
 
     Waits for every job, then raises the first failure if there was one.

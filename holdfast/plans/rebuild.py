@@ -7,7 +7,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from holdfast.operators.enrichment import distinct_calls
 from holdfast.operators.validation import validate_keys
 from holdfast.plans import layout
 from holdfast.plans.act import adopt_action_log
@@ -23,7 +22,7 @@ from holdfast.sources.tables import Tables
 from holdfast.sources.warehouse import Warehouse
 
 
-def rebuild(
+def rebuild_warehouse(
     lines: DataFrame,
     history: Tables,
     warehouse: Warehouse,
@@ -40,7 +39,7 @@ def rebuild(
     raw = {table: loaded[layout.raw(table)] for table in RAW_TABLES}
     book = Book(ChainMap(raw, adopt_action_log(history, warehouse)), as_of, rules)
 
-    calls = store_rows(distinct_calls(raw["interactions"]), history["model_replies"], as_of)
+    calls = store_rows(book.enriched_calls, as_of)
     built = run_together(
         warehouse.spark,
         {

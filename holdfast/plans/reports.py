@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
 from holdfast.functions.expressions import aliased, literal, named
+from holdfast.operators.rows import stack
 
 
 def measure(table_name: str, rows: DataFrame, measures: Mapping[str, str]) -> DataFrame:
@@ -15,11 +15,6 @@ def measure(table_name: str, rows: DataFrame, measures: Mapping[str, str]) -> Da
     return rows.selectExpr(f"{literal(table_name)} AS table_name", *aliased(measures))
 
 
-def stack(reports: Iterable[DataFrame]) -> DataFrame:
-    """All rows of the reports, with null where a report lacks a column."""
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), reports)
-
-
 def add_up(counts: Iterable[DataFrame]) -> DataFrame:
     """Combine counts from several sources into one row per ``table_name``, 0 where none came."""
     rows = stack(counts)

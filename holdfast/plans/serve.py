@@ -1,15 +1,20 @@
 """Publishing the tables that agents and reports read.
 
-Each function returns the book as built on what it wrote, so that the next layer reads the
-published table instead of computing it again.
+A full refresh returns the book as built on what it wrote, so that the next layer reads the
+published table instead of computing it again. A partial one takes the ids of some parties, as
+prepared by ``broadcast_if_small``, aggregates only their rows and carries all others over.
 """
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+
 from holdfast.operators.catalog import action_catalog
+from holdfast.operators.rows import replace_rows
 from holdfast.plans import layout
 from holdfast.plans.book import Book
 from holdfast.plans.parallel import publish_together
+from holdfast.sources.scratch import materialize
 from holdfast.sources.warehouse import Warehouse
 
 SERVING_TABLES = {
@@ -32,6 +37,31 @@ def publish_recommendations(book: Book, warehouse: Warehouse) -> Book:
     """Replace the ranked recommendations and the catalog that they were valued by."""
     tables = {
         layout.RECOMMENDATIONS: book.recommendations,
-        layout.ACTION_CATALOG: action_catalog(warehouse.spark),
+        layout.ACTION_CATALOG: action_catalog(warehouse.spark, book.rules.catalog),
     }
     return book.using(recommendations=publish_together(warehouse, tables)[layout.RECOMMENDATIONS])
+
+
+def refresh_customers(book: Book, parties: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Recompute some parties in the published customer table, and return the new table.
+
+    Those who are no longer customers are deleted.
+    """
+    fresh = book.restricted_to(parties).customer_360
+    return warehouse.publish(
+        layout.CUSTOMER_360, _upserted(warehouse, layout.CUSTOMER_360, parties, fresh)
+    )
+
+
+def refresh_customers_and_actions(book: Book, parties: DataFrame, warehouse: Warehouse) -> None:
+    """Recompute some parties in both the published customers and the recommendations."""
+    part = book.restricted_to(parties)
+    part = part.using(customer_360=materialize(part.customer_360))
+    fresh = {layout.CUSTOMER_360: part.customer_360, layout.RECOMMENDATIONS: part.recommendations}
+    publish_together(
+        warehouse, {table: _upserted(warehouse, table, parties, fresh[table]) for table in fresh}
+    )
+
+
+def _upserted(warehouse: Warehouse, table: str, parties: DataFrame, fresh: DataFrame) -> DataFrame:
+    return replace_rows(warehouse.read(table, fresh.schema), parties, fresh)

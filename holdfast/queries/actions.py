@@ -119,7 +119,7 @@ def alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def action_feedback_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend, execute, and recommend again: executed actions come back under cooldown."""
-    book, warehouse = open_book(spark, data_dir).for_actions, new_warehouse(spark)
+    book, warehouse = open_book(spark, data_dir).with_customers_stored(), new_warehouse(spark)
     before = materialize(recommendations.action_offers(book.flagged_actions))
     decisions = _execute(book, before, warehouse)
     book = book.over(adopt_action_log(book.tables, warehouse))

@@ -91,13 +91,13 @@ def rule_value_forgone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's ranked actions beside their name and churn risk."""
-    book = open_book(spark, data_dir).with_customers_stored()
+    book = open_book(spark, data_dir).with_customers_stored("first_name", "last_name")
     return action_reports.customer_actions(book.recommendations, book.customer_360)
 
 
 def semantic_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Policyholders' action and customer measures by state, action category and status."""
-    book = open_book(spark, data_dir).with_customers_stored()
+    book = open_book(spark, data_dir).with_customers_stored("policy_count")
     return metric_query(
         book.customer_360,
         book.flagged_actions,

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.operators import churn, households, rollups, situation, timeline
 from holdfast.operators.skew import broadcast_if_small
 from holdfast.plans.book import Book
-from holdfast.plans.merge import merge_extract, refresh_customers, staged_extract
-from holdfast.plans.serve import publish_serving
+from holdfast.plans.merge import merge_extract, staged_extract
+from holdfast.plans.serve import publish_serving, refresh_customers
 from holdfast.queries.inputs import new_warehouse, open_book
 
 

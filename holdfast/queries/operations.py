@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.operators import guardrails
 from holdfast.plans.enrich import refresh_enrichment
 from holdfast.plans.nightly import run_nightly
-from holdfast.plans.rebuild import rebuild
+from holdfast.plans.rebuild import rebuild_warehouse
 from holdfast.queries.inputs import (
     RECOMMENDATION_SUMMARY,
     REPORTING_TIME,
@@ -66,5 +66,5 @@ def nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a whole warehouse from the staged lines, and return its recommendations."""
     tables = ParquetTables(spark, data_dir)
-    book = rebuild(tables["staged_lines"], tables, new_warehouse(spark), REPORTING_TIME)
+    book = rebuild_warehouse(tables["staged_lines"], tables, new_warehouse(spark), REPORTING_TIME)
     return book.recommendations.select(*RECOMMENDATION_SUMMARY)

@@ -5,14 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.plans.book import Book
-from holdfast.plans.index import build_vector_index, refresh_term_index, vector_index
+from holdfast.plans.index import (
+    build_vector_index,
+    refresh_term_index,
+    search_meaning_approximately,
+)
 from holdfast.plans.parallel import run_together
 from holdfast.queries.inputs import new_warehouse, open_book, until_last_week
 from holdfast.search import answers
 from holdfast.search.keyword import documents, index_rows, keyword_hits, term_statistics
 from holdfast.search.ranking import ANSWER_DEPTH, FUSION_DEPTH, Depth, fuse_rankings
 from holdfast.search.semantic import call_vectors, semantic_hits
-from holdfast.search.vector_index import approximate_hits
+from holdfast.sources.scratch import materialize
 
 _HIT = ("question_id", "hit_rank", "interaction_id")
 
@@ -58,7 +62,7 @@ def approx_semantic_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a vector index, and answer the book-wide questions from it."""
     book, warehouse = open_book(spark, data_dir), new_warehouse(spark)
     build_vector_index(call_vectors(book.interactions, book.tables["model_replies"]), warehouse)
-    hits = approximate_hits(*vector_index(warehouse), book.tables["agent_questions"])
+    hits = search_meaning_approximately(book.tables["agent_questions"], warehouse)
     return hits.select(*_HIT, "similarity")
 
 
@@ -81,7 +85,7 @@ def _keyword_hits(book: Book, depth: Depth) -> DataFrame:
 
 
 def _semantic_hits(book: Book, depth: Depth) -> DataFrame:
-    calls = call_vectors(book.interactions, book.tables["model_replies"])
+    calls = materialize(call_vectors(book.interactions, book.tables["model_replies"]))
     return semantic_hits(calls, book.tables["agent_questions"], depth)
 
 
@@ -92,7 +96,11 @@ def _described_hits(book: Book) -> DataFrame:
 
 def _context(spark: SparkSession, book: Book) -> DataFrame:
     ready = run_together(
-        spark, {"hits": lambda: _described_hits(book), "book": book.with_customers_stored}
+        spark,
+        {
+            "hits": lambda: _described_hits(book),
+            "book": lambda: book.with_customers_stored(*answers.CUSTOMER_COLUMNS),
+        },
     )
     scored = ready["book"]
     return answers.answer_context(

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators.execution import DECISION_COLUMNS
+from holdfast.operators.recommendations import action_offers
 from holdfast.plans import layout
 from holdfast.plans.act import action_log, adopt_action_log
 from holdfast.plans.enrich import enrichment_store
 from holdfast.queries.inputs import RECOMMENDATION_SUMMARY, new_warehouse, open_book
 from holdfast.sources.schemas import ddl
+from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import read_table
 from holdfast.streaming import jobs
 from holdfast.streaming.feeds import replay
@@ -26,7 +28,7 @@ def stream_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich calls as they arrive, and return the store."""
     book, warehouse = open_book(spark, data_dir), new_warehouse(spark)
     interactions = _replay(spark, data_dir, "interactions")
-    jobs.enrich_calls(interactions, book, warehouse).awaitTermination()
+    jobs.enrich_calls(interactions, lambda: book, warehouse).awaitTermination()
     return enrichment_store(warehouse).drop("processed_at")
 
 
@@ -34,7 +36,7 @@ def stream_serving_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh customers and recommendations as interactions arrive, and return the last ones."""
     book, warehouse = open_book(spark, data_dir), new_warehouse(spark)
     interactions = _replay(spark, data_dir, "interactions")
-    jobs.refresh_serving(interactions, book, warehouse).awaitTermination()
+    jobs.refresh_serving(interactions, lambda: book, warehouse).awaitTermination()
     return warehouse.read(layout.RECOMMENDATIONS).select(*RECOMMENDATION_SUMMARY)
 
 
@@ -42,7 +44,7 @@ def stream_contact_suppressions(spark: SparkSession, data_dir: str) -> DataFrame
     """Apply the contact rules as interactions arrive, and return the blocked parties."""
     book, warehouse = open_book(spark, data_dir), new_warehouse(spark)
     interactions = _replay(spark, data_dir, "interactions")
-    jobs.block_contacts(interactions, book.customers, warehouse, book.as_of).awaitTermination()
+    jobs.block_contacts(interactions, lambda: book, warehouse).awaitTermination()
     return jobs.blocked_parties(warehouse)
 
 
@@ -51,7 +53,8 @@ def stream_action_execution(spark: SparkSession, data_dir: str) -> DataFrame:
     book, warehouse = open_book(spark, data_dir), new_warehouse(spark)
     adopt_action_log(book.tables, warehouse)
     requests = _replay(spark, data_dir, "action_requests")
-    jobs.execute_actions(requests, book.flagged_actions, warehouse, book.as_of).awaitTermination()
+    offers = materialize(action_offers(book.flagged_actions))
+    jobs.execute_actions(requests, lambda: offers, lambda: book.as_of, warehouse).awaitTermination()
     granted = warehouse.read(layout.REQUEST_DECISIONS, ddl(DECISION_COLUMNS)).where("success")
     logged = action_log(warehouse).join(granted.select("log_id", "request_id"), "log_id")
     return logged.select(

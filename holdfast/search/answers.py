@@ -8,16 +8,30 @@ from pyspark.sql import functions as F
 from holdfast.functions.expressions import literal, named
 from holdfast.functions.text import render
 from holdfast.operators.action_reports import action_counts
+from holdfast.operators.churn import CHURN_MODEL
 from holdfast.operators.enrichment import enrich_calls, transcribed_calls
 from holdfast.operators.language_model import LanguageModel, complete
-from holdfast.operators.merge import rows_with
 from holdfast.operators.portfolio import portfolio_stats
 from holdfast.operators.rollups import per_party
+from holdfast.operators.rows import rows_with
 from holdfast.operators.skew import broadcast_if_small, join_skewed
 from holdfast.sources.scratch import materialize
 
 NOTHING_MATCHED = "No interaction matched the question."
 
+# The columns of the customer table that a prompt draws on.
+CUSTOMER_COLUMNS = (
+    "tenure_years",
+    "lob_count",
+    "total_premium",
+    "nearest_renewal_days",
+    "open_claims",
+    "max_claim_days_open",
+    *(signal.column for signal in CHURN_MODEL.signals),
+    "churn_risk_score",
+    "churn_reason_codes",
+)
+
 _INSTRUCTIONS = (
     "An insurance agent asks the question below. Answer it from the facts that follow it."
     " Do not invent facts; if these do not settle the question, say what is missing."
@@ -87,7 +101,8 @@ def answer_context(
         render("[ACTIONS] {counts}"),
     )
     prompt = render(f"{_INSTRUCTIONS}\n\nQuestion: {{question}}\n\n{{facts}}")
-    return context.selectExpr("*", f"concat_ws('\\n\\n', {', '.join(sections)}) AS facts").selectExpr(
+    facts = f"concat_ws('\\n\\n', {', '.join(sections)})"
+    return context.selectExpr("*", f"{facts} AS facts").selectExpr(
         "question_id",
         "party_id",
         "coalesce(source_ids, array()) AS source_ids",

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from holdfast.functions.expressions import literal, named
+from holdfast.functions.expressions import evaluated_once, literal, named
 from holdfast.functions.text import words
-from holdfast.operators.skew import broadcast_if_small, join_skewed
+from holdfast.operators.rows import rows_with
+from holdfast.operators.skew import broadcast_if_small
 from holdfast.search.ranking import ANSWER_DEPTH, Depth, best_hits
 from holdfast.sources.scratch import materialize
 
@@ -30,19 +31,27 @@ LENGTH_WEIGHT = 0.75
 def documents(interactions: DataFrame) -> DataFrame:
     """Each interaction that has a summary, once."""
     summaries = interactions.where("summary IS NOT NULL")
-    return summaries.select("interaction_id", "party_id", "summary").dropDuplicates(
-        ["interaction_id"]
-    )
+    return summaries.select("interaction_id", "party_id", "summary").distinct()
 
 
 def index_rows(documents: DataFrame) -> DataFrame:
-    """One row per document and term in it, with the term's count and the document's length."""
+    """One row per document and term in it, with the term's count and the document's length.
+
+    A document's terms are sorted and each run of equal ones is measured, which needs no shuffle.
+    """
+    run_length = "IF(get(terms, place - 1) = term, place + 2 - array_position(terms, term), 1)"
+    terms = f"sort_array(array_append({words('summary')}, ''))"
     return (
-        documents.selectExpr("interaction_id", "party_id", f"{words('summary')} AS terms")
-        .selectExpr("*", "size(terms) AS length")
-        .selectExpr("*", "explode(array_append(terms, '')) AS term")
-        .groupBy("term", "interaction_id", "party_id", "length")
-        .agg(*named({"occurrences": "count(*)"}))
+        documents.selectExpr("interaction_id", "party_id", f"{evaluated_once(terms)} AS terms")
+        .selectExpr("*", "posexplode(terms) AS (place, term)")
+        .where("term IS DISTINCT FROM get(terms, place + 1)")
+        .selectExpr(
+            "term",
+            "interaction_id",
+            "party_id",
+            "size(terms) - 1 AS length",
+            f"{run_length} AS occurrences",
+        )
     )
 
 
@@ -57,28 +66,38 @@ def keyword_hits(index: DataFrame, questions: DataFrame, depth: Depth = ANSWER_D
 
     Term rarity and mean length always cover the whole index.
     """
+    terms = words("question")
+    wanted = questions.selectExpr(f"explode(array_append({terms}, '')) AS term")
+    postings = materialize(rows_with(index, broadcast_if_small(wanted)))
+    usage = materialize(
+        postings.groupBy("term").agg(*named({"holders": "count(*)", "length": "avg(length)"}))
+    )
+    total, mean_length = usage.where(DOCUMENT_ROW).select("holders", "length").first() or (0, None)
+
     asked = questions.selectExpr(
         "question_id",
         "party_id IS NULL AS book_wide",
-        "array(party_id) AS scope",
-        f"explode(array_distinct({words('question')})) AS term",
+        "coalesce(party_id, '') AS scope",
+        f"explode(array_distinct({terms})) AS term",
+    )
+    rarities = usage.selectExpr(
+        "term", f"ln(1 + ({total} - holders + 0.5D) / (holders + 0.5D)) AS rarity"
     )
-    wanted = questions.selectExpr(f"explode(array_append({words('question')}, '')) AS term")
-    postings = materialize(index.join(broadcast_if_small(wanted), "term", "left_semi"))
-    total, mean_length = postings.where(DOCUMENT_ROW).selectExpr("count(*)", "avg(length)").first()
-
-    rarity = {"rarity": f"ln(1 + ({total} - count(*) + 0.5D) / (count(*) + 0.5D))"}
-    weighted = join_skewed(asked, postings.groupBy("term").agg(*named(rarity)), ["term"], "inner")
-    # A posting is offered once to the whole book and once to its party, so a question about one
-    # customer never meets another customer's documents.
-    offered = postings.where(f"NOT {DOCUMENT_ROW}").selectExpr(
-        "*", "explode(array(array(NULL), array(party_id))) AS scope"
+    # With each document's postings in one task, its scores are summed and all but the best are
+    # dropped where they arise, however many questions there are. A posting is offered to the whole
+    # book and to its own party, so a question about a customer meets no one else's documents.
+    offered = (
+        postings.where(f"NOT {DOCUMENT_ROW}")
+        .repartition("interaction_id")
+        .selectExpr("*", "explode(array(TRUE, FALSE)) AS book_wide")
+        .selectExpr("*", "IF(book_wide, '', party_id) AS scope")
     )
     k1, b = literal(SATURATION), literal(LENGTH_WEIGHT)
     damping = f"{k1} * (1 - {b} + {b} * length / {literal(mean_length)})"
     score = f"sum(rarity * ({k1} + 1) * occurrences / (occurrences + {damping}))"
+    weighted = broadcast_if_small(asked.join(rarities, "term"))
     matches = (
-        offered.join(broadcast_if_small(weighted), ["term", "scope"])
+        offered.join(weighted, ["term", "book_wide", "scope"])
         .groupBy("question_id", "book_wide", "interaction_id", "party_id")
         .agg(*named({"score": score}))
     )

@@ -19,7 +19,6 @@ from holdfast.functions.vectors import DIMENSIONS, divided, dot, norm
 from holdfast.operators.enrichment import distinct_calls, first_replies
 from holdfast.operators.skew import join_skewed
 from holdfast.search.ranking import ANSWER_DEPTH, Depth, best_hits
-from holdfast.sources.scratch import materialize
 
 # The most questions and calls that one task holds at a time.
 QUESTIONS_PER_BLOCK = 1_024
@@ -65,8 +64,10 @@ def semantic_hits(
     questions_per_block: int = QUESTIONS_PER_BLOCK,
     calls_per_block: int = CALLS_PER_BLOCK,
 ) -> DataFrame:
-    """The ``call_vectors`` most similar to each question, within its party's if it names one."""
-    calls = materialize(calls)
+    """The ``call_vectors`` most similar to each question, within its party's if it names one.
+
+    The calls are read twice, so pass a stored table.
+    """
     asked = question_vectors(questions, dimensions)
 
     about_customers = asked.where("party_id IS NOT NULL").withColumnRenamed("unit", "wanted")

@@ -1,21 +1,23 @@
 """Approximate book-wide search through an inverted file of call vectors.
 
-Calls are filed under the nearest of many centres. A question is compared only with the calls in
-the cells nearest to it, so it can miss a good call that lies just across a cell's border.
+Calls are filed under the nearest of many centres. A question first looks into its nearest cells,
+which shows how far away its last hit lies. It then also looks into every cell whose border is well
+within that distance. How many cells that takes follows from the data: few where calls form tight
+groups, more where they do not.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.expressions import named, one_of
-from holdfast.functions.vectors import DIMENSIONS, dot, mean_vector, squared_distance
+from holdfast.functions.expressions import literal, named, one_of
+from holdfast.functions.vectors import DIMENSIONS, dot, squared_distance
 from holdfast.operators.skew import broadcast_if_small
 from holdfast.search.ranking import ANSWER_DEPTH, Depth, best_hits
 from holdfast.search.semantic import question_vectors
@@ -25,38 +27,37 @@ from holdfast.sources.scratch import materialize
 MAX_CELLS = 4_096
 _TRAINING_CALLS_PER_CELL = 64
 
+# The share of the last hit's distance within which a cell's border must lie. At 1 the search is
+# exact. In many dimensions, hardly any neighbour lies even half that far in one given direction.
+REACH = 0.5
 
-@dataclass(frozen=True)
-class Probing:
-    """How far a question looks: through the nearest cells, until they hold this share of all calls
-    and at least this many. A share of 1 makes the search exact."""
 
-    share: float = 0.1
-    min_calls: int = 1_000
+def file_calls(
+    calls: DataFrame, seed: int = 7, dimensions: int = DIMENSIONS
+) -> tuple[DataFrame, DataFrame]:
+    """Give each of the ``call_vectors`` a ``cell``. Returns the calls and the cells.
 
-
-def assign_cells(calls: DataFrame, seed: int = 7) -> DataFrame:
-    """Give each of the ``call_vectors`` a ``cell``, and sort them so that a cell reads as a range.
-
-    The centres are placed from a sample, which decides only how even the cells are. Every call is
-    filed. A crowded cell simply spans several files.
+    The centres are placed from a sample, which decides only how even the cells are; every call is
+    filed. The calls come sorted, so a cell reads as a range and a crowded one spans several files.
     """
     calls = materialize(calls)
     total = calls.count()
-    cells = min(math.isqrt(total), MAX_CELLS)
-    if cells < 2:
-        return calls.selectExpr("*", "0 AS cell")
-    points = calls.withColumn("features", array_to_vector("unit"))
-    sample = points.sample(min(1.0, cells * _TRAINING_CALLS_PER_CELL / total), seed)
-    means = KMeans(k=cells, initMode="random", maxIter=4, seed=seed, predictionCol="cell")
-    filed = materialize(means.fit(sample).transform(points).drop("features"))
-    return filed.repartitionByRange("cell", "interaction_id").sortWithinPartitions("cell")
-
-
-def describe_cells(filed_calls: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
-    """The number of calls in each cell, and their centre."""
-    measures = {"calls": "count(*)", "centre": mean_vector("unit", dimensions)}
-    return filed_calls.groupBy("cell").agg(*named(measures))
+    count = min(math.isqrt(total), MAX_CELLS)
+    if count < 2:
+        filed, centres = calls.selectExpr("*", "0 AS cell"), [[0.0] * dimensions]
+    else:
+        points = calls.withColumn("features", array_to_vector("unit"))
+        sample = points.sample(min(1.0, count * _TRAINING_CALLS_PER_CELL / total), seed)
+        means = KMeans(k=count, initMode="random", maxIter=4, seed=seed, predictionCol="cell")
+        model = means.fit(sample)
+        filed = materialize(model.transform(points).drop("features"))
+        centres = [centre.tolist() for centre in model.clusterCenters()]
+
+    numbers = pa.array(range(len(centres)), pa.int32())
+    cells = calls.sparkSession.createDataFrame(pa.table({"cell": numbers, "centre": centres}))
+    sizes = filed.groupBy("cell").agg(*named({"calls": "count(*)"}))
+    in_order = filed.repartitionByRange("cell", "interaction_id").sortWithinPartitions("cell")
+    return in_order, sizes.join(cells, "cell")
 
 
 def approximate_hits(
@@ -64,50 +65,71 @@ def approximate_hits(
     cells: DataFrame,
     questions: DataFrame,
     depth: Depth = ANSWER_DEPTH,
-    probing: Probing = Probing(),
+    reach: float = REACH,
     dimensions: int = DIMENSIONS,
 ) -> DataFrame:
-    """The most similar calls among the probed cells, for each question about the whole book."""
-    asked = question_vectors(questions, dimensions).where("party_id IS NULL")
-    probes = broadcast_if_small(_probes(asked, cells, probing, dimensions))
-    # Naming the cells, of which there are at most MAX_CELLS, lets the scan skip all others.
-    probed = probes.selectExpr("collect_set(cell)").first()[0]
-    matches = (
-        filed_calls.where(one_of("cell", probed) if probed else "FALSE")
-        .join(probes, "cell")
-        .selectExpr(
-            "question_id",
-            "TRUE AS book_wide",
-            "interaction_id",
-            f"{dot('wanted', 'unit', dimensions)} AS similarity",
-        )
+    """The most similar calls within reach, for each question about the whole book."""
+
+    def look_into(asked: DataFrame, chosen_cells: str) -> DataFrame:
+        probes = asked.selectExpr("question_id", "wanted", f"explode({chosen_cells}) AS cell")
+        return best_hits(_compare(filed_calls, probes, dimensions), "similarity", depth)
+
+    about_book = question_vectors(questions, dimensions).where("party_id IS NULL")
+    placed = _place(about_book, cells, depth.book, dimensions)
+    last_hits = (
+        look_into(placed, "home_cells")
+        .groupBy("question_id")
+        .agg(*named({"radius": "sqrt(greatest(2 - 2 * min(similarity), 0))"}))
+    )
+    within_reach = f"filter(borders, b -> b.gap <= {literal(reach)} * radius).cell"
+    return look_into(
+        placed.join(last_hits, "question_id"), f"array_union(home_cells, {within_reach})"
     )
-    return best_hits(matches, "similarity", depth)
 
 
-def _probes(asked: DataFrame, cells: DataFrame, probing: Probing, dimensions: int) -> DataFrame:
-    """One row per question and cell to look into."""
+def _place(asked: DataFrame, cells: DataFrame, hits: int, dimensions: int) -> DataFrame:
+    """Give each question its ``home_cells``, the nearest that hold enough calls for a full answer,
+    and for every cell the least distance at which a call in it can lie."""
     directory = cells.agg(F.expr("collect_list(struct(cell, calls, centre))")).scalar()
-    distance = squared_distance("unit", "c.centre", dimensions)
-    nearest_first = f"sort_array(transform(directory, c -> struct({distance}, c.cell, c.calls)))"
-    all_calls = "aggregate(directory.calls, 0L, (total, calls) -> total + calls)"
-    enough = f"greatest({probing.share} * {all_calls}, {probing.min_calls:d})"
-    cells_needed = """
+    far = squared_distance("unit", "c.centre", dimensions)
+    nearest_first = f"sort_array(transform(directory, c -> struct({far} AS far, c AS entry)))"
+    home_count = f"""
         aggregate(
-            nearest,
+            nearest.entry.calls,
             struct(0L AS calls, 0 AS cells),
-            (seen, c) -> IF(
-                seen.calls < enough,
-                struct(seen.calls + c.calls AS calls, seen.cells + 1 AS cells),
+            (seen, more) -> IF(
+                seen.calls < {hits:d},
+                struct(seen.calls + more AS calls, seen.cells + 1 AS cells),
                 seen
             )
         ).cells"""
+    # A cell lies wholly beyond the plane halfway between its centre and the nearest one.
+    apart = f"sqrt({squared_distance('n.entry.centre', 'nearest[0].entry.centre', dimensions)})"
+    gap = f"coalesce(try_divide(n.far - nearest[0].far, 2 * {apart}), 0)"
     return (
         asked.withColumn("directory", directory)
-        .selectExpr("question_id", "unit", f"{nearest_first} AS nearest", f"{enough} AS enough")
+        .selectExpr("question_id", "unit", f"{nearest_first} AS nearest")
         .selectExpr(
             "question_id",
             "unit AS wanted",
-            f"explode(slice(nearest.cell, 1, {cells_needed})) AS cell",
+            f"slice(nearest.entry.cell, 1, {home_count}) AS home_cells",
+            f"transform(nearest, n -> struct(n.entry.cell AS cell, {gap} AS gap)) AS borders",
+        )
+    )
+
+
+def _compare(filed_calls: DataFrame, probes: DataFrame, dimensions: int) -> DataFrame:
+    """The cosine of each question and every call in the cells that it probes."""
+    probes = broadcast_if_small(probes)
+    # Naming the cells, of which there are at most MAX_CELLS, lets the scan skip all others.
+    probed = probes.selectExpr("collect_set(cell)").first()[0]
+    return (
+        filed_calls.where(one_of("cell", probed) if probed else "FALSE")
+        .join(probes, "cell")
+        .selectExpr(
+            "question_id",
+            "TRUE AS book_wide",
+            "interaction_id",
+            f"{dot('wanted', 'unit', dimensions)} AS similarity",
         )
     )

@@ -136,16 +136,9 @@ COLUMNS: dict[str, dict[str, str]] = {
     },
 }
 
-# The tables that the source systems deliver as CSV extracts.
-RAW_TABLES = (
-    "households",
-    "parties",
-    "policies",
-    "claims",
-    "billing",
-    "interactions",
-    "premium_quotes",
-)
+# The tables whose rows belong to a party, and all tables that arrive as CSV extracts.
+CHILD_TABLES = ("policies", "claims", "billing", "interactions", "premium_quotes")
+RAW_TABLES = ("households", "parties", *CHILD_TABLES)
 
 # References without which a row cannot be loaded. A table's own id is always required.
 REQUIRED_REFERENCES = {

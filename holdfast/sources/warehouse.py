@@ -27,7 +27,7 @@ _SNAPSHOT = "snapshot"
 _APPEND = "append"
 
 
-class MissingTable(LookupError):
+class MissingTable(Exception):
     """A job needs a table that no earlier job has published."""
 
 
@@ -69,15 +69,19 @@ class Warehouse:
         """Whether any write to the table has finished."""
         return bool(self._committed(table))
 
+    def require(self, table: str) -> None:
+        """Fail with a plain message unless the table exists."""
+        if not self.exists(table):
+            raise MissingTable(f"{table} has not been published in {self.folder.root}")
+
     def paths(self, table: str) -> list[str]:
         """The folders that make up the table now, oldest first."""
+        self.require(table)
         live: list[str] = []
         for name in self._committed(table):
             if name.split("-")[1] == _SNAPSHOT:
                 live.clear()
             live.append(self.folder.path(f"{table}/{name}"))
-        if not live:
-            raise MissingTable(f"{table} has not been published in {self.folder.root}")
         return live
 
     def _committed(self, table: str) -> list[str]:

@@ -3,26 +3,29 @@
 from __future__ import annotations
 
 from collections import ChainMap
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from holdfast.functions.expressions import literal, named
-from holdfast.operators.merge import replace_rows
-from holdfast.operators.recommendations import action_offers
-from holdfast.operators.suppression import contact_rules, fired_rules, rule_matches
+from holdfast.functions.expressions import any_of, literal, named
+from holdfast.operators.rows import stack
+from holdfast.operators.skew import broadcast_if_small
+from holdfast.operators.suppression import fired_rules, rule_matches
 from holdfast.plans import layout
 from holdfast.plans.act import execute_requests
 from holdfast.plans.book import Book
 from holdfast.plans.enrich import enrichment_store, refresh_enrichment
 from holdfast.plans.load import split_lines
 from holdfast.plans.parallel import run_together
-from holdfast.plans.reports import stack
-from holdfast.plans.serve import publish_recommendations, publish_serving
+from holdfast.plans.serve import (
+    publish_recommendations,
+    publish_serving,
+    refresh_customers_and_actions,
+)
 from holdfast.sources.schemas import RAW_TABLES, TIME, ddl, schema_of
-from holdfast.sources.scratch import materialize
 from holdfast.sources.staging import REJECT_COLUMNS, typed_rows
 from holdfast.sources.warehouse import Warehouse
 from holdfast.streaming.runner import start_stream
@@ -58,75 +61,83 @@ def load_outcomes(warehouse: Warehouse) -> DataFrame:
 
 
 def enrich_calls(
-    interactions: DataFrame, book: Book, warehouse: Warehouse, every: str | None = None
+    interactions: DataFrame,
+    current_book: Callable[[], Book],
+    warehouse: Warehouse,
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Add arriving calls to the enrichment store.
+    """Add arriving calls to the enrichment store, with the replies and the time of the book.
 
     The store itself tells which calls are done, so a redelivery is recognised after any delay
-    without the stream having to keep state.
+    without the stream having to keep state. A call whose reply comes later than its batch is left
+    to the nightly job.
     """
 
     def enrich(batch: DataFrame, _: str) -> None:
+        book = current_book()
         refresh_enrichment(batch, book.tables["model_replies"], warehouse, book.as_of)
 
     return start_stream("enrichment", interactions, warehouse, enrich, every)
 
 
 def refresh_serving(
-    interactions: DataFrame, book: Book, warehouse: Warehouse, every: str | None = None
+    interactions: DataFrame,
+    current_book: Callable[[], Book],
+    warehouse: Warehouse,
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Keep the arriving interactions, and republish customers and recommendations after each batch.
+    """Append arriving interactions to the raw table, and keep customers and actions in step.
 
-    ``book`` supplies all other tables.
+    ``current_book`` supplies the other tables and the time for each batch. Once both tables are
+    published, a batch recomputes only the parties in it. Moving everyone else along with the clock
+    is the nightly job's work.
     """
     received = layout.raw("interactions")
 
     def refresh(batch: DataFrame, label: str) -> None:
-        replies = book.tables["model_replies"]
-        run_together(
-            warehouse.spark,
-            {
-                "keep": partial(warehouse.append, received, batch, label),
-                "enrich": partial(refresh_enrichment, batch, replies, warehouse, book.as_of),
-            },
-        )
+        book = current_book()
+        arrived = warehouse.append(received, batch, label)
+        refresh_enrichment(arrived, book.tables["model_replies"], warehouse, book.as_of)
         so_far = {"interactions": warehouse.read(received, schema_of("interactions"))}
-        current = Book(ChainMap(so_far, book.tables), book.as_of, book.rules)
-        current = current.using(enriched_calls=enrichment_store(warehouse))
-        publish_recommendations(publish_serving(current, warehouse, "customer_360"), warehouse)
+        book = book.over(ChainMap(so_far, book.tables))
+        book = book.using(enriched_calls=enrichment_store(warehouse))
+        if warehouse.exists(layout.CUSTOMER_360) and warehouse.exists(layout.RECOMMENDATIONS):
+            parties = broadcast_if_small(arrived.select("party_id").distinct())
+            refresh_customers_and_actions(book, parties, warehouse)
+        else:
+            publish_recommendations(publish_serving(book, warehouse, "customer_360"), warehouse)
 
     return start_stream("serving_refresh", interactions, warehouse, refresh, every)
 
 
 def block_contacts(
     interactions: DataFrame,
-    customers: DataFrame,
+    current_book: Callable[[], Book],
     warehouse: Warehouse,
-    as_of: datetime,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep a table of the parties that a contact rule blocks, updated with each batch.
+    """Keep a table of the parties that a rule on interactions blocks.
 
-    Spark's state store holds one count per party and rule, so contacts that arrive in different
-    batches add up. The rules' windows are measured from ``as_of``.
+    Each batch inserts the newly blocked, updates the counts of the others and releases those whose
+    block has lapsed. For that the stream holds on to just the contacts that still meet a rule. A
+    running count in Spark's state store could only rise, and would block a party for ever.
     """
-    rules = contact_rules(as_of)
-    known = materialize(customers.select("party_id"))
-    counts = (
-        rule_matches(interactions, rules, "interaction_date")
-        .groupBy("party_id", "rule_id")
-        .agg(*named({"trigger_rows": "count(*)", "last_trigger_at": "max(interaction_date)"}))
-    )
-
-    def upsert(changed: DataFrame, _: str) -> None:
-        # The batch holds running totals rather than increments, so applying it twice is harmless.
-        fired = materialize(fired_rules(changed, known, rules))
-        keys = fired.select("party_id", "rule_id")
-        warehouse.publish(
-            layout.BLOCKED_PARTIES, replace_rows(blocked_parties(warehouse), keys, fired)
+
+    def upsert(batch: DataFrame, label: str) -> None:
+        book = current_book()
+        rules = [rule for rule in book.rules.conduct(book.as_of) if rule.table == "interactions"]
+        arrived = batch.drop("transcript_text", "summary")
+        contacts = warehouse.read(layout.BLOCKING_CONTACTS, arrived.schema).unionByName(arrived)
+        relevant = contacts.where(any_of(rule.condition for rule in rules))
+        held = warehouse.publish(layout.BLOCKING_CONTACTS, relevant, label)
+        counts = (
+            rule_matches(held, rules, "interaction_date")
+            .groupBy("party_id", "rule_id")
+            .agg(*named({"trigger_rows": "count(*)", "last_trigger_at": "max(interaction_date)"}))
         )
+        warehouse.publish(layout.BLOCKED_PARTIES, fired_rules(counts, book.customers, rules))
 
-    return start_stream("contact_blocks", counts, warehouse, upsert, every, output_mode="update")
+    return start_stream("contact_blocks", interactions, warehouse, upsert, every)
 
 
 def blocked_parties(warehouse: Warehouse) -> DataFrame:
@@ -136,15 +147,14 @@ def blocked_parties(warehouse: Warehouse) -> DataFrame:
 
 def execute_actions(
     requests: DataFrame,
-    recommendations: DataFrame,
+    current_recommendations: Callable[[], DataFrame],
+    clock: Callable[[], datetime],
     warehouse: Warehouse,
-    as_of: datetime,
     every: str | None = None,
 ) -> StreamingQuery:
     """Execute requests as they arrive. The log settles duplicates across batches."""
-    offers = materialize(action_offers(recommendations))
 
     def execute(batch: DataFrame, _: str) -> None:
-        execute_requests(batch, offers, warehouse, as_of)
+        execute_requests(batch, current_recommendations(), warehouse, clock())
 
     return start_stream("action_execution", requests, warehouse, execute, every)

@@ -17,7 +17,6 @@ def start_stream(
     warehouse: Warehouse,
     handle: Callable[[DataFrame, str], object],
     every: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Pass each batch of a stream to ``handle``, with a label that is the same if it is replayed.
 
@@ -30,10 +29,6 @@ def start_stream(
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         handle(batch, f"{name}-{batch_id}")
 
-    return (
-        rows.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", warehouse.folder.path(layout.stream_progress(name)))
-        .trigger(**trigger)
-        .foreachBatch(handle_batch)
-        .start()
-    )
+    progress = warehouse.folder.path(layout.stream_progress(name))
+    writer = rows.writeStream.option("checkpointLocation", progress).trigger(**trigger)
+    return writer.foreachBatch(handle_batch).start()

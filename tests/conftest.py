@@ -5,10 +5,11 @@ from pathlib import Path
 
 import pytest
 
+from holdfast.queries.inputs import open_book
 from holdfast.session import start_session
 from holdfast.sources.warehouse import Warehouse
-
-pytest.register_assert_rewrite("tests.support")
+from tests.books import at_risk_couple, hostile_book
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -38,3 +39,19 @@ def data(data_root) -> str:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(scope="session")
+def hostile_data(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("hostile"), **hostile_book())
+
+
+@pytest.fixture(scope="session")
+def couple_data(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("couple"), **at_risk_couple())
+
+
+@pytest.fixture
+def book_of(spark, tmp_path):
+    """Makes a book of the given rows, with every other table empty."""
+    return lambda **rows: open_book(spark, write_tables(tmp_path / "tables", **rows))

@@ -1,21 +1,34 @@
 """Building small tables, and comparing results with SQL or with each other."""
 
+import itertools
 import math
 from contextlib import contextmanager
 from datetime import timedelta
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from holdfast.operators.skew import BROADCAST_ROWS_SETTING, HOT_GROUP_ROWS_SETTING
 from holdfast.queries.inputs import REPORTING_TIME
+from holdfast.sources.filesystem import Folder
 from holdfast.sources.schemas import COLUMNS, id_column, schema_of
 
 NOW = REPORTING_TIME
 TODAY = NOW.date()
 
+# Makes small data take the paths of large data: nothing is broadcast and most groups are hot.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+    BROADCAST_ROWS_SETTING: "0",
+    HOT_GROUP_ROWS_SETTING: "4",
+}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "bigint": pa.int64(),
@@ -122,3 +135,22 @@ def settings(spark, values):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stop_before_commit(table_name, after=0):
+    """Kill the job when it has written a table's files but not yet marked them, except for the
+    first ``after`` such writes."""
+    create, writes = Folder.create, itertools.count()
+
+    def create_or_stop(folder, relative, text=""):
+        if relative.startswith(f"{table_name}/") and next(writes) >= after:
+            raise Stopped(relative)
+        create(folder, relative, text)
+
+    with mock.patch.object(Folder, "create", create_or_stop):
+        yield
