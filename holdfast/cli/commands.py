@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from holdfast.cli.run import ChecksFailed, Run
 from holdfast.operators import action_reports, call_insights, portfolio, recommendations
 from holdfast.operators.guardrails import guardrail_report
 from holdfast.operators.households import retention_worklist
+from holdfast.operators.metrics import MEASURES, metric_query
 from holdfast.operators.skew import broadcast_if_small
 from holdfast.operators.timeline import recent_timeline
 from holdfast.operators.validation import validate_keys
@@ -21,11 +20,11 @@ from holdfast.plans.load import export_raw, load_raw
 from holdfast.plans.merge import merge_extract, merge_report, staged_extract
 from holdfast.plans.nightly import run_nightly
 from holdfast.plans.rebuild import rebuild_warehouse
+from holdfast.plans.views import register_views
 from holdfast.queries.listing import all_queries
 from holdfast.search import answers
 from holdfast.search.semantic import call_vectors
 from holdfast.sources.schemas import RAW_TABLES
-from holdfast.sources.staged_files import read_staged_files
 from holdfast.streaming import jobs
 from holdfast.streaming.feeds import arriving
 
@@ -85,8 +84,7 @@ REPORTS = {
 
 def rebuild(run: Run) -> None:
     """Build every layer from a folder of staged CSV files."""
-    lines = read_staged_files(run.spark, run.options.source)
-    book = rebuild_warehouse(lines, run.tables, run.warehouse, run.now(), run.rules)
+    book = rebuild_warehouse(run.staged_lines(), run.tables, run.warehouse, run.now(), run.rules)
     run.deliver(action_reports.action_counts(book.recommendations))
 
 
@@ -100,12 +98,12 @@ def nightly(run: Run) -> None:
 
 def load(run: Run) -> None:
     """Replace the raw tables from a folder of staged CSV files."""
-    run.deliver(load_raw(read_staged_files(run.spark, run.options.source), run.warehouse))
+    run.deliver(load_raw(run.staged_lines(), run.warehouse))
 
 
 def merge(run: Run) -> None:
     """Merge a staged extract into the raw tables, and recompute the customers that it affects."""
-    extract = staged_extract(read_staged_files(run.spark, run.options.source))
+    extract = staged_extract(run.staged_lines())
     before = {table: run.tables[table] for table in RAW_TABLES}
     after = merge_extract(before, extract, run.warehouse)
     if run.warehouse.exists(CUSTOMER_360):
@@ -237,16 +235,28 @@ def stream(run: Run) -> None:
 
 
 def report(run: Run) -> None:
-    """Run a report on the published tables."""
+    """Run a report on the published tables, or on some parties' rows of them."""
     compute, tables = REPORTS[run.options.name]
-    run.deliver(compute(*map(run.warehouse.read, tables)))
+    run.deliver(compute(*map(run.published, tables)))
 
 
 def show(run: Run) -> None:
     """Show a published table, or some parties' rows of it."""
-    rows = run.warehouse.read(run.options.table)
-    parties = run.options.party
-    run.deliver(rows.where(F.col("party_id").isin(parties)) if parties else rows)
+    run.deliver(run.published(run.options.table))
+
+
+def metrics(run: Run) -> None:
+    """Group the published customers and recommendations by any of their columns."""
+    options = run.options
+    measures = {name: MEASURES[name] for name in options.measure or MEASURES}
+    tables = map(run.warehouse.read, (CUSTOMER_360, RECOMMENDATIONS))
+    run.deliver(metric_query(*tables, options.by or [], measures, options.where))
+
+
+def sql(run: Run) -> None:
+    """Run Spark SQL on the published tables, which go by their names without the layer."""
+    register_views(run.warehouse)
+    run.deliver(run.spark.sql(run.options.statement))
 
 
 def compact(run: Run) -> None:

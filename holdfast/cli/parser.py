@@ -10,6 +10,7 @@ from datetime import datetime
 
 from holdfast.cli import commands
 from holdfast.cli.run import ChecksFailed, Run
+from holdfast.operators.metrics import MEASURES
 from holdfast.queries.listing import all_queries
 from holdfast.session import start_session
 from holdfast.sources.warehouse import MissingTable
@@ -19,6 +20,8 @@ _OPTIONS = {
     "--data": {"help": "a folder of <table>.parquet inputs, for tables that the warehouse lacks"},
     "--as-of": {"type": datetime.fromisoformat, "help": "the time to compute for (default: now)"},
     "--source": {"required": True, "help": "the folder of files to take in"},
+    "--multiline": {"action": "store_true", "help": "let quoted fields hold line breaks"},
+    "--party": {"action": "append", "help": "only this party's rows; may be repeated"},
     "--moratoriums": {"help": "a Parquet table of state, start_date and end_date"},
     "--exact-age": {"action": "store_true", "help": "count age in completed years"},
     "--model": {"type": pkgutil.resolve_name, "help": "a language model, as module:function"},
@@ -26,6 +29,7 @@ _OPTIONS = {
     "--output": {"help": "write all result rows to this new Parquet folder"},
 }
 _BOOK = ("--warehouse", "--data", "--as-of")
+_FILES = ("--source", "--multiline")
 _RULES = ("--moratoriums", "--exact-age")
 
 
@@ -57,10 +61,10 @@ def build_parser() -> argparse.ArgumentParser:
             choice.add_argument(option, **_OPTIONS[option])
         return choice
 
-    add(commands.rebuild, "--source", *_BOOK, *_RULES)
+    add(commands.rebuild, *_FILES, *_BOOK, *_RULES)
     add(commands.nightly, *_BOOK, *_RULES)
-    add(commands.load, "--source", "--warehouse")
-    add(commands.merge, "--source", *_BOOK, "--exact-age")
+    add(commands.load, *_FILES, "--warehouse")
+    add(commands.merge, *_FILES, *_BOOK, "--exact-age")
     add(commands.validate, "--warehouse", "--data")
     add(commands.export, "--warehouse", "--data")
     add(commands.curate, *_BOOK, "--exact-age")
@@ -80,10 +84,15 @@ def build_parser() -> argparse.ArgumentParser:
     add(commands.stream, "--source", *_BOOK, *_RULES, "--every").add_argument(
         "job", choices=commands.STREAM_INPUTS
     )
-    add(commands.report, "--warehouse", "--output").add_argument("name", choices=commands.REPORTS)
-    lookup = add(commands.show, "--warehouse", "--output")
-    lookup.add_argument("table", help="a published table, such as serving/recommendations")
-    lookup.add_argument("--party", action="append", help="only this party's rows; may be repeated")
+    report = add(commands.report, "--warehouse", "--party", "--output")
+    report.add_argument("name", choices=commands.REPORTS)
+    show = add(commands.show, "--warehouse", "--party", "--output")
+    show.add_argument("table", help="a published table, such as serving/recommendations")
+    metrics = add(commands.metrics, "--warehouse", "--output")
+    metrics.add_argument("--by", nargs="+", help="the columns to group by")
+    metrics.add_argument("--measure", nargs="+", choices=MEASURES, help="default: all")
+    metrics.add_argument("--where", default="TRUE", help="a SQL condition on either table")
+    add(commands.sql, "--warehouse", "--output").add_argument("statement")
     add(commands.compact, "--warehouse").add_argument("table")
     query = add(commands.query, "--output")
     query.add_argument("name", choices=all_queries(), metavar="NAME")

@@ -8,11 +8,13 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.functions.expressions import one_of
 from holdfast.plans import layout
 from holdfast.plans.book import Book, HouseRules
 from holdfast.plans.enrich import enrichment_store
 from holdfast.plans.inputs import CurrentTables
 from holdfast.sources.schemas import schema_of
+from holdfast.sources.staged_files import read_staged_files
 from holdfast.sources.warehouse import Warehouse
 
 _ROWS_SHOWN = 50
@@ -59,6 +61,15 @@ class Run:
             return book
         return book.using(enriched_calls=enrichment_store(self.warehouse))
 
+    def staged_lines(self) -> DataFrame:
+        """The lines of the CSV files in the source folder."""
+        return read_staged_files(self.spark, self.options.source, self.options.multiline)
+
+    def published(self, table: str) -> DataFrame:
+        """A published table, narrowed to the parties that were asked for, if any."""
+        rows, parties = self.warehouse.read(table), self.options.party
+        return rows.where(one_of("party_id", parties)) if parties else rows
+
     def deliver(self, rows: DataFrame) -> None:
         """Write a result to the output folder, or print its first rows if none was given."""
         if self.options.output:

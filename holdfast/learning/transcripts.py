@@ -29,8 +29,8 @@ def churn_language_examples(
 ) -> DataFrame:
     """Every transcribed call, labelled with the language model's verdict where it gave one."""
     calls = _once_each(transcribed_calls(interactions))
-    judged = calls.join(first_replies(model_replies).hint("merge"), "interaction_id", "left")
-    return _split(parse_replies(judged), "ai_churn_signal", as_of)
+    verdicts = first_replies(parse_replies(model_replies), "ai_churn_signal")
+    return _split(calls.join(verdicts, "interaction_id", "left"), "ai_churn_signal", as_of)
 
 
 def sentiment_examples(interactions: DataFrame, as_of: datetime) -> DataFrame:

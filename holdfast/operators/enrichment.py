@@ -80,10 +80,11 @@ def distinct_calls(interactions: DataFrame, *columns: str) -> DataFrame:
     return transcribed_calls(interactions).select("interaction_id", "party_id", *columns).distinct()
 
 
-def first_replies(model_replies: DataFrame, column: str = "raw_response") -> DataFrame:
-    """One column of the reply that counts for each call: the earliest, even if it is broken."""
-    earliest = {column: f"min_by({column}, reply_id)"}
-    return model_replies.groupBy("interaction_id").agg(*named(earliest))
+def first_replies(model_replies: DataFrame, *columns: str) -> DataFrame:
+    """Some columns of the reply that counts for each call: the earliest, even if it is broken."""
+    earliest = {column: f"min_by({column}, reply_id)" for column in columns}
+    # The result is partitioned by call already, so merging it in needs no further exchange.
+    return model_replies.groupBy("interaction_id").agg(*named(earliest)).hint("merge")
 
 
 def pending_transcripts(interactions: DataFrame, model_replies: DataFrame) -> DataFrame:
@@ -117,7 +118,17 @@ def parse_replies(replies: DataFrame) -> DataFrame:
 
 def enrich_calls(calls: DataFrame, model_replies: DataFrame) -> DataFrame:
     """Add the parsed reply to each of the ``distinct_calls`` that has one."""
-    return parse_replies(calls.join(first_replies(model_replies).hint("merge"), "interaction_id"))
+    return parse_replies(calls.join(first_replies(model_replies, "raw_response"), "interaction_id"))
+
+
+def call_readings(calls: DataFrame, model_replies: DataFrame) -> DataFrame:
+    """The rows of ``enrich_calls`` without the raw reply, for jobs that read only a few fields.
+
+    Replies are parsed where they lie, so just the fields in use are shuffled.
+    """
+    columns = ("parse_success", *(field.column for field in REPLY_FIELDS))
+    readings = first_replies(parse_replies(model_replies), *columns)
+    return calls.join(readings, "interaction_id")
 
 
 def enrich_few(calls: DataFrame, model_replies: DataFrame) -> DataFrame:

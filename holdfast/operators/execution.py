@@ -72,17 +72,26 @@ def decide_requests(
 
 def log_entries(decisions: DataFrame, as_of: datetime) -> DataFrame:
     """The audit log rows of the granted requests."""
-    values = {
-        "recommendation_id": "NULL",
-        "executed_at": literal(as_of),
-        "outcome": literal("SENT"),
-        "notes": render("Request {request_id}"),
-    }
+    granted = decisions.where("success").selectExpr(
+        "*", "'SENT' AS outcome", f"{render('Request {request_id}')} AS notes"
+    )
+    return as_log_rows(granted, as_of)
+
+
+def as_log_rows(actions: DataFrame, as_of: datetime) -> DataFrame:
+    """Rows with at least ``party_id`` and ``action_type`` in the columns of the audit log.
+
+    Without a column of their own, the time is ``as_of``, the id is a digest of party, action and
+    time, and all else is null.
+    """
+    given = {column: column for column in actions.columns}
+    executed_at = given.get("executed_at", literal(as_of))
+    values = {"executed_at": executed_at, "log_id": _log_id(executed_at), **given}
     columns = {
-        name: f"CAST({values.get(name, name)} AS {data_type})"
+        name: f"CAST({values.get(name, 'NULL')} AS {data_type})"
         for name, data_type in COLUMNS["action_log"].items()
     }
-    return decisions.where("success").selectExpr(*aliased(columns))
+    return actions.selectExpr(*aliased(columns))
 
 
 def alerts(decisions: DataFrame, recommendations: DataFrame) -> DataFrame:
@@ -132,5 +141,5 @@ def status_changes(
     return changes.fillna({"executed": False})
 
 
-def _log_id(request_id: str) -> str:
-    return f"sha2(concat_ws('/', CAST({request_id} AS string), party_id, action_type), 256)"
+def _log_id(occasion: str) -> str:
+    return f"sha2(concat_ws('/', CAST({occasion} AS string), party_id, action_type), 256)"

@@ -6,12 +6,13 @@ the recommendations are first reduced to one row per customer and group.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
-from holdfast.functions.expressions import aliased, named
+from holdfast.functions.expressions import named
 from holdfast.operators.skew import join_skewed
 
 # How each aggregate is put together from partial sums, counts, minimums and maximums.
@@ -57,40 +58,51 @@ def metric_query(
     recommendations: DataFrame,
     dimensions: Sequence[str],
     measures: Mapping[str, Measure] = MEASURES,
-    where: Column | str = "TRUE",
+    where: str = "TRUE",
 ) -> DataFrame:
     """Group by any columns of the two tables and take the measures of each group.
 
-    ``where`` may use columns of both tables. A measure on a customer column counts each customer
-    of a group once. Customers without any recommendation are left out.
+    ``where`` is a SQL condition on columns of either table or both. A measure on a customer column
+    counts each customer of a group once. Customers without any recommendation are left out.
     """
-    of_customer = set(customers.columns)
-    of_action = [column for column in recommendations.columns if column not in of_customer]
+    of_action = set(recommendations.columns) - set(customers.columns)
     asked = {*dimensions, *(measure.column for measure in measures.values())}
-    if unknown := asked - of_customer - set(of_action):
+    if unknown := asked - of_action - set(customers.columns):
         raise ValueError(f"neither table has {', '.join(sorted(unknown))}")
     if not measures:
         raise ValueError("name at least one measure")
 
-    actions = recommendations.selectExpr("party_id", *of_action)
-    rows = join_skewed(actions, customers, ["party_id"], "inner").where(where)
-    # Summing in two steps widens a decimal twice; the result keeps the type of a plain sum.
-    sums = {name: f"sum({m.column})" for name, m in measures.items() if m.aggregate == "sum"}
-    sum_types = dict(rows.selectExpr(*aliased(sums)).dtypes)
-
-    partials, totals = {}, {}
+    before_join, per_customer, totals = {"_rows": "count(*)"}, {}, {}
     for name, measure in measures.items():
-        parts = {part: f"_{part}_{measure.column}" for part in measure.partials}
+        column = measure.column
+        parts = {part: f"_{part}_{column}" for part in measure.partials}
         for part, alias in parts.items():
-            partials[alias] = _partial(part, measure.column, measure.column in of_customer)
+            if column in of_action:
+                before_join[alias] = f"{part}({column})"
+                per_customer[alias] = _FROM_PARTIALS[part].format(**parts)
+            else:
+                once = f"least(count({column}), 1)" if part == "count" else f"first({column})"
+                per_customer[alias] = once
+        source = recommendations if column in of_action else customers
         total = _FROM_PARTIALS[measure.aggregate].format(**parts)
-        totals[name] = f"CAST({total} AS {sum_types[name]})" if name in sums else total
-
-    per_customer = rows.groupBy(*dict.fromkeys(["party_id", *dimensions])).agg(*named(partials))
-    return per_customer.groupBy(*dimensions).agg(*named(totals))
-
-
-def _partial(aggregate: str, column: str, once_per_customer: bool) -> str:
-    if not once_per_customer:
-        return f"{aggregate}({column})"
-    return f"least(count({column}), 1)" if aggregate == "count" else f"first({column})"
+        totals[name] = f"CAST({total} AS {_result_type(source, measure)})"
+
+    # The reduction keeps every action column that is grouped by or that the condition may name.
+    needed = of_action & {*dimensions, *re.findall(r"\w+", where.lower())}
+    reduced = recommendations.groupBy("party_id", *sorted(needed)).agg(*named(before_join))
+    return (
+        join_skewed(reduced, customers, ["party_id"], "inner")
+        .where(where)
+        .groupBy(*dict.fromkeys(["party_id", *dimensions]))
+        .agg(*named(per_customer))
+        .groupBy(*dimensions)
+        .agg(*named(totals))
+    )
+
+
+def _result_type(source: DataFrame, measure: Measure) -> str:
+    """The type that the aggregate has when taken in one step. Each further step would widen it."""
+    if measure.aggregate == "avg":
+        return "double"
+    ((_, data_type),) = source.selectExpr(f"{measure.aggregate}({measure.column})").dtypes
+    return data_type

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.codes import RECOMMENDED, SUPPRESSED
 from holdfast.functions.expressions import aliased, first_match, literal, named, rounded
 from holdfast.operators.catalog import CATALOG, Action, attribute
-from holdfast.operators.skew import join_skewed, number_within
+from holdfast.operators.skew import join_skewed, total_before
 
 ACTION_KEY = ("party_id", "action_type")
 
@@ -21,6 +21,9 @@ BASE_URGENCY = Decimal("0.3")
 # Added urgency by the age of an open claim: more than this many days.
 CLAIM_URGENCY = {60: Decimal("0.3"), 30: Decimal("0.15")}
 
+# The most equal blocks that one row stands for, which bounds the array that spells them out.
+_COPIES_PER_ROW = 1_000
+
 _SHOWN_ATTRIBUTES = (
     "action_name",
     "category",
@@ -85,15 +88,10 @@ def flag_suppressed(actions: DataFrame, suppressions: DataFrame) -> DataFrame:
 
     Blocked actions stay visible so that an audit can show what each rule cost.
     """
-    blocks = suppressions.selectExpr(
-        *ACTION_KEY,
-        "rule_id AS suppression_rule_id",
-        "rule_name AS suppression_rule_name",
-        "reason AS suppression_reason",
-    )
-    return join_skewed(actions, blocks, ACTION_KEY, "left").selectExpr(
-        "*", "IF(suppression_rule_id IS NULL, 'RECOMMENDED', 'SUPPRESSED') AS status"
+    repeated = _with_blocks(actions, suppressions).selectExpr(
+        "*", "explode(sequence(1, copies)) AS copy"
     )
+    return repeated.drop("copies", "copy")
 
 
 def next_best_actions(
@@ -101,8 +99,8 @@ def next_best_actions(
 ) -> DataFrame:
     """Flag, rank and score the candidates.
 
-    A customer's recommended actions come first, by value; urgency plays no part in the rank. The
-    catalog's texts are added last, so that they do not travel through the shuffles.
+    A customer's recommended actions come first, by value; urgency plays no part in the rank.
+    Repeated rows and the catalog's texts are added last, so neither travels through a shuffle.
     """
     order = [
         F.expr(SUPPRESSED),
@@ -111,8 +109,10 @@ def next_best_actions(
         "evidence_ref",
         "suppression_rule_id",
     ]
-    flagged = flag_suppressed(candidates, suppressions)
-    ranked = number_within(flagged, ["party_id"], order, "rank_for_customer")
+    flagged = _with_blocks(candidates, suppressions)
+    ranked = total_before(flagged, ["party_id"], order, "copies", "above").selectExpr(
+        "*", "explode(sequence(above + 1, above + copies)) AS rank_for_customer"
+    )
     return score_candidates(ranked, catalog).selectExpr(*RECOMMENDATION_COLUMNS)
 
 
@@ -144,6 +144,27 @@ def action_offers(recommendations: DataFrame) -> DataFrame:
     return recommendations.groupBy(*ACTION_KEY).agg(*named(first))
 
 
+def _with_blocks(actions: DataFrame, suppressions: DataFrame) -> DataFrame:
+    """Each action once per distinct block on it, with the number of ``copies`` of that block."""
+    rule = {
+        "suppression_rule_id": "rule_id",
+        "suppression_rule_name": "rule_name",
+        "suppression_reason": "reason",
+    }
+    blocks = (
+        suppressions.groupBy(*ACTION_KEY, *named(rule))
+        .count()
+        .selectExpr("*", f"explode(sequence(count, 1, -{_COPIES_PER_ROW})) AS remaining")
+        .selectExpr(*ACTION_KEY, *rule, f"least(remaining, {_COPIES_PER_ROW}) AS copies")
+    )
+    return join_skewed(actions, blocks, ACTION_KEY, "left").selectExpr(
+        *actions.columns,
+        *rule,
+        "IF(copies IS NULL, 'RECOMMENDED', 'SUPPRESSED') AS status",
+        "coalesce(copies, 1) AS copies",
+    )
+
+
 def _exact_value(catalog: Sequence[Action]) -> str:
     return f"propensity * {attribute('ev_share_of_premium', catalog)} * premium_at_risk"
 

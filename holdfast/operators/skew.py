@@ -9,6 +9,7 @@ one summary per slice on to the slices after it. Results equal those of the plai
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -80,18 +81,68 @@ def number_within(rows: DataFrame, keys: Sequence[str], order: Order, name: str)
     )
 
 
+def total_before(
+    rows: DataFrame, keys: Sequence[str], order: Order, count: str, name: str
+) -> DataFrame:
+    """Give each row the sum of the column ``count`` over the earlier rows of its group."""
+    running = _Running(
+        value=count,
+        summary=f"sum({count})",
+        over=lambda column, window: F.coalesce(F.sum(column).over(window), F.lit(0)),
+        combine=lambda inherited, local: inherited + local,
+    )
+    return _run_through_groups(rows, keys, order, running, name)
+
+
 def carry_forward(
     rows: DataFrame, keys: Sequence[str], order: Order, value: str, name: str
 ) -> DataFrame:
     """Give each row the last non-null ``value`` among the earlier rows of its group."""
-    previous = F.last(value, ignorenulls=True).over(_earlier_rows(keys, order))
-    return _by_group_size(
-        rows,
-        keys,
-        order,
-        whole=lambda groups: groups.withColumn(name, previous),
-        sliced=lambda slices: _carry_across_slices(slices, keys, value, name),
+    running = _Running(
+        value=value,
+        summary=f"max_by({value}, _position) FILTER (WHERE {value} IS NOT NULL)",
+        over=lambda column, window: F.last(column, ignorenulls=True).over(window),
+        combine=lambda inherited, local: F.coalesce(local, inherited),
     )
+    return _run_through_groups(rows, keys, order, running, name)
+
+
+@dataclass(frozen=True)
+class _Running:
+    """An aggregate ``over`` earlier rows that can be taken slice by slice.
+
+    ``summary`` reduces a slice to one value. ``combine`` joins what a row inherits from the earlier
+    slices' summaries with the aggregate over the earlier rows of its own slice.
+    """
+
+    value: str
+    summary: str
+    over: Callable[[str, WindowSpec], Column]
+    combine: Callable[[Column, Column], Column]
+
+
+def _run_through_groups(
+    rows: DataFrame, keys: Sequence[str], order: Order, running: _Running, name: str
+) -> DataFrame:
+    def whole(groups: DataFrame) -> DataFrame:
+        return groups.withColumn(name, running.over(running.value, _earlier_rows(keys, order)))
+
+    def sliced(slices: DataFrame) -> DataFrame:
+        slices = slices.selectExpr("*", _group(keys))
+        inherited = running.over("_summary", _earlier_rows(["_group"], ["_slice"]))
+        handovers = (
+            slices.groupBy("_group", "_slice")
+            .agg(F.expr(f"{running.summary} AS _summary"))
+            .select("_group", "_slice", inherited.alias("_inherited"))
+        )
+        local = running.over(running.value, _earlier_rows([*keys, "_slice"], ["_position"]))
+        return (
+            _with_summaries(slices, handovers)
+            .withColumn(name, running.combine(F.col("_inherited"), local))
+            .drop("_group", "_slice", "_position", "_inherited")
+        )
+
+    return _by_group_size(rows, keys, order, whole, sliced)
 
 
 def _by_group_size(
@@ -153,21 +204,6 @@ def _number_slices(slices: DataFrame, keys: Sequence[str], name: str) -> DataFra
     return numbered.drop("_group", "_slice", "_position", "_start", "_before")
 
 
-def _carry_across_slices(
-    slices: DataFrame, keys: Sequence[str], value: str, name: str
-) -> DataFrame:
-    slices = slices.selectExpr("*", _group(keys))
-    inherited = F.last("_last", ignorenulls=True).over(_earlier_rows(["_group"], ["_slice"]))
-    handovers = (
-        slices.groupBy("_group", "_slice")
-        .agg(F.expr(f"max_by({value}, _position) FILTER (WHERE {value} IS NOT NULL) AS _last"))
-        .select("_group", "_slice", inherited.alias("_inherited"))
-    )
-    local = F.last(value, ignorenulls=True).over(_earlier_rows([*keys, "_slice"], ["_position"]))
-    carried = _with_summaries(slices, handovers).withColumn(name, F.coalesce(local, "_inherited"))
-    return carried.drop("_group", "_slice", "_position", "_inherited")
-
-
 def _with_summaries(slices: DataFrame, summaries: DataFrame) -> DataFrame:
     # Sorted groups lie end to end, so there are fewer summaries than hot groups plus slices:
     # at most twice the number of shuffle partitions, whatever the size of the data.

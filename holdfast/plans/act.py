@@ -7,8 +7,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from holdfast.operators.execution import alerts, decide_requests, log_entries
-from holdfast.operators.rows import rows_without
+from holdfast.operators.execution import alerts, as_log_rows, decide_requests, log_entries
+from holdfast.operators.rows import rows_with, rows_without
+from holdfast.operators.skew import broadcast_if_small
 from holdfast.plans import layout
 from holdfast.sources.schemas import schema_of
 from holdfast.sources.scratch import materialize
@@ -38,14 +39,24 @@ def execute_requests(
 
     Running the same requests again decides alike and writes no row twice.
     """
-    decisions = materialize(
-        decide_requests(requests, recommendations, action_log(warehouse), as_of)
-    )
-    append_new(warehouse, layout.ACTION_LOG, log_entries(decisions, as_of), "log_id")
-    append_new(warehouse, layout.REQUEST_DECISIONS, decisions, "request_id")
+    parties = broadcast_if_small(requests.select("party_id"))
+    offered, logged = rows_with(recommendations, parties), rows_with(action_log(warehouse), parties)
+    decisions = materialize(decide_requests(requests, offered, logged, as_of))
+    _append_new(warehouse, layout.ACTION_LOG, log_entries(decisions, as_of), "log_id", parties)
+    _append_new(warehouse, layout.REQUEST_DECISIONS, decisions, "request_id", parties)
     return decisions
 
 
+def log_actions(actions: DataFrame, warehouse: Warehouse, as_of: datetime) -> DataFrame:
+    """Log actions taken elsewhere, or holds of type ``*``, without judging them.
+
+    Returns the rows that were new. See ``as_log_rows`` for the columns.
+    """
+    rows = materialize(as_log_rows(actions, as_of).dropDuplicates(["log_id"]))
+    parties = broadcast_if_small(rows.select("party_id"))
+    return _append_new(warehouse, layout.ACTION_LOG, rows, "log_id", parties)
+
+
 def queue_alerts(
     decisions: DataFrame, recommendations: DataFrame, warehouse: Warehouse
 ) -> DataFrame:
@@ -53,12 +64,15 @@ def queue_alerts(
 
     Nothing is sent from here. A relay outside Spark can deliver the outbox.
     """
-    payloads = alerts(decisions, recommendations)
-    append_new(warehouse, layout.ALERT_OUTBOX, payloads, "request_id")
+    parties = broadcast_if_small(decisions.where("success").select("party_id"))
+    payloads = alerts(decisions, rows_with(recommendations, parties))
+    _append_new(warehouse, layout.ALERT_OUTBOX, payloads, "request_id", parties)
     return warehouse.read(layout.ALERT_OUTBOX, payloads.schema)
 
 
-def append_new(warehouse: Warehouse, table: str, rows: DataFrame, key: str) -> DataFrame:
-    """Append the rows whose key the table does not hold yet, and return them."""
-    present = warehouse.read(table, rows.schema).select(key)
+def _append_new(
+    warehouse: Warehouse, table: str, rows: DataFrame, key: str, parties: DataFrame
+) -> DataFrame:
+    """Append the rows whose key the table lacks. Only the rows' own ``parties`` are looked up."""
+    present = rows_with(warehouse.read(table, rows.schema), parties).select(key)
     return warehouse.append(table, rows_without(rows, present))

@@ -176,9 +176,9 @@ class Book:
 
     @cached_property
     def enriched_calls(self) -> DataFrame:
-        """The answered calls with their parsed replies."""
+        """The answered calls with the fields of their replies."""
         calls = enrichment.distinct_calls(self.interactions)
-        return enrichment.enrich_calls(calls, self.tables["model_replies"])
+        return enrichment.call_readings(calls, self.tables["model_replies"])
 
     @cached_property
     def customer_features(self) -> DataFrame:

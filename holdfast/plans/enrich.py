@@ -17,7 +17,8 @@ from holdfast.operators.enrichment import (
 )
 from holdfast.operators.keyword_signals import keyword_replies
 from holdfast.operators.language_model import LanguageModel, complete
-from holdfast.operators.rows import rows_without
+from holdfast.operators.rows import rows_with, rows_without
+from holdfast.operators.skew import broadcast_if_small
 from holdfast.plans import layout
 from holdfast.sources.schemas import TIME, ddl, schema_of
 from holdfast.sources.warehouse import Warehouse
@@ -52,18 +53,34 @@ def refresh_enrichment(
 
     Failed parses are stored too, and so are not tried again.
     """
+    if not warehouse.exists(layout.ENRICHED_CALLS):
+        return replace_enrichment(interactions, model_replies, warehouse, as_of)
     calls = distinct_calls(interactions)
-    if warehouse.exists(layout.ENRICHED_CALLS):
-        stored = enrichment_store(warehouse).select(*calls.columns)
-        added = enrich_few(rows_without(calls, stored), model_replies)
-    else:
-        added = enrich_calls(calls, model_replies)
-    return warehouse.append(layout.ENRICHED_CALLS, store_rows(added, as_of))
+    missing = rows_without(calls, enrichment_store(warehouse).select(*calls.columns))
+    added = enrich_few(missing, model_replies)
+    return warehouse.append(layout.ENRICHED_CALLS, _stamped(added, as_of))
 
 
-def store_rows(enriched_calls: DataFrame, as_of: datetime) -> DataFrame:
-    """Enriched calls in the columns of the store."""
-    return enriched_calls.selectExpr("*", f"{literal(as_of)} AS processed_at")
+def enrich_arrivals(
+    arrivals: DataFrame, model_replies: DataFrame, warehouse: Warehouse, as_of: datetime
+) -> DataFrame:
+    """``refresh_enrichment`` for a batch of interactions that is small beside the store.
+
+    The store and the replies are narrowed to the batch's calls as they are read, not shuffled.
+    """
+    calls = broadcast_if_small(distinct_calls(arrivals))
+    stored = rows_with(enrichment_store(warehouse).select(*calls.columns), calls)
+    replies = rows_with(model_replies, calls.select("interaction_id"))
+    added = enrich_calls(rows_without(calls, stored), replies)
+    return warehouse.append(layout.ENRICHED_CALLS, _stamped(added, as_of))
+
+
+def replace_enrichment(
+    interactions: DataFrame, model_replies: DataFrame, warehouse: Warehouse, as_of: datetime
+) -> DataFrame:
+    """Build the store anew from all answered calls, and return it."""
+    calls = enrich_calls(distinct_calls(interactions), model_replies)
+    return warehouse.publish(layout.ENRICHED_CALLS, _stamped(calls, as_of))
 
 
 def all_replies(model_replies: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -101,3 +118,7 @@ def ask_model(
         f"{literal(as_of)} AS replied_at",
     )
     return warehouse.append(layout.MODEL_REPLIES, numbered)
+
+
+def _stamped(enriched_calls: DataFrame, as_of: datetime) -> DataFrame:
+    return enriched_calls.selectExpr("*", f"{literal(as_of)} AS processed_at")

@@ -7,7 +7,6 @@ from collections import ChainMap
 from pyspark.sql import DataFrame
 
 from holdfast.operators.merge import Extract
-from holdfast.operators.rows import rows_with
 from holdfast.plans import layout
 from holdfast.plans.parallel import publish_together
 from holdfast.plans.reports import add_up, measure
@@ -33,12 +32,12 @@ def merge_report(before: Tables, after: Tables, extract: Extract) -> DataFrame:
     """For each raw table: its rows before and after a merge, and those removed and inserted."""
     counts = []
     for table in RAW_TABLES:
-        states = {
-            "rows_before": before[table],
-            "rows_removed": rows_with(before[table], extract.replaced_keys(table)),
-            "rows_after": after[table],
-        }
-        counts += [measure(table, rows, {name: "count(*)"}) for name, rows in states.items()]
+        keys = extract.replaced_keys(table)
+        replaced = keys.selectExpr("*", "TRUE AS replaced")
+        sizes = before[table].groupBy(*keys.columns).count().join(replaced, keys.columns, "left")
+        old_rows = {"rows_before": "sum(count)", "rows_removed": "sum(IF(replaced, count, 0))"}
+        counts.append(measure(table, sizes, old_rows))
+        counts.append(measure(table, after[table], {"rows_after": "count(*)"}))
     return add_up(counts).selectExpr(
         "table_name",
         "rows_before",

@@ -12,7 +12,7 @@ from holdfast.plans import layout
 from holdfast.plans.act import adopt_action_log
 from holdfast.plans.book import Book, HouseRules
 from holdfast.plans.curate import publish_curated
-from holdfast.plans.enrich import store_rows
+from holdfast.plans.enrich import replace_enrichment
 from holdfast.plans.load import split_lines
 from holdfast.plans.parallel import publish_together, run_together
 from holdfast.plans.serve import SERVING_TABLES, publish_recommendations, publish_serving
@@ -39,12 +39,12 @@ def rebuild_warehouse(
     raw = {table: loaded[layout.raw(table)] for table in RAW_TABLES}
     book = Book(ChainMap(raw, adopt_action_log(history, warehouse)), as_of, rules)
 
-    calls = store_rows(book.enriched_calls, as_of)
+    replies = history["model_replies"]
     built = run_together(
         warehouse.spark,
         {
             "validation": lambda: warehouse.publish(layout.KEY_VALIDATION, validate_keys(raw)),
-            "calls": lambda: warehouse.publish(layout.ENRICHED_CALLS, calls),
+            "calls": lambda: replace_enrichment(raw["interactions"], replies, warehouse, as_of),
             "book": lambda: publish_curated(book, warehouse),
         },
     )

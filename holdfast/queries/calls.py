@@ -40,7 +40,9 @@ def transcript_model_extraction(spark: SparkSession, data_dir: str) -> DataFrame
 
 def call_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each answered call with its reply parsed into typed fields."""
-    return open_book(spark, data_dir).enriched_calls
+    book = open_book(spark, data_dir)
+    calls = enrichment.distinct_calls(book.interactions)
+    return enrichment.enrich_calls(calls, book.tables["model_replies"])
 
 
 def enrichment_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,4 +100,4 @@ def competitor_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _dated_calls(book: Book) -> DataFrame:
     calls = enrichment.distinct_calls(book.interactions, "interaction_date")
-    return enrichment.enrich_calls(calls, book.tables["model_replies"])
+    return enrichment.call_readings(calls, book.tables["model_replies"])

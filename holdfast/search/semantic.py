@@ -45,7 +45,7 @@ def call_vectors(
     interactions: DataFrame, model_replies: DataFrame, dimensions: int = DIMENSIONS
 ) -> DataFrame:
     """Each answered call with the ``unit`` vector of the reply that counts for it."""
-    replies = first_replies(model_replies, "summary_vector").hint("merge")
+    replies = first_replies(model_replies, "summary_vector")
     answered = distinct_calls(interactions).join(replies, "interaction_id")
     return with_unit_vector(answered, "summary_vector", dimensions)
 

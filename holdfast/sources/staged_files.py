@@ -3,6 +3,7 @@
 A file belongs to the raw table that its path within the folder starts with, and may be compressed::
 
     claims.csv
+    party_north.csv
     billing/2026-10-03.csv.gz
     target_table=parties/file_name=north.csv/part=0/part-00000.txt
 
@@ -18,10 +19,15 @@ from holdfast.functions.expressions import literal, lookup, named, one_of
 from holdfast.operators.skew import broadcast_if_small
 from holdfast.sources.csv_export import header_line
 from holdfast.sources.filesystem import Folder
-from holdfast.sources.schemas import RAW_TABLES
+from holdfast.sources.schemas import COLUMNS, RAW_TABLES, ddl, id_column
 from holdfast.sources.scratch import scratch_folder
 
-_TABLE = rf"\A(?:target_table=)?({'|'.join(RAW_TABLES)})(?![a-z])"
+# The words that a path may start with: a table's name, or the name of one of its rows.
+_TABLE_BY_PREFIX = {
+    **{table: table for table in RAW_TABLES},
+    **{id_column(table).removesuffix("_id"): table for table in RAW_TABLES},
+}
+_PREFIX = rf"\A(?:target_table=)?({'|'.join(_TABLE_BY_PREFIX)})(?![a-z])"
 _DELIVERY = r"(?<=/file_name=)[^/]+"
 
 
@@ -33,8 +39,8 @@ def write_staged_files(
     A long file is cut into parts, so that no single task has to write or decompress all of it.
     """
     part_keys = ["target_table", "file_name", "part"]
-    placed = lines.where(one_of("target_table", RAW_TABLES)).selectExpr(
-        "*", f"line_no DIV {lines_per_part:d} AS part"
+    placed = lines.where(one_of("target_table", RAW_TABLES)).withColumns(
+        {"file_name": F.url_encode("file_name"), "part": F.expr(f"line_no DIV {lines_per_part:d}")}
     )
     header = lookup("target_table", {table: header_line(table) for table in RAW_TABLES})
     headers = placed.select(*part_keys).distinct().selectExpr("*", f"{header} AS line_text")
@@ -46,29 +52,36 @@ def write_staged_files(
         .select(*part_keys, "line_text")
         .write.mode("append")
         .partitionBy(*part_keys)
-        .text(folder, compression=compression)
+        .text(folder, compression=compression, lineSep="\r\n")
     )
 
 
-def read_staged_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_staged_files(spark: SparkSession, folder: str, multiline: bool = False) -> DataFrame:
     """Read a staging folder as staged lines. Older files, then smaller names, arrived earlier.
 
     Files are read once, in parallel blocks, into a scratch table partitioned by target table. That
     fixes the line numbers and lets each table's lines be parsed by many tasks even if they came
     compressed.
+
+    With ``multiline``, quoted fields may hold line breaks, as those of an export do, and a "line"
+    is a whole record. Each file is then read by one task, and a stray quote spoils what follows it.
     """
     relative = f"substr(_metadata.file_path, {len(Folder(spark, folder).uri) + 2})"
     blocks = (
-        spark.read.text(folder, recursiveFileLookup=True, lineSep="\n")
+        _records(spark, folder, multiline)
         .selectExpr(
-            "value",
+            "line_text",
             f"{relative} AS path",
-            f"regexp_extract(lower({relative}), {literal(_TABLE)}, 1) AS target_table",
+            f"regexp_extract(lower({relative}), {literal(_PREFIX)}, 1) AS prefix",
             "_metadata.file_modification_time AS modified",
             "_metadata.file_block_start AS block",
         )
-        .where("target_table <> ''")
-        .selectExpr("*", "monotonically_increasing_id() AS position")
+        .where("prefix <> ''")
+        .selectExpr(
+            "* EXCEPT (prefix)",
+            f"{lookup('prefix', _TABLE_BY_PREFIX)} AS target_table",
+            "monotonically_increasing_id() AS position",
+        )
     )
     landing = scratch_folder(spark, "staged-lines")
     blocks.write.partitionBy("target_table").parquet(landing)
@@ -76,15 +89,32 @@ def read_staged_files(spark: SparkSession, folder: str) -> DataFrame:
 
     delivery = _unescaped(f"regexp_substr({_unescaped('path')}, {literal(_DELIVERY)})")
     starts = _block_starts(landed).selectExpr(
-        "*", f"coalesce({delivery}, {_unescaped('path')}) AS file_name"
+        "*", f"coalesce(try_url_decode({delivery}), {_unescaped('path')}) AS file_name"
     )
     return landed.join(broadcast_if_small(starts), ["path", "block"]).selectExpr(
         "lines_before + position - start + 1 AS line_id",
         "target_table",
         "file_name",
         "lines_before_in_file + position - start + 1 AS line_no",
-        r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
+        "line_text",
+    )
+
+
+def _records(spark: SparkSession, folder: str, multiline: bool) -> DataFrame:
+    """The ``line_text`` of every record in the folder, with the ``_metadata`` of its file."""
+    reader = spark.read.option("recursiveFileLookup", True)
+    if not multiline:
+        text = r"IF(endswith(value, '\r'), left(value, length(value) - 1), value)"
+        return reader.text(folder, lineSep="\n").selectExpr(f"{text} AS line_text", "_metadata")
+    # Spark finds where the records end. They are then written out again as text, so that one set
+    # of rules types and rejects them.
+    widest = max(len(COLUMNS[table]) for table in RAW_TABLES)
+    fields = {f"field_{place}": "string" for place in range(widest)}
+    quoted = (f"""concat('"', replace(coalesce({name}, ''), '"', '""'), '"')""" for name in fields)
+    records = reader.csv(
+        folder, ddl(fields), multiLine=True, escape='"', ignoreLeadingWhiteSpace=True
     )
+    return records.selectExpr(f"concat_ws(',', {', '.join(quoted)}) AS line_text", "_metadata")
 
 
 def _block_starts(landed: DataFrame) -> DataFrame:

@@ -69,6 +69,10 @@ class Warehouse:
         """Whether any write to the table has finished."""
         return bool(self._committed(table))
 
+    def tables(self, layer: str) -> list[str]:
+        """The names of all that has been published in a layer, such as ``serving``."""
+        return [name for name in self.folder.names(layer) if self.exists(f"{layer}/{name}")]
+
     def require(self, table: str) -> None:
         """Fail with a plain message unless the table exists."""
         if not self.exists(table):

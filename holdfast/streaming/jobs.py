@@ -17,7 +17,7 @@ from holdfast.operators.suppression import fired_rules, rule_matches
 from holdfast.plans import layout
 from holdfast.plans.act import execute_requests
 from holdfast.plans.book import Book
-from holdfast.plans.enrich import enrichment_store, refresh_enrichment
+from holdfast.plans.enrich import enrich_arrivals, enrichment_store
 from holdfast.plans.load import split_lines
 from holdfast.plans.parallel import run_together
 from holdfast.plans.serve import (
@@ -75,7 +75,7 @@ def enrich_calls(
 
     def enrich(batch: DataFrame, _: str) -> None:
         book = current_book()
-        refresh_enrichment(batch, book.tables["model_replies"], warehouse, book.as_of)
+        enrich_arrivals(batch, book.tables["model_replies"], warehouse, book.as_of)
 
     return start_stream("enrichment", interactions, warehouse, enrich, every)
 
@@ -97,7 +97,7 @@ def refresh_serving(
     def refresh(batch: DataFrame, label: str) -> None:
         book = current_book()
         arrived = warehouse.append(received, batch, label)
-        refresh_enrichment(arrived, book.tables["model_replies"], warehouse, book.as_of)
+        enrich_arrivals(arrived, book.tables["model_replies"], warehouse, book.as_of)
         so_far = {"interactions": warehouse.read(received, schema_of("interactions"))}
         book = book.over(ChainMap(so_far, book.tables))
         book = book.using(enriched_calls=enrichment_store(warehouse))

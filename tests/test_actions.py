@@ -10,7 +10,13 @@ from holdfast.operators.candidates import Eligibility
 from holdfast.operators.catalog import Action, action_catalog
 from holdfast.operators.suppression import TriggeredRule
 from holdfast.plans import layout
-from holdfast.plans.act import action_log, adopt_action_log, execute_requests, queue_alerts
+from holdfast.plans.act import (
+    action_log,
+    adopt_action_log,
+    execute_requests,
+    log_actions,
+    queue_alerts,
+)
 from holdfast.plans.book import Book, HouseRules
 from holdfast.queries.inputs import open_book
 from holdfast.sources.scratch import materialize
@@ -85,6 +91,15 @@ def test_two_claims_under_two_blocks_give_four_rows(book_of):
     }
 
 
+def test_thousands_of_equal_log_rows_each_take_a_rank(book_of):
+    logged = {"party_id": "A", "action_type": "SUPERVISOR_RATE_REVIEW", "executed_at": NOW}
+    book = book_of(**at_risk_couple(), action_log=[logged] * 2001)
+    own = book.recommendations.where("party_id = 'A'")
+    rules = keyed(own, "rank_for_customer", "suppression_rule_id")
+    assert rules == dict(enumerate([None] * 3 + ["S01", "S05", "S10"] + ["S08"] * 2001, start=1))
+    assert book.flagged_actions.where("suppression_rule_id = 'S08'").count() == 2001
+
+
 def test_the_outside_feed_honours_moratoriums_and_holds_on_everything(spark, book_of):
     hold = {"party_id": "B", "action_type": "*", "executed_at": ago(1)}
     tables = book_of(**at_risk_couple(), action_log=[hold]).tables
@@ -158,6 +173,13 @@ def test_requests_are_judged_and_logged_once(spark, warehouse, recommendations):
     assert warehouse.read(layout.REQUEST_DECISIONS).count() == 5
 
 
+def test_an_action_taken_elsewhere_is_logged_once_with_defaults(spark, warehouse):
+    hold = spark.range(2).selectExpr("'A' AS party_id", "'*' AS action_type", "'Legal' AS notes")
+    assert [log_actions(hold, warehouse, NOW).count() for _ in range(2)] == [1, 0]
+    logged = keyed(action_log(warehouse), "action_type", "executed_at", "notes", "channel")
+    assert logged == {"*": (NOW, "Legal", None)}
+
+
 def test_alerts_are_queued_once_and_hold_no_personal_data(spark, warehouse, recommendations):
     requests = requests_for_a(spark, (1, "STALLED_CLAIM_ESCALATION"), (2, "PROACTIVE_WINBACK"))
     decisions = execute_requests(requests, recommendations, warehouse, NOW)

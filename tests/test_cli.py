@@ -100,6 +100,15 @@ def test_one_customer_can_be_looked_up(spark, served, tmp_path):
     assert list(keyed(spark.read.parquet(str(out)), "party_id")) == [party]
 
 
+def test_a_metric_request_agrees_with_ad_hoc_sql(spark, served, tmp_path):
+    request = ("--by", "status", "--measure", "customers", "--output", tmp_path / "metric")
+    counted = "SELECT status, count(DISTINCT party_id) customers FROM recommendations GROUP BY ALL"
+    assert holdfast("metrics", served, *request) == 0
+    assert holdfast("sql", served, counted, "--output", tmp_path / "sql") == 0
+    metric, sql = (spark.read.parquet(str(tmp_path / name)) for name in ("metric", "sql"))
+    assert keyed(metric, "status") == keyed(sql, "status") != {}
+
+
 def test_questions_are_searched_and_answered_from_the_indexes(served, tiny_data, capsys):
     for command in ("index", "search approximate", "answer", "train themes", "predict themes"):
         assert holdfast(command, served, "--data", tiny_data) == 0

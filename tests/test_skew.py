@@ -54,6 +54,13 @@ def test_carry_forward_equals_a_plain_window(rows, either_path):
     assert_same_rows(rows_of(carried), rows_of(plain))
 
 
+def test_total_before_equals_a_plain_window(rows, either_path):
+    earlier = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    plain = rows.withColumn("total", F.coalesce(F.sum("value").over(earlier), F.lit(0)))
+    totals = skew.total_before(rows, ["key"], ["id"], "value", "total")
+    assert_same_rows(rows_of(totals), rows_of(plain))
+
+
 def test_number_all_equals_row_number_without_one_big_task(spark, rows):
     order = [F.asc_nulls_last("priority"), F.desc("id")]
     plain = rows.withColumn("no", F.row_number().over(Window.orderBy(*order)))

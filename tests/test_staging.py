@@ -19,7 +19,7 @@ from tests.support import assert_same_rows, keyed, read_rows, rows_of, settings,
 
 def staged(spark, target, *texts):
     lines = [
-        {"target_table": target, "file_name": "f.csv", "line_no": no, "line_text": text}
+        {"target_table": target, "file_name": "é/f %41.csv", "line_no": no, "line_text": text}
         for no, text in enumerate(["HEADER", *texts], start=1)
     ]
     return table(spark, "staged_lines", *lines)
@@ -92,15 +92,15 @@ def test_lines_keep_their_numbers_across_blocks_and_files(spark, tmp_path):
     stage = tmp_path / "my stage"
     (stage / "billing").mkdir(parents=True)
     households = ["HEADER", *(f"h{no},é" if no % 7 else "" for no in range(2, 400))]
-    (stage / "households.csv").write_bytes("".join(f"{h}\r\n" for h in households).encode())
+    (stage / "household.csv").write_bytes("".join(f"{h}\r\n" for h in households).encode())
     (stage / "billing" / "a b+c.csv.gz").write_bytes(gzip.compress(b"HEADER\nb,p,c\n"))
     (stage / "notes.txt").write_text("not a table")
-    os.utime(stage / "households.csv", (1, 1))
+    os.utime(stage / "household.csv", (1, 1))
 
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
         lines = rows_of(read_staged_files(spark, str(stage)).orderBy("line_id"))
     assert [tuple(line.values()) for line in lines] == [
-        *((no, "households", "households.csv", no, text) for no, text in enumerate(households, 1)),
+        *((no, "households", "household.csv", no, text) for no, text in enumerate(households, 1)),
         (400, "billing", "billing/a b+c.csv.gz", 1, "HEADER"),
         (401, "billing", "billing/a b+c.csv.gz", 2, "b,p,c"),
     ]
@@ -117,7 +117,8 @@ def test_a_long_file_is_staged_in_parts_and_reloading_replaces(spark, tmp_path,
     counts = keyed(report, "target_table", "files", "rows_loaded", "rows_rejected")
     assert counts == {**dict.fromkeys(RAW_TABLES, (0, 0, 0)), "households": (1, 25, 1)}
     assert warehouse.read(layout.raw("households")).count() == 25
-    assert keyed(warehouse.read(layout.QUARANTINE), "file_name", "line_text") == {"f.csv": '"'}
+    quarantine = warehouse.read(layout.QUARANTINE)
+    assert keyed(quarantine, "file_name", "line_text") == {"é/f %41.csv": '"'}
 
 
 def test_an_export_reads_back_exactly(spark, tmp_path):
@@ -134,6 +135,15 @@ def test_an_export_reads_back_exactly(spark, tmp_path):
     assert_same_rows(rows_of(read_csv(spark, "interactions", str(folder))), rows_of(rows))
 
 
+def test_an_export_with_line_breaks_loads_again(spark, tmp_path):
+    call = {"party_id": "P", "interaction_date": datetime(2026, 1, 2, 3), "sentiment_score": 0.5}
+    texts = ['One,\n"two"\n\nthree', "windows\r\nline", "plain", None]
+    rows = table(spark, "interactions", *(call | {"transcript_text": text} for text in texts))
+    write_csv(rows, "interactions", str(tmp_path / "interactions"))
+    lines = read_staged_files(spark, str(tmp_path), multiline=True)
+    assert_same_rows(rows_of(typed_rows(lines, "interactions")), rows_of(rows))
+
+
 def test_the_export_report_and_another_reader_agree_with_the_source(spark, hostile_data, warehouse):
     report = keyed(export_raw(ParquetTables(spark, hostile_data), warehouse), "table_name")
     for name in RAW_TABLES:
