@@ -7,17 +7,15 @@ from holdfast.operators import action_reports, call_insights, portfolio, recomme
 from holdfast.operators.guardrails import guardrail_report
 from holdfast.operators.households import retention_worklist
 from holdfast.operators.metrics import MEASURES, metric_query
-from holdfast.operators.skew import broadcast_if_small
 from holdfast.operators.timeline import recent_timeline
 from holdfast.operators.validation import validate_keys
 from holdfast.plans import act, layout, learn, serve
 from holdfast.plans import enrich as enrichment
 from holdfast.plans import index as indexes
-from holdfast.plans.book import Book
 from holdfast.plans.curate import curated_report, publish_curated
 from holdfast.plans.layout import BUNDLE_GAPS, CUSTOMER_360, ENRICHED_CALLS, RECOMMENDATIONS
 from holdfast.plans.load import export_raw, load_raw
-from holdfast.plans.merge import merge_extract, merge_report, staged_extract
+from holdfast.plans.merge import merge_extract, merge_report, refresh_after_merge, staged_extract
 from holdfast.plans.nightly import run_nightly
 from holdfast.plans.rebuild import rebuild_warehouse
 from holdfast.plans.views import register_views
@@ -106,9 +104,7 @@ def merge(run: Run) -> None:
     extract = staged_extract(run.staged_lines())
     before = {table: run.tables[table] for table in RAW_TABLES}
     after = merge_extract(before, extract, run.warehouse)
-    if run.warehouse.exists(CUSTOMER_360):
-        affected = broadcast_if_small(extract.affected_parties(after["parties"]))
-        serve.refresh_customers(Book(run.tables, run.now(), run.rules), affected, run.warehouse)
+    refresh_after_merge(run.book(), extract, run.warehouse)
     run.deliver(merge_report(before, after, extract))
 
 

@@ -12,8 +12,8 @@ from holdfast.functions.json_replies import is_one_value, json_field, parse_seal
 from holdfast.functions.text import preview
 from holdfast.operators.rollups import per_party
 from holdfast.operators.rows import rows_with
-from holdfast.operators.skew import broadcast_if_small
 from holdfast.sources.schemas import SCORE
+from holdfast.sources.scratch import broadcast_if_small
 
 
 @dataclass(frozen=True)

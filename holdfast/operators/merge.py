@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from holdfast.operators.rows import replace_rows, rows_with
-from holdfast.operators.skew import broadcast_if_small
 from holdfast.sources.schemas import CHILD_TABLES, RAW_TABLES
+from holdfast.sources.scratch import broadcast_if_small
 from holdfast.sources.tables import Tables
 
 

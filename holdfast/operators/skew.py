@@ -20,10 +20,6 @@ from holdfast.sources.scratch import materialize
 HOT_GROUP_ROWS_SETTING = "spark.holdfast.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 50_000
 
-# A session may set this to move the number of narrow rows that are still worth broadcasting.
-BROADCAST_ROWS_SETTING = "spark.holdfast.broadcastRows"
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
 Order = Sequence[Column | str]
 
 
@@ -42,16 +38,6 @@ def join_skewed(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return joined.drop("_digest")
 
 
-def broadcast_if_small(keys: DataFrame) -> DataFrame:
-    """Prepare narrow rows, such as ids, for a join with a wide table that is costly to shuffle.
-
-    The rows are stored and counted. Few enough are broadcast; any more join by a shuffle.
-    """
-    limit = int(keys.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    keys = materialize(keys)
-    return keys.hint("broadcast" if keys.count() <= limit else "merge")
-
-
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Order, limit: int, name: str
 ) -> DataFrame:
@@ -66,7 +52,7 @@ def top_per_group(
 
 def number_all(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Number all rows from 1 in the given order, without gathering them in one task."""
-    return _number_slices(_slices(rows, order), [], name)
+    return _number_slices(_slices(rows.repartitionByRange(*order), order), [], name)
 
 
 def number_within(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
@@ -84,9 +70,13 @@ def number_within(rows: DataFrame, keys: Sequence[str], order: Order, name: str)
 def total_before(
     rows: DataFrame, keys: Sequence[str], order: Order, count: str, name: str
 ) -> DataFrame:
-    """Give each row the sum of the column ``count`` over the earlier rows of its group."""
+    """Give each row the sum of the column ``count`` over the earlier rows of its group.
+
+    A row stands for ``count`` rows, so that is also what it adds to the size of its group.
+    """
     running = _Running(
         value=count,
+        size=f"sum({count})",
         summary=f"sum({count})",
         over=lambda column, window: F.coalesce(F.sum(column).over(window), F.lit(0)),
         combine=lambda inherited, local: inherited + local,
@@ -119,6 +109,7 @@ class _Running:
     summary: str
     over: Callable[[str, WindowSpec], Column]
     combine: Callable[[Column, Column], Column]
+    size: str = "count(*)"
 
 
 def _run_through_groups(
@@ -138,11 +129,12 @@ def _run_through_groups(
         local = running.over(running.value, _earlier_rows([*keys, "_slice"], ["_position"]))
         return (
             _with_summaries(slices, handovers)
+            .repartitionById(_tasks(rows), "_slice")
             .withColumn(name, running.combine(F.col("_inherited"), local))
             .drop("_group", "_slice", "_position", "_inherited")
         )
 
-    return _by_group_size(rows, keys, order, whole, sliced)
+    return _by_group_size(rows, keys, order, whole, sliced, running.size)
 
 
 def _by_group_size(
@@ -151,20 +143,20 @@ def _by_group_size(
     order: Order,
     whole: Callable[[DataFrame], DataFrame],
     sliced: Callable[[DataFrame], DataFrame],
+    size: str = "count(*)",
 ) -> DataFrame:
     """Apply ``whole`` to the ordinary groups and ``sliced`` to the slices of the hot ones."""
-    settings = rows.sparkSession.conf
-    hot_rows = int(settings.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
-    tasks = int(settings.get("spark.sql.shuffle.partitions"))
+    hot_rows = int(rows.sparkSession.conf.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+    tasks = _tasks(rows)
 
     # Once stored, the row id is stable under retries. It lets slices part even identical rows.
     rows = materialize(rows.selectExpr("*", "monotonically_increasing_id() AS _row"))
     # Any group outside the largest `tasks` is smaller than an average task's share of the rows.
     hot = (
         rows.groupBy(*keys)
-        .count()
-        .where(f"count > {hot_rows}")
-        .orderBy(F.desc("count"), *keys)
+        .agg(F.expr(f"{size} AS _size"))
+        .where(f"_size > {hot_rows}")
+        .orderBy(F.desc("_size"), *keys)
         .limit(tasks)
     )
     if hot.isEmpty():
@@ -173,16 +165,17 @@ def _by_group_size(
     hot = F.broadcast(materialize(hot.selectExpr(_group(keys))))
     rows = rows.selectExpr("*", _group(keys))
     ordinary = rows.join(hot, "_group", "left_anti").drop("_group", "_row")
-    slices = _slices(rows.join(hot, "_group", "left_semi").drop("_group"), [*keys, *order, "_row"])
+    crowded, overall = rows.join(hot, "_group", "left_semi").drop("_group"), [*keys, *order, "_row"]
+    slices = _slices(crowded.repartitionByRange(tasks, *overall), overall)
     return whole(ordinary).unionByName(sliced(slices.drop("_row")))
 
 
-def _slices(rows: DataFrame, order: Order) -> DataFrame:
-    """Sort rows across tasks and store each with its ``_slice`` and a consecutive ``_position``.
+def _slices(ranges: DataFrame, order: Order) -> DataFrame:
+    """Sort range-partitioned rows and give each its ``_slice`` and a consecutive ``_position``.
 
     The slice boundaries come from a sample, so the result is stored before anything reads it.
     """
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = ranges.sortWithinPartitions(*order)
     return materialize(
         ordered.selectExpr(
             "*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _position"
@@ -210,6 +203,10 @@ def _with_summaries(slices: DataFrame, summaries: DataFrame) -> DataFrame:
     return slices.join(F.broadcast(summaries), ["_group", "_slice"])
 
 
+def _tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _group(keys: Sequence[str]) -> str:
     """The keys as one struct, which joins even where a key is null."""
     return f"struct({', '.join(keys) or '0'}) AS _group"

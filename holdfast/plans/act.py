@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame
 
 from holdfast.operators.execution import alerts, as_log_rows, decide_requests, log_entries
 from holdfast.operators.rows import rows_with, rows_without
-from holdfast.operators.skew import broadcast_if_small
 from holdfast.plans import layout
 from holdfast.sources.schemas import schema_of
-from holdfast.sources.scratch import materialize
+from holdfast.sources.scratch import broadcast_if_small, materialize
 from holdfast.sources.tables import Tables
 from holdfast.sources.warehouse import Warehouse
 

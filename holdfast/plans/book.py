@@ -24,6 +24,7 @@ from holdfast.operators.suppression import (
     suppression_list,
 )
 from holdfast.operators.timeline import customer_timeline
+from holdfast.plans.parallel import run_together
 from holdfast.sources.schemas import CHILD_TABLES
 from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import Tables
@@ -80,8 +81,9 @@ class HouseRules:
 class Book:
     """Every table derived from one set of input tables at one moment.
 
-    Each is a property that is planned on first use. ``using`` swaps any of them for a stored
-    table, which is how the jobs build each layer on what they published of the layer before.
+    Each is a property that is planned on first use. Those from ``candidates`` on also run Spark
+    jobs then, to store what they read more than once. ``using`` swaps any table for a stored one,
+    which is how the jobs build each layer on what they published of the layer before.
     """
 
     def __init__(self, tables: Tables, as_of: datetime, rules: HouseRules = HouseRules()) -> None:
@@ -230,18 +232,18 @@ class Book:
     @cached_property
     def flagged_actions(self) -> DataFrame:
         """The recommendations before they are ranked, which is all that totals need."""
-        flagged = flag_suppressed(self.candidates, self._candidate_blocks)
+        flagged = flag_suppressed(*self._candidates_and_blocks)
         return score_candidates(flagged, self.rules.catalog)
 
     @cached_property
     def recommendations(self) -> DataFrame:
         """Each customer's actions, marked recommended or suppressed and ranked."""
-        return next_best_actions(self.candidates, self._candidate_blocks, self.rules.catalog)
+        return next_best_actions(*self._candidates_and_blocks, self.rules.catalog)
 
     @cached_property
     def allowed_actions(self) -> DataFrame:
         """The feed for outside systems: only the actions that nothing blocks, and their value."""
-        allowed = exclude_suppressed(self.candidates, self._candidate_blocks)
+        allowed = exclude_suppressed(*self._candidates_and_blocks)
         return score_candidates(allowed, self.rules.catalog).selectExpr(
             "party_id", "action_type", "evidence_ref", "channel", "expected_value", "nba_score"
         )
@@ -254,10 +256,19 @@ class Book:
         return book.using(bundle_gaps=bundle_gaps_of(book.customer_360))
 
     @cached_property
-    def _candidate_blocks(self) -> DataFrame:
+    def _candidates_and_blocks(self) -> tuple[DataFrame, DataFrame]:
         if "suppressions" in self._stored:
-            return self.suppressions
-        return self._for_actions._blocks(for_any_party(self.rules.conduct(self.as_of)))
+            return self.candidates, self.suppressions
+        # Blocks do not depend on scores, so they are found while the customers are being scored.
+        rules = for_any_party(self.rules.conduct(self.as_of))
+        found = run_together(
+            self.tables["parties"].sparkSession,
+            {
+                "candidates": lambda: self.candidates,
+                "blocks": lambda: materialize(self._blocks(rules)),
+            },
+        )
+        return found["candidates"], found["blocks"]
 
     def _blocks(self, rules: Sequence[TriggeredRule]) -> DataFrame:
         sources = self.named("customers", *{rule.table for rule in rules})

@@ -17,10 +17,10 @@ from holdfast.operators.enrichment import (
 )
 from holdfast.operators.keyword_signals import keyword_replies
 from holdfast.operators.language_model import LanguageModel, complete
-from holdfast.operators.rows import rows_with, rows_without
-from holdfast.operators.skew import broadcast_if_small
+from holdfast.operators.rows import replace_rows, rows_with, rows_without
 from holdfast.plans import layout
 from holdfast.sources.schemas import TIME, ddl, schema_of
+from holdfast.sources.scratch import broadcast_if_small
 from holdfast.sources.warehouse import Warehouse
 
 STORE_SCHEMA = ddl({**ENRICHED_COLUMNS, "processed_at": TIME})
@@ -83,6 +83,19 @@ def replace_enrichment(
     return warehouse.publish(layout.ENRICHED_CALLS, _stamped(calls, as_of))
 
 
+def reenrich_parties(
+    parties: DataFrame,
+    interactions: DataFrame,
+    model_replies: DataFrame,
+    warehouse: Warehouse,
+    as_of: datetime,
+) -> DataFrame:
+    """Replace the stored calls of parties whose interactions were replaced; returns the store."""
+    calls = enrich_few(distinct_calls(rows_with(interactions, parties)), model_replies)
+    store = replace_rows(enrichment_store(warehouse), parties, _stamped(calls, as_of))
+    return warehouse.publish(layout.ENRICHED_CALLS, store)
+
+
 def all_replies(model_replies: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The delivered replies together with those that ``ask_model`` has stored."""
     stored = warehouse.read(layout.MODEL_REPLIES, schema_of("model_replies"))

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from holdfast.operators.rows import rows_with, rows_without
-from holdfast.operators.skew import broadcast_if_small
 from holdfast.plans import layout
 from holdfast.search.keyword import DOCUMENT_ROW, INDEX_COLUMNS, documents, index_rows, keyword_hits
 from holdfast.search.ranking import ANSWER_DEPTH, FUSION_DEPTH, Depth, fuse_rankings
 from holdfast.search.semantic import semantic_hits
 from holdfast.search.vector_index import approximate_hits, file_calls
 from holdfast.sources.schemas import ddl
+from holdfast.sources.scratch import broadcast_if_small
 from holdfast.sources.warehouse import Warehouse
 
 _FILED_CALLS = "interaction_id string, party_id string, unit array<double>, cell int"

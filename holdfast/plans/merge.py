@@ -1,4 +1,4 @@
-"""Applying a newer extract to the raw tables."""
+"""Applying a newer extract to the raw tables, and to what was built on them."""
 
 from __future__ import annotations
 
@@ -8,9 +8,13 @@ from pyspark.sql import DataFrame
 
 from holdfast.operators.merge import Extract
 from holdfast.plans import layout
+from holdfast.plans.book import Book
+from holdfast.plans.enrich import reenrich_parties
 from holdfast.plans.parallel import publish_together
 from holdfast.plans.reports import add_up, measure
+from holdfast.plans.serve import refresh_customers
 from holdfast.sources.schemas import RAW_TABLES
+from holdfast.sources.scratch import broadcast_if_small
 from holdfast.sources.staging import latest_rows
 from holdfast.sources.tables import Tables
 from holdfast.sources.warehouse import Warehouse
@@ -45,3 +49,18 @@ def merge_report(before: Tables, after: Tables, extract: Extract) -> DataFrame:
         "rows_after - rows_before + rows_removed AS rows_inserted",
         "rows_after",
     )
+
+
+def refresh_after_merge(merged: Book, extract: Extract, warehouse: Warehouse) -> DataFrame:
+    """Bring the enrichment store and the customer table, where published, in line with a merge.
+
+    Only the affected parties are recomputed. Returns their ids.
+    """
+    affected = broadcast_if_small(extract.affected_parties(merged.tables["parties"]))
+    if warehouse.exists(layout.ENRICHED_CALLS):
+        replies = merged.tables["model_replies"]
+        store = reenrich_parties(affected, merged.interactions, replies, warehouse, merged.as_of)
+        merged = merged.using(enriched_calls=store)
+    if warehouse.exists(layout.CUSTOMER_360):
+        refresh_customers(merged, affected, warehouse)
+    return affected

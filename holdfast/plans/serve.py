@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from holdfast.operators.catalog import action_catalog
-from holdfast.operators.rows import replace_rows
+from holdfast.operators.households import bundle_gaps_of
+from holdfast.operators.rows import replace_rows, rows_with
 from holdfast.plans import layout
 from holdfast.plans.book import Book
 from holdfast.plans.parallel import publish_together
-from holdfast.sources.scratch import materialize
+from holdfast.sources.scratch import broadcast_if_small, materialize
 from holdfast.sources.warehouse import Warehouse
 
 SERVING_TABLES = {
@@ -56,11 +57,12 @@ def refresh_customers(book: Book, parties: DataFrame, warehouse: Warehouse) -> D
 def refresh_customers_and_actions(book: Book, parties: DataFrame, warehouse: Warehouse) -> None:
     """Recompute some parties in both the published customers and the recommendations."""
     part = book.restricted_to(parties)
-    part = part.using(customer_360=materialize(part.customer_360))
-    fresh = {layout.CUSTOMER_360: part.customer_360, layout.RECOMMENDATIONS: part.recommendations}
-    publish_together(
-        warehouse, {table: _upserted(warehouse, table, parties, fresh[table]) for table in fresh}
-    )
+    fresh = materialize(part.customer_360)
+    customers = _upserted(warehouse, layout.CUSTOMER_360, parties, fresh)
+    housemates = rows_with(customers, broadcast_if_small(fresh.select("household_id")))
+    ranked = part.using(customer_360=fresh, bundle_gaps=bundle_gaps_of(housemates)).recommendations
+    actions = _upserted(warehouse, layout.RECOMMENDATIONS, parties, ranked)
+    publish_together(warehouse, {layout.CUSTOMER_360: customers, layout.RECOMMENDATIONS: actions})
 
 
 def _upserted(warehouse: Warehouse, table: str, parties: DataFrame, fresh: DataFrame) -> DataFrame:

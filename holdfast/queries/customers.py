@@ -7,10 +7,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators import churn, households, rollups, situation, timeline
-from holdfast.operators.skew import broadcast_if_small
+from holdfast.plans import layout
 from holdfast.plans.book import Book
-from holdfast.plans.merge import merge_extract, staged_extract
-from holdfast.plans.serve import publish_serving, refresh_customers
+from holdfast.plans.merge import merge_extract, refresh_after_merge, staged_extract
+from holdfast.plans.parallel import run_together
+from holdfast.plans.serve import publish_serving
 from holdfast.queries.inputs import new_warehouse, open_book
 
 
@@ -76,11 +77,14 @@ def churn_score_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_customer_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the customers, merge the staged extract, and recompute only those it affects."""
     book, warehouse = open_book(spark, data_dir), new_warehouse(spark)
-    publish_serving(book, warehouse, "customer_360")
     extract = staged_extract(book.tables["staged_lines"])
-    merged = merge_extract(book.tables, extract, warehouse)
-    affected = broadcast_if_small(extract.affected_parties(merged["parties"]))
-    customers = refresh_customers(Book(merged, book.as_of), affected, warehouse)
+    jobs = {
+        "first_snapshot": lambda: publish_serving(book, warehouse, "customer_360"),
+        "merged": lambda: merge_extract(book.tables, extract, warehouse),
+    }
+    merged = run_together(spark, jobs)["merged"]
+    affected = refresh_after_merge(book.over(merged), extract, warehouse)
+    customers = warehouse.read(layout.CUSTOMER_360)
     marked = affected.selectExpr("party_id", "TRUE AS affected")
     return customers.join(marked, "party_id", "left").selectExpr(
         "party_id",

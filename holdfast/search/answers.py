@@ -14,8 +14,8 @@ from holdfast.operators.language_model import LanguageModel, complete
 from holdfast.operators.portfolio import portfolio_stats
 from holdfast.operators.rollups import per_party
 from holdfast.operators.rows import rows_with
-from holdfast.operators.skew import broadcast_if_small, join_skewed
-from holdfast.sources.scratch import materialize
+from holdfast.operators.skew import join_skewed
+from holdfast.sources.scratch import broadcast_if_small, materialize
 
 NOTHING_MATCHED = "No interaction matched the question."
 

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame
 from holdfast.functions.expressions import evaluated_once, literal, named
 from holdfast.functions.text import words
 from holdfast.operators.rows import rows_with
-from holdfast.operators.skew import broadcast_if_small
 from holdfast.search.ranking import ANSWER_DEPTH, Depth, best_hits
-from holdfast.sources.scratch import materialize
+from holdfast.sources.scratch import broadcast_if_small, materialize
 
 INDEX_COLUMNS = {
     "term": "string",

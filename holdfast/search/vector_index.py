@@ -18,10 +18,9 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.expressions import literal, named, one_of
 from holdfast.functions.vectors import DIMENSIONS, dot, squared_distance
-from holdfast.operators.skew import broadcast_if_small
 from holdfast.search.ranking import ANSWER_DEPTH, Depth, best_hits
 from holdfast.search.semantic import question_vectors
-from holdfast.sources.scratch import materialize
+from holdfast.sources.scratch import broadcast_if_small, materialize
 
 # This bounds the table of cells, which every task that places a question holds in full.
 MAX_CELLS = 4_096

@@ -16,11 +16,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.expressions import literal, lookup, named, one_of
-from holdfast.operators.skew import broadcast_if_small
 from holdfast.sources.csv_export import header_line
 from holdfast.sources.filesystem import Folder
 from holdfast.sources.schemas import COLUMNS, RAW_TABLES, ddl, id_column
-from holdfast.sources.scratch import scratch_folder
+from holdfast.sources.scratch import broadcast_if_small, scratch_folder
 
 # The words that a path may start with: a table's name, or the name of one of its rows.
 _TABLE_BY_PREFIX = {

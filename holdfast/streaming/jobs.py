@@ -12,7 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from holdfast.functions.expressions import any_of, literal, named
 from holdfast.operators.rows import stack
-from holdfast.operators.skew import broadcast_if_small
 from holdfast.operators.suppression import fired_rules, rule_matches
 from holdfast.plans import layout
 from holdfast.plans.act import execute_requests
@@ -26,6 +25,7 @@ from holdfast.plans.serve import (
     refresh_customers_and_actions,
 )
 from holdfast.sources.schemas import RAW_TABLES, TIME, ddl, schema_of
+from holdfast.sources.scratch import broadcast_if_small
 from holdfast.sources.staging import REJECT_COLUMNS, typed_rows
 from holdfast.sources.warehouse import Warehouse
 from holdfast.streaming.runner import start_stream

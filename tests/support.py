@@ -12,10 +12,11 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from holdfast.operators.skew import BROADCAST_ROWS_SETTING, HOT_GROUP_ROWS_SETTING
+from holdfast.operators.skew import HOT_GROUP_ROWS_SETTING
 from holdfast.queries.inputs import REPORTING_TIME
 from holdfast.sources.filesystem import Folder
 from holdfast.sources.schemas import COLUMNS, id_column, schema_of
+from holdfast.sources.scratch import BROADCAST_ROWS_SETTING
 
 NOW = REPORTING_TIME
 TODAY = NOW.date()

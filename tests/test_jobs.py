@@ -8,8 +8,9 @@ from pathlib import Path
 import pytest
 
 from holdfast.plans import layout
+from holdfast.plans.enrich import enrichment_store, refresh_enrichment
 from holdfast.plans.inputs import CurrentTables
-from holdfast.plans.merge import merge_extract, staged_extract
+from holdfast.plans.merge import merge_extract, refresh_after_merge, staged_extract
 from holdfast.plans.nightly import REPORT_FILE, run_nightly
 from holdfast.plans.rebuild import rebuild_warehouse
 from holdfast.queries import customers, operations
@@ -118,6 +119,18 @@ def test_a_merge_stopped_between_tables_ends_right_when_rerun(warehouse, hostile
         assert_same_rows(rows_of(current[name]), read_rows(expected, name))
 
 
+def test_calls_that_a_merge_removes_leave_the_store(spark, hostile_data, warehouse, tmp_path):
+    book = open_book(spark, hostile_data)
+    refresh_enrichment(book.interactions, book.tables["model_replies"], warehouse, NOW)
+    extract = staged_extract(book.tables["staged_lines"])
+    merged = book.over(merge_extract(book.tables, extract, warehouse))
+    refresh_after_merge(merged, extract, warehouse)
+
+    by_hand = write_tables(tmp_path, **merged_by_hand(hostile_data), **history(hostile_data))
+    stored = rows_of(enrichment_store(warehouse).drop("processed_at"))
+    assert_same_rows(stored, run_sql(by_hand, statement("call_enrichment")))
+
+
 def test_a_restarted_nightly_run_enriches_nothing_twice(spark, hostile_data, warehouse):
     book = open_book(spark, hostile_data)
     with stop_before_commit(layout.CUSTOMER_360), pytest.raises(Stopped):

@@ -5,6 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from holdfast.operators import skew
+from holdfast.sources import scratch
 from tests.support import assert_same_rows, rows_of, settings
 
 NO_SHORTCUTS = {
@@ -78,6 +79,12 @@ def test_even_a_group_of_identical_copies_is_split(spark):
         assert largest_task(numbered) < 2000 / 4
 
 
+def test_few_rows_that_stand_for_many_are_spread_out_too(spark):
+    heavy = spark.range(800).selectExpr("'hot' AS key", "id", "1000 AS copies")
+    totals = skew.total_before(heavy, ["key"], ["id"], "copies", "total")
+    assert largest_task(totals.where("total = 1000 * id")) < 800 / 4
+
+
 def test_no_rows_give_no_rows(rows):
     nothing = rows.where("id < 0")
     assert skew.number_all(nothing, ["id"], "no").isEmpty()
@@ -106,7 +113,7 @@ def test_a_group_limit_applies_before_the_shuffle(rows, capsys):
 
 
 def test_only_counted_rows_under_the_limit_are_broadcast(spark, rows, capsys):
-    with settings(spark, {skew.BROADCAST_ROWS_SETTING: "10"}):
+    with settings(spark, {scratch.BROADCAST_ROWS_SETTING: "10"}):
         for count, broadcast in ((10, True), (11, False)):
-            joined = rows.join(skew.broadcast_if_small(spark.range(count)), "id", "left_semi")
+            joined = rows.join(scratch.broadcast_if_small(spark.range(count)), "id", "left_semi")
             assert ("BroadcastHashJoin" in final_plan(joined, capsys)) == broadcast
