@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from holdfast.functions.expressions import literal, one_of
 
+# The ways in which the source systems write a missing value.
 NULL_TOKENS = ("", "NULL", "null")
 
 # Possessive quantifiers never backtrack, so a very long field costs neither time nor stack.

@@ -54,7 +54,8 @@ def named(expressions: Mapping[str, str]) -> list[Column]:
 
 def one_of(expression: str, values: Iterable[object]) -> str:
     """Whether the expression equals one of the values; null if it is null."""
-    return f"{expression} IN ({', '.join(map(literal, values))})"
+    listed = ", ".join(map(literal, values))
+    return f"{expression} IN ({listed})" if listed else "FALSE"
 
 
 def any_of(conditions: Iterable[str]) -> str:

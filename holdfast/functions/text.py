@@ -6,7 +6,7 @@ import re
 from collections.abc import Iterable, Sequence
 from string import Formatter
 
-from holdfast.functions.expressions import literal
+from holdfast.functions.expressions import literal, one_of
 
 WORD_CHARACTER = r"[\p{L}\p{N}]"
 WORD = rf"{WORD_CHARACTER}+"
@@ -31,32 +31,25 @@ def words(text: str) -> str:
 
 
 def known_words(said: str, phrases: Iterable[str]) -> str:
-    """Those of the ``words`` of a text that belong to any of the phrases, each once.
+    """Those of the ``words`` of a text that belong to any of the phrases, repeats included.
 
     Most of a text is none of them, so later questions about it are cheap to ask of this array.
     """
-    vocabulary = sorted({word for phrase in phrases for word in _words_of(phrase)})
-    return f"array_intersect({said}, CAST({literal(vocabulary)} AS array<string>))"
+    return _only(said, sorted({word for phrase in phrases for word in _words_of(phrase)}))
 
 
-def count_phrase(said: str, known: str, phrase: str) -> str:
-    """How often a word, or a run of consecutive words, occurs among the ``words`` of a text."""
-    first, *rest = _words_of(phrase)
-    if rest:
-        # Each word has spaces of its own, so repeats that follow each other are all found.
-        spaced = "".join(f" {word} " for word in (first, *rest))
-        text = f"concat(' ', array_join({said}, '  '), ' ')"
-        count = f"regexp_count({text}, {literal(spaced)})"
-    else:
-        count = f"size({said}) - size(array_remove({said}, {literal(first)}))"
-    return f"IF({_has_words(known, phrase)}, {count}, 0)"
+def count_phrases(said: str, known: str, phrases: Sequence[str]) -> str:
+    """How often any of some words, or runs of consecutive words, occur among a text's ``words``."""
+    runs = [_words_of(phrase) for phrase in phrases]
+    single_words = _only(known, [run[0] for run in runs if len(run) == 1])
+    longer = [_count_run(said, known, run) for run in runs if len(run) > 1]
+    return " + ".join([f"size({single_words})", *longer])
 
 
 def has_phrase(said: str, known: str, phrase: str) -> str:
-    """Whether ``count_phrase`` would find the phrase at all."""
-    if len(_words_of(phrase)) == 1:
-        return _has_words(known, phrase)
-    return f"{count_phrase(said, known, phrase)} > 0"
+    """Whether a word, or a run of consecutive words, occurs among a text's ``words``."""
+    run = _words_of(phrase)
+    return _has_words(known, run) if len(run) == 1 else f"{_count_run(said, known, run)} > 0"
 
 
 def first_sentence(text: str) -> str:
@@ -97,5 +90,16 @@ def _words_of(phrase: str) -> list[str]:
     return re.findall(r"[^\W_]+", phrase.lower())
 
 
-def _has_words(known: str, phrase: str) -> str:
-    return " AND ".join(f"array_contains({known}, {literal(word)})" for word in _words_of(phrase))
+def _only(said: str, wanted: Sequence[str]) -> str:
+    return f"filter({said}, word -> {one_of('word', wanted)})"
+
+
+def _has_words(known: str, run: Sequence[str]) -> str:
+    return " AND ".join(f"array_contains({known}, {literal(word)})" for word in run)
+
+
+def _count_run(said: str, known: str, run: Sequence[str]) -> str:
+    # Each word has spaces of its own, so repeats that follow each other are all found.
+    text = f"concat(' ', array_join({said}, '  '), ' ')"
+    pattern = "".join(f" {word} " for word in run)
+    return f"IF({_has_words(known, run)}, regexp_count({text}, {literal(pattern)}), 0)"

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, RegexTokenizer, SQLTransformer
 from pyspark.ml.functions import vector_to_array
@@ -21,7 +21,7 @@ from holdfast.functions.text import WORD
 from holdfast.operators.enrichment import first_replies, parse_replies, transcribed_calls
 
 HELD_OUT_DAYS = 30
-_WORD_BUCKETS = 2**15
+_BUCKETS = 2**15
 
 
 def churn_language_examples(
@@ -39,22 +39,32 @@ def sentiment_examples(interactions: DataFrame, as_of: datetime) -> DataFrame:
     return _split(transcripts, "IF(sentiment_score BETWEEN 0 AND 1, sentiment_score, NULL)", as_of)
 
 
-def train_churn_language(examples: DataFrame) -> PipelineModel:
-    """Learn the probability of churn language from the ``TRAIN`` examples."""
+def word_features() -> PipelineModel:
+    """The stages that turn ``transcript_text`` into ``features``. They learn nothing from data."""
+    return PipelineModel(
+        [
+            RegexTokenizer(inputCol="transcript_text", outputCol="words", pattern=WORD, gaps=False),
+            HashingTF(inputCol="words", outputCol="features", numFeatures=_BUCKETS, binary=True),
+        ]
+    )
+
+
+def train_churn_language(examples: DataFrame) -> Transformer:
+    """Learn the probability of churn language from the ``features`` of the ``TRAIN`` examples."""
     return _train(examples, LogisticRegression(regParam=0.01, maxIter=15, family="binomial"))
 
 
-def train_sentiment(examples: DataFrame) -> PipelineModel:
-    """Learn the sentiment score from the ``TRAIN`` examples."""
+def train_sentiment(examples: DataFrame) -> Transformer:
+    """Learn the sentiment score from the ``features`` of the ``TRAIN`` examples."""
     return _train(examples, LinearRegression(regParam=0.01, maxIter=15, solver="l-bfgs"))
 
 
-def estimate(model: PipelineModel, transcripts: DataFrame, name: str) -> DataFrame:
-    """Add either model's estimate for each ``transcript_text``, from 0 to 1, as ``name``."""
-    scored = model.transform(transcripts)
+def estimate(model: Transformer, rows: DataFrame, name: str) -> DataFrame:
+    """Add either model's estimate for each row, from 0 to 1, as ``name``."""
+    scored = model.transform(rows)
     if "probability" in scored.columns:
         scored = scored.withColumn("prediction", vector_to_array("probability")[1])
-    return scored.selectExpr(*transcripts.columns, f"least(greatest(prediction, 0), 1) AS {name}")
+    return scored.selectExpr(*rows.columns, f"least(greatest(prediction, 0), 1) AS {name}")
 
 
 def _once_each(interactions: DataFrame) -> DataFrame:
@@ -75,19 +85,13 @@ def _split(rows: DataFrame, label: str, as_of: datetime) -> DataFrame:
     )
 
 
-def _train(examples: DataFrame, learner: Estimator) -> PipelineModel:
+def _train(examples: DataFrame, learner: Estimator) -> Transformer:
     training = examples.where("data_split = 'TRAIN'").selectExpr(
-        "transcript_text", "CAST(label AS double) AS label"
+        "features", "CAST(label AS double) AS label"
     )
     lowest, highest = training.selectExpr("min(label)", "max(label)").first()
     if lowest == highest:
         # There is nothing to tell apart: answer with the only label seen, or with the middle.
         guess = literal(0.5 if lowest is None else lowest)
-        constant = SQLTransformer(statement=f"SELECT *, {guess} AS prediction FROM __THIS__")
-        return PipelineModel([constant])
-    stages = [
-        RegexTokenizer(inputCol="transcript_text", outputCol="words", pattern=WORD, gaps=False),
-        HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS, binary=True),
-        learner,
-    ]
-    return Pipeline(stages=stages).fit(training)
+        return SQLTransformer(statement=f"SELECT *, {guess} AS prediction FROM __THIS__")
+    return learner.fit(training)

@@ -33,6 +33,7 @@ class Action:
         return self.supervisor_threshold is not None
 
 
+# The seven standard actions, each with its share of the premium at risk, its cost and its deadline.
 LOYALTY_CREDIT = Action(
     action_type="RETENTION_LOYALTY_CREDIT",
     action_name="Retention Loyalty Credit",

@@ -32,6 +32,7 @@ class ReplyField:
         return f"ai_{self.key}"
 
 
+# The keys of a reply, in the order of their columns.
 REPLY_FIELDS = (
     ReplyField("sentiment_score", SCORE, "a number from 0 (worst mood) to 1 (best)"),
     ReplyField("sentiment_label", "string", "NEGATIVE, NEUTRAL or POSITIVE"),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from holdfast.functions.expressions import aliased, any_of, first_label, record
 from holdfast.functions.text import (
-    count_phrase,
+    count_phrases,
     first_sentence,
     has_phrase,
     known_words,
@@ -78,11 +78,9 @@ def _with_signals(calls: DataFrame, lexicon: Lexicon) -> DataFrame:
     def first_of(phrases: Sequence[str]) -> str:
         return first_label({phrase: has_phrase("_said", "_known", phrase) for phrase in phrases})
 
-    def occurrences(phrases: Sequence[str]) -> str:
-        return " + ".join(count_phrase("_said", "_known", phrase) for phrase in phrases) or "0"
-
-    balance = f"({occurrences(lexicon.positive)}) - ({occurrences(lexicon.negative)})"
-    score = f"CAST(least(greatest(0.5 + 0.2 * ({balance}), 0), 1) AS {SCORE})"
+    praise = count_phrases("_said", "_known", lexicon.positive)
+    blame = count_phrases("_said", "_known", lexicon.negative)
+    score = f"CAST(least(greatest(0.5 + 0.2 * (({praise}) - ({blame})), 0), 1) AS {SCORE})"
     known = known_words("_said", (phrase for phrases in astuple(lexicon) for phrase in phrases))
     alarms = [*lexicon.churn, *lexicon.complaint]
     alarming = f"IF({mentions(alarms)}, {sentence_with('transcript_text', alarms)}, NULL)"

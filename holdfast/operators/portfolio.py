@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.expressions import (
@@ -23,8 +23,8 @@ _POLICYHOLDER = "policy_count > 0"
 _AT_RISK = "churn_risk_score > 0.3"
 _NAMED_CUSTOMER = ("party_id", "first_name", "last_name", "churn_risk_score", "total_premium")
 
+# The colour of a customer's header card, and the warnings on it in the order shown.
 RISK_BANDS = {"RED": "churn_risk_score >= 0.5", "AMBER": "churn_risk_score >= 0.3", "GREEN": "TRUE"}
-
 BADGES = {
     "OPEN_CLAIM": "open_claims > 0",
     "COMPETITOR_SHOPPING": "sig_competitor_mention > 0",
@@ -70,7 +70,7 @@ def portfolio_stats(customers: DataFrame) -> DataFrame:
 def state_premium_at_risk(customers: DataFrame) -> DataFrame:
     """Policyholders, risk and premium per state, ranked by expected loss and by mean risk."""
 
-    def rank_by(measure: str, name: str):
+    def rank_by(measure: str, name: str) -> Column:
         # By now there is one row per state code, so the window is tiny.
         order = Window.orderBy(F.desc_nulls_last(measure), F.asc_nulls_last("state"))
         return F.row_number().over(order).cast("bigint").alias(name)

@@ -53,6 +53,7 @@ class Event:
         }
 
 
+# The event types and their wording as agents see it, by source table.
 POLICY_EVENTS = (
     Event(
         category="POLICY",

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
+from collections.abc import Callable
+
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import DataFrame
 
 from holdfast.learning import transcripts
@@ -32,18 +34,16 @@ def learn_churn_weights(book: Book, warehouse: Warehouse) -> DataFrame:
 def learn_churn_language(book: Book, warehouse: Warehouse) -> DataFrame:
     """Publish the churn language classifier, and return every call with its probability."""
     replies = book.tables["model_replies"]
-    calls = materialize(transcripts.churn_language_examples(book.interactions, replies, book.as_of))
-    model = transcripts.train_churn_language(calls)
-    warehouse.publish_files(layout.CHURN_LANGUAGE_MODEL, model.save)
-    return transcripts.estimate(model, calls, "churn_probability").drop("transcript_text")
+    calls = transcripts.churn_language_examples(book.interactions, replies, book.as_of)
+    train, place = transcripts.train_churn_language, layout.CHURN_LANGUAGE_MODEL
+    return _learn_from_transcripts(calls, train, warehouse, place, "churn_probability")
 
 
 def learn_sentiment(book: Book, warehouse: Warehouse) -> DataFrame:
     """Publish the sentiment model, and return every transcript with its estimated score."""
-    examples = materialize(transcripts.sentiment_examples(book.interactions, book.as_of))
-    model = transcripts.train_sentiment(examples)
-    warehouse.publish_files(layout.SENTIMENT_MODEL, model.save)
-    return transcripts.estimate(model, examples, "predicted_score").drop("transcript_text")
+    texts = transcripts.sentiment_examples(book.interactions, book.as_of)
+    train, place = transcripts.train_sentiment, layout.SENTIMENT_MODEL
+    return _learn_from_transcripts(texts, train, warehouse, place, "predicted_score")
 
 
 def predict_themes(book: Book, warehouse: Warehouse) -> DataFrame:
@@ -69,8 +69,23 @@ def predict_sentiment(book: Book, warehouse: Warehouse) -> DataFrame:
     return _read_transcripts(texts, warehouse, layout.SENTIMENT_MODEL, "predicted_score")
 
 
-def _read_transcripts(rows: DataFrame, warehouse: Warehouse, model: str, name: str) -> DataFrame:
-    (path,) = warehouse.paths(model)
+def _learn_from_transcripts(
+    examples: DataFrame,
+    train: Callable[[DataFrame], Transformer],
+    warehouse: Warehouse,
+    place: str,
+    name: str,
+) -> DataFrame:
+    """Split each text into words once, for both training and scoring."""
+    reader = transcripts.word_features()
+    examples = materialize(reader.transform(examples).drop("transcript_text", "words"))
+    model = train(examples)
+    warehouse.publish_files(place, PipelineModel([*reader.stages, model]).save)
+    return transcripts.estimate(model, examples, name).drop("features")
+
+
+def _read_transcripts(rows: DataFrame, warehouse: Warehouse, place: str, name: str) -> DataFrame:
+    (path,) = warehouse.paths(place)
     texts = rows.select("interaction_id", "transcript_text")
     estimates = transcripts.estimate(PipelineModel.load(path), texts, name)
     return estimates.drop("transcript_text").distinct()

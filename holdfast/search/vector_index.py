@@ -123,7 +123,7 @@ def _compare(filed_calls: DataFrame, probes: DataFrame, dimensions: int) -> Data
     # Naming the cells, of which there are at most MAX_CELLS, lets the scan skip all others.
     probed = probes.selectExpr("collect_set(cell)").first()[0]
     return (
-        filed_calls.where(one_of("cell", probed) if probed else "FALSE")
+        filed_calls.where(one_of("cell", probed))
         .join(probes, "cell")
         .selectExpr(
             "question_id",

@@ -12,7 +12,7 @@ The last form is the one written here. It keeps a large delivery in several part
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from holdfast.functions.expressions import literal, lookup, named, one_of
@@ -119,7 +119,7 @@ def _records(spark: SparkSession, folder: str, multiline: bool) -> DataFrame:
 def _block_starts(landed: DataFrame) -> DataFrame:
     """For each block, how many lines precede it. The windows see one row per block of a file."""
 
-    def lines_before(window):
+    def lines_before(window: WindowSpec) -> Column:
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
         return F.coalesce(F.sum("lines").over(earlier), F.lit(0))
 

@@ -6,6 +6,8 @@ Staged lines are a table of ``line_id`` (rising with arrival), ``target_table``,
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from holdfast.functions.csv_fields import field_values, has_open_quote, is_malformed, typed
@@ -29,6 +31,8 @@ from holdfast.sources.schemas import (
 LINE_COLUMNS = tuple(COLUMNS["staged_lines"])
 REJECT_COLUMNS = {**COLUMNS["staged_lines"], "reason": "string", "column_name": "string"}
 
+_FIELDS = field_values("line_text")
+
 
 def typed_rows(lines: DataFrame, table: str, *line_columns: str) -> DataFrame:
     """The loadable lines of a table in its columns, after any named columns of the line itself."""
@@ -37,6 +41,7 @@ def typed_rows(lines: DataFrame, table: str, *line_columns: str) -> DataFrame:
     }
     return (
         _data_lines(lines, [table])
+        .selectExpr("*", f"{evaluated_once(_FIELDS)} AS fields")
         .where(f"{_first_fault(table)} IS NULL")
         .selectExpr(*line_columns, *aliased(columns))
     )
@@ -58,19 +63,21 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     fault = first_match(
         (f"target_table = {literal(table)}", _first_fault(table)) for table in RAW_TABLES
     )
+    # In a lambda, the checks of all tables do not become one generated method too long to compile.
+    judged = f"explode(transform(array({_FIELDS}), fields -> {fault}))"
     return (
         _data_lines(lines, RAW_TABLES)
-        .selectExpr(*LINE_COLUMNS, f"{evaluated_once(fault)} AS fault")
+        .selectExpr(*LINE_COLUMNS, f"{judged} AS fault")
         .where("fault IS NOT NULL")
         .selectExpr(*LINE_COLUMNS, "fault.*")
     )
 
 
-def _data_lines(lines: DataFrame, tables: list[str] | tuple[str, ...]) -> DataFrame:
-    """The lines for the tables, without headers and blanks, each with its ``fields``."""
+def _data_lines(lines: DataFrame, tables: Sequence[str]) -> DataFrame:
+    """The lines for the tables, without headers and blanks."""
     return lines.where(
         f"{one_of('target_table', tables)} AND line_no <> 1 AND trim(line_text) <> ''"
-    ).selectExpr("*", f"{evaluated_once(field_values('line_text'))} AS fields")
+    )
 
 
 def _field(table: str, column: str) -> str:

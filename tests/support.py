@@ -1,8 +1,9 @@
 """Building small tables, and comparing results with SQL or with each other."""
 
+import io
 import itertools
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -122,6 +123,14 @@ def assert_same_rows(actual, expected):
                 assert got[column] == value, (column, got, wanted)
 
 
+def final_plan(frame):
+    """Run a DataFrame and return the physical plan that it ended with."""
+    frame.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue().partition("Initial Plan")[0]
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for the length of a block."""

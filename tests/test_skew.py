@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from holdfast.operators import skew
 from holdfast.sources import scratch
-from tests.support import assert_same_rows, rows_of, settings
+from tests.support import assert_same_rows, final_plan, rows_of, settings
 
 NO_SHORTCUTS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -35,12 +35,6 @@ def largest_task(frame):
     return frame.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
 
-def final_plan(frame, capsys):
-    frame.collect()
-    frame.explain()
-    return capsys.readouterr().out.partition("Initial Plan")[0]
-
-
 def test_number_within_equals_row_number(rows, either_path):
     order = [F.desc_nulls_last("priority"), "id"]
     plain = rows.withColumn("no", F.row_number().over(Window.partitionBy("key").orderBy(*order)))
@@ -91,7 +85,7 @@ def test_no_rows_give_no_rows(rows):
     assert skew.number_within(nothing, ["key"], ["id"], "no").isEmpty()
 
 
-def test_a_hot_key_is_split_even_between_two_aggregates(spark, capsys):
+def test_a_hot_key_is_split_even_between_two_aggregates(spark):
     facts = spark.range(60_000).selectExpr("id % 2 * id AS key", "sha(string(id)) AS text")
     totals = spark.range(60_000).groupBy(F.expr("id % 1000 AS key")).count()
     tiny_partitions = {
@@ -101,19 +95,19 @@ def test_a_hot_key_is_split_even_between_two_aggregates(spark, capsys):
     with settings(spark, NO_SHORTCUTS | tiny_partitions):
         joins = (facts.join(totals, "key"), skew.join_skewed(facts, totals, ["key"], "inner"))
         plans = [
-            final_plan(joined.groupBy("key").agg(F.max("text"), F.sum("count")), capsys)
+            final_plan(joined.groupBy("key").agg(F.max("text"), F.sum("count")))
             for joined in joins
         ]
     assert ["skew=true" in plan for plan in plans] == [False, True]
 
 
-def test_a_group_limit_applies_before_the_shuffle(rows, capsys):
-    plan = final_plan(skew.top_per_group(rows, ["key"], ["id"], 30, "no"), capsys)
+def test_a_group_limit_applies_before_the_shuffle(rows):
+    plan = final_plan(skew.top_per_group(rows, ["key"], ["id"], 30, "no"))
     assert "30, Partial" in plan
 
 
-def test_only_counted_rows_under_the_limit_are_broadcast(spark, rows, capsys):
+def test_only_counted_rows_under_the_limit_are_broadcast(spark, rows):
     with settings(spark, {scratch.BROADCAST_ROWS_SETTING: "10"}):
         for count, broadcast in ((10, True), (11, False)):
             joined = rows.join(scratch.broadcast_if_small(spark.range(count)), "id", "left_semi")
-            assert ("BroadcastHashJoin" in final_plan(joined, capsys)) == broadcast
+            assert ("BroadcastHashJoin" in final_plan(joined)) == broadcast
