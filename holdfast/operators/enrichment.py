@@ -11,7 +11,7 @@ from holdfast.functions.expressions import aliased, evaluated_once, holds, liter
 from holdfast.functions.json_replies import is_one_value, json_field, parse_sealed, reply_body
 from holdfast.functions.text import preview
 from holdfast.operators.rollups import per_party
-from holdfast.operators.rows import rows_with
+from holdfast.operators.rows import rows_with, stack
 from holdfast.sources.schemas import SCORE
 from holdfast.sources.scratch import broadcast_if_small
 
@@ -91,9 +91,17 @@ def first_replies(model_replies: DataFrame, *columns: str) -> DataFrame:
 def pending_transcripts(interactions: DataFrame, model_replies: DataFrame) -> DataFrame:
     """The calls that have no reply yet, each with its prompt. A broken reply is not retried."""
     # Comparing ids first keeps the transcripts of the answered calls out of every shuffle.
-    call_ids = interactions.where(PHONE_CALL).select("interaction_id").distinct()
-    answered = model_replies.select("interaction_id").distinct()
-    unanswered = call_ids.join(answered.hint("merge"), "interaction_id", "left_anti")
+    sightings = [
+        interactions.where(PHONE_CALL).selectExpr("interaction_id", "FALSE AS is_reply"),
+        model_replies.selectExpr("interaction_id", "TRUE AS is_reply"),
+    ]
+    unanswered = (
+        stack(sightings)
+        .groupBy("interaction_id")
+        .agg(*named({"answered": "bool_or(is_reply)"}))
+        .where("NOT answered")
+        .drop("answered")
+    )
     calls = transcribed_calls(interactions).select("interaction_id", "party_id", "transcript_text")
     return (
         rows_with(calls, broadcast_if_small(unanswered))
