@@ -170,6 +170,13 @@ def execute(run: Run) -> None:
     run.deliver(decisions.groupBy("success", "error").count())
 
 
+def log(run: Run) -> None:
+    """Add a Parquet table of actions taken elsewhere, or of holds, to the action log."""
+    act.adopt_action_log(run.tables, run.warehouse)
+    added = act.log_actions(run.spark.read.parquet(run.options.source), run.warehouse, run.now())
+    print(f"actions logged: {added.count()}")
+
+
 def index(run: Run) -> None:
     """Add new summaries to the full-text index, and rebuild the vector index."""
     interactions, replies = run.tables["interactions"], run.tables["model_replies"]

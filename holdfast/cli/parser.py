@@ -74,6 +74,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(commands.recommend, *_BOOK, *_RULES)
     add(commands.guardrails, "--warehouse", "--data")
     add(commands.execute, *_BOOK)
+    add(commands.log, "--source", *_BOOK)
     add(commands.index, "--warehouse", "--data")
     add(commands.search, "--warehouse", "--data", "--output").add_argument(
         "method", choices=commands.SEARCH_METHODS

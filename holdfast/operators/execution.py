@@ -1,4 +1,4 @@
-"""Acting on recommendations: judging agents' requests, and the log rows and alerts that follow."""
+"""Acting on recommendations: deciding agents' requests, and the log rows and alerts they cause."""
 
 from __future__ import annotations
 

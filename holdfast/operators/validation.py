@@ -24,9 +24,9 @@ MAX_LISTED_ORPHANS = 5
 
 @dataclass(frozen=True)
 class Key:
-    """A column to check: unique if it has no ``parent``, else a reference to that key.
+    """A column to check: unique if it has no ``parent``, else a foreign key to it.
 
-    A null in an ``optional`` reference is not checked. In any other it is a violation.
+    A null in an ``optional`` foreign key is not checked. In any other it is a violation.
     """
 
     table: str

@@ -34,7 +34,7 @@ def adopt_action_log(tables: Tables, warehouse: Warehouse) -> Tables:
 def execute_requests(
     requests: DataFrame, recommendations: DataFrame, warehouse: Warehouse, as_of: datetime
 ) -> DataFrame:
-    """Judge the requests, log the granted ones, record every decision, and return the decisions.
+    """Decide the requests, log the granted ones, and record and return every decision.
 
     Running the same requests again decides alike and writes no row twice.
     """
@@ -47,7 +47,7 @@ def execute_requests(
 
 
 def log_actions(actions: DataFrame, warehouse: Warehouse, as_of: datetime) -> DataFrame:
-    """Log actions taken elsewhere, or holds of type ``*``, without judging them.
+    """Log actions taken elsewhere, or holds of type ``*``, without checking them.
 
     Returns the rows that were new. See ``as_log_rows`` for the columns.
     """

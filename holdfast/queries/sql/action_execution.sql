@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT *, CASE
         WHEN status IS NULL THEN 'NOT_FOUND'
         WHEN status = 'SUPPRESSED' THEN status
@@ -11,4 +11,4 @@ WITH judged AS (
 )
 SELECT request_id, party_id, action_type, executed_by, error IS NULL AS success, error, action_name,
        if(success, sha256(concat_ws('/', request_id, party_id, action_type)), NULL) AS log_id
-FROM judged
+FROM checked

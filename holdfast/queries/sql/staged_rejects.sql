@@ -1,7 +1,7 @@
 WITH cells AS (
     SELECT *, field[place] AS value, regexp_full_match(value, '[+-]?\d+(\.\d+)?') AS is_number
     FROM staged_fields JOIN raw_columns ON table_name = target_table
-), judged AS (
+), checked AS (
     SELECT *, CASE
         WHEN length(regexp_replace(line_text, '[^"]', '', 'g')) % 2 = 1 THEN 'BAD_QUOTING'
         WHEN value IS NOT NULL AND NOT coalesce(CASE
@@ -25,5 +25,5 @@ WITH cells AS (
 )
 SELECT line_id, target_table, file_name, line_no, line_text, reason,
        if(reason = 'BAD_QUOTING', NULL, column_name) AS column_name
-FROM judged WHERE reason IS NOT NULL
+FROM checked WHERE reason IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY reason, place) = 1

@@ -140,8 +140,8 @@ COLUMNS: dict[str, dict[str, str]] = {
 CHILD_TABLES = ("policies", "claims", "billing", "interactions", "premium_quotes")
 RAW_TABLES = ("households", "parties", *CHILD_TABLES)
 
-# References without which a row cannot be loaded. A table's own id is always required.
-REQUIRED_REFERENCES = {
+# Foreign keys without which a row cannot be loaded. A table's own id is always required.
+REQUIRED_KEYS = {
     "policies": ("party_id",),
     "claims": ("policy_id", "party_id"),
     "billing": ("policy_id", "party_id"),

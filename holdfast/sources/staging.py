@@ -1,7 +1,7 @@
 """Turning the lines of staged CSV files into typed rows, or into rejects with a reason.
 
 Staged lines are a table of ``line_id`` (rising with arrival), ``target_table``, ``file_name``,
-``line_no`` and ``line_text``. Each line is judged alone, so a bad one never affects its neighbours.
+``line_no`` and ``line_text``. Each line is checked alone, so a bad one never affects the others.
 """
 
 from __future__ import annotations
@@ -20,13 +20,7 @@ from holdfast.functions.expressions import (
     one_of,
     record,
 )
-from holdfast.sources.schemas import (
-    COLUMNS,
-    MAX_LENGTHS,
-    RAW_TABLES,
-    REQUIRED_REFERENCES,
-    id_column,
-)
+from holdfast.sources.schemas import COLUMNS, MAX_LENGTHS, RAW_TABLES, REQUIRED_KEYS, id_column
 
 LINE_COLUMNS = tuple(COLUMNS["staged_lines"])
 REJECT_COLUMNS = {**COLUMNS["staged_lines"], "reason": "string", "column_name": "string"}
@@ -64,10 +58,10 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
         (f"target_table = {literal(table)}", _first_fault(table)) for table in RAW_TABLES
     )
     # In a lambda, the checks of all tables do not become one generated method too long to compile.
-    judged = f"explode(transform(array({_FIELDS}), fields -> {fault}))"
+    checked = f"explode(transform(array({_FIELDS}), fields -> {fault}))"
     return (
         _data_lines(lines, RAW_TABLES)
-        .selectExpr(*LINE_COLUMNS, f"{judged} AS fault")
+        .selectExpr(*LINE_COLUMNS, f"{checked} AS fault")
         .where("fault IS NOT NULL")
         .selectExpr(*LINE_COLUMNS, "fault.*")
     )
@@ -94,7 +88,7 @@ def _first_fault(table: str) -> str:
             faults.append((is_malformed(value, data_type), "BAD_VALUE", column))
         elif column in MAX_LENGTHS:
             faults.append((f"length({value}) > {MAX_LENGTHS[column]}", "BAD_VALUE", column))
-    for column in (id_column(table), *REQUIRED_REFERENCES.get(table, ())):
+    for column in (id_column(table), *REQUIRED_KEYS.get(table, ())):
         faults.append((f"{_field(table, column)} IS NULL", "MISSING_KEY", column))
     return first_match(
         (found, record({"reason": literal(reason), "column_name": f"string({literal(column)})"}))

@@ -146,7 +146,7 @@ def requests_for_a(spark, *requests):
     return table(spark, "action_requests", *rows)
 
 
-def test_requests_are_judged_and_logged_once(spark, warehouse, recommendations):
+def test_requests_are_decided_and_logged_once(spark, warehouse, recommendations):
     earlier = {"log_id": "earlier", "party_id": "A", "action_type": "PROACTIVE_WINBACK"}
     adopt_action_log({"action_log": table(spark, "action_log", earlier)}, warehouse)
     requests = requests_for_a(

@@ -11,7 +11,7 @@ from holdfast.sources.csv_export import header_line
 from holdfast.sources.schemas import RAW_TABLES
 from holdfast.sources.warehouse import Warehouse
 from tests.books import at_risk_couple
-from tests.support import NOW, arrow_table, keyed, table, write_tables
+from tests.support import NOW, arrow_table, keyed, read_rows, table, write_tables
 
 AS_OF = ("--as-of", NOW.isoformat())
 
@@ -74,6 +74,14 @@ def test_a_merge_and_a_stream_update_the_published_tables(spark, warehouse, tmp_
     assert holdfast("export", warehouse) == 0
 
 
+def test_logging_a_hold_keeps_the_delivered_log(spark, warehouse, hostile_data, tmp_path):
+    holds = str(tmp_path / "holds")
+    spark.sql("SELECT 'P' AS party_id, '*' AS action_type").write.parquet(holds)
+    assert holdfast("log", warehouse, "--source", holds, "--data", hostile_data) == 0
+    delivered = read_rows(hostile_data, "action_log")
+    assert warehouse.read(layout.ACTION_LOG).count() == len(delivered) + 1
+
+
 def test_failed_checks_are_reported_before_the_command_fails(warehouse, hostile_data, capsys):
     assert holdfast("validate", warehouse, "--data", hostile_data) == 1
     assert "premium_quotes.party_id" in capsys.readouterr().out
