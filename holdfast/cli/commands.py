@@ -267,6 +267,12 @@ def compact(run: Run) -> None:
     print(f"rows: {run.warehouse.compact(run.options.table).count()}")
 
 
+def queries(_: Run) -> None:
+    """List the ready-made queries."""
+    lines = (f"{name:30}{job.__doc__.splitlines()[0]}\n" for name, job in all_queries().items())
+    print("".join(lines), end="")
+
+
 def query(run: Run) -> None:
     """Run a ready-made query straight on a folder of input tables."""
     run.deliver(all_queries()[run.options.name](run.spark, run.options.data))

@@ -12,7 +12,6 @@ from holdfast.cli import commands
 from holdfast.cli.run import ChecksFailed, Run
 from holdfast.operators.metrics import MEASURES
 from holdfast.queries.listing import all_queries
-from holdfast.session import start_session
 from holdfast.sources.warehouse import MissingTable
 
 _OPTIONS = {
@@ -37,7 +36,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. Exits with 1 if its checks fail, and with 2 if it cannot start."""
     options = build_parser().parse_args(arguments)
     try:
-        options.command(Run(start_session(options.master), options))
+        options.command(Run(options))
     except (ChecksFailed, MissingTable) as problem:
         print(problem, file=sys.stderr)
         return 1 if isinstance(problem, ChecksFailed) else 2
@@ -95,6 +94,7 @@ def build_parser() -> argparse.ArgumentParser:
     metrics.add_argument("--where", default="TRUE", help="a SQL condition on either table")
     add(commands.sql, "--warehouse", "--output").add_argument("statement")
     add(commands.compact, "--warehouse").add_argument("table")
+    add(commands.queries)
     query = add(commands.query, "--output")
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("--data", required=True, help="a folder of <table>.parquet inputs")

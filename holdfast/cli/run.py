@@ -13,6 +13,7 @@ from holdfast.plans import layout
 from holdfast.plans.book import Book, HouseRules
 from holdfast.plans.enrich import enrichment_store
 from holdfast.plans.inputs import CurrentTables
+from holdfast.session import start_session
 from holdfast.sources.schemas import schema_of
 from holdfast.sources.staged_files import read_staged_files
 from holdfast.sources.warehouse import Warehouse
@@ -27,10 +28,14 @@ class ChecksFailed(Exception):
 class Run:
     """The session and the options of one command."""
 
-    def __init__(self, spark: SparkSession, options: Namespace) -> None:
-        self.spark = spark
+    def __init__(self, options: Namespace) -> None:
         self.options = options
 
+    @cached_property
+    def spark(self) -> SparkSession:
+        """The session, started when a command first needs it."""
+        return start_session(self.options.master)
+
     @cached_property
     def warehouse(self) -> Warehouse:
         """Where the command publishes."""

@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.session import is_local
+
 # A session may set this to move the number of narrow rows that are still worth broadcasting.
 BROADCAST_ROWS_SETTING = "spark.holdfast.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
@@ -20,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and context.master.partition("[")[0] != "local":
+        if not configured and not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="holdfast-"))
     return context.getCheckpointDir()

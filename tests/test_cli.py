@@ -5,10 +5,11 @@ import json
 import pytest
 
 from holdfast.cli import main
-from holdfast.cli.commands import REPORTS
+from holdfast.cli.commands import REPORTS, STREAM_INPUTS
 from holdfast.plans import layout
 from holdfast.sources.csv_export import header_line
 from holdfast.sources.schemas import RAW_TABLES
+from holdfast.sources.tables import read_table
 from holdfast.sources.warehouse import Warehouse
 from tests.books import at_risk_couple
 from tests.support import NOW, arrow_table, keyed, read_rows, table, write_tables
@@ -124,6 +125,27 @@ def test_questions_are_searched_and_answered_from_the_indexes(served, tiny_data,
     assert not served.read(layout.ANSWERS).where("size(cited_ids) > 0").isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("job", "written"),
+    [
+        ("load", layout.QUARANTINE),
+        ("enrich", layout.ENRICHED_CALLS),
+        ("block-contacts", layout.BLOCKED_PARTIES),
+        ("execute", layout.REQUEST_DECISIONS),
+    ],
+)
+def test_a_stream_works_through_the_files_that_have_arrived(
+    spark, served, tiny_data, warehouse, tmp_path, job, written
+):
+    inbox = tmp_path / "inbox"
+    read_table(spark, tiny_data, STREAM_INPUTS[job]).write.parquet(str(inbox))
+    warehouse.publish(layout.RECOMMENDATIONS, served.read(layout.RECOMMENDATIONS))
+    assert holdfast(f"stream {job}", warehouse, "--source", inbox, "--data", tiny_data, *AS_OF) == 0
+    assert not warehouse.read(written).isEmpty()
+
+
 def test_a_ready_made_query_needs_no_warehouse(spark, couple_data, capsys):
+    assert main(["queries"]) == 0
+    assert "Each known party's quotes." in capsys.readouterr().out
     assert main(["query", "quote_rollup", "--data", couple_data]) == 0
     assert "32900.00" in capsys.readouterr().out
