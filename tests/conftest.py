@@ -11,12 +11,18 @@ from holdfast.sources.warehouse import Warehouse
 from tests.books import at_risk_couple, hostile_book
 from tests.support import write_tables
 
+_MANY_TINY_JOBS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.buffer.pageSize": "2m",
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Xmn1g",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = start_session(
-        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
-    )
+    """A local session that, like a cluster, tries a failed task again."""
+    session = start_session("local[*,2]", _MANY_TINY_JOBS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

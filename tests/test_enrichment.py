@@ -4,6 +4,7 @@ import json
 from decimal import Decimal
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 
 from holdfast.operators import enrichment
@@ -111,6 +112,18 @@ def test_a_model_is_asked_once_per_call(spark, warehouse):
     assert EnrichmentRun.of(again) == EnrichmentRun(0, 0, "OK")
 
 
+def test_a_retried_task_stores_each_reply_once(spark, warehouse):
+    def model_that_fails_at_first(prompts):
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("lost")
+        return ["{}"] * len(prompts)
+
+    ids = [f"call {number}" for number in range(100)]
+    interactions, delivered = phone_calls(spark, *ids), table(spark, "model_replies")
+    stored = ask_model(interactions, delivered, warehouse, NOW, model_that_fails_at_first)
+    assert sorted(keyed(stored, "reply_id", "interaction_id").values()) == sorted(ids)
+
+
 def test_a_model_that_loses_replies_fails_the_job(spark):
     prompts = spark.range(3, numPartitions=1).selectExpr("id", "'hello' AS prompt")
     with pytest.raises(PythonException, match="1 replies came back for 3 prompts"):
