@@ -16,7 +16,7 @@ from holdfast.operators.suppression import fired_rules, rule_matches
 from holdfast.plans import layout
 from holdfast.plans.act import execute_requests
 from holdfast.plans.book import Book
-from holdfast.plans.enrich import enrich_arrivals, enrichment_store
+from holdfast.plans.enrich import enrich_arrivals, enrichment_store, replace_enrichment
 from holdfast.plans.load import split_lines
 from holdfast.plans.parallel import run_together
 from holdfast.plans.serve import (
@@ -97,9 +97,13 @@ def refresh_serving(
     def refresh(batch: DataFrame, label: str) -> None:
         book = current_book()
         arrived = warehouse.append(received, batch, label)
-        enrich_arrivals(arrived, book.tables["model_replies"], warehouse, book.as_of)
-        so_far = {"interactions": warehouse.read(received, schema_of("interactions"))}
-        book = book.over(ChainMap(so_far, book.tables))
+        so_far = warehouse.read(received, schema_of("interactions"))
+        if warehouse.exists(layout.ENRICHED_CALLS):
+            enrich_arrivals(arrived, book.tables["model_replies"], warehouse, book.as_of)
+        else:
+            # Calls that were loaded before the stream began count too.
+            replace_enrichment(so_far, book.tables["model_replies"], warehouse, book.as_of)
+        book = book.over(ChainMap({"interactions": so_far}, book.tables))
         book = book.using(enriched_calls=enrichment_store(warehouse))
         if warehouse.exists(layout.CUSTOMER_360) and warehouse.exists(layout.RECOMMENDATIONS):
             parties = broadcast_if_small(arrived.select("party_id").distinct())

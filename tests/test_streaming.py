@@ -73,6 +73,16 @@ def test_a_replayed_batch_counts_once_in_the_served_tables(book, warehouse, host
         assert_same_rows(rows_of(warehouse.read(served)), run_sql(hostile_data, statement(name)))
 
 
+def test_calls_from_before_the_stream_keep_their_signals(spark, couple_data, warehouse):
+    book = open_book(spark, couple_data)
+    warehouse.publish(layout.raw("interactions"), book.interactions)
+    visit = table(spark, "interactions", {"interaction_id": "new", "party_id": "A"})
+    arrivals = replay(visit, "interactions", batches=1)
+    jobs.refresh_serving(arrivals, lambda: book, warehouse).awaitTermination()
+    signals = keyed(warehouse.read(layout.CUSTOMER_360), "party_id", "sig_churn_language")
+    assert signals == {"A": 1, "B": 0}
+
+
 def test_no_contact_is_counted_twice(book, warehouse, hostile_data):
     arrivals = replay(book.interactions, "interactions", batches=4)
     run_with_a_stop(
