@@ -30,7 +30,13 @@ def join_skewed(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     nothing after it relies on that partitioning. A side that was aggregated by the join key, or an
     aggregate that follows, silently turns the split off. Joining on a digest of the keys as well
     gives the join a partitioning that nothing else shares.
+
+    Equal values of different types have different digests, so such keys are refused.
     """
+    for key in keys:
+        types = [side.schema[key].dataType.simpleString() for side in (left, right)]
+        if types[0] != types[1]:
+            raise TypeError(f"cast the join key {key} to one type; it is {' and '.join(types)}")
     digest = f"hash({', '.join(keys)}) AS _digest"
     joined = left.selectExpr("*", digest).join(
         right.selectExpr("*", digest), [*keys, "_digest"], how

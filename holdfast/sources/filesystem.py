@@ -34,10 +34,10 @@ class Folder:
         entries = self._files.listStatus(self._hadoop_path(self.path(relative)))
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def create(self, relative: str, text: str = "") -> None:
+    def create(self, relative: str, content: str | bytes = "") -> None:
         """Write a small new file. Fails if there is one already."""
         stream = self._files.create(self._hadoop_path(self.path(relative)), False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()

@@ -6,12 +6,15 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from holdfast.session import is_local
 
-# A session may set this to move the number of narrow rows that are still worth broadcasting.
+# A session may set these to move the number and the size of the rows that are still broadcast.
 BROADCAST_ROWS_SETTING = "spark.holdfast.broadcastRows"
+BROADCAST_BYTES_SETTING = "spark.holdfast.broadcastBytes"
 DEFAULT_BROADCAST_ROWS = 1_000_000
+DEFAULT_BROADCAST_BYTES = 64 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,11 +42,39 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store_columns(rows: DataFrame) -> DataFrame:
+    """``materialize`` as Parquet, for wide rows of which some readers need only a few columns."""
+    path = scratch_folder(rows.sparkSession, "rows")
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def broadcast_if_small(keys: DataFrame) -> DataFrame:
     """Prepare narrow rows, such as ids, for a join with a wide table that is costly to shuffle.
 
-    The rows are stored and counted. Few enough are broadcast; any more join by a shuffle.
+    The rows are stored and measured. Within both limits they are broadcast, else they are shuffled.
     """
-    limit = int(keys.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+    setting = keys.sparkSession.conf.get
+    most_rows = int(setting(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+    most_bytes = int(setting(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     keys = materialize(keys)
-    return keys.hint("broadcast" if keys.count() <= limit else "merge")
+    row_bytes = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in keys.schema)
+    rows, size = keys.selectExpr("count(*)", f"coalesce(sum({row_bytes}), 0)").first()
+    return keys.hint("broadcast" if rows <= most_rows and size <= most_bytes else "merge")
+
+
+def _bytes_of(value: str, data_type: DataType) -> str:
+    """About what a value takes in memory: a slot of eight bytes, and whatever that points to."""
+    match data_type:
+        case StringType() | BinaryType():
+            content = f"octet_length({value})"
+        case ArrayType():
+            each = _bytes_of("element", data_type.elementType)
+            content = f"aggregate({value}, 0L, (total, element) -> total + {each})"
+        case StructType():
+            content = " + ".join(_bytes_of(f"{value}.`{f.name}`", f.dataType) for f in data_type)
+        case MapType():
+            content = f"octet_length(to_json({value}))"
+        case _:
+            return "8"
+    return f"8 + coalesce({content}, 0)"

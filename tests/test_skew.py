@@ -111,3 +111,17 @@ def test_only_counted_rows_under_the_limit_are_broadcast(spark, rows):
         for count, broadcast in ((10, True), (11, False)):
             joined = rows.join(scratch.broadcast_if_small(spark.range(count)), "id", "left_semi")
             assert ("BroadcastHashJoin" in final_plan(joined)) == broadcast
+
+
+def test_few_rows_with_many_bytes_are_not_broadcast(spark, rows):
+    with settings(spark, {scratch.BROADCAST_BYTES_SETTING: "1000"}):
+        for length, broadcast in ((2, True), (16, False)):
+            wide = spark.range(10).selectExpr("id", f"struct(array_repeat(0.5D, {length}) AS v) AS s")
+            joined = rows.join(scratch.broadcast_if_small(wide), "id")
+            assert ("BroadcastHashJoin" in final_plan(joined)) == broadcast
+
+
+def test_keys_of_different_types_are_refused_rather_than_left_unmatched(spark):
+    narrow = spark.range(5).selectExpr("CAST(id AS int)")
+    with pytest.raises(TypeError, match="int and bigint"):
+        skew.join_skewed(narrow, spark.range(5), ["id"], "inner")
