@@ -41,7 +41,8 @@ def documents(spark, texts, partitions=3, **columns):
     """A table of texts numbered from 0, or of ``(doc_id, text)`` pairs."""
     rows = [text if isinstance(text, tuple) else (n, text) for n, text in enumerate(texts)]
     ids = pa.array([doc_id for doc_id, _ in rows], pa.int64())
-    table = pa.table({"doc_id": ids, "text": pa.array([t for _, t in rows], pa.string()), **columns})
+    texts = pa.array([text for _, text in rows], pa.string())
+    table = pa.table({"doc_id": ids, "text": texts, **columns})
     return spark.createDataFrame(table).repartition(partitions)
 
 

@@ -41,7 +41,8 @@ ORDERS = {
     '{"count": 10, "other": 1}': ["$: additionalProperties", "$.count: exclusiveMaximum"],
     '{"count": 1, "code": "abcd"}': ["$.code: maxLength", "$.code: pattern"],
     '{"count": 1, "unit": "1"}': ["$.unit: enum"],
-    '{"count": 1, "grid": [[0], 1, []]}': ["$.grid: maxItems", "$.grid[][]: type", "$.grid[]: type"],
+    '{"count": 1, "grid": [[], [], []]}': ["$.grid: maxItems"],
+    '{"count": 1, "grid": [[0], 1]}': ["$.grid[][]: type", "$.grid[]: type"],
     """{"count": 1, "o'dd.key": {"a": 1, "b": "x"}}""": ["$.o'dd.key.*: type"],
 }
 
@@ -111,7 +112,8 @@ def test_calls_follow_all_that_they_need_in_random_graphs(spark):
     for conv_id, events in linked(spark, *rows).items():
         done = set()
         for asked, answered in zip(events[::2], events[1::2], strict=True):
-            assert (asked.kind, answered.kind, answered.call_id) == ("call", "result", asked.call_id)
+            assert (asked.kind, answered.kind) == ("call", "result")
+            assert answered.call_id == asked.call_id
             assert set(needs.pop((conv_id, asked.call_id))) <= done and not asked.problems
             done.add(asked.call_id)
     assert not needs
@@ -125,7 +127,8 @@ def test_every_fault_is_named_and_nothing_is_dropped(spark):
         calling(1, 2, call("later", "d")),
         calling(2, 0, ("a", "weather", "{oops"), ("b", "weather", None), (None, None, "1")),
         *(result(2, 1, call_id) for call_id in ("a", "b", "c")),
-        *(row for turn in (0, 2) for row in (calling(3, turn, call("a")), result(3, turn + 1, "a"))),
+        *(calling(3, turn, call("a")) for turn in (0, 2)),
+        *(result(3, turn, "a") for turn in (1, 3)),
     )
     problems = {k: [(e.call_id, *e.problems) for e in events] for k, events in found.items()}
     assert problems[1] == [

@@ -48,7 +48,7 @@ def test_the_filter_loses_no_occurrence(monkeypatch, tolerance, alphabet, hits_a
 
     passages = [noise(tolerance.shortest_item, tolerance.passage_chars) for _ in range(5)]
     texts = [
-        noise(0, 20 * (n % 2)) + edited(draw, passages[n % 5], n % 9, alphabet) + noise(0, n % 3 * 9)
+        noise(0, n % 2 * 20) + edited(draw, passages[n % 5], n % 9, alphabet) + noise(0, n % 3 * 9)
         for n in range(60)
     ]
     distances = {
@@ -58,7 +58,8 @@ def test_the_filter_loses_no_occurrence(monkeypatch, tolerance, alphabet, hits_a
     }
     budgets = [int(len(passage) * tolerance.error_rate + 1e-9) for passage in passages]
     found = PassageIndex(passages, tolerance).search(texts)
-    assert {o[:2]: o.edits for o in found} == {k: d for k, d in distances.items() if d <= budgets[k[1]]}
+    expected = {pair: edits for pair, edits in distances.items() if edits <= budgets[pair[1]]}
+    assert {occurrence[:2]: occurrence.edits for occurrence in found} == expected
     assert 20 < len(found)
     for text, passage, edits, start, end in found:
         assert fewest_edits(passages[passage], texts[text][start:end]) == edits
@@ -87,14 +88,17 @@ def test_reformatted_mistyped_and_partial_quotations_are_caught(spark):
 def test_a_benchmark_in_several_blocks_gives_the_same_matches(spark):
     items = benchmark(spark, *((n, prose(f"item {n}", 25)) for n in range(10)))
     table = documents(spark, [f"{prose(n)} {prose(f'item {n % 20}', 25)}" for n in range(40)])
-    whole, blocked = benchmark_matches(table, items), benchmark_matches(table, items, Tolerance(), 25)
-    assert pairs(whole, "doc_id", "item_id") == in_order((n, n % 20) for n in range(40) if n % 20 < 10)
+    whole = benchmark_matches(table, items)
+    blocked = benchmark_matches(table, items, passages_per_block=25)
+    quoting = [(number, number % 20) for number in range(40) if number % 20 < 10]
+    assert pairs(whole, "doc_id", "item_id") == in_order(quoting)
     assert pairs(blocked, *blocked.columns) == pairs(whole, *whole.columns)
 
 
 def test_odd_rows_and_items_are_judged_by_their_own_texts(spark):
     ending, other = LONG_TEXT[-150:], prose("another of that id")[200:400]
-    items = benchmark(spark, (1, ending), (1, ending), (None, other), (2, None), (3, ""), (4, "the"))
+    too_short = [(2, None), (3, ""), (4, "the")]
+    items = benchmark(spark, (1, ending), (1, ending), (None, other), *too_short)
     odd, quoting = odd_documents(spark), (ODD_ROWS[3], ODD_ROWS[7])
     expected = in_order((row[0], int(row in quoting)) for row in ODD_ROWS)
     assert pairs(contamination_report(odd, items), "doc_id", "n_items") == expected

@@ -67,7 +67,8 @@ def sample(tiny_data):
 
 def test_the_token_reports_match_the_tokenizer(spark, tiny_data, sample):
     ids = {doc_id: library_ids(text) for doc_id, text in sample.items()}
-    written = keyed(queries.token_file_contents(spark, tiny_data), "doc_id", "n_tokens", "ids_crc32")
+    contents = queries.token_file_contents(spark, tiny_data)
+    written = keyed(contents, "doc_id", "n_tokens", "ids_crc32")
     assert written == {doc_id: (len(own) + 1, crc_of([*own, 2])) for doc_id, own in ids.items()}
     pieces = queries.packed_pieces(spark, tiny_data).collect()
     assert sum(piece.length for piece in pieces) == sum(len(own) + 1 for own in ids.values())

@@ -96,4 +96,5 @@ def test_odd_rows_are_left_to_the_base_rules_when_too_few_for_a_reference(spark)
 
 def test_an_empty_table_without_a_language_column_has_no_rows(spark):
     empty = documents(spark, [])
-    assert quality.assess_quality(empty).collect() == quality.drop_low_quality(empty).collect() == []
+    assert quality.assess_quality(empty).collect() == []
+    assert quality.drop_low_quality(empty).collect() == []

@@ -30,7 +30,8 @@ FRAGMENTS = [
 
 
 def spelled(number, alphabet, width):
-    return "".join(alphabet[number // len(alphabet) ** p % len(alphabet)] for p in range(width))[::-1]
+    base = len(alphabet)
+    return "".join(alphabet[number // base**power % base] for power in reversed(range(width)))
 
 
 def with_crc(prefix):

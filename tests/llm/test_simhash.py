@@ -80,8 +80,9 @@ def test_one_document_stays_of_each_group_of_copies_and_near_copies(spark):
     texts = [prose(n) for n in range(40)] + [prose(3).upper()] * 50
     texts += [f"{original} {prose(n, n % 9)}" for n in range(60)]
     prints = [simhash.fingerprint(text) for text in texts]
-    linked = itertools.combinations(range(len(texts)), 2)
-    expected = roots(range(len(texts)), (p for p in linked if distance(*map(prints.__getitem__, p)) < 4))
+    every_pair = itertools.combinations(range(len(texts)), 2)
+    linked = [(a, b) for a, b in every_pair if distance(prints[a], prints[b]) <= 3]
+    expected = roots(range(len(texts)), linked)
     assert 40 < len(set(expected.values())) < 70
     with settings(spark, AS_IF_LARGE):
         groups = simhash.near_duplicate_groups(documents(spark, texts))

@@ -14,7 +14,15 @@ from holdfast.llm.tasks import map_partitions
 from holdfast.llm.token_files import TokenFileReader, read_token_files, write_token_files
 from holdfast.llm.tokens import tokenizer_file
 from tests import support
-from tests.llm.corpus import ODD_ROWS, documents, ids_in, in_order, library_ids, odd_documents, prose
+from tests.llm.corpus import (
+    ODD_ROWS,
+    documents,
+    ids_in,
+    in_order,
+    library_ids,
+    odd_documents,
+    prose,
+)
 
 an_id = st.sampled_from([0, 1, 2**15 - 2, 2**15 - 1, 2**15, 2**32 - 1]) | st.integers(0, 2**32 - 1)
 a_run = st.tuples(an_id | st.integers(0, 300), st.sampled_from([1, 1, 1, 7, 130, 250]))
