@@ -3,25 +3,32 @@
 from __future__ import annotations
 
 from holdfast.cli.run import ChecksFailed, Run
-from holdfast.operators import action_reports, call_insights, portfolio, recommendations
-from holdfast.operators.guardrails import guardrail_report
+from holdfast.operators import (
+    action_history,
+    action_reports,
+    call_insights,
+    portfolio,
+    recommendations,
+)
 from holdfast.operators.households import retention_worklist
 from holdfast.operators.metrics import MEASURES, metric_query
 from holdfast.operators.timeline import recent_timeline
 from holdfast.operators.validation import validate_keys
-from holdfast.plans import act, layout, learn, serve
+from holdfast.plans import act, layout, learn
+from holdfast.plans import embed as embedding
 from holdfast.plans import enrich as enrichment
 from holdfast.plans import index as indexes
+from holdfast.plans import serve as serving
 from holdfast.plans.curate import curated_report, publish_curated
 from holdfast.plans.layout import BUNDLE_GAPS, CUSTOMER_360, ENRICHED_CALLS, RECOMMENDATIONS
 from holdfast.plans.load import export_raw, load_raw
 from holdfast.plans.merge import merge_extract, merge_report, refresh_after_merge, staged_extract
 from holdfast.plans.nightly import run_nightly
+from holdfast.plans.pages import customer_pages, publish_pages
 from holdfast.plans.rebuild import rebuild_warehouse
 from holdfast.plans.views import register_views
 from holdfast.queries.listing import all_queries
 from holdfast.search import answers
-from holdfast.search.semantic import call_vectors
 from holdfast.sources.schemas import RAW_TABLES
 from holdfast.streaming import jobs
 from holdfast.streaming.feeds import arriving
@@ -39,6 +46,7 @@ TRAINERS = {
     "churn-weights": (learn.learn_churn_weights, learn.predict_cancellations),
     "churn-language": (learn.learn_churn_language, learn.predict_churn_language),
     "sentiment": (learn.learn_sentiment, learn.predict_sentiment),
+    "embeddings": (embedding.learn_embedder, embedding.predict_embeddings),
 }
 
 STREAM_INPUTS = {
@@ -75,9 +83,18 @@ REPORTS = {
         (action_reports.customer_actions, RECOMMENDATIONS, CUSTOMER_360),
         (call_insights.enrichment_qa, ENRICHED_CALLS),
         (call_insights.intent_distribution, ENRICHED_CALLS),
+        (call_insights.sentiment_trajectory, layout.CALL_SENTIMENT),
         (call_insights.competitor_exposure, ENRICHED_CALLS, CUSTOMER_360),
     )
 }
+# The reports that rank customers against each other, and so must see all of them.
+RANKINGS = ("retention_worklist", "top_expected_loss", "high_risk_renewals")
+
+# Each review of the action log, and the input table that it holds the log against.
+AUDITS = {
+    "conduct": (action_history.action_log_audit, "interactions"),
+    "outcomes": (action_history.action_outcome_report, "policies"),
+}
 
 
 def rebuild(run: Run) -> None:
@@ -100,7 +117,7 @@ def load(run: Run) -> None:
 
 
 def merge(run: Run) -> None:
-    """Merge a staged extract into the raw tables, and recompute the customers that it affects."""
+    """Merge a staged extract into the raw tables, and refresh all that is published on them."""
     extract = staged_extract(run.staged_lines())
     before = {table: run.tables[table] for table in RAW_TABLES}
     after = merge_extract(before, extract, run.warehouse)
@@ -141,32 +158,54 @@ def enrich(run: Run) -> None:
 
 
 def customers(run: Run) -> None:
-    """Publish the customer table, the timeline and the household bundle gaps."""
-    tables = ("customer_360", "timeline", "bundle_gaps")
-    book = serve.publish_serving(run.book(), run.warehouse, *tables)
+    """Publish the customer table, the timeline, the call sentiment and the bundle gaps."""
+    tables = ("customer_360", "timeline", "call_sentiment", "bundle_gaps")
+    book = serving.publish_serving(run.book(), run.warehouse, *tables)
     run.deliver(portfolio.portfolio_stats(book.customer_360))
 
 
 def recommend(run: Run) -> None:
     """Publish the customer table, the suppressions and the ranked recommendations."""
-    book = serve.publish_serving(run.book(), run.warehouse, "customer_360", "suppressions")
-    book = serve.publish_recommendations(book, run.warehouse)
+    book = serving.publish_serving(run.book(), run.warehouse, "customer_360", "suppressions")
+    book = serving.publish_recommendations(book, run.warehouse)
     run.deliver(action_reports.action_counts(book.recommendations))
 
 
+def serve(run: Run) -> None:
+    """Publish customers, timeline, bundle gaps, suppressions and actions; report the guardrails."""
+    book = serving.publish_layer(run.book(), run.warehouse)
+    run.deliver(serving.publish_guardrails(book, run.warehouse))
+
+
+def pages(run: Run) -> None:
+    """Publish the tables behind the customers' pages, laid out for one-customer reads."""
+    publish_pages(run.book(), run.warehouse)
+
+
+def page(run: Run) -> None:
+    """Show the whole page of some parties, or of those in a Parquet table."""
+    run.deliver(customer_pages(run.warehouse, run.parties()))
+
+
 def guardrails(run: Run) -> None:
-    """Report the guardrails on the published recommendations."""
-    published = run.warehouse.read(RECOMMENDATIONS)
-    run.deliver(guardrail_report(published, run.tables["claims"], run.tables["billing"]))
+    """Publish and show the guardrails' report on the published recommendations."""
+    run.deliver(serving.publish_guardrails(run.book(), run.warehouse))
+
+
+def audit(run: Run) -> None:
+    """Review the action log for broken conduct rules, or for outcomes and cancellations."""
+    review, table = AUDITS[run.options.subject]
+    run.deliver(review(run.tables["action_log"], run.tables[table]))
 
 
 def execute(run: Run) -> None:
-    """Execute the action requests against the published recommendations, and queue alerts."""
+    """Execute the action requests, queue alerts, and put the executed actions under cooldown."""
     published = run.warehouse.read(RECOMMENDATIONS)
     act.adopt_action_log(run.tables, run.warehouse)
     requests = run.tables["action_requests"]
     decisions = act.execute_requests(requests, published, run.warehouse, run.now())
     act.queue_alerts(decisions, published, run.warehouse)
+    act.refresh_after_execution(run.book(), decisions, run.warehouse)
     run.deliver(decisions.groupBy("success", "error").count())
 
 
@@ -177,11 +216,16 @@ def log(run: Run) -> None:
     print(f"actions logged: {added.count()}")
 
 
+def embed(run: Run) -> None:
+    """Give each call without a vector one, from an embedding model or else the trained one."""
+    store = embedding.backfill_vectors(run.book(), run.warehouse, run.options.embedder)
+    run.deliver(store.groupBy("model").count())
+
+
 def index(run: Run) -> None:
     """Add new summaries to the full-text index, and rebuild the vector index."""
-    interactions, replies = run.tables["interactions"], run.tables["model_replies"]
-    indexes.refresh_term_index(interactions, run.warehouse)
-    indexes.build_vector_index(call_vectors(interactions, replies), run.warehouse)
+    indexes.refresh_term_index(run.tables["interactions"], run.warehouse)
+    indexes.build_vector_index(embedding.searchable_calls(run.book(), run.warehouse), run.warehouse)
 
 
 def search(run: Run) -> None:
@@ -238,9 +282,12 @@ def stream(run: Run) -> None:
 
 
 def report(run: Run) -> None:
-    """Run a report on the published tables, or on some parties' rows of them."""
+    """Run a report on the published tables, or for some parties. Ranks stay those of the book."""
     compute, tables = REPORTS[run.options.name]
-    run.deliver(compute(*map(run.published, tables)))
+    if run.options.name in RANKINGS:
+        run.deliver(run.of_parties(compute(*map(run.warehouse.read, tables))))
+    else:
+        run.deliver(compute(*map(run.published, tables)))
 
 
 def show(run: Run) -> None:
@@ -263,8 +310,13 @@ def sql(run: Run) -> None:
 
 
 def compact(run: Run) -> None:
-    """Fold the appends of a published table into one snapshot."""
-    print(f"rows: {run.warehouse.compact(run.options.table).count()}")
+    """Fold the appends and replacements of a published table into one snapshot."""
+    print(f"rows: {run.warehouse.compact(run.options.table, run.options.buckets).count()}")
+
+
+def superseded(run: Run) -> None:
+    """List the folders of a published table that no new reader needs, and that may be removed."""
+    print("".join(f"{path}\n" for path in run.warehouse.superseded(run.options.table)), end="")
 
 
 def queries(_: Run) -> None:

@@ -24,6 +24,7 @@ _OPTIONS = {
     "--moratoriums": {"help": "a Parquet table of state, start_date and end_date"},
     "--exact-age": {"action": "store_true", "help": "count age in completed years"},
     "--model": {"type": pkgutil.resolve_name, "help": "a language model, as module:function"},
+    "--embedder": {"type": pkgutil.resolve_name, "help": "an embedding model, as module:function"},
     "--every": {"help": "keep running at this interval, such as '20 minutes'"},
     "--output": {"help": "write all result rows to this new Parquet folder"},
 }
@@ -63,7 +64,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(commands.rebuild, *_FILES, *_BOOK, *_RULES)
     add(commands.nightly, *_BOOK, *_RULES)
     add(commands.load, *_FILES, "--warehouse")
-    add(commands.merge, *_FILES, *_BOOK, "--exact-age")
+    add(commands.merge, *_FILES, *_BOOK, *_RULES)
     add(commands.validate, "--warehouse", "--data")
     add(commands.export, "--warehouse", "--data")
     add(commands.curate, *_BOOK, "--exact-age")
@@ -71,9 +72,19 @@ def build_parser() -> argparse.ArgumentParser:
     add(commands.enrich, *_BOOK)
     add(commands.customers, *_BOOK, "--exact-age")
     add(commands.recommend, *_BOOK, *_RULES)
+    add(commands.serve, *_BOOK, *_RULES)
+    add(commands.pages, *_BOOK, *_RULES)
+    page = add(commands.page, "--warehouse", "--output")
+    wanted = page.add_mutually_exclusive_group(required=True)
+    wanted.add_argument("--party", **_OPTIONS["--party"])
+    wanted.add_argument("--parties", help="a Parquet table with a party_id column")
     add(commands.guardrails, "--warehouse", "--data")
-    add(commands.execute, *_BOOK)
+    add(commands.audit, "--warehouse", "--data", "--output").add_argument(
+        "subject", choices=commands.AUDITS
+    )
+    add(commands.execute, *_BOOK, *_RULES)
     add(commands.log, "--source", *_BOOK)
+    add(commands.embed, "--warehouse", "--data", "--embedder")
     add(commands.index, "--warehouse", "--data")
     add(commands.search, "--warehouse", "--data", "--output").add_argument(
         "method", choices=commands.SEARCH_METHODS
@@ -93,7 +104,10 @@ def build_parser() -> argparse.ArgumentParser:
     metrics.add_argument("--measure", nargs="+", choices=MEASURES, help="default: all")
     metrics.add_argument("--where", default="TRUE", help="a SQL condition on either table")
     add(commands.sql, "--warehouse", "--output").add_argument("statement")
-    add(commands.compact, "--warehouse").add_argument("table")
+    compact = add(commands.compact, "--warehouse")
+    compact.add_argument("table")
+    compact.add_argument("--buckets", type=int, help="lay it out by party in so many folders")
+    add(commands.superseded, "--warehouse").add_argument("table")
     add(commands.queries)
     query = add(commands.query, "--output")
     query.add_argument("name", choices=all_queries(), metavar="NAME")

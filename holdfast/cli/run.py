@@ -16,7 +16,8 @@ from holdfast.plans.inputs import CurrentTables
 from holdfast.session import start_session
 from holdfast.sources.schemas import schema_of
 from holdfast.sources.staged_files import read_staged_files
-from holdfast.sources.warehouse import Warehouse
+from holdfast.sources.tables import small_table
+from holdfast.sources.warehouse import Warehouse, party_slots
 
 _ROWS_SHOWN = 50
 
@@ -70,10 +71,21 @@ class Run:
         """The lines of the CSV files in the source folder."""
         return read_staged_files(self.spark, self.options.source, self.options.multiline)
 
+    def parties(self) -> DataFrame:
+        """The parties that were asked for, one by one or as a Parquet table."""
+        if not self.options.party:
+            return self.spark.read.parquet(self.options.parties)
+        rows = [{"party_id": party} for party in self.options.party]
+        return small_table(self.spark, rows, {"party_id": "string"})
+
+    def of_parties(self, rows: DataFrame) -> DataFrame:
+        """The rows of the parties that were asked for, or all if none were."""
+        return rows.where(one_of("party_id", self.options.party)) if self.options.party else rows
+
     def published(self, table: str) -> DataFrame:
-        """A published table, narrowed to the parties that were asked for, if any."""
-        rows, parties = self.warehouse.read(table), self.options.party
-        return rows.where(one_of("party_id", parties)) if parties else rows
+        """A published table, narrowed to the parties that were asked for and to their buckets."""
+        slots = party_slots(self.parties()) if self.options.party else None
+        return self.of_parties(self.warehouse.read(table, slots=slots))
 
     def deliver(self, rows: DataFrame) -> None:
         """Write a result to the output folder, or print its first rows if none was given."""

@@ -8,6 +8,7 @@ LINES_OF_BUSINESS = ("AUTO", "HOME", "UMBRELLA", "RENTERS")
 CHANNELS = ("PHONE", "EMAIL", "CHAT", "WEB", "AGENT_NOTE")
 
 POLICY_IN_FORCE = "status IN ('ACTIVE', 'PENDING_RENEWAL')"
+PENDING_RENEWAL = "status = 'PENDING_RENEWAL'"
 
 CLAIM_OPEN = "claim_status IN ('OPEN', 'REOPENED')"
 CLAIM_DENIED = "claim_status = 'DENIED'"

@@ -18,7 +18,12 @@ from pyspark.sql import DataFrame
 from holdfast.functions.clock import time_within
 from holdfast.functions.expressions import first_label, literal
 from holdfast.functions.text import WORD
-from holdfast.operators.enrichment import first_replies, parse_replies, transcribed_calls
+from holdfast.operators.enrichment import (
+    first_replies,
+    model_made,
+    parse_replies,
+    transcribed_calls,
+)
 
 HELD_OUT_DAYS = 30
 _BUCKETS = 2**15
@@ -29,7 +34,7 @@ def churn_language_examples(
 ) -> DataFrame:
     """Every transcribed call, labelled with the language model's verdict where it gave one."""
     calls = _once_each(transcribed_calls(interactions))
-    verdicts = first_replies(parse_replies(model_replies), "ai_churn_signal")
+    verdicts = first_replies(parse_replies(model_made(model_replies)), "ai_churn_signal")
     return _split(calls.join(verdicts, "interaction_id", "left"), "ai_churn_signal", as_of)
 
 

@@ -1,7 +1,8 @@
 """Reports on the recommendations.
 
 They count rows. An action has one row per piece of evidence, times one per block if it is
-suppressed; ``recommended_actions`` and ``suppressed_actions`` show each action once.
+suppressed; ``recommended_actions`` and ``suppressed_actions`` show each action once. The reports
+also take rows that stand for several ``copies``, and weigh them accordingly.
 """
 
 from __future__ import annotations
@@ -10,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.codes import RECOMMENDED, SUPPRESSED
-from holdfast.functions.expressions import exact_mean, named, rounded
+from holdfast.functions.expressions import named, rounded
+from holdfast.operators.recommendations import with_copies
 from holdfast.operators.skew import join_skewed
 
 
@@ -33,28 +35,32 @@ def rule_value_forgone(recommendations: DataFrame) -> DataFrame:
 def action_counts(recommendations: DataFrame) -> DataFrame:
     """Rows per action and status, in alphabetical order."""
     keys = ("action_name", "status")
-    return recommendations.groupBy(*keys).agg(*named({"action_rows": "count(*)"})).orderBy(*keys)
+    counted = with_copies(recommendations).groupBy(*keys)
+    return counted.agg(*named({"action_rows": "sum(copies)"})).orderBy(*keys)
 
 
 def action_value_split(recommendations: DataFrame) -> DataFrame:
     """One row: the customers with any action, and the value recommended and suppressed."""
-    return recommendations.selectExpr(
+    return with_copies(recommendations).selectExpr(
         "count(DISTINCT party_id) AS customers_with_actions",
-        f"coalesce(sum(IF({RECOMMENDED}, expected_value, NULL)), 0) AS recommended_ev",
-        f"coalesce(sum(IF({SUPPRESSED}, expected_value, NULL)), 0) AS suppressed_ev",
+        f"coalesce({_total_value(RECOMMENDED)}, 0) AS recommended_ev",
+        f"coalesce({_total_value(SUPPRESSED)}, 0) AS suppressed_ev",
     )
 
 
 def suppression_audit(recommendations: DataFrame) -> DataFrame:
     """Per rule: the actions and customers it blocked, their mean risk and the value given up."""
+    scored = "sum(copies) FILTER (WHERE propensity IS NOT NULL)"
+    mean_risk = f"try_divide(CAST(sum(copies * propensity) AS decimal(18,4)), {scored})"
     measures = {
-        "actions_blocked": "count(*)",
+        "actions_blocked": "sum(copies)",
         "customers_affected": "count(DISTINCT party_id)",
-        "expected_value_forgone": "sum(expected_value)",
-        "avg_churn_risk_blocked": rounded(exact_mean("propensity"), 5, 4),
+        "expected_value_forgone": _total_value(),
+        "avg_churn_risk_blocked": rounded(mean_risk, 5, 4),
     }
     return (
-        recommendations.where(SUPPRESSED)
+        with_copies(recommendations)
+        .where(SUPPRESSED)
         .groupBy("suppression_rule_id", "suppression_rule_name")
         .agg(*named(measures))
         .orderBy(F.desc_nulls_last("expected_value_forgone"), "suppression_rule_id")
@@ -69,9 +75,14 @@ def customer_actions(recommendations: DataFrame, customers: DataFrame) -> DataFr
     return joined.selectExpr("party_id", "rank_for_customer", *who, *what)
 
 
+def _total_value(among: str = "TRUE") -> str:
+    return f"CAST(sum(IF({among}, int(copies) * expected_value, NULL)) AS decimal(32,2))"
+
+
 def _value_by(recommendations: DataFrame, *keys: str) -> DataFrame:
     return (
-        recommendations.groupBy(*keys)
-        .agg(*named({"action_rows": "count(*)", "total_ev": "sum(expected_value)"}))
+        with_copies(recommendations)
+        .groupBy(*keys)
+        .agg(*named({"action_rows": "sum(copies)", "total_ev": _total_value()}))
         .orderBy(F.desc_nulls_last("total_ev"), *keys)
     )

@@ -15,6 +15,16 @@ from holdfast.operators.skew import carry_forward, join_skewed, number_all, numb
 
 CALLBACK_DUE_HOURS = 24
 
+_TRAJECTORY_COLUMNS = (
+    "interaction_id",
+    "interaction_date",
+    "ai_sentiment_score",
+    "ai_sentiment_label",
+    "ai_summary",
+    "ai_key_quote",
+    "ai_competitor_mentioned",
+)
+
 
 def enrichment_qa(enriched_calls: DataFrame) -> DataFrame:
     """One row: how many replies parsed, and how often each signal was found."""
@@ -39,24 +49,27 @@ def intent_distribution(enriched_calls: DataFrame) -> DataFrame:
     return number_all(intents, [F.desc("calls"), F.asc_nulls_last("intent")], "intent_rank")
 
 
+def with_call_dates(enriched_calls: DataFrame, interactions: DataFrame) -> DataFrame:
+    """Add each enriched call's ``interaction_date``, without reading any transcript."""
+    call = ["interaction_id", "party_id"]
+    dates = interactions.where(PHONE_CALL).groupBy(*call)
+    return enriched_calls.join(dates.agg(F.max("interaction_date").alias("interaction_date")), call)
+
+
+def parsed_calls(dated_calls: DataFrame) -> DataFrame:
+    """The calls whose reply could be read, with just what their trajectory shows."""
+    parsed = dated_calls.where("parse_success")
+    return parsed.select("party_id", "parse_success", *_TRAJECTORY_COLUMNS)
+
+
 def sentiment_trajectory(dated_calls: DataFrame) -> DataFrame:
     """Each party's parsed calls numbered in time order, with the model's reading of each.
 
-    ``dated_calls`` are enriched calls with their ``interaction_date``.
+    ``dated_calls`` are enriched calls with their ``interaction_date``, or ``parsed_calls`` of them.
     """
-    columns = (
-        "interaction_id",
-        "interaction_date",
-        "ai_sentiment_score",
-        "ai_sentiment_label",
-        "ai_summary",
-        "ai_key_quote",
-        "ai_competitor_mentioned",
-    )
-    calls = dated_calls.where("parse_success").select("party_id", *columns)
     order = [F.asc_nulls_last("interaction_date"), "interaction_id"]
-    numbered = number_within(calls, ["party_id"], order, "call_no")
-    return numbered.select("party_id", "call_no", *columns)
+    numbered = number_within(parsed_calls(dated_calls), ["party_id"], order, "call_no")
+    return numbered.select("party_id", "call_no", *_TRAJECTORY_COLUMNS)
 
 
 def callback_follow_up(

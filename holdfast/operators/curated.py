@@ -11,7 +11,13 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 
 from holdfast.functions.clock import days_since, days_until
-from holdfast.functions.codes import BILL_DISTRESSED, CLAIM_OPEN, RISK_PAGE, WEB_VISIT
+from holdfast.functions.codes import (
+    BILL_DISTRESSED,
+    CLAIM_OPEN,
+    PENDING_RENEWAL,
+    RISK_PAGE,
+    WEB_VISIT,
+)
 from holdfast.functions.expressions import aliased, holds, literal, named, rounded
 from holdfast.operators.skew import join_skewed
 from holdfast.sources.schemas import COLUMNS
@@ -46,15 +52,23 @@ def curate_customers(
     )
 
 
-def curate_policies(policies: DataFrame, quotes: DataFrame, as_of: datetime) -> DataFrame:
-    """Policies with their days to renewal, and whether the holder has a far cheaper quote."""
+def curate_renewals(policies: DataFrame, quotes: DataFrame) -> DataFrame:
+    """The policies pending renewal, and whether the holder has a far cheaper quote on the line."""
     keys = ["party_id", "line_of_business"]
     cheapest = quotes.groupBy(*keys).agg(*named({"cheapest_quote": "min(quoted_premium)"}))
     undercut = holds(f"cheapest_quote < {literal(RATE_SHOCK_RATIO)} * premium_amount")
-    return join_skewed(policies, cheapest, keys, "left").selectExpr(
+    return join_skewed(policies.where(PENDING_RENEWAL), cheapest, keys, "left").selectExpr(
+        *policies.columns, f"{undercut} AS rate_shock_flag"
+    )
+
+
+def curate_policies(policies: DataFrame, renewals: DataFrame, as_of: datetime) -> DataFrame:
+    """All policies with their days to renewal. Only those of ``curate_renewals`` can be shocked."""
+    others = policies.where(f"NOT {holds(PENDING_RENEWAL)}")
+    return renewals.unionByName(others.selectExpr("*", "FALSE AS rate_shock_flag")).selectExpr(
         *policies.columns,
         f"{days_until('expiration_date', as_of)} AS days_to_renewal",
-        f"status <=> 'PENDING_RENEWAL' AND {undercut} AS rate_shock_flag",
+        "rate_shock_flag",
     )
 
 

@@ -57,6 +57,9 @@ ENRICHED_COLUMNS = {
 
 NAMES_COMPETITOR = "ai_competitor_mentioned <> ''"
 
+# The id of every reply that word lists made. As the last of all ids, it yields to any other reply.
+STAND_IN_REPLY_ID = 2**63 - 1
+
 _INSTRUCTIONS = "\n".join(
     [
         "Read this call between an insurer and its customer.",
@@ -81,6 +84,11 @@ def distinct_calls(interactions: DataFrame, *columns: str) -> DataFrame:
     return transcribed_calls(interactions).select("interaction_id", "party_id", *columns).distinct()
 
 
+def model_made(model_replies: DataFrame) -> DataFrame:
+    """The replies that came from a language model and not from the word lists."""
+    return model_replies.where(f"reply_id <> {STAND_IN_REPLY_ID}")
+
+
 def first_replies(model_replies: DataFrame, *columns: str) -> DataFrame:
     """Some columns of the reply that counts for each call: the earliest, even if it is broken."""
     earliest = {column: f"min_by({column}, reply_id)" for column in columns}

@@ -57,7 +57,7 @@ def decide_requests(
     error = first_label(
         {
             "NOT_FOUND": "status IS NULL",
-            "SUPPRESSED": SUPPRESSED,
+            "SUPPRESSED": f"{SUPPRESSED} AND logged IS DISTINCT FROM {own_id}",
             "DUPLICATE": f"{own_id} <> coalesce(logged, {_log_id('first_request')})",
         }
     )

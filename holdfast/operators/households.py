@@ -14,6 +14,19 @@ from holdfast.sources.scratch import materialize
 
 RENEWAL_HORIZON_DAYS = 45
 
+# All that the worklist and its bundle gaps read of the customer table.
+WORKLIST_INPUTS = (
+    "party_id",
+    "household_id",
+    "first_name",
+    "last_name",
+    "lobs_held",
+    "total_premium",
+    "nearest_renewal_days",
+    "churn_risk_score",
+    "churn_reason_codes",
+)
+
 # The lines a household may lack, best opportunity first.
 BUNDLE_GAPS = {
     "HOME": "has_auto = 1 AND has_home = 0",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from holdfast.operators.rows import replace_rows, rows_with
-from holdfast.sources.schemas import CHILD_TABLES, RAW_TABLES
+from holdfast.sources.schemas import CHILD_TABLES
 from holdfast.sources.scratch import broadcast_if_small
 from holdfast.sources.tables import Tables
 
@@ -31,12 +31,9 @@ class Extract:
         """The keys whose rows the merge takes out of a table."""
         return self._households if table == "households" else self._parties
 
-    def merged_into(self, current: Tables) -> dict[str, DataFrame]:
-        """The seven raw tables after the merge. Merging again changes nothing."""
-        return {
-            table: replace_rows(current[table], self.replaced_keys(table), self.new_rows(table))
-            for table in RAW_TABLES
-        }
+    def merged_into(self, current: Tables, table: str) -> DataFrame:
+        """A raw table after the merge. Merging again changes nothing."""
+        return replace_rows(current[table], self.replaced_keys(table), self.new_rows(table))
 
     def affected_parties(self, merged_parties: DataFrame) -> DataFrame:
         """The ids of the extract's parties and of everyone who lives in one of its households."""

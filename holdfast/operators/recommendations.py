@@ -83,15 +83,41 @@ def score_candidates(candidates: DataFrame, catalog: Sequence[Action] = CATALOG)
     )
 
 
-def flag_suppressed(actions: DataFrame, suppressions: DataFrame) -> DataFrame:
-    """Mark each action recommended, or repeat it as suppressed once for each block on it.
+def count_blocks(actions: DataFrame, suppressions: DataFrame) -> DataFrame:
+    """Mark each action recommended, or repeat it as suppressed once for each distinct block on it.
 
-    Blocked actions stay visible so that an audit can show what each rule cost.
+    A row stands for as many ``copies`` as there are of its block. Blocked actions stay visible so
+    that an audit can show what each rule cost.
     """
-    repeated = _with_blocks(actions, suppressions).selectExpr(
-        "*", "explode(sequence(1, copies)) AS copy"
+    rule = {
+        "suppression_rule_id": "rule_id",
+        "suppression_rule_name": "rule_name",
+        "suppression_reason": "reason",
+    }
+    blocks = (
+        suppressions.groupBy(*ACTION_KEY, *named(rule))
+        .count()
+        .selectExpr("*", f"explode(sequence(count, 1, -{_COPIES_PER_ROW})) AS remaining")
+        .selectExpr(*ACTION_KEY, *rule, f"least(remaining, {_COPIES_PER_ROW}) AS copies")
     )
-    return repeated.drop("copies", "copy")
+    return join_skewed(actions, blocks, ACTION_KEY, "left").selectExpr(
+        *actions.columns,
+        *rule,
+        "IF(copies IS NULL, 'RECOMMENDED', 'SUPPRESSED') AS status",
+        "coalesce(copies, 1) AS copies",
+    )
+
+
+def spell_out(counted: DataFrame) -> DataFrame:
+    """One row for each of the ``copies`` of ``count_blocks``."""
+    return counted.selectExpr("*", "explode(sequence(1, copies)) AS copy").drop("copies", "copy")
+
+
+def with_copies(recommendations: DataFrame) -> DataFrame:
+    """Recommendations with their ``copies``, which is 1 where they are spelled out already."""
+    if "copies" in recommendations.columns:
+        return recommendations
+    return recommendations.selectExpr("*", "1L AS copies")
 
 
 def next_best_actions(
@@ -109,7 +135,7 @@ def next_best_actions(
         "evidence_ref",
         "suppression_rule_id",
     ]
-    flagged = _with_blocks(candidates, suppressions)
+    flagged = count_blocks(candidates, suppressions)
     ranked = total_before(flagged, ["party_id"], order, "copies", "above").selectExpr(
         "*", "explode(sequence(above + 1, above + copies)) AS rank_for_customer"
     )
@@ -144,27 +170,6 @@ def action_offers(recommendations: DataFrame) -> DataFrame:
     return recommendations.groupBy(*ACTION_KEY).agg(*named(first))
 
 
-def _with_blocks(actions: DataFrame, suppressions: DataFrame) -> DataFrame:
-    """Each action once per distinct block on it, with the number of ``copies`` of that block."""
-    rule = {
-        "suppression_rule_id": "rule_id",
-        "suppression_rule_name": "rule_name",
-        "suppression_reason": "reason",
-    }
-    blocks = (
-        suppressions.groupBy(*ACTION_KEY, *named(rule))
-        .count()
-        .selectExpr("*", f"explode(sequence(count, 1, -{_COPIES_PER_ROW})) AS remaining")
-        .selectExpr(*ACTION_KEY, *rule, f"least(remaining, {_COPIES_PER_ROW}) AS copies")
-    )
-    return join_skewed(actions, blocks, ACTION_KEY, "left").selectExpr(
-        *actions.columns,
-        *rule,
-        "IF(copies IS NULL, 'RECOMMENDED', 'SUPPRESSED') AS status",
-        "coalesce(copies, 1) AS copies",
-    )
-
-
 def _exact_value(catalog: Sequence[Action]) -> str:
     return f"propensity * {attribute('ev_share_of_premium', catalog)} * premium_at_risk"
 

@@ -6,7 +6,7 @@ share of the rows costs no more than any other.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -20,7 +20,7 @@ from holdfast.functions.codes import (
     RISK_PAGE,
     WEB_VISIT,
 )
-from holdfast.functions.expressions import mean, named
+from holdfast.functions.expressions import any_of, holds, mean, named
 
 # Activity is recent for this many days, and prior for as many days before that.
 RECENT_DAYS = 30
@@ -106,15 +106,35 @@ def interaction_rollup(interactions: DataFrame, as_of: datetime) -> DataFrame:
     """The web and call rollups from one pass over the largest table.
 
     Also keeps the sum and count behind each mean, so that thresholds can be tested exactly: in
-    doubles, a fall from 0.4 to 0.3 looks like more than 0.1.
+    doubles, a fall from 0.4 to 0.3 looks like more than 0.1. Takes ``condensed_activity`` too.
     """
     measures = {**_web_measures(as_of), **_call_measures(as_of)}
+    if "stands_for" in interactions.columns:
+        for name, channel in {"web_sessions": WEB_VISIT, "total_calls": PHONE_CALL}.items():
+            measures[name] = f"sum(IF({channel}, stands_for, 0))"
     for period, score in _period_scores(as_of).items():
         measures[f"{period}_score_sum"] = f"sum({score})"
         measures[f"{period}_scored_calls"] = f"count({score})"
     return per_party(interactions.where(f"{WEB_VISIT} OR {PHONE_CALL}"), measures)
 
 
+def as_activity(interactions: DataFrame) -> DataFrame:
+    """Interactions without their texts. Each ``stands_for`` one."""
+    return interactions.drop("transcript_text", "summary").selectExpr("*", "1L AS stands_for")
+
+
+def condensed_activity(activity: DataFrame, needed: Iterable[str], as_of: datetime) -> DataFrame:
+    """All that scoring will ever again read of some ``as_activity`` rows, however long the history.
+
+    Rows of the recent and the prior period stay, as do those that meet a ``needed`` condition. The
+    others shrink to one row per party and channel, which ``stands_for`` them all.
+    """
+    stays = holds(any_of([time_within("interaction_date", 2 * RECENT_DAYS, as_of), *needed]))
+    older = activity.where(f"NOT {stays}").groupBy("party_id", "channel")
+    counts = older.agg(*named({"stands_for": "sum(stands_for)"}))
+    return activity.where(stays).unionByName(counts, allowMissingColumns=True)
+
+
 def is_recent(as_of: datetime) -> str:
     """Whether an interaction falls in the recent period."""
     return time_within("interaction_date", RECENT_DAYS, as_of)

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
+from holdfast.functions.expressions import one_of
 from holdfast.operators.skew import join_skewed
+from holdfast.sources.scratch import broadcast_if_small
+
+# A session may set this to move the number of keys that are still spelled out in a filter.
+LISTED_KEYS_SETTING = "spark.holdfast.listedKeys"
+DEFAULT_LISTED_KEYS = 1_000
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
@@ -15,6 +21,11 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
 
 
+def key_set(rows: DataFrame, *columns: str) -> DataFrame:
+    """The keys that occur in some columns, each once and none null, ready to pick rows by."""
+    return broadcast_if_small(rows.select(*columns).dropna().distinct())
+
+
 def rows_with(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose key is among the keys."""
     return join_skewed(rows, keys, keys.columns, "left_semi").selectExpr(*rows.columns)
@@ -25,6 +36,19 @@ def rows_without(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return join_skewed(rows, keys, keys.columns, "left_anti").selectExpr(*rows.columns)
 
 
+def picker(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """``rows_with`` for a ``key_set`` of one column, to be used on stored tables.
+
+    A few keys become a filter, by which a Parquet scan skips the files and pages without them.
+    """
+    (column,) = keys.columns
+    limit = int(keys.sparkSession.conf.get(LISTED_KEYS_SETTING, str(DEFAULT_LISTED_KEYS)))
+    listed = [key for (key,) in keys.limit(limit + 1).collect()]
+    if len(listed) > limit:
+        return partial(rows_with, keys=keys)
+    return lambda rows: rows.where(one_of(column, listed))
+
+
 def replace_rows(rows: DataFrame, keys: DataFrame, replacements: DataFrame) -> DataFrame:
     """Drop all rows of the keys and add the replacements. A key without any is deleted."""
     return rows_without(rows, keys).unionByName(replacements)

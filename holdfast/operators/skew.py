@@ -8,7 +8,7 @@ one summary per slice on to the slices after it. Results equal those of the plai
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -80,14 +80,15 @@ def total_before(
 
     A row stands for ``count`` rows, so that is also what it adds to the size of its group.
     """
-    running = _Running(
-        value=count,
-        size=f"sum({count})",
-        summary=f"sum({count})",
-        over=lambda column, window: F.coalesce(F.sum(column).over(window), F.lit(0)),
-        combine=lambda inherited, local: inherited + local,
-    )
-    return _run_through_groups(rows, keys, order, running, name)
+    return _run_through_groups(rows, keys, order, {name: _running_sum(count)}, f"sum({count})")
+
+
+def totals_before(
+    rows: DataFrame, keys: Sequence[str], order: Order, amounts: Mapping[str, str]
+) -> DataFrame:
+    """Give each row the sum of each of ``{name: amount}`` over the earlier rows of its group."""
+    sums = {name: _running_sum(amount) for name, amount in amounts.items()}
+    return _run_through_groups(rows, keys, order, sums)
 
 
 def carry_forward(
@@ -100,7 +101,7 @@ def carry_forward(
         over=lambda column, window: F.last(column, ignorenulls=True).over(window),
         combine=lambda inherited, local: F.coalesce(local, inherited),
     )
-    return _run_through_groups(rows, keys, order, running, name)
+    return _run_through_groups(rows, keys, order, {name: running})
 
 
 @dataclass(frozen=True)
@@ -113,34 +114,51 @@ class _Running:
 
     value: str
     summary: str
-    over: Callable[[str, WindowSpec], Column]
+    over: Callable[[Column, WindowSpec], Column]
     combine: Callable[[Column, Column], Column]
-    size: str = "count(*)"
+
+
+def _running_sum(amount: str) -> _Running:
+    return _Running(
+        value=amount,
+        summary=f"sum({amount})",
+        over=lambda column, window: F.coalesce(F.sum(column).over(window), F.lit(0)),
+        combine=lambda inherited, local: inherited + local,
+    )
 
 
 def _run_through_groups(
-    rows: DataFrame, keys: Sequence[str], order: Order, running: _Running, name: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    runs: Mapping[str, _Running],
+    size: str = "count(*)",
 ) -> DataFrame:
+    def over(window: WindowSpec) -> dict[str, Column]:
+        return {name: run.over(F.expr(run.value), window) for name, run in runs.items()}
+
     def whole(groups: DataFrame) -> DataFrame:
-        return groups.withColumn(name, running.over(running.value, _earlier_rows(keys, order)))
+        return groups.withColumns(over(_earlier_rows(keys, order)))
 
     def sliced(slices: DataFrame) -> DataFrame:
         slices = slices.selectExpr("*", _group(keys))
-        inherited = running.over("_summary", _earlier_rows(["_group"], ["_slice"]))
+        earlier = _earlier_rows(["_group"], ["_slice"])
+        inherited = {name: run.over(F.col(name), earlier) for name, run in runs.items()}
         handovers = (
             slices.groupBy("_group", "_slice")
-            .agg(F.expr(f"{running.summary} AS _summary"))
-            .select("_group", "_slice", inherited.alias("_inherited"))
+            .agg(*(F.expr(run.summary).alias(name) for name, run in runs.items()))
+            .withColumns(inherited)
         )
-        local = running.over(running.value, _earlier_rows([*keys, "_slice"], ["_position"]))
+        local = over(_earlier_rows([*keys, "_slice"], ["_position"]))
+        combined = {name: run.combine(F.col(name), local[name]) for name, run in runs.items()}
         return (
             _with_summaries(slices, handovers)
             .repartitionById(_tasks(rows), "_slice")
-            .withColumn(name, running.combine(F.col("_inherited"), local))
-            .drop("_group", "_slice", "_position", "_inherited")
+            .withColumns(combined)
+            .drop("_group", "_slice", "_position")
         )
 
-    return _by_group_size(rows, keys, order, whole, sliced, running.size)
+    return _by_group_size(rows, keys, order, whole, sliced, size)
 
 
 def _by_group_size(

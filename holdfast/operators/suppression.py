@@ -25,12 +25,17 @@ from holdfast.operators.catalog import (
 )
 from holdfast.operators.rows import stack
 from holdfast.operators.skew import join_skewed
+from holdfast.sources.schemas import TIME
 from holdfast.sources.tables import Tables
 
 COOLDOWN_DAYS = 30
 # The action type of a hold on everything.
 ALL_ACTIONS = "*"
 
+TRIGGER_TOTALS = {"trigger_rows": "sum(trigger_rows)", "last_trigger_at": "max(last_trigger_at)"}
+FIRED_RULES = f"party_id string, rule_id string, trigger_rows bigint, last_trigger_at {TIME}"
+TRIGGER_COUNTS = f"{FIRED_RULES}, lapses_at {TIME}"
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -43,18 +48,65 @@ class Rule:
 
 @dataclass(frozen=True)
 class TriggeredRule(Rule):
-    """Blocks actions for a party once ``min_rows`` of its rows in ``table`` meet ``condition``."""
+    """Blocks actions for a party once ``min_rows`` of its rows in ``table`` meet ``condition``.
+
+    A rule on interactions names in ``within_days`` for how long one counts, if not for ever.
+    """
 
     table: str
     condition: str
     blocks: tuple[Action, ...]
     min_rows: int = 1
     customers_only: bool = True
+    within_days: int | None = None
 
 
 MORATORIUM = Rule("S06", "Regulatory blackout", "The customer's state has frozen renewal offers.")
 COOLDOWN = Rule("S08", "Duplicate action cooldown", "This action was taken less than a month ago.")
 
+OVER_CONTACT = TriggeredRule(
+    "S11",
+    "Excessive contact frequency",
+    "We have reached out at least three times in two weeks.",
+    table="interactions",
+    condition=codes.OUTBOUND,
+    blocks=tuple(action for action in CATALOG if action != CLAIM_ESCALATION),
+    min_rows=3,
+    customers_only=False,
+    within_days=14,
+)
+# The rules on interactions, whatever the time. Opt-outs and contact limits protect strangers too.
+CONTACT_RULES = (
+    TriggeredRule(
+        "S05",
+        "Cancellation in progress",
+        "The customer has just asked to cancel.",
+        table="interactions",
+        condition=codes.CANCELLATION_REQUEST,
+        blocks=in_category("CROSS_SELL"),
+        within_days=14,
+    ),
+    TriggeredRule(
+        "S09",
+        "Negative-sentiment active conversation",
+        "A grievance from the past week is still open.",
+        table="interactions",
+        condition="sentiment = 'NEGATIVE' AND resolution IN ('ESCALATED', 'UNRESOLVED')",
+        blocks=in_category("CROSS_SELL"),
+        within_days=7,
+    ),
+    OVER_CONTACT,
+    TriggeredRule(
+        "S12",
+        "Do-not-contact flag",
+        "The party asked not to hear from us.",
+        table="interactions",
+        condition="topic = 'DO_NOT_CONTACT'",
+        blocks=CATALOG,
+        customers_only=False,
+    ),
+)
+
 
 def claim_rules(as_of: datetime) -> tuple[TriggeredRule, ...]:
     """The rules on curated ``claims``."""
@@ -87,47 +139,13 @@ def claim_rules(as_of: datetime) -> tuple[TriggeredRule, ...]:
 
 
 def contact_rules(as_of: datetime) -> tuple[TriggeredRule, ...]:
-    """The rules on ``interactions``. Opt-outs and contact limits protect non-customers too."""
-    this_week = time_within("interaction_date", 7, as_of)
-    this_fortnight = time_within("interaction_date", 14, as_of)
-    left_upset = "sentiment = 'NEGATIVE' AND resolution IN ('ESCALATED', 'UNRESOLVED')"
-    return (
-        TriggeredRule(
-            "S05",
-            "Cancellation in progress",
-            "The customer has just asked to cancel.",
-            table="interactions",
-            condition=f"{codes.CANCELLATION_REQUEST} AND {this_fortnight}",
-            blocks=in_category("CROSS_SELL"),
-        ),
-        TriggeredRule(
-            "S09",
-            "Negative-sentiment active conversation",
-            "A grievance from the past week is still open.",
-            table="interactions",
-            condition=f"{left_upset} AND {this_week}",
-            blocks=in_category("CROSS_SELL"),
-        ),
-        TriggeredRule(
-            "S11",
-            "Excessive contact frequency",
-            "We have reached out at least three times in two weeks.",
-            table="interactions",
-            condition=f"{codes.OUTBOUND} AND {this_fortnight}",
-            blocks=tuple(action for action in CATALOG if action != CLAIM_ESCALATION),
-            min_rows=3,
-            customers_only=False,
-        ),
-        TriggeredRule(
-            "S12",
-            "Do-not-contact flag",
-            "The party asked not to hear from us.",
-            table="interactions",
-            condition="topic = 'DO_NOT_CONTACT'",
-            blocks=CATALOG,
-            customers_only=False,
-        ),
-    )
+    """The ``CONTACT_RULES``, each counting only the interactions in its window at that moment."""
+
+    def windowed(rule: TriggeredRule) -> TriggeredRule:
+        recent = time_within("interaction_date", rule.within_days, as_of)
+        return replace(rule, condition=f"{rule.condition} AND {recent}")
+
+    return tuple(windowed(rule) if rule.within_days else rule for rule in CONTACT_RULES)
 
 
 def account_rules() -> tuple[TriggeredRule, ...]:
@@ -173,6 +191,27 @@ def rule_matches(rows: DataFrame, rules: Sequence[TriggeredRule], *columns: str)
     )
 
 
+def trigger_counts(
+    held: DataFrame, arrivals: DataFrame, rules: Sequence[TriggeredRule], as_of: datetime
+) -> DataFrame:
+    """Add arriving interactions to the counts ``held`` of the triggers that have not lapsed.
+
+    There is one row of ``TRIGGER_COUNTS`` per party, rule and moment of lapsing, so a rule without
+    a window needs only one for each party.
+    """
+    window = lookup("rule_id", {rule.rule_id: rule.within_days for rule in rules})
+    arrived = rule_matches(
+        arrivals, rules, "interaction_date AS last_trigger_at", "1L AS trigger_rows"
+    ).selectExpr("*", f"last_trigger_at + make_dt_interval({window}) AS lapses_at")
+    current = held.unionByName(arrived).where(f"({has_lapsed(as_of)}) IS NOT TRUE")
+    return current.groupBy("party_id", "rule_id", "lapses_at").agg(*named(TRIGGER_TOTALS))
+
+
+def has_lapsed(as_of: datetime) -> str:
+    """Whether a row of ``trigger_counts`` no longer counts."""
+    return f"lapses_at < {literal(as_of)}"
+
+
 def fired_rules(
     counts: DataFrame, customers: DataFrame, rules: Sequence[TriggeredRule]
 ) -> DataFrame:

@@ -142,12 +142,17 @@ def customer_timeline(
         _events(curated_policies, "policy_id", POLICY_EVENTS),
         _events(claims, "claim_id", CLAIM_EVENTS),
         _events(billing, "billing_id", BILLING_EVENTS),
-        _events(interactions, "interaction_id", INTERACTION_EVENTS),
+        interaction_events(interactions),
         _events(quotes.where("party_id IS NOT NULL"), "quote_id", QUOTE_EVENTS),
     ]
     return stack(sources)
 
 
+def interaction_events(interactions: DataFrame) -> DataFrame:
+    """The events that some interactions add to the timeline."""
+    return _events(interactions, "interaction_id", INTERACTION_EVENTS)
+
+
 def recent_timeline(timeline: DataFrame, events: int = 30) -> DataFrame:
     """Each party's latest events, future ones first, with the risk tags turned into flags."""
     order = [

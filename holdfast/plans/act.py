@@ -7,11 +7,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from holdfast.functions.expressions import literal
 from holdfast.operators.execution import alerts, as_log_rows, decide_requests, log_entries
-from holdfast.operators.rows import rows_with, rows_without
+from holdfast.operators.rows import key_set, picker, rows_without
+from holdfast.operators.suppression import in_cooldown
 from holdfast.plans import layout
+from holdfast.plans.book import Book
+from holdfast.plans.serve import refresh_parties
 from holdfast.sources.schemas import schema_of
-from holdfast.sources.scratch import broadcast_if_small, materialize
+from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import Tables
 from holdfast.sources.warehouse import Warehouse
 
@@ -24,10 +28,11 @@ def action_log(warehouse: Warehouse) -> DataFrame:
 def adopt_action_log(tables: Tables, warehouse: Warehouse) -> Tables:
     """The tables with the warehouse's own log, which starts as a copy of theirs.
 
-    A log that the warehouse has already is never replaced.
+    The copy is in time order, as later appends are, so reading the last month skips older files. A
+    log that the warehouse has already is never replaced.
     """
     if not warehouse.exists(layout.ACTION_LOG):
-        warehouse.publish(layout.ACTION_LOG, tables["action_log"])
+        warehouse.publish(layout.ACTION_LOG, tables["action_log"].orderBy("executed_at", "log_id"))
     return ChainMap({"action_log": action_log(warehouse)}, tables)
 
 
@@ -36,23 +41,39 @@ def execute_requests(
 ) -> DataFrame:
     """Decide the requests, log the granted ones, and record and return every decision.
 
-    Running the same requests again decides alike and writes no row twice.
+    Running the same requests again decides alike and writes no row twice. Of the log only the days
+    of the cooldown are read, and of earlier decisions only the range of these requests' ids.
     """
-    parties = broadcast_if_small(requests.select("party_id"))
-    offered, logged = rows_with(recommendations, parties), rows_with(action_log(warehouse), parties)
-    decisions = materialize(decide_requests(requests, offered, logged, as_of))
-    _append_new(warehouse, layout.ACTION_LOG, log_entries(decisions, as_of), "log_id", parties)
-    _append_new(warehouse, layout.REQUEST_DECISIONS, decisions, "request_id", parties)
+    of_parties = picker(key_set(requests, "party_id"))
+    logged = materialize(of_parties(in_cooldown(action_log(warehouse), as_of)))
+    decisions = materialize(decide_requests(requests, of_parties(recommendations), logged, as_of))
+
+    first, last = map(literal, decisions.selectExpr("min(request_id)", "max(request_id)").first())
+    recorded = of_parties(warehouse.read(layout.REQUEST_DECISIONS, decisions.schema)).where(
+        f"request_id BETWEEN {first} AND {last}"
+    )
+    unsettled = rows_without(decisions, recorded.where("success").select("request_id"))
+    entries = rows_without(log_entries(unsettled, as_of), logged.select("log_id"))
+    warehouse.append(layout.ACTION_LOG, entries)
+    unrecorded = rows_without(decisions, recorded.select("request_id"))
+    warehouse.append(layout.REQUEST_DECISIONS, unrecorded)
     return decisions
 
 
+def refresh_after_execution(book: Book, decisions: DataFrame, warehouse: Warehouse) -> None:
+    """Put the executed actions under cooldown in the published blocks and recommendations."""
+    parties = key_set(decisions.where("success"), "party_id")
+    part = book.over(adopt_action_log(book.tables, warehouse)).restricted_to(parties)
+    refresh_parties(part, parties, warehouse, ("suppressions", "recommendations"))
+
+
 def log_actions(actions: DataFrame, warehouse: Warehouse, as_of: datetime) -> DataFrame:
     """Log actions taken elsewhere, or holds of type ``*``, without checking them.
 
     Returns the rows that were new. See ``as_log_rows`` for the columns.
     """
     rows = materialize(as_log_rows(actions, as_of).dropDuplicates(["log_id"]))
-    parties = broadcast_if_small(rows.select("party_id"))
+    parties = key_set(rows, "party_id")
     return _append_new(warehouse, layout.ACTION_LOG, rows, "log_id", parties)
 
 
@@ -63,8 +84,8 @@ def queue_alerts(
 
     Nothing is sent from here. A relay outside Spark can deliver the outbox.
     """
-    parties = broadcast_if_small(decisions.where("success").select("party_id"))
-    payloads = alerts(decisions, rows_with(recommendations, parties))
+    parties = key_set(decisions.where("success"), "party_id")
+    payloads = alerts(decisions, picker(parties)(recommendations))
     _append_new(warehouse, layout.ALERT_OUTBOX, payloads, "request_id", parties)
     return warehouse.read(layout.ALERT_OUTBOX, payloads.schema)
 
@@ -73,5 +94,5 @@ def _append_new(
     warehouse: Warehouse, table: str, rows: DataFrame, key: str, parties: DataFrame
 ) -> DataFrame:
     """Append the rows whose key the table lacks. Only the rows' own ``parties`` are looked up."""
-    present = rows_with(warehouse.read(table, rows.schema), parties).select(key)
+    present = picker(parties)(warehouse.read(table, rows.schema)).select(key)
     return warehouse.append(table, rows_without(rows, present))

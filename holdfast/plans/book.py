@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from collections import ChainMap
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from holdfast.operators import churn, curated, enrichment, rollups
+from holdfast.operators import call_insights, churn, curated, enrichment, rollups
 from holdfast.operators.candidates import ELIGIBILITY, Eligibility, action_candidates
 from holdfast.operators.catalog import Action
 from holdfast.operators.households import bundle_gaps_of, household_bundle_gap
-from holdfast.operators.recommendations import flag_suppressed, next_best_actions, score_candidates
-from holdfast.operators.rows import rows_with
+from holdfast.operators.recommendations import (
+    count_blocks,
+    next_best_actions,
+    score_candidates,
+    spell_out,
+)
+from holdfast.operators.rows import picker
 from holdfast.operators.suppression import (
     TriggeredRule,
     conduct_rules,
@@ -78,6 +82,24 @@ class HouseRules:
         return tuple(dict.fromkeys(rule.action for rule in self.eligibility))
 
 
+class _NarrowedTables(Tables):
+    """Input tables in which those that belong to parties are narrowed, each on first use."""
+
+    def __init__(self, tables: Tables, narrow: Callable[[DataFrame], DataFrame]) -> None:
+        self._tables = tables
+        self._narrow = narrow
+
+    def __getitem__(self, table: str) -> DataFrame:
+        rows = self._tables[table]
+        return self._narrow(rows) if table in _PARTY_TABLES else rows
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._tables)
+
+    def __len__(self) -> int:
+        return len(self._tables)
+
+
 class Book:
     """Every table derived from one set of input tables at one moment.
 
@@ -112,32 +134,47 @@ class Book:
             return self
         return self.using(enriched_calls=materialize(self.enriched_calls.selectExpr(*_CALL_FLAGS)))
 
+    def with_shared_inputs_stored(self) -> Book:
+        """``with_calls_stored``, and the renewals too: scores, proposals and blocks read both."""
+        if "renewals" in self._stored or "policies" in self._stored:
+            return self.with_calls_stored()
+        jobs = {"book": self.with_calls_stored, "renewals": lambda: materialize(self.renewals)}
+        stored = run_together(self.tables["parties"].sparkSession, jobs)
+        return stored["book"].using(renewals=stored["renewals"])
+
     def with_customers_stored(self, *columns: str) -> Book:
         """The same book with the call flags and the customer table computed once, now.
 
         Actions read both several times. Only their inputs are kept of the customer table, and any
         further ``columns`` that are named.
         """
-        book = self.with_calls_stored()
+        book = self.with_shared_inputs_stored()
         if "customer_360" not in book._stored:
             kept = dict.fromkeys(self.rules.customer_columns + columns)
             book = book.using(customer_360=materialize(book.customer_360.selectExpr(*kept)))
         return book.using(customers=book.customer_360)
 
     def restricted_to(self, parties: DataFrame) -> Book:
-        """The book of just some parties, whose ids come from ``broadcast_if_small``.
+        """The book of just a ``key_set`` of parties.
 
         Their customer rows equal those of the whole book. Bundle gaps depend on housemates too, so
         they are still taken from the whole book.
         """
-        tables = {name: rows_with(self.tables[name], parties) for name in _PARTY_TABLES}
-        stored = {"bundle_gaps": self.bundle_gaps}
+        narrow = picker(parties)
+        tables = _NarrowedTables(self.tables, narrow)
         if "enriched_calls" in self._stored:
-            stored["enriched_calls"] = rows_with(self.enriched_calls, parties)
+            calls = narrow(self.enriched_calls)
         else:
             calls = enrichment.distinct_calls(tables["interactions"])
-            stored["enriched_calls"] = enrichment.enrich_few(calls, self.tables["model_replies"])
-        return Book(ChainMap(tables, self.tables), self.as_of, self.rules).using(**stored)
+            calls = enrichment.enrich_few(calls, self.tables["model_replies"])
+        part = Book(tables, self.as_of, self.rules)
+        return part.using(enriched_calls=calls, bundle_gaps=self.bundle_gaps)
+
+    def condense(self, activity: DataFrame) -> DataFrame:
+        """``condensed_activity`` that keeps every interaction on which one of the rules fires."""
+        rules = (*self.rules.conduct(self.as_of), *self.rules.eligibility)
+        needed = [rule.condition for rule in rules if rule.table == "interactions"]
+        return rollups.condensed_activity(activity, needed, self.as_of)
 
     @cached_property
     def customers(self) -> DataFrame:
@@ -149,7 +186,12 @@ class Book:
     @cached_property
     def policies(self) -> DataFrame:
         """The curated policies."""
-        return curated.curate_policies(self.tables["policies"], self.quotes, self.as_of)
+        return curated.curate_policies(self.tables["policies"], self.renewals, self.as_of)
+
+    @cached_property
+    def renewals(self) -> DataFrame:
+        """The policies pending renewal, held against their holders' quotes."""
+        return curated.curate_renewals(self.tables["policies"], self.quotes)
 
     @cached_property
     def claims(self) -> DataFrame:
@@ -182,6 +224,17 @@ class Book:
         calls = enrichment.distinct_calls(self.interactions)
         return enrichment.call_readings(calls, self.tables["model_replies"])
 
+    @cached_property
+    def activity(self) -> DataFrame:
+        """The interactions, condensed to what scores and rules still need of them."""
+        return self.condense(rollups.as_activity(self.interactions))
+
+    @cached_property
+    def call_sentiment(self) -> DataFrame:
+        """The parsed calls with their dates and the model's reading of their mood."""
+        dated = call_insights.with_call_dates(self.enriched_calls, self.interactions)
+        return call_insights.parsed_calls(dated)
+
     @cached_property
     def customer_features(self) -> DataFrame:
         """Each customer beside all that the churn signals look at."""
@@ -229,11 +282,15 @@ class Book:
         """The candidates with their value and urgency."""
         return score_candidates(self.candidates, self.rules.catalog)
 
+    @cached_property
+    def counted_actions(self) -> DataFrame:
+        """The recommendations unranked and with equal rows counted: all that totals need."""
+        return score_candidates(count_blocks(*self._candidates_and_blocks), self.rules.catalog)
+
     @cached_property
     def flagged_actions(self) -> DataFrame:
-        """The recommendations before they are ranked, which is all that totals need."""
-        flagged = flag_suppressed(*self._candidates_and_blocks)
-        return score_candidates(flagged, self.rules.catalog)
+        """The rows of the recommendations before they are ranked."""
+        return spell_out(self.counted_actions)
 
     @cached_property
     def recommendations(self) -> DataFrame:
@@ -260,12 +317,13 @@ class Book:
         if "suppressions" in self._stored:
             return self.candidates, self.suppressions
         # Blocks do not depend on scores, so they are found while the customers are being scored.
+        book = self.with_shared_inputs_stored()
         rules = for_any_party(self.rules.conduct(self.as_of))
         found = run_together(
             self.tables["parties"].sparkSession,
             {
-                "candidates": lambda: self.candidates,
-                "blocks": lambda: materialize(self._blocks(rules)),
+                "candidates": lambda: book.candidates,
+                "blocks": lambda: materialize(book._blocks(rules)),
             },
         )
         return found["candidates"], found["blocks"]

@@ -12,22 +12,15 @@ from holdfast.plans.parallel import publish_together
 from holdfast.plans.reports import measure
 from holdfast.sources.warehouse import Warehouse
 
-CURATED_TABLES = (
-    "customers",
-    "policies",
-    "claims",
-    "billing",
-    "web_sessions",
-    "quotes",
-    "interactions",
-)
+_NAMES = ("customers", "policies", "claims", "billing", "web_sessions", "quotes", "interactions")
+CURATED_TABLES = {name: layout.curated(f"curated_{name}") for name in _NAMES}
 
 
 def publish_curated(book: Book, warehouse: Warehouse) -> Book:
     """Replace the seven curated tables, and return the book as built on them."""
-    places = {name: layout.curated(f"curated_{name}") for name in CURATED_TABLES}
-    written = publish_together(warehouse, {places[name]: getattr(book, name) for name in places})
-    return book.using(**{name: written[place] for name, place in places.items()})
+    tables = {place: getattr(book, name) for name, place in CURATED_TABLES.items()}
+    written = publish_together(warehouse, tables)
+    return book.using(**{name: written[place] for name, place in CURATED_TABLES.items()})
 
 
 def curated_report(book: Book) -> DataFrame:

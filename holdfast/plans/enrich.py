@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -10,21 +11,27 @@ from pyspark.sql import DataFrame
 from holdfast.functions.expressions import literal
 from holdfast.operators.enrichment import (
     ENRICHED_COLUMNS,
+    STAND_IN_REPLY_ID,
     distinct_calls,
     enrich_calls,
     enrich_few,
+    model_made,
     pending_transcripts,
 )
 from holdfast.operators.keyword_signals import keyword_replies
 from holdfast.operators.language_model import LanguageModel, complete
-from holdfast.operators.rows import replace_rows, rows_with, rows_without
+from holdfast.operators.rows import key_set, picker, rows_with, rows_without, stack
 from holdfast.plans import layout
+from holdfast.sources.filesystem import Folder
 from holdfast.sources.schemas import TIME, ddl, schema_of
-from holdfast.sources.scratch import broadcast_if_small
+from holdfast.sources.scratch import broadcast_if_small, scratch_folder
 from holdfast.sources.warehouse import Warehouse
 
 STORE_SCHEMA = ddl({**ENRICHED_COLUMNS, "processed_at": TIME})
 
+CALLS_PER_COMMIT = 100_000
+_CALLS_PER_TASK = 256
+
 
 @dataclass(frozen=True)
 class EnrichmentRun:
@@ -51,10 +58,13 @@ def refresh_enrichment(
 ) -> DataFrame:
     """Parse and append the answered calls that the store lacks, and return the appended rows.
 
-    Failed parses are stored too, and so are not tried again.
+    Failed parses are stored too, and so are not tried again. A call that word lists stood in for is
+    read anew once a model has answered it.
     """
     if not warehouse.exists(layout.ENRICHED_CALLS):
         return replace_enrichment(interactions, model_replies, warehouse, as_of)
+    if warehouse.exists(layout.WORD_LIST_REPLIES):
+        _supersede_stand_ins(interactions, model_replies, warehouse, as_of)
     calls = distinct_calls(interactions)
     missing = rows_without(calls, enrichment_store(warehouse).select(*calls.columns))
     added = enrich_few(missing, model_replies)
@@ -69,9 +79,9 @@ def enrich_arrivals(
     The store and the replies are narrowed to the batch's calls as they are read, not shuffled.
     """
     calls = broadcast_if_small(distinct_calls(arrivals))
-    stored = rows_with(enrichment_store(warehouse).select(*calls.columns), calls)
-    replies = rows_with(model_replies, calls.select("interaction_id"))
-    added = enrich_calls(rows_without(calls, stored), replies)
+    of_calls = picker(calls.select("interaction_id"))
+    stored = of_calls(enrichment_store(warehouse)).select(*calls.columns)
+    added = enrich_calls(rows_without(calls, stored), of_calls(model_replies))
     return warehouse.append(layout.ENRICHED_CALLS, _stamped(added, as_of))
 
 
@@ -92,14 +102,14 @@ def reenrich_parties(
 ) -> DataFrame:
     """Replace the stored calls of parties whose interactions were replaced; returns the store."""
     calls = enrich_few(distinct_calls(rows_with(interactions, parties)), model_replies)
-    store = replace_rows(enrichment_store(warehouse), parties, _stamped(calls, as_of))
-    return warehouse.publish(layout.ENRICHED_CALLS, store)
+    warehouse.replace(layout.ENRICHED_CALLS, parties, _stamped(calls, as_of))
+    return enrichment_store(warehouse)
 
 
 def all_replies(model_replies: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The delivered replies together with those that ``ask_model`` has stored."""
-    stored = warehouse.read(layout.MODEL_REPLIES, schema_of("model_replies"))
-    return model_replies.unionByName(stored)
+    """The delivered replies together with all that ``ask_model`` has stored, stand-ins included."""
+    stored = (layout.MODEL_REPLIES, layout.WORD_LIST_REPLIES)
+    return stack([model_replies, *(_stored_replies(warehouse, table) for table in stored)])
 
 
 def ask_model(
@@ -108,29 +118,71 @@ def ask_model(
     warehouse: Warehouse,
     as_of: datetime,
     model: LanguageModel | None = None,
+    calls_per_commit: int = CALLS_PER_COMMIT,
 ) -> DataFrame:
-    """Get one reply for each call that has none, append the replies unparsed, and return them.
+    """Get one reply for each call that no model has answered, store them unparsed, and return them.
+
+    Replies are committed in chunks until all calls have one, so a job that fails late pays again
+    for one chunk at most.
 
-    Without a ``model``, the word lists of ``keyword_signals`` answer in its place.
+    Without a ``model``, the word lists of ``keyword_signals`` stand in. Their replies are kept
+    apart: they count only until a model's arrives, and never keep a model from being asked.
     """
     known = all_replies(model_replies, warehouse)
-    pending = pending_transcripts(interactions, known)
     if model is None:
-        replies = keyword_replies(pending)
-    else:
-        # A model is slow per row, so the prompts are spread over all cores however few they are.
+        replies = keyword_replies(pending_transcripts(interactions, known))
+        stand_ins = _as_replies(replies, literal(STAND_IN_REPLY_ID), as_of)
+        return warehouse.append(layout.WORD_LIST_REPLIES, stand_ins)
+
+    known = model_made(known)
+    stored = [known.limit(0)]
+    for prompts in _chunks(pending_transcripts(interactions, known), calls_per_commit):
+        (last_id,) = known.selectExpr("coalesce(max(reply_id), 0)").first()
+        # A model is slow per row, so even a few prompts go to all cores, and many to short tasks.
         cores = warehouse.spark.sparkContext.defaultParallelism
-        prompts = pending.select("interaction_id", "prompt").repartition(cores, "interaction_id")
-        replies = complete(prompts, model, "raw_response")
-    last_id = known.selectExpr("coalesce(max(reply_id), 0)").first()[0]
-    numbered = replies.selectExpr(
-        f"{last_id}L + 1 + monotonically_increasing_id() AS reply_id",
+        tasks = max(cores, prompts.count() // _CALLS_PER_TASK)
+        spread = prompts.repartition(tasks, "interaction_id")
+        next_id = f"{last_id}L + 1 + monotonically_increasing_id()"
+        replies = _as_replies(complete(spread, model, "raw_response"), next_id, as_of)
+        stored.append(known := warehouse.append(layout.MODEL_REPLIES, replies))
+    return stack(stored)
+
+
+def _chunks(pending: DataFrame, size: int) -> Iterator[DataFrame]:
+    """The prompts in stored parts of about that size, each of which is read by itself."""
+    spark, prompts = pending.sparkSession, pending.select("interaction_id", "prompt")
+    chunks, folder = prompts.count() // size + 1, Folder(spark, scratch_folder(spark, "prompts"))
+    dealt = prompts.selectExpr("*", f"pmod(xxhash64(interaction_id), {chunks}) AS chunk")
+    dealt.hint("rebalance", "chunk").write.partitionBy("chunk").parquet(folder.root)
+    for name in folder.names("."):
+        if name.startswith("chunk="):
+            yield spark.read.schema(prompts.schema).parquet(folder.path(name))
+
+
+def _as_replies(replies: DataFrame, reply_id: str, as_of: datetime) -> DataFrame:
+    return replies.selectExpr(
+        f"{reply_id} AS reply_id",
         "interaction_id",
         "raw_response",
         "CAST(NULL AS array<float>) AS summary_vector",
         f"{literal(as_of)} AS replied_at",
     )
-    return warehouse.append(layout.MODEL_REPLIES, numbered)
+
+
+def _stored_replies(warehouse: Warehouse, table: str) -> DataFrame:
+    return warehouse.read(table, schema_of("model_replies"))
+
+
+def _supersede_stand_ins(
+    interactions: DataFrame, model_replies: DataFrame, warehouse: Warehouse, as_of: datetime
+) -> None:
+    stand_ins = _stored_replies(warehouse, layout.WORD_LIST_REPLIES)
+    answered = rows_with(model_made(model_replies), key_set(stand_ins, "interaction_id"))
+    outdated = rows_with(stand_ins, key_set(answered, "interaction_id"))
+    readings = key_set(outdated, "interaction_id", "raw_response")
+    stale = rows_with(enrichment_store(warehouse), readings)
+    if not (parties := key_set(stale, "party_id")).isEmpty():
+        reenrich_parties(parties, interactions, model_replies, warehouse, as_of)
 
 
 def _stamped(enriched_calls: DataFrame, as_of: datetime) -> DataFrame:

@@ -9,14 +9,11 @@ from holdfast.plans import layout
 from holdfast.search.keyword import DOCUMENT_ROW, INDEX_COLUMNS, documents, index_rows, keyword_hits
 from holdfast.search.ranking import ANSWER_DEPTH, FUSION_DEPTH, Depth, fuse_rankings
 from holdfast.search.semantic import semantic_hits
-from holdfast.search.vector_index import approximate_hits, file_calls
+from holdfast.search.vector_index import CELLS, FILED_CALLS, approximate_hits, file_calls
 from holdfast.sources.schemas import ddl
 from holdfast.sources.scratch import broadcast_if_small
 from holdfast.sources.warehouse import Warehouse
 
-_FILED_CALLS = "interaction_id string, party_id string, unit array<double>, cell int"
-_CELLS = "cell int, calls bigint, centre array<double>"
-
 
 def term_index(warehouse: Warehouse) -> DataFrame:
     """The full-text index as it stands; empty before the first refresh."""
@@ -26,12 +23,20 @@ def term_index(warehouse: Warehouse) -> DataFrame:
 def refresh_term_index(interactions: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Index the summaries that the index lacks, and return the whole index."""
     if warehouse.exists(layout.TERM_INDEX):
-        indexed = term_index(warehouse).where(DOCUMENT_ROW).select("interaction_id")
-        ids = interactions.where("summary IS NOT NULL").select("interaction_id").distinct()
+        document = ("interaction_id", "party_id")
+        indexed = term_index(warehouse).where(DOCUMENT_ROW).select(*document)
+        ids = interactions.where("summary IS NOT NULL").select(*document).distinct()
         interactions = rows_with(interactions, broadcast_if_small(rows_without(ids, indexed)))
-    # Sorted by term, the files can be skipped through by a search and by the next refresh.
-    added = index_rows(documents(interactions)).sortWithinPartitions("term")
-    warehouse.append(layout.TERM_INDEX, added)
+    warehouse.append(layout.TERM_INDEX, _postings(interactions))
+    return term_index(warehouse)
+
+
+def reindex_parties(parties: DataFrame, interactions: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Make some interactions all that the index holds of their parties; return the whole index.
+
+    Changed and deleted documents go, and nobody else's are touched.
+    """
+    warehouse.replace(layout.TERM_INDEX, parties, _postings(interactions))
     return term_index(warehouse)
 
 
@@ -50,8 +55,8 @@ def vector_index(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
     """The filed calls and the cells of the published vector index."""
     (path,) = warehouse.paths(layout.VECTOR_INDEX)
     return (
-        warehouse.spark.read.schema(_FILED_CALLS).parquet(f"{path}/calls"),
-        warehouse.spark.read.schema(_CELLS).parquet(f"{path}/cells"),
+        warehouse.spark.read.schema(FILED_CALLS).parquet(f"{path}/calls"),
+        warehouse.spark.read.schema(CELLS).parquet(f"{path}/cells"),
     )
 
 
@@ -82,3 +87,8 @@ def search_both(questions: DataFrame, warehouse: Warehouse) -> DataFrame:
         search_keywords(questions, warehouse, FUSION_DEPTH),
         search_meaning(questions, warehouse, FUSION_DEPTH),
     )
+
+
+def _postings(interactions: DataFrame) -> DataFrame:
+    # Sorted by term, the files can be skipped through by a search and by the next refresh.
+    return index_rows(documents(interactions)).sortWithinPartitions("term")

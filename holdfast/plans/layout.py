@@ -4,7 +4,9 @@ QUARANTINE = "raw/quarantine"
 KEY_VALIDATION = "raw/key_validation"
 
 MODEL_REPLIES = "enriched/model_replies"
+WORD_LIST_REPLIES = "enriched/word_list_replies"
 ENRICHED_CALLS = "enriched/calls"
+CALL_VECTORS = "enriched/call_vectors"
 
 CUSTOMER_360 = "serving/customer_360"
 TIMELINE = "serving/customer_timeline"
@@ -14,11 +16,15 @@ SUPPRESSIONS = "serving/suppressions"
 BLOCKING_CONTACTS = "serving/blocking_contacts"
 BLOCKED_PARTIES = "serving/blocked_parties"
 RECOMMENDATIONS = "serving/recommendations"
+WORKLIST = "serving/retention_worklist"
+CALL_SENTIMENT = "serving/call_sentiment"
+ACTIVITY = "serving/party_activity"
 
 ACTION_LOG = "app/action_log"
 REQUEST_DECISIONS = "app/request_decisions"
 ALERT_OUTBOX = "app/alert_outbox"
 ANSWERS = "app/answers"
+GUARDRAIL_REPORT = "app/guardrail_report"
 RUN_REPORTS = "app/run_reports"
 
 TERM_INDEX = "search/terms"
@@ -28,6 +34,7 @@ THEME_CENTRES = "models/theme_centres"
 CHURN_WEIGHTS = "models/churn_weights"
 CHURN_LANGUAGE_MODEL = "models/churn_language"
 SENTIMENT_MODEL = "models/sentiment"
+EMBEDDING_MODEL = "models/embeddings"
 
 
 def raw(table: str) -> str:

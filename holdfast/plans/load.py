@@ -14,7 +14,7 @@ from holdfast.plans.parallel import publish_together, run_together
 from holdfast.plans.reports import add_up, measure
 from holdfast.sources.csv_export import read_csv, write_csv
 from holdfast.sources.schemas import COLUMNS, RAW_TABLES
-from holdfast.sources.staging import rejected_lines, typed_rows
+from holdfast.sources.staging import checked_lines, rejected_lines, typed_rows
 from holdfast.sources.tables import Tables
 from holdfast.sources.warehouse import Warehouse
 
@@ -23,6 +23,7 @@ def split_lines(
     lines: DataFrame, rows_for: Callable[[DataFrame, str], DataFrame] = typed_rows
 ) -> dict[str, DataFrame]:
     """Sort staged lines into the seven raw tables and the quarantine, by warehouse name."""
+    lines = checked_lines(lines)
     tables = {layout.raw(table): rows_for(lines, table) for table in RAW_TABLES}
     return {**tables, layout.QUARANTINE: rejected_lines(lines)}
 

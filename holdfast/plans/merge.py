@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import ChainMap
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -10,10 +11,11 @@ from holdfast.operators.merge import Extract
 from holdfast.plans import layout
 from holdfast.plans.book import Book
 from holdfast.plans.enrich import reenrich_parties
-from holdfast.plans.parallel import publish_together
+from holdfast.plans.index import reindex_parties
+from holdfast.plans.parallel import run_together
 from holdfast.plans.reports import add_up, measure
-from holdfast.plans.serve import refresh_customers
-from holdfast.sources.schemas import RAW_TABLES
+from holdfast.plans.serve import published, refresh_parties, rerank_worklist, with_housemates
+from holdfast.sources.schemas import RAW_TABLES, schema_of
 from holdfast.sources.scratch import broadcast_if_small
 from holdfast.sources.staging import latest_rows
 from holdfast.sources.tables import Tables
@@ -26,10 +28,20 @@ def staged_extract(lines: DataFrame) -> Extract:
 
 
 def merge_extract(current: Tables, extract: Extract, warehouse: Warehouse) -> Tables:
-    """Publish the merged raw tables, and return ``current`` with those in place of its own."""
-    merged = extract.merged_into(current)
-    written = publish_together(warehouse, {layout.raw(table): merged[table] for table in merged})
-    return ChainMap({table: written[layout.raw(table)] for table in merged}, current)
+    """Merge into the warehouse's raw tables, and return ``current`` with those in place of its own.
+
+    Where the warehouse has the table already, only the extract's rows are written.
+    """
+
+    def merge(table: str) -> DataFrame:
+        place = layout.raw(table)
+        if not warehouse.exists(place):
+            return warehouse.publish(place, extract.merged_into(current, table))
+        warehouse.replace(place, extract.replaced_keys(table), extract.new_rows(table))
+        return warehouse.read(place, schema_of(table))
+
+    jobs = {table: partial(merge, table) for table in RAW_TABLES}
+    return ChainMap(run_together(warehouse.spark, jobs), current)
 
 
 def merge_report(before: Tables, after: Tables, extract: Extract) -> DataFrame:
@@ -52,15 +64,24 @@ def merge_report(before: Tables, after: Tables, extract: Extract) -> DataFrame:
 
 
 def refresh_after_merge(merged: Book, extract: Extract, warehouse: Warehouse) -> DataFrame:
-    """Bring the enrichment store and the customer table, where published, in line with a merge.
+    """Bring all that is published on top of the raw tables in line with a merge.
 
-    Only the affected parties are recomputed. Returns their ids.
+    That is the enrichment store, the full-text index, and the curated and serving tables. Only the
+    rows of the affected parties are replaced, and of their old and new housemates, whose offers
+    depend on what the household holds. Returns the ids of the affected parties.
     """
-    affected = broadcast_if_small(extract.affected_parties(merged.tables["parties"]))
+    replaced = extract.replaced_keys("interactions")
+    if warehouse.exists(layout.TERM_INDEX):
+        reindex_parties(replaced, extract.new_rows("interactions"), warehouse)
     if warehouse.exists(layout.ENRICHED_CALLS):
         replies = merged.tables["model_replies"]
-        store = reenrich_parties(affected, merged.interactions, replies, warehouse, merged.as_of)
+        store = reenrich_parties(replaced, merged.interactions, replies, warehouse, merged.as_of)
         merged = merged.using(enriched_calls=store)
-    if warehouse.exists(layout.CUSTOMER_360):
-        refresh_customers(merged, affected, warehouse)
+
+    parties = affected = broadcast_if_small(extract.affected_parties(merged.tables["parties"]))
+    if names := published(warehouse):
+        if {"customer_360", "recommendations"} <= set(names):
+            parties = with_housemates(affected, merged, warehouse)
+        refresh_parties(merged.restricted_to(parties), parties, warehouse, names)
+        rerank_worklist(warehouse)
     return affected

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
+from functools import partial
 
 from holdfast.functions.codes import RECOMMENDED, SUPPRESSED
 from holdfast.operators.guardrails import guardrail_report
@@ -12,8 +13,9 @@ from holdfast.plans import layout
 from holdfast.plans.book import Book
 from holdfast.plans.enrich import EnrichmentRun, enrichment_store, refresh_enrichment
 from holdfast.plans.parallel import run_together
-from holdfast.plans.serve import publish_recommendations, publish_serving
+from holdfast.plans.serve import publish_layer
 from holdfast.sources.filesystem import Folder
+from holdfast.sources.scratch import materialize
 from holdfast.sources.warehouse import Warehouse
 
 REPORT_FILE = "report.json"
@@ -52,14 +54,18 @@ def run_nightly(book: Book, warehouse: Warehouse) -> NightlyReport:
     """Run the job and file its report. A failed guardrail is reported, not raised.
 
     Scores move as activity ages out of its windows, so the job is worth running even on a day
-    without new data. It can be restarted at any point.
+    without new data. Every serving table that has been published before moves to the new time with
+    them. The job can be restarted at any point.
     """
     started_at = datetime.now(timezone.utc)
-    added = refresh_enrichment(
-        book.interactions, book.tables["model_replies"], warehouse, book.as_of
-    )
-    book = book.using(enriched_calls=enrichment_store(warehouse))
-    book = publish_recommendations(publish_serving(book, warehouse, "customer_360"), warehouse)
+    replies = book.tables["model_replies"]
+    inputs = {
+        "added": partial(refresh_enrichment, book.interactions, replies, warehouse, book.as_of),
+        "renewals": partial(materialize, book.renewals),
+    }
+    added, renewals = run_together(warehouse.spark, inputs).values()
+    book = book.using(enriched_calls=enrichment_store(warehouse), renewals=renewals)
+    book = publish_layer(book, warehouse, names=())
 
     by_status = book.recommendations.selectExpr(
         f"count_if({RECOMMENDED}) AS recommended_rows", f"count_if({SUPPRESSED}) AS suppressed_rows"

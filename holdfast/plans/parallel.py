@@ -23,7 +23,7 @@ def run_together(
     Waits for every job, then raises the first failure if there was one.
     """
     in_callers_job_group = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+    with ThreadPoolExecutor(max_workers=len(jobs) or 1) as pool:
         running = {name: pool.submit(in_callers_job_group(job)) for name, job in jobs.items()}
     return {name: job.result() for name, job in running.items()}
 

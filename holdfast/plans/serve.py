@@ -1,37 +1,58 @@
 """Publishing the tables that agents and reports read.
 
 A full refresh returns the book as built on what it wrote, so that the next layer reads the
-published table instead of computing it again. A partial one takes the ids of some parties, as
-prepared by ``broadcast_if_small``, aggregates only their rows and carries all others over.
+published table instead of computing it again. A partial one takes a ``key_set`` of parties, and
+reads, computes and writes only their rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from holdfast.operators.catalog import action_catalog
-from holdfast.operators.households import bundle_gaps_of
-from holdfast.operators.rows import replace_rows, rows_with
+from holdfast.operators.guardrails import guardrail_report
+from holdfast.operators.households import bundle_gaps_of, retention_worklist
+from holdfast.operators.rows import key_set, picker, replace_rows, rows_with, stack
 from holdfast.plans import layout
 from holdfast.plans.book import Book
-from holdfast.plans.parallel import publish_together
-from holdfast.sources.scratch import broadcast_if_small, materialize
+from holdfast.plans.curate import CURATED_TABLES
+from holdfast.plans.parallel import publish_together, run_together
+from holdfast.sources.scratch import materialize
 from holdfast.sources.warehouse import Warehouse
 
+# Where a book's tables are published. The recommendations are built on the serving tables.
 SERVING_TABLES = {
     "customer_360": layout.CUSTOMER_360,
     "timeline": layout.TIMELINE,
     "bundle_gaps": layout.BUNDLE_GAPS,
     "suppressions": layout.SUPPRESSIONS,
 }
+PLACES = {
+    **CURATED_TABLES,
+    **SERVING_TABLES,
+    "activity": layout.ACTIVITY,
+    "call_sentiment": layout.CALL_SENTIMENT,
+    "recommendations": layout.RECOMMENDATIONS,
+}
+
+
+def published(warehouse: Warehouse, names: Iterable[str] = PLACES) -> list[str]:
+    """Those of a book's tables that the warehouse has."""
+    return [name for name in names if warehouse.exists(PLACES[name])]
+
+
+def publish_serving(
+    book: Book, warehouse: Warehouse, *names: str, buckets: int | None = None
+) -> Book:
+    """Replace the named tables with fresh snapshots. See ``Warehouse.publish`` for ``buckets``."""
 
+    def publish(name: str) -> DataFrame:
+        return warehouse.publish(PLACES[name], getattr(book, name), buckets=buckets)
 
-def publish_serving(book: Book, warehouse: Warehouse, *names: str) -> Book:
-    """Replace the named ``SERVING_TABLES`` with fresh snapshots."""
-    written = publish_together(
-        warehouse, {SERVING_TABLES[name]: getattr(book, name) for name in names}
-    )
-    return book.using(**{name: written[SERVING_TABLES[name]] for name in names})
+    return book.using(**run_together(warehouse.spark, {n: partial(publish, n) for n in names}))
 
 
 def publish_recommendations(book: Book, warehouse: Warehouse) -> Book:
@@ -43,27 +64,71 @@ def publish_recommendations(book: Book, warehouse: Warehouse) -> Book:
     return book.using(recommendations=publish_together(warehouse, tables)[layout.RECOMMENDATIONS])
 
 
-def refresh_customers(book: Book, parties: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Recompute some parties in the published customer table, and return the new table.
+def publish_layer(book: Book, warehouse: Warehouse, names: Iterable[str] = SERVING_TABLES) -> Book:
+    """Publish some tables as of the book's time, and with them the customers, the recommendations
+    and whatever else of the serving layer has been published before."""
+    others = published(warehouse, [*SERVING_TABLES, "activity", "call_sentiment"])
+    names = dict.fromkeys(["customer_360", *names, *others])
+    book = publish_recommendations(publish_serving(book, warehouse, *names), warehouse)
+    rerank_worklist(warehouse)
+    return book
+
+
+def publish_worklist(warehouse: Warehouse, buckets: int | None = None) -> DataFrame:
+    """Rank the published customers into the retention worklist."""
+    customers = warehouse.read(layout.CUSTOMER_360)
+    worklist = retention_worklist(customers, bundle_gaps_of(customers))
+    return warehouse.publish(layout.WORKLIST, worklist, buckets=buckets)
 
-    Those who are no longer customers are deleted.
-    """
-    fresh = book.restricted_to(parties).customer_360
-    return warehouse.publish(
-        layout.CUSTOMER_360, _upserted(warehouse, layout.CUSTOMER_360, parties, fresh)
-    )
 
+def rerank_worklist(warehouse: Warehouse) -> None:
+    """Publish the worklist anew if there is one. One changed score can move every rank."""
+    if warehouse.exists(layout.WORKLIST):
+        publish_worklist(warehouse)
 
-def refresh_customers_and_actions(book: Book, parties: DataFrame, warehouse: Warehouse) -> None:
-    """Recompute some parties in both the published customers and the recommendations."""
-    part = book.restricted_to(parties)
-    fresh = materialize(part.customer_360)
-    customers = _upserted(warehouse, layout.CUSTOMER_360, parties, fresh)
-    housemates = rows_with(customers, broadcast_if_small(fresh.select("household_id")))
-    ranked = part.using(customer_360=fresh, bundle_gaps=bundle_gaps_of(housemates)).recommendations
-    actions = _upserted(warehouse, layout.RECOMMENDATIONS, parties, ranked)
-    publish_together(warehouse, {layout.CUSTOMER_360: customers, layout.RECOMMENDATIONS: actions})
 
+def publish_guardrails(book: Book, warehouse: Warehouse) -> DataFrame:
+    """Hold the published recommendations against the book's claims and bills; file the report."""
+    report = guardrail_report(warehouse.read(layout.RECOMMENDATIONS), book.claims, book.billing)
+    return warehouse.publish(layout.GUARDRAIL_REPORT, report)
 
-def _upserted(warehouse: Warehouse, table: str, parties: DataFrame, fresh: DataFrame) -> DataFrame:
-    return replace_rows(warehouse.read(table, fresh.schema), parties, fresh)
+
+def refresh_parties(
+    part: Book, parties: DataFrame, warehouse: Warehouse, names: Iterable[str] = PLACES
+) -> None:
+    """Replace some parties' rows in the customer table, and in those named that are published.
+
+    ``part`` is the book ``restricted_to`` the parties. The bundle gaps are replaced for the
+    households that they have left or live in. The customer table is written last, as it alone
+    tells a rerun after a stop where they used to live.
+    """
+    names, keys = published(warehouse, names), dict.fromkeys(PLACES, parties)
+    has_customers = warehouse.exists(layout.CUSTOMER_360)
+    if has_customers and {"bundle_gaps", "recommendations"} & set(names):
+        part = part.with_shared_inputs_stored()
+        fresh = materialize(part.customer_360)
+        before = warehouse.read(layout.CUSTOMER_360, fresh.schema)
+        keys["bundle_gaps"] = _households_of(parties, before, fresh)
+        members = replace_rows(picker(keys["bundle_gaps"])(before), parties, fresh)
+        part = part.using(customer_360=fresh, bundle_gaps=bundle_gaps_of(members))
+    elif "bundle_gaps" in names:
+        warehouse.require(layout.CUSTOMER_360)
+
+    def replace(name: str) -> None:
+        warehouse.replace(PLACES[name], keys[name], getattr(part, name))
+
+    run_together(warehouse.spark, {n: partial(replace, n) for n in names if n != "customer_360"})
+    if has_customers:
+        replace("customer_360")
+
+
+def with_housemates(parties: DataFrame, book: Book, warehouse: Warehouse) -> DataFrame:
+    """The parties, and all who live where they do in the book or did when last published."""
+    everyone = book.tables["parties"]
+    homes = _households_of(parties, warehouse.read(layout.CUSTOMER_360), everyone)
+    return key_set(stack([rows_with(everyone, homes), parties]), "party_id")
+
+
+def _households_of(parties: DataFrame, *tables: DataFrame) -> DataFrame:
+    residents = stack(table.select("party_id", "household_id") for table in tables)
+    return key_set(picker(parties)(residents), "household_id")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.operators import recommendations, suppression
+from holdfast.operators import action_history, recommendations, suppression
 from holdfast.operators.execution import status_changes
 from holdfast.plans.act import adopt_action_log, execute_requests, queue_alerts
 from holdfast.plans.book import Book
@@ -107,24 +107,36 @@ def suppressed_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 def action_execution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Execute the agents' requests against a copy of the log, and return each decision."""
     book = open_book(spark, data_dir)
-    return _execute(book, book.flagged_actions, new_warehouse(spark)).drop("channel")
+    return _execute(book, book.counted_actions, new_warehouse(spark)).drop("channel")
 
 
 def alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Execute the agents' requests, and return the chat alerts queued for the granted ones."""
     book, warehouse = open_book(spark, data_dir), new_warehouse(spark)
-    offers = materialize(recommendations.action_offers(book.flagged_actions))
+    offers = materialize(recommendations.action_offers(book.counted_actions))
     return queue_alerts(_execute(book, offers, warehouse), offers, warehouse)
 
 
 def action_feedback_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend, execute, and recommend again: executed actions come back under cooldown."""
     book, warehouse = open_book(spark, data_dir).with_customers_stored(), new_warehouse(spark)
-    before = materialize(recommendations.action_offers(book.flagged_actions))
+    before = materialize(recommendations.action_offers(book.counted_actions))
     decisions = _execute(book, before, warehouse)
     book = book.over(adopt_action_log(book.tables, warehouse))
     log = book.tables["action_log"]
-    return status_changes(before, book.flagged_actions, decisions, log, book.as_of)
+    return status_changes(before, book.counted_actions, decisions, log, book.as_of)
+
+
+def action_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each executed action with the cooldown and contact rules that it broke at the time."""
+    book = open_book(spark, data_dir)
+    return action_history.action_log_audit(book.tables["action_log"], book.interactions)
+
+
+def action_outcome_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per action and month: the outcomes, the cost, and the premium cancelled soon after."""
+    tables = open_book(spark, data_dir).tables
+    return action_history.action_outcome_report(tables["action_log"], tables["policies"])
 
 
 def _execute(book: Book, offers: DataFrame, warehouse: Warehouse) -> DataFrame:

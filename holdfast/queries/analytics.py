@@ -61,32 +61,32 @@ def approx_customer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def action_value_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and expected value per action and status."""
-    return action_reports.action_value_by_status(open_book(spark, data_dir).flagged_actions)
+    return action_reports.action_value_by_status(open_book(spark, data_dir).counted_actions)
 
 
 def action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per action and status."""
-    return action_reports.action_counts(open_book(spark, data_dir).flagged_actions)
+    return action_reports.action_counts(open_book(spark, data_dir).counted_actions)
 
 
 def action_value_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The book's expected action value, split into recommended and suppressed."""
-    return action_reports.action_value_split(open_book(spark, data_dir).flagged_actions)
+    return action_reports.action_value_split(open_book(spark, data_dir).counted_actions)
 
 
 def supervisor_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recommended actions that wait for a supervisor."""
-    return action_reports.supervisor_queue(open_book(spark, data_dir).flagged_actions)
+    return action_reports.supervisor_queue(open_book(spark, data_dir).counted_actions)
 
 
 def suppression_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each rule blocked: actions, customers, their risk and the value given up."""
-    return action_reports.suppression_audit(open_book(spark, data_dir).flagged_actions)
+    return action_reports.suppression_audit(open_book(spark, data_dir).counted_actions)
 
 
 def rule_value_forgone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rules in order of the expected value that they cost."""
-    return action_reports.rule_value_forgone(open_book(spark, data_dir).flagged_actions)
+    return action_reports.rule_value_forgone(open_book(spark, data_dir).counted_actions)
 
 
 def customer_actions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,11 @@ from holdfast.operators import churn, households, rollups, situation, timeline
 from holdfast.plans import layout
 from holdfast.plans.book import Book
 from holdfast.plans.merge import merge_extract, refresh_after_merge, staged_extract
+from holdfast.plans.pages import customer_pages, publish_pages
 from holdfast.plans.parallel import run_together
 from holdfast.plans.serve import publish_serving
 from holdfast.queries.inputs import new_warehouse, open_book
+from holdfast.sources.scratch import materialize
 
 
 def policy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,5 +149,13 @@ def household_bundle_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retention_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """All at-risk customers who renew within 45 days, ranked by loss and by risk."""
-    book = open_book(spark, data_dir)
-    return households.retention_worklist(book.customer_360, book.bundle_gaps)
+    customers = open_book(spark, data_dir).customer_360
+    customers = materialize(customers.select(*households.WORKLIST_INPUTS))
+    return households.retention_worklist(customers, households.bundle_gaps_of(customers))
+
+
+def customer_page_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the book for one-customer reads, and serve the page of each party asked about."""
+    book, warehouse = open_book(spark, data_dir), new_warehouse(spark)
+    publish_pages(book, warehouse)
+    return customer_pages(warehouse, book.tables["agent_questions"])

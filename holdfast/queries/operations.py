@@ -4,10 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.functions.codes import RECOMMENDED, SUPPRESSED
+from holdfast.functions.expressions import aliased
 from holdfast.operators import guardrails
-from holdfast.plans.enrich import refresh_enrichment
+from holdfast.operators.rollups import per_party, with_rollups
+from holdfast.operators.skew import join_skewed
+from holdfast.plans import layout
+from holdfast.plans.act import adopt_action_log, execute_requests, refresh_after_execution
+from holdfast.plans.enrich import enrichment_store, refresh_enrichment
+from holdfast.plans.merge import merge_extract, refresh_after_merge, staged_extract
 from holdfast.plans.nightly import run_nightly
+from holdfast.plans.parallel import run_together
 from holdfast.plans.rebuild import rebuild_warehouse
+from holdfast.plans.serve import publish_guardrails, publish_layer
 from holdfast.queries.inputs import (
     RECOMMENDATION_SUMMARY,
     REPORTING_TIME,
@@ -16,6 +25,7 @@ from holdfast.queries.inputs import (
     until_last_week,
 )
 from holdfast.sources.tables import ParquetTables, small_table
+from holdfast.sources.warehouse import Warehouse
 
 _NIGHTLY_COLUMNS = {
     "new_transcripts": "bigint",
@@ -33,7 +43,7 @@ _NIGHTLY_COLUMNS = {
 def guardrail_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five conduct guardrails on the recommended actions."""
     book = open_book(spark, data_dir)
-    report = guardrails.guardrail_report(book.flagged_actions, book.claims, book.billing)
+    report = guardrails.guardrail_report(book.counted_actions, book.claims, book.billing)
     return report.select("check_name", "violations", "passed")
 
 
@@ -68,3 +78,65 @@ def full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = ParquetTables(spark, data_dir)
     book = rebuild_warehouse(tables["staged_lines"], tables, new_warehouse(spark), REPORTING_TIME)
     return book.recommendations.select(*RECOMMENDATION_SUMMARY)
+
+
+def serving_layer_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the serving tables, and keep them current through a merge and the agents' requests.
+
+    Returns each customer's rows in them at the end, with the actions that are still recommended,
+    that the merge blocked, and that were executed.
+    """
+    book, warehouse = open_book(spark, data_dir), new_warehouse(spark)
+    book = book.over(adopt_action_log(book.tables, warehouse))
+    refresh_enrichment(book.interactions, book.tables["model_replies"], warehouse, book.as_of)
+    enriched = book.using(enriched_calls=enrichment_store(warehouse))
+    extract = staged_extract(book.tables["staged_lines"])
+    jobs = {
+        "first": lambda: publish_layer(enriched.with_shared_inputs_stored(), warehouse),
+        "merged": lambda: book.over(merge_extract(book.tables, extract, warehouse)),
+    }
+    first, merged = run_together(spark, jobs).values()
+
+    refresh_after_merge(merged, extract, warehouse)
+    offered = warehouse.read(layout.RECOMMENDATIONS)
+    decisions = execute_requests(book.tables["action_requests"], offered, warehouse, book.as_of)
+    merged = merged.using(enriched_calls=enrichment_store(warehouse))
+    refresh_after_execution(merged, decisions, warehouse)
+    publish_guardrails(merged, warehouse)
+    return _served_customers(warehouse, first.recommendations, offered, decisions)
+
+
+def _served_customers(
+    warehouse: Warehouse, before_merge: DataFrame, after_merge: DataFrame, decisions: DataFrame
+) -> DataFrame:
+    def actions(condition: str) -> str:
+        return f"sort_array(collect_set(action_type) FILTER (WHERE {condition}))"
+
+    at_the_end = {
+        "action_rows": "count(*)",
+        "recommended_value": f"sum(expected_value) FILTER (WHERE {RECOMMENDED})",
+        "recommended": actions(RECOMMENDED),
+    }
+    lists = {
+        "recommended": "recommended",
+        "blocked_by_merge": "array_intersect(open_before, blocked_after)",
+        "executed": "executed",
+    }
+    counts = ("timeline_rows", "suppression_rows", "action_rows")
+    customers, gaps = map(warehouse.read, (layout.CUSTOMER_360, layout.BUNDLE_GAPS))
+    return with_rollups(
+        join_skewed(customers, gaps, ["household_id"], "left"),
+        per_party(warehouse.read(layout.TIMELINE), {"timeline_rows": "count(*)"}),
+        per_party(warehouse.read(layout.SUPPRESSIONS), {"suppression_rows": "count(*)"}),
+        per_party(warehouse.read(layout.RECOMMENDATIONS), at_the_end),
+        per_party(before_merge, {"open_before": actions(RECOMMENDED)}),
+        per_party(after_merge, {"blocked_after": actions(SUPPRESSED)}),
+        per_party(decisions, {"executed": actions("success")}),
+    ).selectExpr(
+        "party_id",
+        "churn_risk_score",
+        "primary_cross_sell_lob",
+        *aliased({name: f"coalesce({name}, 0)" for name in counts}),
+        "recommended_value",
+        *aliased({name: f"coalesce({listed}, array())" for name, listed in lists.items()}),
+    )

@@ -4,16 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.functions.expressions import named
+from holdfast.operators.rows import rows_with
 from holdfast.plans.book import Book
+from holdfast.plans.embed import backfill_vectors, learn_embedder
 from holdfast.plans.index import (
     build_vector_index,
     refresh_term_index,
+    reindex_parties,
     search_meaning_approximately,
 )
+from holdfast.plans.merge import staged_extract
 from holdfast.plans.parallel import run_together
 from holdfast.queries.inputs import new_warehouse, open_book, until_last_week
 from holdfast.search import answers
-from holdfast.search.keyword import documents, index_rows, keyword_hits, term_statistics
+from holdfast.search.keyword import (
+    documents,
+    index_rows,
+    keyword_hits,
+    term_changes,
+    term_statistics,
+)
 from holdfast.search.ranking import ANSWER_DEPTH, FUSION_DEPTH, Depth, fuse_rankings
 from holdfast.search.semantic import call_vectors, semantic_hits
 from holdfast.sources.scratch import materialize
@@ -28,6 +39,16 @@ def search_index_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return term_statistics(refresh_term_index(book.interactions, warehouse))
 
 
+def search_index_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the summaries, let the index follow the staged extract, and count what changed."""
+    book, warehouse = open_book(spark, data_dir), new_warehouse(spark)
+    before = refresh_term_index(book.interactions, warehouse)
+    extract = staged_extract(book.tables["staged_lines"])
+    parties = extract.replaced_keys("interactions")
+    after = reindex_parties(parties, extract.new_rows("interactions"), warehouse)
+    return term_changes(after, removed=rows_with(before, parties), added=rows_with(after, parties))
+
+
 def keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The interactions whose summaries best match the words of each question."""
     return _described_hits(open_book(spark, data_dir)).select(
@@ -66,15 +87,31 @@ def approx_semantic_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return hits.select(*_HIT, "similarity")
 
 
+def call_embedding_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn to embed calls, give those without a vector one, and tell which questions find each."""
+    book, warehouse = open_book(spark, data_dir), new_warehouse(spark)
+    estimates = learn_embedder(book, warehouse)
+    store = backfill_vectors(book, warehouse).drop("model")
+    finders = (
+        semantic_hits(store, book.tables["agent_questions"])
+        .groupBy("interaction_id")
+        .agg(*named({"finders": "sort_array(collect_list(question_id))"}))
+    )
+    return estimates.join(finders, "interaction_id", "left").selectExpr(
+        *estimates.columns, "coalesce(finders, array()) AS found_by"
+    )
+
+
 def answer_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """One grounded prompt per question."""
-    return _context(spark, open_book(spark, data_dir)).drop("question", "facts")
+    context = _context(spark, open_book(spark, data_dir))
+    return context.drop("question", "source_evidence", "figure_evidence")
 
 
 def question_answering(spark: SparkSession, data_dir: str) -> DataFrame:
     """An answer with citations for each question.
 
-    The retrieved facts answer by themselves here. ``answer_questions`` takes a language model.
+    The facts that bear on it answer here. ``answer_questions`` takes a language model.
     """
     return answers.answer_questions(_context(spark, open_book(spark, data_dir)))
 
@@ -104,5 +141,5 @@ def _context(spark: SparkSession, book: Book) -> DataFrame:
     )
     scored = ready["book"]
     return answers.answer_context(
-        book.tables["agent_questions"], ready["hits"], scored.customer_360, scored.flagged_actions
+        book.tables["agent_questions"], ready["hits"], scored.customer_360, scored.counted_actions
     )

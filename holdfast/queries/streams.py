@@ -53,7 +53,7 @@ def stream_action_execution(spark: SparkSession, data_dir: str) -> DataFrame:
     book, warehouse = open_book(spark, data_dir), new_warehouse(spark)
     adopt_action_log(book.tables, warehouse)
     requests = _replay(spark, data_dir, "action_requests")
-    offers = materialize(action_offers(book.flagged_actions))
+    offers = materialize(action_offers(book.counted_actions))
     jobs.execute_actions(requests, lambda: offers, lambda: book.as_of, warehouse).awaitTermination()
     granted = warehouse.read(layout.REQUEST_DECISIONS, ddl(DECISION_COLUMNS)).where("success")
     logged = action_log(warehouse).join(granted.select("log_id", "request_id"), "log_id")

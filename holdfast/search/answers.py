@@ -5,17 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.expressions import literal, named
+from holdfast.functions.expressions import literal, named, record
 from holdfast.functions.text import render
 from holdfast.operators.action_reports import action_counts
 from holdfast.operators.churn import CHURN_MODEL
-from holdfast.operators.enrichment import enrich_calls, transcribed_calls
+from holdfast.operators.enrichment import distinct_calls, enrich_calls
 from holdfast.operators.language_model import LanguageModel, complete
 from holdfast.operators.portfolio import portfolio_stats
+from holdfast.operators.recommendations import with_copies
 from holdfast.operators.rollups import per_party
-from holdfast.operators.rows import rows_with
+from holdfast.operators.rows import key_set, picker
 from holdfast.operators.skew import join_skewed
-from holdfast.sources.scratch import broadcast_if_small, materialize
+from holdfast.search.extractive import figure_evidence, source_evidence, with_extracted_answer
+from holdfast.sources.scratch import materialize
 
 NOTHING_MATCHED = "No interaction matched the question."
 
@@ -51,6 +53,26 @@ _PROFILE_FACTS = {
     "lines held": "lob_count",
 }
 
+# The subject of each figure that can answer a question, about a customer and about the book.
+_PROFILE_SUBJECTS = {
+    "premium": "price",
+    "days to renewal": "renewal",
+    "churn risk score": "leaving",
+    "reason codes": "leaving",
+    "open claims": "claims",
+    "days of the oldest open claim": "claims",
+    "actions": "actions",
+}
+_PORTFOLIO_SUBJECTS = {
+    "with_rate_shock": "price",
+    "high_risk": "leaving",
+    "used_churn_language": "leaving",
+    "with_open_claim": "claims",
+    "payment_distress": "payment",
+    "mentioned_competitor": "competitors",
+    "negative_sentiment": "mood",
+}
+
 # The parts of a source line. A part whose value is missing is left out.
 _SOURCE_PARTS = (
     "{hit_rank}. [{interaction_id}] {summary}",
@@ -64,17 +86,16 @@ _SOURCE_PARTS = (
 def describe_hits(hits: DataFrame, interactions: DataFrame, model_replies: DataFrame) -> DataFrame:
     """Add each hit's topic and summary, and what the model made of it if it is an answered call.
 
-    Only the hits' own rows are shuffled and only their replies are parsed.
+    Only the hits' own rows are shuffled and only their replies are parsed. Transcripts are looked
+    at only to tell whether a hit on the phone has one.
     """
-    hits = materialize(hits)
-    found = broadcast_if_small(hits.select("interaction_id"))
-    rows = materialize(rows_with(interactions, found).dropDuplicates(["interaction_id"]))
-    calls = transcribed_calls(rows).select("interaction_id")
-    readings = enrich_calls(calls, rows_with(model_replies, found))
-    details = rows.select("interaction_id", "topic", "summary").join(
-        readings.select("interaction_id", *_CALL_DETAILS), "interaction_id", "left"
-    )
-    return join_skewed(hits, details, ["interaction_id"], "left")
+    hits, call = materialize(hits), ["interaction_id", "party_id"]
+    of_hits = picker(key_set(hits, "interaction_id"))
+    rows = of_hits(interactions)
+    readings = enrich_calls(distinct_calls(rows), of_hits(model_replies))
+    details = rows.select(*call, "topic", "summary").distinct()
+    details = details.join(readings.select(*call, *_CALL_DETAILS), call, "left")
+    return join_skewed(hits, details, call, "left")
 
 
 def answer_context(
@@ -83,9 +104,15 @@ def answer_context(
     customer_360: DataFrame,
     recommendations: DataFrame,
 ) -> DataFrame:
-    """One row per question with its ``prompt``, and the ``facts`` and ``source_ids`` within it."""
+    """One row per question with its ``prompt`` and the ``source_ids`` within it.
+
+    The same sources, and the customer's or else the book's figures, also come as evidence for
+    ``with_extracted_answer``.
+    """
     stats = portfolio_stats(customer_360)
-    portfolio = stats.selectExpr(_fact_list({name: name for name in stats.columns}))
+    figures = {name: name for name in stats.columns}
+    evidence = figure_evidence("PORTFOLIO", figures, _PORTFOLIO_SUBJECTS)
+    portfolio = stats.selectExpr(record({"text": _fact_list(figures), "evidence": evidence}))
     count = render("{action_name}, {status}: {action_rows}")
     counts = action_counts(recommendations).agg(F.expr(_joined(count, "; ")))
 
@@ -97,7 +124,7 @@ def answer_context(
     sections = (
         f"coalesce(sources, {literal(NOTHING_MATCHED)})",
         render("[PROFILE] {profile}"),
-        render("[PORTFOLIO] {portfolio}"),
+        render("[PORTFOLIO] {portfolio.text}"),
         render("[ACTIONS] {counts}"),
     )
     prompt = render(f"{_INSTRUCTIONS}\n\nQuestion: {{question}}\n\n{{facts}}")
@@ -111,18 +138,19 @@ def answer_context(
         "coalesce(action_rows, 0) AS action_rows",
         f"{prompt} AS prompt",
         "question",
-        "facts",
+        "coalesce(source_evidence, array()) AS source_evidence",
+        "coalesce(IF(party_id IS NULL, portfolio.evidence, figures), array()) AS figure_evidence",
     )
 
 
 def answer_questions(context: DataFrame, model: LanguageModel | None = None) -> DataFrame:
     """Answer each question of ``answer_context`` and list the sources that the answer cites.
 
-    Without a model, the answer is the labelled facts themselves, the best-matching source first.
+    Without a model, the answer is put together from the facts that bear on the question.
     """
     asked = ("question_id", "party_id", "question", "source_ids")
     if model is None:
-        answers = context.selectExpr(*asked, "facts AS answer")
+        answers = with_extracted_answer(context).select(*asked, "answer")
     else:
         answers = materialize(complete(context.select(*asked, "prompt"), model, "answer"))
     cited = "filter(source_ids, id -> contains(answer, concat('[', id, ']')))"
@@ -131,10 +159,13 @@ def answer_questions(context: DataFrame, model: LanguageModel | None = None) ->
 
 def _sources(hits: DataFrame) -> DataFrame:
     line = f"concat_ws(' ', {', '.join(map(render, _SOURCE_PARTS))})"
-    in_order = f"sort_array(collect_list(struct(hit_rank, interaction_id, {line} AS line)))"
+    evidence = source_evidence("interaction_id", "summary", *_CALL_DETAILS)
+    source = f"struct(hit_rank, interaction_id, {line} AS line, {evidence} AS evidence)"
+    in_order = f"sort_array(collect_list({source}))"
     measures = {
         "source_ids": f"{in_order}.interaction_id",
         "sources": f"array_join({in_order}.line, '\\n')",
+        "source_evidence": f"{in_order}.evidence",
     }
     return hits.groupBy("question_id").agg(*named(measures))
 
@@ -142,20 +173,24 @@ def _sources(hits: DataFrame) -> DataFrame:
 def _profiles(questions: DataFrame, customers: DataFrame, recommendations: DataFrame) -> DataFrame:
     """A text on each customer who is asked about. It names each action once, however many rows
     the action has."""
-    asked_about = broadcast_if_small(questions.select("party_id"))
+    asked_about = picker(key_set(questions, "party_id"))
     rules = _joined("suppression_rule_name", " and ")
     actions = (
-        rows_with(recommendations, asked_about)
+        asked_about(with_copies(recommendations))
         .groupBy("party_id", "action_name", "status")
-        .agg(*named({"rows": "count(*)", "rules": f"nullif({rules}, '')"}))
+        .agg(*named({"rows": "sum(copies)", "rules": f"nullif({rules}, '')"}))
     )
     action = render("{action_name} ({concat_ws(' by ', status, rules)})")
     listed = per_party(actions, {"action_rows": "sum(rows)", "actions": _joined(action, ", ")})
-    facts = _fact_list({"customer": "party_id", **_PROFILE_FACTS, "actions": "actions"})
+    facts = {"customer": "party_id", **_PROFILE_FACTS, "actions": "actions"}
     return (
-        rows_with(customers, asked_about)
+        asked_about(customers)
         .join(listed, "party_id", "left")
-        .selectExpr("party_id", "churn_risk_score", "action_rows", f"{facts} AS profile")
+        .selectExpr(
+            *("party_id", "churn_risk_score", "action_rows"),
+            f"{_fact_list(facts)} AS profile",
+            f"{figure_evidence('PROFILE', facts, _PROFILE_SUBJECTS)} AS figures",
+        )
     )
 
 

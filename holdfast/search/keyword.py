@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from holdfast.functions.expressions import evaluated_once, literal, named
 from holdfast.functions.text import words
-from holdfast.operators.rows import rows_with
+from holdfast.operators.rows import key_set, picker, stack
 from holdfast.search.ranking import ANSWER_DEPTH, Depth, best_hits
 from holdfast.sources.scratch import broadcast_if_small, materialize
 
@@ -60,18 +60,32 @@ def term_statistics(index: DataFrame) -> DataFrame:
     return index.where(f"NOT {DOCUMENT_ROW}").groupBy("term").agg(*named(measures))
 
 
+def term_changes(index: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
+    """``term_statistics`` of an index in which some rows were swapped for others, vanished terms
+    included, with the postings that each term really lost and gained."""
+    swapped = stack([removed.selectExpr("*", "-1 AS sign"), added.selectExpr("*", "1 AS sign")])
+    one_sided = {"postings_removed": "int(max(sign) < 0)", "postings_added": "int(min(sign) > 0)"}
+    differences = (
+        swapped.where(f"NOT {DOCUMENT_ROW}")
+        .groupBy("term", "interaction_id", "party_id", "occurrences")
+        .agg(*named(one_sided))
+        .drop("interaction_id", "party_id", "occurrences")
+    )
+    counts = stack([term_statistics(index), differences])
+    totals = {name: f"coalesce(sum({name}), 0)" for name in counts.columns[1:]}
+    return counts.groupBy("term").agg(*named(totals))
+
+
 def keyword_hits(index: DataFrame, questions: DataFrame, depth: Depth = ANSWER_DEPTH) -> DataFrame:
     """The best documents for each question by BM25, within its party's if it names one.
 
     Term rarity and mean length always cover the whole index.
     """
     terms = words("question")
-    wanted = questions.selectExpr(f"explode(array_append({terms}, '')) AS term")
-    postings = materialize(rows_with(index, broadcast_if_small(wanted)))
-    usage = materialize(
-        postings.groupBy("term").agg(*named({"holders": "count(*)", "length": "avg(length)"}))
-    )
-    total, mean_length = usage.where(DOCUMENT_ROW).select("holders", "length").first() or (0, None)
+    wanted = key_set(questions.selectExpr(f"explode({terms}) AS term"), "term")
+    postings = materialize(picker(wanted)(index))
+    usage = postings.groupBy("term").agg(*named({"holders": "count(*)"}))
+    total, mean_length = index.where(DOCUMENT_ROW).selectExpr("count(*)", "avg(length)").first()
 
     asked = questions.selectExpr(
         "question_id",
@@ -86,8 +100,7 @@ def keyword_hits(index: DataFrame, questions: DataFrame, depth: Depth = ANSWER_D
     # dropped where they arise, however many questions there are. A posting is offered to the whole
     # book and to its own party, so a question about a customer meets no one else's documents.
     offered = (
-        postings.where(f"NOT {DOCUMENT_ROW}")
-        .repartition("interaction_id")
+        postings.repartition("interaction_id")
         .selectExpr("*", "explode(array(TRUE, FALSE)) AS book_wide")
         .selectExpr("*", "IF(book_wide, '', party_id) AS scope")
     )

@@ -1,62 +1,55 @@
-"""Approximate book-wide search through an inverted file of call vectors.
+"""Approximate book-wide search through an inverted file of call vectors, in two levels.
 
-Calls are filed under the nearest of many centres. A question first looks into its nearest cells,
-which shows how far away its last hit lies. It then also looks into every cell whose border is well
-within that distance. How many cells that takes follows from the data: few where calls form tight
-groups, more where they do not.
+k-means divides all calls into regions, and each region's calls into cells. With ``n`` calls there
+are ``n ** (1/3)`` regions, as many cells in a region and as many calls in a cell, so neither a call
+nor a task ever meets more than that many centres.
+
+A question first looks into its nearest cells, which shows how far away its last hit lies. It then
+also looks into every region, and in it every cell, whose border is well within that distance. How
+many cells that takes follows from the data: few where calls form tight groups, more where they do
+not.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from holdfast.functions.expressions import literal, named, one_of
-from holdfast.functions.vectors import DIMENSIONS, dot, squared_distance
+from holdfast.functions.expressions import evaluated_once, literal, named
+from holdfast.functions.vectors import DIMENSIONS, dot, mean_vector, squared_distance
+from holdfast.operators.rows import picker
+from holdfast.operators.skew import join_skewed
 from holdfast.search.ranking import ANSWER_DEPTH, Depth, best_hits
 from holdfast.search.semantic import question_vectors
 from holdfast.sources.scratch import broadcast_if_small, materialize
 
-# This bounds the table of cells, which every task that places a question holds in full.
-MAX_CELLS = 4_096
-_TRAINING_CALLS_PER_CELL = 64
+FILED_CALLS = "interaction_id string, party_id string, unit array<double>, cell bigint"
+# A region is listed like a cell, with the whole book, 0, as its parent.
+CELLS = "parent bigint, cell bigint, calls bigint, centre array<double>"
 
-# The share of the last hit's distance within which a cell's border must lie. At 1 the search is
-# exact. In many dimensions, hardly any neighbour lies even half that far in one given direction.
+# The share of the last hit's distance within which a border must lie. At 1 the search is exact.
+# In many dimensions, hardly any neighbour lies even half that far in one given direction.
 REACH = 0.5
 
+_CALLS_PER_TASK = 100_000
+_ROUNDS = 2
+
 
-def file_calls(
-    calls: DataFrame, seed: int = 7, dimensions: int = DIMENSIONS
-) -> tuple[DataFrame, DataFrame]:
+def file_calls(calls: DataFrame, dimensions: int = DIMENSIONS) -> tuple[DataFrame, DataFrame]:
     """Give each of the ``call_vectors`` a ``cell``. Returns the calls and the cells.
 
-    The centres are placed from a sample, which decides only how even the cells are; every call is
-    filed. The calls come sorted, so a cell reads as a range and a crowded one spans several files.
+    Every call takes part in placing the centres. The calls come sorted, so a cell reads as a range
+    and a crowded one spans several files.
     """
-    calls = materialize(calls)
-    total = calls.count()
-    count = min(math.isqrt(total), MAX_CELLS)
-    if count < 2:
-        filed, centres = calls.selectExpr("*", "0 AS cell"), [[0.0] * dimensions]
-    else:
-        points = calls.withColumn("features", array_to_vector("unit"))
-        sample = points.sample(min(1.0, count * _TRAINING_CALLS_PER_CELL / total), seed)
-        means = KMeans(k=count, initMode="random", maxIter=4, seed=seed, predictionCol="cell")
-        model = means.fit(sample)
-        filed = materialize(model.transform(points).drop("features"))
-        centres = [centre.tolist() for centre in model.clusterCenters()]
-
-    numbers = pa.array(range(len(centres)), pa.int32())
-    cells = calls.sparkSession.createDataFrame(pa.table({"cell": numbers, "centre": centres}))
-    sizes = filed.groupBy("cell").agg(*named({"calls": "count(*)"}))
+    filed = materialize(calls.selectExpr("interaction_id", "party_id", "unit", "0L AS cell"))
+    parts = max(1, round(math.cbrt(filed.count())))
+    filed, regions = _divide(filed, parts, dimensions)
+    filed, cells = _divide(filed, parts, dimensions)
     in_order = filed.repartitionByRange("cell", "interaction_id").sortWithinPartitions("cell")
-    return in_order, sizes.join(cells, "cell")
+    return in_order, regions.unionByName(cells)
 
 
 def approximate_hits(
@@ -68,31 +61,76 @@ def approximate_hits(
     dimensions: int = DIMENSIONS,
 ) -> DataFrame:
     """The most similar calls within reach, for each question about the whole book."""
+    directories = cells.groupBy("parent").agg(
+        *named({"directory": "collect_list(struct(cell, calls, centre))"})
+    )
 
-    def look_into(asked: DataFrame, chosen_cells: str) -> DataFrame:
-        probes = asked.selectExpr("question_id", "wanted", f"explode({chosen_cells}) AS cell")
+    def look_around(asked: DataFrame) -> DataFrame:
+        regions = _descend(asked.selectExpr("*", "0L AS cell"), directories, depth.book, dimensions)
+        probes = _descend(regions, directories, depth.book, dimensions)
         return best_hits(_compare(filed_calls, probes, dimensions), "similarity", depth)
 
     about_book = question_vectors(questions, dimensions).where("party_id IS NULL")
-    placed = _place(about_book, cells, depth.book, dimensions)
-    last_hits = (
-        look_into(placed, "home_cells")
-        .groupBy("question_id")
-        .agg(*named({"radius": "sqrt(greatest(2 - 2 * min(similarity), 0))"}))
+    asked = about_book.selectExpr("question_id", "unit AS wanted")
+    within = f"{literal(reach)} * sqrt(greatest(2 - 2 * min(similarity), 0))"
+    first_hits = look_around(asked.selectExpr("*", "-1D AS within"))
+    radii = first_hits.groupBy("question_id").agg(*named({"within": within}))
+    return look_around(asked.join(radii, "question_id"))
+
+
+def _divide(filed: DataFrame, parts: int, dimensions: int) -> tuple[DataFrame, DataFrame]:
+    """Divide every cell into at most ``parts`` by Lloyd's method, all cells at once.
+
+    A large cell's calls are dealt into blocks, each of which is sent that cell's centres.
+    """
+    blocks = filed.groupBy("cell").agg(*named({"blocks": f"count(*) DIV {_CALLS_PER_TASK} + 1"}))
+    members = materialize(
+        join_skewed(filed, blocks, ["cell"], "inner")
+        .withColumnRenamed("cell", "parent")
+        .selectExpr("*", "xxhash64(interaction_id, party_id, parent) AS draw")
+        .selectExpr("*", "pmod(hash(draw), blocks) AS block")
     )
-    within_reach = f"filter(borders, b -> b.gap <= {literal(reach)} * radius).cell"
-    return look_into(
-        placed.join(last_hits, "question_id"), f"array_union(home_cells, {within_reach})"
+    dealt = members.selectExpr("*", f"parent * {parts} + 1 + pmod(draw, {parts}) AS cell")
+    centre = "min_by(unit, draw)"
+    for _ in range(_ROUNDS + 1):
+        centres = dealt.groupBy("parent", "blocks", "cell").agg(*named({"centre": centre}))
+        centres, centre = materialize(centres), mean_vector("unit", dimensions)
+        dealt = _under_nearest(members, centres)
+    filed = materialize(dealt.select(*filed.columns))
+    sizes = filed.groupBy("cell").agg(*named({"calls": "count(*)"}))
+    return filed, centres.join(sizes, "cell").select("parent", "cell", "calls", "centre")
+
+
+def _under_nearest(members: DataFrame, centres: DataFrame) -> DataFrame:
+    """Each member with the ``cell`` of its parent whose centre is nearest."""
+    rows_per_product = 4_096
+
+    def matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+        return vectors.combine_chunks().flatten().to_numpy().reshape(len(vectors), -1)
+
+    def assign(calls: pa.Table, cells: pa.Table) -> pa.Table:
+        nearest = [np.empty(0, int)]
+        if len(calls):
+            cells = cells.sort_by("cell")
+            points, means = matrix(calls["unit"]), matrix(cells["centre"])
+            for start in range(0, len(points), rows_per_product):
+                products = points[start : start + rows_per_product] @ means.T
+                nearest.append(((means**2).sum(axis=1) - 2 * products).argmin(axis=1))
+        return calls.append_column("cell", cells["cell"].take(np.concatenate(nearest)))
+
+    offered = centres.selectExpr(
+        "parent AS home", "explode(sequence(0, blocks - 1)) AS place", "cell", "centre"
     )
+    tiles = members.groupBy("parent", "block").cogroup(offered.groupBy("home", "place"))
+    return tiles.applyInArrow(assign, f"{members.schema.toNullable().toDDL()}, cell bigint")
 
 
-def _place(asked: DataFrame, cells: DataFrame, hits: int, dimensions: int) -> DataFrame:
-    """Give each question its ``home_cells``, the nearest that hold enough calls for a full answer,
-    and for every cell the least distance at which a call in it can lie."""
-    directory = cells.agg(F.expr("collect_list(struct(cell, calls, centre))")).scalar()
-    far = squared_distance("unit", "c.centre", dimensions)
+def _descend(asked: DataFrame, directories: DataFrame, hits: int, dimensions: int) -> DataFrame:
+    """Go from each question's ``cell`` into its parts: the nearest ones that hold enough calls for
+    a full answer, and any other in which a call can lie ``within`` that distance."""
+    far = squared_distance("wanted", "c.centre", dimensions)
     nearest_first = f"sort_array(transform(directory, c -> struct({far} AS far, c AS entry)))"
-    home_count = f"""
+    enough = f"""
         aggregate(
             nearest.entry.calls,
             struct(0L AS calls, 0 AS cells),
@@ -102,17 +140,16 @@ def _place(asked: DataFrame, cells: DataFrame, hits: int, dimensions: int) -> Da
                 seen
             )
         ).cells"""
-    # A cell lies wholly beyond the plane halfway between its centre and the nearest one.
+    # A part lies wholly beyond the plane halfway between its centre and the nearest one.
     apart = f"sqrt({squared_distance('n.entry.centre', 'nearest[0].entry.centre', dimensions)})"
     gap = f"coalesce(try_divide(n.far - nearest[0].far, 2 * {apart}), 0)"
+    close = f"filter(nearest, n -> {gap} <= within).entry.cell"
+    kept = ("question_id", "wanted", "within")
     return (
-        asked.withColumn("directory", directory)
-        .selectExpr("question_id", "unit", f"{nearest_first} AS nearest")
+        join_skewed(asked.withColumnRenamed("cell", "parent"), directories, ["parent"], "inner")
+        .selectExpr(*kept, f"{evaluated_once(nearest_first)} AS nearest")
         .selectExpr(
-            "question_id",
-            "unit AS wanted",
-            f"slice(nearest.entry.cell, 1, {home_count}) AS home_cells",
-            f"transform(nearest, n -> struct(n.entry.cell AS cell, {gap} AS gap)) AS borders",
+            *kept, f"explode(array_union(slice(nearest.entry.cell, 1, {enough}), {close})) AS cell"
         )
     )
 
@@ -120,15 +157,10 @@ def _place(asked: DataFrame, cells: DataFrame, hits: int, dimensions: int) -> Da
 def _compare(filed_calls: DataFrame, probes: DataFrame, dimensions: int) -> DataFrame:
     """The cosine of each question and every call in the cells that it probes."""
     probes = broadcast_if_small(probes)
-    # Naming the cells, of which there are at most MAX_CELLS, lets the scan skip all others.
-    probed = probes.selectExpr("collect_set(cell)").first()[0]
-    return (
-        filed_calls.where(one_of("cell", probed))
-        .join(probes, "cell")
-        .selectExpr(
-            "question_id",
-            "TRUE AS book_wide",
-            "interaction_id",
-            f"{dot('wanted', 'unit', dimensions)} AS similarity",
-        )
+    probed = picker(probes.select("cell").distinct())(filed_calls)
+    return join_skewed(probed, probes, ["cell"], "inner").selectExpr(
+        "question_id",
+        "TRUE AS book_wide",
+        "interaction_id",
+        f"{dot('wanted', 'unit', dimensions)} AS similarity",
     )

@@ -1,13 +1,16 @@
 """The staging folder: CSV files on one side, the table of staged lines on the other.
 
-A file belongs to the raw table that its path within the folder starts with, and may be compressed::
+A file belongs to the first raw table that starts a part of its path, and may be compressed::
 
     claims.csv
     party_north.csv
+    2026/claims.csv
     billing/2026-10-03.csv.gz
     target_table=parties/file_name=north.csv/part=0/part-00000.txt
 
-The last form is the one written here. It keeps a large delivery in several parts.
+The last form is the one written here. It keeps a large delivery in several parts. A CSV file of no
+table stops the load, which would otherwise publish a table without its rows. Other files are
+skipped.
 """
 
 from __future__ import annotations
@@ -26,8 +29,9 @@ _TABLE_BY_PREFIX = {
     **{table: table for table in RAW_TABLES},
     **{id_column(table).removesuffix("_id"): table for table in RAW_TABLES},
 }
-_PREFIX = rf"\A(?:target_table=)?({'|'.join(_TABLE_BY_PREFIX)})(?![a-z])"
+_PREFIX = rf"(?:\A|/)(?:target_table=)?({'|'.join(_TABLE_BY_PREFIX)})(?![a-z])"
 _DELIVERY = r"(?<=/file_name=)[^/]+"
+_NO_TABLE = "none"
 
 
 def write_staged_files(
@@ -75,16 +79,19 @@ def read_staged_files(spark: SparkSession, folder: str, multiline: bool = False)
             "_metadata.file_modification_time AS modified",
             "_metadata.file_block_start AS block",
         )
-        .where("prefix <> ''")
+        .where("prefix <> '' OR lower(path) RLIKE '[.]csv([.][a-z0-9]+)?$'")
         .selectExpr(
             "* EXCEPT (prefix)",
-            f"{lookup('prefix', _TABLE_BY_PREFIX)} AS target_table",
+            f"{lookup('prefix', _TABLE_BY_PREFIX | {'': _NO_TABLE})} AS target_table",
             "monotonically_increasing_id() AS position",
         )
     )
     landing = scratch_folder(spark, "staged-lines")
     blocks.write.partitionBy("target_table").parquet(landing)
     landed = spark.read.schema(blocks.schema).parquet(landing)
+    if Folder(spark, landing).exists(f"target_table={_NO_TABLE}"):
+        stray = landed.where(f"target_table = {literal(_NO_TABLE)}").first().path
+        raise ValueError(f"{stray} in {folder} is not named after any raw table")
 
     delivery = _unescaped(f"regexp_substr({_unescaped('path')}, {literal(_DELIVERY)})")
     starts = _block_starts(landed).selectExpr(

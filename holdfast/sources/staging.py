@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from holdfast.functions.csv_fields import field_values, has_open_quote, is_malformed, typed
 from holdfast.functions.expressions import (
@@ -21,6 +22,7 @@ from holdfast.functions.expressions import (
     record,
 )
 from holdfast.sources.schemas import COLUMNS, MAX_LENGTHS, RAW_TABLES, REQUIRED_KEYS, id_column
+from holdfast.sources.scratch import scratch_folder
 
 LINE_COLUMNS = tuple(COLUMNS["staged_lines"])
 REJECT_COLUMNS = {**COLUMNS["staged_lines"], "reason": "string", "column_name": "string"}
@@ -28,17 +30,39 @@ REJECT_COLUMNS = {**COLUMNS["staged_lines"], "reason": "string", "column_name":
 _FIELDS = field_values("line_text")
 
 
+def checked_lines(lines: DataFrame) -> DataFrame:
+    """The data lines of all raw tables, each split and checked once and stored by its table.
+
+    A sound line keeps its ``fields``, and any other its text and its ``fault``. The functions
+    below take these in place of staged lines, and then do not check them again.
+    """
+    verdict = record({"fields": "fields", "fault": _fault_by_table()})
+    checked = (
+        _data_lines(lines, RAW_TABLES)
+        .selectExpr(*LINE_COLUMNS, f"inline({_with_fields(verdict)})")
+        .withColumns(
+            {
+                "fields": F.expr("IF(fault IS NULL, fields, NULL)"),
+                "line_text": F.expr("IF(fault IS NULL, NULL, line_text)"),
+            }
+        )
+    )
+    folder = scratch_folder(lines.sparkSession, "checked-lines")
+    checked.write.partitionBy("target_table").parquet(folder)
+    return lines.sparkSession.read.schema(checked.schema).parquet(folder)
+
+
 def typed_rows(lines: DataFrame, table: str, *line_columns: str) -> DataFrame:
     """The loadable lines of a table in its columns, after any named columns of the line itself."""
     columns = {
         name: typed(_field(table, name), data_type) for name, data_type in COLUMNS[table].items()
     }
-    return (
-        _data_lines(lines, [table])
-        .selectExpr("*", f"{evaluated_once(_FIELDS)} AS fields")
-        .where(f"{_first_fault(table)} IS NULL")
-        .selectExpr(*line_columns, *aliased(columns))
-    )
+    if "fault" in lines.columns:
+        sound = lines.where(f"target_table = {literal(table)} AND fault IS NULL")
+    else:
+        split = _data_lines(lines, [table]).selectExpr("*", f"{evaluated_once(_FIELDS)} AS fields")
+        sound = split.where(f"{_first_fault(table)} IS NULL")
+    return sound.selectExpr(*line_columns, *aliased(columns))
 
 
 def latest_rows(lines: DataFrame, table: str) -> DataFrame:
@@ -54,17 +78,20 @@ def latest_rows(lines: DataFrame, table: str) -> DataFrame:
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The data lines of all raw tables that cannot be loaded, with the reason and the column."""
-    fault = first_match(
-        (f"target_table = {literal(table)}", _first_fault(table)) for table in RAW_TABLES
-    )
+    if "fault" not in lines.columns:
+        fault = f"explode({_with_fields(_fault_by_table())}) AS fault"
+        lines = _data_lines(lines, RAW_TABLES).selectExpr(*LINE_COLUMNS, fault)
+    return lines.where("fault IS NOT NULL").selectExpr(*LINE_COLUMNS, "fault.*")
+
+
+def _with_fields(expression: str) -> str:
+    """An array of one value, computed from the line's ``fields``."""
     # In a lambda, the checks of all tables do not become one generated method too long to compile.
-    checked = f"explode(transform(array({_FIELDS}), fields -> {fault}))"
-    return (
-        _data_lines(lines, RAW_TABLES)
-        .selectExpr(*LINE_COLUMNS, f"{checked} AS fault")
-        .where("fault IS NOT NULL")
-        .selectExpr(*LINE_COLUMNS, "fault.*")
-    )
+    return f"transform(array({_FIELDS}), fields -> {expression})"
+
+
+def _fault_by_table() -> str:
+    return first_match((f"target_table = {literal(t)}", _first_fault(t)) for t in RAW_TABLES)
 
 
 def _data_lines(lines: DataFrame, tables: Sequence[str]) -> DataFrame:

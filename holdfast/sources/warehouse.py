@@ -2,29 +2,40 @@
 
 Every write goes to a new numbered folder and counts only once its marker exists::
 
-    app/action_log/00000001-snapshot/part-*.parquet
-    app/action_log/00000002-append/part-*.parquet
-    app/action_log/_committed/00000001-snapshot
-    app/action_log/_committed/00000002-append
-
-A table is its latest snapshot plus the appends after it. Nothing is overwritten or removed, so
-readers are never disturbed and a table can be rebuilt from itself. Each table has one writer at a
-time.
+    serving/customer_360/00000001-snapshot/part-*.parquet
+    serving/customer_360/00000002-replace/keys/part-*.parquet
+    serving/customer_360/00000002-replace/rows/part-*.parquet
+    serving/customer_360/_committed/00000001-snapshot
+    serving/customer_360/_committed/00000002-replace
+
+A table is its latest snapshot plus the appends and replacements after it. Nothing is overwritten or
+removed, so readers are never disturbed and a table can be rebuilt from itself. Each table has one
+writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from holdfast.operators.skew import join_skewed
 from holdfast.sources.filesystem import Folder
 from holdfast.sources.tables import empty_table
 
+# Every number of buckets divides this one, so a party's slot gives its bucket in any table.
+PARTY_SLOTS = 65_536
+_PARTY_SLOT = f"pmod(xxhash64(party_id), {PARTY_SLOTS})"
+
 _MARKERS = "_committed"
 _SNAPSHOT = "snapshot"
 _APPEND = "append"
+_REPLACE = "replace"
+_BUCKET = re.compile(r"party_bucket_of_(?P<count>\d+)=(?P<number>\d+)")
+_COMMIT_NUMBER = r"int(regexp_extract(_metadata.file_path, '.*/([0-9]{8})-', 1))"
 
 
 class MissingTable(Exception):
@@ -38,32 +49,86 @@ class Warehouse:
         self.spark = spark
         self.folder = Folder(spark, root)
 
-    def publish(self, table: str, rows: DataFrame, batch: str | None = None) -> DataFrame:
+    def publish(
+        self, table: str, rows: DataFrame, batch: str | None = None, buckets: int | None = None
+    ) -> DataFrame:
         """Replace the table's content and return what was written.
 
         A write that names a ``batch`` happens once; repeating it returns the first one's rows.
+        With ``buckets``, a power of two, the rows are laid out in that many folders by a hash of
+        ``party_id`` and sorted by it. Later snapshots of the table keep that layout.
         """
-        return self._write_rows(table, _SNAPSHOT, rows, batch)
+        if not (buckets := buckets or self._bucket_count(table)):
+            return self._write_rows(table, _SNAPSHOT, rows, batch)
+        if PARTY_SLOTS % buckets:
+            raise ValueError(f"the buckets must be a power of two up to {PARTY_SLOTS}: {buckets}")
+        bucket = f"party_bucket_of_{buckets}"
+        # Rebalancing spreads the bucket of a very large party over several tasks.
+        dealt = rows.selectExpr("*", f"{_PARTY_SLOT} % {buckets} AS {bucket}")
+        in_order = dealt.hint("rebalance", bucket).sortWithinPartitions(bucket, "party_id")
+
+        def write(path: str) -> None:
+            in_order.write.partitionBy(bucket).parquet(path)
+            if not self._buckets(path):
+                # An empty table needs one file too, to remember its columns and its layout.
+                empty_table(self.spark, rows.schema).write.parquet(f"{path}/{bucket}=0")
+
+        return self._scan([self._commit(table, _SNAPSHOT, write, batch)], rows.schema)
 
     def append(self, table: str, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Add all of the rows or none, and return those added. ``batch`` is as in ``publish``."""
         return self._write_rows(table, _APPEND, rows, batch)
 
+    def replace(
+        self, table: str, keys: DataFrame, rows: DataFrame, batch: str | None = None
+    ) -> DataFrame:
+        """Put ``rows`` in the place of all rows with one of the ``keys``, and return them.
+
+        Only the keys and the new rows are written, and readers leave the old rows out until the
+        next snapshot. A table is always replaced by the same key columns.
+        """
+
+        def write(path: str) -> None:
+            keys.write.parquet(f"{path}/keys")
+            rows.write.parquet(f"{path}/rows")
+
+        return self._scan([f"{self._commit(table, _REPLACE, write, batch)}/rows"], rows.schema)
+
     def publish_files(self, name: str, write: Callable[[str], None]) -> str:
         """Publish whatever ``write`` saves at the path it is given, and return that path."""
         return self._commit(name, _SNAPSHOT, write, batch=None)
 
-    def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
-        """The table as it stands now. Given a schema, a table never written reads as empty."""
-        if schema is None:
-            return self.spark.read.parquet(*self.paths(table))
-        if not self.exists(table):
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*self.paths(table))
+    def read(
+        self,
+        table: str,
+        schema: StructType | str | None = None,
+        slots: Collection[int] | None = None,
+    ) -> DataFrame:
+        """The table as it stands now. Given a schema, a table never written reads as empty.
 
-    def compact(self, table: str) -> DataFrame:
-        """Fold a table's appends into one snapshot of evenly sized files."""
-        return self.publish(table, self.read(table).hint("rebalance"))
+        Given some ``party_slots``, the buckets that hold none of them are not opened.
+        """
+        if schema is not None and not self.exists(table):
+            return empty_table(self.spark, schema)
+        paths = self.paths(table)
+        replacements = [path for path in paths if _kind(path) == _REPLACE]
+        folders = [f"{path}/rows" if path in replacements else path for path in paths]
+        since = paths.index(replacements[0]) if replacements else len(paths)
+        older, newer = folders[:since], folders[since:]
+        sample = folders[-1]
+        if slots is not None and (buckets := self._buckets(paths[0])):
+            wanted = {slot % int(buckets[0]["count"]) for slot in slots}
+            older[:1] = [f"{paths[0]}/{b.string}" for b in buckets if int(b["number"]) in wanted]
+            sample = f"{paths[0]}/{buckets[0].string}"
+        schema = schema or self._scan([sample]).schema
+        if not replacements:
+            return self._scan(older, schema)
+        keys = self._scan([f"{path}/keys" for path in replacements])
+        return self._without_replaced(older, newer, keys, schema)
+
+    def compact(self, table: str, buckets: int | None = None) -> DataFrame:
+        """Fold a table's appends and replacements into one snapshot of evenly sized files."""
+        return self.publish(table, self.read(table).hint("rebalance"), buckets=buckets)
 
     def exists(self, table: str) -> bool:
         """Whether any write to the table has finished."""
@@ -83,17 +148,49 @@ class Warehouse:
         self.require(table)
         live: list[str] = []
         for name in self._committed(table):
-            if name.split("-")[1] == _SNAPSHOT:
+            if _kind(name) == _SNAPSHOT:
                 live.clear()
             live.append(self.folder.path(f"{table}/{name}"))
         return live
 
+    def superseded(self, table: str) -> list[str]:
+        """The folders from before the latest snapshot, which no reader opens any more."""
+        oldest_live = self.paths(table)[0]
+        names = (name for name in self.folder.names(table) if name != _MARKERS)
+        paths = (self.folder.path(f"{table}/{name}") for name in names)
+        return [path for path in paths if path < oldest_live]
+
     def _committed(self, table: str) -> list[str]:
         return self.folder.names(f"{table}/{_MARKERS}")
 
+    def _buckets(self, path: str) -> list[re.Match]:
+        names = self.folder.names(path.removeprefix(f"{self.folder.root}/"))
+        return list(filter(None, map(_BUCKET.fullmatch, names)))
+
+    def _bucket_count(self, table: str) -> int | None:
+        buckets = self._buckets(self.paths(table)[0]) if self.exists(table) else []
+        return int(buckets[0][1]) if buckets else None
+
+    def _scan(self, folders: list[str], schema: StructType | str | None = None) -> DataFrame:
+        if not folders:
+            return empty_table(self.spark, schema)
+        reader = self.spark.read.option("recursiveFileLookup", True)
+        return (reader.schema(schema) if schema else reader).parquet(*folders)
+
+    def _without_replaced(
+        self, older: list[str], newer: list[str], keys: DataFrame, schema: StructType | str
+    ) -> DataFrame:
+        shown = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        full = StructType([*shown, *(key for key in keys.schema if key.name not in shown.names)])
+        rows = self._scan(older, full).selectExpr("*", "0 AS _commit")
+        rows = rows.union(self._scan(newer, full).selectExpr("*", _COMMIT_NUMBER))
+        replaced = keys.selectExpr("*", f"{_COMMIT_NUMBER} AS _replaced").groupBy(*keys.columns)
+        latest = replaced.agg(F.expr("max(_replaced) AS _replaced"))
+        marked = join_skewed(rows, latest, keys.columns, "left")
+        return marked.where("_commit >= coalesce(_replaced, 0)").select(*shown.names)
+
     def _write_rows(self, table: str, kind: str, rows: DataFrame, batch: str | None) -> DataFrame:
-        path = self._commit(table, kind, rows.write.parquet, batch)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        return self._scan([self._commit(table, kind, rows.write.parquet, batch)], rows.schema)
 
     def _commit(
         self, table: str, kind: str, write: Callable[[str], None], batch: str | None
@@ -111,3 +208,12 @@ class Warehouse:
         write(path)
         self.folder.create(f"{table}/{_MARKERS}/{name}")
         return path
+
+
+def party_slots(parties: DataFrame) -> list[int]:
+    """What ``Warehouse.read`` needs to know of some parties to open only their buckets."""
+    return parties.selectExpr(f"collect_set({_PARTY_SLOT})").first()[0]
+
+
+def _kind(commit: str) -> str:
+    return commit.rpartition("/")[2].split("-")[1]

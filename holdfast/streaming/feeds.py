@@ -29,7 +29,7 @@ def replay(rows: DataFrame, table: str, batches: int = 3) -> DataFrame:
     folder = scratch_folder(spark, f"replay-{table}")
     dealt = rows.selectExpr("*", f"pmod(monotonically_increasing_id(), {batches:d}) AS delivery")
     dealt.write.partitionBy("delivery").parquet(folder)
-    files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
+    files = spark.read.format("binaryFile").load(folder).count()
     if not files:
         # An empty table still arrives as one batch, so that the job publishes its tables.
         rows.write.parquet(f"{folder}/empty")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import ChainMap
 from collections.abc import Callable
 from datetime import datetime
 from functools import partial
@@ -10,28 +9,24 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from holdfast.functions.expressions import any_of, literal, named
-from holdfast.operators.rows import stack
-from holdfast.operators.suppression import fired_rules, rule_matches
+from holdfast.functions.expressions import literal, named
+from holdfast.operators import suppression
+from holdfast.operators.rollups import as_activity
+from holdfast.operators.rows import key_set, picker, stack
+from holdfast.operators.timeline import interaction_events
 from holdfast.plans import layout
 from holdfast.plans.act import execute_requests
 from holdfast.plans.book import Book
 from holdfast.plans.enrich import enrich_arrivals, enrichment_store, replace_enrichment
 from holdfast.plans.load import split_lines
 from holdfast.plans.parallel import run_together
-from holdfast.plans.serve import (
-    publish_recommendations,
-    publish_serving,
-    refresh_customers_and_actions,
-)
-from holdfast.sources.schemas import RAW_TABLES, TIME, ddl, schema_of
-from holdfast.sources.scratch import broadcast_if_small
+from holdfast.plans.serve import publish_recommendations, publish_serving, refresh_parties
+from holdfast.sources.schemas import RAW_TABLES, ddl, schema_of
+from holdfast.sources.scratch import materialize
 from holdfast.sources.staging import REJECT_COLUMNS, typed_rows
 from holdfast.sources.warehouse import Warehouse
 from holdfast.streaming.runner import start_stream
 
-_BLOCKED_SCHEMA = f"party_id string, rule_id string, trigger_rows bigint, last_trigger_at {TIME}"
-
 
 def load_staged_lines(
     lines: DataFrame, warehouse: Warehouse, every: str | None = None
@@ -89,26 +84,33 @@ def refresh_serving(
     """Append arriving interactions to the raw table, and keep customers and actions in step.
 
     ``current_book`` supplies the other tables and the time for each batch. Once both tables are
-    published, a batch recomputes only the parties in it. Moving everyone else along with the clock
-    is the nightly job's work.
+    published, a batch recomputes and writes only the parties in it, and likewise their suppressions
+    and timeline if those are published. It never rereads the history: the stream keeps each party's
+    condensed activity. Moving everyone else along with the clock is the nightly job's work.
     """
-    received = layout.raw("interactions")
 
     def refresh(batch: DataFrame, label: str) -> None:
         book = current_book()
-        arrived = warehouse.append(received, batch, label)
-        so_far = warehouse.read(received, schema_of("interactions"))
-        if warehouse.exists(layout.ENRICHED_CALLS):
-            enrich_arrivals(arrived, book.tables["model_replies"], warehouse, book.as_of)
-        else:
-            # Calls that were loaded before the stream began count too.
-            replace_enrichment(so_far, book.tables["model_replies"], warehouse, book.as_of)
-        book = book.over(ChainMap({"interactions": so_far}, book.tables))
+        _catch_up(book, warehouse)
+        arrived = warehouse.append(layout.raw("interactions"), batch, label)
+        parties = key_set(arrived, "party_id")
+        earlier = picker(parties)(warehouse.read(layout.ACTIVITY))
+        activity = book.condense(earlier.unionByName(as_activity(arrived)))
+        replies = book.tables["model_replies"]
+        intake = {
+            "activity": partial(warehouse.replace, layout.ACTIVITY, parties, activity, label),
+            "calls": partial(enrich_arrivals, arrived, replies, warehouse, book.as_of),
+        }
+        activity = run_together(warehouse.spark, intake)["activity"]
+        if warehouse.exists(layout.TIMELINE):
+            warehouse.append(layout.TIMELINE, interaction_events(arrived), label)
+
         book = book.using(enriched_calls=enrichment_store(warehouse))
         if warehouse.exists(layout.CUSTOMER_360) and warehouse.exists(layout.RECOMMENDATIONS):
-            parties = broadcast_if_small(arrived.select("party_id").distinct())
-            refresh_customers_and_actions(book, parties, warehouse)
+            part = book.restricted_to(parties).using(interactions=activity)
+            refresh_parties(part, parties, warehouse, ("suppressions", "recommendations"))
         else:
+            book = book.using(interactions=warehouse.read(layout.ACTIVITY))
             publish_recommendations(publish_serving(book, warehouse, "customer_360"), warehouse)
 
     return start_stream("serving_refresh", interactions, warehouse, refresh, every)
@@ -123,30 +125,31 @@ def block_contacts(
     """Keep a table of the parties that a rule on interactions blocks.
 
     Each batch inserts the newly blocked, updates the counts of the others and releases those whose
-    block has lapsed. For that the stream holds on to just the contacts that still meet a rule. A
-    running count in Spark's state store could only rise, and would block a party for ever.
+    block has lapsed, and writes no one else's rows. For that the stream holds on to counts of the
+    triggers by when they lapse. A running count in Spark's state store could only rise, and would
+    block a party for ever.
     """
 
     def upsert(batch: DataFrame, label: str) -> None:
         book = current_book()
         rules = [rule for rule in book.rules.conduct(book.as_of) if rule.table == "interactions"]
-        arrived = batch.drop("transcript_text", "summary")
-        contacts = warehouse.read(layout.BLOCKING_CONTACTS, arrived.schema).unionByName(arrived)
-        relevant = contacts.where(any_of(rule.condition for rule in rules))
-        held = warehouse.publish(layout.BLOCKING_CONTACTS, relevant, label)
-        counts = (
-            rule_matches(held, rules, "interaction_date")
-            .groupBy("party_id", "rule_id")
-            .agg(*named({"trigger_rows": "count(*)", "last_trigger_at": "max(interaction_date)"}))
-        )
-        warehouse.publish(layout.BLOCKED_PARTIES, fired_rules(counts, book.customers, rules))
+        held = warehouse.read(layout.BLOCKING_CONTACTS, suppression.TRIGGER_COUNTS)
+        lapsed = held.where(suppression.has_lapsed(book.as_of))
+        parties = key_set(stack([suppression.rule_matches(batch, rules), lapsed]), "party_id")
+        of_parties = picker(parties)
+        counts = materialize(suppression.trigger_counts(of_parties(held), batch, rules, book.as_of))
+        totals = counts.groupBy("party_id", "rule_id").agg(*named(suppression.TRIGGER_TOTALS))
+        blocked = suppression.fired_rules(totals, of_parties(book.customers), rules)
+        # The counts go last: until they are committed, a replay starts from the same ones.
+        warehouse.replace(layout.BLOCKED_PARTIES, parties, blocked, label)
+        warehouse.replace(layout.BLOCKING_CONTACTS, parties, counts, label)
 
     return start_stream("contact_blocks", interactions, warehouse, upsert, every)
 
 
 def blocked_parties(warehouse: Warehouse) -> DataFrame:
     """The table that ``block_contacts`` keeps: one row per party and rule that blocks it."""
-    return warehouse.read(layout.BLOCKED_PARTIES, _BLOCKED_SCHEMA)
+    return warehouse.read(layout.BLOCKED_PARTIES, suppression.FIRED_RULES)
 
 
 def execute_actions(
@@ -162,3 +165,15 @@ def execute_actions(
         execute_requests(batch, current_recommendations(), warehouse, clock())
 
     return start_stream("action_execution", requests, warehouse, execute, every)
+
+
+def _catch_up(book: Book, warehouse: Warehouse) -> None:
+    """Enrich and condense, once, the interactions that were loaded before the stream began."""
+    stores = (layout.ENRICHED_CALLS, layout.ACTIVITY)
+    if missing := [table for table in stores if not warehouse.exists(table)]:
+        history = warehouse.read(layout.raw("interactions"), schema_of("interactions"))
+        if layout.ENRICHED_CALLS in missing:
+            replace_enrichment(history, book.tables["model_replies"], warehouse, book.as_of)
+        if layout.ACTIVITY in missing:
+            activity = book.condense(as_activity(history))
+            warehouse.publish(layout.ACTIVITY, activity.sortWithinPartitions("party_id"))

@@ -12,7 +12,9 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
+from holdfast.operators.rows import LISTED_KEYS_SETTING
 from holdfast.operators.skew import HOT_GROUP_ROWS_SETTING
 from holdfast.queries.inputs import REPORTING_TIME
 from holdfast.sources.filesystem import Folder
@@ -29,6 +31,7 @@ AS_IF_LARGE = {
     "spark.sql.shuffle.partitions": "3",
     BROADCAST_ROWS_SETTING: "0",
     HOT_GROUP_ROWS_SETTING: "4",
+    LISTED_KEYS_SETTING: "0",
 }
 
 _ARROW_TYPES = {
@@ -126,11 +129,40 @@ def assert_same_rows(actual, expected):
 def final_plan(frame):
     """Run a DataFrame and return the physical plan that it ended with."""
     frame.collect()
+    return _explained(frame)
+
+
+def all_plans(make):
+    """The physical plan of the DataFrame that ``make`` returns, and of each one that it stores or
+    collects on the way there."""
+    frames = []
+
+    def noting(name):
+        action = getattr(ClassicDataFrame, name)
+
+        def act(frame, *arguments):
+            frames.append(frame)
+            return action(frame, *arguments)
+
+        return mock.patch.object(ClassicDataFrame, name, act)
+
+    with noting("checkpoint"), noting("collect"):
+        make().collect()
+    return [_explained(frame) for frame in frames]
+
+
+def _explained(frame):
     with redirect_stdout(io.StringIO()) as printed:
         frame.explain()
     return printed.getvalue().partition("Initial Plan")[0]
 
 
+def last_written(warehouse, table_name):
+    """The rows in the latest commit of a table."""
+    folder = Path(warehouse.paths(table_name)[-1])
+    return pq.read_table(folder / "rows" if (folder / "rows").exists() else folder).to_pylist()
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for the length of a block."""
