@@ -8,6 +8,7 @@ import pytest
 from holdfast.functions.text import render
 from holdfast.operators.candidates import Eligibility
 from holdfast.operators.catalog import Action, action_catalog
+from holdfast.operators.rows import key_set
 from holdfast.operators.suppression import TriggeredRule
 from holdfast.plans import layout
 from holdfast.plans.act import (
@@ -21,7 +22,7 @@ from holdfast.plans.book import Book, HouseRules
 from holdfast.queries.inputs import open_book
 from holdfast.sources.scratch import materialize
 from tests.books import at_risk_couple, customers
-from tests.support import NOW, ago, day, keyed, rows_of, table
+from tests.support import AS_IF_LARGE, NOW, ago, day, keyed, rows_of, settings, table
 
 
 def fired(book):
@@ -173,6 +174,29 @@ def test_requests_are_decided_and_logged_once(spark, warehouse, recommendations)
     assert warehouse.read(layout.REQUEST_DECISIONS).count() == 5
 
 
+def test_a_party_with_a_third_of_the_requests_is_one_join_key(spark, warehouse, recommendations):
+    requests = spark.range(3000).selectExpr(
+        "id AS request_id",
+        "IF(id % 3 = 0, 'A', string(id)) AS party_id",
+        "'PROACTIVE_WINBACK' AS action_type",
+        "'agent' AS executed_by",
+    )
+    with settings(spark, AS_IF_LARGE):
+        assert key_set(requests, "party_id").count() == 2001
+        decisions = execute_requests(requests, recommendations, warehouse, NOW)
+    errors = keyed(decisions.groupBy("error").count(), "error", "count")
+    assert errors == {None: 1, "DUPLICATE": 999, "NOT_FOUND": 2000}
+
+
+def test_a_request_redelivered_after_its_cooldown_is_not_logged_again(
+    spark, warehouse, recommendations
+):
+    request = requests_for_a(spark, (1, "PROACTIVE_WINBACK"))
+    for as_of in (NOW, ago(-40)):
+        execute_requests(request, recommendations, warehouse, as_of)
+    assert action_log(warehouse).count() == 1
+
+
 def test_an_action_taken_elsewhere_is_logged_once_with_defaults(spark, warehouse):
     hold = spark.range(2).selectExpr("'A' AS party_id", "'*' AS action_type", "'Legal' AS notes")
     assert [log_actions(hold, warehouse, NOW).count() for _ in range(2)] == [1, 0]

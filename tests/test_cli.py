@@ -1,12 +1,14 @@
 """The command line, run the way a scheduler would."""
 
 import json
+from collections import Counter
 
 import pytest
 
 from holdfast.cli import main
 from holdfast.cli.commands import REPORTS, STREAM_INPUTS
 from holdfast.plans import layout
+from holdfast.plans.pages import customer_pages
 from holdfast.sources.csv_export import header_line
 from holdfast.sources.schemas import RAW_TABLES
 from holdfast.sources.tables import read_table
@@ -109,6 +111,42 @@ def test_one_customer_can_be_looked_up(spark, served, tmp_path):
     assert list(keyed(spark.read.parquet(str(out)), "party_id")) == [party]
 
 
+def test_one_partys_worklist_entry_keeps_its_book_wide_ranks(spark, served, tmp_path):
+    assert holdfast("report retention_worklist", served, "--output", tmp_path / "all") == 0
+    (third,) = spark.read.parquet(str(tmp_path / "all")).where("rank_expected_loss = 3").collect()
+    options = ("--party", third.party_id, "--output", tmp_path / "one")
+    assert holdfast("report retention_worklist", served, *options) == 0
+    assert spark.read.parquet(str(tmp_path / "one")).collect() == [third]
+
+
+def test_a_page_reads_one_bucket_of_each_table_and_follows_a_merge(
+    warehouse, couple_data, tmp_path, capsys
+):
+    assert holdfast("pages", warehouse, "--data", couple_data, *AS_OF) == 0
+    page = customer_pages(warehouse, "A")
+    sections = {"PROFILE": 1, "WORKLIST": 1, "CALL": 1, "EVENT": 18, "RECOMMENDED": 4}
+    assert Counter(row.section for row in page.collect()) == sections | {"SUPPRESSED": 1}
+    for files, buckets in ((page, 1), (warehouse.read(layout.TIMELINE), 2)):
+        assert len({file.split("/")[-2] for file in files.inputFiles()}) == buckets
+
+    moved_out = stage(tmp_path / "newer", {"parties": [{"party_id": "A"}]})
+    assert holdfast("merge", warehouse, "--source", moved_out, "--data", couple_data, *AS_OF) == 0
+    capsys.readouterr()
+    assert holdfast("page", warehouse, "--party", "A") == 0
+    assert "NOT_FOUND" in capsys.readouterr().out
+    assert warehouse.read(layout.WORKLIST).isEmpty()
+    assert holdfast(f"superseded {layout.WORKLIST}", warehouse) == 0
+    assert capsys.readouterr().out.endswith("/00000001-snapshot\n")
+
+
+def test_the_serving_layer_is_published_and_the_log_reviewed(warehouse, tiny_data, capsys):
+    assert holdfast("serve", warehouse, "--data", tiny_data, *AS_OF) == 0
+    assert warehouse.read(layout.GUARDRAIL_REPORT).count() == 5
+    for subject, column in (("conduct", "breached_rules"), ("outcomes", "premium_lost")):
+        assert holdfast(f"audit {subject}", warehouse, "--data", tiny_data) == 0
+        assert column in capsys.readouterr().out
+
+
 def test_a_metric_request_agrees_with_ad_hoc_sql(spark, served, tmp_path):
     request = ("--by", "status", "--measure", "customers", "--output", tmp_path / "metric")
     counted = "SELECT status, count(DISTINCT party_id) customers FROM recommendations GROUP BY ALL"
@@ -119,6 +157,8 @@ def test_a_metric_request_agrees_with_ad_hoc_sql(spark, served, tmp_path):
 
 
 def test_questions_are_searched_and_answered_from_the_indexes(served, tiny_data, capsys):
+    assert holdfast("train embeddings", served, "--data", tiny_data, *AS_OF) == 0
+    assert holdfast("embed", served, "--data", tiny_data) == 0
     for command in ("index", "search approximate", "answer", "train themes", "predict themes"):
         assert holdfast(command, served, "--data", tiny_data) == 0
     assert "hit_rank" in capsys.readouterr().out

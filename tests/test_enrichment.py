@@ -7,13 +7,30 @@ import pytest
 from pyspark import TaskContext
 from pyspark.errors import PythonException
 
+from holdfast.learning.transcripts import churn_language_examples
 from holdfast.operators import enrichment
 from holdfast.operators.keyword_signals import Lexicon, keyword_call_signals
 from holdfast.operators.language_model import complete
-from holdfast.plans.enrich import EnrichmentRun, all_replies, ask_model, refresh_enrichment
+from holdfast.plans import layout
+from holdfast.plans.enrich import (
+    EnrichmentRun,
+    all_replies,
+    ask_model,
+    enrichment_store,
+    refresh_enrichment,
+)
 from holdfast.queries import calls
 from holdfast.queries.statements import statement
-from tests.support import NOW, keyed, read_rows, rows_of, run_sql, table
+from tests.support import (
+    NOW,
+    Stopped,
+    keyed,
+    read_rows,
+    rows_of,
+    run_sql,
+    stop_before_commit,
+    table,
+)
 
 
 def parsed(spark, replies, *columns):
@@ -124,6 +141,41 @@ def test_a_retried_task_stores_each_reply_once(spark, warehouse):
     assert sorted(keyed(stored, "reply_id", "interaction_id").values()) == sorted(ids)
 
 
+def test_word_lists_stand_in_only_until_a_model_has_answered(spark, warehouse):
+    interactions = phone_calls(spark, "I will cancel", "Hi")
+    delivered = table(spark, "model_replies")
+
+    def signals():
+        refresh_enrichment(interactions, all_replies(delivered, warehouse), warehouse, NOW)
+        return keyed(enrichment_store(warehouse), "interaction_id", "ai_churn_signal")
+
+    assert [ask_model(interactions, delivered, warehouse, NOW).count() for _ in range(2)] == [2, 0]
+    assert signals() == {"I will cancel": True, "Hi": False}
+    known = all_replies(delivered, warehouse)
+    assert churn_language_examples(interactions, known, NOW).where("label IS NOT NULL").isEmpty()
+
+    def contrary_model(prompts):
+        return [json.dumps({"churn_signal": prompt.endswith("Hi")}) for prompt in prompts]
+
+    assert ask_model(interactions, known, warehouse, NOW, contrary_model).count() == 2
+    assert signals() == {"I will cancel": False, "Hi": True}
+
+
+def test_a_job_that_fails_late_keeps_the_chunks_that_it_has_paid_for(spark, warehouse):
+    ids = [f"call {number}" for number in range(50)]
+    interactions, delivered = phone_calls(spark, *ids), table(spark, "model_replies")
+
+    def ask():
+        return ask_model(interactions, delivered, warehouse, NOW, lambda p: ["{}"] * len(p), 20)
+
+    with stop_before_commit(layout.MODEL_REPLIES, after=1), pytest.raises(Stopped):
+        ask()
+    kept = all_replies(delivered, warehouse).count()
+    assert 0 < kept < 30 and ask().count() == 50 - kept
+    stored = keyed(all_replies(delivered, warehouse), "reply_id", "interaction_id")
+    assert sorted(stored.values()) == sorted(ids)
+
+
 def test_a_model_that_loses_replies_fails_the_job(spark):
     prompts = spark.range(3, numPartitions=1).selectExpr("id", "'hello' AS prompt")
     with pytest.raises(PythonException, match="1 replies came back for 3 prompts"):

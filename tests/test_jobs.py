@@ -1,14 +1,19 @@
 """The end-to-end jobs give the same tables as plain SQL, also after being stopped halfway."""
 
 import json
+import shutil
+from collections import Counter
 from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal
 from pathlib import Path
 
 import pytest
 
-from holdfast.plans import layout
+from holdfast.plans import layout, serve
+from holdfast.plans.act import adopt_action_log, execute_requests, refresh_after_execution
+from holdfast.plans.book import Book
 from holdfast.plans.enrich import enrichment_store, refresh_enrichment
+from holdfast.plans.index import refresh_term_index, term_index
 from holdfast.plans.inputs import CurrentTables
 from holdfast.plans.merge import merge_extract, refresh_after_merge, staged_extract
 from holdfast.plans.nightly import REPORT_FILE, run_nightly
@@ -16,13 +21,16 @@ from holdfast.plans.rebuild import rebuild_warehouse
 from holdfast.queries import customers, operations
 from holdfast.queries.inputs import open_book
 from holdfast.queries.statements import statement
+from holdfast.search.keyword import documents, index_rows
 from holdfast.sources.schemas import CHILD_TABLES, COLUMNS, RAW_TABLES
 from holdfast.sources.tables import ParquetTables
 from tests.support import (
     NOW,
     Stopped,
+    ago,
     assert_same_rows,
     keyed,
+    last_written,
     read_rows,
     rows_of,
     run_sql,
@@ -40,6 +48,14 @@ _PARSERS = {
     "decimal(5,4)": lambda text: Decimal(text).quantize(Decimal("0.0001"), ROUND_HALF_UP),
 }
 
+SERVED = {
+    layout.CUSTOMER_360: "customer_360",
+    layout.TIMELINE: "customer_timeline",
+    layout.BUNDLE_GAPS: "household_bundle_gap",
+    layout.SUPPRESSIONS: "suppression_list",
+    layout.RECOMMENDATIONS: "next_best_actions",
+}
+
 
 @pytest.fixture(params=["data", "hostile_data"])
 def folder(request):
@@ -97,7 +113,10 @@ def test_a_partial_refresh_equals_a_full_one_over_the_merged_tables(spark, folde
     touched |= {row["household_id"] for row in extract["households"]}
     merged = write_tables(tmp_path, **merged_by_hand(folder), **history(folder))
 
-    refreshed = customers.incremental_customer_refresh(spark, folder)
+    (tmp_path / "needed").mkdir()
+    for name in (*RAW_TABLES, "model_replies", "staged_lines"):
+        shutil.copy(f"{folder}/{name}.parquet", tmp_path / "needed")
+    refreshed = customers.incremental_customer_refresh(spark, str(tmp_path / "needed"))
     expected = [
         {column: row[column] for column in refreshed.columns[:-1]}
         | {"refreshed": row["party_id"] in touched or row["household_id"] in touched}
@@ -150,3 +169,108 @@ def test_a_restarted_nightly_run_enriches_nothing_twice(spark, hostile_data, war
     assert filed["status"] == report.status == "GUARDRAIL_FAILURE"
     assert filed["started_at"] <= filed["ended_at"] and len(filed["guardrails"]) == 5
     assert filed["enrichment"] == {"new_transcripts": 0, "parse_failures": 0, "status": "OK"}
+
+
+def test_the_serving_layer_follows_a_merge_and_the_requests_after_it(spark, folder, tmp_path):
+    def actions(rows, **wanted):
+        chosen = (row for row in rows if wanted.items() <= row.items())
+        return {(row["party_id"], row["action_type"]) for row in chosen}
+
+    tables = merged_by_hand(folder) | history(folder)
+    requests = read_rows(folder, "action_requests")
+    merged = write_tables(tmp_path / "merged", **tables, action_requests=requests)
+    executed = actions(run_sql(merged, statement("action_execution")), success=True)
+    tables["action_log"] += [
+        {"log_id": party + action, "party_id": party, "action_type": action, "executed_at": NOW}
+        for party, action in executed
+    ]
+    final = write_tables(tmp_path / "final", **tables)
+    before, between = (run_sql(f, statement("next_best_actions")) for f in (folder, merged))
+    everyone, events, gaps, blocks, ranked = (run_sql(final, statement(s)) for s in SERVED.values())
+    offers = {row["household_id"]: row["primary_cross_sell_lob"] for row in gaps}
+    counted = {"timeline_rows": events, "suppression_rows": blocks, "action_rows": ranked}
+    counts = {name: Counter(row["party_id"] for row in rows) for name, rows in counted.items()}
+    values = Counter()
+    for row in ranked:
+        if row["status"] == "RECOMMENDED" and row["expected_value"] is not None:
+            values[row["party_id"]] += row["expected_value"]
+    blocked = actions(before, status="RECOMMENDED") & actions(between, status="SUPPRESSED")
+    recommended = actions(ranked, status="RECOMMENDED")
+    lists = {"recommended": recommended, "blocked_by_merge": blocked, "executed": executed}
+    expected = [
+        {
+            "party_id": (party := row["party_id"]),
+            "churn_risk_score": row["churn_risk_score"],
+            "primary_cross_sell_lob": offers[row["household_id"]],
+            **{name: count[party] for name, count in counts.items()},
+            "recommended_value": values.get(party),
+            **{name: sorted(a for p, a in pairs if p == party) for name, pairs in lists.items()},
+        }
+        for row in everyone
+    ]
+    assert executed
+    assert_same_rows(rows_of(operations.serving_layer_sync(spark, folder)), expected)
+
+
+def test_a_stopped_merge_still_refreshes_old_and_new_housemates(spark, warehouse, tmp_path):
+    homes = {"mover": "old", "stayer": "old", "host": "new", "bystander": "far"}
+    lines = {"mover": "HOME", "stayer": "AUTO", "host": "AUTO", "bystander": "AUTO"}
+    extract = {
+        "parties": "mover,,,,,,,,,2020-01-01 00:00:00,new",
+        "policies": "kept,mover,HOME,ACTIVE,,,100",
+        "billing": "bill,kept,mover,,,,,,PAST_DUE",
+        "interactions": "note,mover,EMAIL,,,,DO_NOT_CONTACT,,Opted out",
+    }
+    folder = write_tables(
+        tmp_path / "tables",
+        households=[{"household_id": home} for home in set(homes.values())],
+        parties=[{"party_id": p, "household_id": h, "created_at": NOW} for p, h in homes.items()],
+        policies=[
+            {"party_id": party, "line_of_business": line, "status": "ACTIVE", "premium_amount": 100}
+            for party, line in lines.items()
+        ],
+        billing=[{"party_id": "mover", "billing_status": "PAST_DUE"}],
+        interactions=[{"party_id": party, "summary": "Asked about rates"} for party in homes],
+        staged_lines=[
+            {"target_table": target, "line_no": 2, "line_text": text}
+            for target, text in extract.items()
+        ],
+        action_requests=[
+            {"party_id": "mover", "action_type": "BILLING_MANDATE_REPAIR"},
+            {"party_id": "host", "action_type": "HOME_BUNDLE_CROSS_SELL"},
+            {"party_id": "stayer", "action_type": "HOME_BUNDLE_CROSS_SELL"},
+        ],
+    )
+    current = CurrentTables(warehouse, folder)
+    serve.publish_layer(Book(current, NOW), warehouse, [*serve.SERVING_TABLES, "policies"])
+    refresh_term_index(current["interactions"], warehouse)
+
+    def merge():
+        staged = staged_extract(current["staged_lines"])
+        merge_extract(current, staged, warehouse)
+        refresh_after_merge(Book(current, NOW), staged, warehouse)
+
+    with stop_before_commit(layout.BUNDLE_GAPS), pytest.raises(Stopped):
+        merge()
+    merge()
+    rewritten = {row["party_id"] for row in last_written(warehouse, layout.CUSTOMER_360)}
+    assert rewritten == {"mover", "stayer", "host"}
+    assert [row["policy_id"] for row in last_written(warehouse, layout.raw("policies"))] == ["kept"]
+    fresh_index = rows_of(index_rows(documents(current["interactions"])))
+    assert_same_rows(rows_of(term_index(warehouse)), fresh_index)
+
+    adopt_action_log(current, warehouse)
+    for _ in range(2):
+        offered = warehouse.read(layout.RECOMMENDATIONS)
+        decisions = execute_requests(current["action_requests"], offered, warehouse, NOW)
+        refresh_after_execution(Book(current, NOW), decisions, warehouse)
+        errors = keyed(decisions, "party_id", "error")
+        assert errors == {"mover": "SUPPRESSED", "host": "NOT_FOUND", "stayer": None}
+    (logged,) = rows_of(current["action_log"])
+    final = write_tables(tmp_path / "final", **merged_by_hand(folder), action_log=[logged])
+    for place, name in (SERVED | {serve.PLACES["policies"]: "curated_policies"}).items():
+        assert_same_rows(rows_of(warehouse.read(place)), run_sql(final, statement(name)))
+    assert serve.publish_guardrails(Book(current, NOW), warehouse).where("NOT passed").isEmpty()
+
+    run_nightly(Book(current, ago(-31)), warehouse)
+    assert {row.rule_id for row in warehouse.read(layout.SUPPRESSIONS).collect()} == {"S12"}

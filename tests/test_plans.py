@@ -8,7 +8,7 @@ import pytest
 from holdfast.plans.enrich import enrichment_store, refresh_enrichment
 from holdfast.queries.inputs import open_book
 from holdfast.queries.listing import all_queries
-from tests.support import NOW, final_plan, settings
+from tests.support import NOW, all_plans, final_plan, settings
 
 QUERIES = all_queries()
 
@@ -84,3 +84,24 @@ def test_filters_reach_the_scan(spark, tiny_data):
     plan = final_plan(QUERIES["staged_interactions"](spark, tiny_data))
     assert "EqualTo(target_table,interactions)" in plan
     assert plan.count("regexp_extract_all") == 1 and "Exchange" not in plan
+
+
+def test_a_search_reads_transcripts_only_of_its_hits_on_the_phone(spark, tiny_data):
+    plans = all_plans(lambda: QUERIES["keyword_search"](spark, tiny_data))
+    lines = [line for plan in plans for line in plan.splitlines()]
+    reads = [line for line in lines if "/interactions.parquet]" in line]
+    assert any("transcript_text" in line for line in reads)
+    for line in reads:
+        columns = set(re.findall(r"(\w+):", line.partition("ReadSchema:")[2]))
+        if "transcript_text" in columns:
+            assert columns == {"interaction_id", "party_id", "channel", "transcript_text"}
+            assert "In(interaction_id" in line and "IsNotNull(channel)" in line
+        else:
+            assert columns <= {"interaction_id", "party_id", "topic", "summary"}
+
+
+@pytest.mark.parametrize("name", ["next_best_actions", "suppression_audit", "retention_worklist"])
+def test_quotes_meet_policies_once_and_reports_spell_out_no_copies(spark, tiny_data, name):
+    plans = all_plans(lambda: QUERIES[name](spark, tiny_data))
+    assert sum("cheapest_quote" in plan for plan in plans) == 1
+    assert not any("sequence(1, copies" in plan for plan in plans)

@@ -8,11 +8,13 @@ from holdfast.queries import search
 from holdfast.queries.inputs import open_book
 from holdfast.queries.statements import statement
 from holdfast.search.answers import NOTHING_MATCHED, answer_questions
+from holdfast.search.extractive import NO_ANSWER
 from holdfast.search.keyword import term_statistics
+from holdfast.search.ranking import fuse_rankings
 from holdfast.search.semantic import call_vectors, semantic_hits
 from holdfast.search.vector_index import REACH, approximate_hits
 from holdfast.sources.scratch import materialize
-from tests.books import calls_with_vectors
+from tests.books import at_risk_couple, calls_with_vectors
 from tests.support import (
     Stopped,
     assert_same_rows,
@@ -65,6 +67,41 @@ def test_a_stopped_refresh_indexes_no_document_twice(spark, warehouse):
     )
 
 
+def test_bm25_scores_worked_by_hand_also_after_a_party_is_reindexed(spark, warehouse):
+    def notes(*rows):
+        keys = ("interaction_id", "party_id", "summary")
+        return table(spark, "interactions", *(dict(zip(keys, row)) for row in rows))
+
+    first = notes(("1", "P", "Roof roof leak"), ("2", "Q", "roof"), ("3", "Q", "gone for good"))
+    index.refresh_term_index(first, warehouse)
+    newer = notes(("2", "Q", "leak"), ("4", "Q", "roof tile"), ("5", "Q", "other words"))
+    for _ in range(2):
+        index.reindex_parties(spark.sql("SELECT 'Q' AS party_id"), newer, warehouse)
+    questions = table(spark, "agent_questions", {"question": "ROOF leak, roof?"})
+    hits = keyed(index.search_keywords(questions, warehouse), "interaction_id", "hit_rank", "score")
+    # Four documents of mean length 2. Each term is in two of them, so its rarity is ln 2.
+    assert hits == {
+        "1": (1, pytest.approx(np.log(2) * (4.4 / 3.65 + 2.2 / 2.65))),
+        "2": (2, pytest.approx(np.log(2) * 2.2 / 1.75)),
+        "4": (3, pytest.approx(np.log(2))),
+    }
+
+
+def test_fusion_scores_worked_by_hand(spark):
+    def ranking(ids):
+        rows = [(1, True, name, rank) for rank, name in enumerate(ids, start=1)]
+        columns = ["question_id", "book_wide", "interaction_id", "hit_rank"]
+        return spark.createDataFrame(rows, columns)
+
+    shown = ("hit_rank", "interaction_id", "keyword_rank", "semantic_rank", "fused_score")
+    assert keyed(fuse_rankings(ranking("zb"), ranking("acb")), *shown) == {
+        1: ("b", 2, 3, pytest.approx(1 / 62 + 1 / 63)),
+        2: ("a", None, 1, 1 / 61),
+        3: ("z", 1, None, 1 / 61),
+        4: ("c", None, 2, 1 / 62),
+    }
+
+
 def test_the_stored_indexes_answer_like_a_search_of_the_tables(spark, tiny_data, warehouse):
     book = open_book(spark, tiny_data)
     index.refresh_term_index(book.interactions, warehouse)
@@ -106,6 +143,8 @@ def test_approximate_search_copes_with_vectors_that_form_no_clusters(spark, tmp_
 
     assert recall(0.0) < 0.9 <= recall(REACH)
     assert recall(1.0) == 1
+    cells = rows_of(index.vector_index(warehouse)[1].where("parent > 0"))
+    assert len(cells) == 23 * 23 and sum(cell["calls"] for cell in cells) == 12_000
 
 
 def test_a_prompt_holds_every_fact_that_the_answer_may_use(spark, hostile_data):
@@ -143,12 +182,32 @@ def test_a_prompt_holds_every_fact_that_the_answer_may_use(spark, hostile_data):
     assert context == {}
 
 
-def test_without_a_model_an_answer_cites_all_of_its_sources(spark, tiny_data):
+def test_without_a_model_an_answer_cites_only_what_bears_on_the_question(spark, tmp_path):
+    notes = {"roof": "Roof claim is stuck.", "hail": "Hail claim paid.", "app": "What is the app?"}
+    questions = [("What is the roof claim?", "A"), ("Will they leave?", None), ("What is it?", "A")]
+    tables = at_risk_couple() | {
+        "interactions": [
+            {"interaction_id": name, "party_id": "A", "summary": notes[name]} for name in notes
+        ],
+        "agent_questions": [{"question": text, "party_id": party} for text, party in questions],
+    }
+    answers = search.question_answering(spark, write_tables(tmp_path, **tables))
+    claim, leaving, vague = sorted(rows_of(answers), key=lambda row: row["question_id"])
+    assert (sorted(claim["source_ids"]), claim["cited_ids"]) == (sorted(notes), ["roof"])
+    assert claim["answer"].splitlines() == [
+        "Roof claim is stuck. [roof]",
+        "Open claims: 1. [PROFILE]",
+        "Days of the oldest open claim: 73. [PROFILE]",
+    ]
+    assert leaving["answer"] == "High risk: 0. [PORTFOLIO]\nUsed churn language: 0. [PORTFOLIO]"
+    assert vague["source_ids"] and (vague["answer"], vague["cited_ids"]) == (NO_ANSWER, [])
+
+
+def test_every_sample_question_gets_an_answer(spark, tiny_data):
     answers = rows_of(search.question_answering(spark, tiny_data))
     assert len(answers) == len(read_rows(tiny_data, "agent_questions"))
-    assert any(row["cited_ids"] for row in answers)
-    for row in answers:
-        assert row["cited_ids"] == row["source_ids"] and "[PORTFOLIO]" in row["answer"]
+    assert all(row["answer"] and set(row["cited_ids"]) <= set(row["source_ids"]) for row in answers)
+    assert any(0 < len(row["cited_ids"]) < len(row["source_ids"]) for row in answers)
 
 
 def test_only_retrieved_sources_count_as_a_models_citations(spark):

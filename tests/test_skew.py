@@ -116,7 +116,7 @@ def test_only_counted_rows_under_the_limit_are_broadcast(spark, rows):
 def test_few_rows_with_many_bytes_are_not_broadcast(spark, rows):
     with settings(spark, {scratch.BROADCAST_BYTES_SETTING: "1000"}):
         for length, broadcast in ((2, True), (16, False)):
-            wide = spark.range(10).selectExpr("id", f"struct(array_repeat(0.5D, {length}) AS v) AS s")
+            wide = spark.range(10).selectExpr("id", f"struct(array_repeat(0.5D, {length})) AS s")
             joined = rows.join(scratch.broadcast_if_small(wide), "id")
             assert ("BroadcastHashJoin" in final_plan(joined)) == broadcast
 

@@ -7,6 +7,8 @@ from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
+import pytest
+
 from holdfast.plans import layout
 from holdfast.plans.load import export_raw, load_raw
 from holdfast.sources.csv_export import read_csv, write_csv
@@ -106,6 +108,16 @@ def test_lines_keep_their_numbers_across_blocks_and_files(spark, tmp_path):
     ]
 
 
+def test_a_file_in_a_subfolder_is_loaded_and_a_csv_file_of_no_table_is_refused(spark, tmp_path):
+    (tmp_path / "2026").mkdir()
+    (tmp_path / "2026" / "claims.csv").write_text("HEADER\nc,p,a\n")
+    lines = read_staged_files(spark, str(tmp_path)).collect()
+    assert [line.target_table for line in lines] == ["claims"] * 2
+    (tmp_path / "2026" / "cliams.csv").write_text("HEADER\nd,p,a\n")
+    with pytest.raises(ValueError, match="2026/cliams.csv"):
+        read_staged_files(spark, str(tmp_path))
+
+
 def test_a_long_file_is_staged_in_parts_and_reloading_replaces(spark, tmp_path, warehouse):
     stage = tmp_path / "stage"
     lines = staged(spark, "households", *(f"h{no % 20}" for no in range(25)), '"')

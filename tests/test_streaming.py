@@ -7,22 +7,26 @@ from holdfast.plans import layout
 from holdfast.plans.act import action_log, adopt_action_log
 from holdfast.plans.book import Book
 from holdfast.plans.enrich import enrichment_store
+from holdfast.plans.serve import publish_layer
 from holdfast.queries import streams
 from holdfast.queries.inputs import open_book
 from holdfast.queries.statements import statement
 from holdfast.sources.scratch import materialize
 from holdfast.streaming import jobs
 from holdfast.streaming.feeds import arriving, replay
+from tests.books import at_risk_couple
 from tests.support import (
     NOW,
     ago,
     assert_same_rows,
     keyed,
+    last_written,
     read_rows,
     rows_of,
     run_sql,
     stop_before_commit,
     table,
+    write_tables,
 )
 
 
@@ -83,6 +87,30 @@ def test_calls_from_before_the_stream_keep_their_signals(spark, couple_data, war
     assert signals == {"A": 1, "B": 0}
 
 
+def test_a_batch_writes_only_the_rows_of_its_own_parties(spark, couple_data, warehouse, tmp_path):
+    book = open_book(spark, couple_data)
+    warehouse.publish(layout.raw("interactions"), book.interactions)
+    publish_layer(book, warehouse)
+    opt_out = {"interaction_id": "new", "party_id": "A", "topic": "DO_NOT_CONTACT"}
+    old_calls = [{"party_id": "A", "channel": "PHONE", "interaction_date": ago(61)}] * 40
+    batch = table(spark, "interactions", opt_out, *old_calls)
+    arrivals = replay(batch, "interactions", batches=1)
+    jobs.refresh_serving(arrivals, lambda: book, warehouse).awaitTermination()
+
+    history = read_rows(couple_data, "interactions") + rows_of(batch)
+    final = write_tables(tmp_path / "final", **at_risk_couple() | {"interactions": history})
+    for served, name in (
+        (layout.CUSTOMER_360, "customer_360"),
+        (layout.TIMELINE, "customer_timeline"),
+        (layout.SUPPRESSIONS, "suppression_list"),
+        (layout.RECOMMENDATIONS, "next_best_actions"),
+    ):
+        assert {row["party_id"] for row in last_written(warehouse, served)} == {"A"}
+        assert_same_rows(rows_of(warehouse.read(served)), run_sql(final, statement(name)))
+    kept = [row["stands_for"] for row in last_written(warehouse, layout.ACTIVITY)]
+    assert sorted(kept) == [1] * 7 + [41]
+
+
 def test_no_contact_is_counted_twice(book, warehouse, hostile_data):
     arrivals = replay(book.interactions, "interactions", batches=4)
     run_with_a_stop(
@@ -106,6 +134,12 @@ def test_contacts_add_up_across_batches_and_lapse_with_time(spark, book, warehou
     assert blocked_after(NOW, contact | {"topic": "DO_NOT_CONTACT"}) == {"S11": 3, "S12": 1}
     assert blocked_after(ago(-2), {"party_id": "someone else"}) == {"S12": 1}
 
+    opt_outs = [{"party_id": "P", "topic": "DO_NOT_CONTACT", "interaction_date": ago(9)}] * 2
+    assert blocked_after(ago(-2), *opt_outs) == {"S12": 3}
+    assert len(last_written(warehouse, layout.BLOCKING_CONTACTS)) == 1
+    assert blocked_after(ago(-2), {"party_id": "someone else"}) == {"S12": 3}
+    assert last_written(warehouse, layout.BLOCKING_CONTACTS) == []
+
 
 def test_no_action_is_lost_or_logged_twice(book, warehouse, hostile_data):
     adopt_action_log(book.tables, warehouse)

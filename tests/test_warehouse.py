@@ -6,7 +6,7 @@ import pytest
 
 from holdfast.plans.parallel import run_together
 from holdfast.sources.scratch import scratch_folder, shared_folder
-from holdfast.sources.warehouse import MissingTable
+from holdfast.sources.warehouse import MissingTable, party_slots
 from tests.support import Stopped, stop_before_commit
 
 
@@ -44,6 +44,37 @@ def test_a_named_batch_is_written_once_even_after_compaction(spark, warehouse):
     assert len(warehouse.paths("t")) == 1
 
 
+def test_a_replacement_hides_only_the_earlier_rows_of_its_keys(spark, warehouse):
+    def rows(start, end):
+        return spark.range(start, end).selectExpr("nullif(id % 10, 9) AS key", "id")
+
+    warehouse.replace("t", rows(0, 1).select("key"), rows(0, 1))
+    warehouse.append("t", rows(1, 10))
+    warehouse.replace("t", rows(0, 8).select("key"), rows(10, 13), "once")
+    warehouse.append("t", rows(20, 22))
+    with stop_before_commit("t"), pytest.raises(Stopped):
+        warehouse.replace("t", rows(0, 10).select("key"), rows(0, 0))
+    warehouse.replace("t", rows(1, 2).select("key"), rows(31, 32))
+    warehouse.replace("t", rows(0, 8).select("key"), rows(10, 13), "once")
+    expected = [8, 9, 10, 12, 20, 31]
+    assert ids(warehouse.read("t")) == ids(warehouse.read("t", "id bigint")) == expected
+    assert warehouse.superseded("t") == []
+    assert ids(warehouse.compact("t")) == expected
+    assert len(warehouse.superseded("t")) == 6 and len(warehouse.paths("t")) == 1
+
+
+def test_a_table_in_buckets_stays_so_and_is_read_by_bucket(spark, warehouse):
+    rows = spark.range(200).selectExpr("string(id % 50) AS party_id", "id")
+    warehouse.publish("t", rows, buckets=8)
+    warehouse.append("t", rows.where("id = 7"))
+    warehouse.compact("t")
+    warehouse.replace("t", rows.where("id = 8").select("party_id"), rows.where("id = 8"))
+    own = warehouse.read("t", slots=party_slots(rows.where("id IN (7, 8)")))
+    assert ids(own.where("party_id IN ('7', '8')")) == [7, 7, 8, 57, 107, 157]
+    assert own.columns == rows.columns
+    assert len({file.split("/")[-2] for file in own.inputFiles() if "_of_8=" in file}) <= 2
+
+
 def test_a_missing_table_is_empty_only_if_its_schema_is_given(warehouse):
     assert ids(warehouse.read("t", "id bigint")) == []
     with pytest.raises(MissingTable, match="t has not been published"):
