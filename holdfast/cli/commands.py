@@ -160,14 +160,14 @@ def enrich(run: Run) -> None:
 def customers(run: Run) -> None:
     """Publish the customer table, the timeline, the call sentiment and the bundle gaps."""
     tables = ("customer_360", "timeline", "call_sentiment", "bundle_gaps")
-    book = serving.publish_serving(run.book(), run.warehouse, *tables)
+    stream_state = serving.published(run.warehouse, ["activity"])
+    book = serving.publish_serving(run.book(), run.warehouse, *tables, *stream_state)
     run.deliver(portfolio.portfolio_stats(book.customer_360))
 
 
 def recommend(run: Run) -> None:
     """Publish the customer table, the suppressions and the ranked recommendations."""
-    book = serving.publish_serving(run.book(), run.warehouse, "customer_360", "suppressions")
-    book = serving.publish_recommendations(book, run.warehouse)
+    book = serving.publish_layer(run.book(), run.warehouse, ["suppressions"])
     run.deliver(action_reports.action_counts(book.recommendations))
 
 

@@ -141,10 +141,11 @@ def enrich_calls(calls: DataFrame, model_replies: DataFrame) -> DataFrame:
 def call_readings(calls: DataFrame, model_replies: DataFrame) -> DataFrame:
     """The rows of ``enrich_calls`` without the raw reply, for jobs that read only a few fields.
 
-    Replies are parsed where they lie, so just the fields in use are shuffled.
+    Replies are parsed where they lie, so just the fields in use are shuffled. A job that reads only
+    flags, for which ``names_competitor`` is added, picks the first reply without sorting.
     """
-    columns = ("parse_success", *(field.column for field in REPLY_FIELDS))
-    readings = first_replies(parse_replies(model_replies), *columns)
+    columns = ("parse_success", *(field.column for field in REPLY_FIELDS), "names_competitor")
+    readings = first_replies(_with_competitor_flag(parse_replies(model_replies)), *columns)
     return calls.join(readings, "interaction_id")
 
 
@@ -158,10 +159,10 @@ def ai_signals(enriched_calls: DataFrame) -> DataFrame:
     """Whether any parsed call of a party, however old, spoke of leaving or named a competitor."""
     flags = {
         "ai_churn_language_score": "ai_churn_signal",
-        "ai_competitor_mention_score": holds(NAMES_COMPETITOR),
+        "ai_competitor_mention_score": "names_competitor",
     }
     return per_party(
-        enriched_calls.where("parse_success"),
+        _with_competitor_flag(enriched_calls).where("parse_success"),
         {name: f"CAST(bool_or({flag}) AS {SCORE})" for name, flag in flags.items()},
     )
 
@@ -174,3 +175,9 @@ def transcript_previews(interactions: DataFrame, width: int = 150) -> DataFrame:
         f"{preview('transcript_text', width)} AS preview",
     )
     return previews.distinct()
+
+
+def _with_competitor_flag(calls: DataFrame) -> DataFrame:
+    if "names_competitor" in calls.columns:
+        return calls
+    return calls.selectExpr("*", f"{holds(NAMES_COMPETITOR)} AS names_competitor")

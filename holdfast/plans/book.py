@@ -41,7 +41,7 @@ _CALL_FLAGS = (
     "party_id",
     "parse_success",
     "ai_churn_signal",
-    "ai_competitor_mentioned",
+    "names_competitor",
     "ai_promised_callback",
 )
 ACTION_INPUTS = (
@@ -128,11 +128,15 @@ class Book:
         """Some of the derived tables by name."""
         return {name: getattr(self, name) for name in names}
 
-    def with_calls_stored(self) -> Book:
-        """The same book with the replies parsed once, now, keeping only what scoring reads."""
+    def with_calls_stored(self, *columns: str) -> Book:
+        """The same book with the replies parsed once, now.
+
+        Only the flags that scoring reads are kept, and any further ``columns`` that are named.
+        """
         if "enriched_calls" in self._stored:
             return self
-        return self.using(enriched_calls=materialize(self.enriched_calls.selectExpr(*_CALL_FLAGS)))
+        flags = self.enriched_calls.selectExpr(*_CALL_FLAGS, *columns)
+        return self.using(enriched_calls=materialize(flags))
 
     def with_shared_inputs_stored(self) -> Book:
         """``with_calls_stored``, and the renewals too: scores, proposals and blocks read both."""

@@ -31,6 +31,11 @@ def refresh_term_index(interactions: DataFrame, warehouse: Warehouse) -> DataFra
     return term_index(warehouse)
 
 
+def rebuild_term_index(interactions: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Replace the whole index, as a reload of all interactions calls for, and return it."""
+    return warehouse.publish(layout.TERM_INDEX, _postings(interactions))
+
+
 def reindex_parties(parties: DataFrame, interactions: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Make some interactions all that the index holds of their parties; return the whole index.
 

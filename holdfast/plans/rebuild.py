@@ -13,9 +13,10 @@ from holdfast.plans.act import adopt_action_log
 from holdfast.plans.book import Book, HouseRules
 from holdfast.plans.curate import publish_curated
 from holdfast.plans.enrich import replace_enrichment
+from holdfast.plans.index import rebuild_term_index
 from holdfast.plans.load import split_lines
 from holdfast.plans.parallel import publish_together, run_together
-from holdfast.plans.serve import SERVING_TABLES, publish_recommendations, publish_serving
+from holdfast.plans.serve import publish_layer
 from holdfast.sources.schemas import RAW_TABLES
 from holdfast.sources.staging import latest_rows
 from holdfast.sources.tables import Tables
@@ -48,5 +49,6 @@ def rebuild_warehouse(
             "book": lambda: publish_curated(book, warehouse),
         },
     )
-    enriched = built["book"].using(enriched_calls=built["calls"])
-    return publish_recommendations(publish_serving(enriched, warehouse, *SERVING_TABLES), warehouse)
+    if warehouse.exists(layout.TERM_INDEX):
+        rebuild_term_index(raw["interactions"], warehouse)
+    return publish_layer(built["book"].using(enriched_calls=built["calls"]), warehouse)

@@ -94,7 +94,7 @@ def callback_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def competitor_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers and the premium at stake with each competitor named on calls."""
-    book = open_book(spark, data_dir).with_calls_stored()
+    book = open_book(spark, data_dir).with_calls_stored("ai_competitor_mentioned")
     return call_insights.competitor_exposure(book.enriched_calls, book.customer_360)
 
 
