@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from holdfast.sources.scratch import materialize
@@ -23,6 +23,11 @@ DEFAULT_HOT_GROUP_ROWS = 50_000
 Order = Sequence[Column | str]
 
 
+def hot_group_rows(spark: SparkSession) -> int:
+    """The number of rows above which a group is too large for one task."""
+    return int(spark.conf.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+
+
 def join_skewed(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An equi-join whose hot keys adaptive execution is always free to split across tasks.
 
@@ -170,8 +175,7 @@ def _by_group_size(
     size: str = "count(*)",
 ) -> DataFrame:
     """Apply ``whole`` to the ordinary groups and ``sliced`` to the slices of the hot ones."""
-    hot_rows = int(rows.sparkSession.conf.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
-    tasks = _tasks(rows)
+    hot_rows, tasks = hot_group_rows(rows.sparkSession), _tasks(rows)
 
     # Once stored, the row id is stable under retries. It lets slices part even identical rows.
     rows = materialize(rows.selectExpr("*", "monotonically_increasing_id() AS _row"))
