@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.operators.skew import Order, total_before
+from holdfast.operators.skew import Order, hot_group_rows, join_skewed, number_within, total_before
 
 _FEWEST_LANES = 32
 _ROWS_PER_LANE = 20_000
@@ -25,11 +25,18 @@ def number_by_lanes(
     """Number each group's rows from 0 without gaps, by the expression ``lane`` and then ``order``.
 
     A task sorts one lane of a group, never the group, and learns from counts where its lane starts.
-    The rows are read twice. A null key is a key like any other.
+    Should rows crowd into one lane all the same, that lane is cut into sorted slices. The rows are
+    read twice. A null key is a key like any other.
     """
     rows = rows.selectExpr("*", f"struct({', '.join(keys)}, {lane} AS lane) AS _lane")
     sizes = rows.groupBy("_lane").agg(F.expr("count(*) AS size")).select("_lane", "_lane.*", "size")
-    starts = total_before(sizes, keys, ["lane"], "size", "_start").select("_lane", "_start")
-    within = F.row_number().over(Window.partitionBy("_lane").orderBy(*order)) - 1
-    numbered = rows.join(starts.hint("merge"), "_lane").withColumn(name, F.col("_start") + within)
-    return numbered.drop("_lane", "_start")
+    lanes = total_before(sizes, keys, ["lane"], "size", "_before_lane")
+    starts = lanes.select("_lane", "_before_lane")
+    if lanes.where(f"size > {hot_group_rows(rows.sparkSession)}").isEmpty():
+        within = F.row_number().over(Window.partitionBy("_lane").orderBy(*order))
+        numbered = rows.join(starts.hint("merge"), "_lane").withColumn(name, within)
+    else:
+        sliced = number_within(rows, ["_lane"], order, name)
+        numbered = join_skewed(sliced, starts, ["_lane"], "inner")
+    from_zero = F.col("_before_lane") + F.col(name) - 1
+    return numbered.withColumn(name, from_zero).drop("_lane", "_before_lane")
