@@ -4,19 +4,24 @@ Each stage takes the documents that the one before it kept. All but the last ret
 the columns they came with, whatever those are called. Null and empty texts go in the first stage;
 any later stage that is given some treats them as its operator documents. Long texts are worked on
 whole, repeated rows are reduced to one by the second stage, and an empty table stays empty.
+
+    spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.llm.decontamination import drop_contaminated
-from holdfast.llm.packing import pack_documents
+from holdfast.llm.packing import assemble_sequences, pack_documents
 from holdfast.llm.quality import drop_low_quality
 from holdfast.llm.queries import read_corpus_table
 from holdfast.llm.secret_scan import redact_secrets
 from holdfast.llm.simhash import drop_near_duplicates
 from holdfast.llm.tokens import tokenizer_file
+from holdfast.session import start_session
 from holdfast.sources.scratch import store_columns
 
 
@@ -64,3 +69,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store_columns(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    options = parser.parse_args()
+    assemble_sequences(run(start_session(), options.data)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
