@@ -21,7 +21,8 @@ def texts_of(documents: DataFrame) -> DataFrame:
 
 def row_key(documents: DataFrame) -> Column:
     """A document's ``doc_id`` and ``digest`` as one value, which joins even if the id is null."""
-    return F.struct(*_key_columns(documents))
+    # With the type of a stored key, a join needs no cast, which would hide its partitioning.
+    return F.struct(*_key_columns(documents)).cast("struct<doc_id: bigint, digest: bigint>")
 
 
 def documents_with(documents: DataFrame, keys: DataFrame) -> DataFrame:
