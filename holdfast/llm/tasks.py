@@ -26,6 +26,8 @@ Batches = Iterator[pa.RecordBatch]
 # What a task may yield: a batch, its columns by name, or its rows as tuples.
 Output = pa.RecordBatch | Mapping[str, object] | list[tuple]
 
+_SENT_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SENT_BYTES = 6 << 20
 _VARIABLE_WIDTH = (pa.string(), pa.large_string(), pa.binary(), pa.large_binary())
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
@@ -36,8 +38,14 @@ def map_partitions(
     schema: StructType | str,
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """``mapInArrow`` over batches of about ``batch_bytes`` of text. No row is ever cut."""
+    """``mapInArrow`` over batches of about ``batch_bytes`` of text. No row is ever cut.
+
+    Unless the session sets its own limit, Spark is also told to send smaller batches than it would,
+    as each is held several times over on its way to the task.
+    """
     _supply_package(rows.sparkSession)
+    if rows.sparkSession.conf.get(_SENT_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_SENT_BYTES_SETTING, _SENT_BYTES)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema, names = to_arrow_schema(schema), rows.columns
 
@@ -82,6 +90,8 @@ def _resized(batches: Batches, limit: int) -> Batches:
                 sizes += pc.binary_length(column).fill_null(0).to_numpy()
         for rows in stretches(sizes, limit):
             yield batch[rows]
+        # Workers are reused, and would otherwise each keep the most memory they ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def _as_batch(output: Output, schema: pa.Schema) -> pa.RecordBatch:

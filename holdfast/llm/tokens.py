@@ -23,7 +23,7 @@ from holdfast.llm.tasks import stretches
 
 ID_TYPE = np.dtype("<u4")
 # Larger batches repeat more of their own words.
-TEXT_BYTES_PER_BATCH = 6 << 20
+TEXT_BYTES_PER_BATCH = 8 << 20
 
 _REMEMBERED_BYTES = 48 << 20
 _BYTES_PER_LIBRARY_CALL = 8 << 10
