@@ -9,14 +9,12 @@ from pyspark.sql import functions as F
 
 from holdfast.operators.skew import Order, hot_group_rows, join_skewed, number_within, total_before
 
-_FEWEST_LANES = 32
-_ROWS_PER_LANE = 20_000
+_ROWS_PER_LANE = 128
 
 
-def hashed_lane(columns: Sequence[str], total_rows: int) -> str:
-    """Deals rows out by a hash, over so many lanes that even all rows make only short ones."""
-    lanes = max(_FEWEST_LANES, total_rows // _ROWS_PER_LANE)
-    return f"pmod(xxhash64({', '.join(columns)}), {lanes})"
+def hashed_lane(columns: Sequence[str], group_rows: str) -> str:
+    """Deals a group's rows out into short lanes by a hash, given about how many it has."""
+    return f"pmod(xxhash64({', '.join(columns)}), {group_rows} DIV {_ROWS_PER_LANE} + 1)"
 
 
 def number_by_lanes(

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.expressions import named
+from holdfast.functions.expressions import literal, named
 from holdfast.llm.arrays import bounds_of, ranges, to_binary
 from holdfast.llm.documents import texts_of
 from holdfast.llm.numbering import hashed_lane, number_by_lanes
@@ -138,7 +138,8 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
 
     run_type = pa.struct(dict.fromkeys(Run._fields, pa.int64()))
     plan = pa.Table.from_struct_array(pa.array(plan_runs(counts, capacity), run_type))
-    lane = hashed_lane(["row.doc_id", "row.piece"], sum(counts.values()))
+    by_length = literal([counts.get(length, 0) for length in range(capacity + 1)])
+    lane = hashed_lane(["row.doc_id", "row.piece"], f"{by_length}[int(length)]")
     ranked = number_by_lanes(
         pieces.selectExpr("length", "struct(*) AS row"),
         ["length"],

@@ -116,7 +116,7 @@ def _layout(measured: DataFrame, shards: int, groups_per_lane: int) -> DataFrame
     lanes = groups.count() // max(groups_per_lane, shards) + 1
     placed = join_skewed(members, _place_all(groups, totals, shards, lanes), ["group"], "inner")
     order = ["doc_id", "digest"]
-    lane = hashed_lane(order, totals["rows"])
+    lane = hashed_lane(order, str(totals["rows"] // shards))
     return number_by_lanes(materialize(placed), ["shard"], lane, order, "slot")
 
 
