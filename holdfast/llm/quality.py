@@ -26,12 +26,14 @@ from holdfast.llm.text_profile import (
     terms,
     word_counts,
 )
-from holdfast.operators.skew import top_per_group
+from holdfast.operators.skew import join_skewed
 from holdfast.sources.scratch import materialize
 
 # More than ISO 639-3 has codes. With the number of common words, this bounds the references.
 MAX_LANGUAGES = 8192
 
+# A common word is at least one in so many, so a language has no more candidates than that.
+_RAREST_COMMON_WORD = 1000
 _SHARE_STEPS = 1000
 _TERMS_HELD = 400_000
 # What is tallied beside the character classes, which go by their numbers from 0.
@@ -154,13 +156,8 @@ def fit_references(documents: DataFrame, rules: QualityRules = _DEFAULT_RULES) -
     texts = documents.selectExpr(*_judged_columns(documents))
     tallies = _tally(_without_floods(texts), rules.min_words)
     totals = tallies.groupBy("lang", "feature", "value").agg(F.expr("sum(weight) AS weight"))
-    # Each step of a class share is a group of its own, so only the words are cut to the commonest.
-    ranked = totals.selectExpr("*", f"IF(feature = {_TERM}, '', value) AS step")
-    order = [F.desc("weight"), "value"]
-    kept = materialize(
-        top_per_group(ranked, ["lang", "feature", "step"], order, rules.common_words, "rank")
-    )
-    summaries = _summaries(kept, rules).limit(MAX_LANGUAGES + 2).collect()
+    totals = materialize(totals.where(f"feature <> {_TERM} OR weight > 1"))
+    summaries = _summaries(totals, rules).limit(MAX_LANGUAGES + 2).collect()
     if len(summaries) > MAX_LANGUAGES + 1:
         raise ValueError(f"the column lang holds over {MAX_LANGUAGES} languages")
     return {row.lang: _reference(row.shares, row.words, row.all_terms) for row in summaries}
@@ -241,10 +238,13 @@ def _summaries(tallies: DataFrame, rules: QualityRules) -> DataFrame:
         .groupBy("lang")
         .agg(F.expr("sort_array(collect_list(struct(feature, share))).share AS shares"))
     )
-    listed = f"collect_list(struct(rank, value, weight)) FILTER (WHERE feature = {_TERM})"
-    words = tallies.groupBy("lang").agg(
-        F.expr(f"sort_array({listed}) AS words"),
-        F.expr(f"sum(weight) FILTER (WHERE feature = {_ALL_TERMS}) AS all_terms"),
+    sizes = tallies.where(f"feature = {_ALL_TERMS}").selectExpr("lang", "weight AS all_terms")
+    commonest_first = "sort_array(collect_list(struct(-weight AS rank, value, weight)))"
+    words = (
+        join_skewed(tallies.where(f"feature = {_TERM}"), sizes, ["lang"], "inner")
+        .where(f"weight * {_RAREST_COMMON_WORD} >= all_terms")
+        .groupBy("lang", "all_terms")
+        .agg(F.expr(f"slice({commonest_first}, 1, {rules.common_words:d}) AS words"))
     )
     return classes.join(words, "lang", "left")
 
