@@ -36,17 +36,17 @@ def rows_without(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return join_skewed(rows, keys, keys.columns, "left_anti").selectExpr(*rows.columns)
 
 
-def picker(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """``rows_with`` for a ``key_set`` of one column, to be used on stored tables.
+def picker(keys: DataFrame, column: str | None = None) -> Callable[[DataFrame], DataFrame]:
+    """``rows_with`` for a ``key_set`` of one column, or for the values in a ``column`` of any rows.
 
     A few keys become a filter, by which a Parquet scan skips the files and pages without them.
     """
-    (column,) = keys.columns
+    distinct = keys.select(column).dropna().distinct() if column else keys
     limit = int(keys.sparkSession.conf.get(LISTED_KEYS_SETTING, str(DEFAULT_LISTED_KEYS)))
-    listed = [key for (key,) in keys.limit(limit + 1).collect()]
+    listed = [key for (key,) in distinct.limit(limit + 1).collect()]
     if len(listed) > limit:
-        return partial(rows_with, keys=keys)
-    return lambda rows: rows.where(one_of(column, listed))
+        return partial(rows_with, keys=key_set(keys, column) if column else keys)
+    return lambda rows: rows.where(one_of(distinct.columns[0], listed))
 
 
 def replace_rows(rows: DataFrame, keys: DataFrame, replacements: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def execute_requests(
     Running the same requests again decides alike and writes no row twice. Of the log only the days
     of the cooldown are read, and of earlier decisions only the range of these requests' ids.
     """
-    of_parties = picker(key_set(requests, "party_id"))
+    of_parties = picker(requests, "party_id")
     logged = materialize(of_parties(in_cooldown(action_log(warehouse), as_of)))
     decisions = materialize(decide_requests(requests, of_parties(recommendations), logged, as_of))
 

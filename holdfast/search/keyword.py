@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from holdfast.functions.expressions import evaluated_once, literal, named
 from holdfast.functions.text import words
-from holdfast.operators.rows import key_set, picker, stack
+from holdfast.operators.rows import picker, stack
 from holdfast.search.ranking import ANSWER_DEPTH, Depth, best_hits
 from holdfast.sources.scratch import broadcast_if_small, materialize
 
@@ -82,10 +82,10 @@ def keyword_hits(index: DataFrame, questions: DataFrame, depth: Depth = ANSWER_D
     Term rarity and mean length always cover the whole index.
     """
     terms = words("question")
-    wanted = key_set(questions.selectExpr(f"explode({terms}) AS term"), "term")
-    postings = materialize(picker(wanted)(index))
+    of_terms = picker(questions.selectExpr(f"explode({terms}) AS term"), "term")
+    postings = materialize(of_terms(index))
     usage = postings.groupBy("term").agg(*named({"holders": "count(*)"}))
-    total, mean_length = index.where(DOCUMENT_ROW).selectExpr("count(*)", "avg(length)").first()
+    whole = index.where(DOCUMENT_ROW).selectExpr("struct(count(*) AS total, avg(length) AS length)")
 
     asked = questions.selectExpr(
         "question_id",
@@ -93,8 +93,10 @@ def keyword_hits(index: DataFrame, questions: DataFrame, depth: Depth = ANSWER_D
         "coalesce(party_id, '') AS scope",
         f"explode(array_distinct({terms})) AS term",
     )
-    rarities = usage.selectExpr(
-        "term", f"ln(1 + ({total} - holders + 0.5D) / (holders + 0.5D)) AS rarity"
+    rarities = usage.withColumn("whole", whole.scalar()).selectExpr(
+        "term",
+        "ln(1 + (whole.total - holders + 0.5D) / (holders + 0.5D)) AS rarity",
+        "whole.length AS mean_length",
     )
     # With each document's postings in one task, its scores are summed and all but the best are
     # dropped where they arise, however many questions there are. A posting is offered to the whole
@@ -105,7 +107,7 @@ def keyword_hits(index: DataFrame, questions: DataFrame, depth: Depth = ANSWER_D
         .selectExpr("*", "IF(book_wide, '', party_id) AS scope")
     )
     k1, b = literal(SATURATION), literal(LENGTH_WEIGHT)
-    damping = f"{k1} * (1 - {b} + {b} * length / {literal(mean_length)})"
+    damping = f"{k1} * (1 - {b} + {b} * length / mean_length)"
     score = f"sum(rarity * ({k1} + 1) * occurrences / (occurrences + {damping}))"
     weighted = broadcast_if_small(asked.join(rarities, "term"))
     matches = (

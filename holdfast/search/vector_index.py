@@ -157,7 +157,7 @@ def _descend(asked: DataFrame, directories: DataFrame, hits: int, dimensions: in
 def _compare(filed_calls: DataFrame, probes: DataFrame, dimensions: int) -> DataFrame:
     """The cosine of each question and every call in the cells that it probes."""
     probes = broadcast_if_small(probes)
-    probed = picker(probes.select("cell").distinct())(filed_calls)
+    probed = picker(probes, "cell")(filed_calls)
     return join_skewed(probed, probes, ["cell"], "inner").selectExpr(
         "question_id",
         "TRUE AS book_wide",
