@@ -41,23 +41,11 @@ def benchmark_matches(
     that were found, the fewest ``edits`` of any, and the ``start`` and ``end`` of the code points
     that cover them. Of a passage's occurrences the closest counts, and of equally close the first.
     """
-    passages = materialize(
-        map_rows(
-            benchmark.selectExpr("CAST(item_id AS bigint)", "coalesce(text, '') AS text"),
-            lambda item_id, text: [(item_id, passage) for passage in tolerance.passages(text)],
-            "item_id bigint, passage string",
-        ).distinct()
-    )
-    distinct = passages.select("passage").distinct()
-    blocks = -(-distinct.count() // passages_per_block)
-    found = [empty_table(documents.sparkSession, _OCCURRENCES)]
-    for number in range(blocks):
-        block = distinct.where(f"pmod(xxhash64(passage), {blocks}) = {number}").collect()
-        if block:
-            found.append(_occurrences(documents, [row.passage for row in block], tolerance))
+    passages = _passages(benchmark, tolerance)
+    found = _all_occurrences(documents, passages, tolerance, passages_per_block)
     extent = {"passages": "count(*)", "edits": "min(edits)", "start": "min(start)"}
     return (
-        join_skewed(stack(found).distinct(), passages, ["passage"], "inner")
+        join_skewed(found.distinct(), passages, ["passage"], "inner")
         .groupBy("doc_id", "digest", "item_id")
         .agg(*named(extent), F.expr("max(end) AS end"))
     )
@@ -97,8 +85,34 @@ def contamination_report(
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, tolerance: Tolerance = _DEFAULT_TOLERANCE
 ) -> DataFrame:
-    """The rows that ``contamination_report`` finds clean, with all their columns."""
-    return documents_without(documents, benchmark_matches(documents, benchmark, tolerance))
+    """The rows that ``contamination_report`` finds clean, with all their columns.
+
+    Which items a passage belongs to does not matter here, so documents are never paired with items.
+    """
+    passages = _passages(benchmark, tolerance)
+    found = _all_occurrences(documents, passages, tolerance, PASSAGES_PER_BLOCK)
+    return documents_without(documents, found)
+
+
+def _passages(benchmark: DataFrame, tolerance: Tolerance) -> DataFrame:
+    passages = map_rows(
+        benchmark.selectExpr("CAST(item_id AS bigint)", "coalesce(text, '') AS text"),
+        lambda item_id, text: [(item_id, passage) for passage in tolerance.passages(text)],
+        "item_id bigint, passage string",
+    )
+    return materialize(passages.distinct())
+
+
+def _all_occurrences(
+    documents: DataFrame, passages: DataFrame, tolerance: Tolerance, passages_per_block: int
+) -> DataFrame:
+    distinct = passages.select("passage").distinct()
+    blocks = -(-distinct.count() // passages_per_block)
+    found = [empty_table(documents.sparkSession, _OCCURRENCES)]
+    for number in range(blocks):
+        if block := distinct.where(f"pmod(xxhash64(passage), {blocks}) = {number}").collect():
+            found.append(_occurrences(documents, [row.passage for row in block], tolerance))
+    return stack(found)
 
 
 def _occurrences(documents: DataFrame, passages: list[str], tolerance: Tolerance) -> DataFrame:

@@ -33,6 +33,8 @@ _FINEST_HEAVY_PART = 1024
 # A shard waits while it has less than this part of the emptiest one's room for bytes. Else it could
 # fill up early, and then take none of the small groups that even out the rows.
 _ELIGIBLE_ROOM = 0.75
+# A lane needs so many groups for each shard to even them out.
+_FEWEST_GROUPS_PER_SLICE = 64
 
 
 def shard_documents(
@@ -113,7 +115,7 @@ def _layout(measured: DataFrame, shards: int, groups_per_lane: int) -> DataFrame
         "*", "IF(split, xxhash64(digest, doc_id), digest) AS group"
     )
     groups = materialize(members.groupBy("group").agg(*named(_MEASURES)))
-    lanes = groups.count() // max(groups_per_lane, shards) + 1
+    lanes = groups.count() // max(groups_per_lane, _FEWEST_GROUPS_PER_SLICE * shards) + 1
     placed = join_skewed(members, _place_all(groups, totals, shards, lanes), ["group"], "inner")
     order = ["doc_id", "digest"]
     lane = hashed_lane(order, str(totals["rows"] // shards))
