@@ -1,9 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the documents that the one before it kept. All but the last return documents with
-the columns they came with, whatever those are called. Null and empty texts go in the first stage;
-any later stage that is given some treats them as its operator documents. Long texts are worked on
-whole, repeated rows are reduced to one by the second stage, and an empty table stays empty.
+the columns they came with, whatever those are called. Every stage works on whole texts, however
+long, and leaves an empty table empty.
 
     spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
@@ -26,27 +25,45 @@ from holdfast.sources.scratch import store_columns
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
+    """Drop the documents that the quality rules reject.
+
+    Null and empty texts go. A null language is held to the character classes of all languages.
+    Repeated rows share their fate, and a document exactly on a limit stays.
+    """
     return drop_low_quality(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the smallest id."""
+    """Of each group of near duplicates, keep the document with the smallest id.
+
+    Null, empty and blank texts are one group. Of repeated rows one stays, and a null id stays only
+    if its group has no other.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote the folder's ``benchmark`` table."""
+    """Drop the documents that quote the folder's ``benchmark`` table.
+
+    Null and empty texts stay. Rows with a null or repeated id are each judged by their own text.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def scrub_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with a placeholder for each secret in it."""
+    """Keep every document, with a placeholder for each secret in it.
+
+    Null and empty texts stay as they are, as do repeated rows. Overlapping secrets become one.
+    """
     return redact_secrets(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece, with its place in a sequence of 2,048 tokens, its ids and their CRC-32."""
+    """One row per piece, with its place in a sequence of 2,048 tokens, its ids and their CRC-32.
+
+    A null or empty text is just the end id, and a repeated row is packed each time. Ties in length
+    go by a hash of the id. Other columns are left behind.
+    """
     return pack_documents(docs, tokenizer_file()).selectExpr(
         *("doc_id", "piece", "start", "length"),
         "crc32(ids) AS ids_crc32",
