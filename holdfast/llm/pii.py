@@ -22,9 +22,9 @@ from holdfast.llm.pii_entities import (
     mention_pattern,
     written_like,
 )
-from holdfast.operators.rows import stack
+from holdfast.operators.rows import key_set, rows_with, stack
 from holdfast.operators.skew import join_skewed
-from holdfast.sources.scratch import broadcast_if_small, materialize, store_columns
+from holdfast.sources.scratch import materialize, store_columns
 
 MAX_ATTEMPTS = 64
 
@@ -83,8 +83,10 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     for attempt in range(MAX_ATTEMPTS):
         proposals = materialize(_proposals(pending, key, attempt))
         taken = stack([*settled, real] if attempt < 2 * EXACT_FORMAT_ATTEMPTS else settled)
-        wanted = broadcast_if_small(proposals.select(*_CLAIM).distinct())
-        clashes = taken.join(wanted, _CLAIM, "left_semi").selectExpr(*_CLAIM, "TRUE AS clashes")
+        if attempt:
+            # Few entities are still open, so their proposals narrow the rest before it is shuffled.
+            taken = rows_with(taken, key_set(proposals, *_CLAIM))
+        clashes = taken.selectExpr(*_CLAIM, "TRUE AS clashes")
         is_first = "identity = min(identity) OVER (PARTITION BY kind, surrogate)"
         judged = materialize(
             proposals.join(clashes.distinct(), _CLAIM, "left").selectExpr(
