@@ -40,6 +40,7 @@ _COUNTRY_CODE = r"^\+(?:\d{1,3}(?=\D)|[17]|\d\d)"
 
 _ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names]
 _CAPITAL_AHEAD = r"(?=\p{Lu})(?<!\p{L})"
+_NAME_WORD = r"\p{L}{2,}"
 _FULL_NAME = (
     rf"{_CAPITAL_AHEAD}(?:(?:{'|'.join(TITLES)})\.? |(?:{'|'.join(_ALL_GIVEN_NAMES)}) ){{1,4}}"
     r"(?:\p{Lu}(?:\. |'))?\p{Lu}\p{L}*\p{Ll}(?:-\p{Lu}\p{L}+)?"
@@ -53,7 +54,7 @@ def mention_pattern(text: str) -> str:
     pattern, so that they are also found where they stand alone.
     """
     full_names = f"array_join(regexp_extract_all({text}, {literal(_FULL_NAME)}, 0), ' ')"
-    words = f"regexp_extract_all({full_names}, {literal(r'\p{L}{2,}')}, 0)"
+    words = f"regexp_extract_all({full_names}, {literal(_NAME_WORD)}, 0)"
     choices = f"array_join(array_except({words}, {literal(TITLES)}), '|')"
     whole_word = literal(rf"{_CAPITAL_AHEAD}(?:$0)(?!\p{{L}})".replace("\\", "\\\\"))
     parts = (
@@ -89,8 +90,8 @@ def written_like(kind: str, mention: str, surrogate: str) -> str:
     country = f"regexp_extract({mention}, {literal(_COUNTRY_CODE)}, 0)"
     separators = f"split(regexp_replace({mention}, {literal(_COUNTRY_CODE)}, ''), '[0-9]')"
     poured = f"transform({separators}, (gap, i) -> gap || substr({surrogate}, i + 1, 1))"
-    is_capital = f"substr({mention}, i + 1, 1) RLIKE {literal(r'\p{Lu}')}"
-    cased = f"transform(split({surrogate}, ''), (c, i) -> IF({is_capital}, upper(c), c))"
+    like = f"(new, old) -> IF({_has_property('old', 'Lu')}, upper(new), new)"
+    cased = f"zip_with(split({surrogate}, ''), split({mention}, ''), {like})"
     return f"IF({_is_digits(kind)}, {country} || array_join({poured}, ''), array_join({cased}, ''))"
 
 
@@ -133,16 +134,21 @@ def _is_digits(kind: str) -> str:
     return one_of(kind, ("card", "ssn", "phone"))
 
 
+def _has_property(character: str, *properties: str) -> str:
+    pattern = "|".join(rf"\p{{{name}}}" for name in properties)
+    return f"{character} RLIKE {literal(pattern)}"
+
+
 def _scrambled(text: str, seed: str) -> str:
     """Each letter and digit replaced by one of the same alphabet; anything else stays."""
     alphabet = first_match(
         [
             *((f"contains('{letters}', c)", f"'{letters}'") for letters in ALPHABETS),
             *(
-                (f"c RLIKE {literal(rf'\p{{Is{script}}}')}", f"'{letters}'")
+                (_has_property("c", f"Is{script}"), f"'{letters}'")
                 for script, letters in SCRIPT_LETTERS.items()
             ),
-            (f"c RLIKE {literal(r'[\p{L}\p{N}]')}", "'abcdefghijklmnopqrstuvwxyz'"),
+            (_has_property("c", "L", "N"), "'abcdefghijklmnopqrstuvwxyz'"),
         ],
         otherwise="c",
     )

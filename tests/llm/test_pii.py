@@ -27,6 +27,7 @@ TEXTS = {
     "elsewhere": "Ms Kowalska: 202-555-0143",
     "clean": "Version 2.0 of 1.2.3.4.5 and 999.1.1.1, 2026-10-04, a1234567890123456, @all, Maria.",
     "long": f"{LONG_TEXT} 000-12-3456",
+    "long mention": "Ab" * 50_000 + "@example.com",
 }
 
 
@@ -53,7 +54,7 @@ def digits(text):
     return re.sub(r"\D", "", text)
 
 
-@pytest.mark.parametrize("name", ["email", "phone", "card", "ssn"])
+@pytest.mark.parametrize("name", ["email", "phone", "card", "ssn", "long mention"])
 def test_every_mention_changes_but_keeps_its_format(texts, name):
     assert shape(texts[name]) == shape(TEXTS[name])
     assert not any(mention in texts[name] for mention in re.split("[;,] ", TEXTS[name]))
