@@ -27,6 +27,9 @@ from holdfast.sources.staging import REJECT_COLUMNS, typed_rows
 from holdfast.sources.warehouse import Warehouse
 from holdfast.streaming.runner import start_stream
 
+# No nightly job renews the tables of ``block_contacts``, so the stream folds them itself.
+BATCHES_PER_COMPACTION = 72
+
 
 def load_staged_lines(
     lines: DataFrame, warehouse: Warehouse, every: str | None = None
@@ -141,8 +144,10 @@ def block_contacts(
         totals = counts.groupBy("party_id", "rule_id").agg(*named(suppression.TRIGGER_TOTALS))
         blocked = suppression.fired_rules(totals, of_parties(book.customers), rules)
         # The counts go last: until they are committed, a replay starts from the same ones.
-        warehouse.replace(layout.BLOCKED_PARTIES, parties, blocked, label)
-        warehouse.replace(layout.BLOCKING_CONTACTS, parties, counts, label)
+        for table, rows in ((layout.BLOCKED_PARTIES, blocked), (layout.BLOCKING_CONTACTS, counts)):
+            warehouse.replace(table, parties, rows, label)
+            if len(warehouse.paths(table)) > BATCHES_PER_COMPACTION:
+                warehouse.compact(table)
 
     return start_stream("contact_blocks", interactions, warehouse, upsert, every)
 

@@ -111,13 +111,15 @@ def test_a_batch_writes_only_the_rows_of_its_own_parties(spark, couple_data, war
     assert sorted(kept) == [1] * 7 + [41]
 
 
-def test_no_contact_is_counted_twice(book, warehouse, hostile_data):
+def test_no_contact_is_counted_twice(book, warehouse, hostile_data, monkeypatch):
+    monkeypatch.setattr(jobs, "BATCHES_PER_COMPACTION", 2)
     arrivals = replay(book.interactions, "interactions", batches=4)
     run_with_a_stop(
         lambda: jobs.block_contacts(arrivals, lambda: book, warehouse), layout.BLOCKED_PARTIES
     )
     expected = run_sql(hostile_data, statement("contact_triggers"))
     assert_same_rows(rows_of(jobs.blocked_parties(warehouse)), expected)
+    assert len(warehouse.paths(layout.BLOCKING_CONTACTS)) == 2
 
 
 def test_contacts_add_up_across_batches_and_lapse_with_time(spark, book, warehouse, tmp_path):
