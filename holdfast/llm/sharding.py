@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.expressions import any_of, named
@@ -21,8 +21,9 @@ from holdfast.llm.documents import row_key, texts_of
 from holdfast.llm.numbering import hashed_lane, number_by_lanes
 from holdfast.llm.tasks import Batches, map_partitions
 from holdfast.llm.tokens import TEXT_BYTES_PER_BATCH, encoder_for
-from holdfast.operators.skew import join_skewed
-from holdfast.sources.scratch import materialize
+from holdfast.operators.rows import rows_with, rows_without
+from holdfast.operators.skew import Order, join_skewed, number_within
+from holdfast.sources.scratch import broadcast_if_small, materialize
 
 ROW_OVERHEAD_BYTES = 16
 
@@ -44,28 +45,25 @@ def shard_documents(
 
     ``size`` is the text's UTF-8 bytes plus 16. Shards and slots count from 0; slots have no gaps
     and follow a hash, which mixes a shard's documents. Equal texts share a shard, unless together
-    they have more bytes than a shard should: those are dealt out one ``doc_id`` at a time.
+    they have more bytes than a shard should: those are dealt out one row at a time.
 
     A null text counts as empty, and no text is ever cut. Rows with a null or repeated id each get
-    a slot. Ties go by a hash of the text, so the result does not depend on the partitioning. Other
-    columns are kept, except any with one of the four new names. An empty table gives no rows.
+    a slot, however often a row is repeated. Ties go by hashes of the content, so the result does
+    not depend on the partitioning. Other columns are kept, except any with one of the four new
+    names. An empty table gives no rows.
     """
     if shards < 1:
         raise ValueError(f"there must be at least one shard, not {shards}")
-    layout = _layout(materialize(_measure(documents, tokenizer)), shards, groups_per_lane)
+    measured = materialize(_measure(documents, tokenizer))
+    measured = measured.selectExpr("struct(doc_id, digest) AS key", *_MEASURES)
+    repeated = broadcast_if_small(measured.groupBy("key").count().where("count > 1").select("key"))
+    layout = _layout(_with_copy_numbers(measured, repeated, ["size"]), shards, groups_per_lane)
+
     added = ("size", "tokens", "shard", "slot")
-    # Copies of a row have consecutive slots, so the first one stands for them all in the join.
-    firsts = layout.groupBy(F.struct("doc_id", "digest").alias("key")).agg(
-        *named({name: f"min({name})" for name in added})
-    )
     documents = documents.drop(*added)
-    copy = F.row_number().over(Window.partitionBy("key").orderBy("key")) - 1
-    return (
-        documents.select(row_key(documents).alias("key"), F.struct("*").alias("row"))
-        .join(firsts.hint("merge"), "key")
-        .withColumn("slot", F.col("slot") + copy)
-        .select("row.*", *added)
-    )
+    rows = documents.select(row_key(documents).alias("key"), F.struct("*").alias("row"))
+    rows = _with_copy_numbers(rows, repeated, [F.xxhash64(F.col("row").cast("string"))])
+    return rows.join(layout.hint("merge"), ["key", "copy"]).select("row.*", *added)
 
 
 def write_shards(sharded: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
@@ -102,9 +100,18 @@ def _measure(documents: DataFrame, tokenizer: str) -> DataFrame:
     )
 
 
+def _with_copy_numbers(rows: DataFrame, repeated: DataFrame, order: Order) -> DataFrame:
+    """Tell the rows of each ``key`` apart by a ``copy`` number. Only repeated keys are sorted."""
+    if repeated.isEmpty():
+        return rows.selectExpr("*", "1L AS copy")
+    copies = number_within(rows_with(rows, repeated), ["key"], order, "copy")
+    return rows_without(rows, repeated).selectExpr("*", "1L AS copy").unionByName(copies)
+
+
 def _layout(measured: DataFrame, shards: int, groups_per_lane: int) -> DataFrame:
     sums = measured.agg(*named(_MEASURES)).first()
     totals = {name: sums[name] or 1 for name in _MEASURES}
+    measured = measured.selectExpr("*", "key.digest")
     # Fewer groups than shards can each be larger than a shard.
     oversized = (
         measured.groupBy("digest")
@@ -112,14 +119,14 @@ def _layout(measured: DataFrame, shards: int, groups_per_lane: int) -> DataFrame
         .where("split")
     )
     members = measured.join(F.broadcast(materialize(oversized)), "digest", "left").selectExpr(
-        "*", "IF(split, xxhash64(digest, doc_id), digest) AS group"
+        "* EXCEPT (digest, split)", "IF(split, xxhash64(key, copy), digest) AS group"
     )
     groups = materialize(members.groupBy("group").agg(*named(_MEASURES)))
     lanes = groups.count() // max(groups_per_lane, _FEWEST_GROUPS_PER_SLICE * shards) + 1
     placed = join_skewed(members, _place_all(groups, totals, shards, lanes), ["group"], "inner")
-    order = ["doc_id", "digest"]
+    order = ["key", "copy"]
     lane = hashed_lane(order, str(totals["rows"] // shards))
-    return number_by_lanes(materialize(placed), ["shard"], lane, order, "slot")
+    return number_by_lanes(materialize(placed.drop("group", "rows")), ["shard"], lane, order, "slot")
 
 
 def _place_all(groups: DataFrame, totals: dict[str, int], shards: int, lanes: int) -> DataFrame:

@@ -82,6 +82,22 @@ def test_only_a_group_that_is_larger_than_a_shard_is_split(spark, tmp_path):
     assert [row.slot for row in first.collect()] == list(range(100))
 
 
+def test_one_row_that_is_repeated_for_a_third_of_the_corpus_is_spread_out(spark):
+    hot = prose("hot", 30)
+    rows = [(n, prose(n, 5 + n % 50)) for n in range(1, 1001)] + [(0, hot)] * 500
+
+    def shard(partitions):
+        table = documents(spark, rows, partitions, source=[str(n) for n in range(len(rows))])
+        return sharding.shard_documents(table, tokenizer_file(), 8)
+
+    sharded = shard(1)
+    shards = by_shard(sharded)
+    assert unevenness(shards, lambda row: row.size) < 0.01 and shards_holding(shards, hot) > 2
+    assert sorted(int(r.source) for held in shards.values() for r in held) == list(range(1500))
+    with settings(spark, AS_IF_LARGE):
+        assert pairs(shard(4), *sharded.columns) == pairs(sharded, *sharded.columns)
+
+
 def test_odd_rows_each_get_a_slot_and_keep_their_other_columns(spark):
     sharded = sharding.shard_documents(odd_documents(spark), tokenizer_file(), 3)
     rows = [row for rows in by_shard(sharded).values() for row in rows]
