@@ -149,12 +149,12 @@ def judge(
 def fit_references(documents: DataFrame, rules: QualityRules = _DEFAULT_RULES) -> References:
     """Fit each language's reference on all of its documents that have enough words.
 
-    Junk in the corpus barely moves a reference. Class shares are medians, and two kinds of text
-    are no evidence of a language: one in which a single word makes up over a fifth of the words,
-    and a repeated one that makes up over a thousandth of the rows.
+    Junk in the corpus barely moves a reference. Class shares are medians, a text whose copies make
+    up over a thousandth of the rows counts once, and one in which a single word makes up over a
+    fifth of the words is no evidence of a language.
     """
     texts = documents.selectExpr(*_judged_columns(documents))
-    tallies = _tally(_without_floods(texts), rules.min_words)
+    tallies = _tally(_with_floods_once(texts), rules.min_words)
     totals = tallies.groupBy("lang", "feature", "value").agg(F.expr("sum(weight) AS weight"))
     totals = materialize(totals.where(f"feature <> {_TERM} OR weight > 1"))
     summaries = _summaries(totals, rules).limit(MAX_LANGUAGES + 2).collect()
@@ -177,14 +177,16 @@ def _word_distance(words: list[bytes], reference: Reference) -> float:
     return jensen_shannon_distance(histogram, reference.word_counts)
 
 
-def _without_floods(texts: DataFrame) -> DataFrame:
+def _with_floods_once(texts: DataFrame) -> DataFrame:
     # Fewer than a thousand texts can each make up over a thousandth of the rows.
     floods = (
         texts.groupBy(F.xxhash64("text").alias("digest"))
         .count()
         .where(f"count > {max(texts.count() // 1000, 1)}")
     )
-    return texts.join(F.broadcast(floods), F.xxhash64("text") == floods["digest"], "left_anti")
+    floods, is_flood = F.broadcast(materialize(floods)), F.expr("xxhash64(text) = digest")
+    once = texts.join(floods, is_flood, "left_semi").distinct()
+    return texts.join(floods, is_flood, "left_anti").union(once)
 
 
 def _tally(texts: DataFrame, min_words: int) -> DataFrame:

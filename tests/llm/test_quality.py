@@ -84,6 +84,15 @@ def test_junk_is_rejected_although_a_third_of_the_corpus_is_one_junk_text(spark)
     assert sorted(row.doc_id for row in kept.collect()) == [r.doc_id for r in verdicts if r.kept]
 
 
+def test_a_corpus_that_was_delivered_twice_has_the_same_references(spark):
+    def fitted(texts):
+        table = documents(spark, texts, lang=["en"] * len(texts))
+        return [list(part) for part in quality.fit_references(table)["en"]]
+
+    texts = [prose(n) for n in range(30)]
+    assert fitted(texts * 2) == fitted(texts)
+
+
 def test_odd_rows_are_left_to_the_base_rules_when_too_few_for_a_reference(spark):
     odd = odd_documents(spark)
     long_enough = [row for row in ODD_ROWS if (row[1] or "").strip()]
