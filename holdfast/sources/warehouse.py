@@ -134,6 +134,10 @@ class Warehouse:
         """Whether any write to the table has finished."""
         return bool(self._committed(table))
 
+    def has_appended(self, table: str, batch: str) -> bool:
+        """Whether the append that named this batch has finished."""
+        return self._finished(table, f"{_APPEND}-{batch}") is not None
+
     def tables(self, layer: str) -> list[str]:
         """The names of all that has been published in a layer, such as ``serving``."""
         return [name for name in self.folder.names(layer) if self.exists(f"{layer}/{name}")]
@@ -163,6 +167,11 @@ class Warehouse:
     def _committed(self, table: str) -> list[str]:
         return self.folder.names(f"{table}/{_MARKERS}")
 
+    def _finished(self, table: str, label: str) -> str | None:
+        """The folder of the commit with this label, if there is one."""
+        names = (name for name in self._committed(table) if name.partition("-")[2] == label)
+        return next((self.folder.path(f"{table}/{name}") for name in names), None)
+
     def _buckets(self, path: str) -> list[re.Match]:
         names = self.folder.names(path.removeprefix(f"{self.folder.root}/"))
         return list(filter(None, map(_BUCKET.fullmatch, names)))
@@ -196,10 +205,8 @@ class Warehouse:
         self, table: str, kind: str, write: Callable[[str], None], batch: str | None
     ) -> str:
         label = f"{kind}-{batch}" if batch else kind
-        if batch:
-            for name in self._committed(table):
-                if name.partition("-")[2] == label:
-                    return self.folder.path(f"{table}/{name}")
+        if batch and (finished := self._finished(table, label)):
+            return finished
         # Unfinished folders keep their numbers, so a retry never lands on a stopped write's files.
         numbers = [name.partition("-")[0] for name in self.folder.names(table)]
         latest = max((int(number) for number in numbers if number.isdigit()), default=0)

@@ -88,27 +88,38 @@ def refresh_serving(
 
     ``current_book`` supplies the other tables and the time for each batch. Once both tables are
     published, a batch recomputes and writes only the parties in it, and likewise their suppressions
-    and timeline if those are published. It never rereads the history: the stream keeps each party's
-    condensed activity. Moving everyone else along with the clock is the nightly job's work.
+    and timeline if those are published. It does not reread the history: the stream keeps each
+    party's condensed activity. Moving everyone else along with the clock is the nightly job's work.
+
+    Only a batch that is replayed after a stop rebuilds its parties from their history. Another job
+    may have counted its rows in the meantime, so adding them could count them twice.
     """
 
     def refresh(batch: DataFrame, label: str) -> None:
         book = current_book()
         _catch_up(book, warehouse)
+        is_replay = warehouse.has_appended(layout.raw("interactions"), label)
         arrived = warehouse.append(layout.raw("interactions"), batch, label)
         parties = key_set(arrived, "party_id")
-        earlier = picker(parties)(warehouse.read(layout.ACTIVITY))
-        activity = book.condense(earlier.unionByName(as_activity(arrived)))
+        of_parties = picker(parties)
+        if is_replay:
+            activity = book.condense(as_activity(of_parties(_history(warehouse))))
+        else:
+            earlier = of_parties(warehouse.read(layout.ACTIVITY))
+            activity = book.condense(earlier.unionByName(as_activity(arrived)))
         replies = book.tables["model_replies"]
         intake = {
-            "activity": partial(warehouse.replace, layout.ACTIVITY, parties, activity, label),
+            "activity": partial(warehouse.replace, layout.ACTIVITY, parties, activity),
             "calls": partial(enrich_arrivals, arrived, replies, warehouse, book.as_of),
         }
         activity = run_together(warehouse.spark, intake)["activity"]
-        if warehouse.exists(layout.TIMELINE):
-            warehouse.append(layout.TIMELINE, interaction_events(arrived), label)
-
         book = book.using(enriched_calls=enrichment_store(warehouse))
+        if is_replay and warehouse.exists(layout.TIMELINE):
+            part = book.restricted_to(parties).using(interactions=of_parties(_history(warehouse)))
+            warehouse.replace(layout.TIMELINE, parties, part.timeline)
+        elif warehouse.exists(layout.TIMELINE):
+            warehouse.append(layout.TIMELINE, interaction_events(arrived))
+
         if warehouse.exists(layout.CUSTOMER_360) and warehouse.exists(layout.RECOMMENDATIONS):
             part = book.restricted_to(parties).using(interactions=activity)
             refresh_parties(part, parties, warehouse, ("suppressions", "recommendations"))
@@ -172,11 +183,15 @@ def execute_actions(
     return start_stream("action_execution", requests, warehouse, execute, every)
 
 
+def _history(warehouse: Warehouse) -> DataFrame:
+    return warehouse.read(layout.raw("interactions"), schema_of("interactions"))
+
+
 def _catch_up(book: Book, warehouse: Warehouse) -> None:
     """Enrich and condense, once, the interactions that were loaded before the stream began."""
     stores = (layout.ENRICHED_CALLS, layout.ACTIVITY)
     if missing := [table for table in stores if not warehouse.exists(table)]:
-        history = warehouse.read(layout.raw("interactions"), schema_of("interactions"))
+        history = _history(warehouse)
         if layout.ENRICHED_CALLS in missing:
             replace_enrichment(history, book.tables["model_replies"], warehouse, book.as_of)
         if layout.ACTIVITY in missing:

@@ -7,6 +7,7 @@ from holdfast.plans import layout
 from holdfast.plans.act import action_log, adopt_action_log
 from holdfast.plans.book import Book
 from holdfast.plans.enrich import enrichment_store
+from holdfast.plans.inputs import CurrentTables
 from holdfast.plans.serve import publish_layer
 from holdfast.queries import streams
 from holdfast.queries.inputs import open_book
@@ -77,6 +78,34 @@ def test_a_replayed_batch_counts_once_in_the_served_tables(book, warehouse, host
         assert_same_rows(rows_of(warehouse.read(served)), run_sql(hostile_data, statement(name)))
 
 
+def test_a_batch_counts_once_if_the_tables_are_republished_during_a_stop(
+    spark, couple_data, warehouse, tmp_path
+):
+    def current_book():
+        return Book(CurrentTables(warehouse, couple_data), NOW)
+
+    def run_stream():
+        jobs.refresh_serving(arrivals, current_book, warehouse).awaitTermination()
+
+    CurrentTables(warehouse, couple_data).adopt("interactions")
+    visit = {"party_id": "B", "channel": "WEB", "topic": "CANCELLATION_PAGE"}
+    batch = table(spark, "interactions", visit | {"interaction_id": "new", "interaction_date": NOW})
+    arrivals = replay(batch, "interactions", batches=1)
+    with stop_before_commit(layout.ACTIVITY, after=1):
+        with pytest.raises(StreamingQueryException, match="Stopped"):
+            run_stream()
+    publish_layer(current_book(), warehouse)
+    run_stream()
+
+    history = read_rows(couple_data, "interactions") + rows_of(batch)
+    final = write_tables(tmp_path / "final", **at_risk_couple() | {"interactions": history})
+    for served, name in (
+        (layout.CUSTOMER_360, "customer_360"),
+        (layout.TIMELINE, "customer_timeline"),
+    ):
+        assert_same_rows(rows_of(warehouse.read(served)), run_sql(final, statement(name)))
+
+
 def test_calls_from_before_the_stream_keep_their_signals(spark, couple_data, warehouse):
     book = open_book(spark, couple_data)
     warehouse.publish(layout.raw("interactions"), book.interactions)
