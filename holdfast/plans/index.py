@@ -9,7 +9,14 @@ from holdfast.plans import layout
 from holdfast.search.keyword import DOCUMENT_ROW, INDEX_COLUMNS, documents, index_rows, keyword_hits
 from holdfast.search.ranking import ANSWER_DEPTH, FUSION_DEPTH, Depth, fuse_rankings
 from holdfast.search.semantic import semantic_hits
-from holdfast.search.vector_index import CELLS, FILED_CALLS, approximate_hits, file_calls
+from holdfast.search.vector_index import (
+    CELLS,
+    FILED_CALLS,
+    approximate_hits,
+    file_calls,
+    file_into,
+    recount,
+)
 from holdfast.sources.schemas import ddl
 from holdfast.sources.scratch import broadcast_if_small
 from holdfast.sources.warehouse import Warehouse
@@ -50,19 +57,31 @@ def build_vector_index(call_vectors: DataFrame, warehouse: Warehouse) -> None:
 
     def write(path: str) -> None:
         calls, cells = file_calls(call_vectors)
-        calls.write.parquet(f"{path}/calls")
-        cells.write.parquet(f"{path}/cells")
+        build = Warehouse(warehouse.spark, path)
+        build.publish("calls", calls)
+        build.publish("cells", cells)
 
     warehouse.publish_files(layout.VECTOR_INDEX, write)
 
 
+def refile_parties(parties: DataFrame, call_vectors: DataFrame, warehouse: Warehouse) -> None:
+    """Make some calls all that the vector index holds of their parties.
+
+    Only those calls are written, into the cells of the last build, and the cells are counted anew.
+    """
+    build = _latest_build(warehouse)
+    cells = build.read("cells", CELLS)
+    if cells.isEmpty():
+        build_vector_index(call_vectors, warehouse)
+        return
+    build.replace("calls", parties, file_into(call_vectors, cells))
+    build.publish("cells", recount(cells, build.read("calls", FILED_CALLS)))
+
+
 def vector_index(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
     """The filed calls and the cells of the published vector index."""
-    (path,) = warehouse.paths(layout.VECTOR_INDEX)
-    return (
-        warehouse.spark.read.schema(FILED_CALLS).parquet(f"{path}/calls"),
-        warehouse.spark.read.schema(CELLS).parquet(f"{path}/cells"),
-    )
+    build = _latest_build(warehouse)
+    return build.read("calls", FILED_CALLS), build.read("cells", CELLS)
 
 
 def search_keywords(
@@ -94,6 +113,14 @@ def search_both(questions: DataFrame, warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _latest_build(warehouse: Warehouse) -> Warehouse:
+    """Each build of the vector index keeps its own tables, as cell numbers hold only within it."""
+    (path,) = warehouse.paths(layout.VECTOR_INDEX)
+    build = Warehouse(warehouse.spark, path)
+    build.require("cells")
+    return build
+
+
 def _postings(interactions: DataFrame) -> DataFrame:
     # Sorted by term, the files can be skipped through by a search and by the next refresh.
     return index_rows(documents(interactions)).sortWithinPartitions("term")

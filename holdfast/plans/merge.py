@@ -8,10 +8,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from holdfast.operators.merge import Extract
+from holdfast.operators.rows import key_set, rows_with
 from holdfast.plans import layout
 from holdfast.plans.book import Book
+from holdfast.plans.embed import searchable_calls
 from holdfast.plans.enrich import reenrich_parties
-from holdfast.plans.index import reindex_parties
+from holdfast.plans.index import refile_parties, reindex_parties
 from holdfast.plans.parallel import run_together
 from holdfast.plans.reports import add_up, measure
 from holdfast.plans.serve import published, refresh_parties, rerank_worklist, with_housemates
@@ -66,13 +68,15 @@ def merge_report(before: Tables, after: Tables, extract: Extract) -> DataFrame:
 def refresh_after_merge(merged: Book, extract: Extract, warehouse: Warehouse) -> DataFrame:
     """Bring all that is published on top of the raw tables in line with a merge.
 
-    That is the enrichment store, the full-text index, and the curated and serving tables. Only the
+    That is the enrichment store, both search indexes, and the curated and serving tables. Only the
     rows of the affected parties are replaced, and of their old and new housemates, whose offers
     depend on what the household holds. Returns the ids of the affected parties.
     """
     replaced = extract.replaced_keys("interactions")
     if warehouse.exists(layout.TERM_INDEX):
         reindex_parties(replaced, extract.new_rows("interactions"), warehouse)
+    if warehouse.exists(layout.VECTOR_INDEX):
+        refile_parties(replaced, _searchable_calls_of(extract, merged, warehouse), warehouse)
     if warehouse.exists(layout.ENRICHED_CALLS):
         replies = merged.tables["model_replies"]
         store = reenrich_parties(replaced, merged.interactions, replies, warehouse, merged.as_of)
@@ -85,3 +89,10 @@ def refresh_after_merge(merged: Book, extract: Extract, warehouse: Warehouse) ->
         refresh_parties(merged.restricted_to(parties), parties, warehouse, names)
         rerank_worklist(warehouse)
     return affected
+
+
+def _searchable_calls_of(extract: Extract, book: Book, warehouse: Warehouse) -> DataFrame:
+    interactions = extract.new_rows("interactions")
+    replies = rows_with(book.tables["model_replies"], key_set(interactions, "interaction_id"))
+    calls = Book({"interactions": interactions, "model_replies": replies}, book.as_of)
+    return searchable_calls(calls, warehouse)

@@ -12,8 +12,9 @@ from holdfast.plans import layout
 from holdfast.plans.act import adopt_action_log
 from holdfast.plans.book import Book, HouseRules
 from holdfast.plans.curate import publish_curated
+from holdfast.plans.embed import searchable_calls
 from holdfast.plans.enrich import replace_enrichment
-from holdfast.plans.index import rebuild_term_index
+from holdfast.plans.index import build_vector_index, rebuild_term_index
 from holdfast.plans.load import split_lines
 from holdfast.plans.parallel import publish_together, run_together
 from holdfast.plans.serve import publish_layer
@@ -51,4 +52,6 @@ def rebuild_warehouse(
     )
     if warehouse.exists(layout.TERM_INDEX):
         rebuild_term_index(raw["interactions"], warehouse)
+    if warehouse.exists(layout.VECTOR_INDEX):
+        build_vector_index(searchable_calls(book, warehouse), warehouse)
     return publish_layer(built["book"].using(enriched_calls=built["calls"]), warehouse)

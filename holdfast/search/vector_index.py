@@ -52,6 +52,32 @@ def file_calls(calls: DataFrame, dimensions: int = DIMENSIONS) -> tuple[DataFram
     return in_order, regions.unionByName(cells)
 
 
+def file_into(calls: DataFrame, cells: DataFrame) -> DataFrame:
+    """Give further ``call_vectors`` the nearest ``cell`` of their nearest region.
+
+    No centre moves, so the calls that are filed already stay where a search expects them.
+    """
+
+    def one_level_down(filed: DataFrame) -> DataFrame:
+        members = _in_blocks(materialize(filed))
+        parents = members.select("parent", "blocks").distinct()
+        centres = join_skewed(cells, parents, ["parent"], "inner")
+        return _under_nearest(members, materialize(centres)).select(*filed.columns)
+
+    unfiled = calls.selectExpr("interaction_id", "party_id", "unit", "0L AS cell")
+    return one_level_down(one_level_down(unfiled)).sortWithinPartitions("cell")
+
+
+def recount(cells: DataFrame, filed_calls: DataFrame) -> DataFrame:
+    """The cells and regions with the number of ``calls`` that each holds now, which may be none."""
+    sizes = cells.drop("calls").join(filed_calls.groupBy("cell").count(), "cell")
+    both_levels = sizes.selectExpr("explode(array(parent, cell)) AS cell", "count")
+    totals = both_levels.groupBy("cell").agg(*named({"total": "sum(count)"}))
+    return cells.join(totals, "cell", "left").selectExpr(
+        "parent", "cell", "coalesce(total, 0) AS calls", "centre"
+    )
+
+
 def approximate_hits(
     filed_calls: DataFrame,
     cells: DataFrame,
@@ -83,13 +109,7 @@ def _divide(filed: DataFrame, parts: int, dimensions: int) -> tuple[DataFrame, D
 
     A large cell's calls are dealt into blocks, each of which is sent that cell's centres.
     """
-    blocks = filed.groupBy("cell").agg(*named({"blocks": f"count(*) DIV {_CALLS_PER_TASK} + 1"}))
-    members = materialize(
-        join_skewed(filed, blocks, ["cell"], "inner")
-        .withColumnRenamed("cell", "parent")
-        .selectExpr("*", "xxhash64(interaction_id, party_id, parent) AS draw")
-        .selectExpr("*", "pmod(hash(draw), blocks) AS block")
-    )
+    members = _in_blocks(filed)
     dealt = members.selectExpr("*", f"parent * {parts} + 1 + pmod(draw, {parts}) AS cell")
     centre = "min_by(unit, draw)"
     for _ in range(_ROUNDS + 1):
@@ -101,6 +121,17 @@ def _divide(filed: DataFrame, parts: int, dimensions: int) -> tuple[DataFrame, D
     return filed, centres.join(sizes, "cell").select("parent", "cell", "calls", "centre")
 
 
+def _in_blocks(filed: DataFrame) -> DataFrame:
+    """Each call with its cell as its ``parent``, and its ``block`` among that one's ``blocks``."""
+    blocks = filed.groupBy("cell").agg(*named({"blocks": f"count(*) DIV {_CALLS_PER_TASK} + 1"}))
+    return materialize(
+        join_skewed(filed, blocks, ["cell"], "inner")
+        .withColumnRenamed("cell", "parent")
+        .selectExpr("*", "xxhash64(interaction_id, party_id, parent) AS draw")
+        .selectExpr("*", "pmod(hash(draw), blocks) AS block")
+    )
+
+
 def _under_nearest(members: DataFrame, centres: DataFrame) -> DataFrame:
     """Each member with the ``cell`` of its parent whose centre is nearest."""
     rows_per_product = 4_096
