@@ -168,15 +168,16 @@ def _waves(ids: str, needs: str) -> str:
     """Kahn's topological sort of one message's calls, by waves.
 
     A call joins the first wave in which none of the calls that it needs is still waiting. Calls in
-    a cycle, and those that need them, wait for ever and get null.
+    a cycle, and those that need them, get null: the sort ends with the first empty wave.
     """
     waiting = f"filter({ids}, (id, i) -> waves[i] IS NULL)"
     joins = f"IF(size(array_intersect({needs}[i], waiting)) = 0, wave, NULL)"
     advanced = f"transform(waves, (w, i) -> coalesce(w, {joins}))"
     step = f"transform(array({waiting}), waiting -> {advanced})"
+    goes_on = "exists(waves, w -> w IS NULL) AND (wave = 1 OR array_contains(waves, wave - 1))"
     return (
         f"aggregate(sequence(1L, size({ids})), transform({ids}, id -> CAST(NULL AS bigint)),"
-        f" (waves, wave) -> IF(exists(waves, w -> w IS NULL), {step}[0], waves))"
+        f" (waves, wave) -> IF({goes_on}, {step}[0], waves))"
     )
 
 

@@ -144,6 +144,13 @@ def test_every_fault_is_named_and_nothing_is_dropped(spark):
     assert [(e.turn, *e.problems) for e in found[3]] == [(n, "duplicate_call_id") for n in range(4)]
 
 
+def test_a_long_cycle_of_calls_is_named_and_holds_up_no_other_call(spark):
+    ring = [call(f"c{number}", f"c{(number + 1) % 1500}") for number in range(1500)]
+    first, *others = linked(spark, calling(1, 0, *ring, call("free")))[1]
+    assert (first.call_id, first.problems) == ("free", ["missing_result"])
+    assert [event.problems for event in others] == [["dependency_cycle", "missing_result"]] * 1500
+
+
 def test_a_hot_conversation_is_numbered_in_lanes_and_continued_in_parts(spark):
     turns = [(0, turn) for turn in range(-100, 900)] + [(n, 0) for n in range(1, 2000)]
     rows = [(conv_id, turn, "user", str(turn), None, None) for conv_id, turn in turns]
