@@ -29,7 +29,7 @@ from holdfast.functions.expressions import (
 from holdfast.llm.json_schema import NO_ERRORS, Schema, schema_errors
 from holdfast.llm.numbering import number_by_lanes
 from holdfast.operators.skew import join_skewed
-from holdfast.sources.scratch import materialize
+from holdfast.sources.scratch import store_columns
 
 ROLES = ("system", "user", "assistant", "tool")
 
@@ -59,9 +59,9 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
     Repeated rows are repeated messages. Other columns are ignored; an empty table gives no rows.
     """
     messages = _prepared(messages)
-    calls = materialize(_calls(messages, tools))
+    calls = store_columns(_calls(messages, tools))
     results = messages.where("is_result").selectExpr("*", "struct(conv_id, call_id) AS link")
-    ledger = materialize(_ledger(calls, results)).hint("shuffle_hash")
+    ledger = store_columns(_ledger(calls, results)).hint("shuffle_hash")
     events = (
         _message_events(messages)
         .unionByName(_call_events(calls, ledger))
