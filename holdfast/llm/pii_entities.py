@@ -38,6 +38,29 @@ _MAILBOX = r"[\p{L}\p{M}\p{N}._%+-]"
 _EMAIL = rf"(?<!{_MAILBOX}){_MAILBOX}++@(?:[\p{{L}}\p{{M}}\p{{N}}-]++\.){{1,8}}\p{{L}}{{2,}}+"
 _COUNTRY_CODE = r"^\+(?:\d{1,3}(?=\D)|[17]|\d\d)"
 
+# The countries whose international bank account numbers (ISO 13616) have so many characters.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI NL",
+    19: "SI",
+    20: "AT EE LT LU",
+    21: "CH HR LI LV",
+    22: "BG DE GB IE",
+    24: "CZ ES RO SE SK",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT",
+    28: "CY HU PL",
+    31: "MT",
+}
+_IBAN_START = r"[A-Z]{2}\d{2}"
+_IBAN_SHAPES = "|".join(
+    rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z\d]){{{length - 4}}}"
+    for length, countries in _IBAN_COUNTRIES.items()
+)
+_IBAN = rf"(?={_IBAN_START})(?<![\p{{L}}\d])(?:{_IBAN_SHAPES})(?![\p{{L}}\d])"
+
 _ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names]
 _CAPITAL_AHEAD = r"(?=\p{Lu})(?<!\p{L})"
 _NAME_WORD = r"\p{L}{2,}"
@@ -59,6 +82,7 @@ def mention_pattern(text: str) -> str:
     whole_word = literal(rf"{_CAPITAL_AHEAD}(?:$0)(?!\p{{L}})".replace("\\", "\\\\"))
     parts = (
         f"IF(contains({text}, '@'), {literal(_EMAIL)}, '')",
+        f"IF({text} RLIKE {literal(_IBAN_START)}, {literal(_IBAN)}, '')",
         f"IF({text} RLIKE '[0-9]', {literal(_NUMBER)}, '')",
         f"regexp_replace({choices}, '.+', {whole_word})",
     )
@@ -66,10 +90,11 @@ def mention_pattern(text: str) -> str:
 
 
 def kind_of(mention: str) -> str:
-    """``email``, ``ip``, ``card``, ``ssn``, ``phone``, ``given_name`` or ``surname``."""
+    """``email``, ``iban``, ``ip``, ``card``, ``ssn``, ``phone``, ``given_name`` or ``surname``."""
     numbers = {kind: f"{mention} RLIKE {literal(f'^(?:{p})$')}" for kind, p in _NUMBERS.items()}
     names = {"given_name": one_of(mention, _ALL_GIVEN_NAMES), "surname": "TRUE"}
-    return first_label({"email": f"contains({mention}, '@')", **numbers, **names})
+    is_iban = f"{mention} RLIKE {literal(f'^{_IBAN_START}')}"
+    return first_label({"email": f"contains({mention}, '@')", "iban": is_iban, **numbers, **names})
 
 
 def identity_of(kind: str, mention: str) -> str:
@@ -79,6 +104,7 @@ def identity_of(kind: str, mention: str) -> str:
         [
             (_is_digits(kind), f"regexp_replace({mention}, {not_national}, '')"),
             (f"{kind} = 'ip'", f"regexp_replace({mention}, '(?<![0-9])0+(?=[0-9])', '')"),
+            (f"{kind} = 'iban'", f"lower(replace({mention}, ' '))"),
             (f"{kind} = 'given_name'", mention),
         ],
         otherwise=f"lower({mention})",
@@ -87,12 +113,22 @@ def identity_of(kind: str, mention: str) -> str:
 
 def written_like(kind: str, mention: str, surrogate: str) -> str:
     """The surrogate with the mention's country code, separators and capitals."""
+
+    def poured(mould: str) -> str:
+        filled = f"(gap, i) -> gap || substr({surrogate}, i + 1, 1)"
+        return f"array_join(transform(split({mould}, '[0-9A-Z]'), {filled}), '')"
+
     country = f"regexp_extract({mention}, {literal(_COUNTRY_CODE)}, 0)"
-    separators = f"split(regexp_replace({mention}, {literal(_COUNTRY_CODE)}, ''), '[0-9]')"
-    poured = f"transform({separators}, (gap, i) -> gap || substr({surrogate}, i + 1, 1))"
+    national = f"regexp_replace({mention}, {literal(_COUNTRY_CODE)}, '')"
     like = f"(new, old) -> IF({_has_property('old', 'Lu')}, upper(new), new)"
     cased = f"zip_with(split({surrogate}, ''), split({mention}, ''), {like})"
-    return f"IF({_is_digits(kind)}, {country} || array_join({poured}, ''), array_join({cased}, ''))"
+    return first_match(
+        [
+            (_is_digits(kind), f"{country} || {poured(national)}"),
+            (f"{kind} = 'iban'", f"upper({poured(mention)})"),
+        ],
+        otherwise=f"array_join({cased}, '')",
+    )
 
 
 def keyed_digest(key: bytes, message: str) -> str:
@@ -107,9 +143,9 @@ def candidate(
 ) -> str:
     """A made-up identity of the same kind and shape, drawn from secret seeds.
 
-    A card keeps its first digit and gets a valid check digit. An address keeps its top-level
-    domain, and a surname its gendered ending. A given name becomes another of its script and
-    gender.
+    A card keeps its first digit and a bank account its country, and both get valid check digits.
+    An address keeps its top-level domain, and a surname its gendered ending. A given name becomes
+    another of its script and gender.
     """
     loose = attempt >= EXACT_FORMAT_ATTEMPTS
     extra = max(0, attempt + 1 - EXACT_FORMAT_ATTEMPTS)
@@ -123,6 +159,7 @@ def candidate(
         f" || substring_index({identity}, '.', -1)",
         "ip": _address(identity, seed, loose),
         "card": _with_check_digit(f"left({identity}, 1) || {account}"),
+        "iban": _iban(f"left({identity}, 2)", _scrambled(f"substr({identity}, 5)", seed)),
         "given_name": _next_given_name(identity, key),
         "surname": f"{_scrambled(stem, seed)} || regexp_extract({identity}, {gendered}, 0)",
     }
@@ -176,6 +213,14 @@ def _with_check_digit(digits: str) -> str:
     return f"transform(array({digits}), body -> body || string({check}))[0]"
 
 
+def _iban(country: str, account: str) -> str:
+    """A country and an account with their two check digits, taken modulo 97, between them."""
+    values = f"transform(split(body || {country} || '00', ''), c -> int(conv(c, 36, 10)))"
+    remainder = f"aggregate({values}, 0, (rest, v) -> (rest * IF(v > 9, 100, 10) + v) % 97)"
+    check = f"lpad(string(98 - {remainder}), 2, '0')"
+    return f"transform(array({account}), body -> {country} || {check} || body)[0]"
+
+
 def _next_given_name(name: str, key: bytes) -> str:
     """The key orders each list into a ring, so no name maps to itself or shares its successor."""
     pairs = []

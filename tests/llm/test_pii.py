@@ -20,6 +20,7 @@ TEXTS = {
     "cyrillic email": "иван7@пример.рф",
     "phone": "+1 (202) 555-0143; 202.555.0143; +44 20 7946 0958",
     "card": "4000 1234 1234 1234; 4000123412341234; 3700-123456-12345",
+    "iban": "DE89 3704 0044 0532 0130 00; DE89370400440532013000; GB82 WEST 1234 5698 7654 32",
     "ip": "192.0.2.17; 192.000.002.017.",
     "ssn": "000-12-3456",
     "names": "Maria Kowalska met Dr. John O'Neill-Ray. Kowalska told John; Kowalskas did not.",
@@ -31,9 +32,12 @@ TEXTS = {
 }
 
 
+def replaced_texts(spark, texts, key):
+    return sorted(replace_personal_data(documents(spark, list(texts)), key).collect())
+
+
 def replaced(spark, key):
-    rows = replace_personal_data(documents(spark, list(TEXTS.values())), key).collect()
-    return dict(zip(TEXTS, sorted(rows)))
+    return dict(zip(TEXTS, replaced_texts(spark, TEXTS.values(), key)))
 
 
 @pytest.fixture(scope="module")
@@ -54,7 +58,7 @@ def digits(text):
     return re.sub(r"\D", "", text)
 
 
-@pytest.mark.parametrize("name", ["email", "phone", "card", "ssn", "long mention"])
+@pytest.mark.parametrize("name", ["email", "phone", "card", "iban", "ssn", "long mention"])
 def test_every_mention_changes_but_keeps_its_format(texts, name):
     assert shape(texts[name]) == shape(TEXTS[name])
     assert not any(mention in texts[name] for mention in re.split("[;,] ", TEXTS[name]))
@@ -81,6 +85,18 @@ def test_cards_keep_their_network_and_pass_the_luhn_check(texts):
         assert sum(sum(divmod(number, 10)) for number in weighed) % 10 == 0
 
 
+def test_bank_accounts_keep_their_country_and_have_valid_check_digits(texts):
+    spaced, plain, british = texts["iban"].replace(" ", "").split(";")
+    assert spaced == plain and (plain[:2], british[:2]) == ("DE", "GB")
+    for account in (plain, british):
+        assert int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
+
+
+def test_codes_of_another_length_or_country_are_no_bank_accounts(spark):
+    codes = ["DE8937040044053201300", "DE893704004405320130001", "QQ89370400440532013000"]
+    assert sorted(row.text for row in replaced_texts(spark, codes, KEY)) == sorted(codes)
+
+
 def test_names_keep_their_gender_and_are_followed_through_the_corpus(texts):
     pattern = r"(\w+) (\w{5}ska) met Dr\. (\w+) O'(\w{5})-(\w{3})\. \2 told \3; Kowalskas did not\."
     her, surname, his, *double_name = re.fullmatch(pattern, texts["names"]).groups()
