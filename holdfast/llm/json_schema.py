@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Iterator, Mapping
+from decimal import Decimal
+from urllib.parse import unquote
 
 from holdfast.functions.expressions import any_of, literal
 
@@ -31,31 +33,94 @@ _LIMITS = {
     "pattern": ("string", "try_cast({value} AS string) NOT RLIKE {limit}"),
     "minItems": ("array", "size(try_cast({value} AS array<variant>)) < {limit}"),
     "maxItems": ("array", "size(try_cast({value} AS array<variant>)) > {limit}"),
+    "minProperties": ("object", "size(try_cast({value} AS map<string, variant>)) < {limit}"),
+    "maxProperties": ("object", "size(try_cast({value} AS map<string, variant>)) > {limit}"),
 }
-_STRUCTURE = {"type", "enum", "properties", "required", "additionalProperties", "items"}
-_ANNOTATIONS = {"$schema", "title", "description", "default", "examples", "format"}
+# For each keyword that lists alternatives: the numbers of matching ones that break it.
+_CHOICES = {"anyOf": "= 0", "oneOf": "<> 1"}
+_VALUES = {"type", "enum", "const", "multipleOf", "uniqueItems", "required"}
+_STRUCTURE = {"properties", "additionalProperties", "prefixItems", "items", "allOf", "not", "$ref"}
+_ANNOTATIONS = {
+    *("$schema", "$comment", "$defs", "definitions", "title", "description", "default"),
+    *("examples", "format", "deprecated", "readOnly", "writeOnly", "discriminator"),
+}
+_KEYWORDS = _LIMITS.keys() | _CHOICES.keys() | _VALUES | _STRUCTURE | _ANNOTATIONS
 
 
 def schema_errors(value: str, schema: Schema, path: str = "$") -> str:
     """An array with ``path: keyword`` for each keyword of the schema that the value breaks.
 
     An absent value breaks none. A keyword that is not supported raises, rather than passing all.
+    So does a ``$ref`` that leads out of the schema or back to itself.
     """
-    if unknown := schema.keys() - _LIMITS.keys() - _STRUCTURE - _ANNOTATIONS:
-        raise ValueError(f"the schema of {path} uses {sorted(unknown)}, which is not supported")
-    lists = [
-        f"IF({broken}, array({literal(f'{path}{error}')}), {NO_ERRORS})"
-        for error, broken in _own_errors(value, schema)
-    ]
-    for name, member in schema.get("properties", {}).items():
-        lists.append(schema_errors(f"{_members(value)}[{literal(name)}]", member, f"{path}.{name}"))
-    if isinstance(others := schema.get("additionalProperties"), Mapping):
-        undeclared = f"map_values({_undeclared(value, schema)})"
-        lists.append(_errors_of_each(undeclared, others, f"{path}.*"))
-    if "items" in schema:
-        items = f"try_cast({value} AS array<variant>)"
-        lists.append(_errors_of_each(items, schema["items"], f"{path}[]"))
-    return f"concat({', '.join([NO_ERRORS, *lists])})"
+    return _Checker(schema).errors(value, schema, path)
+
+
+class _Checker:
+    """Writes the checks of the parts of one schema, inside the references ``followed`` so far."""
+
+    def __init__(self, root: Schema, followed: tuple[str, ...] = ()) -> None:
+        self._root = root
+        self._followed = followed
+
+    def errors(self, value: str, schema: Schema | bool, path: str) -> str:
+        """``schema_errors`` for one part. True allows any value, and false none."""
+        if isinstance(schema, bool):
+            schema = {} if schema else {"not": {}}
+        if unknown := schema.keys() - _KEYWORDS:
+            raise ValueError(f"the schema of {path} uses {sorted(unknown)}, which is not supported")
+        faults = [*_own_errors(value, schema), *self._choice_errors(value, schema, path)]
+        lists = [f"IF({found}, array({literal(path + name)}), {NO_ERRORS})" for name, found in faults]
+        return f"concat({', '.join([NO_ERRORS, *lists, *self._inner_errors(value, schema, path)])})"
+
+    def _choice_errors(self, value: str, schema: Schema, path: str) -> Iterator[tuple[str, str]]:
+        def matches(option: Schema) -> str:
+            return f"int(size({self.errors(value, option, path)}) = 0)"
+
+        for keyword, breaks in _CHOICES.items():
+            if keyword not in schema:
+                continue
+            if not schema[keyword]:
+                raise ValueError(f"the {keyword} of {path} lists no alternative")
+            matching = " + ".join(map(matches, schema[keyword]))
+            yield f": {keyword}", f"{value} IS NOT NULL AND {matching} {breaks}"
+        if "not" in schema:
+            yield ": not", f"{value} IS NOT NULL AND {matches(schema['not'])} = 1"
+
+    def _inner_errors(self, value: str, schema: Schema, path: str) -> Iterator[str]:
+        for name, member in schema.get("properties", {}).items():
+            yield self.errors(f"{_members(value)}[{literal(name)}]", member, f"{path}.{name}")
+        if isinstance(others := schema.get("additionalProperties"), Mapping):
+            undeclared = f"map_values({_undeclared(value, schema)})"
+            yield self._errors_of_each(undeclared, others, f"{path}.*")
+        leading = schema.get("prefixItems", ())
+        for place, item in enumerate(leading):
+            yield self.errors(f"get({_items(value)}, {place})", item, f"{path}[{place}]")
+        if "items" in schema:
+            rest = f"filter({_items(value)}, (element, place) -> place >= {len(leading)})"
+            yield self._errors_of_each(rest, schema["items"], f"{path}[]")
+        for part in schema.get("allOf", ()):
+            yield self.errors(value, part, path)
+        if "$ref" in schema:
+            inside = _Checker(self._root, (*self._followed, schema["$ref"]))
+            yield inside.errors(value, self._target(schema["$ref"], path), path)
+
+    def _errors_of_each(self, values: str, schema: Schema | bool, path: str) -> str:
+        errors = f"flatten(transform({values}, item -> {self.errors('item', schema, path)}))"
+        return f"coalesce(array_distinct({errors}), {NO_ERRORS})"
+
+    def _target(self, reference: str, path: str) -> Schema | bool:
+        """What a JSON pointer (RFC 6901), such as ``#/$defs/Address``, names."""
+        if reference in self._followed:
+            raise ValueError(f"the $ref {reference} of {path} is recursive, which is not supported")
+        start, *steps = unquote(reference).split("/")
+        target = self._root if start == "#" else None
+        for step in steps:
+            name = step.replace("~1", "/").replace("~0", "~")
+            target = target.get(name) if isinstance(target, Mapping) else None
+        if target is None:
+            raise ValueError(f"the $ref {reference} of {path} names nothing in this schema")
+        return target
 
 
 def _own_errors(value: str, schema: Schema) -> Iterator[tuple[str, str]]:
@@ -64,6 +129,16 @@ def _own_errors(value: str, schema: Schema) -> Iterator[tuple[str, str]]:
         yield ": type", f"NOT {any_of(_has_type(value, name) for name in types)}"
     if "enum" in schema:
         yield ": enum", f"NOT {_is_among(value, schema['enum'])}"
+    if "const" in schema:
+        yield ": const", f"NOT {_is_among(value, [schema['const']])}"
+    if "multipleOf" in schema:
+        # In decimals, 0.07 is a multiple of 0.01. Doubles serve for what no decimal can hold.
+        step = literal(Decimal(str(schema["multipleOf"])))
+        rests = (f"try_cast({value} AS {kind}) % {step} <> 0" for kind in ("dec(38,18)", "double"))
+        yield ": multipleOf", f"{_has_type(value, 'number')} AND coalesce({', '.join(rests)})"
+    if schema.get("uniqueItems"):
+        written = f"transform({_items(value)}, element -> to_json(element))"
+        yield ": uniqueItems", f"size(array_distinct({written})) < size({_items(value)})"
     for keyword, (applies_to, breaks) in _LIMITS.items():
         if keyword in schema:
             broken = breaks.format(value=value, limit=literal(schema[keyword]))
@@ -94,6 +169,5 @@ def _undeclared(value: str, schema: Schema) -> str:
     return f"map_filter({_members(value)}, (member, content) -> NOT {declared})"
 
 
-def _errors_of_each(values: str, schema: Schema, path: str) -> str:
-    errors = f"flatten(transform({values}, item -> {schema_errors('item', schema, path)}))"
-    return f"coalesce(array_distinct({errors}), {NO_ERRORS})"
+def _items(value: str) -> str:
+    return f"try_cast({value} AS array<variant>)"

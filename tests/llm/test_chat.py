@@ -45,6 +45,31 @@ ORDERS = {
     '{"count": 1, "grid": [[0], 1]}': ["$.grid[][]: type", "$.grid[]: type"],
     """{"count": 1, "o'dd.key": {"a": 1, "b": "x"}}""": ["$.o'dd.key.*: type"],
 }
+TRIP_SCHEMA = {
+    "$defs": {"Place/Stop": {"type": "object", "required": ["city"], "maxProperties": 2}},
+    "minProperties": 1,
+    "properties": {
+        "to": {"$ref": "#/$defs/Place~1Stop"},
+        "via": {"anyOf": [{"$ref": "#/$defs/Place~1Stop"}, {"type": "null"}]},
+        "seats": {"oneOf": [{"multipleOf": 2}, {"multipleOf": 3}]},
+        "fare": {"allOf": [{"multipleOf": 0.01}, {"not": {"const": 0}}]},
+        "at": {"prefixItems": [{"type": "number"}, {"const": "N"}], "items": False},
+        "tags": {"uniqueItems": True, "items": True},
+    },
+}
+TRIPS = {
+    '{"to": {"city": "x"}, "via": null, "seats": 4, "fare": 0.07, "at": [1, "N"]}': [],
+    '{"via": {"city": "x"}, "tags": [1, "1", null], "at": []}': [],
+    "{}": ["$: minProperties"],
+    '{"to": {"a": 1, "b": 2, "c": 3}}': ["$.to: maxProperties", "$.to.city: required"],
+    '{"via": {}}': ["$.via: anyOf"],
+    '{"seats": 5}': ["$.seats: oneOf"],
+    '{"seats": 6}': ["$.seats: oneOf"],
+    '{"fare": 0.075}': ["$.fare: multipleOf"],
+    '{"fare": 0.0}': ["$.fare: not"],
+    '{"at": ["1", "S", 3]}': ["$.at[0]: type", "$.at[1]: const", "$.at[]: not"],
+    '{"tags": [{"a": 1, "b": 2}, {"b": 2.0, "a": 1}]}': ["$.tags: uniqueItems"],
+}
 
 
 def call(call_id, *needs):
@@ -79,6 +104,26 @@ def test_schema_errors_name_the_path_and_the_keyword(spark):
         schema_errors("value", {"items": {"oneOf": []}})
 
 
+def test_schemas_may_combine_alternatives_and_refer_to_definitions(spark):
+    given = spark.createDataFrame([(text,) for text in TRIPS], "text string")
+    errors = given.selectExpr("text", schema_errors("parse_json(text)", TRIP_SCHEMA))
+    assert dict(errors.collect()) == TRIPS
+
+
+@pytest.mark.parametrize(
+    ("schema", "complaint"),
+    [
+        ({"anyOf": [{"contains": {}}]}, "contains"),
+        ({"items": {"$ref": "#"}}, "recursive"),
+        ({"$ref": "#/$defs/Absent"}, "names nothing"),
+        ({"$ref": "other.json#/title", "title": "x"}, "names nothing"),
+    ],
+)
+def test_a_schema_that_cannot_be_checked_is_refused(schema, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        schema_errors("value", schema)
+
+
 def test_a_conversation_is_written_as_canonical_json(spark):
     arguments = '{ "units": {"z": 1.50, "a": [true, null]},\n "city": "Z\\u00fcrich" }'
     rows = [
