@@ -12,7 +12,7 @@ calls follow it, each after the calls whose results it uses, and each result fol
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,10 +28,12 @@ from holdfast.functions.expressions import (
 )
 from holdfast.llm.json_schema import NO_ERRORS, Schema, schema_errors
 from holdfast.llm.numbering import number_by_lanes
+from holdfast.operators.rows import rows_with, rows_without
 from holdfast.operators.skew import join_skewed
-from holdfast.sources.scratch import store_columns
+from holdfast.sources.scratch import broadcast_if_small, store_columns
 
 ROLES = ("system", "user", "assistant", "tool")
+EVENTS_PER_PART = 128
 
 _OPTIONAL_COLUMNS = {
     "tool_calls": "array<struct<id: string, name: string, arguments: string>>",
@@ -40,6 +42,7 @@ _OPTIONAL_COLUMNS = {
 _REFERENCE = r'[{]"[$]result":("(?:[^"\\]++|\\.)*+")[}]'
 _LAST = 2**63 - 1
 _TURNS_PER_LANE = 64
+_EVENT_ORDER = ("place", "kind", "turn", "json")
 
 
 def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
@@ -58,28 +61,61 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
     conversation ids are one conversation. Messages of one turn go by role and then by a hash.
     Repeated rows are repeated messages. Other columns are ignored; an empty table gives no rows.
     """
-    messages = _prepared(messages)
+    return _numbered(_linked_events(_prepared(messages), tools))
+
+
+def transcripts(events: DataFrame, events_per_part: int = EVENTS_PER_PART) -> DataFrame:
+    """The rows of ``link_tool_calls`` as one JSON document per conversation.
+
+    A conversation with more than ``events_per_part`` goes on in further parts, numbered from 0, so
+    that no row grows without bound. Each part has its counts and its distinct ``problems``.
+    """
+    return _gathered(events, f"position DIV {events_per_part:d}", ["position"])
+
+
+def format_conversations(
+    messages: DataFrame, tools: Mapping[str, Schema], events_per_part: int = EVENTS_PER_PART
+) -> DataFrame:
+    """The ``transcripts`` of ``link_tool_calls``, for callers who need no rows in between.
+
+    The result is the same, for odd rows too, but most text is shuffled once instead of twice: a
+    conversation that fits into one part is sorted inside its row. Only longer ones are numbered.
+    """
+    messages, conversation = _prepared(messages), "struct(conv_id) AS conversation"
+    events = _linked_events(messages, tools).selectExpr("*", conversation)
+    long = broadcast_if_small(
+        messages.groupBy("conv_id")
+        .agg(F.expr("sum(1 + size(calls)) AS most_events"))
+        .where(f"most_events > {events_per_part:d}")
+        .selectExpr(conversation)
+    )
+    if long.isEmpty():
+        return _gathered(events, "0L", _EVENT_ORDER)
+    continued = transcripts(_numbered(rows_with(events, long)), events_per_part)
+    return _gathered(rows_without(events, long), "0L", _EVENT_ORDER).union(continued)
+
+
+def _linked_events(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     calls = store_columns(_calls(messages, tools))
     results = messages.where("is_result").selectExpr("*", "struct(conv_id, call_id) AS link")
     ledger = store_columns(_ledger(calls, results)).hint("shuffle_hash")
-    events = (
+    return (
         _message_events(messages)
         .unionByName(_call_events(calls, ledger))
         .unionByName(_result_events(results, ledger))
     )
-    lane, order = f"place.turn DIV {_TURNS_PER_LANE}", ["place", "kind", "turn", "json"]
-    return number_by_lanes(events, ["conv_id"], lane, order, "position").select(
+
+
+def _numbered(events: DataFrame) -> DataFrame:
+    lane = f"place.turn DIV {_TURNS_PER_LANE}"
+    return number_by_lanes(events, ["conv_id"], lane, _EVENT_ORDER, "position").select(
         "conv_id", "position", "turn", "kind", "call_id", "json", "problems"
     )
 
 
-def transcripts(events: DataFrame, events_per_part: int = 128) -> DataFrame:
-    """The rows of ``link_tool_calls`` as one JSON document per conversation.
-
-    A conversation with more than ``events_per_part`` goes on in further parts, numbered from 0, so
-    that no row grows without bound. Each part has its counts and its distinct ``problems``.
-    """
-    in_order = "array_join(sort_array(collect_list(struct(position, json))).json, ',')"
+def _gathered(events: DataFrame, part: str, order: Sequence[str]) -> DataFrame:
+    entry = f"struct({', '.join(dict.fromkeys([*order, 'json']))})"
+    in_order = f"array_join(sort_array(collect_list({entry})).json, ',')"
     content = {
         "n_events": "count(*)",
         "n_calls": "count_if(kind = 'call')",
@@ -87,8 +123,7 @@ def transcripts(events: DataFrame, events_per_part: int = 128) -> DataFrame:
         "problems": "array_sort(array_distinct(flatten(collect_set(problems))))",
         "json": f"""'{{"messages":[' || {in_order} || ']}}'""",
     }
-    part = F.expr(f"position DIV {events_per_part:d}").alias("part")
-    return events.groupBy("conv_id", part).agg(*named(content))
+    return events.withColumn("part", F.expr(part)).groupBy("conv_id", "part").agg(*named(content))
 
 
 def _canonical(fields: Mapping[str, str]) -> str:
