@@ -15,9 +15,9 @@ import io
 import itertools
 import json
 import uuid
+import zlib
 from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.llm import html_text, warc_format
@@ -52,18 +52,21 @@ def derive_records(archive: DataFrame) -> DataFrame:
     return map_rows(archive.selectExpr("CAST(record AS binary)"), _derivatives, _DERIVATIVES)
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
     """The ``file`` and ``record`` of all plain or gzipped WARC files under a path, streamed.
 
-    A file that is cut short, or that is no archive, raises an error.
+    A file that is cut short, or that is no archive, raises an error that names it. Unless
+    ``strict``, it gives its records up to the damage and then one null ``record``, which
+    ``derive_records`` reports as malformed. A failure of the storage always raises, so that the
+    task is tried again.
     """
 
     def read(batches: Batches) -> Iterator[Output]:
         rows, size = [], 0
         for (uri,) in itertools.chain.from_iterable(map(row_values, batches)):
-            for record in _records_of(uri):
+            for record in _records_of(uri, strict):
                 rows.append((uri, record))
-                if (size := size + len(record)) >= BATCH_BYTES:
+                if (size := size + len(record or b"")) >= BATCH_BYTES:
                     yield rows
                     rows, size = [], 0
         yield rows
@@ -96,12 +99,17 @@ def write_warc(records: DataFrame, path: str, file_bytes: int = 1 << 30) -> Data
     return materialize(map_partitions(present, write, "name string, records bigint, bytes bigint"))
 
 
-def _records_of(uri: str) -> Iterator[bytes]:
+def _records_of(uri: str, strict: bool) -> Iterator[bytes | None]:
     with open_file(uri) as file:
-        zipped = file.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
-        file.seek(0)
-        stream = pa.CompressedInputStream(file, "gzip") if zipped else file
-        yield from warc_format.split_records(io.BufferedReader(stream, BATCH_BYTES))
+        stream = io.BufferedReader(file, BATCH_BYTES)
+        if stream.peek().startswith(_GZIP_MAGIC):
+            stream = gzip.GzipFile(fileobj=stream, mode="rb")
+        try:
+            yield from warc_format.split_records(stream)
+        except (MalformedRecord, EOFError, gzip.BadGzipFile, zlib.error) as damage:
+            if strict:
+                raise MalformedRecord(f"{uri} is damaged: {damage}") from damage
+            yield None
 
 
 def _derivatives(data: bytes | None) -> Iterator[tuple]:

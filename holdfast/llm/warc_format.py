@@ -7,8 +7,11 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from typing import BinaryIO, NamedTuple
 
+import pyarrow as pa
+
 # A compressed body that expands beyond this is reported as undecodable.
 MAX_DECODED_BYTES = 256 << 20
 
@@ -17,7 +20,9 @@ _FOLDED_LINE = re.compile(r"\r?\n[ \t]+")
 _CHUNK_SIZE = re.compile(rb"\s*([0-9A-Fa-f]{1,15})[^\n]*\n")
 _DIGEST_ALGORITHMS = ("sha1", "sha256", "sha512", "md5")
 # The zlib window settings to try for each content coding. Servers send deflate in two forms.
-_CODINGS = {"gzip": (31,), "x-gzip": (31,), "deflate": (15, -15)}
+_ZLIB_WINDOWS = {"gzip": (31,), "x-gzip": (31,), "deflate": (15, -15)}
+_ARROW_CODECS = {"br": "brotli", "zstd": "zstd"}
+_BYTES_PER_READ = 1 << 18
 
 
 class MalformedRecord(ValueError):
@@ -71,7 +76,7 @@ def split_records(stream: BinaryIO) -> Iterator[bytes]:
         elif head:
             start = b"".join([*head, line])
             length = _block_length(parse_message(start))
-            if len(block := stream.read(length)) < length:
+            if len(block := _read_at_most(stream, length)) < length:
                 break
             yield start + block + b"\r\n\r\n"
             head = []
@@ -107,21 +112,38 @@ def payload_of(response: Message) -> bytes:
     return b"".join(chunks) if size or chunks else response.body
 
 
-def decompressed(payload: bytes, coding: str | None) -> bytes:
-    """A payload without its content coding."""
-    if (coding := (coding or "identity").lower()) == "identity":
-        return payload
-    for window in _CODINGS.get(coding, ()):
+def decompressed(payload: bytes, codings: str | None) -> bytes:
+    """A payload without its content codings, which are listed in the order they were applied."""
+    for coding in reversed((codings or "").lower().replace(",", " ").split()):
+        if payload and coding != "identity":
+            payload = _decoded(payload, coding)
+    return payload
+
+
+def _decoded(payload: bytes, coding: str) -> bytes:
+    if coding in _ARROW_CODECS:
+        stream = pa.CompressedInputStream(pa.BufferReader(payload), _ARROW_CODECS[coding])
+        with suppress(OSError), stream:
+            if len(content := _read_at_most(stream, MAX_DECODED_BYTES + 1)) <= MAX_DECODED_BYTES:
+                return content
+    for window in _ZLIB_WINDOWS.get(coding, ()):
         inflater = zlib.decompressobj(window)
-        try:
+        with suppress(zlib.error):
             content = inflater.decompress(payload, MAX_DECODED_BYTES)
-        except zlib.error:
-            continue
-        if inflater.eof:
-            return content
+            if inflater.eof:
+                return content
     raise MalformedRecord(f"the body cannot be decoded as {coding}")
 
 
+def _read_at_most(stream: BinaryIO, size: int) -> bytes:
+    """Read in steps, so that memory is taken for the bytes there are and not for those claimed."""
+    chunks = []
+    while size and (chunk := stream.read(min(size, _BYTES_PER_READ))):
+        chunks.append(chunk)
+        size -= len(chunk)
+    return b"".join(chunks)
+
+
 def _block_length(record: Message) -> int:
     length = record.get("Content-Length") or ""
     if not record.first_line.startswith("WARC/") or not re.fullmatch("[0-9]{1,18}", length):
