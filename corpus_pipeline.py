@@ -4,12 +4,13 @@ Each stage takes the documents that the one before it kept. All but the last ret
 the columns they came with, whatever those are called. Every stage works on whole texts, however
 long, and leaves an empty table empty.
 
-    spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
+    spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER [--work WORK_FOLDER]
 """
 
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +22,8 @@ from holdfast.llm.secret_scan import redact_secrets
 from holdfast.llm.simhash import drop_near_duplicates
 from holdfast.llm.tokens import tokenizer_file
 from holdfast.session import start_session
-from holdfast.sources.scratch import store_columns
+from holdfast.sources.scratch import scratch_folder
+from holdfast.sources.warehouse import Warehouse
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -82,19 +84,45 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``, each written as Parquet and read again."""
-    docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = store_columns(stage(spark, docs, sf_dir))
-    return docs
+    *_, last = run_stages(spark, sf_dir, scratch_folder(spark, "corpus")).values()
+    return last
 
 
-def main() -> None:
-    """Run the pipeline and write one row per training sequence."""
+def run_stages(spark: SparkSession, sf_dir: str, work_folder: str) -> dict[str, DataFrame]:
+    """What each stage returns, by its name, as stored in ``work_folder``.
+
+    Given the folder of a run that was stopped, only the stages that it did not finish are run.
+    Results are filed under a digest of the inputs' listing, so changed inputs start from the top.
+    """
+    stored = Warehouse(spark, f"{work_folder}/{_input_digest(spark, sf_dir)}")
+    docs, results = read_corpus_table(spark, sf_dir), {}
+    for name, stage in STAGES:
+        if not stored.exists(name):
+            kept = stage(spark, docs, sf_dir)
+            stored.publish_files(name, partial(kept.write.parquet, compression="zstd"))
+        docs = results[name] = stored.read(name)
+    return results
+
+
+def _input_digest(spark: SparkSession, sf_dir: str) -> str:
+    """A hash of the names, sizes and times of the input files. Their content is not read."""
+    tables = [f"{sf_dir}/{table}.parquet" for table in ("documents", "benchmark")]
+    files = spark.read.load(tables, "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run the pipeline, write one row per training sequence, and say what each stage kept."""
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("data", help="a folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the sequences")
-    options = parser.parse_args()
-    assemble_sequences(run(start_session(), options.data)).write.parquet(options.output)
+    parser.add_argument("--work", help="a folder for the stages' results; name it again to resume")
+    options = parser.parse_args(arguments)
+    spark = start_session()
+    results = run_stages(spark, options.data, options.work or scratch_folder(spark, "corpus"))
+    assemble_sequences(results["best_fit_packing"]).write.parquet(options.output)
+    for name, rows in {"documents": read_corpus_table(spark, options.data), **results}.items():
+        print(f"{name}: {rows.count()} rows")
 
 
 if __name__ == "__main__":
