@@ -60,6 +60,34 @@ def test_an_empty_corpus_passes_through_every_stage(spark, folder):
     assert corpus_pipeline.run(spark, folder).collect() == []
 
 
+def test_a_stopped_run_resumes_after_its_last_whole_stage_unless_the_input_changed(
+    spark, folder, monkeypatch, capsys
+):
+    started = []
+
+    def keep(spark, docs, sf_dir):
+        started.append(docs.count())
+        return docs.where("text <> 'junk'")
+
+    def fail(spark, docs, sf_dir):
+        return docs.selectExpr("string(raise_error('stopped at ' || text)) AS text")
+
+    def run(last_stage, output):
+        stages = [("keep", keep), ("best_fit_packing", last_stage)]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        corpus_pipeline.main([folder, f"{folder}/{output}", "--work", f"{folder}/work"])
+        return sorted(ids_in(spark.read.parquet(f"{folder}/{output}").first().ids))
+
+    documents(spark, ["one", "junk"]).write.parquet(f"{folder}/documents.parquet")
+    with pytest.raises(Exception, match="stopped at one"):
+        run(fail, "first")
+    assert run(corpus_pipeline.pack, "first") == [0, *library_ids("one")] and started == [2]
+    assert "documents: 2 rows\nkeep: 1 rows\n" in capsys.readouterr().out
+
+    documents(spark, [(2, "")]).write.parquet(f"{folder}/documents.parquet", mode="append")
+    assert run(corpus_pipeline.pack, "second") == [0, 0, *library_ids("one")] and started == [2, 3]
+
+
 @pytest.fixture(scope="module")
 def sample(tiny_data):
     return {row["doc_id"]: row["text"] or "" for row in read_rows(tiny_data, "documents")}
