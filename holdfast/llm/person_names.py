@@ -25,6 +25,9 @@ GIVEN_NAMES = {
 # Forms of address that come before a name.
 TITLES = ("Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Frau", "Mme", "Mlle", "Sr", "Sra")
 
+# Words in lower case that lead up to a surname.
+SURNAME_PARTICLES = ("da", "de", "de la", "del", "di", "du", "van", "van den", "van der", "von")
+
 # Endings of surnames that show their bearer's gender.
 GENDERED_ENDINGS = (
     *("ová", "ova", "eva", "ov", "ev", "ska", "ski"),

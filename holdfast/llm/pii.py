@@ -1,6 +1,6 @@
 """Replacing personal data by look-alikes, in Spark SQL alone.
 
-Email and IPv4 addresses, personal names, and phone, card, European bank account and social security
+Email and IP addresses, personal names, and phone, card, European bank account and social security
 numbers get surrogates of the same type, script, gender and format, derived from a secret key.
 Throughout the corpus, one entity has one surrogate however it is written, and two entities never
 have the same.

@@ -16,6 +16,7 @@ from holdfast.llm.person_names import (
     GENDERED_ENDINGS,
     GIVEN_NAMES,
     SCRIPT_LETTERS,
+    SURNAME_PARTICLES,
     TITLES,
 )
 
@@ -38,6 +39,15 @@ _MAILBOX = r"[\p{L}\p{M}\p{N}._%+-]"
 _EMAIL = rf"(?<!{_MAILBOX}){_MAILBOX}++@(?:[\p{{L}}\p{{M}}\p{{N}}-]++\.){{1,8}}\p{{L}}{{2,}}+"
 _COUNTRY_CODE = r"^\+(?:\d{1,3}(?=\D)|[17]|\d\d)"
 
+# How global, unique local and link-local IPv6 addresses begin. Code such as "add::face" does not.
+_IPV6_START = r"(?:[23]\p{XDigit}{3}|[fF][cdCD]\p{XDigit}{2}|[fF][eE]80):"
+_HEXTET = r"\p{XDigit}{1,4}+"
+_HEXTETS = rf"{_HEXTET}(?::{_HEXTET}){{0,5}}"
+_IPV6 = (
+    rf"(?={_IPV6_START})(?<![\p{{L}}\d])(?:{_HEXTET}(?::{_HEXTET}){{7}}|{_HEXTETS}::{_HEXTETS})"
+    r"(?![\p{L}\d]|[:.]\p{XDigit})"
+)
+
 # The countries whose international bank account numbers (ISO 13616) have so many characters.
 _IBAN_COUNTRIES = {
     15: "NO",
@@ -66,6 +76,7 @@ _CAPITAL_AHEAD = r"(?=\p{Lu})(?<!\p{L})"
 _NAME_WORD = r"\p{L}{2,}"
 _FULL_NAME = (
     rf"{_CAPITAL_AHEAD}(?:(?:{'|'.join(TITLES)})\.? |(?:{'|'.join(_ALL_GIVEN_NAMES)}) ){{1,4}}"
+    rf"(?:(?:{'|'.join(SURNAME_PARTICLES)}) )?"
     r"(?:\p{Lu}(?:\. |'))?\p{Lu}\p{L}*\p{Ll}(?:-\p{Lu}\p{L}+)?"
 )
 
@@ -73,8 +84,8 @@ _FULL_NAME = (
 def mention_pattern(text: str) -> str:
     """The regular expression for all mentions in this text; empty if there can be none.
 
-    A name is a title or a known given name, and then a capitalised word. Its words go into the
-    pattern, so that they are also found where they stand alone.
+    A name is a title or a known given name, perhaps a particle, and then a capitalised word. Its
+    capitalised words go into the pattern, so that they are also found where they stand alone.
     """
     full_names = f"array_join(regexp_extract_all({text}, {literal(_FULL_NAME)}, 0), ' ')"
     words = f"regexp_extract_all({full_names}, {literal(_NAME_WORD)}, 0)"
@@ -83,6 +94,7 @@ def mention_pattern(text: str) -> str:
     parts = (
         f"IF(contains({text}, '@'), {literal(_EMAIL)}, '')",
         f"IF({text} RLIKE {literal(_IBAN_START)}, {literal(_IBAN)}, '')",
+        f"IF(contains({text}, ':') AND {text} RLIKE {literal(_IPV6_START)}, {literal(_IPV6)}, '')",
         f"IF({text} RLIKE '[0-9]', {literal(_NUMBER)}, '')",
         f"regexp_replace({choices}, '.+', {whole_word})",
     )
@@ -90,11 +102,12 @@ def mention_pattern(text: str) -> str:
 
 
 def kind_of(mention: str) -> str:
-    """``email``, ``iban``, ``ip``, ``card``, ``ssn``, ``phone``, ``given_name`` or ``surname``."""
+    """One of email, ipv6, iban, ip, card, ssn, phone, given_name and surname."""
     numbers = {kind: f"{mention} RLIKE {literal(f'^(?:{p})$')}" for kind, p in _NUMBERS.items()}
     names = {"given_name": one_of(mention, _ALL_GIVEN_NAMES), "surname": "TRUE"}
     is_iban = f"{mention} RLIKE {literal(f'^{_IBAN_START}')}"
-    return first_label({"email": f"contains({mention}, '@')", "iban": is_iban, **numbers, **names})
+    addresses = {"email": f"contains({mention}, '@')", "ipv6": f"contains({mention}, ':')"}
+    return first_label({**addresses, "iban": is_iban, **numbers, **names})
 
 
 def identity_of(kind: str, mention: str) -> str:
@@ -104,6 +117,7 @@ def identity_of(kind: str, mention: str) -> str:
         [
             (_is_digits(kind), f"regexp_replace({mention}, {not_national}, '')"),
             (f"{kind} = 'ip'", f"regexp_replace({mention}, '(?<![0-9])0+(?=[0-9])', '')"),
+            (f"{kind} = 'ipv6'", _ipv6_in_full(mention)),
             (f"{kind} = 'iban'", f"lower(replace({mention}, ' '))"),
             (f"{kind} = 'given_name'", mention),
         ],
@@ -126,6 +140,7 @@ def written_like(kind: str, mention: str, surrogate: str) -> str:
         [
             (_is_digits(kind), f"{country} || {poured(national)}"),
             (f"{kind} = 'iban'", f"upper({poured(mention)})"),
+            (f"{kind} = 'ipv6'", _ipv6_like(mention, surrogate)),
         ],
         otherwise=f"array_join({cased}, '')",
     )
@@ -158,6 +173,7 @@ def candidate(
         "email": f"{_scrambled(mailbox, seed)} || {_scrambled(domain, domain_seed)}"
         f" || substring_index({identity}, '.', -1)",
         "ip": _address(identity, seed, loose),
+        "ipv6": _ipv6_address(identity, seed, loose),
         "card": _with_check_digit(f"left({identity}, 1) || {account}"),
         "iban": _iban(f"left({identity}, 2)", _scrambled(f"substr({identity}, 5)", seed)),
         "given_name": _next_given_name(identity, key),
@@ -205,6 +221,33 @@ def _address(identity: str, seed: str, loose: bool) -> str:
     return f"array_join(transform(split({identity}, '[.]'), (octet, i) -> string({octet})), '.')"
 
 
+def _ipv6_in_full(mention: str) -> str:
+    """All eight groups, in lower case and without leading zeros."""
+    zeros = f"repeat(':0', 9 - size(split({mention}, ':'))) || ':'"
+    return f"regexp_replace(replace(lower({mention}), '::', {zeros}), ':0+(?=[0-9a-f])', ':')"
+
+
+def _ipv6_address(identity: str, seed: str, loose: bool) -> str:
+    """The first group, which tells the address's scope, and the zero groups stay.
+
+    The others keep their widths. In a loose format they, and always the last, get four digits.
+    """
+    least = "4096" if loose else "shiftleft(1, 4 * length(part) - 4)"
+    stays = "i = 0 OR part = '0'" + (" AND i < 7" if loose else "")
+    drawn = f"lower(hex({least} + pmod(xxhash64({seed}, i), 15 * {least})))"
+    groups = f"transform(split({identity}, ':'), (part, i) -> IF({stays}, part, {drawn}))"
+    return f"array_join({groups}, ':')"
+
+
+def _ipv6_like(mention: str, surrogate: str) -> str:
+    """The surrogate, shortened by ``::``, padded and in upper case wherever the mention is."""
+    old, new = (f"split({address}, ':')" for address in (mention, surrogate))
+    own = f"{new}[IF(i < array_position({old}, ''), i, i + size({new}) - size({old}))]"
+    padded = f"IF(part = '', '', repeat('0', length(part) - length({own})) || {own})"
+    written = f"array_join(transform({old}, (part, i) -> {padded}), ':')"
+    return f"IF({mention} = lower({mention}), {written}, upper({written}))"
+
+
 def _with_check_digit(digits: str) -> str:
     """The digits followed by their Luhn check digit."""
     doubled = "int(IF(i % 2 = 0, translate(d, '123456789', '246813579'), d))"

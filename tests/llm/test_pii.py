@@ -5,6 +5,7 @@ All names, addresses and numbers here are made up for the tests.
 
 import hmac
 import re
+from ipaddress import IPv6Address
 
 import pytest
 
@@ -22,7 +23,9 @@ TEXTS = {
     "card": "4000 1234 1234 1234; 4000123412341234; 3700-123456-12345",
     "iban": "DE89 3704 0044 0532 0130 00; DE89370400440532013000; GB82 WEST 1234 5698 7654 32",
     "ip": "192.0.2.17; 192.000.002.017.",
+    "ipv6": "2001:db8::8a2e:70; 2001:0DB8:0000:0000:0000:0000:8A2E:0070; fe80::1; 2001::0",
     "ssn": "000-12-3456",
+    "particles": "Carmen de la Vega wrote to Herr von Arnim. Vega signed.",
     "names": "Maria Kowalska met Dr. John O'Neill-Ray. Kowalska told John; Kowalskas did not.",
     "scripts": "Ольга Петрова и Νίκος Παππάς",
     "elsewhere": "Ms Kowalska: 202-555-0143",
@@ -97,6 +100,24 @@ def test_codes_of_another_length_or_country_are_no_bank_accounts(spark):
     assert sorted(row.text for row in replaced_texts(spark, codes, KEY)) == sorted(codes)
 
 
+def test_ipv6_addresses_keep_their_scope_and_spelling(texts):
+    short, full, local, bare = texts["ipv6"].split("; ")
+    assert re.fullmatch("2001:[0-9a-f]{3}::[0-9a-f]{4}:[0-9a-f]{2}", short)
+    assert full == IPv6Address(short).exploded.upper() and IPv6Address(local).is_link_local
+    real = set(map(IPv6Address, TEXTS["ipv6"].split("; ")))
+    assert len(set(map(IPv6Address, (short, local, bare))) - real) == 3
+
+
+def test_code_and_times_with_colons_are_no_addresses(spark):
+    codes = ["face::add", "2026:10:04 12:00:00", "x2001:db8::1", "2001:1:2:3:4:5:6:7:8"]
+    assert sorted(row.text for row in replaced_texts(spark, codes, KEY)) == sorted(codes)
+
+
+def test_a_surname_after_a_particle_is_replaced_and_the_particle_stays(texts):
+    pattern = r"(\w+) de la (\w{4}) wrote to Herr von (\w{5})\. \2 signed\."
+    assert not set(re.fullmatch(pattern, texts["particles"]).groups()) & {"Carmen", "Vega", "Arnim"}
+
+
 def test_names_keep_their_gender_and_are_followed_through_the_corpus(texts):
     pattern = r"(\w+) (\w{5}ska) met Dr\. (\w+) O'(\w{5})-(\w{3})\. \2 told \3; Kowalskas did not\."
     her, surname, his, *double_name = re.fullmatch(pattern, texts["names"]).groups()
