@@ -10,7 +10,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.root = str(root).rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
@@ -32,7 +33,10 @@ class Folder:
         if not self.exists(relative):
             return []
         entries = self._files.listStatus(self._hadoop_path(self.path(relative)))
-        return sorted(entry.getPath().getName() for entry in entries)
+        # Joined in the JVM, a listing of any length takes one call instead of three for each entry.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def create(self, relative: str, content: str | bytes = "") -> None:
         """Write a small new file. Fails if there is one already."""

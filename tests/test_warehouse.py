@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from holdfast.plans.parallel import run_together
+from holdfast.sources.filesystem import Folder
 from holdfast.sources.scratch import scratch_folder, shared_folder
 from holdfast.sources.warehouse import MissingTable, party_slots
 from tests.support import Stopped, stop_before_commit
@@ -14,6 +15,15 @@ def ids(frame):
     return sorted(row.id for row in frame.collect())
 
 
+def test_a_folder_lists_any_names_in_order(spark, tmp_path):
+    names = ["a, b", "empty", "naïve 100%", "party=1", "two\nlines"]
+    for name in reversed(names):
+        (tmp_path / name).mkdir()
+    folder = Folder(spark, str(tmp_path))
+    assert folder.names(".") == names
+    assert folder.names("empty") == folder.names("absent") == []
+
+
 def test_a_table_is_its_last_snapshot_plus_later_appends(spark, warehouse):
     warehouse.append("t", spark.range(9, 10))
     first = warehouse.publish("t", spark.range(2))
