@@ -103,7 +103,7 @@ class _NarrowedTables(Tables):
 class Book:
     """Every table derived from one set of input tables at one moment.
 
-    Each is a property that is planned on first use. Those from ``candidates`` on also run Spark
+    Each is a property that is planned on first use. Those from ``blocks`` on also run Spark
     jobs then, to store what they read more than once. ``using`` swaps any table for a stored one,
     which is how the jobs build each layer on what they published of the layer before.
     """
@@ -274,6 +274,13 @@ class Book:
         """Every blocked party and action."""
         return self._blocks(self.rules.conduct(self.as_of))
 
+    @cached_property
+    def blocks(self) -> DataFrame:
+        """The suppressions that candidates are held against. They do not depend on any score."""
+        if "suppressions" in self._stored:
+            return self.suppressions
+        return materialize(self._blocks(for_any_party(self.rules.conduct(self.as_of))))
+
     @cached_property
     def candidates(self) -> DataFrame:
         """The actions that each customer is eligible for."""
@@ -318,18 +325,12 @@ class Book:
 
     @cached_property
     def _candidates_and_blocks(self) -> tuple[DataFrame, DataFrame]:
-        if "suppressions" in self._stored:
-            return self.candidates, self.suppressions
-        # Blocks do not depend on scores, so they are found while the customers are being scored.
+        if self._stored.keys() & {"suppressions", "blocks"}:
+            return self.candidates, self.blocks
+        # The blocks are found while the customers are being scored.
         book = self.with_shared_inputs_stored()
-        rules = for_any_party(self.rules.conduct(self.as_of))
-        found = run_together(
-            self.tables["parties"].sparkSession,
-            {
-                "candidates": lambda: book.candidates,
-                "blocks": lambda: materialize(book._blocks(rules)),
-            },
-        )
+        jobs = {"candidates": lambda: book.candidates, "blocks": lambda: book.blocks}
+        found = run_together(self.tables["parties"].sparkSession, jobs)
         return found["candidates"], found["blocks"]
 
     def _blocks(self, rules: Sequence[TriggeredRule]) -> DataFrame:

@@ -69,9 +69,14 @@ def publish_layer(book: Book, warehouse: Warehouse, names: Iterable[str] = SERVI
     and whatever else of the serving layer has been published before."""
     others = published(warehouse, [*SERVING_TABLES, "activity", "call_sentiment"])
     names = dict.fromkeys(["customer_360", *names, *others])
-    book = publish_recommendations(publish_serving(book, warehouse, *names), warehouse)
+    jobs = {"served": partial(publish_serving, book, warehouse, *names)}
+    if "suppressions" not in names:
+        jobs["blocks"] = lambda: book.blocks
+    stored = run_together(warehouse.spark, jobs)
+    served = stored.pop("served")
+    ranked = publish_recommendations(served.using(**stored), warehouse)
     rerank_worklist(warehouse)
-    return book
+    return served.using(recommendations=ranked.recommendations)
 
 
 def publish_worklist(warehouse: Warehouse, buckets: int | None = None) -> DataFrame:
