@@ -70,7 +70,9 @@ class _Checker:
         if unknown := schema.keys() - _KEYWORDS:
             raise ValueError(f"the schema of {path} uses {sorted(unknown)}, which is not supported")
         faults = [*_own_errors(value, schema), *self._choice_errors(value, schema, path)]
-        lists = [f"IF({found}, array({literal(path + name)}), {NO_ERRORS})" for name, found in faults]
+        lists = [
+            f"IF({broken}, array({literal(path + error)}), {NO_ERRORS})" for error, broken in faults
+        ]
         return f"concat({', '.join([NO_ERRORS, *lists, *self._inner_errors(value, schema, path)])})"
 
     def _choice_errors(self, value: str, schema: Schema, path: str) -> Iterator[tuple[str, str]]:

@@ -115,7 +115,8 @@ def test_code_and_times_with_colons_are_no_addresses(spark):
 
 def test_a_surname_after_a_particle_is_replaced_and_the_particle_stays(texts):
     pattern = r"(\w+) de la (\w{4}) wrote to Herr von (\w{5})\. \2 signed\."
-    assert not set(re.fullmatch(pattern, texts["particles"]).groups()) & {"Carmen", "Vega", "Arnim"}
+    names = re.fullmatch(pattern, texts["particles"]).groups()
+    assert not set(names) & {"Carmen", "Vega", "Arnim"}
 
 
 def test_names_keep_their_gender_and_are_followed_through_the_corpus(texts):
