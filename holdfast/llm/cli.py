@@ -10,7 +10,19 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from holdfast.llm import chat, decontamination, packing, pii, secret_scan, sharding, simhash, warc
+from holdfast.llm import (
+    chat,
+    decontamination,
+    divergence,
+    neighbours,
+    packing,
+    pii,
+    secret_scan,
+    sharding,
+    simhash,
+    warc,
+)
+from holdfast.llm.collocations import PhraseRules, find_collocations
 from holdfast.llm.quality import drop_low_quality, fit_references
 from holdfast.llm.token_files import write_token_files
 from holdfast.llm.tokens import tokenizer_file
@@ -87,6 +99,31 @@ def derive_warc(spark: SparkSession, options: Namespace) -> None:
     warc.write_warc(warc.derive_records(archive), options.output)
 
 
+def mine_phrases(spark: SparkSession, options: Namespace) -> None:
+    """List each language's set phrases, the most tightly bound first."""
+    rules = PhraseRules(options.max_words, options.min_count, per_language=options.top)
+    find_collocations(spark.read.parquet(options.input), rules).write.parquet(options.output)
+
+
+def audit_sources(spark: SparkSession, options: Namespace) -> None:
+    """Compare the vocabulary of each source with that of the others in its language."""
+    documents = spark.read.parquet(options.input)
+    report = divergence.audit_sources(documents, options.min_documents, options.top)
+    report.write.parquet(options.output)
+
+
+def index_vectors(spark: SparkSession, options: Namespace) -> None:
+    """Index a table of vec_id and embedding for find-neighbours."""
+    neighbours.index_embeddings(spark.read.parquet(options.input)).write(options.output)
+
+
+def find_neighbours(spark: SparkSession, options: Namespace) -> None:
+    """Find the indexed vectors nearest to each row of a table of vec_id and embedding."""
+    index = neighbours.CodeIndex.read(spark, options.index)
+    found = neighbours.nearest_neighbours(index, spark.read.parquet(options.input), options.top)
+    found.write.parquet(options.output)
+
+
 def _tokenizer(options: Namespace) -> str:
     return options.tokenizer or tokenizer_file()
 
@@ -121,4 +158,15 @@ def _parser() -> argparse.ArgumentParser:
     command(shard, tokenises=True)("--shards", type=int, required=True)
     option = command(tokenise, tokenises=True)
     option("--end-id", type=int, required=True, help="the id after each document")
+    option = command(mine_phrases)
+    option("--max-words", type=int, default=PhraseRules.max_words)
+    option("--min-count", type=int, default=PhraseRules.min_count)
+    option("--top", type=int, default=PhraseRules.per_language, help="phrases per language")
+    option = command(audit_sources)
+    option("--min-documents", type=int, default=divergence.MIN_DOCUMENTS, help="to keep a term")
+    option("--top", type=int, default=divergence.TERMS_PER_SOURCE, help="terms per source")
+    command(index_vectors)
+    option = command(find_neighbours)
+    option("--index", required=True, help="the folder that index-vectors wrote")
+    option("--top", type=int, default=neighbours.NEIGHBOURS, help="neighbours per query")
     return parser

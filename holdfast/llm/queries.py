@@ -8,7 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.expressions import one_of
+from holdfast.llm.collocations import find_collocations
 from holdfast.llm.decontamination import contamination_report
+from holdfast.llm.divergence import audit_sources
+from holdfast.llm.neighbours import index_embeddings, nearest_neighbours
 from holdfast.llm.packing import cut_pieces, place_pieces
 from holdfast.llm.pii import replace_personal_data
 from holdfast.llm.quality import assess_quality
@@ -22,6 +25,8 @@ from holdfast.sources.scratch import scratch_folder
 
 SHARDS = 40
 TOKEN_FILE_END_ID = 2
+# The neighbour report looks up each embedding whose id is a multiple of this.
+QUERY_SPACING = 50
 
 # The session setting that holds the key of the surrogates. The default is public: it makes runs
 # repeatable for trying the query out, and protects nobody.
@@ -102,3 +107,20 @@ def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text with look-alikes in place of its personal data."""
     key = spark.conf.get(SURROGATE_KEY_SETTING, _PUBLIC_SURROGATE_KEY).encode()
     return replace_personal_data(read_corpus_table(spark, data_dir).select("doc_id", "text"), key)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases of two to five words."""
+    return find_collocations(read_corpus_table(spark, data_dir))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source is from the others of its language, and its 200 most telling terms."""
+    return audit_sources(read_corpus_table(spark, data_dir))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all embeddings for every fiftieth id."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    queries = embeddings.where(f"vec_id % {QUERY_SPACING} = 0")
+    return nearest_neighbours(index_embeddings(embeddings), queries)
