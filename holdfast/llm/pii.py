@@ -22,7 +22,7 @@ from holdfast.llm.pii_entities import (
     mention_pattern,
     written_like,
 )
-from holdfast.operators.rows import key_set, rows_with, stack
+from holdfast.operators.rows import rows_with, stack
 from holdfast.operators.skew import join_skewed
 from holdfast.sources.scratch import materialize, store_columns
 
@@ -85,7 +85,7 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
         taken = stack([*settled, real] if attempt < 2 * EXACT_FORMAT_ATTEMPTS else settled)
         if attempt:
             # Few entities are still open, so their proposals narrow the rest before it is shuffled.
-            taken = rows_with(taken, key_set(proposals, *_CLAIM))
+            taken = rows_with(taken, proposals.select(*_CLAIM))
         clashes = taken.selectExpr(*_CLAIM, "TRUE AS clashes")
         is_first = "identity = min(identity) OVER (PARTITION BY kind, surrogate)"
         judged = materialize(
