@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 
-from holdfast.operators.rows import replace_rows, rows_with
+from holdfast.operators.keys import KeySet
+from holdfast.operators.rows import replace_rows, stack
 from holdfast.sources.schemas import CHILD_TABLES
-from holdfast.sources.scratch import broadcast_if_small
 from holdfast.sources.tables import Tables
 
 
@@ -19,23 +21,26 @@ class Extract:
 
     def __init__(self, tables: Tables) -> None:
         self._tables = tables
-        self._households = broadcast_if_small(tables["households"].select("household_id"))
-        self._parties = broadcast_if_small(tables["parties"].select("party_id"))
+        self.parties = KeySet(tables["parties"], "party_id")
+
+    @cached_property
+    def households(self) -> KeySet:
+        """The households that the extract holds."""
+        return KeySet(self._tables["households"], "household_id")
 
     def new_rows(self, table: str) -> DataFrame:
         """The rows that the merge puts into a table."""
         rows = self._tables[table]
-        return rows_with(rows, self._parties) if table in CHILD_TABLES else rows
+        return self.parties.pick(rows) if table in CHILD_TABLES else rows
 
-    def replaced_keys(self, table: str) -> DataFrame:
+    def replaced_keys(self, table: str) -> KeySet:
         """The keys whose rows the merge takes out of a table."""
-        return self._households if table == "households" else self._parties
+        return self.households if table == "households" else self.parties
 
     def merged_into(self, current: Tables, table: str) -> DataFrame:
         """A raw table after the merge. Merging again changes nothing."""
         return replace_rows(current[table], self.replaced_keys(table), self.new_rows(table))
 
-    def affected_parties(self, merged_parties: DataFrame) -> DataFrame:
-        """The ids of the extract's parties and of everyone who lives in one of its households."""
-        housemates = rows_with(merged_parties, self._households).select("party_id")
-        return replace_rows(housemates, self._parties, self._parties)
+    def affected_parties(self, merged_parties: DataFrame) -> KeySet:
+        """The extract's parties, and everyone who lives in one of its households."""
+        return KeySet(stack([self.households.pick(merged_parties), self.parties.rows]), "party_id")

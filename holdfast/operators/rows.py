@@ -1,19 +1,13 @@
-"""Stacking, picking and replacing rows. Throughout, ``keys`` is a table of just key columns."""
+"""Stacking, picking and replacing rows. ``keys`` is a ``KeySet``, or a table of just key columns."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
-from holdfast.functions.expressions import one_of
-from holdfast.operators.skew import join_skewed
-from holdfast.sources.scratch import broadcast_if_small
-
-# A session may set this to move the number of keys that are still spelled out in a filter.
-LISTED_KEYS_SETTING = "spark.holdfast.listedKeys"
-DEFAULT_LISTED_KEYS = 1_000
+from holdfast.operators.keys import KeySet
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
@@ -21,34 +15,21 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
 
 
-def key_set(rows: DataFrame, *columns: str) -> DataFrame:
-    """The keys that occur in some columns, each once and none null, ready to pick rows by."""
-    return broadcast_if_small(rows.select(*columns).dropna().distinct())
-
-
-def rows_with(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def rows_with(rows: DataFrame, keys: KeySet | DataFrame) -> DataFrame:
     """The rows whose key is among the keys."""
-    return join_skewed(rows, keys, keys.columns, "left_semi").selectExpr(*rows.columns)
+    return KeySet.of(keys).pick(rows)
 
 
-def rows_without(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def rows_without(rows: DataFrame, keys: KeySet | DataFrame) -> DataFrame:
     """The rows whose key is null or not among the keys."""
-    return join_skewed(rows, keys, keys.columns, "left_anti").selectExpr(*rows.columns)
-
+    return KeySet.of(keys).drop(rows)
 
-def picker(keys: DataFrame, column: str | None = None) -> Callable[[DataFrame], DataFrame]:
-    """``rows_with`` for a ``key_set`` of one column, or for the values in a ``column`` of any rows.
 
-    A few keys become a filter, by which a Parquet scan skips the files and pages without them.
-    """
-    distinct = keys.select(column).dropna().distinct() if column else keys
-    limit = int(keys.sparkSession.conf.get(LISTED_KEYS_SETTING, str(DEFAULT_LISTED_KEYS)))
-    listed = [key for (key,) in distinct.limit(limit + 1).collect()]
-    if len(listed) > limit:
-        return partial(rows_with, keys=key_set(keys, column) if column else keys)
-    return lambda rows: rows.where(one_of(distinct.columns[0], listed))
-
-
-def replace_rows(rows: DataFrame, keys: DataFrame, replacements: DataFrame) -> DataFrame:
+def replace_rows(rows: DataFrame, keys: KeySet | DataFrame, replacements: DataFrame) -> DataFrame:
     """Drop all rows of the keys and add the replacements. A key without any is deleted."""
     return rows_without(rows, keys).unionByName(replacements)
+
+
+def missing_from(rows: DataFrame, others: DataFrame, *identity: str) -> DataFrame:
+    """The rows that the others lack. No two rows share their ``identity``, so no key is hot."""
+    return rows.join(others.select(*identity), list(identity), "left_anti").select(*rows.columns)

@@ -35,13 +35,8 @@ def join_skewed(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     nothing after it relies on that partitioning. A side that was aggregated by the join key, or an
     aggregate that follows, silently turns the split off. Joining on a digest of the keys as well
     gives the join a partitioning that nothing else shares.
-
-    Equal values of different types have different digests, so such keys are refused.
     """
-    for key in keys:
-        types = [side.schema[key].dataType.simpleString() for side in (left, right)]
-        if types[0] != types[1]:
-            raise TypeError(f"cast the join key {key} to one type; it is {' and '.join(types)}")
+    require_same_types(left, right, keys)
     digest = f"hash({', '.join(keys)}) AS _digest"
     joined = left.selectExpr("*", digest).join(
         right.selectExpr("*", digest), [*keys, "_digest"], how
@@ -49,6 +44,23 @@ def join_skewed(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return joined.drop("_digest")
 
 
+def require_same_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    """Refuse keys whose types differ, as equal values of different types have different hashes."""
+    for key in keys:
+        types = [side.schema[key].dataType.simpleString() for side in (left, right)]
+        if types[0] != types[1]:
+            raise TypeError(f"cast the join key {key} to one type; it is {' and '.join(types)}")
+
+
+def largest_groups(rows: DataFrame, keys: Sequence[str], size: str = "count(*)") -> DataFrame:
+    """The keys and the ``_size`` of as many of the largest groups as a shuffle has tasks.
+
+    Any other group is smaller than an average task's share of the rows.
+    """
+    sizes = rows.groupBy(*keys).agg(F.expr(f"{size} AS _size"))
+    return sizes.orderBy(F.desc("_size"), *keys).limit(_tasks(rows))
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Order, limit: int, name: str
 ) -> DataFrame:
@@ -179,14 +191,7 @@ def _by_group_size(
 
     # Once stored, the row id is stable under retries. It lets slices part even identical rows.
     rows = materialize(rows.selectExpr("*", "monotonically_increasing_id() AS _row"))
-    # Any group outside the largest `tasks` is smaller than an average task's share of the rows.
-    hot = (
-        rows.groupBy(*keys)
-        .agg(F.expr(f"{size} AS _size"))
-        .where(f"_size > {hot_rows}")
-        .orderBy(F.desc("_size"), *keys)
-        .limit(tasks)
-    )
+    hot = largest_groups(rows, keys, size).where(f"_size > {hot_rows}")
     if hot.isEmpty():
         return whole(rows.drop("_row"))
 

@@ -54,13 +54,21 @@ def broadcast_if_small(keys: DataFrame) -> DataFrame:
 
     The rows are stored and measured. Within both limits they are broadcast, else they are shuffled.
     """
-    setting = keys.sparkSession.conf.get
-    most_rows = int(setting(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    most_bytes = int(setting(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     keys = materialize(keys)
-    row_bytes = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in keys.schema)
-    rows, size = keys.selectExpr("count(*)", f"coalesce(sum({row_bytes}), 0)").first()
-    return keys.hint("broadcast" if rows <= most_rows and size <= most_bytes else "merge")
+    rows, size = keys.selectExpr("count(*)", f"coalesce(sum({row_bytes(keys)}), 0)").first()
+    return keys.hint("broadcast" if may_broadcast(keys.sparkSession, rows, size) else "merge")
+
+
+def may_broadcast(spark: SparkSession, rows: int, size: int) -> bool:
+    """Whether so many rows, of so many ``row_bytes`` in all, are within the session's limits."""
+    most_rows = int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+    most_bytes = int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return rows <= most_rows and size <= most_bytes
+
+
+def row_bytes(rows: DataFrame) -> str:
+    """About what one of the rows takes in memory."""
+    return " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in rows.schema)
 
 
 def _bytes_of(value: str, data_type: DataType) -> str:
