@@ -38,6 +38,10 @@ class Folder:
         listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
         return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
+    def size(self, relative: str) -> int:
+        """The bytes of all files under a folder."""
+        return self._files.getContentSummary(self._hadoop_path(self.path(relative))).getLength()
+
     def create(self, relative: str, content: str | bytes = "") -> None:
         """Write a small new file. Fails if there is one already."""
         stream = self._files.create(self._hadoop_path(self.path(relative)), False)

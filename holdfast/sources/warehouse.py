@@ -2,225 +2,295 @@
 
 Every write goes to a new numbered folder and counts only once its marker exists::
 
-    serving/customer_360/00000001-snapshot/part-*.parquet
-    serving/customer_360/00000002-replace/keys/part-*.parquet
-    serving/customer_360/00000002-replace/rows/part-*.parquet
+    serving/customer_360/00000001-snapshot/party_id_bucket_of_2=0/part-*.parquet
+    serving/customer_360/00000001-snapshot/party_id_bucket_of_2=1/part-*.parquet
+    serving/customer_360/00000002-replace/party_id_bucket_of_2=1/part-*.parquet
     serving/customer_360/_committed/00000001-snapshot
     serving/customer_360/_committed/00000002-replace
 
-A table is its latest snapshot plus the appends and replacements after it. Nothing is overwritten or
-removed, so readers are never disturbed and a table can be rebuilt from itself. Each table has one
-writer at a time.
+A table is its latest snapshot and the appends after it. Replacing some keys' rows writes their
+buckets anew, and a bucket written anew stands for all its earlier folders, so a read is always a
+plain scan. Nothing is overwritten or removed: readers are never disturbed, and a table can be
+rebuilt from itself. Each table has one writer at a time.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from holdfast.operators.skew import join_skewed
+from holdfast.operators.keys import KeySet
+from holdfast.operators.rows import stack
+from holdfast.sources.buckets import Buckets, fitting_count
 from holdfast.sources.filesystem import Folder
 from holdfast.sources.tables import empty_table
 
-# Every number of buckets divides this one, so a party's slot gives its bucket in any table.
-PARTY_SLOTS = 65_536
-_PARTY_SLOT = f"pmod(xxhash64(party_id), {PARTY_SLOTS})"
+# After so many writes, a day's worth at one in twenty minutes, a table is due to be written whole.
+COMMITS_PER_FOLD = 72
 
 _MARKERS = "_committed"
-_SNAPSHOT = "snapshot"
-_APPEND = "append"
-_REPLACE = "replace"
-_BUCKET = re.compile(r"party_bucket_of_(?P<count>\d+)=(?P<number>\d+)")
-_COMMIT_NUMBER = r"int(regexp_extract(_metadata.file_path, '.*/([0-9]{8})-', 1))"
+# A fold is a replacement that writes all buckets.
+_SNAPSHOT, _APPEND, _REPLACE, _FOLD = "snapshot", "append", "replace", "fold"
+
+Schema = StructType | str
 
 
 class MissingTable(Exception):
     """A job needs a table that no earlier job has published."""
 
 
+class _Commit(NamedTuple):
+    folder: str
+    number: int
+    kind: str
+    batch: str | None = None
+
+    @classmethod
+    def named(cls, table: str, name: str) -> _Commit:
+        number, *label = name.split("-", 2)
+        return cls(f"{table}/{name}", int(number), *label)
+
+
 class Warehouse:
-    """The tables that the jobs publish under one root folder."""
+    """The tables that the jobs publish under one root folder.
+
+    A write that names a ``batch`` happens once; repeating it changes nothing. Inside a bucket, rows
+    are sorted by the columns of ``order``, or else by their key.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, root)
+        # A commit never changes, so it is listed, and its columns are found, only once.
+        self._listings: dict[_Commit, tuple[Buckets | None, set[int]]] = {}
+        self._schemas: dict[_Commit, StructType] = {}
 
     def publish(
-        self, table: str, rows: DataFrame, batch: str | None = None, buckets: int | None = None
+        self,
+        table: str,
+        rows: DataFrame,
+        batch: str | None = None,
+        buckets: int | None = None,
+        key: str = "party_id",
+        order: Sequence[str] = (),
     ) -> DataFrame:
         """Replace the table's content and return what was written.
 
-        A write that names a ``batch`` happens once; repeating it returns the first one's rows.
         With ``buckets``, a power of two, the rows are laid out in that many folders by a hash of
-        ``party_id`` and sorted by it. Later snapshots of the table keep that layout.
+        ``key``. The table then stays in buckets, and gets more of them as it grows.
         """
-        if not (buckets := buckets or self._bucket_count(table)):
-            return self._write_rows(table, _SNAPSHOT, rows, batch)
-        if PARTY_SLOTS % buckets:
-            raise ValueError(f"the buckets must be a power of two up to {PARTY_SLOTS}: {buckets}")
-        bucket = f"party_bucket_of_{buckets}"
-        # Rebalancing spreads the bucket of a very large party over several tasks.
-        dealt = rows.selectExpr("*", f"{_PARTY_SLOT} % {buckets} AS {bucket}")
-        in_order = dealt.hint("rebalance", bucket).sortWithinPartitions(bucket, "party_id")
-
-        def write(path: str) -> None:
-            in_order.write.partitionBy(bucket).parquet(path)
-            if not self._buckets(path):
-                # An empty table needs one file too, to remember its columns and its layout.
-                empty_table(self.spark, rows.schema).write.parquet(f"{path}/{bucket}=0")
+        layout = Buckets(key, buckets) if buckets else self._layout(table)
+        if layout and not buckets:
+            layout = Buckets(layout.key, self.fitting_buckets(table))
+        return self._rows_of(self._write(table, _SNAPSHOT, batch, rows, layout, order), rows.schema)
 
-        return self._scan([self._commit(table, _SNAPSHOT, write, batch)], rows.schema)
-
-    def append(self, table: str, rows: DataFrame, batch: str | None = None) -> DataFrame:
-        """Add all of the rows or none, and return those added. ``batch`` is as in ``publish``."""
-        return self._write_rows(table, _APPEND, rows, batch)
-
-    def replace(
-        self, table: str, keys: DataFrame, rows: DataFrame, batch: str | None = None
+    def append(
+        self, table: str, rows: DataFrame, batch: str | None = None, order: Sequence[str] = ()
     ) -> DataFrame:
-        """Put ``rows`` in the place of all rows with one of the ``keys``, and return them.
+        """Add all of the rows or none, and return those added."""
+        commit = self._write(table, _APPEND, batch, rows, self._layout(table), order)
+        return self._rows_of(commit, rows.schema)
 
-        Only the keys and the new rows are written, and readers leave the old rows out until the
-        next snapshot. A table is always replaced by the same key columns.
+    def replace(
+        self,
+        table: str,
+        keys: KeySet | DataFrame,
+        rows: DataFrame,
+        batch: str | None = None,
+        order: Sequence[str] = (),
+    ) -> None:
+        """Put ``rows``, all of which have one of the ``keys``, in the place of those keys' rows.
+
+        Only the buckets of the first key column are read and written. A table that is not in such
+        buckets yet, or that is due to be folded, is written whole.
         """
+        keys, layout = KeySet.of(keys), self._layout(table)
+        if layout and layout.key == keys.columns[0] and not self.is_due(table):
+            kind, slots = _REPLACE, keys.slots
+        else:
+            kind, slots, layout = _FOLD, None, Buckets(keys.columns[0], self.fitting_buckets(table))
+        if self.exists(table):
+            rows = stack([keys.drop(self.read(table, slots=slots)), rows])
+        self._write(table, kind, batch, rows, layout, order, slots)
 
-        def write(path: str) -> None:
-            keys.write.parquet(f"{path}/keys")
-            rows.write.parquet(f"{path}/rows")
+    def compact(self, table: str, buckets: int | None = None) -> DataFrame:
+        """Fold a table's folders into one snapshot of evenly sized files."""
+        layout, rows = self._layout(table), self.read(table)
+        if layout:
+            return self.publish(table, rows, buckets=buckets, key=layout.key)
+        return self.publish(table, rows.hint("rebalance"), buckets=buckets)
 
-        return self._scan([f"{self._commit(table, _REPLACE, write, batch)}/rows"], rows.schema)
+    def publish_files(self, name: str, write: Callable[[str], None], note: str = "") -> str:
+        """Publish whatever ``write`` saves at the path it is given, and return that path.
 
-    def publish_files(self, name: str, write: Callable[[str], None]) -> str:
-        """Publish whatever ``write`` saves at the path it is given, and return that path."""
-        return self._commit(name, _SNAPSHOT, write, batch=None)
+        The ``note`` is what ``last_batch`` tells afterwards.
+        """
+        return self.folder.path(self._commit(name, _SNAPSHOT, note, write).folder)
 
     def read(
-        self,
-        table: str,
-        schema: StructType | str | None = None,
-        slots: Collection[int] | None = None,
+        self, table: str, schema: Schema | None = None, slots: Collection[int] | None = None
     ) -> DataFrame:
         """The table as it stands now. Given a schema, a table never written reads as empty.
 
-        Given some ``party_slots``, the buckets that hold none of them are not opened.
+        Given the ``slots`` of some keys, the buckets that hold none of them are not opened.
         """
         if schema is not None and not self.exists(table):
             return empty_table(self.spark, schema)
-        paths = self.paths(table)
-        replacements = [path for path in paths if _kind(path) == _REPLACE]
-        folders = [f"{path}/rows" if path in replacements else path for path in paths]
-        since = paths.index(replacements[0]) if replacements else len(paths)
-        older, newer = folders[:since], folders[since:]
-        sample = folders[-1]
-        if slots is not None and (buckets := self._buckets(paths[0])):
-            wanted = {slot % int(buckets[0]["count"]) for slot in slots}
-            older[:1] = [f"{paths[0]}/{b.string}" for b in buckets if int(b["number"]) in wanted]
-            sample = f"{paths[0]}/{buckets[0].string}"
-        schema = schema or self._scan([sample]).schema
-        if not replacements:
-            return self._scan(older, schema)
-        keys = self._scan([f"{path}/keys" for path in replacements])
-        return self._without_replaced(older, newer, keys, schema)
+        return self._scan(self.paths(table, slots), schema or self._schema(table))
 
-    def compact(self, table: str, buckets: int | None = None) -> DataFrame:
-        """Fold a table's appends and replacements into one snapshot of evenly sized files."""
-        return self.publish(table, self.read(table).hint("rebalance"), buckets=buckets)
+    def lookup(self, table: str, keys: KeySet, schema: Schema | None = None) -> DataFrame:
+        """The rows of some keys. Of a table in buckets by them, only their buckets are opened."""
+        layout = self._layout(table)
+        slots = keys.slots if layout and layout.key == keys.columns[0] else None
+        return keys.pick(self.read(table, schema, slots))
+
+    def appended_since(self, table: str, version: int, schema: Schema) -> DataFrame | None:
+        """The rows added after a ``version``, or None if the table has changed in any other way."""
+        later = [commit for commit in self._commits(table) if commit.number > version]
+        if any(commit.kind != _APPEND for commit in later):
+            return None
+        return self._scan([self.folder.path(commit.folder) for commit in later], schema)
 
     def exists(self, table: str) -> bool:
         """Whether any write to the table has finished."""
-        return bool(self._committed(table))
-
-    def has_appended(self, table: str, batch: str) -> bool:
-        """Whether the append that named this batch has finished."""
-        return self._finished(table, f"{_APPEND}-{batch}") is not None
-
-    def tables(self, layer: str) -> list[str]:
-        """The names of all that has been published in a layer, such as ``serving``."""
-        return [name for name in self.folder.names(layer) if self.exists(f"{layer}/{name}")]
+        return bool(self._commits(table))
 
     def require(self, table: str) -> None:
         """Fail with a plain message unless the table exists."""
         if not self.exists(table):
             raise MissingTable(f"{table} has not been published in {self.folder.root}")
 
-    def paths(self, table: str) -> list[str]:
-        """The folders that make up the table now, oldest first."""
-        self.require(table)
-        live: list[str] = []
-        for name in self._committed(table):
-            if _kind(name) == _SNAPSHOT:
-                live.clear()
-            live.append(self.folder.path(f"{table}/{name}"))
-        return live
+    def version(self, table: str) -> int:
+        """A number that rises with every write to the table; 0 before the first."""
+        return max((commit.number for commit in self._commits(table)), default=0)
 
-    def superseded(self, table: str) -> list[str]:
-        """The folders from before the latest snapshot, which no reader opens any more."""
-        oldest_live = self.paths(table)[0]
-        names = (name for name in self.folder.names(table) if name != _MARKERS)
-        paths = (self.folder.path(f"{table}/{name}") for name in names)
-        return [path for path in paths if path < oldest_live]
+    def snapshot_version(self, table: str) -> int:
+        """The version in which the table was last published as a whole."""
+        return max((c.number for c in self._commits(table) if c.kind == _SNAPSHOT), default=0)
 
-    def _committed(self, table: str) -> list[str]:
-        return self.folder.names(f"{table}/{_MARKERS}")
+    def has_written(self, table: str, batch: str) -> bool:
+        """Whether the write that named this batch has finished."""
+        return any(commit.batch == batch for commit in self._commits(table))
 
-    def _finished(self, table: str, label: str) -> str | None:
-        """The folder of the commit with this label, if there is one."""
-        names = (name for name in self._committed(table) if name.partition("-")[2] == label)
-        return next((self.folder.path(f"{table}/{name}") for name in names), None)
+    def last_batch(self, table: str) -> str | None:
+        """The latest batch that a finished write has named."""
+        return next((commit.batch for commit in self._commits(table)[::-1] if commit.batch), None)
 
-    def _buckets(self, path: str) -> list[re.Match]:
-        names = self.folder.names(path.removeprefix(f"{self.folder.root}/"))
-        return list(filter(None, map(_BUCKET.fullmatch, names)))
+    def is_due(self, table: str) -> bool:
+        """Whether the table has been written to so often that it should be compacted."""
+        return len(self._live_commits(table)) >= COMMITS_PER_FOLD
 
-    def _bucket_count(self, table: str) -> int | None:
-        buckets = self._buckets(self.paths(table)[0]) if self.exists(table) else []
-        return int(buckets[0][1]) if buckets else None
+    def fitting_buckets(self, table: str) -> int:
+        """How many buckets suit a table of this one's size. Never fewer than it has."""
+        whole = [commit for commit in self._live_commits(table) if commit.kind != _REPLACE]
+        layout, size = self._layout(table), sum(self.folder.size(c.folder) for c in whole)
+        return max(fitting_count(size), layout.count if layout else 1)
+
+    def tables(self, layer: str) -> list[str]:
+        """The names of all that has been published in a layer, such as ``serving``."""
+        return [name for name in self.folder.names(layer) if self.exists(f"{layer}/{name}")]
+
+    def paths(self, table: str, slots: Collection[int] | None = None) -> list[str]:
+        """The folders that make up the table now, or some slots of it, oldest first."""
+        self.require(table)
+        return [path for _, paths in self._live_folders(table, slots) for path in paths]
 
-    def _scan(self, folders: list[str], schema: StructType | str | None = None) -> DataFrame:
+    def superseded(self, table: str) -> list[str]:
+        """The folders that later writes stand for, which no new reader opens."""
+        live, commits = set(self.paths(table)), self._live_commits(table)
+        folders = [f"{table}/{name}" for name in self.folder.names(table)]
+        folders = [folder for folder in folders if folder < commits[0].folder]
+        for commit in commits:
+            if self.folder.path(commit.folder) not in live:
+                layout, numbers = self._listing(commit)
+                folders += [f"{commit.folder}/{layout.folder(n)}" for n in sorted(numbers)]
+        return [path for path in map(self.folder.path, folders) if path not in live]
+
+    def _commits(self, table: str) -> list[_Commit]:
+        return [_Commit.named(table, name) for name in self.folder.names(f"{table}/{_MARKERS}")]
+
+    def _live_commits(self, table: str) -> list[_Commit]:
+        commits = self._commits(table)
+        whole = [at for at, commit in enumerate(commits) if commit.kind in (_SNAPSHOT, _FOLD)]
+        return commits[max(whole, default=0) :]
+
+    def _live_folders(
+        self, table: str, slots: Collection[int] | None = None
+    ) -> list[tuple[_Commit, list[str]]]:
+        live, rewritten = [], set()
+        commits = self._live_commits(table)
+        layout, _ = self._listing(commits[0])
+        for commit in reversed(commits):
+            path = self.folder.path(commit.folder)
+            if not layout:
+                live.append((commit, [path]))
+                continue
+            _, held = self._listing(commit)
+            if wanted := (held if slots is None else held & layout.holding(slots)) - rewritten:
+                parts = [f"{path}/{layout.folder(number)}" for number in sorted(wanted)]
+                live.append((commit, [path] if wanted == held else parts))
+            if commit.kind == _REPLACE:
+                rewritten |= held
+        return live[::-1]
+
+    def _layout(self, table: str) -> Buckets | None:
+        commits = self._live_commits(table)
+        return self._listing(commits[0])[0] if commits else None
+
+    def _listing(self, commit: _Commit) -> tuple[Buckets | None, set[int]]:
+        if commit not in self._listings:
+            self._listings[commit] = Buckets.among(self.folder.names(commit.folder))
+        return self._listings[commit]
+
+    def _schema(self, table: str) -> StructType:
+        commit, paths = self._live_folders(table)[-1]
+        if commit not in self._schemas:
+            layout, numbers = self._listing(commit)
+            sample = f"{paths[0]}/{layout.folder(min(numbers))}" if layout else paths[0]
+            self._schemas[commit] = self._scan([sample]).schema
+        return self._schemas[commit]
+
+    def _rows_of(self, commit: _Commit, schema: Schema) -> DataFrame:
+        return self._scan([self.folder.path(commit.folder)], schema)
+
+    def _scan(self, folders: list[str], schema: Schema | None = None) -> DataFrame:
         if not folders:
             return empty_table(self.spark, schema)
         reader = self.spark.read.option("recursiveFileLookup", True)
         return (reader.schema(schema) if schema else reader).parquet(*folders)
 
-    def _without_replaced(
-        self, older: list[str], newer: list[str], keys: DataFrame, schema: StructType | str
-    ) -> DataFrame:
-        shown = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        full = StructType([*shown, *(key for key in keys.schema if key.name not in shown.names)])
-        rows = self._scan(older, full).selectExpr("*", "0 AS _commit")
-        rows = rows.union(self._scan(newer, full).selectExpr("*", _COMMIT_NUMBER))
-        replaced = keys.selectExpr("*", f"{_COMMIT_NUMBER} AS _replaced").groupBy(*keys.columns)
-        latest = replaced.agg(F.expr("max(_replaced) AS _replaced"))
-        marked = join_skewed(rows, latest, keys.columns, "left")
-        return marked.where("_commit >= coalesce(_replaced, 0)").select(*shown.names)
-
-    def _write_rows(self, table: str, kind: str, rows: DataFrame, batch: str | None) -> DataFrame:
-        return self._scan([self._commit(table, kind, rows.write.parquet, batch)], rows.schema)
+    def _write(
+        self,
+        table: str,
+        kind: str,
+        batch: str | None,
+        rows: DataFrame,
+        layout: Buckets | None,
+        order: Sequence[str],
+        slots: Collection[int] | None = None,
+    ) -> _Commit:
+        def write(path: str) -> None:
+            if layout:
+                layout.write(rows, Folder(self.spark, path), order, slots)
+            else:
+                (rows.sortWithinPartitions(*order) if order else rows).write.parquet(path)
+
+        if batch and (finished := [c for c in self._commits(table) if c.batch == batch]):
+            return finished[0]
+        commit = self._commit(table, kind, batch, write)
+        self._schemas[commit] = rows.schema
+        return commit
 
     def _commit(
-        self, table: str, kind: str, write: Callable[[str], None], batch: str | None
-    ) -> str:
-        label = f"{kind}-{batch}" if batch else kind
-        if batch and (finished := self._finished(table, label)):
-            return finished
+        self, table: str, kind: str, batch: str | None, write: Callable[[str], None]
+    ) -> _Commit:
         # Unfinished folders keep their numbers, so a retry never lands on a stopped write's files.
         numbers = [name.partition("-")[0] for name in self.folder.names(table)]
-        latest = max((int(number) for number in numbers if number.isdigit()), default=0)
-        name = f"{latest + 1:08d}-{label}"
-        path = self.folder.path(f"{table}/{name}")
-        write(path)
+        latest = max([self.version(table), *(int(n) for n in numbers if n.isdigit())])
+        name = f"{latest + 1:08d}-{kind}-{batch}" if batch else f"{latest + 1:08d}-{kind}"
+        write(self.folder.path(f"{table}/{name}"))
         self.folder.create(f"{table}/{_MARKERS}/{name}")
-        return path
-
-
-def party_slots(parties: DataFrame) -> list[int]:
-    """What ``Warehouse.read`` needs to know of some parties to open only their buckets."""
-    return parties.selectExpr(f"collect_set({_PARTY_SLOT})").first()[0]
-
-
-def _kind(commit: str) -> str:
-    return commit.rpartition("/")[2].split("-")[1]
+        return _Commit.named(table, name)

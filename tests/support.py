@@ -14,12 +14,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
-from holdfast.operators.rows import LISTED_KEYS_SETTING
+from holdfast.operators.keys import LISTED_KEYS_SETTING
 from holdfast.operators.skew import HOT_GROUP_ROWS_SETTING
 from holdfast.queries.inputs import REPORTING_TIME
+from holdfast.queries.statements import statement
 from holdfast.sources.filesystem import Folder
 from holdfast.sources.schemas import COLUMNS, id_column, schema_of
 from holdfast.sources.scratch import BROADCAST_ROWS_SETTING
+from holdfast.sources.warehouse import Warehouse
 
 NOW = REPORTING_TIME
 TODAY = NOW.date()
@@ -159,8 +161,31 @@ def _explained(frame):
 
 def last_written(warehouse, table_name):
     """The rows in the latest commit of a table."""
-    folder = Path(warehouse.paths(table_name)[-1])
-    return pq.read_table(folder / "rows" if (folder / "rows").exists() else folder).to_pylist()
+    commit = f"{warehouse.version(table_name):08d}-*"
+    files = Path(warehouse.folder.path(table_name)).glob(f"{commit}/**/*.parquet")
+    return [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
+
+
+def statement_at(name, as_of):
+    """A statement with its clock moved from now to another time."""
+    sql = statement(name).replace(f"'{NOW}'", f"'{as_of}'").replace(f"'{TODAY}'", f"'{as_of.date()}'")
+    return sql.replace(f"{NOW.year} - ", f"{as_of.year} - ").replace(
+        f"'{ago(30)}'", f"'{as_of - timedelta(days=30)}'"
+    )
+
+
+@contextmanager
+def opened_files():
+    """Gather the files of every warehouse scan that is planned during a block."""
+    scan, files = Warehouse._scan, set()
+
+    def noting(*arguments):
+        rows = scan(*arguments)
+        files.update(rows.inputFiles())
+        return rows
+
+    with mock.patch.object(Warehouse, "_scan", noting):
+        yield files
 
 
 @contextmanager

@@ -1,14 +1,24 @@
 """Snapshots and appends, and what a stopped write leaves behind."""
 
+import random
 from types import SimpleNamespace
 
 import pytest
 
+from holdfast.functions.expressions import literal
+from holdfast.operators.keys import KeySet
 from holdfast.plans.parallel import run_together
 from holdfast.sources.filesystem import Folder
 from holdfast.sources.scratch import scratch_folder, shared_folder
-from holdfast.sources.warehouse import MissingTable, party_slots
-from tests.support import Stopped, stop_before_commit
+from holdfast.sources.warehouse import MissingTable, Warehouse
+from tests.support import (
+    AS_IF_LARGE,
+    Stopped,
+    final_plan,
+    last_written,
+    settings,
+    stop_before_commit,
+)
 
 
 def ids(frame):
@@ -68,7 +78,7 @@ def test_a_replacement_hides_only_the_earlier_rows_of_its_keys(spark, warehouse)
     warehouse.replace("t", rows(0, 8).select("key"), rows(10, 13), "once")
     expected = [8, 9, 10, 12, 20, 31]
     assert ids(warehouse.read("t")) == ids(warehouse.read("t", "id bigint")) == expected
-    assert warehouse.superseded("t") == []
+    assert len(warehouse.superseded("t")) == 4
     assert ids(warehouse.compact("t")) == expected
     assert len(warehouse.superseded("t")) == 6 and len(warehouse.paths("t")) == 1
 
@@ -79,12 +89,66 @@ def test_a_table_in_buckets_stays_so_and_is_read_by_bucket(spark, warehouse):
     warehouse.append("t", rows.where("id = 7"))
     warehouse.compact("t")
     warehouse.replace("t", rows.where("id = 8").select("party_id"), rows.where("id = 8"))
-    own = warehouse.read("t", slots=party_slots(rows.where("id IN (7, 8)")))
+    own = warehouse.read("t", slots=KeySet(rows.where("id IN (7, 8)"), "party_id").slots)
     assert ids(own.where("party_id IN ('7', '8')")) == [7, 7, 8, 57, 107, 157]
     assert own.columns == rows.columns
     assert len({file.split("/")[-2] for file in own.inputFiles() if "_of_8=" in file}) <= 2
 
 
+def test_a_replacement_writes_only_its_buckets_and_leaves_a_plain_scan(spark, warehouse):
+    rows = spark.range(4000).selectExpr("string(id % 400) AS party_id", "id")
+    warehouse.publish("t", rows, buckets=16)
+    with settings(spark, AS_IF_LARGE):
+        warehouse.replace("t", rows.where("id < 2").select("party_id"), rows.where("id = 1"))
+        plan = final_plan(warehouse.read("t"))
+    assert "Exchange" not in plan and "Join" not in plan
+    assert ids(warehouse.read("t")) == [n for n in range(4000) if n % 400 > 1 or n == 1]
+    assert len(last_written(warehouse, "t")) < 4000 / 4
+
+
+def test_any_run_of_writes_equals_a_list_and_a_key_stays_in_one_file(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("holdfast.sources.warehouse.COMMITS_PER_FOLD", 5)
+    draw, expected = random.Random(3), list(range(40))
+
+    def rows(numbers):
+        listed = spark.range(1).selectExpr(f"explode(CAST({literal(numbers)} AS array<int>)) AS id")
+        return listed.selectExpr("id % 10 AS home", "id")
+
+    warehouse.publish("t", rows(expected), buckets=8, key="home")
+    for step in range(1, 15):
+        homes = draw.sample(range(10), 2)
+        fresh = [100 * step + home for home in homes if draw.random() < 0.6]
+        if step % 3 == 1:
+            warehouse.append("t", rows(fresh))
+        else:
+            warehouse.replace("t", KeySet(rows(homes), "home"), rows(fresh))
+            expected = [number for number in expected if number % 10 not in homes]
+            assert len(warehouse.lookup("t", KeySet(rows(homes[:1]), "home")).inputFiles()) <= 1
+        expected += fresh
+    reopened = Warehouse(spark, warehouse.folder.root)
+    assert ids(reopened.read("t")) == sorted(expected)
+    obsolete = tuple(f"file://{path}/" for path in reopened.superseded("t"))
+    assert obsolete and not any(f.startswith(obsolete) for f in reopened.read("t").inputFiles())
+
+
+def test_a_replacement_refuses_rows_that_would_hide_another_bucket(spark, warehouse):
+    rows = spark.range(50).selectExpr("string(id) AS party_id", "id")
+    warehouse.publish("t", rows, buckets=8)
+    with pytest.raises(ValueError, match="none of the keys"):
+        warehouse.replace("t", rows.where("id = 0").select("party_id"), rows)
+    assert ids(warehouse.read("t")) == list(range(50))
+
+
+def test_only_appends_can_be_read_since_a_version(spark, warehouse):
+    warehouse.publish("t", spark.range(2))
+    version = warehouse.version("t")
+    assert ids(warehouse.appended_since("t", version, "id bigint")) == []
+    warehouse.append("t", spark.range(2, 4))
+    assert ids(warehouse.appended_since("t", version, "id bigint")) == [2, 3]
+    warehouse.replace("t", spark.range(1), spark.range(1))
+    assert warehouse.appended_since("t", version, "id bigint") is None
+
+
 def test_a_missing_table_is_empty_only_if_its_schema_is_given(warehouse):
     assert ids(warehouse.read("t", "id bigint")) == []
     with pytest.raises(MissingTable, match="t has not been published"):
