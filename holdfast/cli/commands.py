@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from holdfast.cli.run import ChecksFailed, Run
+from holdfast.cli.run import BadOptions, ChecksFailed, Run
 from holdfast.operators import (
     action_history,
     action_reports,
@@ -12,6 +12,7 @@ from holdfast.operators import (
 )
 from holdfast.operators.households import retention_worklist
 from holdfast.operators.metrics import MEASURES, metric_query
+from holdfast.operators.reconcile import reconcile_columns
 from holdfast.operators.timeline import recent_timeline
 from holdfast.operators.validation import validate_keys
 from holdfast.plans import act, layout, learn
@@ -21,15 +22,17 @@ from holdfast.plans import index as indexes
 from holdfast.plans import serve as serving
 from holdfast.plans.curate import curated_report, publish_curated
 from holdfast.plans.layout import BUNDLE_GAPS, CUSTOMER_360, ENRICHED_CALLS, RECOMMENDATIONS
-from holdfast.plans.load import export_raw, load_raw
+from holdfast.plans.load import export_raw, load_raw, restore_raw
 from holdfast.plans.merge import merge_extract, merge_report, refresh_after_merge, staged_extract
 from holdfast.plans.nightly import run_nightly
 from holdfast.plans.pages import customer_pages, publish_pages
 from holdfast.plans.rebuild import rebuild_warehouse
+from holdfast.plans.rollover import roll_clock, rollover_report, watched_tables
 from holdfast.plans.views import register_views
 from holdfast.queries.listing import all_queries
 from holdfast.search import answers
 from holdfast.sources.schemas import RAW_TABLES
+from holdfast.sources.tables import ParquetTables
 from holdfast.streaming import jobs
 from holdfast.streaming.feeds import arriving
 
@@ -53,6 +56,7 @@ STREAM_INPUTS = {
     "load": "staged_lines",
     "enrich": "interactions",
     "serve": "interactions",
+    "pages": "interactions",
     "block-contacts": "interactions",
     "execute": "action_requests",
 }
@@ -111,6 +115,14 @@ def nightly(run: Run) -> None:
         raise ChecksFailed(f"failed guardrails: {', '.join(outcome.failed_checks)}")
 
 
+def rollover(run: Run) -> None:
+    """Move the curated and serving tables to a new time, and show what time alone changed."""
+    before = watched_tables(run.warehouse)
+    roll_clock(run.book(), run.warehouse)
+    changes = rollover_report([before, watched_tables(run.warehouse)])
+    run.deliver(changes.where("run_no = 1").drop("run_no"))
+
+
 def load(run: Run) -> None:
     """Replace the raw tables from a folder of staged CSV files."""
     run.deliver(load_raw(run.staged_lines(), run.warehouse))
@@ -121,7 +133,7 @@ def merge(run: Run) -> None:
     extract = staged_extract(run.staged_lines())
     before = {table: run.tables[table] for table in RAW_TABLES}
     after = merge_extract(before, extract, run.warehouse)
-    refresh_after_merge(run.book(), extract, run.warehouse)
+    refresh_after_merge(run.book(), extract, run.warehouse, run.options.embedder)
     run.deliver(merge_report(before, after, extract))
 
 
@@ -135,7 +147,17 @@ def validate(run: Run) -> None:
 
 def export(run: Run) -> None:
     """Export the raw tables as CSV files."""
-    run.deliver(export_raw(run.tables, run.warehouse))
+    run.deliver(export_raw(run.tables, run.warehouse, run.options.compression))
+
+
+def restore(run: Run) -> None:
+    """Replace the raw tables from another warehouse's export, or from a folder of such files."""
+    restored, rejects = restore_raw(run.options.source, run.warehouse)
+    if run.options.against:
+        originals = ParquetTables(run.spark, run.options.against)
+        run.deliver(reconcile_columns(originals, restored, rejects))
+    else:
+        run.deliver(rejects.groupBy("target_table", "reason").count())
 
 
 def curate(run: Run) -> None:
@@ -160,8 +182,7 @@ def enrich(run: Run) -> None:
 def customers(run: Run) -> None:
     """Publish the customer table, the timeline, the call sentiment and the bundle gaps."""
     tables = ("customer_360", "timeline", "call_sentiment", "bundle_gaps")
-    stream_state = serving.published(run.warehouse, ["activity"])
-    book = serving.publish_serving(run.book(), run.warehouse, *tables, *stream_state)
+    book = serving.publish_serving(run.book(), run.warehouse, *tables)
     run.deliver(portfolio.portfolio_stats(book.customer_360))
 
 
@@ -173,7 +194,8 @@ def recommend(run: Run) -> None:
 
 def serve(run: Run) -> None:
     """Publish customers, timeline, bundle gaps, suppressions and actions; report the guardrails."""
-    book = serving.publish_layer(run.book(), run.warehouse)
+    feed = ["allowed_actions"] if run.options.feed else []
+    book = serving.publish_layer(run.book(), run.warehouse, [*serving.SERVING_TABLES, *feed])
     run.deliver(serving.publish_guardrails(book, run.warehouse))
 
 
@@ -210,9 +232,8 @@ def execute(run: Run) -> None:
 
 
 def log(run: Run) -> None:
-    """Add a Parquet table of actions taken elsewhere, or of holds, to the action log."""
-    act.adopt_action_log(run.tables, run.warehouse)
-    added = act.log_actions(run.spark.read.parquet(run.options.source), run.warehouse, run.now())
+    """Log actions taken elsewhere, or holds, and let the published blocks and actions follow."""
+    added = act.enter_actions(run.entries(), run.book(), run.warehouse)
     print(f"actions logged: {added.count()}")
 
 
@@ -271,6 +292,12 @@ def stream(run: Run) -> None:
         case "serve":
             run.tables.adopt("interactions")
             job = jobs.refresh_serving(rows, run.book, warehouse, options.every)
+        case "pages":
+            if not options.replies:
+                raise BadOptions("the pages stream needs --replies")
+            run.tables.adopt("interactions")
+            replies = arriving(run.spark, options.replies, "model_replies")
+            job = jobs.refresh_pages(rows, replies, run.book, warehouse, options.every)
         case "block-contacts":
             job = jobs.block_contacts(rows, run.book, warehouse, options.every)
         case _:

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from holdfast.cli import commands
-from holdfast.cli.run import ChecksFailed, Run
+from holdfast.cli.run import BadOptions, ChecksFailed, Run
 from holdfast.operators.metrics import MEASURES
 from holdfast.queries.listing import all_queries
 from holdfast.sources.warehouse import MissingTable
@@ -22,6 +22,7 @@ _OPTIONS = {
     "--multiline": {"action": "store_true", "help": "let quoted fields hold line breaks"},
     "--party": {"action": "append", "help": "only this party's rows; may be repeated"},
     "--moratoriums": {"help": "a Parquet table of state, start_date and end_date"},
+    "--feed-only": {"action": "store_true", "help": "apply moratoriums to the outbound feed alone"},
     "--exact-age": {"action": "store_true", "help": "count age in completed years"},
     "--model": {"type": pkgutil.resolve_name, "help": "a language model, as module:function"},
     "--embedder": {"type": pkgutil.resolve_name, "help": "an embedding model, as module:function"},
@@ -30,7 +31,7 @@ _OPTIONS = {
 }
 _BOOK = ("--warehouse", "--data", "--as-of")
 _FILES = ("--source", "--multiline")
-_RULES = ("--moratoriums", "--exact-age")
+_RULES = ("--moratoriums", "--feed-only", "--exact-age")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -38,7 +39,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(arguments)
     try:
         options.command(Run(options))
-    except (ChecksFailed, MissingTable) as problem:
+    except (BadOptions, ChecksFailed, MissingTable) as problem:
         print(problem, file=sys.stderr)
         return 1 if isinstance(problem, ChecksFailed) else 2
     return 0
@@ -50,7 +51,8 @@ def build_parser() -> argparse.ArgumentParser:
         prog="holdfast", description="Customer retention analytics and next best actions."
     )
     parser.add_argument("--master", help="the Spark master (default: as submitted, else local)")
-    parser.set_defaults(data=None, as_of=None, moratoriums=None, exact_age=False, output=None)
+    parser.set_defaults(data=None, as_of=None, output=None)
+    parser.set_defaults(moratoriums=None, feed_only=False, exact_age=False)
     choices = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(command: Callable[[Run], None], *options: str) -> argparse.ArgumentParser:
@@ -63,16 +65,24 @@ def build_parser() -> argparse.ArgumentParser:
 
     add(commands.rebuild, *_FILES, *_BOOK, *_RULES)
     add(commands.nightly, *_BOOK, *_RULES)
+    add(commands.rollover, *_BOOK, *_RULES, "--output")
     add(commands.load, *_FILES, "--warehouse")
-    add(commands.merge, *_FILES, *_BOOK, *_RULES)
+    add(commands.merge, *_FILES, *_BOOK, *_RULES, "--embedder")
     add(commands.validate, "--warehouse", "--data")
-    add(commands.export, "--warehouse", "--data")
+    add(commands.export, "--warehouse", "--data").add_argument(
+        "--compression", default="none", choices=("none", "gzip", "bzip2")
+    )
+    add(commands.restore, "--source", "--warehouse", "--output").add_argument(
+        "--against", help="a folder of <table>.parquet to reconcile each column with"
+    )
     add(commands.curate, *_BOOK, "--exact-age")
     add(commands.ask_model, *_BOOK, "--model")
     add(commands.enrich, *_BOOK)
     add(commands.customers, *_BOOK, "--exact-age")
     add(commands.recommend, *_BOOK, *_RULES)
-    add(commands.serve, *_BOOK, *_RULES)
+    add(commands.serve, *_BOOK, *_RULES).add_argument(
+        "--feed", action="store_true", help="also publish the allowed actions for outside systems"
+    )
     add(commands.pages, *_BOOK, *_RULES)
     page = add(commands.page, "--warehouse", "--output")
     wanted = page.add_mutually_exclusive_group(required=True)
@@ -83,7 +93,12 @@ def build_parser() -> argparse.ArgumentParser:
         "subject", choices=commands.AUDITS
     )
     add(commands.execute, *_BOOK, *_RULES)
-    add(commands.log, "--source", *_BOOK)
+    log = add(commands.log, *_BOOK, *_RULES)
+    entered = log.add_mutually_exclusive_group(required=True)
+    entered.add_argument("--source", help="a Parquet table with party_id and action_type at least")
+    entered.add_argument("--entry", nargs=2, metavar=("PARTY", "ACTION"), help="'*' is a hold")
+    log.add_argument("--by", help="the agent behind the entry")
+    log.add_argument("--notes", help="a note on the entry")
     add(commands.embed, "--warehouse", "--data", "--embedder")
     add(commands.index, "--warehouse", "--data")
     add(commands.search, "--warehouse", "--data", "--output").add_argument(
@@ -92,9 +107,9 @@ def build_parser() -> argparse.ArgumentParser:
     add(commands.answer, "--warehouse", "--data", "--model")
     add(commands.train, *_BOOK, "--output").add_argument("model_name", choices=commands.TRAINERS)
     add(commands.predict, *_BOOK, "--output").add_argument("model_name", choices=commands.TRAINERS)
-    add(commands.stream, "--source", *_BOOK, *_RULES, "--every").add_argument(
-        "job", choices=commands.STREAM_INPUTS
-    )
+    stream = add(commands.stream, "--source", *_BOOK, *_RULES, "--every")
+    stream.add_argument("job", choices=commands.STREAM_INPUTS)
+    stream.add_argument("--replies", help="for pages: the folder in which the replies arrive")
     report = add(commands.report, "--warehouse", "--party", "--output")
     report.add_argument("name", choices=commands.REPORTS)
     show = add(commands.show, "--warehouse", "--party", "--output")

@@ -9,15 +9,17 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.expressions import one_of
+from holdfast.operators.keys import KeySet
 from holdfast.plans import layout
 from holdfast.plans.book import Book, HouseRules
 from holdfast.plans.enrich import enrichment_store
 from holdfast.plans.inputs import CurrentTables
+from holdfast.plans.pages import read_published
 from holdfast.session import start_session
 from holdfast.sources.schemas import schema_of
 from holdfast.sources.staged_files import read_staged_files
 from holdfast.sources.tables import small_table
-from holdfast.sources.warehouse import Warehouse, party_slots
+from holdfast.sources.warehouse import Warehouse
 
 _ROWS_SHOWN = 50
 
@@ -26,6 +28,10 @@ class ChecksFailed(Exception):
     """A job ran to its end and reported, but found the data or its own output at fault."""
 
 
+class BadOptions(Exception):
+    """The options are each valid, but the command cannot start with them together."""
+
+
 class Run:
     """The session and the options of one command."""
 
@@ -54,7 +60,8 @@ class Run:
         if self.options.moratoriums:
             reader = self.spark.read.schema(schema_of("moratoriums"))
             moratoriums = reader.parquet(self.options.moratoriums)
-        return HouseRules(exact_age=self.options.exact_age, moratoriums=moratoriums)
+        switches = {"exact_age": self.options.exact_age, "feed_only": self.options.feed_only}
+        return HouseRules(moratoriums=moratoriums, **switches)
 
     def now(self) -> datetime:
         """The time that was asked for, or else the local time."""
@@ -78,14 +85,22 @@ class Run:
         rows = [{"party_id": party} for party in self.options.party]
         return small_table(self.spark, rows, {"party_id": "string"})
 
+    def entries(self) -> DataFrame:
+        """The log entries that were given, as a Parquet table or one by its fields."""
+        if self.options.source:
+            return self.spark.read.parquet(self.options.source)
+        entry = dict(zip(("party_id", "action_type"), self.options.entry))
+        entry |= {"executed_by": self.options.by, "notes": self.options.notes}
+        return small_table(self.spark, [entry], dict.fromkeys(entry, "string"))
+
     def of_parties(self, rows: DataFrame) -> DataFrame:
         """The rows of the parties that were asked for, or all if none were."""
         return rows.where(one_of("party_id", self.options.party)) if self.options.party else rows
 
     def published(self, table: str) -> DataFrame:
         """A published table, narrowed to the parties that were asked for and to their buckets."""
-        slots = party_slots(self.parties()) if self.options.party else None
-        return self.of_parties(self.warehouse.read(table, slots=slots))
+        parties = KeySet(self.parties()) if self.options.party else None
+        return read_published(self.warehouse, table, parties)
 
     def deliver(self, rows: DataFrame) -> None:
         """Write a result to the output folder, or print its first rows if none was given."""

@@ -1,8 +1,9 @@
 """Estimating a call's vector from its words, for the calls that were delivered without one.
 
 The model is a ridge regression from the words of the summary and of the transcript to the direction
-of the stored vector. Each task adds up the normal equations of its own calls, so training is one
-pass over all of them, and only a matrix the size of the vocabulary is solved.
+of the stored vector. Every word counts: the commonest have weights of their own, and all others
+share theirs by a hash (Weinberger et al., 2009). Each task adds up the normal equations of its own
+calls, so training is one pass over all of them, and only a matrix of fixed size is solved.
 """
 
 from __future__ import annotations
@@ -32,9 +33,13 @@ CALL = ["interaction_id", "party_id"]
 EMBEDDED_CALLS = "interaction_id string, party_id string, embedding array<float>"
 MODEL_SCHEMA = "term string, weights array<double>"
 
-VOCABULARY_SIZE = 768
+OWN_WEIGHTS = 768
+SHARED_WEIGHTS = 256
 RIDGE = 2.0
 
+# Beside each term, the name of the weights that it takes if it has none of its own.
+_SHARED = f"transform(terms, term -> '~' || pmod(hash(term), {SHARED_WEIGHTS})) AS shared"
+
 
 def embedding_examples(interactions: DataFrame, vectors: DataFrame, as_of: datetime) -> DataFrame:
     """Every transcribed call with its ``terms``, and the ``unit`` that ``vectors`` has for it.
@@ -59,15 +64,16 @@ def call_terms(interactions: DataFrame, *columns: str) -> DataFrame:
 
 
 def fit_embedder(examples: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
-    """The ``weights`` of the commonest terms, learned from all ``TRAIN`` examples.
+    """The ``weights`` of the terms, learned from all ``TRAIN`` examples.
 
     Without any, the model gives every call the same vector.
     """
-    training = examples.where("data_split = 'TRAIN'").select("terms", "unit")
+    training = examples.where("data_split = 'TRAIN'").selectExpr("terms", _SHARED, "unit")
     usage = training.selectExpr("explode(terms) AS term").groupBy("term").count()
-    commonest = usage.orderBy(F.desc("count"), "term").limit(VOCABULARY_SIZE)
+    commonest = usage.orderBy(F.desc("count"), "term").limit(OWN_WEIGHTS)
     vocabulary = [row.term for row in commonest.collect()]
     if vocabulary:
+        vocabulary += [f"~{number}" for number in range(SHARED_WEIGHTS)]
         equations = _normal_equations(training, vocabulary, dimensions)
         gram, moments = np.hsplit(equations, [len(vocabulary)])
         weights = np.linalg.solve(gram + RIDGE * np.eye(len(gram)), moments)
@@ -80,20 +86,19 @@ def fit_embedder(examples: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame
 def embed_terms(calls: DataFrame, model: DataFrame) -> DataFrame:
     """Replace the ``terms`` of some calls by the fitted model's ``embedding``, of length one."""
     table = model.toArrow()
-    vocabulary, weights = table["term"].combine_chunks(), np.array(table["weights"].to_pylist())
+    features, weights = _features(table["term"].to_pylist()), np.array(table["weights"].to_pylist())
 
     def embed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            places = pc.index_in(batch["terms"].flatten(), vocabulary)
-            owners = pc.list_parent_indices(batch["terms"]).filter(places.is_valid()).to_numpy()
-            known = places.drop_null().to_numpy()
+            owners, known = features(batch)
             sums = np.column_stack([np.bincount(owners, w[known], len(batch)) for w in weights.T])
             sums[~sums.any(axis=1), 0] = 1
             units = (sums / np.linalg.norm(sums, axis=1, keepdims=True)).astype(np.float32)
             vectors = pa.array(list(units), pa.list_(pa.float32()))
-            yield batch.drop_columns(["terms"]).append_column("embedding", vectors)
+            yield batch.drop_columns(["terms", "shared"]).append_column("embedding", vectors)
 
-    return calls.mapInArrow(embed, f"{calls.drop('terms').schema.toDDL()}, embedding array<float>")
+    schema = f"{calls.drop('terms').schema.toDDL()}, embedding array<float>"
+    return calls.selectExpr("*", _SHARED).mapInArrow(embed, schema)
 
 
 def embed_with(calls: DataFrame, embedder: Embedder, calls_per_request: int = 64) -> DataFrame:
@@ -113,17 +118,27 @@ def embed_with(calls: DataFrame, embedder: Embedder, calls_per_request: int = 64
     return texts.mapInArrow(embed, EMBEDDED_CALLS)
 
 
+def _features(vocabulary: list[str]) -> Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]:
+    """A task function that gives each term of a batch its call and its place in the vocabulary."""
+
+    def features(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        names = (batch[column].flatten() for column in ("terms", "shared"))
+        places = pc.coalesce(*(pc.index_in(name, pa.array(vocabulary)) for name in names))
+        owners = pc.list_parent_indices(batch["terms"]).filter(places.is_valid())
+        return owners.to_numpy(), places.drop_null().to_numpy()
+
+    return features
+
+
 def _normal_equations(training: DataFrame, vocabulary: list[str], dimensions: int) -> np.ndarray:
     """X'X beside X'Y, where X tells which terms each call has and Y holds the calls' vectors."""
-    size = len(vocabulary)
+    size, features = len(vocabulary), _features(vocabulary)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((size, size + dimensions))
         for batch in batches:
-            places = pc.index_in(batch["terms"].flatten(), pa.array(vocabulary))
-            owners = pc.list_parent_indices(batch["terms"]).filter(places.is_valid()).to_numpy()
             has_term = np.zeros((len(batch), size), np.float32)
-            has_term[owners, places.drop_null().to_numpy()] = 1
+            np.add.at(has_term, features(batch), np.float32(1))
             sums[:, :size] += has_term.T @ has_term
             units = batch["unit"].flatten().to_numpy().reshape(-1, dimensions)
             sums[:, size:] += has_term.T @ units

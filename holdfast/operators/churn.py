@@ -143,9 +143,9 @@ PREMIUM_AT_RISK = "churn_risk_score * total_premium"
 EXPECTED_LOSS = rounded(PREMIUM_AT_RISK, 22, 2)
 
 
-def customer_features(customers: DataFrame, *rollups: DataFrame) -> DataFrame:
-    """Each customer's profile beside the rollups, with zero counts where there is no activity."""
-    joined = with_rollups(customers.selectExpr(*PROFILE_COLUMNS), *rollups)
+def customer_features(accounts: DataFrame, *rollups: DataFrame) -> DataFrame:
+    """Each customer's account beside the rollups, with zero counts where there is no activity."""
+    joined = with_rollups(accounts, *rollups)
     filled = {
         column: f"coalesce({column}, {default}) AS {column}"
         for column, default in ACTIVITY_DEFAULTS.items()

@@ -13,7 +13,7 @@ from holdfast.functions.text import preview
 from holdfast.operators.rollups import per_party
 from holdfast.operators.rows import rows_with, stack
 from holdfast.sources.schemas import SCORE
-from holdfast.sources.scratch import broadcast_if_small
+from holdfast.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -112,7 +112,7 @@ def pending_transcripts(interactions: DataFrame, model_replies: DataFrame) -> Da
     )
     calls = transcribed_calls(interactions).select("interaction_id", "party_id", "transcript_text")
     return (
-        rows_with(calls, broadcast_if_small(unanswered))
+        rows_with(calls, unanswered)
         .dropDuplicates(["interaction_id"])
         .selectExpr("*", f"concat({literal(_INSTRUCTIONS)}, transcript_text) AS prompt")
     )
@@ -151,7 +151,7 @@ def call_readings(calls: DataFrame, model_replies: DataFrame) -> DataFrame:
 
 def enrich_few(calls: DataFrame, model_replies: DataFrame) -> DataFrame:
     """``enrich_calls`` for a small share of all calls: the others' replies are not shuffled."""
-    calls = broadcast_if_small(calls)
+    calls = materialize(calls)
     return enrich_calls(calls, rows_with(model_replies, calls.select("interaction_id")))
 
 

@@ -81,12 +81,14 @@ def log_entries(decisions: DataFrame, as_of: datetime) -> DataFrame:
 def as_log_rows(actions: DataFrame, as_of: datetime) -> DataFrame:
     """Rows with at least ``party_id`` and ``action_type`` in the columns of the audit log.
 
-    Without a column of their own, the time is ``as_of``, the id is a digest of party, action and
-    time, and all else is null.
+    Where they are missing or null, the time is ``as_of`` and the id is a digest of party, action
+    and time. Any other missing column is null.
     """
     given = {column: column for column in actions.columns}
-    executed_at = given.get("executed_at", literal(as_of))
-    values = {"executed_at": executed_at, "log_id": _log_id(executed_at), **given}
+    given_time = f"CAST({given.get('executed_at', 'NULL')} AS timestamp_ntz)"
+    executed_at = f"coalesce({given_time}, {literal(as_of)})"
+    log_id = f"coalesce(string({given.get('log_id', 'NULL')}), {_log_id(executed_at)})"
+    values = given | {"executed_at": executed_at, "log_id": log_id}
     columns = {
         name: f"CAST({values.get(name, 'NULL')} AS {data_type})"
         for name, data_type in COLUMNS["action_log"].items()

@@ -14,6 +14,9 @@ from holdfast.sources.scratch import materialize
 
 RENEWAL_HORIZON_DAYS = 45
 
+# Each of the worklist's ranks, and the value that it puts the greatest of first.
+WORKLIST_RANKS = {"rank_expected_loss": "expected_loss", "rank_churn_risk": "churn_risk_score"}
+
 # All that the worklist and its bundle gaps read of the customer table.
 WORKLIST_INPUTS = (
     "party_id",
@@ -79,21 +82,32 @@ def retention_worklist(
     customer_360: DataFrame, bundle_gaps: DataFrame, horizon_days: int = RENEWAL_HORIZON_DAYS
 ) -> DataFrame:
     """Every at-risk customer who renews within the horizon, ranked by loss and by risk."""
+    entries = worklist_entries(customer_360, bundle_gaps, horizon_days)
+    return with_worklist_ranks(materialize(entries))
+
+
+def worklist_entries(
+    customer_360: DataFrame, bundle_gaps: DataFrame, horizon_days: int = RENEWAL_HORIZON_DAYS
+) -> DataFrame:
+    """The worklist without its ranks. Each entry depends on its own household alone."""
     at_risk = customer_360.where(
         f"nearest_renewal_days BETWEEN 0 AND {horizon_days:d} AND churn_risk_score > 0"
     )
     offers = bundle_gaps.select("household_id", "primary_cross_sell_lob")
-    worklist = materialize(
-        join_skewed(at_risk, offers, ["household_id"], "left").selectExpr(
-            "party_id",
-            "concat(first_name, ' ', last_name) AS customer_name",
-            "nearest_renewal_days",
-            "churn_risk_score",
-            "total_premium",
-            f"{EXPECTED_LOSS} AS expected_loss",
-            "size(churn_reason_codes) AS num_signals",
-            "primary_cross_sell_lob",
-        )
+    return join_skewed(at_risk, offers, ["household_id"], "left").selectExpr(
+        "party_id",
+        "concat(first_name, ' ', last_name) AS customer_name",
+        "nearest_renewal_days",
+        "churn_risk_score",
+        "total_premium",
+        f"{EXPECTED_LOSS} AS expected_loss",
+        "size(churn_reason_codes) AS num_signals",
+        "primary_cross_sell_lob",
     )
-    by_loss = number_all(worklist, [F.desc("expected_loss"), "party_id"], "rank_expected_loss")
-    return number_all(by_loss, [F.desc("churn_risk_score"), "party_id"], "rank_churn_risk")
+
+
+def with_worklist_ranks(entries: DataFrame) -> DataFrame:
+    """Rank stored ``worklist_entries`` by sorting them all."""
+    for name, value in WORKLIST_RANKS.items():
+        entries = number_all(entries, [F.desc(value), "party_id"], name)
+    return entries

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from holdfast.functions.expressions import literal
+from holdfast.functions.expressions import aliased, literal
 from holdfast.operators.call_insights import sentiment_trajectory
+from holdfast.operators.households import WORKLIST_RANKS
+from holdfast.operators.keys import KeySet
 from holdfast.operators.portfolio import customer_profiles
 from holdfast.operators.recommendations import recommended_actions, suppressed_actions
-from holdfast.operators.rows import rows_with, rows_without, stack
+from holdfast.operators.rollups import per_party, with_rollups
+from holdfast.operators.rows import stack
 from holdfast.operators.timeline import recent_timeline
 from holdfast.sources.schemas import TIME
 
@@ -78,9 +81,48 @@ def page_items(
         _section("RECOMMENDED", recommended_actions(recommendations), **action),
         _section("SUPPRESSED", suppressed_actions(recommendations), **action),
     ]
-    known = customers.select("party_id")
-    strangers = _section("NOT_FOUND", rows_without(parties, known), no="1")
-    return rows_with(stack(sections), known).unionByName(strangers)
+    known = KeySet(customers, "party_id")
+    strangers = _section("NOT_FOUND", known.drop(parties), no="1")
+    return known.pick(stack(sections)).unionByName(strangers)
+
+
+def page_overviews(
+    customers: DataFrame,
+    worklist: DataFrame,
+    call_sentiment: DataFrame,
+    timeline: DataFrame,
+    recommendations: DataFrame,
+    waiting_calls: DataFrame,
+) -> DataFrame:
+    """Every customer's page at a glance, in one row: their risk and ranks, their latest call and
+    those not read yet, their recent events, and their actions in rank order."""
+
+    def listed(value: str, position: str) -> str:
+        return f"sort_array(collect_list(struct({position}, {value}))).{value}"
+
+    # An undated call counts as the latest.
+    order = "interaction_date IS NULL, interaction_date, interaction_id"
+    calls = {"parsed_calls": "count(*)", "last_call": f"max(struct({order}, ai_sentiment_score))"}
+    actions = listed("action_type", "rank_for_customer")
+    lists = ("event_ids", "recommended", "suppressed")
+    return with_rollups(
+        customers.select("party_id", "churn_risk_score"),
+        worklist.select("party_id", *WORKLIST_RANKS),
+        per_party(call_sentiment, calls),
+        per_party(waiting_calls, {"waiting_calls": "count(*)"}),
+        per_party(recent_timeline(timeline), {"event_ids": listed("related_id", "event_no")}),
+        per_party(recommended_actions(recommendations), {"recommended": actions}),
+        per_party(suppressed_actions(recommendations), {"suppressed": actions}),
+    ).selectExpr(
+        "party_id",
+        "churn_risk_score",
+        *WORKLIST_RANKS,
+        "coalesce(parsed_calls, 0) AS parsed_calls",
+        "last_call.interaction_id AS last_call_id",
+        "last_call.ai_sentiment_score AS last_call_score",
+        "coalesce(waiting_calls, 0) AS waiting_calls",
+        *aliased({name: f"coalesce({name}, array())" for name in lists}),
+    )
 
 
 def _section(name: str, rows: DataFrame, **item: str) -> DataFrame:

@@ -25,6 +25,8 @@ from holdfast.functions.expressions import any_of, holds, mean, named
 # Activity is recent for this many days, and prior for as many days before that.
 RECENT_DAYS = 30
 
+TEXT_COLUMNS = ("transcript_text", "summary")
+
 
 def per_party(rows: DataFrame, measures: Mapping[str, str]) -> DataFrame:
     """Aggregate ``{name: aggregate}`` for each party."""
@@ -120,7 +122,7 @@ def interaction_rollup(interactions: DataFrame, as_of: datetime) -> DataFrame:
 
 def as_activity(interactions: DataFrame) -> DataFrame:
     """Interactions without their texts. Each ``stands_for`` one."""
-    return interactions.drop("transcript_text", "summary").selectExpr("*", "1L AS stands_for")
+    return interactions.drop(*TEXT_COLUMNS).selectExpr("*", "1L AS stands_for")
 
 
 def condensed_activity(activity: DataFrame, needed: Iterable[str], as_of: datetime) -> DataFrame:

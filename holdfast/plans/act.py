@@ -1,4 +1,4 @@
-"""Executing agents' requests: the audit log first, then the alerts about it."""
+"""Executing agents' requests and logging their entries: the audit log first, then what follows."""
 
 from __future__ import annotations
 
@@ -8,12 +8,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from holdfast.functions.expressions import literal
+from holdfast.operators.entry_effects import entry_effects
 from holdfast.operators.execution import alerts, as_log_rows, decide_requests, log_entries
-from holdfast.operators.rows import key_set, picker, rows_without
+from holdfast.operators.keys import KeySet
+from holdfast.operators.rows import missing_from
 from holdfast.operators.suppression import in_cooldown
 from holdfast.plans import layout
 from holdfast.plans.book import Book
-from holdfast.plans.serve import refresh_parties
+from holdfast.plans.serve import ACTION_TABLES, PLACES, published, refresh_parties
 from holdfast.sources.schemas import schema_of
 from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import Tables
@@ -44,7 +46,7 @@ def execute_requests(
     Running the same requests again decides alike and writes no row twice. Of the log only the days
     of the cooldown are read, and of earlier decisions only the range of these requests' ids.
     """
-    of_parties = picker(requests, "party_id")
+    of_parties = KeySet(requests, "party_id").pick
     logged = materialize(of_parties(in_cooldown(action_log(warehouse), as_of)))
     decisions = materialize(decide_requests(requests, of_parties(recommendations), logged, as_of))
 
@@ -52,29 +54,47 @@ def execute_requests(
     recorded = of_parties(warehouse.read(layout.REQUEST_DECISIONS, decisions.schema)).where(
         f"request_id BETWEEN {first} AND {last}"
     )
-    unsettled = rows_without(decisions, recorded.where("success").select("request_id"))
-    entries = rows_without(log_entries(unsettled, as_of), logged.select("log_id"))
+    unsettled = missing_from(decisions, recorded.where("success"), "request_id")
+    entries = missing_from(log_entries(unsettled, as_of), logged, "log_id")
     warehouse.append(layout.ACTION_LOG, entries)
-    unrecorded = rows_without(decisions, recorded.select("request_id"))
+    unrecorded = missing_from(decisions, recorded, "request_id")
     warehouse.append(layout.REQUEST_DECISIONS, unrecorded)
     return decisions
 
 
 def refresh_after_execution(book: Book, decisions: DataFrame, warehouse: Warehouse) -> None:
-    """Put the executed actions under cooldown in the published blocks and recommendations."""
-    parties = key_set(decisions.where("success"), "party_id")
-    part = book.over(adopt_action_log(book.tables, warehouse)).restricted_to(parties)
-    refresh_parties(part, parties, warehouse, ("suppressions", "recommendations"))
+    """Put the executed actions under cooldown in the published blocks, actions and feed."""
+    _refresh_actions(book, KeySet(decisions.where("success"), "party_id"), warehouse)
 
 
 def log_actions(actions: DataFrame, warehouse: Warehouse, as_of: datetime) -> DataFrame:
     """Log actions taken elsewhere, or holds of type ``*``, without checking them.
 
-    Returns the rows that were new. See ``as_log_rows`` for the columns.
+    Returns the rows whose ``log_id`` was new. See ``as_log_rows`` for the columns.
     """
     rows = materialize(as_log_rows(actions, as_of).dropDuplicates(["log_id"]))
-    parties = key_set(rows, "party_id")
-    return _append_new(warehouse, layout.ACTION_LOG, rows, "log_id", parties)
+    return _append_new(warehouse, layout.ACTION_LOG, rows, "log_id")
+
+
+def enter_actions(entries: DataFrame, book: Book, warehouse: Warehouse) -> DataFrame:
+    """``log_actions``, and make the published blocks, recommendations and feed follow at once.
+
+    The parties of entries that were logged before are refreshed too, which completes a stopped run.
+    """
+    adopt_action_log(book.tables, warehouse)
+    added = log_actions(entries, warehouse, book.as_of)
+    _refresh_actions(book, KeySet(entries, "party_id"), warehouse)
+    return added
+
+
+def enter_and_report(entries: DataFrame, book: Book, warehouse: Warehouse) -> DataFrame:
+    """``enter_actions``, and return the ``entry_effects`` of the new ones on the three tables."""
+
+    def action_tables() -> dict[str, DataFrame]:
+        return {name: warehouse.read(PLACES[name]) for name in ACTION_TABLES}
+
+    before = action_tables()
+    return entry_effects(enter_actions(entries, book, warehouse), before, action_tables())
 
 
 def queue_alerts(
@@ -84,15 +104,18 @@ def queue_alerts(
 
     Nothing is sent from here. A relay outside Spark can deliver the outbox.
     """
-    parties = key_set(decisions.where("success"), "party_id")
-    payloads = alerts(decisions, picker(parties)(recommendations))
-    _append_new(warehouse, layout.ALERT_OUTBOX, payloads, "request_id", parties)
+    parties = KeySet(decisions.where("success"), "party_id")
+    payloads = materialize(alerts(decisions, parties.pick(recommendations)))
+    _append_new(warehouse, layout.ALERT_OUTBOX, payloads, "request_id")
     return warehouse.read(layout.ALERT_OUTBOX, payloads.schema)
 
 
-def _append_new(
-    warehouse: Warehouse, table: str, rows: DataFrame, key: str, parties: DataFrame
-) -> DataFrame:
-    """Append the rows whose key the table lacks. Only the rows' own ``parties`` are looked up."""
-    present = picker(parties)(warehouse.read(table, rows.schema)).select(key)
-    return warehouse.append(table, rows_without(rows, present))
+def _refresh_actions(book: Book, parties: KeySet, warehouse: Warehouse) -> None:
+    if published(warehouse, ACTION_TABLES):
+        part = book.over(adopt_action_log(book.tables, warehouse)).restricted_to(parties)
+        refresh_parties(part, parties, warehouse, ACTION_TABLES)
+
+
+def _append_new(warehouse: Warehouse, table: str, rows: DataFrame, key: str) -> DataFrame:
+    present = warehouse.lookup(table, KeySet(rows, key), rows.schema)
+    return warehouse.append(table, missing_from(rows, present, key))

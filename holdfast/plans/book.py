@@ -2,29 +2,32 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
 from holdfast.operators import call_insights, churn, curated, enrichment, rollups
 from holdfast.operators.candidates import ELIGIBILITY, Eligibility, action_candidates
 from holdfast.operators.catalog import Action
-from holdfast.operators.households import bundle_gaps_of, household_bundle_gap
+from holdfast.operators.households import bundle_gaps_of, household_bundle_gap, worklist_entries
+from holdfast.operators.keys import KeySet
 from holdfast.operators.recommendations import (
     count_blocks,
     next_best_actions,
     score_candidates,
     spell_out,
 )
-from holdfast.operators.rows import picker
+from holdfast.operators.rows import stack
 from holdfast.operators.suppression import (
     TriggeredRule,
     conduct_rules,
     exclude_suppressed,
     for_any_party,
+    moratorium_suppressions,
     suppression_list,
 )
 from holdfast.operators.timeline import customer_timeline
@@ -66,7 +69,8 @@ class HouseRules:
     """The choices that a business makes about scoring, actions and conduct.
 
     A rule may read any table of a ``Book``. ``customer_columns`` are those of the customer table
-    that the rules read. ``conduct`` gives the rules that hold at a moment.
+    that the rules read. ``conduct`` gives the rules that hold at a moment. With ``feed_only``, the
+    ``moratoriums`` keep actions out of the feed for outside systems, but do not suppress them.
     """
 
     churn_model: churn.ChurnModel = churn.CHURN_MODEL
@@ -75,12 +79,17 @@ class HouseRules:
     customer_columns: tuple[str, ...] = ACTION_INPUTS
     exact_age: bool = False
     moratoriums: DataFrame | None = None
+    feed_only: bool = False
 
     @property
     def catalog(self) -> tuple[Action, ...]:
         """The actions that can be proposed."""
         return tuple(dict.fromkeys(rule.action for rule in self.eligibility))
 
+    def on(self, table: str, as_of: datetime) -> list[TriggeredRule | Eligibility]:
+        """The rules of either kind that read one table of a book."""
+        return [rule for rule in (*self.conduct(as_of), *self.eligibility) if rule.table == table]
+
 
 class _NarrowedTables(Tables):
     """Input tables in which those that belong to parties are narrowed, each on first use."""
@@ -88,10 +97,13 @@ class _NarrowedTables(Tables):
     def __init__(self, tables: Tables, narrow: Callable[[DataFrame], DataFrame]) -> None:
         self._tables = tables
         self._narrow = narrow
+        self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
-        rows = self._tables[table]
-        return self._narrow(rows) if table in _PARTY_TABLES else rows
+        if table not in self._opened:
+            rows = self._tables[table]
+            self._opened[table] = self._narrow(rows) if table in _PARTY_TABLES else rows
+        return self._opened[table]
 
     def __iter__(self) -> Iterator[str]:
         return iter(self._tables)
@@ -128,6 +140,14 @@ class Book:
         """Some of the derived tables by name."""
         return {name: getattr(self, name) for name in names}
 
+    def with_stored(self, *names: str) -> Book:
+        """The same book with the named tables computed once, now, unless they are stored."""
+        lazy = self.named(*(name for name in names if name not in self._stored))
+        if not lazy:
+            return self
+        jobs = {name: partial(materialize, rows) for name, rows in lazy.items()}
+        return self.using(**run_together(next(iter(lazy.values())).sparkSession, jobs))
+
     def with_calls_stored(self, *columns: str) -> Book:
         """The same book with the replies parsed once, now.
 
@@ -158,16 +178,15 @@ class Book:
             book = book.using(customer_360=materialize(book.customer_360.selectExpr(*kept)))
         return book.using(customers=book.customer_360)
 
-    def restricted_to(self, parties: DataFrame) -> Book:
-        """The book of just a ``key_set`` of parties.
+    def restricted_to(self, parties: KeySet) -> Book:
+        """The book of just some parties.
 
         Their customer rows equal those of the whole book. Bundle gaps depend on housemates too, so
         they are still taken from the whole book.
         """
-        narrow = picker(parties)
-        tables = _NarrowedTables(self.tables, narrow)
+        tables = _NarrowedTables(self.tables, parties.pick)
         if "enriched_calls" in self._stored:
-            calls = narrow(self.enriched_calls)
+            calls = parties.pick(self.enriched_calls)
         else:
             calls = enrichment.distinct_calls(tables["interactions"])
             calls = enrichment.enrich_few(calls, self.tables["model_replies"])
@@ -176,10 +195,15 @@ class Book:
 
     def condense(self, activity: DataFrame) -> DataFrame:
         """``condensed_activity`` that keeps every interaction on which one of the rules fires."""
-        rules = (*self.rules.conduct(self.as_of), *self.rules.eligibility)
-        needed = [rule.condition for rule in rules if rule.table == "interactions"]
+        needed = [rule.condition for rule in self.rules.on("interactions", self.as_of)]
         return rollups.condensed_activity(activity, needed, self.as_of)
 
+    @property
+    def can_condense(self) -> bool:
+        """Whether the rules do without the texts of interactions, which the activity lacks."""
+        rules = self.rules.on("interactions", self.as_of)
+        return not re.search(rf"\b({'|'.join(rollups.TEXT_COLUMNS)})\b", repr(rules), re.IGNORECASE)
+
     @cached_property
     def customers(self) -> DataFrame:
         """The parties with a known household."""
@@ -230,7 +254,10 @@ class Book:
 
     @cached_property
     def activity(self) -> DataFrame:
-        """The interactions, condensed to what scores and rules still need of them."""
+        """The interactions, condensed to what scores and rules still need of them.
+
+        Once this table is stored, they read it in place of the interactions.
+        """
         return self.condense(rollups.as_activity(self.interactions))
 
     @cached_property
@@ -240,15 +267,22 @@ class Book:
         return call_insights.parsed_calls(dated)
 
     @cached_property
-    def customer_features(self) -> DataFrame:
-        """Each customer beside all that the churn signals look at."""
-        return churn.customer_features(
-            self.customers,
+    def accounts(self) -> DataFrame:
+        """Each customer's profile beside the rollups of all but their interactions."""
+        return rollups.with_rollups(
+            self.customers.selectExpr(*churn.PROFILE_COLUMNS),
             rollups.policy_rollup(self.policies),
             rollups.claim_rollup(self.claims),
             rollups.billing_rollup(self.billing),
-            rollups.interaction_rollup(self.interactions, self.as_of),
             rollups.quote_rollup(self.quotes),
+        )
+
+    @cached_property
+    def customer_features(self) -> DataFrame:
+        """Each customer beside all that the churn signals look at."""
+        return churn.customer_features(
+            self.accounts,
+            rollups.interaction_rollup(self._source("interactions"), self.as_of),
             enrichment.ai_signals(self.enriched_calls),
         )
 
@@ -285,8 +319,8 @@ class Book:
     def candidates(self) -> DataFrame:
         """The actions that each customer is eligible for."""
         book = self._for_actions
-        sources = book.named("customer_360", *{rule.table for rule in self.rules.eligibility})
-        return action_candidates(sources, self.rules.eligibility)
+        names = {"customer_360", *(rule.table for rule in self.rules.eligibility)}
+        return action_candidates({n: book._source(n) for n in names}, self.rules.eligibility)
 
     @cached_property
     def scored_actions(self) -> DataFrame:
@@ -311,11 +345,23 @@ class Book:
     @cached_property
     def allowed_actions(self) -> DataFrame:
         """The feed for outside systems: only the actions that nothing blocks, and their value."""
-        allowed = exclude_suppressed(*self._candidates_and_blocks)
+        candidates, blocks = self._candidates_and_blocks
+        if self.rules.feed_only and self.rules.moratoriums is not None:
+            customers = self._for_actions.customers
+            frozen = moratorium_suppressions(customers, self.rules.moratoriums, self.as_of)
+            blocks = stack([blocks, frozen])
+        allowed = exclude_suppressed(candidates, blocks)
         return score_candidates(allowed, self.rules.catalog).selectExpr(
             "party_id", "action_type", "evidence_ref", "channel", "expected_value", "nba_score"
         )
 
+    @cached_property
+    def worklist(self) -> DataFrame:
+        """The entries of the retention worklist, without their ranks."""
+        book = self.with_stored("customer_360")
+        gaps = book._stored.get("bundle_gaps") or bundle_gaps_of(book.customer_360)
+        return worklist_entries(book.customer_360, gaps)
+
     @cached_property
     def _for_actions(self) -> Book:
         book = self.with_customers_stored()
@@ -334,9 +380,13 @@ class Book:
         return found["candidates"], found["blocks"]
 
     def _blocks(self, rules: Sequence[TriggeredRule]) -> DataFrame:
-        sources = self.named("customers", *{rule.table for rule in rules})
-        log = self.tables["action_log"]
-        return suppression_list(sources, log, self.as_of, rules, self.rules.moratoriums)
+        sources = {n: self._source(n) for n in {"customers", *(rule.table for rule in rules)}}
+        moratoriums = None if self.rules.feed_only else self.rules.moratoriums
+        return suppression_list(sources, self.tables["action_log"], self.as_of, rules, moratoriums)
+
+    def _source(self, name: str) -> DataFrame:
+        is_condensed = name == "interactions" and "activity" in self._stored
+        return self.activity if is_condensed else getattr(self, name)
 
     def _variant(self, tables: Tables, stored: dict[str, DataFrame]) -> Book:
         book = Book(tables, self.as_of, self.rules)

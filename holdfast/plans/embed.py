@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from holdfast.functions.expressions import literal
+from holdfast.functions.expressions import first_label, literal, named
 from holdfast.learning import embeddings
-from holdfast.learning.embeddings import CALL, MODEL_SCHEMA, Embedder
-from holdfast.operators.enrichment import distinct_calls, transcribed_calls
-from holdfast.operators.rows import key_set, rows_with, rows_without
+from holdfast.learning.embeddings import CALL, EMBEDDED_CALLS, MODEL_SCHEMA, Embedder
+from holdfast.operators.enrichment import distinct_calls, first_replies, transcribed_calls
+from holdfast.operators.keys import KeySet
+from holdfast.operators.rows import missing_from, stack
 from holdfast.plans import layout
 from holdfast.plans.book import Book
 from holdfast.search.semantic import call_vectors, with_unit_vector
@@ -19,22 +20,38 @@ from holdfast.sources.warehouse import Warehouse
 DELIVERED = "delivered"
 LEARNED = "word regression"
 
-_STORE_SCHEMA = "interaction_id string, party_id string, unit array<double>, model string"
+_STORE_SCHEMA = f"{EMBEDDED_CALLS}, texts bigint, model string, replaces_reply boolean"
+
+
+def stored_embeddings(warehouse: Warehouse, parties: KeySet | None = None) -> DataFrame:
+    """Each stored call's ``embedding`` as it was made, or those of some parties.
+
+    ``texts`` is a digest of the summary and the transcript that it stands for. ``replaces_reply``
+    marks a vector that was made after a merge, which the call's reply knew nothing of.
+    """
+    if parties:
+        return warehouse.lookup(layout.CALL_VECTORS, parties, _STORE_SCHEMA)
+    return warehouse.read(layout.CALL_VECTORS, _STORE_SCHEMA)
 
 
 def vector_store(warehouse: Warehouse) -> DataFrame:
     """Each stored call's ``unit`` vector and the ``model`` behind it; empty before a backfill."""
-    return warehouse.read(layout.CALL_VECTORS, _STORE_SCHEMA)
+    units = with_unit_vector(stored_embeddings(warehouse), "embedding")
+    return units.select(*CALL, "unit", "model")
 
 
-def searchable_calls(book: Book, warehouse: Warehouse) -> DataFrame:
-    """The book's calls that have a vector: their reply's, or else one that a backfill made."""
+def searchable_calls(book: Book, warehouse: Warehouse, parties: KeySet | None = None) -> DataFrame:
+    """The book's calls that have a vector: one made after a merge, or else their reply's, or else
+    one that a backfill made. If the book is that of a few ``parties``, name them."""
     delivered = call_vectors(book.interactions, book.tables["model_replies"])
     if not warehouse.exists(layout.CALL_VECTORS):
         return delivered
-    delivered = materialize(delivered)
-    lacking = rows_without(distinct_calls(book.interactions), delivered.select(*CALL))
-    return delivered.unionByName(rows_with(vector_store(warehouse), lacking).drop("model"))
+    stored = stored_embeddings(warehouse, parties).join(distinct_calls(book.interactions), CALL)
+    choices = [
+        with_unit_vector(stored, "embedding").selectExpr("*", "IF(replaces_reply, 1, 3) AS choice"),
+        delivered.selectExpr("*", "2 AS choice"),
+    ]
+    return stack(choices).groupBy(*CALL).agg(*named({"unit": "min_by(unit, choice)"}))
 
 
 def learn_embedder(book: Book, warehouse: Warehouse) -> DataFrame:
@@ -59,20 +76,67 @@ def backfill_vectors(
     or else by the published word regression. A call for which the embedder returns no usable vector
     is left for the next run.
     """
-    stored = vector_store(warehouse).select(*CALL)
-    delivered = call_vectors(book.interactions, book.tables["model_replies"])
-    warehouse.append(layout.CALL_VECTORS, _marked(rows_without(delivered, stored), DELIVERED))
+    calls = _with_digests(book.interactions)
+    lacking = materialize(missing_from(calls, stored_embeddings(warehouse), *CALL))
+    replies = first_replies(book.tables["model_replies"], "summary_vector")
+    answered = lacking.join(replies.toDF("interaction_id", "embedding"), "interaction_id")
+    delivered = warehouse.append(layout.CALL_VECTORS, _as_stored(answered, DELIVERED, False))
+    made = _embedded(missing_from(lacking, delivered, *CALL), book.interactions, warehouse, embedder)
+    warehouse.append(layout.CALL_VECTORS, _as_stored(made, _name_of(embedder), False))
+    return vector_store(warehouse)
 
-    stored = vector_store(warehouse).select(*CALL)
-    lacking = key_set(rows_without(distinct_calls(book.interactions), stored), *CALL)
-    calls = rows_with(transcribed_calls(book.interactions), lacking)
+
+def sync_vectors(
+    parties: KeySet, interactions: DataFrame, warehouse: Warehouse, embedder: Embedder | None = None
+) -> None:
+    """Make the calls among some interactions all that the store holds of their parties.
+
+    A call whose texts are as they were keeps its vector. Only a new or changed one is embedded, as
+    in ``backfill_vectors`` but whatever its reply holds. Doing so again changes nothing.
+    """
+    interactions = materialize(transcribed_calls(interactions))
+    calls = _with_digests(interactions)
+    kept = materialize(stored_embeddings(warehouse, parties).join(calls, calls.columns))
+    made = _embedded(missing_from(calls, kept, *CALL), interactions, warehouse, embedder)
+    fresh = _as_stored(made, _name_of(embedder), True)
+    warehouse.replace(layout.CALL_VECTORS, parties, stack([fresh, kept]))
+
+
+def vector_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each call of two ``stored_embeddings`` with both its vectors, what became of its texts, and
+    whether the later vector has its ``origin`` in a ``REPLY`` or a ``MODEL``."""
+    kind = first_label(
+        {
+            "REMOVED": "model IS NULL",
+            "ADDED": "vector_before IS NULL",
+            "CHANGED": "texts <> texts_before",
+            "KEPT": "TRUE",
+        }
+    )
+    origin = first_label({"REPLY": f"model = {literal(DELIVERED)}", "MODEL": "model IS NOT NULL"})
+    earlier = before.selectExpr(*CALL, "embedding AS vector_before", "texts AS texts_before")
+    return earlier.join(after, CALL, "full").selectExpr(
+        *CALL,
+        f"{kind} AS change_kind",
+        f"{origin} AS origin",
+        "vector_before",
+        "embedding AS vector_after",
+    )
+
+
+def _with_digests(interactions: DataFrame) -> DataFrame:
+    digest = "xxhash64(summary IS NULL, summary, transcript_text) AS texts"
+    return transcribed_calls(interactions).selectExpr(*CALL, digest).dropDuplicates(CALL)
+
+
+def _embedded(
+    calls: DataFrame, interactions: DataFrame, warehouse: Warehouse, embedder: Embedder | None
+) -> DataFrame:
+    calls = materialize(calls)
+    spoken = KeySet(calls, *CALL).pick(transcribed_calls(interactions))
     if embedder is None:
-        made, model = _learned_embeddings(calls, warehouse), LEARNED
-    else:
-        made = embeddings.embed_with(calls, embedder)
-        model = getattr(embedder, "__name__", type(embedder).__name__)
-    warehouse.append(layout.CALL_VECTORS, _marked(with_unit_vector(made, "embedding"), model))
-    return vector_store(warehouse)
+        return calls.join(_learned_embeddings(spoken, warehouse), CALL)
+    return calls.join(embeddings.embed_with(spoken, embedder), CALL)
 
 
 def _learned_embeddings(interactions: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -81,5 +145,11 @@ def _learned_embeddings(interactions: DataFrame, warehouse: Warehouse) -> DataFr
     return embeddings.embed_terms(embeddings.call_terms(interactions), model)
 
 
-def _marked(vectors: DataFrame, model: str) -> DataFrame:
-    return vectors.selectExpr(*CALL, "unit", f"{literal(model)} AS model")
+def _name_of(embedder: Embedder | None) -> str:
+    return LEARNED if embedder is None else getattr(embedder, "__name__", type(embedder).__name__)
+
+
+def _as_stored(calls: DataFrame, model: str, replaces_reply: bool) -> DataFrame:
+    usable = with_unit_vector(calls.selectExpr("*", "embedding AS checked"), "checked")
+    marks = (f"{literal(model)} AS model", f"{literal(replaces_reply)} AS replaces_reply")
+    return usable.selectExpr(*CALL, "embedding", "texts", *marks)

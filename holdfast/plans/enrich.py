@@ -18,13 +18,15 @@ from holdfast.operators.enrichment import (
     model_made,
     pending_transcripts,
 )
+from holdfast.operators.keys import KeySet
 from holdfast.operators.keyword_signals import keyword_replies
 from holdfast.operators.language_model import LanguageModel, complete
-from holdfast.operators.rows import key_set, picker, rows_with, rows_without, stack
+from holdfast.operators.rows import missing_from, stack
 from holdfast.plans import layout
+from holdfast.plans.follow import HISTORY, is_own
 from holdfast.sources.filesystem import Folder
 from holdfast.sources.schemas import TIME, ddl, schema_of
-from holdfast.sources.scratch import broadcast_if_small, scratch_folder
+from holdfast.sources.scratch import materialize, scratch_folder
 from holdfast.sources.warehouse import Warehouse
 
 STORE_SCHEMA = ddl({**ENRICHED_COLUMNS, "processed_at": TIME})
@@ -60,15 +62,26 @@ def refresh_enrichment(
 
     Failed parses are stored too, and so are not tried again. A call that word lists stood in for is
     read anew once a model has answered it.
+
+    Of the warehouse's own interactions, only those appended since the last refresh are read,
+    together with a list of the calls that were still waiting for a reply then.
     """
+    own = is_own(interactions, "interactions", warehouse)
+    calls = _open_calls(interactions, warehouse) if own else distinct_calls(interactions)
     if not warehouse.exists(layout.ENRICHED_CALLS):
-        return replace_enrichment(interactions, model_replies, warehouse, as_of)
-    if warehouse.exists(layout.WORD_LIST_REPLIES):
-        _supersede_stand_ins(interactions, model_replies, warehouse, as_of)
-    calls = distinct_calls(interactions)
-    missing = rows_without(calls, enrichment_store(warehouse).select(*calls.columns))
-    added = enrich_few(missing, model_replies)
-    return warehouse.append(layout.ENRICHED_CALLS, _stamped(added, as_of))
+        added = replace_enrichment(interactions, model_replies, warehouse, as_of)
+    else:
+        if warehouse.exists(layout.WORD_LIST_REPLIES):
+            _supersede_stand_ins(interactions, model_replies, warehouse, as_of)
+        stored = enrichment_store(warehouse)
+        if own:
+            stored = KeySet(calls, "interaction_id").pick(stored)
+        calls = materialize(missing_from(calls, stored, *calls.columns))
+        added = _add_calls(calls, KeySet(calls, "interaction_id"), model_replies, warehouse, as_of)
+    if own:
+        reached = f"{warehouse.version(HISTORY)}-{warehouse.version(layout.WAITING_CALLS)}"
+        warehouse.publish(layout.WAITING_CALLS, missing_from(calls, added, *calls.columns), reached)
+    return added
 
 
 def enrich_arrivals(
@@ -78,11 +91,18 @@ def enrich_arrivals(
 
     The store and the replies are narrowed to the batch's calls as they are read, not shuffled.
     """
-    calls = broadcast_if_small(distinct_calls(arrivals))
-    of_calls = picker(calls.select("interaction_id"))
-    stored = of_calls(enrichment_store(warehouse)).select(*calls.columns)
-    added = enrich_calls(rows_without(calls, stored), of_calls(model_replies))
-    return warehouse.append(layout.ENRICHED_CALLS, _stamped(added, as_of))
+    calls = materialize(distinct_calls(arrivals))
+    ids = KeySet(calls, "interaction_id")
+    calls = missing_from(calls, ids.pick(enrichment_store(warehouse)), *calls.columns)
+    return _add_calls(calls, ids, model_replies, warehouse, as_of)
+
+
+def store_readings(
+    keys: KeySet, readings: DataFrame, warehouse: Warehouse, as_of: datetime
+) -> None:
+    """Make some enriched calls all that the store holds of some parties, or of some of their calls."""
+    stamped = _stamped(readings.select(*ENRICHED_COLUMNS), as_of)
+    warehouse.replace(layout.ENRICHED_CALLS, keys, stamped)
 
 
 def replace_enrichment(
@@ -94,15 +114,15 @@ def replace_enrichment(
 
 
 def reenrich_parties(
-    parties: DataFrame,
+    parties: KeySet,
     interactions: DataFrame,
     model_replies: DataFrame,
     warehouse: Warehouse,
     as_of: datetime,
 ) -> DataFrame:
     """Replace the stored calls of parties whose interactions were replaced; returns the store."""
-    calls = enrich_few(distinct_calls(rows_with(interactions, parties)), model_replies)
-    warehouse.replace(layout.ENRICHED_CALLS, parties, _stamped(calls, as_of))
+    calls = enrich_few(distinct_calls(parties.pick(interactions)), model_replies)
+    store_readings(parties, calls, warehouse, as_of)
     return enrichment_store(warehouse)
 
 
@@ -148,6 +168,22 @@ def ask_model(
     return stack(stored)
 
 
+def _open_calls(history: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The calls that the store may lack: the waiting and the newly appended, or else all."""
+    if reached := warehouse.last_batch(layout.WAITING_CALLS):
+        unseen = warehouse.appended_since(HISTORY, int(reached.partition("-")[0]), history.schema)
+        if unseen is not None:
+            return distinct_calls(unseen).union(warehouse.read(layout.WAITING_CALLS)).distinct()
+    return materialize(distinct_calls(history))
+
+
+def _add_calls(
+    calls: DataFrame, ids: KeySet, model_replies: DataFrame, warehouse: Warehouse, as_of: datetime
+) -> DataFrame:
+    added = enrich_calls(calls, ids.pick(model_replies))
+    return warehouse.append(layout.ENRICHED_CALLS, _stamped(added, as_of))
+
+
 def _chunks(pending: DataFrame, size: int) -> Iterator[DataFrame]:
     """The prompts in stored parts of about that size, each of which is read by itself."""
     spark, prompts = pending.sparkSession, pending.select("interaction_id", "prompt")
@@ -177,11 +213,10 @@ def _supersede_stand_ins(
     interactions: DataFrame, model_replies: DataFrame, warehouse: Warehouse, as_of: datetime
 ) -> None:
     stand_ins = _stored_replies(warehouse, layout.WORD_LIST_REPLIES)
-    answered = rows_with(model_made(model_replies), key_set(stand_ins, "interaction_id"))
-    outdated = rows_with(stand_ins, key_set(answered, "interaction_id"))
-    readings = key_set(outdated, "interaction_id", "raw_response")
-    stale = rows_with(enrichment_store(warehouse), readings)
-    if not (parties := key_set(stale, "party_id")).isEmpty():
+    answered = KeySet(stand_ins, "interaction_id").pick(model_made(model_replies))
+    outdated = KeySet(answered, "interaction_id").pick(stand_ins)
+    stale = KeySet(outdated, "interaction_id", "raw_response").pick(enrichment_store(warehouse))
+    if (parties := KeySet(stale, "party_id")).count():
         reenrich_parties(parties, interactions, model_replies, warehouse, as_of)
 
 

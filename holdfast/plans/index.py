@@ -1,87 +1,120 @@
-"""Building the search indexes, and searching the published ones."""
+"""Building the search indexes, keeping them in step, and searching the published ones."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from holdfast.operators.rows import rows_with, rows_without
+from holdfast.operators.keys import KeySet
+from holdfast.operators.rows import missing_from, replace_rows, rows_with, stack
 from holdfast.plans import layout
-from holdfast.search.keyword import DOCUMENT_ROW, INDEX_COLUMNS, documents, index_rows, keyword_hits
+from holdfast.search import keyword
 from holdfast.search.ranking import ANSWER_DEPTH, FUSION_DEPTH, Depth, fuse_rankings
 from holdfast.search.semantic import semantic_hits
 from holdfast.search.vector_index import (
     CELLS,
     FILED_CALLS,
     approximate_hits,
+    crowded_cells,
     file_calls,
     file_into,
+    is_outgrown,
     recount,
+    redivide,
+    total_calls,
 )
+from holdfast.sources.buckets import fitting_count
 from holdfast.sources.schemas import ddl
-from holdfast.sources.scratch import broadcast_if_small
+from holdfast.sources.scratch import materialize
 from holdfast.sources.warehouse import Warehouse
 
+# Sorted by term, the files can be skipped through by a search and by the next refresh.
+_BY_TERM = ("term",)
+# The cells are listed in the table of the calls, under this number, so both change in one commit.
+_DIRECTORY = -1
+_BYTES_PER_CALL = 150
+
 
 def term_index(warehouse: Warehouse) -> DataFrame:
     """The full-text index as it stands; empty before the first refresh."""
-    return warehouse.read(layout.TERM_INDEX, ddl(INDEX_COLUMNS))
+    return warehouse.read(layout.TERM_INDEX, ddl(keyword.INDEX_COLUMNS))
+
+
+def term_profiles(warehouse: Warehouse) -> DataFrame:
+    """The index's stored profiles. If a job stopped before it had saved them, they are recounted."""
+    if warehouse.last_batch(layout.TERM_PROFILES) == _index_version(warehouse):
+        return warehouse.read(layout.TERM_PROFILES)
+    return keyword.term_profiles(term_index(warehouse))
 
 
 def refresh_term_index(interactions: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Index the summaries that the index lacks, and return the whole index."""
     if warehouse.exists(layout.TERM_INDEX):
         document = ("interaction_id", "party_id")
-        indexed = term_index(warehouse).where(DOCUMENT_ROW).select(*document)
+        indexed = term_index(warehouse).where(keyword.DOCUMENT_ROW)
         ids = interactions.where("summary IS NOT NULL").select(*document).distinct()
-        interactions = rows_with(interactions, broadcast_if_small(rows_without(ids, indexed)))
-    warehouse.append(layout.TERM_INDEX, _postings(interactions))
+        interactions = rows_with(interactions, missing_from(ids, indexed, *document))
+    profiles = term_profiles(warehouse)
+    added = warehouse.append(layout.TERM_INDEX, _postings(interactions), order=_BY_TERM)
+    _save_profiles(keyword.updated_profiles(profiles, added), warehouse)
     return term_index(warehouse)
 
 
 def rebuild_term_index(interactions: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the whole index, as a reload of all interactions calls for, and return it."""
-    return warehouse.publish(layout.TERM_INDEX, _postings(interactions))
+    index = warehouse.publish(layout.TERM_INDEX, _postings(interactions), order=_BY_TERM)
+    _save_profiles(keyword.term_profiles(index), warehouse)
+    return index
 
 
-def reindex_parties(parties: DataFrame, interactions: DataFrame, warehouse: Warehouse) -> DataFrame:
+def reindex_parties(parties: KeySet, interactions: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Make some interactions all that the index holds of their parties; return the whole index.
 
-    Changed and deleted documents go, and nobody else's are touched.
+    Changed and deleted documents go, and nobody else's are indexed again.
     """
-    warehouse.replace(layout.TERM_INDEX, parties, _postings(interactions))
+    removed = warehouse.lookup(layout.TERM_INDEX, parties, ddl(keyword.INDEX_COLUMNS))
+    profiles, added = term_profiles(warehouse), materialize(_postings(interactions))
+    warehouse.replace(layout.TERM_INDEX, parties, added, order=_BY_TERM)
+    _save_profiles(keyword.updated_profiles(profiles, added, removed), warehouse)
     return term_index(warehouse)
 
 
 def build_vector_index(call_vectors: DataFrame, warehouse: Warehouse) -> None:
-    """Replace the vector index. Its calls and its cells are committed together."""
+    """Replace the vector index."""
+    calls, cells = file_calls(call_vectors)
+    buckets = fitting_count(total_calls(cells := materialize(cells)) * _BYTES_PER_CALL)
+    warehouse.publish(layout.VECTOR_INDEX, _as_one_table(calls, cells), buckets=buckets, key="cell")
 
-    def write(path: str) -> None:
-        calls, cells = file_calls(call_vectors)
-        build = Warehouse(warehouse.spark, path)
-        build.publish("calls", calls)
-        build.publish("cells", cells)
 
-    warehouse.publish_files(layout.VECTOR_INDEX, write)
-
-
-def refile_parties(parties: DataFrame, call_vectors: DataFrame, warehouse: Warehouse) -> None:
+def refile_parties(parties: KeySet, call_vectors: DataFrame, warehouse: Warehouse) -> None:
     """Make some calls all that the vector index holds of their parties.
 
-    Only those calls are written, into the cells of the last build, and the cells are counted anew.
+    Only the cells that they leave or enter are written. A region in which that overfills a cell is
+    divided anew, and an index that has outgrown its regions is built anew.
     """
-    build = _latest_build(warehouse)
-    cells = build.read("cells", CELLS)
-    if cells.isEmpty():
-        build_vector_index(call_vectors, warehouse)
+    filed, cells = vector_index(warehouse)
+    cells, call_vectors = materialize(cells), materialize(call_vectors)
+    if is_outgrown(cells, call_vectors.count()):
+        build_vector_index(replace_rows(filed.drop("cell"), parties, call_vectors), warehouse)
         return
-    build.replace("calls", parties, file_into(call_vectors, cells))
-    build.publish("cells", recount(cells, build.read("calls", FILED_CALLS)))
+    added = materialize(file_into(call_vectors, cells))
+    removed = materialize(parties.pick(filed).select("cell"))
+    cells = materialize(recount(cells, added, removed))
+    crowded = materialize(crowded_cells(cells))
+    touched = KeySet(stack([added, removed, crowded]), "cell")
+    calls = warehouse.lookup(layout.VECTOR_INDEX, touched, FILED_CALLS)
+    calls = replace_rows(calls, parties, added)
+    if not crowded.isEmpty():
+        calls, cells = redivide(materialize(calls), cells, crowded)
+    rows = materialize(_as_one_table(calls, cells))
+    warehouse.replace(layout.VECTOR_INDEX, KeySet(stack([touched.rows, rows]), "cell"), rows)
 
 
 def vector_index(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
     """The filed calls and the cells of the published vector index."""
-    build = _latest_build(warehouse)
-    return build.read("calls", FILED_CALLS), build.read("cells", CELLS)
+    warehouse.require(layout.VECTOR_INDEX)
+    rows = warehouse.read(layout.VECTOR_INDEX, f"{FILED_CALLS}, entry struct<{CELLS}>")
+    directory = rows.where(f"cell = {_DIRECTORY}").select("entry.*")
+    return rows.where(f"cell > {_DIRECTORY}").drop("entry"), directory
 
 
 def search_keywords(
@@ -89,7 +122,7 @@ def search_keywords(
 ) -> DataFrame:
     """Each question's best matches in the full-text index."""
     warehouse.require(layout.TERM_INDEX)
-    return keyword_hits(term_index(warehouse), questions, depth)
+    return keyword.pruned_hits(term_index(warehouse), term_profiles(warehouse), questions, depth)
 
 
 def search_meaning(
@@ -113,14 +146,17 @@ def search_both(questions: DataFrame, warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _latest_build(warehouse: Warehouse) -> Warehouse:
-    """Each build of the vector index keeps its own tables, as cell numbers hold only within it."""
-    (path,) = warehouse.paths(layout.VECTOR_INDEX)
-    build = Warehouse(warehouse.spark, path)
-    build.require("cells")
-    return build
+def _postings(interactions: DataFrame) -> DataFrame:
+    return keyword.index_rows(keyword.documents(interactions))
 
 
-def _postings(interactions: DataFrame) -> DataFrame:
-    # Sorted by term, the files can be skipped through by a search and by the next refresh.
-    return index_rows(documents(interactions)).sortWithinPartitions("term")
+def _save_profiles(profiles: DataFrame, warehouse: Warehouse) -> None:
+    warehouse.publish(layout.TERM_PROFILES, profiles, _index_version(warehouse), order=_BY_TERM)
+
+
+def _index_version(warehouse: Warehouse) -> str:
+    return f"of-{warehouse.version(layout.TERM_INDEX)}"
+
+
+def _as_one_table(calls: DataFrame, cells: DataFrame) -> DataFrame:
+    return stack([calls, cells.selectExpr(f"{_DIRECTORY}L AS cell", "struct(*) AS entry")])

@@ -6,6 +6,7 @@ KEY_VALIDATION = "raw/key_validation"
 MODEL_REPLIES = "enriched/model_replies"
 WORD_LIST_REPLIES = "enriched/word_list_replies"
 ENRICHED_CALLS = "enriched/calls"
+WAITING_CALLS = "enriched/waiting_calls"
 CALL_VECTORS = "enriched/call_vectors"
 
 CUSTOMER_360 = "serving/customer_360"
@@ -16,9 +17,16 @@ SUPPRESSIONS = "serving/suppressions"
 BLOCKING_CONTACTS = "serving/blocking_contacts"
 BLOCKED_PARTIES = "serving/blocked_parties"
 RECOMMENDATIONS = "serving/recommendations"
+ALLOWED_ACTIONS = "serving/allowed_actions"
 WORKLIST = "serving/retention_worklist"
 CALL_SENTIMENT = "serving/call_sentiment"
-ACTIVITY = "serving/party_activity"
+
+ACTIVITY = "lookup/party_activity"
+STANDING = "lookup/party_standing"
+KNOWN_CALLS = "lookup/calls"
+FIRST_REPLIES = "lookup/first_replies"
+WORKLIST_PLACES = "lookup/worklist_places"
+WORKLIST_CELLS = "lookup/worklist_cells"
 
 ACTION_LOG = "app/action_log"
 REQUEST_DECISIONS = "app/request_decisions"
@@ -28,6 +36,7 @@ GUARDRAIL_REPORT = "app/guardrail_report"
 RUN_REPORTS = "app/run_reports"
 
 TERM_INDEX = "search/terms"
+TERM_PROFILES = "search/term_profiles"
 VECTOR_INDEX = "search/vectors"
 
 THEME_CENTRES = "models/theme_centres"

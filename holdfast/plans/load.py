@@ -14,6 +14,7 @@ from holdfast.plans.parallel import publish_together, run_together
 from holdfast.plans.reports import add_up, measure
 from holdfast.sources.csv_export import read_csv, write_csv
 from holdfast.sources.schemas import COLUMNS, RAW_TABLES
+from holdfast.sources.staged_files import read_staged_files
 from holdfast.sources.staging import checked_lines, rejected_lines, typed_rows
 from holdfast.sources.tables import Tables
 from holdfast.sources.warehouse import Warehouse
@@ -47,11 +48,35 @@ def load_raw(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     return add_up(counts).withColumnRenamed("table_name", "target_table")
 
 
-def export_raw(tables: Tables, warehouse: Warehouse) -> DataFrame:
-    """Publish each raw table as a folder of CSV files, and report on the files as read back."""
+def publish_export(
+    tables: Tables, warehouse: Warehouse, compression: str = "none"
+) -> dict[str, str]:
+    """Publish each raw table as a folder of CSV files, and return the folders."""
 
-    def export(table: str, rows: DataFrame) -> DataFrame:
-        path = warehouse.publish_files(layout.export(table), partial(write_csv, rows, table))
+    def export(table: str, rows: DataFrame) -> str:
+        write = partial(write_csv, rows, table, compression=compression)
+        return warehouse.publish_files(layout.export(table), write)
+
+    return run_together(warehouse.spark, {t: partial(export, t, tables[t]) for t in RAW_TABLES})
+
+
+def restore_raw(folder: str, warehouse: Warehouse) -> tuple[Tables, DataFrame]:
+    """Replace the raw tables and the quarantine from an export, and return both as written.
+
+    ``folder`` is a warehouse, whose latest export is taken, or any staging folder of plain or
+    compressed files. Records may span lines, and a rejected one is quarantined whole.
+    """
+    source, exports = Warehouse(warehouse.spark, folder), list(map(layout.export, RAW_TABLES))
+    parts = [source.paths(e)[0] for e in exports] if any(map(source.exists, exports)) else []
+    records = read_staged_files(warehouse.spark, folder, multiline=True, parts=parts)
+    written = publish_together(warehouse, split_lines(records))
+    return {table: written[layout.raw(table)] for table in RAW_TABLES}, written[layout.QUARANTINE]
+
+
+def export_raw(tables: Tables, warehouse: Warehouse, compression: str = "none") -> DataFrame:
+    """``publish_export``, and report on the files as read back."""
+
+    def report(table: str, path: str) -> DataFrame:
         texts = [name for name, data_type in COLUMNS[table].items() if data_type == "string"]
         empty = " + ".join(f"int({name} IS NULL)" for name in COLUMNS[table])
         characters = " + ".join(f"coalesce(length({name}), 0)" for name in texts)
@@ -63,5 +88,6 @@ def export_raw(tables: Tables, warehouse: Warehouse) -> DataFrame:
         }
         return measure(table, read_csv(warehouse.spark, table, path), measures)
 
-    jobs = {table: partial(export, table, tables[table]) for table in RAW_TABLES}
+    folders = publish_export(tables, warehouse, compression)
+    jobs = {table: partial(report, table, path) for table, path in folders.items()}
     return stack(run_together(warehouse.spark, jobs).values())

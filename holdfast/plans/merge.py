@@ -7,18 +7,19 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from holdfast.learning.embeddings import Embedder
+from holdfast.operators.keys import KeySet
 from holdfast.operators.merge import Extract
-from holdfast.operators.rows import key_set, rows_with
 from holdfast.plans import layout
 from holdfast.plans.book import Book
-from holdfast.plans.embed import searchable_calls
+from holdfast.plans.embed import searchable_calls, sync_vectors
 from holdfast.plans.enrich import reenrich_parties
 from holdfast.plans.index import refile_parties, reindex_parties
 from holdfast.plans.parallel import run_together
 from holdfast.plans.reports import add_up, measure
-from holdfast.plans.serve import published, refresh_parties, rerank_worklist, with_housemates
+from holdfast.plans.serve import published, refresh_parties, with_housemates
 from holdfast.sources.schemas import RAW_TABLES, schema_of
-from holdfast.sources.scratch import broadcast_if_small
+from holdfast.sources.scratch import materialize
 from holdfast.sources.staging import latest_rows
 from holdfast.sources.tables import Tables
 from holdfast.sources.warehouse import Warehouse
@@ -32,7 +33,7 @@ def staged_extract(lines: DataFrame) -> Extract:
 def merge_extract(current: Tables, extract: Extract, warehouse: Warehouse) -> Tables:
     """Merge into the warehouse's raw tables, and return ``current`` with those in place of its own.
 
-    Where the warehouse has the table already, only the extract's rows are written.
+    Of a table that the warehouse has in buckets, only those of the extract's keys are written.
     """
 
     def merge(table: str) -> DataFrame:
@@ -51,7 +52,7 @@ def merge_report(before: Tables, after: Tables, extract: Extract) -> DataFrame:
     counts = []
     for table in RAW_TABLES:
         keys = extract.replaced_keys(table)
-        replaced = keys.selectExpr("*", "TRUE AS replaced")
+        replaced = keys.rows.selectExpr("*", "TRUE AS replaced")
         sizes = before[table].groupBy(*keys.columns).count().join(replaced, keys.columns, "left")
         old_rows = {"rows_before": "sum(count)", "rows_removed": "sum(IF(replaced, count, 0))"}
         counts.append(measure(table, sizes, old_rows))
@@ -65,34 +66,40 @@ def merge_report(before: Tables, after: Tables, extract: Extract) -> DataFrame:
     )
 
 
-def refresh_after_merge(merged: Book, extract: Extract, warehouse: Warehouse) -> DataFrame:
+def refresh_after_merge(
+    merged: Book, extract: Extract, warehouse: Warehouse, embedder: Embedder | None = None
+) -> KeySet:
     """Bring all that is published on top of the raw tables in line with a merge.
 
-    That is the enrichment store, both search indexes, and the curated and serving tables. Only the
+    That is the enrichment store, the curated and serving tables, and ``refresh_search``. Only the
     rows of the affected parties are replaced, and of their old and new housemates, whose offers
-    depend on what the household holds. Returns the ids of the affected parties.
+    depend on what the household holds. Returns the affected parties.
     """
-    replaced = extract.replaced_keys("interactions")
-    if warehouse.exists(layout.TERM_INDEX):
-        reindex_parties(replaced, extract.new_rows("interactions"), warehouse)
-    if warehouse.exists(layout.VECTOR_INDEX):
-        refile_parties(replaced, _searchable_calls_of(extract, merged, warehouse), warehouse)
+    replies, as_of = merged.tables["model_replies"], merged.as_of
     if warehouse.exists(layout.ENRICHED_CALLS):
-        replies = merged.tables["model_replies"]
-        store = reenrich_parties(replaced, merged.interactions, replies, warehouse, merged.as_of)
+        store = reenrich_parties(extract.parties, merged.interactions, replies, warehouse, as_of)
         merged = merged.using(enriched_calls=store)
 
-    parties = affected = broadcast_if_small(extract.affected_parties(merged.tables["parties"]))
+    parties = affected = extract.affected_parties(merged.tables["parties"])
     if names := published(warehouse):
         if {"customer_360", "recommendations"} <= set(names):
             parties = with_housemates(affected, merged, warehouse)
         refresh_parties(merged.restricted_to(parties), parties, warehouse, names)
-        rerank_worklist(warehouse)
+    refresh_search(merged, extract, warehouse, embedder)
     return affected
 
 
-def _searchable_calls_of(extract: Extract, book: Book, warehouse: Warehouse) -> DataFrame:
-    interactions = extract.new_rows("interactions")
-    replies = rows_with(book.tables["model_replies"], key_set(interactions, "interaction_id"))
-    calls = Book({"interactions": interactions, "model_replies": replies}, book.as_of)
-    return searchable_calls(calls, warehouse)
+def refresh_search(
+    book: Book, extract: Extract, warehouse: Warehouse, embedder: Embedder | None = None
+) -> None:
+    """Let the full-text index, the stored vectors and the vector index follow an extract."""
+    parties, interactions = extract.parties, extract.new_rows("interactions")
+    if warehouse.exists(layout.TERM_INDEX):
+        reindex_parties(parties, interactions, warehouse)
+    if warehouse.exists(layout.CALL_VECTORS):
+        sync_vectors(parties, interactions, warehouse, embedder)
+    if warehouse.exists(layout.VECTOR_INDEX):
+        interactions = materialize(interactions)
+        replies = KeySet(interactions, "interaction_id").pick(book.tables["model_replies"])
+        part = Book({"interactions": interactions, "model_replies": replies}, book.as_of)
+        refile_parties(parties, searchable_calls(part, warehouse, parties), warehouse)

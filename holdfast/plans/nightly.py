@@ -12,9 +12,11 @@ from holdfast.operators.guardrails import guardrail_report
 from holdfast.plans import layout
 from holdfast.plans.book import Book
 from holdfast.plans.enrich import EnrichmentRun, enrichment_store, refresh_enrichment
+from holdfast.plans.follow import fingerprint, follow_activity, is_own
 from holdfast.plans.parallel import run_together
-from holdfast.plans.serve import publish_layer
+from holdfast.plans.serve import TIMELESS, publish_layer
 from holdfast.sources.filesystem import Folder
+from holdfast.sources.schemas import RAW_TABLES
 from holdfast.sources.scratch import materialize
 from holdfast.sources.warehouse import Warehouse
 
@@ -54,18 +56,28 @@ def run_nightly(book: Book, warehouse: Warehouse) -> NightlyReport:
     """Run the job and file its report. A failed guardrail is reported, not raised.
 
     Scores move as activity ages out of its windows, so the job is worth running even on a day
-    without new data. Every serving table that has been published before moves to the new time with
-    them. The job can be restarted at any point.
+    without new data. Every curated and serving table that has been published before moves to the
+    new time with them. The job can be restarted at any point.
+
+    Where the interactions are the warehouse's own, enrichment and scoring read only those appended
+    since the last night. If no input has changed at all, the tables that time does not move are
+    left as they are, and no interaction is read.
     """
     started_at = datetime.now(timezone.utc)
-    replies = book.tables["model_replies"]
+    calls, replies = book.tables["interactions"], book.tables["model_replies"]
+    is_quiet = warehouse.last_batch(layout.RUN_REPORTS) == _input_versions(book, warehouse)
+    stored_calls = warehouse.version(layout.ENRICHED_CALLS)
     inputs = {
-        "added": partial(refresh_enrichment, book.interactions, replies, warehouse, book.as_of),
+        "added": partial(refresh_enrichment, calls, replies, warehouse, book.as_of),
         "renewals": partial(materialize, book.renewals),
+        "book": partial(with_stored_activity, book, warehouse),
     }
-    added, renewals = run_together(warehouse.spark, inputs).values()
+    added, renewals, book = run_together(warehouse.spark, inputs).values()
+    if is_quiet:
+        read = warehouse.appended_since(layout.ENRICHED_CALLS, stored_calls, added.schema)
+        is_quiet = read is not None and read.isEmpty()
     book = book.using(enriched_calls=enrichment_store(warehouse), renewals=renewals)
-    book = publish_layer(book, warehouse, names=())
+    book = publish_layer(book, warehouse, names=(), unchanged=TIMELESS if is_quiet else ())
 
     by_status = book.recommendations.selectExpr(
         f"count_if({RECOMMENDED}) AS recommended_rows", f"count_if({SUPPRESSED}) AS suppressed_rows"
@@ -91,5 +103,22 @@ def run_nightly(book: Book, warehouse: Warehouse) -> NightlyReport:
     warehouse.publish_files(
         layout.RUN_REPORTS,
         lambda path: Folder(warehouse.spark, path).create(REPORT_FILE, report.to_json()),
+        note=_input_versions(book, warehouse) or "delivered",
     )
     return report
+
+
+def with_stored_activity(book: Book, warehouse: Warehouse) -> Book:
+    """The book scoring from the condensed activity, if its interactions are the warehouse's own."""
+    if not is_own(book.tables["interactions"], "interactions", warehouse) or not book.can_condense:
+        return book
+    follow_activity(book, warehouse)
+    return book.using(activity=warehouse.read(layout.ACTIVITY))
+
+
+def _input_versions(book: Book, warehouse: Warehouse) -> str:
+    """Stands for the raw tables and the enriched calls; empty if some change could go unseen."""
+    if not all(is_own(book.tables[table], table, warehouse) for table in RAW_TABLES):
+        return ""
+    places = (*map(layout.raw, RAW_TABLES), layout.ENRICHED_CALLS)
+    return fingerprint([warehouse.version(place) for place in places])

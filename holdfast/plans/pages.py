@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from holdfast.operators.keys import SLOTS, KeySet
 from holdfast.operators.pages import page_items
-from holdfast.operators.rows import key_set, picker
 from holdfast.plans import layout
 from holdfast.plans.book import Book
-from holdfast.plans.parallel import run_together
-from holdfast.plans.serve import publish_serving, publish_worklist
+from holdfast.plans.serve import publish_layer
+from holdfast.plans.worklist import read_worklist
 from holdfast.sources.tables import small_table
-from holdfast.sources.warehouse import PARTY_SLOTS, Warehouse, party_slots
+from holdfast.sources.warehouse import Warehouse
 
 PARTIES_PER_BUCKET = 100_000
 
@@ -31,14 +31,25 @@ def publish_pages(book: Book, warehouse: Warehouse) -> None:
     The tables keep that layout through nightly runs, merges and compaction.
     """
     needed = book.tables["parties"].count() // PARTIES_PER_BUCKET
-    buckets = min(max(1 << needed.bit_length(), _FEWEST_BUCKETS), PARTY_SLOTS)
-    tables = ("customer_360", "timeline", "call_sentiment")
-    scored = publish_serving(book, warehouse, *tables, buckets=buckets)
-    rankings = {
-        "actions": lambda: publish_serving(scored, warehouse, "recommendations", buckets=buckets),
-        "worklist": lambda: publish_worklist(warehouse, buckets),
-    }
-    run_together(warehouse.spark, rankings)
+    buckets = min(max(1 << needed.bit_length(), _FEWEST_BUCKETS), SLOTS)
+    publish_layer(book, warehouse, ("timeline", "call_sentiment", "worklist"), buckets=buckets)
+
+
+def has_pages(warehouse: Warehouse) -> bool:
+    """Whether all the tables behind a page have been published."""
+    return all(map(warehouse.exists, _PAGE_TABLES.values()))
+
+
+def read_published(warehouse: Warehouse, table: str, parties: KeySet | None = None) -> DataFrame:
+    """A table as its readers know it, the worklist with its ranks, or some parties' rows of it."""
+    if table == layout.WORKLIST:
+        return read_worklist(warehouse, parties)
+    return warehouse.lookup(table, parties) if parties else warehouse.read(table)
+
+
+def page_tables(warehouse: Warehouse, parties: KeySet | None = None) -> dict[str, DataFrame]:
+    """The published tables behind the pages of everyone, or of some parties."""
+    return {name: read_published(warehouse, at, parties) for name, at in _PAGE_TABLES.items()}
 
 
 def customer_pages(warehouse: Warehouse, parties: str | DataFrame) -> DataFrame:
@@ -48,7 +59,5 @@ def customer_pages(warehouse: Warehouse, parties: str | DataFrame) -> DataFrame:
     """
     if isinstance(parties, str):
         parties = small_table(warehouse.spark, [{"party_id": parties}], {"party_id": "string"})
-    parties = key_set(parties, "party_id")
-    slots, pick = party_slots(parties), picker(parties)
-    own = {name: pick(warehouse.read(table, slots=slots)) for name, table in _PAGE_TABLES.items()}
-    return page_items(parties, **own)
+    wanted = KeySet(parties, "party_id")
+    return page_items(wanted.rows, **page_tables(warehouse, wanted))

@@ -11,7 +11,7 @@ from holdfast.operators.validation import validate_keys
 from holdfast.plans import layout
 from holdfast.plans.act import adopt_action_log
 from holdfast.plans.book import Book, HouseRules
-from holdfast.plans.curate import publish_curated
+from holdfast.plans.curate import CURATED_TABLES, publish_curated
 from holdfast.plans.embed import searchable_calls
 from holdfast.plans.enrich import replace_enrichment
 from holdfast.plans.index import build_vector_index, rebuild_term_index
@@ -54,4 +54,5 @@ def rebuild_warehouse(
         rebuild_term_index(raw["interactions"], warehouse)
     if warehouse.exists(layout.VECTOR_INDEX):
         build_vector_index(searchable_calls(book, warehouse), warehouse)
-    return publish_layer(built["book"].using(enriched_calls=built["calls"]), warehouse)
+    book = built["book"].using(enriched_calls=built["calls"])
+    return publish_layer(book, warehouse, unchanged=CURATED_TABLES)

@@ -1,43 +1,53 @@
 """Publishing the tables that agents and reports read.
 
 A full refresh returns the book as built on what it wrote, so that the next layer reads the
-published table instead of computing it again. A partial one takes a ``key_set`` of parties, and
-reads, computes and writes only their rows.
+published table instead of computing it again. A partial one computes only the rows of some parties,
+and writes only their buckets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from holdfast.operators.catalog import action_catalog
 from holdfast.operators.guardrails import guardrail_report
-from holdfast.operators.households import bundle_gaps_of, retention_worklist
-from holdfast.operators.rows import key_set, picker, replace_rows, rows_with, stack
+from holdfast.operators.households import bundle_gaps_of
+from holdfast.operators.keys import KeySet
+from holdfast.operators.rows import replace_rows, stack
 from holdfast.plans import layout
 from holdfast.plans.book import Book
 from holdfast.plans.curate import CURATED_TABLES
-from holdfast.plans.parallel import publish_together, run_together
+from holdfast.plans.parallel import run_together
+from holdfast.plans.worklist import publish_worklist, update_worklist
 from holdfast.sources.scratch import materialize
 from holdfast.sources.warehouse import Warehouse
 
-# Where a book's tables are published. The recommendations are built on the serving tables.
+# Where a book's tables are published. Each group is built on the one before.
 SERVING_TABLES = {
     "customer_360": layout.CUSTOMER_360,
     "timeline": layout.TIMELINE,
     "bundle_gaps": layout.BUNDLE_GAPS,
     "suppressions": layout.SUPPRESSIONS,
 }
+_RANKED_TABLES = {
+    "recommendations": layout.RECOMMENDATIONS,
+    "allowed_actions": layout.ALLOWED_ACTIONS,
+    "worklist": layout.WORKLIST,
+}
 PLACES = {
     **CURATED_TABLES,
     **SERVING_TABLES,
-    "activity": layout.ACTIVITY,
     "call_sentiment": layout.CALL_SENTIMENT,
-    "recommendations": layout.RECOMMENDATIONS,
+    **_RANKED_TABLES,
 }
 
+# The tables that the action log bears on, and those that do not change with time alone.
+ACTION_TABLES = ("suppressions", "recommendations", "allowed_actions")
+TIMELESS = ("web_sessions", "quotes", "interactions", "timeline", "bundle_gaps", "call_sentiment")
+
 
 def published(warehouse: Warehouse, names: Iterable[str] = PLACES) -> list[str]:
     """Those of a book's tables that the warehouse has."""
@@ -47,49 +57,48 @@ def published(warehouse: Warehouse, names: Iterable[str] = PLACES) -> list[str]:
 def publish_serving(
     book: Book, warehouse: Warehouse, *names: str, buckets: int | None = None
 ) -> Book:
-    """Replace the named tables with fresh snapshots. See ``Warehouse.publish`` for ``buckets``."""
-
-    def publish(name: str) -> DataFrame:
-        return warehouse.publish(PLACES[name], getattr(book, name), buckets=buckets)
-
-    return book.using(**run_together(warehouse.spark, {n: partial(publish, n) for n in names}))
-
-
-def publish_recommendations(book: Book, warehouse: Warehouse) -> Book:
-    """Replace the ranked recommendations and the catalog that they were valued by."""
-    tables = {
-        layout.RECOMMENDATIONS: book.recommendations,
-        layout.ACTION_CATALOG: action_catalog(warehouse.spark, book.rules.catalog),
-    }
-    return book.using(recommendations=publish_together(warehouse, tables)[layout.RECOMMENDATIONS])
+    """Replace the named tables with fresh snapshots. Recommendations come with their catalog.
 
+    With ``buckets``, the tables of parties are laid out as in ``Warehouse.publish``.
+    """
 
-def publish_layer(book: Book, warehouse: Warehouse, names: Iterable[str] = SERVING_TABLES) -> Book:
+    def publish(name: str) -> DataFrame:
+        rows = getattr(book, name)
+        count = buckets if "party_id" in rows.columns else None
+        if name == "worklist":
+            publish_worklist(rows, warehouse, count)
+            return warehouse.read(layout.WORKLIST)
+        return warehouse.publish(PLACES[name], rows, buckets=count)
+
+    jobs = {name: partial(publish, name) for name in names}
+    if "recommendations" in names:
+        catalog = action_catalog(warehouse.spark, book.rules.catalog)
+        jobs["catalog"] = partial(warehouse.publish, layout.ACTION_CATALOG, catalog)
+    written = run_together(warehouse.spark, jobs)
+    return book.using(**{name: written[name] for name in names})
+
+
+def publish_layer(
+    book: Book,
+    warehouse: Warehouse,
+    names: Iterable[str] = SERVING_TABLES,
+    unchanged: Collection[str] = (),
+    buckets: int | None = None,
+) -> Book:
     """Publish some tables as of the book's time, and with them the customers, the recommendations
-    and whatever else of the serving layer has been published before."""
-    others = published(warehouse, [*SERVING_TABLES, "activity", "call_sentiment"])
-    names = dict.fromkeys(["customer_360", *names, *others])
-    jobs = {"served": partial(publish_serving, book, warehouse, *names)}
+    and all that has been published of a book before, unless it is known to be ``unchanged``."""
+    earlier = published(warehouse, (name for name in PLACES if name not in unchanged))
+    names = {"customer_360", "recommendations", *names, *earlier}
+    curated, ranked = names & CURATED_TABLES.keys(), names & _RANKED_TABLES.keys()
+    publish = partial(publish_serving, buckets=buckets)
+
+    book = publish_serving(book, warehouse, *curated)
+    jobs = {"served": partial(publish, book, warehouse, *(names - curated - ranked))}
     if "suppressions" not in names:
         jobs["blocks"] = lambda: book.blocks
     stored = run_together(warehouse.spark, jobs)
     served = stored.pop("served")
-    ranked = publish_recommendations(served.using(**stored), warehouse)
-    rerank_worklist(warehouse)
-    return served.using(recommendations=ranked.recommendations)
-
-
-def publish_worklist(warehouse: Warehouse, buckets: int | None = None) -> DataFrame:
-    """Rank the published customers into the retention worklist."""
-    customers = warehouse.read(layout.CUSTOMER_360)
-    worklist = retention_worklist(customers, bundle_gaps_of(customers))
-    return warehouse.publish(layout.WORKLIST, worklist, buckets=buckets)
-
-
-def rerank_worklist(warehouse: Warehouse) -> None:
-    """Publish the worklist anew if there is one. One changed score can move every rank."""
-    if warehouse.exists(layout.WORKLIST):
-        publish_worklist(warehouse)
+    return served.using(**publish(served.using(**stored), warehouse, *ranked).named(*ranked))
 
 
 def publish_guardrails(book: Book, warehouse: Warehouse) -> DataFrame:
@@ -98,42 +107,51 @@ def publish_guardrails(book: Book, warehouse: Warehouse) -> DataFrame:
     return warehouse.publish(layout.GUARDRAIL_REPORT, report)
 
 
-def refresh_parties(
-    part: Book, parties: DataFrame, warehouse: Warehouse, names: Iterable[str] = PLACES
+def replace_parties(
+    part: Book, parties: KeySet, warehouse: Warehouse, names: Iterable[str]
 ) -> None:
-    """Replace some parties' rows in the customer table, and in those named that are published.
-
-    ``part`` is the book ``restricted_to`` the parties. The bundle gaps are replaced for the
-    households that they have left or live in. The customer table is written last, as it alone
-    tells a rerun after a stop where they used to live.
-    """
-    names, keys = published(warehouse, names), dict.fromkeys(PLACES, parties)
-    has_customers = warehouse.exists(layout.CUSTOMER_360)
-    if has_customers and {"bundle_gaps", "recommendations"} & set(names):
-        part = part.with_shared_inputs_stored()
-        fresh = materialize(part.customer_360)
-        before = warehouse.read(layout.CUSTOMER_360, fresh.schema)
-        keys["bundle_gaps"] = _households_of(parties, before, fresh)
-        members = replace_rows(picker(keys["bundle_gaps"])(before), parties, fresh)
-        part = part.using(customer_360=fresh, bundle_gaps=bundle_gaps_of(members))
-    elif "bundle_gaps" in names:
-        warehouse.require(layout.CUSTOMER_360)
+    """Put the rows of ``part``, the book of some parties, into those named that are published."""
+    names = published(warehouse, names)
+    if _RANKED_TABLES.keys() & names:
+        part = part.with_stored("customer_360", "suppressions")
 
     def replace(name: str) -> None:
-        warehouse.replace(PLACES[name], keys[name], getattr(part, name))
+        if name == "worklist":
+            update_worklist(parties, part.worklist, warehouse)
+        else:
+            warehouse.replace(PLACES[name], parties, getattr(part, name))
 
-    run_together(warehouse.spark, {n: partial(replace, n) for n in names if n != "customer_360"})
-    if has_customers:
-        replace("customer_360")
+    run_together(warehouse.spark, {name: partial(replace, name) for name in names})
 
 
-def with_housemates(parties: DataFrame, book: Book, warehouse: Warehouse) -> DataFrame:
-    """The parties, and all who live where they do in the book or did when last published."""
-    everyone = book.tables["parties"]
-    homes = _households_of(parties, warehouse.read(layout.CUSTOMER_360), everyone)
-    return key_set(stack([rows_with(everyone, homes), parties]), "party_id")
-
+def refresh_parties(
+    part: Book, parties: KeySet, warehouse: Warehouse, names: Iterable[str] = PLACES
+) -> None:
+    """``replace_parties`` for the book ``restricted_to`` some parties, whose homes may be others.
 
-def _households_of(parties: DataFrame, *tables: DataFrame) -> DataFrame:
-    residents = stack(table.select("party_id", "household_id") for table in tables)
-    return key_set(picker(parties)(residents), "household_id")
+    The bundle gaps are replaced for the households that they have left or live in. The customer
+    table and the worklist are always refreshed. The customer table is written last, as it alone
+    tells a rerun after a stop where the parties used to live.
+    """
+    names = set(published(warehouse, [*names, "worklist"])) - {"customer_360"}
+    has_customers = warehouse.exists(layout.CUSTOMER_360)
+    jobs = {}
+    if "bundle_gaps" in names or (has_customers and _RANKED_TABLES.keys() & names):
+        part = part.with_shared_inputs_stored().with_stored("customer_360")
+        before, fresh = warehouse.read(layout.CUSTOMER_360), part.customer_360
+        homes = KeySet(stack([warehouse.lookup(layout.CUSTOMER_360, parties), fresh]), "household_id")
+        gaps = materialize(bundle_gaps_of(replace_rows(homes.pick(before), parties, fresh)))
+        part = part.using(bundle_gaps=gaps)
+        if "bundle_gaps" in names:
+            jobs["homes"] = partial(warehouse.replace, layout.BUNDLE_GAPS, homes, gaps)
+    jobs["parties"] = partial(replace_parties, part, parties, warehouse, names - {"bundle_gaps"})
+    run_together(warehouse.spark, jobs)
+    replace_parties(part, parties, warehouse, ["customer_360"])
+
+
+def with_housemates(parties: KeySet, book: Book, warehouse: Warehouse) -> KeySet:
+    """The parties, and all who live where they do in the book or did when last published."""
+    everyone = book.tables["parties"].select("party_id", "household_id")
+    residents = [warehouse.lookup(layout.CUSTOMER_360, parties), parties.pick(everyone)]
+    homes = KeySet(stack(residents), "household_id")
+    return KeySet(stack([homes.pick(everyone), parties.rows]), "party_id")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from holdfast.plans import layout
+from holdfast.plans.pages import read_published
 from holdfast.sources.warehouse import Warehouse
 
 _LAYERS = ("raw", "curated", "enriched", "serving", "app")
@@ -14,6 +15,6 @@ def register_views(warehouse: Warehouse) -> list[str]:
     for layer in _LAYERS:
         for name in warehouse.tables(layer):
             if f"{layer}/{name}" != layout.RUN_REPORTS:
-                warehouse.read(f"{layer}/{name}").createOrReplaceTempView(name)
+                read_published(warehouse, f"{layer}/{name}").createOrReplaceTempView(name)
                 views.append(name)
     return views

@@ -8,7 +8,7 @@ from holdfast.operators import action_history, recommendations, suppression
 from holdfast.operators.execution import status_changes
 from holdfast.plans.act import adopt_action_log, execute_requests, queue_alerts
 from holdfast.plans.book import Book
-from holdfast.plans.serve import publish_recommendations, publish_serving
+from holdfast.plans.serve import publish_serving
 from holdfast.queries.inputs import new_warehouse, open_book
 from holdfast.sources.scratch import materialize
 from holdfast.sources.warehouse import Warehouse
@@ -76,7 +76,8 @@ def action_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_best_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return each customer's actions, recommended or suppressed, in rank order."""
-    return publish_recommendations(open_book(spark, data_dir), new_warehouse(spark)).recommendations
+    book = open_book(spark, data_dir)
+    return publish_serving(book, new_warehouse(spark), "recommendations").recommendations
 
 
 def recommended_actions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,7 +87,7 @@ def incremental_customer_refresh(spark: SparkSession, data_dir: str) -> DataFram
     merged = run_together(spark, jobs)["merged"]
     affected = refresh_after_merge(book.over(merged), extract, warehouse)
     customers = warehouse.read(layout.CUSTOMER_360)
-    marked = affected.selectExpr("party_id", "TRUE AS affected")
+    marked = affected.rows.selectExpr("party_id", "TRUE AS affected")
     return customers.join(marked, "party_id", "left").selectExpr(
         "party_id",
         "household_id",

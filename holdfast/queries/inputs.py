@@ -42,5 +42,14 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
 
 def until_last_week(book: Book) -> DataFrame:
     """The interactions that a run at the start of the same day a week earlier would have seen."""
+    return book.interactions.where(_before_last_week(book))
+
+
+def since_last_week(book: Book) -> DataFrame:
+    """All other interactions, undated ones included."""
+    return book.interactions.where(f"({_before_last_week(book)}) IS NOT TRUE")
+
+
+def _before_last_week(book: Book) -> str:
     cut_off = datetime.combine(book.as_of.date() - timedelta(weeks=1), time.min)
-    return book.interactions.where(f"interaction_date < {literal(cut_off)}")
+    return f"interaction_date < {literal(cut_off)}"

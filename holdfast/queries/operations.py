@@ -2,31 +2,45 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.codes import RECOMMENDED, SUPPRESSED
-from holdfast.functions.expressions import aliased
+from holdfast.functions.expressions import aliased, literal
 from holdfast.operators import guardrails
 from holdfast.operators.rollups import per_party, with_rollups
 from holdfast.operators.skew import join_skewed
 from holdfast.plans import layout
 from holdfast.plans.act import adopt_action_log, execute_requests, refresh_after_execution
+from holdfast.plans.book import Book
 from holdfast.plans.enrich import enrichment_store, refresh_enrichment
+from holdfast.plans.inputs import CurrentTables
 from holdfast.plans.merge import merge_extract, refresh_after_merge, staged_extract
 from holdfast.plans.nightly import run_nightly
 from holdfast.plans.parallel import run_together
 from holdfast.plans.rebuild import rebuild_warehouse
+from holdfast.plans.rollover import roll_clock, rollover_report, watched_tables
 from holdfast.plans.serve import publish_guardrails, publish_layer
 from holdfast.queries.inputs import (
     RECOMMENDATION_SUMMARY,
     REPORTING_TIME,
     new_warehouse,
     open_book,
+    since_last_week,
     until_last_week,
 )
 from holdfast.sources.tables import ParquetTables, small_table
 from holdfast.sources.warehouse import Warehouse
 
+# The reporting time, the two nights after it, and the first night after a long pause.
+ROLLOVER_TIMES = (
+    REPORTING_TIME,
+    datetime(2026, 10, 5, 2),
+    datetime(2026, 10, 6, 2),
+    datetime(2027, 1, 1, 2),
+)
+
 _NIGHTLY_COLUMNS = {
     "new_transcripts": "bigint",
     "parse_failures": "bigint",
@@ -73,6 +87,34 @@ def nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, [summary], _NIGHTLY_COLUMNS)
 
 
+def incremental_nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the nightly job a week ago, and again now on just the interactions appended since.
+
+    Returns the recommendations, which are those of a full build.
+    """
+    given, warehouse = open_book(spark, data_dir), new_warehouse(spark)
+    last_week = given.as_of - timedelta(weeks=1)
+    for as_of, arrived in ((last_week, until_last_week), (given.as_of, since_last_week)):
+        warehouse.append(layout.raw("interactions"), arrived(given))
+        run_nightly(Book(CurrentTables(warehouse, data_dir), as_of), warehouse)
+    return warehouse.read(layout.RECOMMENDATIONS).select(*RECOMMENDATION_SUMMARY)
+
+
+def clock_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish eight tables, move them on three times without new data, and measure each change."""
+    book, warehouse, moments = open_book(spark, data_dir), new_warehouse(spark), []
+    refresh_enrichment(book.interactions, book.tables["model_replies"], warehouse, book.as_of)
+    for as_of in ROLLOVER_TIMES:
+        roll_clock(Book(book.tables, as_of), warehouse)
+        moments.append(watched_tables(warehouse))
+    return rollover_report(moments).selectExpr(
+        "run_no",
+        "table_name",
+        f"{literal(ROLLOVER_TIMES)}[run_no] AS as_of",
+        *("row_count", "total", "parties_changed"),
+    )
+
+
 def full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a whole warehouse from the staged lines, and return its recommendations."""
     tables = ParquetTables(spark, data_dir)

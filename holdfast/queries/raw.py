@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.expressions import one_of
 from holdfast.operators.expectations import check_expectations
+from holdfast.operators.reconcile import reconcile_columns
 from holdfast.operators.validation import validate_keys
-from holdfast.plans.load import export_raw, load_raw
+from holdfast.plans.load import export_raw, load_raw, publish_export, restore_raw
 from holdfast.plans.merge import merge_extract, merge_report, staged_extract
 from holdfast.queries.inputs import new_warehouse
 from holdfast.sources.scratch import scratch_folder
@@ -51,6 +52,13 @@ def raw_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_raw(ParquetTables(spark, data_dir), new_warehouse(spark))
 
 
+def raw_export_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the raw tables, restore them from the files alone, and reconcile every column."""
+    tables, exporter = ParquetTables(spark, data_dir), new_warehouse(spark)
+    publish_export(tables, exporter)
+    return reconcile_columns(tables, *restore_raw(exporter.folder.root, new_warehouse(spark)))
+
+
 def customer_rows_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the staged extract into a copy of the raw tables, and count what changed."""
     tables = ParquetTables(spark, data_dir)

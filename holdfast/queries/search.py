@@ -5,16 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.expressions import named
-from holdfast.operators.rows import rows_with
+from holdfast.learning.embeddings import CALL
 from holdfast.plans.book import Book
-from holdfast.plans.embed import backfill_vectors, learn_embedder
+from holdfast.plans.embed import (
+    backfill_vectors,
+    learn_embedder,
+    stored_embeddings,
+    vector_changes,
+    vector_store,
+)
 from holdfast.plans.index import (
     build_vector_index,
     refresh_term_index,
     reindex_parties,
+    search_keywords,
     search_meaning_approximately,
 )
-from holdfast.plans.merge import staged_extract
+from holdfast.plans.merge import refresh_search, staged_extract
 from holdfast.plans.parallel import run_together
 from holdfast.queries.inputs import new_warehouse, open_book, until_last_week
 from holdfast.search import answers
@@ -30,6 +37,11 @@ from holdfast.search.semantic import call_vectors, semantic_hits
 from holdfast.sources.scratch import materialize
 
 _HIT = ("question_id", "hit_rank", "interaction_id")
+_DESCRIBED_HIT = (
+    *_HIT,
+    *("score", "party_id", "topic", "summary"),
+    *("ai_sentiment_label", "ai_key_quote", "ai_competitor_mentioned"),
+)
 
 
 def search_index_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,23 +56,24 @@ def search_index_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     book, warehouse = open_book(spark, data_dir), new_warehouse(spark)
     before = refresh_term_index(book.interactions, warehouse)
     extract = staged_extract(book.tables["staged_lines"])
-    parties = extract.replaced_keys("interactions")
+    parties = extract.parties
     after = reindex_parties(parties, extract.new_rows("interactions"), warehouse)
-    return term_changes(after, removed=rows_with(before, parties), added=rows_with(after, parties))
+    return term_changes(after, removed=parties.pick(before), added=parties.pick(after))
 
 
 def keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The interactions whose summaries best match the words of each question."""
-    return _described_hits(open_book(spark, data_dir)).select(
-        *_HIT,
-        "score",
-        "party_id",
-        "topic",
-        "summary",
-        "ai_sentiment_label",
-        "ai_key_quote",
-        "ai_competitor_mentioned",
-    )
+    return _described_hits(open_book(spark, data_dir)).select(*_DESCRIBED_HIT)
+
+
+def indexed_keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same hits from a stored index, built in two steps, of which only contenders are scored."""
+    book, warehouse = open_book(spark, data_dir), new_warehouse(spark)
+    for interactions in (until_last_week(book), book.interactions):
+        refresh_term_index(interactions, warehouse)
+    hits = search_keywords(book.tables["agent_questions"], warehouse)
+    hits = answers.describe_hits(hits, book.interactions, book.tables["model_replies"])
+    return hits.select(*_DESCRIBED_HIT)
 
 
 def semantic_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,15 +104,18 @@ def call_embedding_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn to embed calls, give those without a vector one, and tell which questions find each."""
     book, warehouse = open_book(spark, data_dir), new_warehouse(spark)
     estimates = learn_embedder(book, warehouse)
-    store = backfill_vectors(book, warehouse).drop("model")
-    finders = (
-        semantic_hits(store, book.tables["agent_questions"])
-        .groupBy("interaction_id")
-        .agg(*named({"finders": "sort_array(collect_list(question_id))"}))
-    )
-    return estimates.join(finders, "interaction_id", "left").selectExpr(
-        *estimates.columns, "coalesce(finders, array()) AS found_by"
-    )
+    return _with_finders(estimates, backfill_vectors(book, warehouse), book)
+
+
+def vector_index_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let the stored vectors and their index follow the staged extract, and show what changed."""
+    book, warehouse = open_book(spark, data_dir), new_warehouse(spark)
+    learn_embedder(book, warehouse)
+    build_vector_index(backfill_vectors(book, warehouse), warehouse)
+    before = stored_embeddings(warehouse)
+    refresh_search(book, staged_extract(book.tables["staged_lines"]), warehouse)
+    changes = vector_changes(before, stored_embeddings(warehouse))
+    return _with_finders(changes, vector_store(warehouse), book)
 
 
 def answer_context(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,6 +132,16 @@ def question_answering(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.answer_questions(_context(spark, open_book(spark, data_dir)))
 
 
+def _with_finders(calls: DataFrame, store: DataFrame, book: Book) -> DataFrame:
+    finders = (
+        semantic_hits(store.drop("model"), book.tables["agent_questions"])
+        .groupBy(*CALL)
+        .agg(*named({"finders": "sort_array(collect_list(question_id))"}))
+    )
+    found = calls.join(finders, CALL, "left")
+    return found.selectExpr(*calls.columns, "coalesce(finders, array()) AS found_by")
+
+
 def _keyword_hits(book: Book, depth: Depth) -> DataFrame:
     index = index_rows(documents(book.interactions))
     return keyword_hits(index, book.tables["agent_questions"], depth)

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
+
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators.execution import DECISION_COLUMNS
+from holdfast.operators.pages import page_overviews
 from holdfast.operators.recommendations import action_offers
 from holdfast.plans import layout
 from holdfast.plans.act import action_log, adopt_action_log
+from holdfast.plans.arrivals import unanswered_calls
 from holdfast.plans.enrich import enrichment_store
+from holdfast.plans.pages import page_tables
 from holdfast.queries.inputs import RECOMMENDATION_SUMMARY, new_warehouse, open_book
 from holdfast.sources.schemas import ddl
 from holdfast.sources.scratch import materialize
@@ -40,6 +45,15 @@ def stream_serving_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(layout.RECOMMENDATIONS).select(*RECOMMENDATION_SUMMARY)
 
 
+def stream_customer_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the pages current as interactions and replies arrive apart; show each at a glance."""
+    book, warehouse = open_book(spark, data_dir), new_warehouse(spark)
+    book = book.over(ChainMap({"model_replies": book.tables["model_replies"].limit(0)}, book.tables))
+    arrivals = [_replay(spark, data_dir, table) for table in ("interactions", "model_replies")]
+    jobs.refresh_pages(*arrivals, lambda: book, warehouse).awaitTermination()
+    return page_overviews(**page_tables(warehouse), waiting_calls=unanswered_calls(warehouse))
+
+
 def stream_contact_suppressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the contact rules as interactions arrive, and return the blocked parties."""
     book, warehouse = open_book(spark, data_dir), new_warehouse(spark)

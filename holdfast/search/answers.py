@@ -10,11 +10,11 @@ from holdfast.functions.text import render
 from holdfast.operators.action_reports import action_counts
 from holdfast.operators.churn import CHURN_MODEL
 from holdfast.operators.enrichment import distinct_calls, enrich_calls
+from holdfast.operators.keys import KeySet
 from holdfast.operators.language_model import LanguageModel, complete
 from holdfast.operators.portfolio import portfolio_stats
 from holdfast.operators.recommendations import with_copies
 from holdfast.operators.rollups import per_party
-from holdfast.operators.rows import picker
 from holdfast.operators.skew import join_skewed
 from holdfast.search.extractive import figure_evidence, source_evidence, with_extracted_answer
 from holdfast.sources.scratch import materialize
@@ -90,7 +90,7 @@ def describe_hits(hits: DataFrame, interactions: DataFrame, model_replies: DataF
     at only to tell whether a hit on the phone has one.
     """
     hits, call = materialize(hits), ["interaction_id", "party_id"]
-    of_hits = picker(hits, "interaction_id")
+    of_hits = KeySet(hits, "interaction_id").pick
     rows = of_hits(interactions)
     readings = enrich_calls(distinct_calls(rows), of_hits(model_replies))
     details = rows.select(*call, "topic", "summary").distinct()
@@ -173,7 +173,7 @@ def _sources(hits: DataFrame) -> DataFrame:
 def _profiles(questions: DataFrame, customers: DataFrame, recommendations: DataFrame) -> DataFrame:
     """A text on each customer who is asked about. It names each action once, however many rows
     the action has."""
-    asked_about = picker(questions, "party_id")
+    asked_about = KeySet(questions, "party_id").pick
     rules = _joined("suppression_rule_name", " and ")
     actions = (
         asked_about(with_copies(recommendations))

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 
 from holdfast.functions.expressions import evaluated_once, literal, named
 from holdfast.functions.text import words
-from holdfast.operators.rows import picker, stack
+from holdfast.operators.keys import KeySet
+from holdfast.operators.rows import stack
+from holdfast.operators.skew import join_skewed
 from holdfast.search.ranking import ANSWER_DEPTH, Depth, best_hits
 from holdfast.sources.scratch import broadcast_if_small, materialize
 
@@ -26,6 +28,16 @@ DOCUMENT_ROW = "term = ''"
 SATURATION = 1.2
 LENGTH_WEIGHT = 0.75
 
+# What a posting adds to its document's score, given its term's row of ``_rarities``.
+_RELATIVE_LENGTH = f"{literal(1 - LENGTH_WEIGHT)} + {literal(LENGTH_WEIGHT)} * length / mean_length"
+_POSTING_SCORE = (
+    f"rarity * ({literal(SATURATION)} + 1) * occurrences"
+    f" / (occurrences + {literal(SATURATION)} * ({_RELATIVE_LENGTH}))"
+)
+_PROFILE = ("term", "occurrences", "length")
+# Scores this close may tie once they are rounded.
+_TIE = 2e-6
+
 
 def documents(interactions: DataFrame) -> DataFrame:
     """Each interaction that has a summary, once."""
@@ -76,28 +88,108 @@ def term_changes(index: DataFrame, removed: DataFrame, added: DataFrame) -> Data
     return counts.groupBy("term").agg(*named(totals))
 
 
+def term_profiles(index: DataFrame) -> DataFrame:
+    """How many ``postings`` each term has with each count and document length.
+
+    That gives the index's totals and every score that a term can add, and it can be kept exact as
+    postings come and go.
+    """
+    return index.groupBy(*_PROFILE).agg(*named({"postings": "count(*)"}))
+
+
+def updated_profiles(
+    profiles: DataFrame, added: DataFrame, removed: DataFrame | None = None
+) -> DataFrame:
+    """The ``term_profiles`` of an index once some rows have been added and others removed."""
+    changes = [profiles, added.selectExpr(*_PROFILE, "1L AS postings")]
+    if removed is not None:
+        changes.append(removed.selectExpr(*_PROFILE, "-1L AS postings"))
+    totals = stack(changes).groupBy(*_PROFILE).agg(*named({"postings": "sum(postings)"}))
+    return totals.where("postings > 0")
+
+
 def keyword_hits(index: DataFrame, questions: DataFrame, depth: Depth = ANSWER_DEPTH) -> DataFrame:
     """The best documents for each question by BM25, within its party's if it names one.
 
-    Term rarity and mean length always cover the whole index.
+    Term rarity and mean length always cover the whole index. It is read once, so it need not be
+    stored. For a stored one, ``pruned_hits`` does less work.
     """
-    terms = words("question")
-    of_terms = picker(questions.selectExpr(f"explode({terms}) AS term"), "term")
-    postings = materialize(of_terms(index))
-    usage = postings.groupBy("term").agg(*named({"holders": "count(*)"}))
-    whole = index.where(DOCUMENT_ROW).selectExpr("struct(count(*) AS total, avg(length) AS length)")
+    postings = materialize(_terms_in(questions).pick(index))
+    rarities = _rarities(postings.selectExpr("*", "1L AS postings"))
+    return _ranked(postings.where(f"NOT {DOCUMENT_ROW}"), rarities, questions, depth)
+
+
+def pruned_hits(
+    index: DataFrame, profiles: DataFrame, questions: DataFrame, depth: Depth = ANSWER_DEPTH
+) -> DataFrame:
+    """The same hits as ``keyword_hits``, for which only the ``contenders`` are stored and scored."""
+    terms = _terms_in(questions)
+    profiles = materialize(terms.pick(profiles))
+    postings = terms.pick(index.where(f"NOT {DOCUMENT_ROW}"))
+    needed = materialize(contenders(postings, profiles, questions, depth).pick(postings))
+    return _ranked(needed, _rarities(profiles), questions, depth)
+
+
+def contenders(
+    postings: DataFrame, profiles: DataFrame, questions: DataFrame, depth: Depth = ANSWER_DEPTH
+) -> KeySet:
+    """The documents that may be hits, by MaxScore (Turtle and Flood, 1995).
+
+    The profiles show a mark that a question's last hit reaches by one term alone. With its terms in
+    the order of the most that they can add, a document reaches that mark only if one of its
+    postings does with the most of all terms before it. A common word thus rules in few documents or
+    none. The matching documents of a party that is asked about are all kept.
+    """
+    rarities = materialize(_rarities(profiles))
+    as_good = "sum(postings) OVER (PARTITION BY term ORDER BY score DESC) AS as_good"
+    reach = {"most": "max(score)", "mark": f"max(IF(as_good >= {depth.book:d}, score, 0))"}
+    scores = profiles.join(rarities, "term").selectExpr("*", f"{_POSTING_SCORE} AS score")
+    bounds = scores.selectExpr("*", as_good).groupBy(*rarities.columns).agg(*named(reach))
+
+    before = "sum(most) OVER (PARTITION BY question_id ORDER BY most, term) - most"
+    needed = f"max(mark) OVER (PARTITION BY question_id) - ({before}) - {literal(_TIE)}"
+    floors = (
+        join_skewed(_asked(questions).where("book_wide"), bounds, ["term"], "inner")
+        .selectExpr("*", f"{needed} AS needed")
+        .where("needed <= most")
+        .groupBy(*rarities.columns)
+        .agg(*named({"needed": "min(needed)"}))
+    )
+    weighed = join_skewed(postings, broadcast_if_small(floors), ["term"], "inner")
+    of_parties = KeySet(questions, "party_id").pick(postings)
+    return KeySet(stack([weighed.where(f"{_POSTING_SCORE} >= needed"), of_parties]), "interaction_id")
 
-    asked = questions.selectExpr(
+
+def _terms_in(questions: DataFrame) -> KeySet:
+    return KeySet(questions.selectExpr(f"explode(array_append({words('question')}, '')) AS term"))
+
+
+def _asked(questions: DataFrame) -> DataFrame:
+    return questions.selectExpr(
         "question_id",
         "party_id IS NULL AS book_wide",
         "coalesce(party_id, '') AS scope",
-        f"explode(array_distinct({terms})) AS term",
+        f"explode(array_distinct({words('question')})) AS term",
+    )
+
+
+def _rarities(profiles: DataFrame) -> DataFrame:
+    """Each term's ``rarity``, beside the ``mean_length`` of all documents."""
+    whole = profiles.where(DOCUMENT_ROW).selectExpr(
+        "struct(sum(postings) AS total, sum(length * postings) / sum(postings) AS length)"
     )
-    rarities = usage.withColumn("whole", whole.scalar()).selectExpr(
+    terms = profiles.where(f"NOT {DOCUMENT_ROW}").groupBy("term")
+    usage = terms.agg(*named({"holders": "sum(postings)"}))
+    return usage.withColumn("whole", whole.scalar()).selectExpr(
         "term",
         "ln(1 + (whole.total - holders + 0.5D) / (holders + 0.5D)) AS rarity",
         "whole.length AS mean_length",
     )
+
+
+def _ranked(
+    postings: DataFrame, rarities: DataFrame, questions: DataFrame, depth: Depth
+) -> DataFrame:
     # With each document's postings in one task, its scores are summed and all but the best are
     # dropped where they arise, however many questions there are. A posting is offered to the whole
     # book and to its own party, so a question about a customer meets no one else's documents.
@@ -106,13 +198,10 @@ def keyword_hits(index: DataFrame, questions: DataFrame, depth: Depth = ANSWER_D
         .selectExpr("*", "explode(array(TRUE, FALSE)) AS book_wide")
         .selectExpr("*", "IF(book_wide, '', party_id) AS scope")
     )
-    k1, b = literal(SATURATION), literal(LENGTH_WEIGHT)
-    damping = f"{k1} * (1 - {b} + {b} * length / mean_length)"
-    score = f"sum(rarity * ({k1} + 1) * occurrences / (occurrences + {damping}))"
-    weighted = broadcast_if_small(asked.join(rarities, "term"))
+    weighted = broadcast_if_small(_asked(questions).join(rarities, "term"))
     matches = (
         offered.join(weighted, ["term", "book_wide", "scope"])
         .groupBy("question_id", "book_wide", "interaction_id", "party_id")
-        .agg(*named({"score": score}))
+        .agg(*named({"score": f"sum({_POSTING_SCORE})"}))
     )
     return best_hits(matches, "score", depth)

@@ -30,9 +30,11 @@ def best_hits(matches: DataFrame, score: str, depth: Depth, digits: int = 6) ->
     """Each question's best matches, numbered in ``hit_rank``.
 
     ``matches`` has ``question_id``, ``book_wide``, ``interaction_id`` and the score. Scores are
-    rounded first, so that the order in which doubles were added cannot change a rank.
+    rounded first, so that the order in which doubles were added cannot change a rank. Ties go by
+    id, and then by ``party_id`` if there is one.
     """
-    order = [F.expr(f"-round({score}, {digits})"), "interaction_id"]
+    ties = [column for column in ("interaction_id", "party_id") if column in matches.columns]
+    order = [F.expr(f"-round({score}, {digits})"), *ties]
     deepest = max(depth.customer, depth.book)
     return top_per_group(matches, ["question_id"], order, deepest, "hit_rank").where(
         f"hit_rank <= IF(book_wide, {depth.book:d}, {depth.customer:d})"

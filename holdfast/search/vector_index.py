@@ -20,15 +20,17 @@ from pyspark.sql import DataFrame
 
 from holdfast.functions.expressions import evaluated_once, literal, named
 from holdfast.functions.vectors import DIMENSIONS, dot, mean_vector, squared_distance
-from holdfast.operators.rows import picker
+from holdfast.operators.keys import KeySet
+from holdfast.operators.rows import missing_from
 from holdfast.operators.skew import join_skewed
 from holdfast.search.ranking import ANSWER_DEPTH, Depth, best_hits
 from holdfast.search.semantic import question_vectors
 from holdfast.sources.scratch import broadcast_if_small, materialize
 
 FILED_CALLS = "interaction_id string, party_id string, unit array<double>, cell bigint"
-# A region is listed like a cell, with the whole book, 0, as its parent.
-CELLS = "parent bigint, cell bigint, calls bigint, centre array<double>"
+# A region is listed like a cell, with the whole book, 0, as its parent. ``fitted`` is the number of
+# calls that it had when its centre was placed.
+CELLS = "parent bigint, cell bigint, calls bigint, centre array<double>, fitted bigint"
 
 # The share of the last hit's distance within which a border must lie. At 1 the search is exact.
 # In many dimensions, hardly any neighbour lies even half that far in one given direction.
@@ -36,20 +38,21 @@ REACH = 0.5
 
 _CALLS_PER_TASK = 100_000
 _ROUNDS = 2
+# How far a cell, and the whole index, may grow beyond what they were fitted for.
+_CELL_GROWTH = 1.5
+_INDEX_GROWTH = 4
 
 
 def file_calls(calls: DataFrame, dimensions: int = DIMENSIONS) -> tuple[DataFrame, DataFrame]:
     """Give each of the ``call_vectors`` a ``cell``. Returns the calls and the cells.
 
-    Every call takes part in placing the centres. The calls come sorted, so a cell reads as a range
-    and a crowded one spans several files.
+    Every call takes part in placing the centres.
     """
     filed = materialize(calls.selectExpr("interaction_id", "party_id", "unit", "0L AS cell"))
-    parts = max(1, round(math.cbrt(filed.count())))
+    parts = _usual_size(filed.count())
     filed, regions = _divide(filed, parts, dimensions)
     filed, cells = _divide(filed, parts, dimensions)
-    in_order = filed.repartitionByRange("cell", "interaction_id").sortWithinPartitions("cell")
-    return in_order, regions.unionByName(cells)
+    return filed, regions.unionByName(cells)
 
 
 def file_into(calls: DataFrame, cells: DataFrame) -> DataFrame:
@@ -65,19 +68,60 @@ def file_into(calls: DataFrame, cells: DataFrame) -> DataFrame:
         return _under_nearest(members, materialize(centres)).select(*filed.columns)
 
     unfiled = calls.selectExpr("interaction_id", "party_id", "unit", "0L AS cell")
-    return one_level_down(one_level_down(unfiled)).sortWithinPartitions("cell")
+    return one_level_down(one_level_down(unfiled))
 
 
-def recount(cells: DataFrame, filed_calls: DataFrame) -> DataFrame:
-    """The cells and regions with the number of ``calls`` that each holds now, which may be none."""
-    sizes = cells.drop("calls").join(filed_calls.groupBy("cell").count(), "cell")
-    both_levels = sizes.selectExpr("explode(array(parent, cell)) AS cell", "count")
-    totals = both_levels.groupBy("cell").agg(*named({"total": "sum(count)"}))
-    return cells.join(totals, "cell", "left").selectExpr(
-        "parent", "cell", "coalesce(total, 0) AS calls", "centre"
+def total_calls(cells: DataFrame, column: str = "calls") -> int:
+    """How many calls the index holds, or how many it was ``fitted`` on."""
+    return cells.where("parent = 0").selectExpr(f"coalesce(sum({column}), 0)").first()[0]
+
+
+def is_outgrown(cells: DataFrame, arriving: int) -> bool:
+    """Whether so many more calls would be too many for the regions that the index has."""
+    return total_calls(cells) + arriving >= _INDEX_GROWTH * total_calls(cells, "fitted")
+
+
+def recount(cells: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
+    """The cells and regions with the ``calls`` that each holds once some have come and gone."""
+    moves = added.selectExpr("cell", "1 AS change").union(removed.selectExpr("cell", "-1"))
+    change = named({"change": "sum(change)"})
+    of_cells = cells.join(moves.groupBy("cell").agg(*change), "cell")
+    both_levels = of_cells.selectExpr("explode(array(parent, cell)) AS cell", "change")
+    return cells.join(both_levels.groupBy("cell").agg(*change), "cell", "left").selectExpr(
+        "parent", "cell", "calls + coalesce(change, 0) AS calls", "centre", "fitted"
     )
 
 
+def crowded_cells(cells: DataFrame) -> DataFrame:
+    """All cells of the regions in which some cell has grown by half since it was fitted.
+
+    A cell counts as fitted for twice the usual size at least. One that was large from the start,
+    such as one of equal vectors, cannot be divided and so is not tried again and again.
+    """
+    room = f"{_CELL_GROWTH} * greatest(fitted, {2 * _usual_size(total_calls(cells))})"
+    regions = cells.where(f"parent > 0 AND calls > {room}").select("parent")
+    return cells.join(regions, "parent", "left_semi")
+
+
+def redivide(
+    filed: DataFrame, cells: DataFrame, crowded: DataFrame, dimensions: int = DIMENSIONS
+) -> tuple[DataFrame, DataFrame]:
+    """Some calls, among them all in the ``crowded_cells``, and the cells, with those cut anew.
+
+    A whole region is divided, not just its overfull cell, so that every call stays under its
+    nearest centre. The search relies on that to tell which cells it may leave out.
+    """
+    usual = _usual_size(total_calls(cells))
+    (largest,) = crowded.groupBy("parent").sum("calls").selectExpr("max(`sum(calls)`)").first()
+    (last_cell,) = cells.selectExpr("max(cell)").first()
+    placed = join_skewed(filed, crowded.select("cell", "parent"), ["cell"], "left")
+    members = placed.where("parent IS NOT NULL").withColumn("cell", placed["parent"])
+    members = materialize(members.select(*filed.columns))
+    moved, new_cells = _divide(members, largest // usual + 1, dimensions, last_cell, usual)
+    others = placed.where("parent IS NULL").select(*filed.columns)
+    return others.union(moved), missing_from(cells, crowded, "cell").union(new_cells)
+
+
 def approximate_hits(
     filed_calls: DataFrame,
     cells: DataFrame,
@@ -104,13 +148,20 @@ def approximate_hits(
     return look_around(asked.join(radii, "question_id"))
 
 
-def _divide(filed: DataFrame, parts: int, dimensions: int) -> tuple[DataFrame, DataFrame]:
+def _usual_size(calls: int) -> int:
+    return max(1, round(math.cbrt(calls)))
+
+
+def _divide(
+    filed: DataFrame, parts: int, dimensions: int, last_cell: int = 0, calls_per_part: int = 1
+) -> tuple[DataFrame, DataFrame]:
     """Divide every cell into at most ``parts`` by Lloyd's method, all cells at once.
 
     A large cell's calls are dealt into blocks, each of which is sent that cell's centres.
     """
     members = _in_blocks(filed)
-    dealt = members.selectExpr("*", f"parent * {parts} + 1 + pmod(draw, {parts}) AS cell")
+    part = f"pmod(draw, least(size DIV {calls_per_part} + 1, {parts}))"
+    dealt = members.selectExpr("*", f"{last_cell}L + parent * {parts} + 1 + {part} AS cell")
     centre = "min_by(unit, draw)"
     for _ in range(_ROUNDS + 1):
         centres = dealt.groupBy("parent", "blocks", "cell").agg(*named({"centre": centre}))
@@ -118,12 +169,14 @@ def _divide(filed: DataFrame, parts: int, dimensions: int) -> tuple[DataFrame, D
         dealt = _under_nearest(members, centres)
     filed = materialize(dealt.select(*filed.columns))
     sizes = filed.groupBy("cell").agg(*named({"calls": "count(*)"}))
-    return filed, centres.join(sizes, "cell").select("parent", "cell", "calls", "centre")
+    cells = centres.join(sizes, "cell")
+    return filed, cells.selectExpr("parent", "cell", "calls", "centre", "calls AS fitted")
 
 
 def _in_blocks(filed: DataFrame) -> DataFrame:
     """Each call with its cell as its ``parent``, and its ``block`` among that one's ``blocks``."""
-    blocks = filed.groupBy("cell").agg(*named({"blocks": f"count(*) DIV {_CALLS_PER_TASK} + 1"}))
+    sizes = {"size": "count(*)", "blocks": f"count(*) DIV {_CALLS_PER_TASK} + 1"}
+    blocks = filed.groupBy("cell").agg(*named(sizes))
     return materialize(
         join_skewed(filed, blocks, ["cell"], "inner")
         .withColumnRenamed("cell", "parent")
@@ -188,7 +241,7 @@ def _descend(asked: DataFrame, directories: DataFrame, hits: int, dimensions: in
 def _compare(filed_calls: DataFrame, probes: DataFrame, dimensions: int) -> DataFrame:
     """The cosine of each question and every call in the cells that it probes."""
     probes = broadcast_if_small(probes)
-    probed = picker(probes, "cell")(filed_calls)
+    probed = KeySet(probes, "cell").pick(filed_calls)
     return join_skewed(probed, probes, ["cell"], "inner").selectExpr(
         "question_id",
         "TRUE AS book_wide",

@@ -25,10 +25,10 @@ def header_line(table: str) -> str:
     return ",".join(_file_columns(table))
 
 
-def write_csv(rows: DataFrame, table: str, path: str) -> None:
+def write_csv(rows: DataFrame, table: str, path: str, compression: str = "none") -> None:
     """Write a raw table to a new folder. Null and empty text both become an empty field."""
     ordered = rows.selectExpr(*COLUMNS[table]).toDF(*_file_columns(table))
-    ordered.write.options(**_FORMAT).csv(path)
+    ordered.write.options(**_FORMAT).csv(path, compression=compression)
 
 
 def read_csv(spark: SparkSession, table: str, path: str) -> DataFrame:

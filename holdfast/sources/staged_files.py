@@ -15,13 +15,16 @@ skipped.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from holdfast.functions.csv_fields import has_open_quote
 from holdfast.functions.expressions import literal, lookup, named, one_of
 from holdfast.sources.csv_export import header_line
 from holdfast.sources.filesystem import Folder
-from holdfast.sources.schemas import COLUMNS, RAW_TABLES, ddl, id_column
+from holdfast.sources.schemas import COLUMNS, RAW_TABLES, id_column
 from holdfast.sources.scratch import broadcast_if_small, scratch_folder
 
 # The words that a path may start with: a table's name, or the name of one of its rows.
@@ -59,21 +62,24 @@ def write_staged_files(
     )
 
 
-def read_staged_files(spark: SparkSession, folder: str, multiline: bool = False) -> DataFrame:
+def read_staged_files(
+    spark: SparkSession, folder: str, multiline: bool = False, parts: Sequence[str] = ()
+) -> DataFrame:
     """Read a staging folder as staged lines. Older files, then smaller names, arrived earlier.
 
     Files are read once, in parallel blocks, into a scratch table partitioned by target table. That
     fixes the line numbers and lets each table's lines be parsed by many tasks even if they came
-    compressed.
+    compressed. Given ``parts``, paths inside the folder, nothing else of it is read.
 
     With ``multiline``, quoted fields may hold line breaks, as those of an export do, and a "line"
-    is a whole record. Each file is then read by one task, and a stray quote spoils what follows it.
+    is a whole record. A stray quote then spoils what follows it in its file.
     """
     relative = f"substr(_metadata.file_path, {len(Folder(spark, folder).uri) + 2})"
     blocks = (
-        _records(spark, folder, multiline)
+        spark.read.text(list(parts or [folder]), lineSep="\n", recursiveFileLookup=True)
         .selectExpr(
-            "line_text",
+            "value AS line_text",
+            f"int({has_open_quote('value') if multiline else 'FALSE'}) AS is_odd",
             f"{relative} AS path",
             f"regexp_extract(lower({relative}), {literal(_PREFIX)}, 1) AS prefix",
             "_metadata.file_modification_time AS modified",
@@ -97,48 +103,54 @@ def read_staged_files(spark: SparkSession, folder: str, multiline: bool = False)
     starts = _block_starts(landed).selectExpr(
         "*", f"coalesce(try_url_decode({delivery}), {_unescaped('path')}) AS file_name"
     )
-    return landed.join(broadcast_if_small(starts), ["path", "block"]).selectExpr(
+    lines = landed.join(broadcast_if_small(starts), ["path", "block"]).selectExpr(
+        "*",
         "lines_before + position - start + 1 AS line_id",
-        "target_table",
-        "file_name",
         "lines_before_in_file + position - start + 1 AS line_no",
-        "line_text",
     )
+    text = r"IF(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
+    records = _whole_records(lines) if multiline else lines
+    return records.withColumn("line_text", F.expr(text)).select(*COLUMNS["staged_lines"])
+
 
+def _whole_records(lines: DataFrame) -> DataFrame:
+    """Join the lines of each record that spans several, also across the blocks of a file.
 
-def _records(spark: SparkSession, folder: str, multiline: bool) -> DataFrame:
-    """The ``line_text`` of every record in the folder, with the ``_metadata`` of its file."""
-    reader = spark.read.option("recursiveFileLookup", True)
-    if not multiline:
-        text = r"IF(endswith(value, '\r'), left(value, length(value) - 1), value)"
-        return reader.text(folder, lineSep="\n").selectExpr(f"{text} AS line_text", "_metadata")
-    # Spark finds where the records end. They are then written out again as text, so that one set
-    # of rules types and rejects them.
-    widest = max(len(COLUMNS[table]) for table in RAW_TABLES)
-    fields = {f"field_{place}": "string" for place in range(widest)}
-    quoted = (f"""concat('"', replace(coalesce({name}, ''), '"', '""'), '"')""" for name in fields)
-    records = reader.csv(
-        folder, ddl(fields), multiLine=True, escape='"', ignoreLeadingWhiteSpace=True
+    The lines with an odd number of quotes open and close such records in turn. How many of them
+    precede a line therefore tells whether it lies in one, and in which.
+    """
+    odd_so_far = "sum(is_odd) OVER (PARTITION BY path, block ORDER BY position)"
+    record = "IF(is_odd = 1 OR odd_before % 2 = 1, -(odd_before DIV 2), line_no)"
+    joined = {
+        "line_id": "min(line_id)",
+        "line_no": "min(line_no)",
+        "line_text": r"array_join(sort_array(collect_list((line_no, line_text))).line_text, '\n')",
+    }
+    return (
+        lines.selectExpr("*", f"odd_before_block + {odd_so_far} - is_odd AS odd_before")
+        .groupBy("target_table", "file_name", "path", *named({"record": record}))
+        .agg(*named(joined))
     )
-    return records.selectExpr(f"concat_ws(',', {', '.join(quoted)}) AS line_text", "_metadata")
 
 
 def _block_starts(landed: DataFrame) -> DataFrame:
     """For each block, how many lines precede it. The windows see one row per block of a file."""
 
-    def lines_before(window: WindowSpec) -> Column:
+    def before(count: str, window: WindowSpec) -> Column:
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum("lines").over(earlier), F.lit(0))
+        return F.coalesce(F.sum(count).over(earlier), F.lit(0))
 
+    in_file = Window.partitionBy("path").orderBy("block")
     return (
         landed.groupBy("modified", "path", "block")
-        .agg(*named({"lines": "count(*)", "start": "min(position)"}))
+        .agg(*named({"lines": "count(*)", "odd": "sum(is_odd)", "start": "min(position)"}))
         .select(
             "path",
             "block",
             "start",
-            lines_before(Window.orderBy("modified", "path", "block")).alias("lines_before"),
-            lines_before(Window.partitionBy("path").orderBy("block")).alias("lines_before_in_file"),
+            before("lines", Window.orderBy("modified", "path", "block")).alias("lines_before"),
+            before("lines", in_file).alias("lines_before_in_file"),
+            before("odd", in_file).alias("odd_before_block"),
         )
     )
 

@@ -11,25 +11,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from holdfast.functions.expressions import literal, named
 from holdfast.operators import suppression
-from holdfast.operators.rollups import as_activity
-from holdfast.operators.rows import key_set, picker, stack
-from holdfast.operators.timeline import interaction_events
+from holdfast.operators.keys import KeySet
+from holdfast.operators.rows import stack
 from holdfast.plans import layout
 from holdfast.plans.act import execute_requests
+from holdfast.plans.arrivals import serve_interactions, serve_pages
 from holdfast.plans.book import Book
-from holdfast.plans.enrich import enrich_arrivals, enrichment_store, replace_enrichment
+from holdfast.plans.enrich import enrich_arrivals
 from holdfast.plans.load import split_lines
 from holdfast.plans.parallel import run_together
-from holdfast.plans.serve import publish_recommendations, publish_serving, refresh_parties
-from holdfast.sources.schemas import RAW_TABLES, ddl, schema_of
+from holdfast.sources.schemas import RAW_TABLES, ddl
 from holdfast.sources.scratch import materialize
 from holdfast.sources.staging import REJECT_COLUMNS, typed_rows
 from holdfast.sources.warehouse import Warehouse
 from holdfast.streaming.runner import start_stream
 
-# No nightly job renews the tables of ``block_contacts``, so the stream folds them itself.
-BATCHES_PER_COMPACTION = 72
-
 
 def load_staged_lines(
     lines: DataFrame, warehouse: Warehouse, every: str | None = None
@@ -84,52 +80,41 @@ def refresh_serving(
     warehouse: Warehouse,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append arriving interactions to the raw table, and keep customers and actions in step.
-
-    ``current_book`` supplies the other tables and the time for each batch. Once both tables are
-    published, a batch recomputes and writes only the parties in it, and likewise their suppressions
-    and timeline if those are published. It does not reread the history: the stream keeps each
-    party's condensed activity. Moving everyone else along with the clock is the nightly job's work.
+    """Append arriving interactions to the raw table, and keep all that is published in step.
 
-    Only a batch that is replayed after a stop rebuilds its parties from their history. Another job
-    may have counted its rows in the meantime, so adding them could count them twice.
+    ``current_book`` supplies the other tables and the time for each batch. A batch rescores only
+    its own parties, from their stored standing and condensed activity. Moving everyone else along
+    with the clock is the nightly job's work.
     """
 
     def refresh(batch: DataFrame, label: str) -> None:
-        book = current_book()
-        _catch_up(book, warehouse)
-        is_replay = warehouse.has_appended(layout.raw("interactions"), label)
-        arrived = warehouse.append(layout.raw("interactions"), batch, label)
-        parties = key_set(arrived, "party_id")
-        of_parties = picker(parties)
-        if is_replay:
-            activity = book.condense(as_activity(of_parties(_history(warehouse))))
-        else:
-            earlier = of_parties(warehouse.read(layout.ACTIVITY))
-            activity = book.condense(earlier.unionByName(as_activity(arrived)))
-        replies = book.tables["model_replies"]
-        intake = {
-            "activity": partial(warehouse.replace, layout.ACTIVITY, parties, activity),
-            "calls": partial(enrich_arrivals, arrived, replies, warehouse, book.as_of),
-        }
-        activity = run_together(warehouse.spark, intake)["activity"]
-        book = book.using(enriched_calls=enrichment_store(warehouse))
-        if is_replay and warehouse.exists(layout.TIMELINE):
-            part = book.restricted_to(parties).using(interactions=of_parties(_history(warehouse)))
-            warehouse.replace(layout.TIMELINE, parties, part.timeline)
-        elif warehouse.exists(layout.TIMELINE):
-            warehouse.append(layout.TIMELINE, interaction_events(arrived))
-
-        if warehouse.exists(layout.CUSTOMER_360) and warehouse.exists(layout.RECOMMENDATIONS):
-            part = book.restricted_to(parties).using(interactions=activity)
-            refresh_parties(part, parties, warehouse, ("suppressions", "recommendations"))
-        else:
-            book = book.using(interactions=warehouse.read(layout.ACTIVITY))
-            publish_recommendations(publish_serving(book, warehouse, "customer_360"), warehouse)
+        serve_interactions(batch, current_book(), warehouse, label)
 
     return start_stream("serving_refresh", interactions, warehouse, refresh, every)
 
 
+def refresh_pages(
+    interactions: DataFrame,
+    replies: DataFrame,
+    current_book: Callable[[], Book],
+    warehouse: Warehouse,
+    every: str | None = None,
+) -> StreamingQuery:
+    """``refresh_serving`` for every section of the customers' pages, with a stream of replies too.
+
+    The two streams feed one query, so each table has one writer. Calls and replies wait for each
+    other in tables, not in a stream's state, so that no delay is too long.
+    """
+    streams = {"interaction": interactions, "reply": replies}
+
+    def refresh(batch: DataFrame, label: str) -> None:
+        parts = (batch.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in streams)
+        serve_pages(*parts, current_book(), warehouse, label)
+
+    both = stack(rows.selectExpr(f"struct(*) AS {name}") for name, rows in streams.items())
+    return start_stream("customer_pages", both, warehouse, refresh, every)
+
+
 def block_contacts(
     interactions: DataFrame,
     current_book: Callable[[], Book],
@@ -149,16 +134,14 @@ def block_contacts(
         rules = [rule for rule in book.rules.conduct(book.as_of) if rule.table == "interactions"]
         held = warehouse.read(layout.BLOCKING_CONTACTS, suppression.TRIGGER_COUNTS)
         lapsed = held.where(suppression.has_lapsed(book.as_of))
-        parties = key_set(stack([suppression.rule_matches(batch, rules), lapsed]), "party_id")
-        of_parties = picker(parties)
-        counts = materialize(suppression.trigger_counts(of_parties(held), batch, rules, book.as_of))
+        parties = KeySet(stack([suppression.rule_matches(batch, rules), lapsed]), "party_id")
+        held = warehouse.lookup(layout.BLOCKING_CONTACTS, parties, suppression.TRIGGER_COUNTS)
+        counts = materialize(suppression.trigger_counts(held, batch, rules, book.as_of))
         totals = counts.groupBy("party_id", "rule_id").agg(*named(suppression.TRIGGER_TOTALS))
-        blocked = suppression.fired_rules(totals, of_parties(book.customers), rules)
+        blocked = suppression.fired_rules(totals, parties.pick(book.customers), rules)
         # The counts go last: until they are committed, a replay starts from the same ones.
         for table, rows in ((layout.BLOCKED_PARTIES, blocked), (layout.BLOCKING_CONTACTS, counts)):
             warehouse.replace(table, parties, rows, label)
-            if len(warehouse.paths(table)) > BATCHES_PER_COMPACTION:
-                warehouse.compact(table)
 
     return start_stream("contact_blocks", interactions, warehouse, upsert, every)
 

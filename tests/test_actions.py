@@ -8,8 +8,8 @@ import pytest
 from holdfast.functions.text import render
 from holdfast.operators.candidates import Eligibility
 from holdfast.operators.catalog import Action, action_catalog
-from holdfast.operators.rows import key_set
 from holdfast.operators.suppression import TriggeredRule
+from holdfast.operators.keys import KeySet
 from holdfast.plans import layout
 from holdfast.plans.act import (
     action_log,
@@ -182,7 +182,7 @@ def test_a_party_with_a_third_of_the_requests_is_one_join_key(spark, warehouse,
         "'agent' AS executed_by",
     )
     with settings(spark, AS_IF_LARGE):
-        assert key_set(requests, "party_id").count() == 2001
+        assert KeySet(requests, "party_id").count() == 2001
         decisions = execute_requests(requests, recommendations, warehouse, NOW)
     errors = keyed(decisions.groupBy("error").count(), "error", "count")
     assert errors == {None: 1, "DUPLICATE": 999, "NOT_FOUND": 2000}

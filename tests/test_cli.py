@@ -127,7 +127,8 @@ def test_a_page_reads_one_bucket_of_each_table_and_follows_a_merge(
     sections = {"PROFILE": 1, "WORKLIST": 1, "CALL": 1, "EVENT": 18, "RECOMMENDED": 4}
     assert Counter(row.section for row in page.collect()) == sections | {"SUPPRESSED": 1}
     for files, buckets in ((page, 1), (warehouse.read(layout.TIMELINE), 2)):
-        assert len({file.split("/")[-2] for file in files.inputFiles()}) == buckets
+        folders = {file.split("/")[-2] for file in files.inputFiles()}
+        assert len(folders - {"cell_bucket_of_1=0"}) == buckets
 
     moved_out = stage(tmp_path / "newer", {"parties": [{"party_id": "A"}]})
     assert holdfast("merge", warehouse, "--source", moved_out, "--data", couple_data, *AS_OF) == 0
@@ -136,7 +137,7 @@ def test_a_page_reads_one_bucket_of_each_table_and_follows_a_merge(
     assert "NOT_FOUND" in capsys.readouterr().out
     assert warehouse.read(layout.WORKLIST).isEmpty()
     assert holdfast(f"superseded {layout.WORKLIST}", warehouse) == 0
-    assert capsys.readouterr().out.endswith("/00000001-snapshot\n")
+    assert "/00000001-snapshot/party_id_bucket_of_16=" in capsys.readouterr().out
 
 
 def test_the_serving_layer_is_published_and_the_log_reviewed(warehouse, tiny_data, capsys):

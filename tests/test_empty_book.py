@@ -10,6 +10,8 @@ FIXED_ROWS = {
     "raw_load": 7,
     "raw_validation": 17,
     "raw_csv_export": 7,
+    "raw_export_restore": 68,
+    "clock_rollover": 32,
     "customer_rows_replace": 7,
     "curated_refresh": 7,
     "enrichment_refresh": 3,

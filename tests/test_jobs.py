@@ -34,6 +34,7 @@ from tests.support import (
     read_rows,
     rows_of,
     run_sql,
+    statement_at,
     stop_before_commit,
     table,
     write_tables,
@@ -242,7 +243,9 @@ def test_a_stopped_merge_still_refreshes_old_and_new_housemates(spark, warehouse
         ],
     )
     current = CurrentTables(warehouse, folder)
-    serve.publish_layer(Book(current, NOW), warehouse, [*serve.SERVING_TABLES, "policies"])
+    names = [*serve.SERVING_TABLES, "policies"]
+    warehouse.publish(layout.raw("policies"), current["policies"], buckets=64)
+    serve.publish_layer(Book(current, NOW), warehouse, names, buckets=64)
     refresh_term_index(current["interactions"], warehouse)
 
     def merge():
@@ -274,3 +277,5 @@ def test_a_stopped_merge_still_refreshes_old_and_new_housemates(spark, warehouse
 
     run_nightly(Book(current, ago(-31)), warehouse)
     assert {row.rule_id for row in warehouse.read(layout.SUPPRESSIONS).collect()} == {"S12"}
+    moved = run_sql(final, statement_at("curated_policies", ago(-31)))
+    assert_same_rows(rows_of(warehouse.read(serve.PLACES["policies"])), moved)

@@ -7,6 +7,7 @@ from holdfast.plans import layout
 from holdfast.plans.act import action_log, adopt_action_log
 from holdfast.plans.book import Book
 from holdfast.plans.enrich import enrichment_store
+from holdfast.plans.follow import follow_activity
 from holdfast.plans.inputs import CurrentTables
 from holdfast.plans.serve import publish_layer
 from holdfast.queries import streams
@@ -91,7 +92,8 @@ def test_a_batch_counts_once_if_the_tables_are_republished_during_a_stop(
     visit = {"party_id": "B", "channel": "WEB", "topic": "CANCELLATION_PAGE"}
     batch = table(spark, "interactions", visit | {"interaction_id": "new", "interaction_date": NOW})
     arrivals = replay(batch, "interactions", batches=1)
-    with stop_before_commit(layout.ACTIVITY, after=1):
+    publish_layer(current_book(), warehouse)
+    with stop_before_commit(layout.ACTIVITY):
         with pytest.raises(StreamingQueryException, match="Stopped"):
             run_stream()
     publish_layer(current_book(), warehouse)
@@ -119,7 +121,8 @@ def test_calls_from_before_the_stream_keep_their_signals(spark, couple_data, war
 def test_a_batch_writes_only_the_rows_of_its_own_parties(spark, couple_data, warehouse, tmp_path):
     book = open_book(spark, couple_data)
     warehouse.publish(layout.raw("interactions"), book.interactions)
-    publish_layer(book, warehouse)
+    publish_layer(book, warehouse, buckets=16)
+    follow_activity(book, warehouse)
     opt_out = {"interaction_id": "new", "party_id": "A", "topic": "DO_NOT_CONTACT"}
     old_calls = [{"party_id": "A", "channel": "PHONE", "interaction_date": ago(61)}] * 40
     batch = table(spark, "interactions", opt_out, *old_calls)
@@ -141,14 +144,14 @@ def test_a_batch_writes_only_the_rows_of_its_own_parties(spark, couple_data, war
 
 
 def test_no_contact_is_counted_twice(book, warehouse, hostile_data, monkeypatch):
-    monkeypatch.setattr(jobs, "BATCHES_PER_COMPACTION", 2)
+    monkeypatch.setattr("holdfast.sources.warehouse.COMMITS_PER_FOLD", 2)
     arrivals = replay(book.interactions, "interactions", batches=4)
     run_with_a_stop(
         lambda: jobs.block_contacts(arrivals, lambda: book, warehouse), layout.BLOCKED_PARTIES
     )
     expected = run_sql(hostile_data, statement("contact_triggers"))
     assert_same_rows(rows_of(jobs.blocked_parties(warehouse)), expected)
-    assert len(warehouse.paths(layout.BLOCKING_CONTACTS)) == 2
+    assert len(warehouse.paths(layout.BLOCKING_CONTACTS)) == 1
 
 
 def test_contacts_add_up_across_batches_and_lapse_with_time(spark, book, warehouse, tmp_path):

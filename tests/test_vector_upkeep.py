@@ -1,16 +1,30 @@
-"""The vector index follows a merge. The calls and their vectors are made up for the tests."""
+"""Both search indexes follow a merge. The calls and their vectors are made up for the tests."""
 
+import random
 from collections import Counter
 
 import numpy as np
+import pytest
 
+from holdfast.operators.keys import KeySet
 from holdfast.operators.merge import Extract
-from holdfast.plans import index
+from holdfast.plans import embed, index, layout
 from holdfast.plans.embed import searchable_calls
 from holdfast.plans.merge import refresh_after_merge
+from holdfast.queries.search import vector_index_sync
+from holdfast.search import keyword
 from holdfast.search.vector_index import approximate_hits
 from holdfast.sources.schemas import RAW_TABLES
-from tests.support import keyed, rows_of, table
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    keyed,
+    read_rows,
+    rows_of,
+    stop_before_commit,
+    table,
+)
+from tests.test_jobs import merged_by_hand
 
 VECTORS = np.random.default_rng(0).normal(size=(120, 16)).tolist()
 REPLIES = [{"interaction_id": f"call {n}", "summary_vector": v} for n, v in enumerate(VECTORS)]
@@ -21,11 +35,11 @@ def calls(party, numbers):
     return [{"interaction_id": f"call {number}", **spoken} for number in numbers]
 
 
-def merge_calls(book, warehouse, parties, interactions):
+def merge_calls(book, warehouse, parties, interactions, embedder=None):
     rows = {"parties": [{"party_id": party} for party in parties], "interactions": interactions}
     extract = Extract({t: table(warehouse.spark, t, *rows.get(t, ())) for t in RAW_TABLES})
     merged = {name: extract.merged_into(book.tables, name) for name in RAW_TABLES}
-    refresh_after_merge(book.over({**book.tables, **merged}), extract, warehouse)
+    refresh_after_merge(book.over({**book.tables, **merged}), extract, warehouse, embedder)
 
 
 def test_a_merge_refiles_its_parties_and_the_search_stays_exact(spark, book_of, warehouse):
@@ -56,3 +70,112 @@ def test_a_merge_brings_the_first_calls_to_an_empty_index(book_of, warehouse):
     index.build_vector_index(searchable_calls(book, warehouse), warehouse)
     merge_calls(book, warehouse, ["new"], calls("new", range(3)))
     assert len(rows_of(index.vector_index(warehouse)[0])) == 3
+
+
+def test_cells_stay_small_and_recall_high_when_the_calls_double_in_one_spot(
+    spark, book_of, warehouse
+):
+    draw = np.random.default_rng(1)
+    vectors = np.vstack([draw.normal(size=(1000, 16)), draw.normal(1, 0.3, size=(1000, 16))])
+    replies = [
+        {"interaction_id": f"call {n}", "summary_vector": v} for n, v in enumerate(vectors.tolist())
+    ]
+    book = book_of(interactions=calls("old", range(1000)), model_replies=replies)
+    index.build_vector_index(searchable_calls(book, warehouse), warehouse)
+    merge_calls(book, warehouse, ["new"], calls("new", range(1000, 2000)))
+
+    filed, cells = index.vector_index(warehouse)
+    sizes = Counter(keyed(filed, "interaction_id", "cell").values())
+    assert sizes == Counter(keyed(cells.where("parent > 0"), "cell", "calls"))
+    assert sizes.total() == 2000 and max(sizes.values()) <= 5 * 2000 ** (1 / 3)
+
+    near = (vectors[::40] + draw.normal(0, 0.2, size=(50, 16))).tolist()
+    asked = table(spark, "agent_questions", *({"question_vector": vector} for vector in near))
+    found, exact = (
+        set(search(asked, warehouse).select("question_id", "interaction_id").collect())
+        for search in (index.search_meaning_approximately, index.search_meaning)
+    )
+    assert len(found & exact) >= 0.9 * len(exact)
+
+
+def test_only_new_and_changed_calls_are_embedded_and_only_once(book_of, warehouse):
+    def own_model(summaries, transcripts):
+        return [[1.0] + [0.0] * 15 for _ in transcripts]
+
+    def unreachable(summaries, transcripts):
+        raise ConnectionError
+
+    book = book_of(interactions=calls("P", range(4)) + calls("Q", [4]), model_replies=REPLIES)
+    index.build_vector_index(embed.backfill_vectors(book, warehouse, own_model), warehouse)
+    kept, reworded, noted, added = calls("P", [0, 1, 2, 5])
+    extract = [kept, reworded | {"transcript_text": "Hello "}, noted | {"summary": ""}, added]
+    with stop_before_commit(layout.VECTOR_INDEX), pytest.raises(Stopped):
+        merge_calls(book, warehouse, ["P"], extract, own_model)
+    merge_calls(book, warehouse, ["P"], extract, unreachable)
+
+    store, (filed, _) = embed.vector_store(warehouse), index.vector_index(warehouse)
+    models = {0: embed.DELIVERED, 1: "own_model", 2: "own_model", 4: embed.DELIVERED, 5: "own_model"}
+    assert keyed(store, "interaction_id", "model") == {f"call {n}": m for n, m in models.items()}
+    assert keyed(filed, "interaction_id", "unit") == keyed(store, "interaction_id", "unit")
+
+
+def test_the_vector_report_tells_each_calls_fate_and_finders(spark, data):
+    def texts(rows):
+        spoken = (r for r in rows if r["channel"] == "PHONE" and r["transcript_text"] is not None)
+        return {(r["interaction_id"], r["party_id"]): (r["summary"], r["transcript_text"]) for r in spoken}
+
+    before, after = texts(read_rows(data, "interactions")), texts(merged_by_hand(data)["interactions"])
+    fates = dict.fromkeys(before, "REMOVED") | dict.fromkeys(after, "ADDED")
+    fates |= {c: "KEPT" if before[c] == after[c] else "CHANGED" for c in before.keys() & after}
+    report = rows_of(vector_index_sync(spark, data))
+    assert len(report) == len(fates) and {"REMOVED", "ADDED", "KEPT"} <= set(fates.values())
+    for row in report:
+        assert row["change_kind"] == (fate := fates[row["interaction_id"], row["party_id"]])
+        assert (row["vector_before"] is None) == (fate == "ADDED")
+        assert (row["vector_after"] is None) == (row["origin"] is None) == (fate == "REMOVED")
+        assert fate != "KEPT" or row["vector_after"] == row["vector_before"]
+        assert fate not in ("ADDED", "CHANGED") or row["origin"] == "MODEL"
+
+    present = [row for row in report if row["origin"]]
+    vectors = np.array([row["vector_after"] for row in present])
+    for question in read_rows(data, "agent_questions"):
+        if question["party_id"] is None and any(question["question_vector"]):
+            wanted = question["question_vector"] / np.linalg.norm(question["question_vector"])
+            cosines = vectors @ wanted / np.linalg.norm(vectors, axis=1)
+            found = [question["question_id"] in row["found_by"] for row in present]
+            assert sorted(cosines[found]) == pytest.approx(sorted(cosines)[-8:], abs=2e-6)
+
+
+def test_pruned_keyword_hits_are_the_full_ones_and_spare_a_common_word(spark, warehouse):
+    draw = random.Random(4)
+    words = ["the"] * 30 + ["bill"] * 6 + [f"w{number}" for number in range(60)]
+
+    def notes(party, numbers):
+        texts = {f"n{n}": " ".join(draw.choices(words, k=draw.randint(0, 9))) for n in numbers}
+        return [{"interaction_id": n, "party_id": party, "summary": t} for n, t in texts.items()]
+
+    def assert_current():
+        postings = index.term_index(warehouse)
+        profiles = rows_of(keyword.term_profiles(postings))
+        assert_same_rows(rows_of(index.term_profiles(warehouse)), profiles)
+        return postings
+
+    first = table(spark, "interactions", *notes("P", range(900)), *notes("Q", range(900, 1000)))
+    index.refresh_term_index(first, warehouse)
+    newer = table(spark, "interactions", *notes("Q", range(950, 1100)))
+    with stop_before_commit(layout.TERM_PROFILES), pytest.raises(Stopped):
+        index.reindex_parties(KeySet(newer, "party_id"), newer.limit(9), warehouse)
+    assert_current()
+    index.reindex_parties(KeySet(newer, "party_id"), newer, warehouse)
+    postings = assert_current()
+
+    asked = [{"question": " ".join(draw.choices(words, k=draw.randint(1, 5)))} for _ in range(30)]
+    asked += [{"question": "the w1", "party_id": "Q"}, {"question": "unheard of"}, {"question": ""}]
+    questions = table(spark, "agent_questions", *asked)
+    for some in (questions, questions.where("question_id % 11 = 1")):
+        expected = rows_of(keyword.keyword_hits(postings, some))
+        assert_same_rows(rows_of(index.search_keywords(some, warehouse)), expected)
+
+    common = table(spark, "agent_questions", {"question": "the w7"}, {"question": "the"})
+    spared = keyword.contenders(postings, index.term_profiles(warehouse), common)
+    assert spared.count() < postings.where("term = 'the'").count() / 10
