@@ -96,7 +96,7 @@ def format_chats(spark: SparkSession, options: Namespace) -> None:
 def derive_warc(spark: SparkSession, options: Namespace) -> None:
     """Turn a folder of web archives into archives of metadata and plain-text records."""
     archive = warc.read_warc(spark, options.input, strict=not options.keep_going)
-    warc.write_warc(warc.derive_records(archive), options.output)
+    warc.write_warc(warc.derive_records(archive, options.max_body_bytes), options.output)
 
 
 def mine_phrases(spark: SparkSession, options: Namespace) -> None:
@@ -143,7 +143,9 @@ def _parser() -> argparse.ArgumentParser:
             own.add_argument("--tokenizer", help="its file on every executor")
         return own.add_argument
 
-    command(derive_warc)("--keep-going", action="store_true", help="salvage damaged files")
+    option = command(derive_warc)
+    option("--keep-going", action="store_true", help="salvage damaged files")
+    option("--max-body-bytes", type=int, help="only report the bodies that expand to more")
     command(filter_quality)("--trusted", help="documents to fit the language references on")
     option = command(deduplicate)
     option("--shingle-words", type=int, default=simhash.SHINGLE_WORDS)

@@ -14,11 +14,13 @@ BLOCK_ELEMENTS = frozenset(
 )
 LINK_ATTRIBUTES = {"a": "href", "link": "href", "img": "src", "iframe": "src", "script": "src"}
 
-# Whatever is left open runs to the end of the page, so that nothing is scanned twice.
+# Whatever is left open runs to the end of the page, so that nothing is scanned twice. A tag that
+# closes itself, as in SVG and XHTML, hides nothing.
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+"""
 _MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?"
-    rf"|(script|style|title|template|noscript)(?![\w-])({_ATTRIBUTES})>?(.*?)(?:</\1[^>]*+>?|\Z)"
+    rf"|(script|style|title|template|noscript)(?![\w-])({_ATTRIBUTES})"
+    r"(?:(?<=/)>|>?(.*?)(?:</\1[^>]*+>?|\Z))"
     rf"|(/?[a-z][^\s/>]*+)({_ATTRIBUTES})>?)",
     re.ASCII | re.DOTALL | re.IGNORECASE,
 )
@@ -32,6 +34,8 @@ _BYTE_ORDER_MARKS = {
 # HTML demands that a page declares its character set within so many bytes.
 _DECLARATION_BYTES = 1024
 _NEW_LINE = "\0"
+# Starts a line whose white space is kept. No decoded text holds a lone surrogate.
+_VERBATIM = "\ud800"
 
 
 class Page(NamedTuple):
@@ -57,16 +61,20 @@ def decode(content: bytes, content_type: str) -> str:
 
 
 def read_page(html: str) -> Page:
-    """One line of text for each block, with white space collapsed and references resolved."""
+    """One line of text for each block, with white space collapsed and references resolved.
+
+    A ``pre`` element keeps its own lines and indentation.
+    """
     pieces, title, metas, links = [], None, [], []
-    anchor, anchor_start = None, 0
+    anchor, anchor_start, in_pre = None, 0, False
     *parts, rest = _MARKUP.split(html.replace(_NEW_LINE, ""))
     for before, hidden, hidden_attributes, content, tag, attributes in zip(*[iter(parts)] * 6):
         if before:
             pieces.append(unescape(before))
         name = (tag or hidden or "").lower()
         if name.lstrip("/") in BLOCK_ELEMENTS:
-            pieces.append(_NEW_LINE)
+            in_pre = name == "pre" or (in_pre and name != "/pre")
+            pieces.append(_NEW_LINE + _VERBATIM * in_pre)
         elif name in LINK_ATTRIBUTES:
             url = _attributes(attributes or hidden_attributes or "").get(LINK_ATTRIBUTES[name])
             if url:
@@ -74,13 +82,14 @@ def read_page(html: str) -> Page:
             if name == "a":
                 anchor, anchor_start = links[-1] if url else None, len(pieces)
         elif name == "/a" and anchor:
-            anchor["text"] = _collapsed("".join(pieces[anchor_start:]).replace(_NEW_LINE, " "))
+            shown = "".join(pieces[anchor_start:]).replace(_VERBATIM, "")
+            anchor["text"] = _collapsed(shown.replace(_NEW_LINE, " "))
             anchor = None
         elif name == "meta":
             metas.append(_attributes(attributes))
-        elif name == "title" and title is None:
+        elif name == "title" and title is None and content is not None:
             title = _collapsed(unescape(content))
-    lines = map(_collapsed, "".join([*pieces, unescape(rest)]).split(_NEW_LINE))
+    lines = map(_line, "".join([*pieces, unescape(rest)]).split(_NEW_LINE))
     return Page("\n".join(filter(None, lines)), title, metas, links)
 
 
@@ -89,5 +98,11 @@ def _attributes(text: str) -> dict[str, str]:
     return {name.lower(): unescape("".join(value)) for name, *value in found}
 
 
+def _line(text: str) -> str:
+    if text.startswith(_VERBATIM):
+        return text[1:].replace("\r\n", "\n").lstrip("\n").rstrip()
+    return _collapsed(text)
+
+
 def _collapsed(text: str) -> str:
     return " ".join(text.split())

@@ -38,7 +38,7 @@ _DERIVATIVES = (
 _to_json = json.JSONEncoder(ensure_ascii=False, separators=(",", ":")).encode
 
 
-def derive_records(archive: DataFrame) -> DataFrame:
+def derive_records(archive: DataFrame, max_body_bytes: int | None = None) -> DataFrame:
     """The derivatives of the responses among the WARC records in the binary column ``record``.
 
     Columns: ``record_type``, ``record_id``, ``refers_to``, ``target_uri``, the response's payload
@@ -48,8 +48,12 @@ def derive_records(archive: DataFrame) -> DataFrame:
     record that says so, as does a response whose body cannot be decoded. A wrong digest is kept and
     reported. An empty page has an empty conversion, and a long one is converted whole. Repeated
     rows yield the same records again. Other columns are ignored; an empty table gives no rows.
+
+    Against hostile servers, set ``max_body_bytes``: a compressed body that expands to more is then
+    reported as ``oversized_body`` and not converted.
     """
-    return map_rows(archive.selectExpr("CAST(record AS binary)"), _derivatives, _DERIVATIVES)
+    records = archive.selectExpr("CAST(record AS binary)")
+    return map_rows(records, lambda data: _derivatives(data, max_body_bytes), _DERIVATIVES)
 
 
 def read_warc(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
@@ -112,7 +116,7 @@ def _records_of(uri: str, strict: bool) -> Iterator[bytes | None]:
             yield None
 
 
-def _derivatives(data: bytes | None) -> Iterator[tuple]:
+def _derivatives(data: bytes | None, max_body_bytes: int | None) -> Iterator[tuple]:
     try:
         source = warc_format.parse_record(data or b"")
     except MalformedRecord:
@@ -121,7 +125,7 @@ def _derivatives(data: bytes | None) -> Iterator[tuple]:
     else:
         if (source.get("WARC-Type") or "").lower() != "response":
             return
-        metadata, text = _examine(source)
+        metadata, text = _examine(source, max_body_bytes)
 
     envelope = {"warc": {"version": source.first_line, "headers": source.fields}, **metadata}
     blocks = {"metadata": _to_json(envelope).encode()}
@@ -146,7 +150,7 @@ def _derivatives(data: bytes | None) -> Iterator[tuple]:
         yield kind, ids[kind], refers_to, uri, *digests, metadata["problems"], record
 
 
-def _examine(source: Message) -> tuple[dict, str | None]:
+def _examine(source: Message, max_body_bytes: int | None) -> tuple[dict, str | None]:
     """What the metadata record says about a response, and its text if it has any."""
     http = warc_format.parse_message(source.body)
     if not http.first_line.startswith("HTTP/"):
@@ -165,7 +169,9 @@ def _examine(source: Message) -> tuple[dict, str | None]:
         "problems": problems,
     }
     try:
-        page = _page(http, payload)
+        page = _page(http, payload, max_body_bytes)
+    except warc_format.OversizedBody:
+        return metadata | {"problems": [*problems, "oversized_body"]}, None
     except MalformedRecord:
         return metadata | {"problems": [*problems, "undecodable_body"]}, None
     if page is None:
@@ -174,11 +180,11 @@ def _examine(source: Message) -> tuple[dict, str | None]:
     return metadata | {"page": described}, page.text
 
 
-def _page(http: Message, payload: bytes) -> Page | None:
+def _page(http: Message, payload: bytes, max_body_bytes: int | None) -> Page | None:
     content_type = http.get("Content-Type") or ""
     media_type = content_type.partition(";")[0].strip().lower()
     if media_type not in (*_HTML_TYPES, "text/plain"):
         return None
-    content = warc_format.decompressed(payload, http.get("Content-Encoding"))
+    content = warc_format.decompressed(payload, http.get("Content-Encoding"), max_body_bytes)
     text = html_text.decode(content, content_type)
     return html_text.read_page(text) if media_type in _HTML_TYPES else Page(text, None, [], [])

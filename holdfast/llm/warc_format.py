@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
+import sys
 import zlib
 from collections.abc import Iterable, Iterator
 from contextlib import suppress
@@ -12,9 +13,6 @@ from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 
-# A compressed body that expands beyond this is reported as undecodable.
-MAX_DECODED_BYTES = 256 << 20
-
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
 _FOLDED_LINE = re.compile(r"\r?\n[ \t]+")
 _CHUNK_SIZE = re.compile(rb"\s*([0-9A-Fa-f]{1,15})[^\n]*\n")
@@ -22,6 +20,7 @@ _DIGEST_ALGORITHMS = ("sha1", "sha256", "sha512", "md5")
 # The zlib window settings to try for each content coding. Servers send deflate in two forms.
 _ZLIB_WINDOWS = {"gzip": (31,), "x-gzip": (31,), "deflate": (15, -15)}
 _ARROW_CODECS = {"br": "brotli", "zstd": "zstd"}
+_GZIP_MEMBER = b"\x1f\x8b"
 _BYTES_PER_READ = 1 << 18
 
 
@@ -29,6 +28,10 @@ class MalformedRecord(ValueError):
     """Bytes that are not what their format demands."""
 
 
+class OversizedBody(ValueError):
+    """A compressed body that expands beyond the limit that the caller has set."""
+
+
 class Message(NamedTuple):
     """A WARC record or an HTTP message: a first line, named fields in their order, and a body."""
 
@@ -112,29 +115,38 @@ def payload_of(response: Message) -> bytes:
     return b"".join(chunks) if size or chunks else response.body
 
 
-def decompressed(payload: bytes, codings: str | None) -> bytes:
+def decompressed(payload: bytes, codings: str | None, max_bytes: int | None = None) -> bytes:
     """A payload without its content codings, which are listed in the order they were applied."""
+    limit = sys.maxsize - 1 if max_bytes is None else max_bytes
     for coding in reversed((codings or "").lower().replace(",", " ").split()):
         if payload and coding != "identity":
-            payload = _decoded(payload, coding)
+            if len(payload := _decoded(payload, coding, limit + 1)) > limit:
+                raise OversizedBody(f"the body expands to over {limit} bytes")
     return payload
 
 
-def _decoded(payload: bytes, coding: str) -> bytes:
+def _decoded(payload: bytes, coding: str, most: int) -> bytes:
     if coding in _ARROW_CODECS:
         stream = pa.CompressedInputStream(pa.BufferReader(payload), _ARROW_CODECS[coding])
         with suppress(OSError), stream:
-            if len(content := _read_at_most(stream, MAX_DECODED_BYTES + 1)) <= MAX_DECODED_BYTES:
-                return content
+            return _read_at_most(stream, most)
     for window in _ZLIB_WINDOWS.get(coding, ()):
-        inflater = zlib.decompressobj(window)
         with suppress(zlib.error):
-            content = inflater.decompress(payload, MAX_DECODED_BYTES)
-            if inflater.eof:
-                return content
+            return b"".join(_inflated_members(payload, window, most))
     raise MalformedRecord(f"the body cannot be decoded as {coding}")
 
 
+def _inflated_members(payload: bytes, window: int, most: int) -> Iterator[bytes]:
+    while most:
+        inflater = zlib.decompressobj(window)
+        yield (content := inflater.decompress(payload, most))
+        payload, most = inflater.unused_data, most - len(content)
+        if most and not inflater.eof:
+            raise zlib.error("the stream is cut short")
+        if not payload.startswith(_GZIP_MEMBER):
+            return
+
+
 def _read_at_most(stream: BinaryIO, size: int) -> bytes:
     """Read in steps, so that memory is taken for the bytes there are and not for those claimed."""
     chunks = []
