@@ -26,6 +26,7 @@ from holdfast.llm.text_profile import (
     terms,
     word_counts,
 )
+from holdfast.operators.keys import KeySet
 from holdfast.operators.skew import join_skewed
 from holdfast.sources.scratch import materialize
 
@@ -149,12 +150,12 @@ def judge(
 def fit_references(documents: DataFrame, rules: QualityRules = _DEFAULT_RULES) -> References:
     """Fit each language's reference on all of its documents that have enough words.
 
-    Junk in the corpus barely moves a reference. Class shares are medians, a text whose copies make
-    up over a thousandth of the rows counts once, and one in which a single word makes up over a
-    fifth of the words is no evidence of a language.
+    Junk in the corpus barely moves a reference. Class shares are medians, each distinct text counts
+    once, and one in which a single word makes up over a fifth of the words is no evidence of a
+    language.
     """
     texts = documents.selectExpr(*_judged_columns(documents))
-    tallies = _tally(_with_floods_once(texts), rules.min_words)
+    tallies = _tally(_each_text_once(texts), rules.min_words)
     totals = tallies.groupBy("lang", "feature", "value").agg(F.expr("sum(weight) AS weight"))
     totals = materialize(totals.where(f"feature <> {_TERM} OR weight > 1"))
     summaries = _summaries(totals, rules).limit(MAX_LANGUAGES + 2).collect()
@@ -177,16 +178,11 @@ def _word_distance(words: list[bytes], reference: Reference) -> float:
     return jensen_shannon_distance(histogram, reference.word_counts)
 
 
-def _with_floods_once(texts: DataFrame) -> DataFrame:
-    # Fewer than a thousand texts can each make up over a thousandth of the rows.
-    floods = (
-        texts.groupBy(F.xxhash64("text").alias("digest"))
-        .count()
-        .where(f"count > {max(texts.count() // 1000, 1)}")
-    )
-    floods, is_flood = F.broadcast(materialize(floods)), F.expr("xxhash64(text) = digest")
-    once = texts.join(floods, is_flood, "left_semi").distinct()
-    return texts.join(floods, is_flood, "left_anti").union(once)
+def _each_text_once(texts: DataFrame) -> DataFrame:
+    """The distinct rows. Only texts that have copies are shuffled to find them."""
+    texts = texts.selectExpr("*", "xxhash64(text) AS digest")
+    repeated = KeySet(texts.groupBy("digest").count().where("count > 1"), "digest")
+    return repeated.drop(texts).union(repeated.pick(texts).distinct()).drop("digest")
 
 
 def _tally(texts: DataFrame, min_words: int) -> DataFrame:

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from holdfast.llm import quality
-from holdfast.llm.text_profile import class_counts, jensen_shannon_distance, word_counts
+from holdfast.llm.text_profile import class_counts, jensen_shannon_distance, terms, word_counts
 from tests.llm.corpus import (
     COMMON_WORDS,
     ODD_ROWS,
@@ -107,3 +107,33 @@ def test_an_empty_table_without_a_language_column_has_no_rows(spark):
     empty = documents(spark, [])
     assert quality.assess_quality(empty).collect() == []
     assert quality.drop_low_quality(empty).collect() == []
+
+
+@pytest.mark.parametrize("copies", [2, 900])
+def test_references_and_verdicts_are_those_of_each_distinct_text_once(spark, copies):
+    distinct = [prose(n, 60 + 5 * n) for n in range(30)] + [prose("junk").replace(" ", " | ")]
+    texts = distinct + distinct[-1:] * copies + [f"note {n}" for n in range(3000)]
+    table, rules = documents(spark, texts, lang=["en"] * len(texts)), quality.QualityRules()
+    references = quality.fit_references(table)
+
+    shares = np.median([np.rint(class_counts(t) * (1000 / len(t))) for t in distinct], axis=0)
+    words = Counter(word for text in distinct for word in terms(text))
+    common = sorted(words, key=lambda word: (-words[word], word))[: len(references["en"].words)]
+    assert references["en"].class_shares.tolist() == shares.tolist()
+    assert list(references["en"].words) == common
+
+    def distance(p, q):
+        p, q = np.divide(p, sum(p)), np.divide(q, sum(q))
+        halves = [a * np.log2(2 * a / (a + b)) for a, b in [*zip(p, q), *zip(q, p)] if a]
+        return np.sqrt(sum(halves) / 2)
+
+    def usage(counts):
+        return [*(counts[word] for word in common), counts.total() - sum(counts[w] for w in common)]
+
+    def is_kept(text):
+        far = distance(usage(Counter(terms(text))), usage(words)) > rules.max_word_distance
+        odd = distance(class_counts(text), shares) > rules.max_class_distance
+        return not odd and not (far and len(text.split()) >= rules.min_words_compared)
+
+    verdicts = sorted(quality.assess_quality(table, references=references).collect())
+    assert [row.kept for row in verdicts[:31]] == list(map(is_kept, distinct)) != [True] * 31
