@@ -3,29 +3,32 @@
 Case, punctuation and spacing are ignored. With the default tolerance, any 79 consecutive characters
 of an item, some 13 words, contain a passage, and each passage is allowed five edits.
 
-The corpus is never shuffled. The benchmark's passages go to the executors in blocks of bounded
-size, and each block takes one pass over the documents.
+The corpus is read once and never shuffled. The benchmark's passages are stored in blocks of bounded
+size, and each task tries one block after another on a stretch of its documents.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.expressions import named
 from holdfast.llm.documents import documents_without, row_key, texts_of
-from holdfast.llm.qgrams import PassageIndex, Tolerance
+from holdfast.llm.files import new_file, open_file, unused_folder
+from holdfast.llm.qgrams import ExactIndex, PassageIndex, Tolerance
 from holdfast.llm.tasks import Batches, Output, map_partitions, map_rows
-from holdfast.operators.rows import stack
 from holdfast.operators.skew import join_skewed
-from holdfast.sources.scratch import materialize
-from holdfast.sources.tables import empty_table
+from holdfast.sources.scratch import materialize, scratch_folder
 
 PASSAGES_PER_BLOCK = 50_000
 
 _DEFAULT_TOLERANCE = Tolerance()
+_BATCHES_PER_STRETCH = 64
 _OCCURRENCES = "doc_id bigint, digest bigint, passage string, edits int, start bigint, end bigint"
 
 
@@ -59,10 +62,10 @@ def contamination_report(
     ``item_id``, ``edits``, ``start`` and ``end`` describe the item with the most passages found,
     in a tie the smallest id; they are null for a clean document.
 
-    Null and empty texts are clean, and long ones are searched whole. Null, empty and very short
-    items match nothing, and a repeated item counts once. Rows with a null or repeated id each keep
-    their own row. Other columns are ignored. Without documents there are no rows, and without
-    items all documents are clean.
+    Null and empty texts are clean, and long ones are searched whole. Null and empty items match
+    nothing, and a repeated item counts once. Rows with a null or repeated id each keep their own
+    row. Other columns are ignored. Without documents there are no rows, and without items all
+    documents are clean.
     """
     closest = "min(struct(-passages AS rank, item_id, edits, start, end))"
     verdicts = (
@@ -106,25 +109,44 @@ def _passages(benchmark: DataFrame, tolerance: Tolerance) -> DataFrame:
 def _all_occurrences(
     documents: DataFrame, passages: DataFrame, tolerance: Tolerance, passages_per_block: int
 ) -> DataFrame:
-    distinct = passages.select("passage").distinct()
-    blocks = -(-distinct.count() // passages_per_block)
-    found = [empty_table(documents.sparkSession, _OCCURRENCES)]
-    for number in range(blocks):
-        if block := distinct.where(f"pmod(xxhash64(passage), {blocks}) = {number}").collect():
-            found.append(_occurrences(documents, [row.passage for row in block], tolerance))
-    return stack(found)
-
-
-def _occurrences(documents: DataFrame, passages: list[str], tolerance: Tolerance) -> DataFrame:
-    """One pass over the documents, stored so that the block can be let go."""
+    blocks = _stored_blocks(passages.select("passage").distinct(), passages_per_block)
 
     def search(batches: Batches) -> Iterator[Output]:
-        index = PassageIndex(passages, tolerance)
-        for batch in batches:
-            doc_ids, digests, texts = (column.to_pylist() for column in batch.columns)
-            yield [
-                (doc_ids[text], digests[text], passages[passage], *place)
-                for text, passage, *place in index.search(texts)
-            ]
-
-    return materialize(map_partitions(texts_of(documents), search, _OCCURRENCES))
+        # A single block is indexed once, so nothing is gained by holding documents back for it.
+        indexes_of = lru_cache(maxsize=1)(_indexes)
+        while stretch := list(islice(batches, _BATCHES_PER_STRETCH if len(blocks) > 1 else 1)):
+            for block in blocks:
+                for batch in stretch:
+                    doc_ids, digests, texts = (column.to_pylist() for column in batch.columns)
+                    yield [
+                        (doc_ids[text], digests[text], listed[passage], *place)
+                        for listed, index in indexes_of(block, tolerance)
+                        for text, passage, *place in index.search(texts)
+                    ]
+
+    texts = texts_of(documents) if blocks else texts_of(documents).limit(0)
+    return materialize(map_partitions(texts, search, _OCCURRENCES))
+
+
+def _stored_blocks(passages: DataFrame, passages_per_block: int) -> list[str]:
+    """Write the passages to files of about so many lines in the shared folder, and name those."""
+    spark, blocks = passages.sparkSession, passages.count() // passages_per_block + 1
+    folder = unused_folder(spark, scratch_folder(spark, "passages"))
+
+    def write(key: tuple[pa.Scalar], block: pa.Table) -> pa.Table:
+        name = f"block-{key[0].as_py()}.txt"
+        with new_file(folder, name) as file:
+            file.write("\n".join(block["passage"].to_pylist()).encode())
+        return pa.table({"file": [f"{folder}/{name}"]})
+
+    dealt = passages.selectExpr("passage", f"pmod(xxhash64(passage), {blocks}) AS block")
+    return [row.file for row in dealt.groupBy("block").applyInArrow(write, "file string").collect()]
+
+
+def _indexes(block: str, tolerance: Tolerance) -> list[tuple[list[str], PassageIndex | ExactIndex]]:
+    kinds = {PassageIndex: [], ExactIndex: []}
+    with open_file(block) as file:
+        for passage in file.read().decode().split("\n"):
+            is_short = len(passage) < tolerance.shortest_item
+            kinds[ExactIndex if is_short else PassageIndex].append(passage)
+    return [(listed, kind(listed, tolerance)) for kind, listed in kinds.items() if listed]

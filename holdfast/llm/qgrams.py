@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from functools import cache
 from typing import NamedTuple
 
+import ahocorasick
 import numpy as np
 
 from holdfast.llm.arrays import bounds_of, code_points, ranges
@@ -31,14 +32,17 @@ class Tolerance:
     """What counts as a quotation, in characters of normalised text.
 
     An item is cut into passages of ``passage_chars``, one every ``stride`` characters; a shorter
-    item is one passage, and one under ``shortest_item`` none, as it could match by chance. A
-    passage may differ from the text by ``error_rate`` edits per character.
+    item is one passage. A passage may differ from the text by ``error_rate`` edits per character.
+
+    An item under ``shortest_item`` could then match by chance, so it must occur exactly, as whole
+    words. One of under ``fewest_words``, such as "yes", must be the whole text.
     """
 
     passage_chars: int = 64
     stride: int = 16
     shortest_item: int = 32
     error_rate: float = 0.08
+    fewest_words: int = 4
 
     def __post_init__(self) -> None:
         if not 0 <= self.error_rate <= 0.25 or not 1 <= self.stride <= self.passage_chars:
@@ -60,7 +64,7 @@ class Tolerance:
         """The normalised passages of an item. The last one ends where the item does."""
         folded, kept = normalise(code_points(item))
         text = folded[kept].tobytes().decode("utf-32-le").strip()
-        if len(text) < self.shortest_item:
+        if not text:
             return set()
         last = max(0, len(text) - self.passage_chars)
         return {text[at : at + self.passage_chars] for at in (*range(0, last, self.stride), last)}
@@ -84,6 +88,29 @@ def normalise(characters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return folded, kept
 
 
+class ExactIndex:
+    """The passages that are too short to be allowed any edit, in an Aho-Corasick automaton."""
+
+    def __init__(self, passages: Sequence[str], tolerance: Tolerance) -> None:
+        self._automaton = ahocorasick.Automaton()
+        for number, passage in enumerate(passages):
+            may_be_quoted = len(passage.split()) >= tolerance.fewest_words
+            self._automaton.add_word(f" {passage} ", (number, len(passage), may_be_quoted))
+        self._automaton.make_automaton()
+
+    def search(self, texts: Sequence[str]) -> list[Occurrence]:
+        """The first occurrence of each passage in each text."""
+        first: dict[tuple[int, int], tuple[int, int]] = {}
+        for place, text in enumerate(texts):
+            folded, kept = normalise(code_points(f" {text} "))
+            kept[0] = True
+            plain, origin = folded[kept].tobytes().decode("utf-32-le"), np.flatnonzero(kept) - 1
+            for end, (number, length, may_be_quoted) in self._automaton.iter(plain):
+                if may_be_quoted or length + 2 == len(plain):
+                    first.setdefault((place, number), (int(origin[end - length]), int(origin[end])))
+        return [Occurrence(*pair, 0, *extent) for pair, extent in first.items()]
+
+
 class PassageIndex:
     """The q-grams of normalised passages, listed by a hash. A collision only adds a candidate."""
 

@@ -8,7 +8,7 @@ from holdfast.llm import qgrams
 from holdfast.llm.decontamination import benchmark_matches, contamination_report, drop_contaminated
 from holdfast.llm.qgrams import PassageIndex, Tolerance
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, in_order, odd_documents, pairs, prose
-from tests.support import AS_IF_LARGE, settings
+from tests.support import AS_IF_LARGE, all_plans, settings
 
 ITEM = prose("item", 36)
 
@@ -95,6 +95,26 @@ def test_a_benchmark_in_several_blocks_gives_the_same_matches(spark):
     assert pairs(blocked, *blocked.columns) == pairs(whole, *whole.columns)
 
 
+def test_the_corpus_is_read_once_for_any_number_of_blocks(spark, tmp_path):
+    documents(spark, [ITEM]).write.parquet(str(tmp_path / "corpus"))
+    table, items = spark.read.parquet(str(tmp_path / "corpus")), benchmark(spark, (1, ITEM))
+    plans = all_plans(lambda: benchmark_matches(table, items, passages_per_block=2))
+    assert sum(plan.count("FileScan") for plan in plans) == 1
+
+
+def test_short_items_match_exactly_and_tiny_ones_only_a_whole_text(spark):
+    items = benchmark(spark, (1, "What is the capital of France?"), (2, "Yes, sir"))
+    texts = [
+        "😀 Quiz: what  is the capital of FRANCE",
+        "What is the capital of Frances?",
+        "What is the capitol of France?",
+        " yes sir!",
+        "He said yes, sir.",
+    ]
+    found = benchmark_matches(documents(spark, texts), items)
+    assert pairs(found, "doc_id", "item_id", "start", "end") == [(0, 1, 8, 38), (3, 2, 1, 8)]
+
+
 def test_odd_rows_and_items_are_judged_by_their_own_texts(spark):
     ending, other = LONG_TEXT[-150:], prose("another of that id")[200:400]
     too_short = [(2, None), (3, ""), (4, "the")]
