@@ -7,7 +7,8 @@ role ``tool``.
 
 Logs list calls in any order and results as they happened to arrive. Here calls and results are
 joined by their id and put into an order in which nothing precedes what it depends on: a message's
-calls follow it, each after the calls whose results it uses, and each result follows its call.
+calls follow it, each after the calls whose results it uses, and each result follows its call. A
+call that was logged before one that it needs moves behind that one's message.
 """
 
 from __future__ import annotations
@@ -26,9 +27,11 @@ from holdfast.functions.expressions import (
     one_of,
     record,
 )
+from holdfast.llm.call_order import LAST, moved_calls, place_in_message, waves
 from holdfast.llm.json_schema import NO_ERRORS, Schema, schema_errors
 from holdfast.llm.numbering import number_by_lanes
-from holdfast.operators.rows import rows_with, rows_without
+from holdfast.operators.keys import KeySet
+from holdfast.operators.rows import stack
 from holdfast.operators.skew import join_skewed
 from holdfast.sources.scratch import broadcast_if_small, store_columns
 
@@ -40,7 +43,8 @@ _OPTIONAL_COLUMNS = {
     "tool_call_id": "string",
 }
 _REFERENCE = r'[{]"[$]result":("(?:[^"\\]++|\\.)*+")[}]'
-_LAST = 2**63 - 1
+_EXPONENT = r"-?(?:0|[1-9]\d*+)(?:[.]\d++)?[eE][+-]?\d++"
+_JSON_TOKEN = rf'(?s)"(?:[^"\\]++|\\.)*+"?|{_EXPONENT}|[\d.]++|[^"\d.-]++|.'
 _TURNS_PER_LANE = 64
 _EVENT_ORDER = ("place", "kind", "turn", "json")
 
@@ -54,8 +58,9 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
     with calls but no text gets no row of its own.
 
     Nothing else is dropped; faults are named in ``problems``. A result stays where it was logged
-    unless exactly one call has its id. Calls in a cycle come last in their message. Arguments that
-    are no JSON are kept as a string, and null ones count as ``{}``.
+    unless exactly one call has its id. Of several calls with an id, one in the same message is
+    meant, or else the first. Calls in a cycle come last in the latest of their messages. Arguments
+    that are no JSON are kept as a string, and null ones count as ``{}``.
 
     A null text is written as empty, and a long one whole. Null turns come last, and all null
     conversation ids are one conversation. Messages of one turn go by role and then by a hash.
@@ -64,17 +69,27 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
     return _numbered(_linked_events(_prepared(messages), tools))
 
 
-def transcripts(events: DataFrame, events_per_part: int = EVENTS_PER_PART) -> DataFrame:
+def transcripts(events: DataFrame, events_per_part: int | None = EVENTS_PER_PART) -> DataFrame:
     """The rows of ``link_tool_calls`` as one JSON document per conversation.
 
-    A conversation with more than ``events_per_part`` goes on in further parts, numbered from 0, so
-    that no row grows without bound. Each part has its counts and its distinct ``problems``.
+    A conversation with more than ``events_per_part`` goes on in further parts, which ascend from 0,
+    so that no row grows without bound. A call's results always stay in its part. With None, no
+    conversation is cut. Each part has its counts and its distinct ``problems``.
     """
-    return _gathered(events, f"position DIV {events_per_part:d}", ["position"])
+    if events_per_part is None:
+        return _gathered(events, "0L", ["position"])
+    events = store_columns(events).selectExpr(
+        "*", f"position DIV {events_per_part:d} AS part", "struct(conv_id, call_id) AS link"
+    )
+    extent = {"calls": "count_if(kind = 'call')", "first": "min(part)", "last": "max(part)"}
+    exchanges = events.where("call_id IS NOT NULL").groupBy("link").agg(*named(extent))
+    cut = broadcast_if_small(exchanges.where("calls = 1 AND first < last").select("link", "first"))
+    rejoined = join_skewed(events, cut, ["link"], "left")
+    return _gathered(rejoined, "coalesce(first, part)", ["position"])
 
 
 def format_conversations(
-    messages: DataFrame, tools: Mapping[str, Schema], events_per_part: int = EVENTS_PER_PART
+    messages: DataFrame, tools: Mapping[str, Schema], events_per_part: int | None = EVENTS_PER_PART
 ) -> DataFrame:
     """The ``transcripts`` of ``link_tool_calls``, for callers who need no rows in between.
 
@@ -83,26 +98,29 @@ def format_conversations(
     """
     messages, conversation = _prepared(messages), "struct(conv_id) AS conversation"
     events = _linked_events(messages, tools).selectExpr("*", conversation)
-    long = broadcast_if_small(
+    if events_per_part is None:
+        return _gathered(events, "0L", _EVENT_ORDER)
+    long = KeySet(
         messages.groupBy("conv_id")
         .agg(F.expr("sum(1 + size(calls)) AS most_events"))
         .where(f"most_events > {events_per_part:d}")
         .selectExpr(conversation)
     )
-    if long.isEmpty():
+    if not long.count():
         return _gathered(events, "0L", _EVENT_ORDER)
-    continued = transcripts(_numbered(rows_with(events, long)), events_per_part)
-    return _gathered(rows_without(events, long), "0L", _EVENT_ORDER).union(continued)
+    continued = transcripts(_numbered(store_columns(long.pick(events))), events_per_part)
+    return _gathered(long.drop(events), "0L", _EVENT_ORDER).union(continued)
 
 
 def _linked_events(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     calls = store_columns(_calls(messages, tools))
     results = messages.where("is_result").selectExpr("*", "struct(conv_id, call_id) AS link")
-    ledger = store_columns(_ledger(calls, results)).hint("shuffle_hash")
+    ledger = store_columns(_ledger(calls, results))
+    amendments = broadcast_if_small(_amendments(calls, ledger))
     return (
         _message_events(messages)
-        .unionByName(_call_events(calls, ledger))
-        .unionByName(_result_events(results, ledger))
+        .unionByName(_call_events(calls, ledger, amendments))
+        .unionByName(_result_events(results, ledger, amendments))
     )
 
 
@@ -130,12 +148,6 @@ def _canonical(fields: Mapping[str, str]) -> str:
     return f"to_json({record(dict(sorted(fields.items())))}, map('ignoreNullFields', 'false'))"
 
 
-def _place(wave: str = "0L", index: str = "0") -> str:
-    """What the rows of a conversation sort by. A message comes before the waves of its calls."""
-    message = {"turn": f"coalesce(turn, {_LAST})", "role": "role_rank", "digest": "digest"}
-    return record({**message, "wave": wave, "index": index})
-
-
 def _prepared(messages: DataFrame) -> DataFrame:
     given = {
         name: name if name in messages.columns else f"CAST(NULL AS {data_type})"
@@ -157,8 +169,12 @@ def _prepared(messages: DataFrame) -> DataFrame:
 
 
 def _calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
-    """One row per call, with its place, the ids that it ``needs``, and what it shows by itself."""
-    parsed = "transform(calls, call -> try_parse_json(coalesce(call.arguments, '{}')))"
+    """One row per call, with its place and what it shows by itself.
+
+    Of the calls that it needs, it has the places of its ``siblings`` and the ids of the ``others``.
+    """
+    text = _without_exponents("coalesce(call.arguments, '{}')")
+    parsed = f"transform(calls, call -> try_parse_json({text}))"
     references = f"regexp_extract_all(coalesce(to_json(given), ''), {literal(_REFERENCE)})"
     needs = f"transform(all_parsed, given -> transform({references}, id -> string(parse_json(id))))"
     checked = first_match(
@@ -171,27 +187,30 @@ def _calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     faults = {
         "missing_call_id": "call_id IS NULL",
         "unknown_tool": f"({one_of('name', tools)}) IS NOT TRUE",
-        "dependency_cycle": "wave IS NULL",
     }
     arguments = "coalesce(parsed, CAST(arguments AS variant))"
     call = record({"arguments": arguments, "id": "call_id", "name": "name"})
     message = ("conv_id", "turn", "role_rank", "digest")
+    positions = "transform(all_needs[i], id -> int(array_position(calls.id, id)) - 1)"
+    sibling = place_in_message(f"coalesce(all_wave[at], {LAST})", "at")
     each = {
         "index": "i",
         "call_id": "call.id",
         "name": "call.name",
         "arguments": "call.arguments",
-        **{name: f"all_{name}[i]" for name in ("parsed", "needs", "wave")},
+        **{name: f"all_{name}[i]" for name in ("parsed", "wave")},
+        "siblings": f"transform(array_remove({positions}, -1), at -> {sibling})",
+        "others": "array_except(all_needs[i], calls.id)",
     }
     return (
         messages.where("size(calls) > 0")
         .selectExpr(*message, "calls", f"{evaluated_once(parsed)} AS all_parsed")
         .selectExpr("*", f"{evaluated_once(needs)} AS all_needs")
-        .selectExpr("*", f"{evaluated_once(_waves('calls.id', 'all_needs'))} AS all_wave")
+        .selectExpr("*", f"{evaluated_once(waves('calls.id', 'all_needs'))} AS all_wave")
         .selectExpr(*message, f"inline(transform(calls, (call, i) -> {record(each)}))")
         .selectExpr(
-            *("conv_id", "turn", "call_id", "name", "needs"),
-            f"{_place(f'coalesce(wave, {_LAST})', 'index')} AS place",
+            *("conv_id", "turn", "call_id", "name", "siblings", "others"),
+            f"{place_in_message(f'coalesce(wave, {LAST})', 'index')} AS place",
             "struct(conv_id, call_id) AS link",
             f"{_canonical({'role': literal('assistant'), 'tool_call': call})} AS json",
             f"concat({labels_where(faults)}, {checked}) AS problems",
@@ -199,21 +218,13 @@ def _calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     )
 
 
-def _waves(ids: str, needs: str) -> str:
-    """Kahn's topological sort of one message's calls, by waves.
-
-    A call joins the first wave in which none of the calls that it needs is still waiting. Calls in
-    a cycle, and those that need them, get null: the sort ends with the first empty wave.
-    """
-    waiting = f"filter({ids}, (id, i) -> waves[i] IS NULL)"
-    joins = f"IF(size(array_intersect({needs}[i], waiting)) = 0, wave, NULL)"
-    advanced = f"transform(waves, (w, i) -> coalesce(w, {joins}))"
-    step = f"transform(array({waiting}), waiting -> {advanced})"
-    goes_on = "exists(waves, w -> w IS NULL) AND (wave = 1 OR array_contains(waves, wave - 1))"
-    return (
-        f"aggregate(sequence(1L, size({ids})), transform({ids}, id -> CAST(NULL AS bigint)),"
-        f" (waves, wave) -> IF({goes_on}, {step}[0], waves))"
-    )
+def _without_exponents(json: str) -> str:
+    """JSON text with numbers such as ``1e2`` written out, wherever a decimal can hold them."""
+    decimal = "try_cast(token AS decimal(38,18))"
+    fits = f"token RLIKE {literal(f'^{_EXPONENT}$')} AND double({decimal}) = double(token)"
+    written = f"token -> IF({fits}, to_json(CAST({decimal} AS variant)), token)"
+    tokens = f"regexp_extract_all({json}, {literal(_JSON_TOKEN)}, 0)"
+    return f"IF({json} RLIKE '[0-9][eE]', array_join(transform({tokens}, {written}), ''), {json})"
 
 
 def _ledger(calls: DataFrame, results: DataFrame) -> DataFrame:
@@ -234,34 +245,56 @@ def _message_events(messages: DataFrame) -> DataFrame:
     spoken = messages.where("NOT is_result AND (text <> '' OR size(calls) = 0)")
     faults = {"unknown_role": f"({one_of('role', ROLES)}) IS NOT TRUE"}
     json = _canonical({"role": "role", "content": "text"})
-    return _events(spoken, "message", json, labels_where(faults), _place())
+    return _events(spoken, "message", json, labels_where(faults), place_in_message())
 
 
-def _call_events(calls: DataFrame, ledger: DataFrame) -> DataFrame:
-    calls = calls.selectExpr("*", "struct(conv_id, place) AS caller")
-    needed = calls.selectExpr("caller", "explode(needs) AS call_id").selectExpr(
+def _amendments(calls: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Each ``caller`` with an unknown or later dependency, or that has to move, and where to."""
+    callers = calls.selectExpr("*", "struct(conv_id, place) AS caller")
+    needed = callers.selectExpr("caller", "explode(others) AS call_id").selectExpr(
         "caller", "struct(caller.conv_id, call_id) AS link"
     )
+    afar = join_skewed(needed, ledger.hint("shuffle_hash"), ["link"], "left")
+    near = callers.selectExpr("caller", "explode(siblings) AS place")
+    sources = near.union(afar.select("caller", "first.place"))
+    edges = store_columns(sources.selectExpr("caller", "struct(caller.conv_id, place) AS source"))
     unmet = {
-        "unknown_dependency": "bool_or(first IS NULL)",
-        "forward_dependency": "bool_or(first.place.turn > caller.place.turn)",
+        "unknown_dependency": "source.place IS NULL",
+        "forward_dependency": "source.place.turn > caller.place.turn",
+    }
+    faulty = edges.where(" OR ".join(unmet.values())).select("caller", *named(unmet))
+    merged = {"moved_to": "max(moved_to)", **{name: f"bool_or({name})" for name in unmet}}
+    moved = moved_calls(edges.where("source.place IS NOT NULL"))
+    return stack([faulty, moved]).groupBy("caller").agg(*named(merged))
+
+
+def _amended(rows: DataFrame, place: str, amendments: DataFrame) -> DataFrame:
+    callers = rows.selectExpr("*", f"struct(conv_id, {place} AS place) AS caller")
+    amended = join_skewed(callers, amendments, ["caller"], "left")
+    return amended.withColumn("place", F.coalesce("moved_to", "caller.place"))
+
+
+def _call_events(calls: DataFrame, ledger: DataFrame, amendments: DataFrame) -> DataFrame:
+    # Only the exceptions are joined. While they are few, no call's text is shuffled for them.
+    unpaired = broadcast_if_small(ledger.where("n_calls > 1 OR n_results = 0").drop("first"))
+    judged = _amended(join_skewed(calls, unpaired, ["link"], "left"), "place", amendments)
+    faults = {
+        "dependency_cycle": f"place.wave = {LAST}",
+        "duplicate_call_id": "n_calls > 1",
+        "missing_result": "call_id IS NULL OR n_results = 0",
+        **{name: name for name in ("unknown_dependency", "forward_dependency")},
     }
-    sources = join_skewed(needed, ledger, ["link"], "left")
-    dependencies = sources.groupBy("caller").agg(*named(unmet))
-    linked = join_skewed(calls, ledger, ["link"], "left")
-    faults = {"duplicate_call_id": "n_calls > 1", "missing_result": "coalesce(n_results, 0) = 0"}
-    problems = f"concat(problems, {labels_where(faults | {name: name for name in unmet})})"
-    judged = join_skewed(linked, dependencies, ["caller"], "left")
-    return _events(judged, "call", "json", problems, "place")
+    return _events(judged, "call", "json", f"concat(problems, {labels_where(faults)})", "place")
 
 
-def _result_events(results: DataFrame, ledger: DataFrame) -> DataFrame:
+def _result_events(results: DataFrame, ledger: DataFrame, amendments: DataFrame) -> DataFrame:
     faults = {
         "orphan_result": "first IS NULL",
         "duplicate_call_id": "n_calls > 1",
         "duplicate_result": "n_calls = 1 AND n_results > 1",
     }
-    name, place = "IF(n_calls = 1, first.name, NULL)", f"IF(n_calls = 1, first.place, {_place()})"
+    name, place = "IF(n_calls = 1, first.name, NULL)", f"IF(n_calls = 1, first.place, {place_in_message()})"
     fields = {"role": "'tool'", "content": "text", "name": name, "tool_call_id": "call_id"}
-    linked = join_skewed(results, ledger, ["link"], "left")
-    return _events(linked, "result", _canonical(fields), labels_where(faults), place)
+    linked = join_skewed(results, ledger.hint("shuffle_hash"), ["link"], "left")
+    placed = _amended(linked, place, amendments)
+    return _events(placed, "result", _canonical(fields), labels_where(faults), "place")

@@ -164,6 +164,47 @@ def test_calls_follow_all_that_they_need_in_random_graphs(spark):
     assert not needs
 
 
+def test_graphs_spread_over_rows_and_turns_are_ordered_and_their_cycles_named(spark):
+    draw, rows, graphs = random.Random(1), [], {}
+    for conv_id in range(120):
+        ids = [f"c{number}" for number in range(draw.randint(2, 6))]
+        earlier = (ids if conv_id % 3 == 0 else ids[:number] for number in range(len(ids)))
+        needs = {i: draw.sample(some, draw.randint(0, len(some[:2]))) for i, some in zip(ids, earlier)}
+        logged = {call_id: (draw.randint(0, 2), draw.randint(0, 1)) for call_id in ids}
+        for message in set(logged.values()):
+            own = (call(i, *needs[i]) for i in ids[::-1] if logged[i] == message)
+            rows.append(calling(conv_id, 2 * message[0], *own))
+        rows += [result(conv_id, draw.randint(0, 9), call_id) for call_id in ids]
+        rows += [(conv_id, turn, "user", "next", None, None) for turn in (1, 3)]
+        graphs[conv_id] = needs, logged
+
+    for conv_id, events in linked(spark, *rows).items():
+        needs, logged = graphs.pop(conv_id)
+        reach = {call_id: set(needed) for call_id, needed in needs.items()}
+        for _ in needs:
+            reach = {i: found.union(*(reach[j] for j in found)) for i, found in reach.items()}
+        cyclic, done, turn = {i for i in reach if i in reach[i]}, set(), 0
+        for event, following in zip(events, events[1:]):
+            turn += event.kind == "message"
+            if event.kind == "call":
+                own = event.call_id
+                assert (following.kind, following.call_id) == ("result", own)
+                assert turn == max(logged[i][0] for i in {own, *reach[own]})
+                if "dependency_cycle" in event.problems:
+                    assert cyclic & reach[own]
+                else:
+                    assert own not in cyclic and set(needs[own]) <= done
+                done.add(own)
+        assert done == needs.keys()
+    assert not graphs
+
+
+def test_a_number_has_one_spelling_and_strings_keep_theirs(spark):
+    arguments = '[1e2, 100, 100.0, 1E+7, 10000000, -2.50e-3, -0.0025, "1e2 \\" 3e4"]'
+    (event,) = linked(spark, calling(1, 0, ("a", "any", arguments)))[1]
+    assert '[100,100,100,10000000,10000000,-0.0025,-0.0025,"1e2 \\" 3e4"]' in event.json
+
+
 def test_every_fault_is_named_and_nothing_is_dropped(spark):
     found = linked(
         spark,
@@ -177,9 +218,10 @@ def test_every_fault_is_named_and_nothing_is_dropped(spark):
     )
     problems = {k: [(e.call_id, *e.problems) for e in events] for k, events in found.items()}
     assert problems[1] == [
-        *(("c", "forward_dependency"), ("c",), ("d", "unknown_dependency"), ("d",)),
+        *(("d", "unknown_dependency"), ("d",)),
         *(("a", "dependency_cycle"), ("a",), ("b", "dependency_cycle"), ("b",)),
         *(("later",), ("later", "duplicate_result"), ("later", "duplicate_result")),
+        *(("c", "forward_dependency"), ("c",)),
     ]
     assert problems[2] == [
         *(("a", "invalid_json"), ("a",), ("b", "$.city: required"), ("b",)),

@@ -42,5 +42,14 @@ def test_short_and_long_conversations_equal_their_numbered_rows(
     assert len(found) == parts
 
 
+@pytest.mark.parametrize(("per_part", "sizes"), [(4, [5, 4, 2]), (None, [11])])
+def test_no_cut_parts_a_call_from_its_result(spark, per_part, sizes):
+    rows = [(1, 0, "user", "Go", None, None)]
+    rows += [row for n in "12345" for row in (calling(1, int(n), call(n)), result(1, 9, n))]
+    parts = format_conversations(spark.createDataFrame(rows, MESSAGES), TOOLS, per_part).collect()
+    assert [part.n_events for part in sorted(parts)] == sizes
+    assert all(part.n_calls == part.n_results for part in parts)
+
+
 def test_an_empty_table_has_no_rows(messages):
     assert format_conversations(messages.limit(0), TOOLS).collect() == []
