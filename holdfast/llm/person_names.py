@@ -21,9 +21,31 @@ GIVEN_NAMES = {
     ("Greek", "female"): "Αγγελική Βασιλική Δήμητρα Ελένη Ιωάννα Κατερίνα Μαρία Χριστίνα".split(),
     ("Greek", "male"): "Ανδρέας Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Χρήστος".split(),
 }
+ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names]
 
-# Forms of address that come before a name.
-TITLES = ("Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Frau", "Mme", "Mlle", "Sr", "Sra")
+# The last letters of most female given names in those scripts.
+FEMALE_LAST_LETTERS = "aeiyаяαηάή"
+
+# Forms of address that come before a name, by the gender that they show, and those that follow it.
+TITLES = {
+    "female": ("Mrs", "Ms", "Miss", "Frau", "Mme", "Mlle", "Sra", "السيدة", "श्रीमती"),
+    "male": ("Mr", "Herr", "Sr", "السيد", "श्री"),
+    None: ("Dr", "Prof"),
+}
+TRAILING_TITLES = ("先生", "女士", "さん", " 씨")
+
+# What forms write before a colon and a name.
+LABELS = ("Name", "Full name", "Nom", "Nombre", "Имя", "姓名", "氏名", "이름", "성명", "الاسم", "नाम")
+
+# Everyday words that often start a sentence, and that are never taken for part of a name.
+SENTENCE_STARTS = """
+    After All Also And As At But By Dear For From Here How However If In It Its Not Now On Once Our
+    Please Regards She Thank Thanks That The Their Then There These They This Those We What When
+    Where Which While Who Why With Yes You Your
+    Aber Bitte Der Die Ein Eine Er Es Ich Sie Und Wir
+    Elle Et Il Ils Je Les Mais Merci Nous Une Vous
+    El Ella Gracias Los Pero Por Una
+    """.split()
 
 # Words in lower case that lead up to a surname.
 SURNAME_PARTICLES = ("da", "de", "de la", "del", "di", "du", "van", "van den", "van der", "von")

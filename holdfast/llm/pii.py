@@ -3,7 +3,7 @@
 Email and IP addresses, personal names, and phone, card, European bank account and social security
 numbers get surrogates of the same type, script, gender and format, derived from a secret key.
 Throughout the corpus, one entity has one surrogate however it is written, and two entities never
-have the same.
+have the same. ``name_finding`` says which words are taken for names.
 """
 
 from __future__ import annotations
@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.expressions import evaluated_once
+from holdfast.functions.expressions import evaluated_once, named, one_of
 from holdfast.llm.documents import with_current_length
+from holdfast.llm.name_finding import find_names
 from holdfast.llm.pii_entities import (
     EXACT_FORMAT_ATTEMPTS,
+    LOOSENED_KINDS,
     candidate,
     identity_of,
     keyed_digest,
@@ -24,29 +26,35 @@ from holdfast.llm.pii_entities import (
 )
 from holdfast.operators.rows import rows_with, stack
 from holdfast.operators.skew import join_skewed
-from holdfast.sources.scratch import materialize, store_columns
+from holdfast.sources.scratch import broadcast_if_small, materialize, store_columns
 
 MAX_ATTEMPTS = 64
 
 _ENTITY = ["kind", "identity"]
 _CLAIM = ["kind", "surrogate"]
+_COUNTS = {"n_replaced": "int(count(surrogate))", "n_loosened": "int(count_if(loosened))"}
 
 
 def replace_personal_data(documents: DataFrame, key: bytes) -> DataFrame:
     """All rows and columns of the documents with surrogates in the text, and ``n_replaced``.
 
-    Only documents with a mention are stored and shuffled. Whoever has the key, or can read the
-    query plans that are made from it, can test guesses against the surrogates.
+    ``n_loosened`` counts the replacements that may not have their mention's exact format, because
+    nearly all values of that format were taken.
+
+    Only documents with a mention are stored and shuffled, unless so many have names that their list
+    cannot be broadcast. Whoever has the key, or can read the query plans that are made from it, can
+    test guesses against the surrogates.
 
     A null text stays null, a text without mentions stays as it is, and a long one is searched
     whole. Ids play no part, so rows with a null or repeated one are all kept. Where mentions
-    overlap, the leftmost wins. ``n_chars`` follows the new text, an input column ``n_replaced``
-    is replaced, and an empty table gives no rows.
+    overlap, the leftmost wins. ``n_chars`` follows the new text, input columns named like the
+    two counts are replaced, and an empty table gives no rows.
     """
-    rows = (
-        documents.drop("n_replaced")
-        .selectExpr("struct(*) AS row", "coalesce(text, '') AS text")
-        .selectExpr("*", f"{evaluated_once(mention_pattern('text'))} AS pattern")
+    rows = documents.drop(*_COUNTS).selectExpr("struct(*) AS row", "coalesce(text, '') AS text")
+    rows = rows.selectExpr("*", "xxhash64(text) AS digest")
+    names = find_names(rows)
+    rows = join_skewed(rows, broadcast_if_small(names.by_text), ["digest"], "left").selectExpr(
+        "*", f"{evaluated_once(mention_pattern('text', 'names'))} AS pattern"
     )
     has_mention = "IF(pattern = '', FALSE, text RLIKE pattern)"
     # Once stored, the row number is stable under retries, and it tells repeated rows apart.
@@ -60,11 +68,11 @@ def replace_personal_data(documents: DataFrame, key: bytes) -> DataFrame:
     )
     pieces = "(gap, replacement) -> gap || coalesce(replacement, '')"
     text = F.expr(f"array_join(zip_with(split(row.text, pattern), replacements, {pieces}), '')")
-    rewritten = touched.join(_replacements(touched, key), "number").select(
-        F.col("row").withField("text", text).alias("row"), F.size("replacements").alias("count")
+    rewritten = touched.join(_replacements(touched, names.genders, key), "number").select(
+        F.col("row").withField("text", text).alias("row"), *_COUNTS
     )
-    rewritten = with_current_length(rewritten.selectExpr("row.*", "count AS n_replaced"))
-    return rows.where(f"NOT {has_mention}").selectExpr("row.*", "0 AS n_replaced").union(rewritten)
+    untouched = rows.where(f"NOT {has_mention}").selectExpr("row.*", *(f"0 {n}" for n in _COUNTS))
+    return untouched.union(with_current_length(rewritten.select("row.*", *_COUNTS)))
 
 
 def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
@@ -72,17 +80,17 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
 
     In each round every open entity proposes one. A proposal fails if it is an earlier round's
     surrogate, or a real entity of the corpus, or if a smaller identity proposes it too. After
-    several failures the format is loosened, and after as many again a real entity other than
-    oneself will do. Given names are permuted among themselves and never fail.
+    several failures the format is ``loosened``. A name with a ``gender`` is a given name. The
+    listed given names, which identify nobody, are permuted among themselves and never fail.
     """
     if not key:
         raise ValueError("surrogates need a secret key")
-    pending = entities = materialize(entities.select(*_ENTITY).distinct())
-    real = entities.where("kind <> 'given_name'").selectExpr("kind", "identity AS surrogate")
-    settled = [entities.selectExpr("*", "identity AS surrogate").limit(0)]
+    pending = entities = materialize(entities.select(*_ENTITY, "gender").distinct())
+    real = entities.where("kind <> 'listed_name'").selectExpr("kind", "identity AS surrogate")
+    settled = []
     for attempt in range(MAX_ATTEMPTS):
         proposals = materialize(_proposals(pending, key, attempt))
-        taken = stack([*settled, real] if attempt < 2 * EXACT_FORMAT_ATTEMPTS else settled)
+        taken = stack([*settled, real])
         if attempt:
             # Few entities are still open, so their proposals narrow the rest before it is shuffled.
             taken = rows_with(taken, proposals.select(*_CLAIM))
@@ -91,12 +99,15 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
         judged = materialize(
             proposals.join(clashes.distinct(), _CLAIM, "left").selectExpr(
                 *_ENTITY,
+                "gender",
                 "surrogate",
                 f"clashes IS NULL AND surrogate <> identity AND {is_first} AS granted",
             )
         )
-        settled.append(judged.where("granted").drop("granted"))
-        pending = judged.where("NOT granted").select(*_ENTITY)
+        loosened = one_of("kind", LOOSENED_KINDS if attempt >= EXACT_FORMAT_ATTEMPTS else ())
+        granted = judged.where("granted")
+        settled.append(granted.selectExpr(*_ENTITY, "surrogate", f"{loosened} AS loosened"))
+        pending = judged.where("NOT granted").select(*_ENTITY, "gender")
         if pending.isEmpty():
             return stack(settled)
     raise RuntimeError(f"{pending.count()} entities found no free surrogate of their format")
@@ -106,20 +117,20 @@ def _proposals(entities: DataFrame, key: bytes, attempt: int) -> DataFrame:
     own = keyed_digest(key, f"concat_ws(':', kind, '{attempt}', identity)")
     # Addresses at one domain get addresses at one made-up domain.
     domain = keyed_digest(key, "'domain:' || substring_index(identity, '@', -1)")
-    made = candidate("kind", "identity", "seeds[0]", "seeds[1]", key, attempt)
-    seeded = entities.selectExpr(*_ENTITY, f"{evaluated_once(f'array({own}, {domain})')} AS seeds")
-    return seeded.selectExpr(*_ENTITY, f"{made} AS surrogate")
+    made = candidate("kind", "identity", "gender", "seeds[0]", "seeds[1]", key, attempt)
+    seeded = entities.selectExpr("*", f"{evaluated_once(f'array({own}, {domain})')} AS seeds")
+    return seeded.selectExpr(*entities.columns, f"{made} AS surrogate")
 
 
-def _replacements(touched: DataFrame, key: bytes) -> DataFrame:
-    """For each row ``number``, the texts that replace its mentions, in order."""
+def _replacements(touched: DataFrame, genders: DataFrame, key: bytes) -> DataFrame:
+    """For each row ``number``, the texts that replace its mentions, in order, and the counts."""
     mentions = (
         touched.selectExpr("number", "posexplode(mentions) AS (place, mention)")
         .selectExpr("*", f"{evaluated_once(kind_of('mention'))} AS kind")
         .selectExpr("*", f"{identity_of('kind', 'mention')} AS identity")
     )
-    written = join_skewed(mentions, assign_surrogates(mentions, key), _ENTITY, "inner").selectExpr(
-        "number", "place", f"{written_like('kind', 'mention', 'surrogate')} AS text"
-    )
-    in_order = "sort_array(collect_list(struct(place, text))).text AS replacements"
-    return written.groupBy("number").agg(F.expr(in_order))
+    entities = mentions.select(*_ENTITY).dropna().distinct().join(genders, "identity", "left")
+    text = f"IF(kind IS NULL, mention, {written_like('kind', 'mention', 'surrogate')}) AS text"
+    written = join_skewed(mentions, assign_surrogates(entities, key), _ENTITY, "left")
+    in_order = {"replacements": "sort_array(collect_list(struct(place, text))).text"}
+    return written.selectExpr("*", text).groupBy("number").agg(*named(in_order | _COUNTS))

@@ -11,17 +11,18 @@ import hashlib
 import hmac
 
 from holdfast.functions.expressions import first_label, first_match, literal, one_of
+from holdfast.llm.name_finding import UNSPACED
 from holdfast.llm.person_names import (
+    ALL_GIVEN_NAMES,
     ALPHABETS,
     GENDERED_ENDINGS,
     GIVEN_NAMES,
     SCRIPT_LETTERS,
-    SURNAME_PARTICLES,
-    TITLES,
 )
 
-# From this attempt on, an entity's format has proved too crowded and is loosened.
+# From this attempt on, the format of an entity of these kinds has proved too crowded and is loosened.
 EXACT_FORMAT_ATTEMPTS = 8
+LOOSENED_KINDS = ("email", "ip", "ipv6", "name")
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _NUMBERS = {
@@ -71,40 +72,42 @@ _IBAN_SHAPES = "|".join(
 )
 _IBAN = rf"(?={_IBAN_START})(?<![\p{{L}}\d])(?:{_IBAN_SHAPES})(?![\p{{L}}\d])"
 
-_ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names]
-_CAPITAL_AHEAD = r"(?=\p{Lu})(?<!\p{L})"
-_NAME_WORD = r"\p{L}{2,}"
-_FULL_NAME = (
-    rf"{_CAPITAL_AHEAD}(?:(?:{'|'.join(TITLES)})\.? |(?:{'|'.join(_ALL_GIVEN_NAMES)}) ){{1,4}}"
-    rf"(?:(?:{'|'.join(SURNAME_PARTICLES)}) )?"
-    r"(?:\p{Lu}(?:\. |'))?\p{Lu}\p{L}*\p{Ll}(?:-\p{Lu}\p{L}+)?"
-)
+_LISTED_NAMES = [name.lower() for name in ALL_GIVEN_NAMES]
+# What goes before and after some words in a pattern that finds them wherever they are capitalised.
+_NAME_START = rf"(?=[\p{{Lu}}\p{{Lo}}])(?:(?<![\p{{L}}\p{{M}}])|(?={UNSPACED}))(?iu:"
+_NAME_END = rf")(?:(?![\p{{L}}\p{{M}}])|(?<={UNSPACED}))"
 
 
-def mention_pattern(text: str) -> str:
+def mention_pattern(text: str, names: str) -> str:
     """The regular expression for all mentions in this text; empty if there can be none.
 
-    A name is a title or a known given name, perhaps a particle, and then a capitalised word. Its
-    capitalised words go into the pattern, so that they are also found where they stand alone.
+    ``names`` are the words of the names that ``find_names`` found in it, or null.
     """
-    full_names = f"array_join(regexp_extract_all({text}, {literal(_FULL_NAME)}, 0), ' ')"
-    words = f"regexp_extract_all({full_names}, {literal(_NAME_WORD)}, 0)"
-    choices = f"array_join(array_except({words}, {literal(TITLES)}), '|')"
-    whole_word = literal(rf"{_CAPITAL_AHEAD}(?:$0)(?!\p{{L}})".replace("\\", "\\\\"))
+    # The dot of İ becomes a mark of its own in lower case, which no capital would match.
+    choices = f"replace(array_join({names}, '|'), 'i\u0307', 'i')"
     parts = (
         f"IF(contains({text}, '@'), {literal(_EMAIL)}, '')",
         f"IF({text} RLIKE {literal(_IBAN_START)}, {literal(_IBAN)}, '')",
         f"IF(contains({text}, ':') AND {text} RLIKE {literal(_IPV6_START)}, {literal(_IPV6)}, '')",
         f"IF({text} RLIKE '[0-9]', {literal(_NUMBER)}, '')",
-        f"regexp_replace({choices}, '.+', {whole_word})",
+        f"coalesce({literal(_NAME_START)} || {choices} || {literal(_NAME_END)}, '')",
     )
     return f"array_join(array_remove(array({', '.join(parts)}), ''), '|')"
 
 
 def kind_of(mention: str) -> str:
-    """One of email, ipv6, iban, ip, card, ssn, phone, given_name and surname."""
+    """One of email, ipv6, iban, ip, card, ssn, phone, listed_name and name.
+
+    It is null for a bare run of digits that no card could have, such as most order numbers.
+    """
     numbers = {kind: f"{mention} RLIKE {literal(f'^(?:{p})$')}" for kind, p in _NUMBERS.items()}
-    names = {"given_name": one_of(mention, _ALL_GIVEN_NAMES), "surname": "TRUE"}
+    checked = _with_check_digit(f"left({mention}, length({mention}) - 1)")
+    is_valid = f"{mention} RLIKE '^[2-6]' AND {mention} = {checked}"
+    numbers["card"] = f"IF({mention} RLIKE '^[0-9]+$', {is_valid}, {numbers['card']})"
+    names = {
+        "listed_name": one_of(f"lower({mention})", _LISTED_NAMES),
+        "name": _has_property(mention, "L"),
+    }
     is_iban = f"{mention} RLIKE {literal(f'^{_IBAN_START}')}"
     addresses = {"email": f"contains({mention}, '@')", "ipv6": f"contains({mention}, ':')"}
     return first_label({**addresses, "iban": is_iban, **numbers, **names})
@@ -119,7 +122,6 @@ def identity_of(kind: str, mention: str) -> str:
             (f"{kind} = 'ip'", f"regexp_replace({mention}, '(?<![0-9])0+(?=[0-9])', '')"),
             (f"{kind} = 'ipv6'", _ipv6_in_full(mention)),
             (f"{kind} = 'iban'", f"lower(replace({mention}, ' '))"),
-            (f"{kind} = 'given_name'", mention),
         ],
         otherwise=f"lower({mention})",
     )
@@ -141,6 +143,7 @@ def written_like(kind: str, mention: str, surrogate: str) -> str:
             (_is_digits(kind), f"{country} || {poured(national)}"),
             (f"{kind} = 'iban'", f"upper({poured(mention)})"),
             (f"{kind} = 'ipv6'", _ipv6_like(mention, surrogate)),
+            (f"{mention} = upper({mention})", f"upper({surrogate})"),
         ],
         otherwise=f"array_join({cased}, '')",
     )
@@ -154,13 +157,13 @@ def keyed_digest(key: bytes, message: str) -> str:
 
 
 def candidate(
-    kind: str, identity: str, seed: str, domain_seed: str, key: bytes, attempt: int
+    kind: str, identity: str, gender: str, seed: str, domain_seed: str, key: bytes, attempt: int
 ) -> str:
     """A made-up identity of the same kind and shape, drawn from secret seeds.
 
     A card keeps its first digit and a bank account its country, and both get valid check digits.
-    An address keeps its top-level domain, and a surname its gendered ending. A given name becomes
-    another of its script and gender.
+    An address keeps its top-level domain, and a surname its gendered ending. A listed given name
+    becomes another of its script and gender, and any other name with a ``gender`` a blend of such.
     """
     loose = attempt >= EXACT_FORMAT_ATTEMPTS
     extra = max(0, attempt + 1 - EXACT_FORMAT_ATTEMPTS)
@@ -176,8 +179,9 @@ def candidate(
         "ipv6": _ipv6_address(identity, seed, loose),
         "card": _with_check_digit(f"left({identity}, 1) || {account}"),
         "iban": _iban(f"left({identity}, 2)", _scrambled(f"substr({identity}, 5)", seed)),
-        "given_name": _next_given_name(identity, key),
-        "surname": f"{_scrambled(stem, seed)} || regexp_extract({identity}, {gendered}, 0)",
+        "listed_name": _next_given_name(identity, key),
+        "name": f"coalesce({_blended_name(identity, gender, seed, attempt)},"
+        f" {_scrambled(stem, seed)} || regexp_extract({identity}, {gendered}, 0))",
     }
     branches = ((f"{kind} = '{name}'", made) for name, made in by_kind.items())
     return first_match(branches, otherwise=_scrambled(identity, seed))
@@ -264,10 +268,26 @@ def _iban(country: str, account: str) -> str:
     return f"transform(array({account}), body -> {country} || {check} || body)[0]"
 
 
+def _blended_name(name: str, gender: str, seed: str, attempt: int) -> str:
+    """The start of one listed given name and the end of another; null without a list to draw from.
+
+    Later attempts put syllables between them. A blend that is itself listed gives the name back,
+    which makes the attempt fail.
+    """
+    lists = first_match(
+        (f"{gender} = '{own}' AND {_has_property(name, f'Is{script}')}", literal(names))
+        for (script, own), names in GIVEN_NAMES.items()
+    )
+    start, end = (f"lower(names[int(pmod(xxhash64({seed}, -{n}), size(names)))])" for n in (1, 2))
+    middle = _scrambled(f"repeat(left({end}, 2), {attempt // 2})", seed)
+    blend = f"transform(array({lists}), names -> left({start}, 2) || {middle} || substr({end}, 3))"
+    return f"transform({blend}, blend -> IF({one_of('blend', _LISTED_NAMES)}, {name}, blend))[0]"
+
+
 def _next_given_name(name: str, key: bytes) -> str:
     """The key orders each list into a ring, so no name maps to itself or shares its successor."""
     pairs = []
     for names in GIVEN_NAMES.values():
         ring = sorted(names, key=lambda given: hmac.digest(key, given.encode(), "sha256"))
         pairs += [f"'{given}', '{after}'" for given, after in zip(ring, [*ring[1:], ring[0]])]
-    return f"map({', '.join(pairs)})[{name}]"
+    return f"map({', '.join(pairs).lower()})[{name}]"

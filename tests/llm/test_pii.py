@@ -4,6 +4,7 @@ All names, addresses and numbers here are made up for the tests.
 """
 
 import hmac
+import random
 import re
 from ipaddress import IPv6Address
 
@@ -12,7 +13,7 @@ import pytest
 from holdfast.llm.person_names import GIVEN_NAMES
 from holdfast.llm.pii import assign_surrogates, replace_personal_data
 from holdfast.llm.pii_entities import keyed_digest
-from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, in_order, odd_documents, pairs
+from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, in_order, odd_documents, pairs, prose
 from tests.support import AS_IF_LARGE, settings
 
 KEY = b"a key for the tests"
@@ -127,6 +128,54 @@ def test_names_keep_their_gender_and_are_followed_through_the_corpus(texts):
     assert surname.istitle() and texts["elsewhere"].startswith(f"Ms {surname}: ")
 
 
+def test_whole_names_are_learned_from_cues_and_followed_into_other_texts(spark):
+    harmless = [
+        "Thanks Mary The report is here. The end.",
+        "Order 4000123412341235 of 2026100412000000 has shipped.",
+        "Brown bread is brown. Product Name: Super Widget",
+        *(f"a brown {thing}" for thing in ("dog", "hat", "box")),
+    ]
+    cases = {
+        "Dr. Kevin Brown and Mrs. Nancy Wilson": r"Dr\. (?P<k>\w+) (?P<b>\w+) and Mrs\. \w+ (?P<w>\w+)",
+        "John Smith": r"(?P<j>\w+) (?P<s>\w+)",
+        "Smith, JOHN SMITH, Kevin Brown, Wilson": r"(?P=s), (?P=j) (?P=s), (?P=k) (?P=b), (?P=w)",
+        "Name: İlkay Okafor": r"Name: \w+ \w+",
+        "Ask Ngozi Eze at ngozi.eze@example.com": r"Ask \w+ \w+ at \S+",
+        "姓名：欧阳娜娜。欧阳娜娜来了": r"姓名：(?P<h>[一-鿿]{4})。(?P=h)来了",
+        "홍길동 씨": "[가-힣]{3} 씨",
+        "الاسم: خالد منصور": "الاسم: [ا-ي]+ [ا-ي]+",
+        "नाम: विकास गुप्ता": "नाम: [ऀ-ॿ]+ [ऀ-ॿ]+",
+    }
+    rows = replaced_texts(spark, [*harmless, *cases], KEY)
+    assert [(row.text, row.n_replaced) for row in rows[:6]] == [(text, 0) for text in harmless]
+    joined = "\n".join(row.text for row in rows[6:])
+    assert re.fullmatch("\n".join(cases.values()), joined, re.IGNORECASE)
+    assert rows[8].text.split(", ")[1].isupper()
+    kept = set(re.findall(r"[\wऀ-ॿ]+", " ".join(cases))) & set(re.findall(r"[\wऀ-ॿ]+", joined))
+    assert kept == {"Dr", "and", "Mrs", "Name", "Ask", "at", "com", "姓名", "씨", "الاسم", "नाम"}
+
+
+def test_planted_names_that_no_list_has_are_all_replaced_one_to_one(spark):
+    draw = random.Random(2)
+    words = draw.sample(sorted({w.title() + "x" for w in re.findall("[a-z]{6}", LONG_TEXT)}), 400)
+    people = [(draw.choice(["Mr.", "Mrs."]), *words[at : at + 2]) for at in range(0, 400, 2)]
+    texts = [f"{prose(n, 20)} {' '.join(person)} agreed." for n, person in enumerate(people)]
+    texts += [f"Then {given} {surname} left; {surname} did." for _, given, surname in people]
+    texts += [prose(number) for number in range(50)]
+    changes = {
+        (old, new)
+        for text, row in zip(texts, replaced_texts(spark, texts, KEY))
+        for old, new in zip(text.split(), row.text.split(), strict=True)
+        if old != new or old in words
+    }
+    surrogate_of = dict(changes)
+    assert len(changes) == len(set(surrogate_of.values()) - set(words)) == 400
+    assert surrogate_of.keys() == set(words)
+    for title, given, _ in people:
+        listed = GIVEN_NAMES["Latin", "male" if title == "Mr." else "female"]
+        assert surrogate_of[given].endswith(tuple(name[2:] for name in listed))
+
+
 def test_surrogates_stay_in_their_script(texts):
     pattern = r"(\w+) [А-ЯЁ][а-яё]{3}ова и (\w+) [Α-Ω][ά-ώ]{5}"
     her, his = re.fullmatch(pattern, texts["scripts"]).groups()
@@ -155,8 +204,11 @@ def test_the_keyed_digest_is_a_standard_hmac(spark, key):
 
 def test_entities_of_a_crowded_format_stay_distinct_and_become_no_real_entity(spark):
     real = {consonant + vowel for consonant in "bcdfghjklmnp" for vowel in "aeiou"}
-    entities = spark.createDataFrame([("surname", name) for name in real] * 2, ["kind", "identity"])
-    assigned = dict(pairs(assign_surrogates(entities, KEY), "identity", "surrogate"))
+    rows = [("name", name, None) for name in real] * 2
+    entities = spark.createDataFrame(rows, "kind string, identity string, gender string")
+    surrogates = assign_surrogates(entities, KEY).collect()
+    assert all(row.loosened == (len(row.surrogate) > 2) for row in surrogates)
+    assigned = {row.identity: row.surrogate for row in surrogates}
     assert set(assigned) == real
     assert len(set(assigned.values()) - real) == len(real)
     assert {len(surrogate) for surrogate in assigned.values()} == {2, 4}
