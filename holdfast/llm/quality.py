@@ -26,7 +26,7 @@ from holdfast.llm.text_profile import (
     terms,
     word_counts,
 )
-from holdfast.operators.keys import KeySet
+from holdfast.operators.bloom import BloomFilter
 from holdfast.operators.skew import join_skewed
 from holdfast.sources.scratch import materialize
 
@@ -179,10 +179,12 @@ def _word_distance(words: list[bytes], reference: Reference) -> float:
 
 
 def _each_text_once(texts: DataFrame) -> DataFrame:
-    """The distinct rows. Only texts that have copies are shuffled to find them."""
+    """The distinct rows. Hardly any text but those that have copies is shuffled to find them."""
     texts = texts.selectExpr("*", "xxhash64(text) AS digest")
-    repeated = KeySet(texts.groupBy("digest").count().where("count > 1"), "digest")
-    return repeated.drop(texts).union(repeated.pick(texts).distinct()).drop("digest")
+    repeated = materialize(texts.groupBy("digest").count().where("count > 1").select("digest"))
+    marked = BloomFilter(repeated, repeated.count()).mark(texts, "may_repeat")
+    once = marked.where("NOT may_repeat").union(marked.where("may_repeat").distinct())
+    return once.select("text", "lang")
 
 
 def _tally(texts: DataFrame, min_words: int) -> DataFrame:
