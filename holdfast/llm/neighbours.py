@@ -138,8 +138,8 @@ def shortlist(
         return np.arange(len(estimates))
     likeliest = np.argpartition(estimates, -first)[-first:]
     in_reach = estimates + bounds >= np.sort(measure(likeliest))[-neighbours]
-    in_reach[likeliest] = True
-    return np.flatnonzero(in_reach)
+    # Copies of a vector have one estimate, so they are all in or all out and can tie fairly.
+    return np.flatnonzero(in_reach | (estimates >= estimates[likeliest].min()))
 
 
 def _search_tile(
