@@ -1,7 +1,7 @@
 """Putting a conversation's tool calls after all that they depend on, in Spark SQL alone.
 
-A call's ``place`` is its message (``turn``, ``role``, ``digest``), its ``wave``, the message that it
-came from if it has moved, and its ``index`` there.
+A call's ``place`` is its message (``turn``, ``role``, ``digest``), its ``wave``, the message that
+it came from if it has moved, and its ``index`` there.
 
 Each message's own calls are sorted into waves inside its row. That settles a log unless some call
 needs one of a later message. Such a call moves behind that message, and so does whatever needs it
@@ -71,7 +71,8 @@ def moved_calls(edges: DataFrame) -> DataFrame:
             return stack([*placed, _placed(waiting, LAST)])
         placed.append(_placed(ready, wave))
         waiting = materialize(missing_from(waiting, ready, "caller"))
-        blocked = join_skewed(blocked, ready.selectExpr("caller AS source"), ["source"], "left_anti")
+        done = ready.selectExpr("caller AS source")
+        blocked = join_skewed(blocked, done, ["source"], "left_anti")
 
 
 def _hosts(edges: DataFrame) -> DataFrame:

@@ -293,7 +293,8 @@ def _result_events(results: DataFrame, ledger: DataFrame, amendments: DataFrame)
         "duplicate_call_id": "n_calls > 1",
         "duplicate_result": "n_calls = 1 AND n_results > 1",
     }
-    name, place = "IF(n_calls = 1, first.name, NULL)", f"IF(n_calls = 1, first.place, {place_in_message()})"
+    name = "IF(n_calls = 1, first.name, NULL)"
+    place = f"IF(n_calls = 1, first.place, {place_in_message()})"
     fields = {"role": "'tool'", "content": "text", "name": name, "tool_call_id": "call_id"}
     linked = join_skewed(results, ledger.hint("shuffle_hash"), ["link"], "left")
     placed = _amended(linked, place, amendments)

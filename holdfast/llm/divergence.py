@@ -53,14 +53,14 @@ class SourceProfiles(NamedTuple):
 def audit_sources(
     documents: DataFrame, min_documents: int = MIN_DOCUMENTS, terms: int = TERMS_PER_SOURCE
 ) -> DataFrame:
-    """Both comparisons as one report: ``lang``, ``source``, ``part``, ``item``, ``value``, ``rank``.
+    """Both comparisons in one report, as an ``item``, ``value`` and ``rank`` for each source.
 
-    The part ``pair`` holds the ``source_divergences``, and ``term`` the ``telling_terms``.
+    The ``part`` ``pair`` holds the ``source_divergences``, and ``term`` the ``telling_terms``.
 
-    A null or missing text, ``lang`` or ``source`` is empty, and a long text counts whole. A repeated
-    row is one more document. A source without terms is compared like any other, and all values are
-    0 in a language without kept terms. Ties go by the item's bytes. Ids and other columns are
-    ignored, and an empty table gives no rows.
+    A null text is empty and a long one counts whole. A null or missing ``lang`` or ``source`` is
+    empty too. A repeated row is one more document. A source without terms is compared like any
+    other, and all values are 0 in a language without kept terms. Ties go by the item's bytes. Ids
+    and other columns are ignored, and an empty table gives no rows.
     """
     profiles = profile_sources(documents, min_documents)
     parts = {"pair": source_divergences(profiles), "term": telling_terms(profiles, terms)}

@@ -87,7 +87,7 @@ def _all(text: str, pattern: str, group: int = 0) -> str:
 
 
 def _cues(texts: DataFrame) -> DataFrame:
-    """Each ``term`` that a text shows to be a name, with its ``role`` and its title's ``gender``."""
+    """Each ``term`` that a text cues as a name, with its ``role`` and its title's ``gender``."""
 
     def cued(terms: str, role: str) -> str:
         return f"transform({terms}, t -> {record({'term': 'lower(t)', 'role': literal(role)})})"
@@ -113,7 +113,7 @@ def _cues(texts: DataFrame) -> DataFrame:
 
 
 def _genders(cues: DataFrame) -> DataFrame:
-    """A given name has the gender of most of its titles, or else the one that its ending suggests."""
+    """A given name has the gender of most of its titles, or else that of its last letter."""
     votes = {
         "as_given": "count_if(role = 'given') - count_if(role = 'surname')",
         "as_female": "sum(int(gender = 'female') * 2 - 1) FILTER (WHERE role = 'given')",

@@ -20,7 +20,7 @@ from holdfast.llm.person_names import (
     SCRIPT_LETTERS,
 )
 
-# From this attempt on, the format of an entity of these kinds has proved too crowded and is loosened.
+# From this attempt on, an entity's format has proved too crowded. These kinds can loosen theirs.
 EXACT_FORMAT_ATTEMPTS = 8
 LOOSENED_KINDS = ("email", "ip", "ipv6", "name")
 

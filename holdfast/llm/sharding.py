@@ -67,7 +67,10 @@ def shard_documents(
 
 
 def write_shards(sharded: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
-    """Write one folder per shard, and in it one Parquet file for each run of consecutive slots."""
+    """Write one folder per shard, and in it one Parquet file for each run of consecutive slots.
+
+    The runs are numbered in ``shard_part``, which takes the place of any column of that name.
+    """
     parts = sharded.withColumn("shard_part", F.expr(f"slot DIV {rows_per_file:d}"))
     folders = ["shard", "shard_part"]
     ordered = parts.repartition(*folders).sortWithinPartitions(*folders, "slot")
@@ -126,7 +129,8 @@ def _layout(measured: DataFrame, shards: int, groups_per_lane: int) -> DataFrame
     placed = join_skewed(members, _place_all(groups, totals, shards, lanes), ["group"], "inner")
     order = ["key", "copy"]
     lane = hashed_lane(order, str(totals["rows"] // shards))
-    return number_by_lanes(materialize(placed.drop("group", "rows")), ["shard"], lane, order, "slot")
+    placed = materialize(placed.drop("group", "rows"))
+    return number_by_lanes(placed, ["shard"], lane, order, "slot")
 
 
 def _place_all(groups: DataFrame, totals: dict[str, int], shards: int, lanes: int) -> DataFrame:

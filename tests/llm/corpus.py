@@ -18,8 +18,8 @@ _SYLLABLES = [consonant + vowel for consonant in "bdfgklmnprstvw" for vowel in "
 
 # The names that the operators use for their own intermediate and result columns.
 CLASHING_COLUMNS = """
-    _digest _lane _start count digest fingerprint group ids kept key kind length n_loosened n_replaced
-    n_words number offset pattern piece rank row shard size slot spans start tokens
+    _digest _lane _start count digest fingerprint group ids kept key kind length n_loosened
+    n_replaced n_words number offset pattern piece rank row shard size slot spans start tokens
     """.split() + ["with.dot and space"]
 
 

@@ -169,7 +169,8 @@ def test_graphs_spread_over_rows_and_turns_are_ordered_and_their_cycles_named(sp
     for conv_id in range(120):
         ids = [f"c{number}" for number in range(draw.randint(2, 6))]
         earlier = (ids if conv_id % 3 == 0 else ids[:number] for number in range(len(ids)))
-        needs = {i: draw.sample(some, draw.randint(0, len(some[:2]))) for i, some in zip(ids, earlier)}
+        drawn = (draw.sample(some, draw.randint(0, len(some[:2]))) for some in earlier)
+        needs = dict(zip(ids, drawn))
         logged = {call_id: (draw.randint(0, 2), draw.randint(0, 1)) for call_id in ids}
         for message in set(logged.values()):
             own = (call(i, *needs[i]) for i in ids[::-1] if logged[i] == message)

@@ -136,7 +136,8 @@ def test_whole_names_are_learned_from_cues_and_followed_into_other_texts(spark):
         *(f"a brown {thing}" for thing in ("dog", "hat", "box")),
     ]
     cases = {
-        "Dr. Kevin Brown and Mrs. Nancy Wilson": r"Dr\. (?P<k>\w+) (?P<b>\w+) and Mrs\. \w+ (?P<w>\w+)",
+        "Dr. Kevin Brown and Mrs. Nancy Wilson": r"Dr\. (?P<k>\w+) (?P<b>\w+)"
+        r" and Mrs\. \w+ (?P<w>\w+)",
         "John Smith": r"(?P<j>\w+) (?P<s>\w+)",
         "Smith, JOHN SMITH, Kevin Brown, Wilson": r"(?P=s), (?P=j) (?P=s), (?P=k) (?P=b), (?P=w)",
         "Name: İlkay Okafor": r"Name: \w+ \w+",

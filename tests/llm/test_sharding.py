@@ -1,6 +1,6 @@
 """Shards are even in bytes, tokens and rows, and keep equal texts together."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -108,3 +108,21 @@ def test_odd_rows_each_get_a_slot_and_keep_their_other_columns(spark):
 
 def test_an_empty_table_has_no_rows(spark):
     assert sharding.shard_documents(documents(spark, []), tokenizer_file(), 40).collect() == []
+
+
+def test_lanes_balance_about_as_well_as_one_plain_pass_over_all_groups(spark, mixed_texts):
+    measures = (lambda row: row["size"], lambda row: row.tokens, lambda row: 1)
+    demands = np.array(
+        [
+            (copies * (len(text.encode()) + 16), copies * len(library_ids(text)), copies)
+            for text, copies in Counter(mixed_texts).items()
+        ]
+    )
+    room = np.ones((6, 3))
+    for demand in sorted(6 * demands / demands.sum(axis=0), key=sum, reverse=True):
+        room[max(range(6), key=lambda shard: room[shard] @ demand)] -= demand
+
+    table = documents(spark, mixed_texts)
+    shards = by_shard(sharding.shard_documents(table, tokenizer_file(), 6, groups_per_lane=800))
+    for measure, left in zip(measures, room.T):
+        assert unevenness(shards, measure) <= np.ptp(left) + 0.03
