@@ -70,7 +70,8 @@ class RankCells:
             before.append(total := 0 if start in self.rankings else total)
             total += size
         position = "row_number() OVER (PARTITION BY cell ORDER BY place)"
-        ranked = places.selectExpr("*", f"bigint(get({literal(before)}, cell)) + {position} AS rank")
+        earlier = f"bigint(get({literal(before)}, cell))"
+        ranked = places.selectExpr("*", f"{earlier} + {position} AS rank")
         own = {r: f"max(rank) FILTER (WHERE startswith(place, '{r} '))" for r in self.rankings}
         return ranked.groupBy(self.key).agg(*named(own))
 

@@ -1,4 +1,4 @@
-"""Stacking, picking and replacing rows. ``keys`` is a ``KeySet``, or a table of just key columns."""
+"""Stacking, picking and replacing rows. ``keys`` is a ``KeySet``, or a table of key columns."""
 
 from __future__ import annotations
 

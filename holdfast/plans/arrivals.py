@@ -83,7 +83,8 @@ def serve_pages(
     ids = run_together(warehouse.spark, jobs)["ids"]
     readings = _read_calls(warehouse.lookup(layout.KNOWN_CALLS, ids), ids, book, warehouse)
     if is_served:
-        _refresh(KeySet(stack([arrived, readings]), "party_id"), arrived, is_replay, book, warehouse)
+        parties = KeySet(stack([arrived, readings]), "party_id")
+        _refresh(parties, arrived, is_replay, book, warehouse)
     else:
         publish_pages(_whole_book(book, warehouse), warehouse)
 
@@ -95,7 +96,8 @@ def unanswered_calls(warehouse: Warehouse) -> DataFrame:
 
 
 def _preparations(book: Book, warehouse: Warehouse) -> dict[str, partial]:
-    return {job.__name__: partial(job, book, warehouse) for job in (follow_activity, renew_standing)}
+    jobs = {"activity": follow_activity, "standing": renew_standing}
+    return {name: partial(job, book, warehouse) for name, job in jobs.items()}
 
 
 def _read_calls(calls: DataFrame, ids: KeySet, book: Book, warehouse: Warehouse) -> DataFrame:
@@ -107,7 +109,8 @@ def _read_calls(calls: DataFrame, ids: KeySet, book: Book, warehouse: Warehouse)
     read = KeySet(readings, "party_id", "interaction_id")
     jobs = {"store": partial(store_readings, read, readings, warehouse, book.as_of)}
     if warehouse.exists(layout.CALL_SENTIMENT):
-        jobs["moods"] = partial(warehouse.replace, layout.CALL_SENTIMENT, read, parsed_calls(readings))
+        moods = parsed_calls(readings)
+        jobs["moods"] = partial(warehouse.replace, layout.CALL_SENTIMENT, read, moods)
     run_together(warehouse.spark, jobs)
     return readings
 

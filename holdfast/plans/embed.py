@@ -81,7 +81,8 @@ def backfill_vectors(
     replies = first_replies(book.tables["model_replies"], "summary_vector")
     answered = lacking.join(replies.toDF("interaction_id", "embedding"), "interaction_id")
     delivered = warehouse.append(layout.CALL_VECTORS, _as_stored(answered, DELIVERED, False))
-    made = _embedded(missing_from(lacking, delivered, *CALL), book.interactions, warehouse, embedder)
+    lacking = missing_from(lacking, delivered, *CALL)
+    made = _embedded(lacking, book.interactions, warehouse, embedder)
     warehouse.append(layout.CALL_VECTORS, _as_stored(made, _name_of(embedder), False))
     return vector_store(warehouse)
 

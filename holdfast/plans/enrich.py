@@ -100,7 +100,7 @@ def enrich_arrivals(
 def store_readings(
     keys: KeySet, readings: DataFrame, warehouse: Warehouse, as_of: datetime
 ) -> None:
-    """Make some enriched calls all that the store holds of some parties, or of some of their calls."""
+    """Make some enriched calls all that the store holds of some parties or calls."""
     stamped = _stamped(readings.select(*ENRICHED_COLUMNS), as_of)
     warehouse.replace(layout.ENRICHED_CALLS, keys, stamped)
 

@@ -43,7 +43,8 @@ class Follower:
 
     def catch_up(self, warehouse: Warehouse, as_of: datetime) -> None:
         """Take in what the source has gained since the last time."""
-        basis, time, version = fingerprint(self.basis), _stamp(as_of), warehouse.version(self.source)
+        basis, time = fingerprint(self.basis), f"{as_of:%Y%m%d%H%M%S%f}"
+        version = warehouse.version(self.source)
         label, unseen = f"{basis}-{time}-{version}-{warehouse.version(self.table)}", None
         if last := warehouse.last_batch(self.table):
             last_basis, last_time, reached, _ = last.split("-")
@@ -84,7 +85,3 @@ def is_own(rows: DataFrame, table: str, warehouse: Warehouse) -> bool:
 def fingerprint(value: object) -> str:
     """A few characters that change when a value does, for the name of a batch."""
     return f"{zlib.crc32(repr(value).encode()):08x}"
-
-
-def _stamp(time: datetime) -> str:
-    return f"{time:%Y%m%d%H%M%S%f}"

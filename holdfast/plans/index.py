@@ -40,7 +40,7 @@ def term_index(warehouse: Warehouse) -> DataFrame:
 
 
 def term_profiles(warehouse: Warehouse) -> DataFrame:
-    """The index's stored profiles. If a job stopped before it had saved them, they are recounted."""
+    """The index's stored profiles. If a job stopped before saving them, they are recounted."""
     if warehouse.last_batch(layout.TERM_PROFILES) == _index_version(warehouse):
         return warehouse.read(layout.TERM_PROFILES)
     return keyword.term_profiles(term_index(warehouse))

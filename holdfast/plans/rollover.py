@@ -63,17 +63,18 @@ def rollover_report(moments: Sequence[Moment]) -> DataFrame:
         for name, rows in tables.items():
             table_name, watched = WATCHED[name]
             own = per_party(rows.selectExpr("party_id", f"{watched} AS watched"), figures)
-            parts.append(own.selectExpr(f"{run_no} run_no", f"{literal(table_name)} table_name", "*"))
-            listed.append({"run_no": run_no, "table_name": table_name})
+            listed.append(label := {"run_no": run_no, "table_name": table_name})
+            parts.append(own.select("*", *named({k: literal(v) for k, v in label.items()})))
 
     # A party's figures in one run are set against the same figures carried over to the next.
     sides = stack(parts).selectExpr("*", "explode(array(TRUE, FALSE)) AS is_own")
     differs = "count(*) = 1 OR min(row_count) <> max(row_count) OR min(total) <> max(total)"
     own_sums = {name: f"sum({name}) FILTER (WHERE is_own)" for name in figures}
-    compared = sides.groupBy(*named({"run_no": "run_no + int(NOT is_own)"}), "table_name", "party_id")
-    compared = compared.agg(*named({**own_sums, "differs": differs}))
-    totals = compared.groupBy("run_no", "table_name").agg(
-        *named({"row_count": "sum(row_count)", "total": "sum(total)", "changed": "count_if(differs)"})
+    totals = (
+        sides.groupBy(*named({"run_no": "run_no + int(NOT is_own)"}), "table_name", "party_id")
+        .agg(*named({**own_sums, "changed": f"int({differs})"}))
+        .groupBy("run_no", "table_name")
+        .agg(*named({name: f"sum({name})" for name in (*figures, "changed")}))
     )
     every_table = small_table(sides.sparkSession, listed, {"run_no": "int", "table_name": "string"})
     return every_table.join(totals, ["run_no", "table_name"], "left").selectExpr(

@@ -139,7 +139,8 @@ def refresh_parties(
     if "bundle_gaps" in names or (has_customers and _RANKED_TABLES.keys() & names):
         part = part.with_shared_inputs_stored().with_stored("customer_360")
         before, fresh = warehouse.read(layout.CUSTOMER_360), part.customer_360
-        homes = KeySet(stack([warehouse.lookup(layout.CUSTOMER_360, parties), fresh]), "household_id")
+        residents = stack([warehouse.lookup(layout.CUSTOMER_360, parties), fresh])
+        homes = KeySet(residents, "household_id")
         gaps = materialize(bundle_gaps_of(replace_rows(homes.pick(before), parties, fresh)))
         part = part.using(bundle_gaps=gaps)
         if "bundle_gaps" in names:

@@ -45,9 +45,9 @@ def renew_standing(book: Book, warehouse: Warehouse) -> None:
     )
     is_same = (warehouse.last_batch(layout.STANDING) or "").startswith(basis)
     if not is_same or _logged_since(warehouse) is None:
-        label = f"{basis}-{warehouse.version(layout.STANDING)}-{warehouse.version(layout.ACTION_LOG)}"
+        own, logged = map(warehouse.version, (layout.STANDING, layout.ACTION_LOG))
         buckets = warehouse.fitting_buckets(layout.CUSTOMER_360)
-        warehouse.publish(layout.STANDING, _standing(book), label, buckets)
+        warehouse.publish(layout.STANDING, _standing(book), f"{basis}-{own}-{logged}", buckets)
 
 
 def book_of(parties: KeySet, book: Book, warehouse: Warehouse) -> Book:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.expressions import one_of
@@ -10,6 +12,7 @@ from holdfast.operators.reconcile import reconcile_columns
 from holdfast.operators.validation import validate_keys
 from holdfast.plans.load import export_raw, load_raw, publish_export, restore_raw
 from holdfast.plans.merge import merge_extract, merge_report, staged_extract
+from holdfast.plans.parallel import run_together
 from holdfast.queries.inputs import new_warehouse
 from holdfast.sources.scratch import scratch_folder
 from holdfast.sources.staged_files import read_staged_files, write_staged_files
@@ -22,8 +25,9 @@ def raw_load(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "staged_lines")
     bulky = one_of("target_table", ["billing", "interactions"])
     stage = scratch_folder(spark, "stage")
-    write_staged_files(lines.where(bulky), stage, compression="gzip")
-    write_staged_files(lines.where(f"NOT {bulky}"), stage)
+    parts = {"gzip": lines.where(bulky), "none": lines.where(f"NOT {bulky}")}
+    jobs = {c: partial(write_staged_files, part, f"{stage}/{c}", c) for c, part in parts.items()}
+    run_together(spark, jobs)
     return load_raw(read_staged_files(spark, stage), new_warehouse(spark))
 
 

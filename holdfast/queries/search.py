@@ -67,7 +67,7 @@ def keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def indexed_keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same hits from a stored index, built in two steps, of which only contenders are scored."""
+    """The keyword hits from a stored index, built in two steps. Only contenders are scored."""
     book, warehouse = open_book(spark, data_dir), new_warehouse(spark)
     for interactions in (until_last_week(book), book.interactions):
         refresh_term_index(interactions, warehouse)

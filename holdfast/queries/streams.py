@@ -15,9 +15,9 @@ from holdfast.plans.arrivals import unanswered_calls
 from holdfast.plans.enrich import enrichment_store
 from holdfast.plans.pages import page_tables
 from holdfast.queries.inputs import RECOMMENDATION_SUMMARY, new_warehouse, open_book
-from holdfast.sources.schemas import ddl
+from holdfast.sources.schemas import ddl, schema_of
 from holdfast.sources.scratch import materialize
-from holdfast.sources.tables import read_table
+from holdfast.sources.tables import empty_table, read_table
 from holdfast.streaming import jobs
 from holdfast.streaming.feeds import replay
 
@@ -48,7 +48,8 @@ def stream_serving_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_customer_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the pages current as interactions and replies arrive apart; show each at a glance."""
     book, warehouse = open_book(spark, data_dir), new_warehouse(spark)
-    book = book.over(ChainMap({"model_replies": book.tables["model_replies"].limit(0)}, book.tables))
+    none_yet = {"model_replies": empty_table(spark, schema_of("model_replies"))}
+    book = book.over(ChainMap(none_yet, book.tables))
     arrivals = [_replay(spark, data_dir, table) for table in ("interactions", "model_replies")]
     jobs.refresh_pages(*arrivals, lambda: book, warehouse).awaitTermination()
     return page_overviews(**page_tables(warehouse), waiting_calls=unanswered_calls(warehouse))

@@ -122,7 +122,7 @@ def keyword_hits(index: DataFrame, questions: DataFrame, depth: Depth = ANSWER_D
 def pruned_hits(
     index: DataFrame, profiles: DataFrame, questions: DataFrame, depth: Depth = ANSWER_DEPTH
 ) -> DataFrame:
-    """The same hits as ``keyword_hits``, for which only the ``contenders`` are stored and scored."""
+    """The hits of ``keyword_hits``, for which only the ``contenders`` are stored and scored."""
     terms = _terms_in(questions)
     profiles = materialize(terms.pick(profiles))
     postings = terms.pick(index.where(f"NOT {DOCUMENT_ROW}"))
@@ -157,7 +157,8 @@ def contenders(
     )
     weighed = join_skewed(postings, broadcast_if_small(floors), ["term"], "inner")
     of_parties = KeySet(questions, "party_id").pick(postings)
-    return KeySet(stack([weighed.where(f"{_POSTING_SCORE} >= needed"), of_parties]), "interaction_id")
+    in_reach = weighed.where(f"{_POSTING_SCORE} >= needed")
+    return KeySet(stack([in_reach, of_parties]), "interaction_id")
 
 
 def _terms_in(questions: DataFrame) -> KeySet:

@@ -70,6 +70,8 @@ def enrich_calls(
     def enrich(batch: DataFrame, _: str) -> None:
         book = current_book()
         enrich_arrivals(batch, book.tables["model_replies"], warehouse, book.as_of)
+        if warehouse.is_due(layout.ENRICHED_CALLS):
+            warehouse.compact(layout.ENRICHED_CALLS)
 
     return start_stream("enrichment", interactions, warehouse, enrich, every)
 

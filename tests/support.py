@@ -3,6 +3,7 @@
 import io
 import itertools
 import math
+import re
 from contextlib import contextmanager, redirect_stdout
 from datetime import timedelta
 from decimal import Decimal
@@ -168,10 +169,10 @@ def last_written(warehouse, table_name):
 
 def statement_at(name, as_of):
     """A statement with its clock moved from now to another time."""
-    sql = statement(name).replace(f"'{NOW}'", f"'{as_of}'").replace(f"'{TODAY}'", f"'{as_of.date()}'")
-    return sql.replace(f"{NOW.year} - ", f"{as_of.year} - ").replace(
-        f"'{ago(30)}'", f"'{as_of - timedelta(days=30)}'"
-    )
+    moved = {NOW: as_of, TODAY: as_of.date(), ago(30): as_of - timedelta(days=30)}
+    texts = {f"'{old}'": f"'{new}'" for old, new in moved.items()}
+    texts[f"{NOW.year} - "] = f"{as_of.year} - "
+    return re.sub("|".join(texts), lambda found: texts[found[0]], statement(name))
 
 
 @contextmanager

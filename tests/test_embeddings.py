@@ -90,6 +90,12 @@ def test_a_callers_own_model_makes_new_calls_searchable(spark, book, warehouse):
     assert keyed(hits, "hit_rank", "interaction_id") == {1: "new", 2: "zero"}
 
 
+def test_words_beyond_the_commonest_are_learned_too(book, warehouse, monkeypatch):
+    monkeypatch.setattr("holdfast.learning.embeddings.OWN_WEIGHTS", 1)
+    estimates = keyed(embed.learn_embedder(book, warehouse), "interaction_id", "embedding")
+    assert estimates["new"][0] > 0.99 and estimates["zero"][1] > 0.99
+
+
 def test_without_training_calls_every_call_still_gets_a_vector(book_of, warehouse):
     book = book_of(interactions=[{"party_id": "P", "channel": "PHONE", "transcript_text": ""}])
     (call,) = embed.learn_embedder(book, warehouse).collect()

@@ -33,7 +33,7 @@ def awkward_data(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), interactions=rows, households=homes)
 
 
-def test_records_that_cross_file_blocks_are_restored_whole(spark, awkward_data, warehouse, tmp_path):
+def test_records_across_file_blocks_are_restored_whole(spark, awkward_data, warehouse, tmp_path):
     exporter = Warehouse(spark, str(tmp_path / "exporter"))
     for _ in range(2):
         publish_export(ParquetTables(spark, awkward_data), exporter)

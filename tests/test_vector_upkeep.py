@@ -2,10 +2,12 @@
 
 import random
 from collections import Counter
+from operator import itemgetter
 
 import numpy as np
 import pytest
 
+from holdfast.learning.embeddings import CALL
 from holdfast.operators.keys import KeySet
 from holdfast.operators.merge import Extract
 from holdfast.plans import embed, index, layout
@@ -114,7 +116,7 @@ def test_only_new_and_changed_calls_are_embedded_and_only_once(book_of, warehous
     merge_calls(book, warehouse, ["P"], extract, unreachable)
 
     store, (filed, _) = embed.vector_store(warehouse), index.vector_index(warehouse)
-    models = {0: embed.DELIVERED, 1: "own_model", 2: "own_model", 4: embed.DELIVERED, 5: "own_model"}
+    models = dict.fromkeys([0, 4], embed.DELIVERED) | dict.fromkeys([1, 2, 5], "own_model")
     assert keyed(store, "interaction_id", "model") == {f"call {n}": m for n, m in models.items()}
     assert keyed(filed, "interaction_id", "unit") == keyed(store, "interaction_id", "unit")
 
@@ -122,9 +124,11 @@ def test_only_new_and_changed_calls_are_embedded_and_only_once(book_of, warehous
 def test_the_vector_report_tells_each_calls_fate_and_finders(spark, data):
     def texts(rows):
         spoken = (r for r in rows if r["channel"] == "PHONE" and r["transcript_text"] is not None)
-        return {(r["interaction_id"], r["party_id"]): (r["summary"], r["transcript_text"]) for r in spoken}
+        call, said = itemgetter(*CALL), itemgetter("summary", "transcript_text")
+        return {call(row): said(row) for row in spoken}
 
-    before, after = texts(read_rows(data, "interactions")), texts(merged_by_hand(data)["interactions"])
+    before = texts(read_rows(data, "interactions"))
+    after = texts(merged_by_hand(data)["interactions"])
     fates = dict.fromkeys(before, "REMOVED") | dict.fromkeys(after, "ADDED")
     fates |= {c: "KEPT" if before[c] == after[c] else "CHANGED" for c in before.keys() & after}
     report = rows_of(vector_index_sync(spark, data))
