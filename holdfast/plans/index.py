@@ -66,11 +66,14 @@ def rebuild_term_index(interactions: DataFrame, warehouse: Warehouse) -> DataFra
     return index
 
 
-def reindex_parties(parties: KeySet, interactions: DataFrame, warehouse: Warehouse) -> DataFrame:
+def reindex_parties(
+    parties: KeySet | DataFrame, interactions: DataFrame, warehouse: Warehouse
+) -> DataFrame:
     """Make some interactions all that the index holds of their parties; return the whole index.
 
     Changed and deleted documents go, and nobody else's are indexed again.
     """
+    parties = KeySet.of(parties)
     removed = warehouse.lookup(layout.TERM_INDEX, parties, ddl(keyword.INDEX_COLUMNS))
     profiles, added = term_profiles(warehouse), materialize(_postings(interactions))
     warehouse.replace(layout.TERM_INDEX, parties, added, order=_BY_TERM)
