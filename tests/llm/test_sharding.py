@@ -118,11 +118,19 @@ def test_lanes_balance_about_as_well_as_one_plain_pass_over_all_groups(spark, mi
             for text, copies in Counter(mixed_texts).items()
         ]
     )
-    room = np.ones((6, 3))
-    for demand in sorted(6 * demands / demands.sum(axis=0), key=sum, reverse=True):
-        room[max(range(6), key=lambda shard: room[shard] @ demand)] -= demand
+
+    def spreads_of_one_pass(eligible_room):
+        room = np.ones((6, 3))
+        for demand in sorted(6 * demands / demands.sum(axis=0), key=sum, reverse=True):
+            most = max(room[:, 0])
+            needed = min(most, max(demand[0], eligible_room * most)) if eligible_room else -np.inf
+            best = max((shard for shard in room if shard[0] >= needed), key=demand.dot)
+            best -= demand
+        return np.ptp(room, axis=0)
 
     table = documents(spark, mixed_texts)
     shards = by_shard(sharding.shard_documents(table, tokenizer_file(), 6, groups_per_lane=800))
-    for measure, left in zip(measures, room.T):
-        assert unevenness(shards, measure) <= np.ptp(left) + 0.03
+    spreads = np.array([unevenness(shards, measure) for measure in measures])
+    assert (spreads <= spreads_of_one_pass(0.75) + 0.03).all()
+    # The dot product alone would even out the rows better, but not the bytes.
+    assert spreads[0] < spreads_of_one_pass(None)[0]
