@@ -166,19 +166,3 @@ def execute_actions(
         execute_requests(batch, current_recommendations(), warehouse, clock())
 
     return start_stream("action_execution", requests, warehouse, execute, every)
-
-
-def _history(warehouse: Warehouse) -> DataFrame:
-    return warehouse.read(layout.raw("interactions"), schema_of("interactions"))
-
-
-def _catch_up(book: Book, warehouse: Warehouse) -> None:
-    """Enrich and condense, once, the interactions that were loaded before the stream began."""
-    stores = (layout.ENRICHED_CALLS, layout.ACTIVITY)
-    if missing := [table for table in stores if not warehouse.exists(table)]:
-        history = _history(warehouse)
-        if layout.ENRICHED_CALLS in missing:
-            replace_enrichment(history, book.tables["model_replies"], warehouse, book.as_of)
-        if layout.ACTIVITY in missing:
-            activity = book.condense(as_activity(history))
-            warehouse.publish(layout.ACTIVITY, activity.sortWithinPartitions("party_id"))
