@@ -34,7 +34,7 @@ from holdfast.operators.timeline import customer_timeline
 from holdfast.plans.parallel import run_together
 from holdfast.sources.schemas import CHILD_TABLES
 from holdfast.sources.scratch import materialize
-from holdfast.sources.tables import Tables
+from holdfast.sources.tables import Tables, rows_of_keys
 
 _PARTY_TABLES = ("parties", *CHILD_TABLES, "action_log")
 
@@ -92,17 +92,16 @@ class HouseRules:
 
 
 class _NarrowedTables(Tables):
-    """Input tables in which those that belong to parties are narrowed, each on first use."""
+    """Input tables narrowed to some parties and to their households, each on first use."""
 
-    def __init__(self, tables: Tables, narrow: Callable[[DataFrame], DataFrame]) -> None:
+    def __init__(self, tables: Tables, parties: KeySet) -> None:
         self._tables = tables
-        self._narrow = narrow
+        self._parties = parties
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._opened:
-            rows = self._tables[table]
-            self._opened[table] = self._narrow(rows) if table in _PARTY_TABLES else rows
+            self._opened[table] = self._open(table)
         return self._opened[table]
 
     def __iter__(self) -> Iterator[str]:
@@ -111,6 +110,13 @@ class _NarrowedTables(Tables):
     def __len__(self) -> int:
         return len(self._tables)
 
+    def _open(self, table: str) -> DataFrame:
+        if table in _PARTY_TABLES:
+            return rows_of_keys(self._tables, table, self._parties)
+        if table == "households":
+            return rows_of_keys(self._tables, table, KeySet(self["parties"], "household_id"))
+        return self._tables[table]
+
 
 class Book:
     """Every table derived from one set of input tables at one moment.
@@ -178,19 +184,22 @@ class Book:
             book = book.using(customer_360=materialize(book.customer_360.selectExpr(*kept)))
         return book.using(customers=book.customer_360)
 
+    def narrowed_to(self, parties: KeySet) -> Book:
+        """A book of the same time and rules, as if there were no other parties."""
+        return Book(_NarrowedTables(self.tables, parties), self.as_of, self.rules)
+
     def restricted_to(self, parties: KeySet) -> Book:
         """The book of just some parties.
 
         Their customer rows equal those of the whole book. Bundle gaps depend on housemates too, so
         they are still taken from the whole book.
         """
-        tables = _NarrowedTables(self.tables, parties.pick)
+        part = self.narrowed_to(parties)
         if "enriched_calls" in self._stored:
             calls = parties.pick(self.enriched_calls)
         else:
-            calls = enrichment.distinct_calls(tables["interactions"])
+            calls = enrichment.distinct_calls(part.tables["interactions"])
             calls = enrichment.enrich_few(calls, self.tables["model_replies"])
-        part = Book(tables, self.as_of, self.rules)
         return part.using(enriched_calls=calls, bundle_gaps=self.bundle_gaps)
 
     def condense(self, activity: DataFrame) -> DataFrame:

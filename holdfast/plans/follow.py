@@ -1,22 +1,21 @@
-"""Narrow tables, laid out by key, that follow a long history by reading only its new appends."""
+"""Narrow tables, laid out by key, that follow a long history by reading only what changed."""
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from holdfast.operators.keys import KeySet
-from holdfast.operators.rollups import as_activity
+from holdfast.operators.rollups import TEXT_COLUMNS, as_activity
 from holdfast.operators.rows import stack
 from holdfast.plans import layout
 from holdfast.plans.book import Book
-from holdfast.sources.schemas import schema_of
-from holdfast.sources.warehouse import Warehouse
+from holdfast.plans.changes import Mark, fingerprint
+from holdfast.sources.schemas import COLUMNS, ddl, schema_of
+from holdfast.sources.warehouse import Schema, Warehouse
 
 HISTORY = layout.raw("interactions")
 
@@ -27,48 +26,61 @@ class Follower:
 
     ``combine`` works on each ``key`` by itself, and takes its own result together with further
     extracted rows. ``seed`` holds rows that count as well but lie elsewhere. Each write names the
-    source's version that it has reached, so no row is counted twice whenever a job stops. The table
-    is built anew if the source changed other than by appends, if the clock went back, or if the
-    ``basis``, which stands for all else that it depends on, is another.
+    source's version that it has reached, so no row is counted twice whenever a job stops. After a
+    replacement, the keys whose rows differ are taken from the source again. The table is built anew
+    if the source was published anew, if the clock went back, or if the ``basis``, which stands for
+    all else that it depends on, is another.
     """
 
     table: str
     key: str
     source: str
-    schema: StructType
+    schema: Schema
     extract: Callable[[DataFrame], DataFrame]
     combine: Callable[[DataFrame], DataFrame]
     basis: object = None
     seed: Callable[[], list[DataFrame]] = list
 
     def catch_up(self, warehouse: Warehouse, as_of: datetime) -> None:
-        """Take in what the source has gained since the last time."""
+        """Take in all that has happened to the source since the last time."""
         basis, time = fingerprint(self.basis), f"{as_of:%Y%m%d%H%M%S%f}"
-        version = warehouse.version(self.source)
-        label, unseen = f"{basis}-{time}-{version}-{warehouse.version(self.table)}", None
+        mark, reached = Mark.of(warehouse, [self.source]), None
+        label = f"{basis}-{time}-{mark}-{warehouse.version(self.table)}"
         if last := warehouse.last_batch(self.table):
-            last_basis, last_time, reached, _ = last.split("-")
+            last_basis, last_time, last_mark, _ = last.split("-")
             if last_basis == basis and last_time <= time:
-                if int(reached) == version:
-                    return
-                unseen = warehouse.appended_since(self.source, int(reached), self.schema)
-        if unseen is None:
+                reached = Mark.parse(last_mark, [self.source])
+        if reached and not mark.moved_since(reached):
+            return
+        if reached and (update := self._update_since(reached, warehouse)):
+            keys, rows = update
+            warehouse.replace(self.table, keys, self.combine(rows), label)
+        else:
             rows = self.extract(stack([warehouse.read(self.source, self.schema), *self.seed()]))
             buckets = max(map(warehouse.fitting_buckets, (HISTORY, layout.CUSTOMER_360)))
             warehouse.publish(self.table, self.combine(rows), label, buckets, self.key)
-        else:
+
+    def _update_since(self, reached: Mark, warehouse: Warehouse) -> tuple[KeySet, DataFrame] | None:
+        """The keys that changed and all rows to combine for them, unless starting anew is better."""
+        version = reached.versions[self.source]
+        if (unseen := warehouse.appended_since(self.source, version, self.schema)) is not None:
             keys = KeySet(added := self.extract(unseen), self.key)
-            combined = self.combine(stack([warehouse.lookup(self.table, keys), added]))
-            warehouse.replace(self.table, keys, combined, label)
+            return keys, stack([warehouse.lookup(self.table, keys), added])
+        if warehouse.snapshot_version(self.source) > version or not reached.is_readable(warehouse):
+            return None
+        keys = KeySet(reached.changed_keys(warehouse, self.source, self.schema, self.key), self.key)
+        rows = [warehouse.lookup(self.source, keys, self.schema), *map(keys.pick, self.seed())]
+        return keys, self.extract(stack(rows))
 
 
 def follow_activity(book: Book, warehouse: Warehouse) -> None:
     """Bring each party's condensed activity up to the warehouse's interactions."""
+    read = {c: kind for c, kind in COLUMNS["interactions"].items() if c not in TEXT_COLUMNS}
     Follower(
         layout.ACTIVITY,
         "party_id",
         HISTORY,
-        schema_of("interactions"),
+        ddl(read),
         extract=as_activity,
         combine=book.condense,
         # At any one fixed time, the same rules have the same conditions.
@@ -80,8 +92,3 @@ def is_own(rows: DataFrame, table: str, warehouse: Warehouse) -> bool:
     """Whether some rows are the warehouse's raw table as it stands, whose changes it can tell."""
     place = layout.raw(table)
     return warehouse.exists(place) and rows.sameSemantics(warehouse.read(place, schema_of(table)))
-
-
-def fingerprint(value: object) -> str:
-    """A few characters that change when a value does, for the name of a batch."""
-    return f"{zlib.crc32(repr(value).encode()):08x}"

@@ -6,18 +6,19 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
+from holdfast.operators.keys import KeySet
 from holdfast.plans import layout
 from holdfast.plans.enrich import all_replies
 from holdfast.sources.filesystem import Folder
 from holdfast.sources.schemas import COLUMNS, schema_of
-from holdfast.sources.tables import Tables, empty_table, read_table
+from holdfast.sources.tables import KeyedTables, empty_table, read_table
 from holdfast.sources.warehouse import MissingTable, Warehouse
 
 # A new book starts without these.
 _MAY_BE_MISSING = ("model_replies", "action_log")
 
 
-class CurrentTables(Tables):
+class CurrentTables(KeyedTables):
     """The input tables as they stand: the warehouse's own version of a table if a job has loaded,
     merged or appended one, and otherwise the Parquet table in ``data_dir``."""
 
@@ -28,21 +29,31 @@ class CurrentTables(Tables):
     def __getitem__(self, table: str) -> DataFrame:
         if table == "model_replies":
             return all_replies(self._delivered(table), self._warehouse)
-        place = layout.ACTION_LOG if table == "action_log" else layout.raw(table)
-        if self._warehouse.exists(place):
-            return self._warehouse.read(place, schema_of(table))
+        if self._warehouse.exists(_place(table)):
+            return self._warehouse.read(_place(table), schema_of(table))
         return self._delivered(table)
 
+    def __contains__(self, table: object) -> bool:
+        return table in COLUMNS
+
     def __iter__(self) -> Iterator[str]:
         return iter(COLUMNS)
 
     def __len__(self) -> int:
         return len(COLUMNS)
 
-    def adopt(self, table: str) -> None:
-        """Copy a raw table into the warehouse unless it is there, so that appends add to it."""
-        if not self._warehouse.exists(layout.raw(table)) and self._is_delivered(table):
-            self._warehouse.publish(layout.raw(table), self._delivered(table))
+    def lookup(self, table: str, keys: KeySet) -> DataFrame:
+        """The rows of some keys. Of a table in buckets by them, only their buckets are opened."""
+        if self._warehouse.exists(_place(table)):
+            return self._warehouse.lookup(_place(table), keys, schema_of(table))
+        return keys.pick(self[table])
+
+    def adopt(self, table: str, buckets: int | None = None) -> None:
+        """Copy a raw table or the log into the warehouse unless it is there, so that appends add to
+        it. With ``buckets``, it is laid out by party, and the households by their own id."""
+        if not self._warehouse.exists(_place(table)) and self._is_delivered(table):
+            key = "household_id" if table == "households" else "party_id"
+            self._warehouse.publish(_place(table), self._delivered(table), None, buckets, key)
 
     def _is_delivered(self, table: str) -> bool:
         spark = self._warehouse.spark
@@ -55,3 +66,7 @@ class CurrentTables(Tables):
         if table in _MAY_BE_MISSING:
             return empty_table(spark, schema_of(table))
         raise MissingTable(f"{table} is neither in the warehouse nor in the data folder")
+
+
+def _place(table: str) -> str:
+    return layout.ACTION_LOG if table == "action_log" else layout.raw(table)

@@ -11,8 +11,9 @@ from holdfast.functions.codes import RECOMMENDED, SUPPRESSED
 from holdfast.operators.guardrails import guardrail_report
 from holdfast.plans import layout
 from holdfast.plans.book import Book
+from holdfast.plans.changes import fingerprint
 from holdfast.plans.enrich import EnrichmentRun, enrichment_store, refresh_enrichment
-from holdfast.plans.follow import fingerprint, follow_activity, is_own
+from holdfast.plans.follow import follow_activity, is_own
 from holdfast.plans.parallel import run_together
 from holdfast.plans.serve import TIMELESS, publish_layer
 from holdfast.sources.filesystem import Folder

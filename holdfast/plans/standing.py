@@ -8,6 +8,7 @@ lies in one table in buckets by party, so rescoring a party opens one folder and
 from __future__ import annotations
 
 from collections import ChainMap
+from datetime import datetime, time
 
 from pyspark.sql import DataFrame
 
@@ -19,35 +20,49 @@ from holdfast.operators.skew import join_skewed
 from holdfast.operators.suppression import in_cooldown
 from holdfast.plans import layout
 from holdfast.plans.book import Book
-from holdfast.plans.follow import fingerprint
+from holdfast.plans.changes import Mark, changed_owners, fingerprint, housemates
 from holdfast.sources.schemas import RAW_TABLES, schema_of
 from holdfast.sources.scratch import materialize
 from holdfast.sources.warehouse import Warehouse
 
 # The tables of a book of which only the rows that meet a rule's condition are kept.
 _EVIDENCE = ("policies", "renewals", "claims", "billing", "quotes")
+_SOURCES = {
+    **{layout.raw(table): schema_of(table) for table in RAW_TABLES if table != "interactions"},
+    layout.ACTION_LOG: schema_of("action_log"),
+}
 
 
 def renew_standing(book: Book, warehouse: Warehouse) -> None:
-    """Store everyone's standing, unless the stored one still holds.
+    """Bring the stored standing up to the warehouse's tables.
 
-    It holds for one day and one set of rules, until a raw table other than the interactions is
-    written to or the customers are published as a whole.
+    After appends or merges, only the parties whose rows have changed are stored again, with their
+    housemates. Everyone is, once a day, under other rules, and when the customers have been
+    published as a whole. New entries in the action log alone need no write at all.
     """
     basis = fingerprint(
         (
             book.as_of.date(),
             book.rules.exact_age,
             [_is_evidence(book, table) for table in _EVIDENCE],
-            [warehouse.version(layout.raw(t)) for t in RAW_TABLES if t != "interactions"],
             warehouse.snapshot_version(layout.CUSTOMER_360),
         )
     )
+    mark = Mark.of(warehouse, _SOURCES)
+    label = f"{basis}-{warehouse.version(layout.STANDING)}-{mark}"
     is_same = (warehouse.last_batch(layout.STANDING) or "").startswith(basis)
-    if not is_same or _logged_since(warehouse) is None:
-        own, logged = map(warehouse.version, (layout.STANDING, layout.ACTION_LOG))
-        buckets = warehouse.fitting_buckets(layout.CUSTOMER_360)
-        warehouse.publish(layout.STANDING, _standing(book), f"{basis}-{own}-{logged}", buckets)
+    if is_same and (reached := _reached(warehouse)):
+        moved = {table: _SOURCES[table] for table in mark.moved_since(reached)}
+        if moved.keys() <= {layout.ACTION_LOG} and _logged_since(warehouse) is not None:
+            return
+        # A table that is new to the warehouse may lack rows of the delivered one before it.
+        if reached.is_readable(warehouse) and all(map(reached.versions.get, moved)):
+            changed = materialize(changed_owners(reached, moved, warehouse))
+            parties = KeySet(changed.union(housemates(changed, book.tables)), "party_id")
+            warehouse.replace(layout.STANDING, parties, _standing(book.narrowed_to(parties)), label)
+            return
+    buckets = warehouse.fitting_buckets(layout.CUSTOMER_360)
+    warehouse.publish(layout.STANDING, _standing(book), label, buckets)
 
 
 def book_of(parties: KeySet, book: Book, warehouse: Warehouse) -> Book:
@@ -71,10 +86,11 @@ def _standing(book: Book) -> DataFrame:
     accounts = materialize(book.accounts)
     homes = accounts.select("party_id", "household_id")
     gaps = join_skewed(homes, bundle_gaps_of(accounts), ["household_id"], "inner")
+    midnight = datetime.combine(book.as_of.date(), time.min)
     parts = {
         "accounts": accounts,
         "customers": book.customers,
-        "action_log": in_cooldown(book.tables["action_log"], book.as_of),
+        "action_log": in_cooldown(book.tables["action_log"], midnight),
         **{table: getattr(book, table).where(_is_evidence(book, table)) for table in _EVIDENCE},
     }
     packed = [rows.selectExpr("party_id", f"struct(*) AS {name}") for name, rows in parts.items()]
@@ -85,6 +101,10 @@ def _is_evidence(book: Book, table: str) -> str:
     return any_of(rule.condition for rule in book.rules.on(table, book.as_of))
 
 
+def _reached(warehouse: Warehouse) -> Mark | None:
+    return Mark.parse(warehouse.last_batch(layout.STANDING).rpartition("-")[2], _SOURCES)
+
+
 def _logged_since(warehouse: Warehouse) -> DataFrame | None:
-    version = int(warehouse.last_batch(layout.STANDING).rpartition("-")[2])
+    version = _reached(warehouse).versions[layout.ACTION_LOG]
     return warehouse.appended_since(layout.ACTION_LOG, version, schema_of("action_log"))

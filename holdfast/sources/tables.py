@@ -2,17 +2,37 @@
 
 from __future__ import annotations
 
+from abc import abstractmethod
+from collections import ChainMap
 from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from holdfast.functions.expressions import literal, rows_of
+from holdfast.operators.keys import KeySet
 from holdfast.sources.schemas import COLUMNS, ddl, schema_of
 
 Tables = Mapping[str, DataFrame]
 
 
+class KeyedTables(Tables):
+    """Tables that can give the rows of some keys without opening all of their files."""
+
+    @abstractmethod
+    def lookup(self, table: str, keys: KeySet) -> DataFrame:
+        """The rows of a table that have one of the keys."""
+
+
+def rows_of_keys(tables: Tables, table: str, keys: KeySet) -> DataFrame:
+    """The rows of a table that have one of the keys, by a lookup wherever the tables offer one."""
+    while isinstance(tables, ChainMap):
+        tables = next((layer for layer in tables.maps if table in layer), {})
+    if isinstance(tables, KeyedTables):
+        return tables.lookup(table, keys)
+    return keys.pick(tables[table])
+
+
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read ``<folder>/<table>.parquet``, a file or a folder of files, with its declared schema."""
     return spark.read.schema(schema_of(table)).parquet(f"{folder}/{table}.parquet")

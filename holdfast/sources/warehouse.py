@@ -154,6 +154,23 @@ class Warehouse:
             return None
         return self._scan([self.folder.path(commit.folder) for commit in later], schema)
 
+    def rewritten_since(self, table: str, version: int, schema: Schema) -> list[DataFrame]:
+        """The rows in the ``parts`` that the table has lost since a version, and in those gained."""
+        then, now = self.parts(table, version), self.parts(table)
+        lost_and_gained = (sorted(map(self.folder.path, own)) for own in (then - now, now - then))
+        return [self._scan(folders, schema) for folders in lost_and_gained]
+
+    def parts(self, table: str, version: int | None = None) -> set[str]:
+        """The innermost folders of the table now or at a version, as far as they still exist."""
+        parts = []
+        for commit, paths in self._live_folders(table, version=version):
+            layout, numbers = self._listing(commit)
+            if layout and paths == [self.folder.path(commit.folder)]:
+                parts += [f"{paths[0]}/{layout.folder(number)}" for number in numbers]
+            elif layout or self.folder.exists(commit.folder):
+                parts += paths
+        return {part.removeprefix(self.folder.path("")) for part in parts}
+
     def exists(self, table: str) -> bool:
         """Whether any write to the table has finished."""
         return bool(self._commits(table))
@@ -212,17 +229,17 @@ class Warehouse:
     def _commits(self, table: str) -> list[_Commit]:
         return [_Commit.named(table, name) for name in self.folder.names(f"{table}/{_MARKERS}")]
 
-    def _live_commits(self, table: str) -> list[_Commit]:
-        commits = self._commits(table)
+    def _live_commits(self, table: str, version: int | None = None) -> list[_Commit]:
+        commits = [c for c in self._commits(table) if version is None or c.number <= version]
         whole = [at for at, commit in enumerate(commits) if commit.kind in (_SNAPSHOT, _FOLD)]
         return commits[max(whole, default=0) :]
 
     def _live_folders(
-        self, table: str, slots: Collection[int] | None = None
+        self, table: str, slots: Collection[int] | None = None, version: int | None = None
     ) -> list[tuple[_Commit, list[str]]]:
         live, rewritten = [], set()
-        commits = self._live_commits(table)
-        layout, _ = self._listing(commits[0])
+        commits = self._live_commits(table, version)
+        layout = self._listing(commits[0])[0] if commits else None
         for commit in reversed(commits):
             path = self.folder.path(commit.folder)
             if not layout:
