@@ -28,6 +28,7 @@ from holdfast.plans.nightly import run_nightly
 from holdfast.plans.pages import customer_pages, publish_pages
 from holdfast.plans.rebuild import rebuild_warehouse
 from holdfast.plans.rollover import roll_clock, rollover_report, watched_tables
+from holdfast.plans.sync import sync_published
 from holdfast.plans.views import register_views
 from holdfast.queries.listing import all_queries
 from holdfast.search import answers
@@ -115,6 +116,13 @@ def nightly(run: Run) -> None:
         raise ChecksFailed(f"failed guardrails: {', '.join(outcome.failed_checks)}")
 
 
+def sync(run: Run) -> None:
+    """Bring all that is published in step with every changed input table and with the clock."""
+    for table in (*RAW_TABLES, "action_log"):
+        run.tables.adopt(table)
+    print(sync_published(run.book(), run.warehouse))
+
+
 def rollover(run: Run) -> None:
     """Move the curated and serving tables to a new time, and show what time alone changed."""
     before = watched_tables(run.warehouse)

@@ -65,6 +65,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     add(commands.rebuild, *_FILES, *_BOOK, *_RULES)
     add(commands.nightly, *_BOOK, *_RULES)
+    add(commands.sync, *_BOOK, *_RULES)
     add(commands.rollover, *_BOOK, *_RULES, "--output")
     add(commands.load, *_FILES, "--warehouse")
     add(commands.merge, *_FILES, *_BOOK, *_RULES, "--embedder")

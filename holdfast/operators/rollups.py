@@ -24,6 +24,11 @@ from holdfast.functions.expressions import any_of, holds, mean, named
 
 # Activity is recent for this many days, and prior for as many days before that.
 RECENT_DAYS = 30
+# For each period: the age in days at which an interaction leaves it, and which ones are measured.
+ROLLUP_WINDOWS = {
+    "RECENT": (RECENT_DAYS, f"{PHONE_CALL} OR {WEB_VISIT} AND {RISK_PAGE}"),
+    "PRIOR": (2 * RECENT_DAYS, PHONE_CALL),
+}
 
 TEXT_COLUMNS = ("transcript_text", "summary")
 

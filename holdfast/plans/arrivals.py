@@ -23,7 +23,7 @@ from holdfast.plans.enrich import all_replies, enrichment_store, refresh_enrichm
 from holdfast.plans.follow import HISTORY, Follower, follow_activity
 from holdfast.plans.pages import has_pages, publish_pages
 from holdfast.plans.parallel import run_together
-from holdfast.plans.serve import ACTION_TABLES, PLACES, publish_layer, published, replace_parties
+from holdfast.plans.serve import PLACES, SCORED_TABLES, publish_layer, published, replace_parties
 from holdfast.plans.standing import book_of, renew_standing
 from holdfast.sources.schemas import schema_of
 from holdfast.sources.scratch import materialize
@@ -129,8 +129,7 @@ def _refresh(
             warehouse.compact(PLACES[name])
 
     def rescore() -> None:
-        names = ("customer_360", "worklist", *ACTION_TABLES)
-        replace_parties(book_of(parties, book, warehouse), parties, warehouse, names)
+        replace_parties(book_of(parties, book, warehouse), parties, warehouse, SCORED_TABLES)
 
     jobs = {name: partial(extend, name) for name in published(warehouse, _GROWING)}
     run_together(warehouse.spark, jobs | {"scores": rescore})

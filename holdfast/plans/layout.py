@@ -23,6 +23,8 @@ CALL_SENTIMENT = "serving/call_sentiment"
 
 ACTIVITY = "lookup/party_activity"
 STANDING = "lookup/party_standing"
+WINDOW_ENDS = "lookup/window_ends"
+STALE_PARTIES = "lookup/stale_parties"
 KNOWN_CALLS = "lookup/calls"
 FIRST_REPLIES = "lookup/first_replies"
 WORKLIST_PLACES = "lookup/worklist_places"

@@ -47,6 +47,8 @@ PLACES = {
 # The tables that the action log bears on, and those that do not change with time alone.
 ACTION_TABLES = ("suppressions", "recommendations", "allowed_actions")
 TIMELESS = ("web_sessions", "quotes", "interactions", "timeline", "bundle_gaps", "call_sentiment")
+# The tables that any of a party's rows can bear on.
+SCORED_TABLES = ("customer_360", "worklist", *ACTION_TABLES)
 
 
 def published(warehouse: Warehouse, names: Iterable[str] = PLACES) -> list[str]:

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.codes import RECOMMENDED, SUPPRESSED
-from holdfast.functions.expressions import aliased, literal
+from holdfast.functions.expressions import aliased, holds, literal
 from holdfast.operators import guardrails
 from holdfast.operators.rollups import per_party, with_rollups
 from holdfast.operators.skew import join_skewed
+from holdfast.operators.windows import next_changes
 from holdfast.plans import layout
 from holdfast.plans.act import adopt_action_log, execute_requests, refresh_after_execution
 from holdfast.plans.book import Book
+from holdfast.plans.changes import Mark, raw_changes
 from holdfast.plans.enrich import enrichment_store, refresh_enrichment
 from holdfast.plans.inputs import CurrentTables
 from holdfast.plans.merge import merge_extract, refresh_after_merge, staged_extract
@@ -22,6 +25,7 @@ from holdfast.plans.parallel import run_together
 from holdfast.plans.rebuild import rebuild_warehouse
 from holdfast.plans.rollover import roll_clock, rollover_report, watched_tables
 from holdfast.plans.serve import publish_guardrails, publish_layer
+from holdfast.plans.sync import sync_published
 from holdfast.queries.inputs import (
     RECOMMENDATION_SUMMARY,
     REPORTING_TIME,
@@ -30,6 +34,7 @@ from holdfast.queries.inputs import (
     since_last_week,
     until_last_week,
 )
+from holdfast.sources.schemas import RAW_TABLES
 from holdfast.sources.tables import ParquetTables, small_table
 from holdfast.sources.warehouse import Warehouse
 
@@ -41,6 +46,15 @@ ROLLOVER_TIMES = (
     datetime(2027, 1, 1, 2),
 )
 
+# The tables that grow from day to day, and the date by which a row is there.
+_ARRIVAL_DATES = {
+    "policies": "bind_date",
+    "claims": "report_date",
+    "billing": "due_date",
+    "premium_quotes": "quote_date",
+    "interactions": "interaction_date",
+}
+
 _NIGHTLY_COLUMNS = {
     "new_transcripts": "bigint",
     "parse_failures": "bigint",
@@ -100,6 +114,46 @@ def incremental_nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(layout.RECOMMENDATIONS).select(*RECOMMENDATION_SUMMARY)
 
 
+def intraday_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sync at midnight, after the last week's rows of five tables arrive, and by the clock alone.
+
+    Only the first run scores everyone. Returns the recommendations, which are those of a full build.
+    """
+    given, warehouse = open_book(spark, data_dir), new_warehouse(spark)
+    tables, last_week = CurrentTables(warehouse, data_dir), given.as_of - timedelta(weeks=1)
+
+    def deliver(table: str, late: bool) -> None:
+        is_late = holds(f"{_ARRIVAL_DATES[table]} >= {literal(last_week)}")
+        warehouse.append(layout.raw(table), given.tables[table].where(f"({is_late}) = {late}"))
+
+    others = [table for table in (*RAW_TABLES, "action_log") if table not in _ARRIVAL_DATES]
+    run_together(spark, {table: partial(tables.adopt, table) for table in others})
+    for hour, late in ((0, False), (9, True)):
+        as_of = given.as_of.replace(hour=hour)
+        run_together(spark, {table: partial(deliver, table, late) for table in _ARRIVAL_DATES})
+        refresh_enrichment(tables["interactions"], tables["model_replies"], warehouse, as_of)
+        sync_published(Book(tables, as_of), warehouse)
+    sync_published(Book(tables, given.as_of), warehouse)
+    return warehouse.read(layout.RECOMMENDATIONS).select(*RECOMMENDATION_SUMMARY)
+
+
+def next_window_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When a call, a contact or a cooldown next runs out of its window, for each party."""
+    book = open_book(spark, data_dir)
+    rules = book.rules.conduct(book.as_of)
+    return next_changes(book.interactions, book.tables["action_log"], rules, book.as_of)
+
+
+def merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the staged extract, and tell from the warehouse alone whose rows really changed."""
+    warehouse = new_warehouse(spark)
+    tables = CurrentTables(warehouse, data_dir)
+    run_together(spark, {table: partial(tables.adopt, table) for table in RAW_TABLES})
+    before = Mark.of(warehouse, [layout.raw(table) for table in RAW_TABLES])
+    merge_extract(tables, staged_extract(tables["staged_lines"]), warehouse)
+    return raw_changes(before, warehouse)
+
+
 def clock_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish eight tables, move them on three times without new data, and measure each change."""
     book, warehouse, moments = open_book(spark, data_dir), new_warehouse(spark), []
