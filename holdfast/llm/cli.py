@@ -114,13 +114,19 @@ def audit_sources(spark: SparkSession, options: Namespace) -> None:
 
 def index_vectors(spark: SparkSession, options: Namespace) -> None:
     """Index a table of vec_id and embedding for find-neighbours."""
-    neighbours.index_embeddings(spark.read.parquet(options.input)).write(options.output)
+    embeddings = spark.read.parquet(options.input)
+    if options.index:
+        index = neighbours.extend_index(neighbours.CodeIndex.read(spark, options.index), embeddings)
+    else:
+        index = neighbours.index_embeddings(embeddings)
+    index.write(options.output)
 
 
 def find_neighbours(spark: SparkSession, options: Namespace) -> None:
     """Find the indexed vectors nearest to each row of a table of vec_id and embedding."""
     index = neighbours.CodeIndex.read(spark, options.index)
-    found = neighbours.nearest_neighbours(index, spark.read.parquet(options.input), options.top)
+    search = neighbours.measure_recall if options.recall else neighbours.nearest_neighbours
+    found = search(index, spark.read.parquet(options.input), options.top, options.confidence)
     found.write.parquet(options.output)
 
 
@@ -167,8 +173,10 @@ def _parser() -> argparse.ArgumentParser:
     option = command(audit_sources)
     option("--min-documents", type=int, default=divergence.MIN_DOCUMENTS, help="to keep a term")
     option("--top", type=int, default=divergence.TERMS_PER_SOURCE, help="terms per source")
-    command(index_vectors)
+    command(index_vectors)("--index", help="an earlier index, whose rows and codes are kept")
     option = command(find_neighbours)
     option("--index", required=True, help="the folder that index-vectors wrote")
     option("--top", type=int, default=neighbours.NEIGHBOURS, help="neighbours per query")
+    option("--confidence", type=float, default=neighbours.CONFIDENCE, help="bounds, in deviations")
+    option("--recall", action="store_true", help="write each query's recall against brute force")
     return parser

@@ -3,7 +3,8 @@
 The index holds a one-bit code beside each vector. Each block of queries meets each block of the
 index in a task of bounded size. There the codes give an estimate and an error bound for every pair,
 and only vectors whose bound reaches the best found are measured exactly. A task sends on just its
-leaders, so copies of one vector, however many, never become pairs in a shuffle.
+leaders, so copies of one vector, however many, never become pairs in a shuffle. Of those that meet
+in a task, only the few that can win a tie are estimated and measured at all.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from holdfast.functions.expressions import named
 from holdfast.llm.arrays import from_binary, to_binary
 from holdfast.llm.bit_codes import Codes, Estimator, Probes, encode, prepare
 from holdfast.llm.tasks import Batches, Output, map_partitions
+from holdfast.operators.rows import stack
 from holdfast.operators.skew import join_skewed, top_per_group
 from holdfast.sources.scratch import broadcast_if_small, materialize
 
@@ -55,21 +57,25 @@ class CodeIndex(NamedTuple):
 def index_embeddings(embeddings: DataFrame, seed: int = 0) -> CodeIndex:
     """Index all rows of ``vec_id`` and ``embedding``. Only their mean is fitted, on all of them."""
     vectors = _usable(embeddings)
+    centres = materialize(_centres(vectors, seed))
+    return CodeIndex(_coded(vectors, centres, encode, Codes), centres)
 
-    def add_up(batches: Batches) -> Iterator[Output]:
-        for rows, matrix in _by_length(batches):
-            yield [(matrix.shape[1], len(rows), _units(matrix).sum(axis=0).tolist())]
 
+def extend_index(index: CodeIndex, embeddings: DataFrame, seed: int = 0) -> CodeIndex:
+    """The index with further rows. Only they are coded, and the codes in it stay as they are.
+
+    A length of vector that the index has keeps its centre and its seed. The error bounds hold for
+    any centre, so rows that lie far from it cost more exact measurements but no recall.
+    """
+    vectors = _usable(embeddings)
+    ages = (index.centres, _centres(vectors, seed))
+    oldest = {name: f"min_by({name}, age)" for name in ("centre", "seed")}
     centres = materialize(
-        map_partitions(vectors, add_up, "dimensions int, vectors bigint, sums array<double>")
-        .selectExpr("dimensions", "vectors", "posexplode(sums) AS (place, sum)")
-        .groupBy("dimensions", "place")
-        .agg(*named({"vectors": "sum(vectors)", "mean": "sum(sum) / sum(vectors)"}))
-        .groupBy("dimensions", "vectors")
-        .agg(F.expr("sort_array(collect_list(struct(place, mean))).mean AS centre"))
-        .selectExpr("*", f"{seed:d}L AS seed")
+        stack(some.withColumn("age", F.lit(age)) for age, some in enumerate(ages))
+        .groupBy("dimensions")
+        .agg(*named({"vectors": "sum(vectors)", **oldest}))
     )
-    return CodeIndex(_coded(vectors, centres, encode, Codes), centres)
+    return CodeIndex(index.vectors.unionByName(_coded(vectors, centres, encode, Codes)), centres)
 
 
 def nearest_neighbours(
@@ -126,6 +132,27 @@ def nearest_neighbours(
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
+def measure_recall(
+    index: CodeIndex,
+    queries: DataFrame,
+    neighbours: int = NEIGHBOURS,
+    confidence: float = CONFIDENCE,
+) -> DataFrame:
+    """For each ``query_id``: how many neighbours it ``has``, and how many of them are ``found``.
+
+    The search is held against one without a bound, which measures every vector. A vector that ties
+    with the last true neighbour counts as one. Queries without any candidate get no row.
+    """
+    last = {"has": "count(*)", "last_score": "min(score)"}
+    exact = nearest_neighbours(index, queries, neighbours, np.inf).groupBy("query_id")
+    return (
+        nearest_neighbours(index, queries, neighbours, confidence)
+        .join(exact.agg(*named(last)), "query_id")
+        .groupBy("query_id", "has")
+        .agg(*named({"found": "count_if(score >= last_score)"}))
+    )
+
+
 def shortlist(
     estimates: np.ndarray,
     bounds: np.ndarray,
@@ -147,6 +174,7 @@ def _search_tile(
 ) -> pa.Table:
     if not len(vectors) or not len(asked):
         return _FOUND.empty_table()
+    vectors = _without_surplus_copies(vectors, neighbours)
     estimate = Estimator(_unpacked(vectors, Codes))
     ids, matrix = vectors["vec_id"].to_numpy(), _matrix(vectors["embedding"].combine_chunks())
     lengths = np.sqrt((matrix**2).sum(axis=1))
@@ -171,6 +199,38 @@ def _search_tile(
     return pa.table([np.concatenate(column) for column in zip(*found)], _FOUND)
 
 
+def _without_surplus_copies(vectors: pa.Table, neighbours: int) -> pa.Table:
+    """Leave out the copies of a vector that would lose the tie for every query.
+
+    Ties go to the smallest ids. A query passes over its own id, so with ``neighbours`` rows of each
+    id and twice as many in all, it still meets all copies that it could return.
+    """
+    components = vectors["embedding"].combine_chunks().flatten().to_numpy()
+    spelled = to_binary(components, np.arange(len(vectors) + 1) * (len(components) // len(vectors)))
+    kinds, ids = spelled.dictionary_encode().indices.to_numpy(), vectors["vec_id"].to_numpy()
+    rows = np.lexsort([ids, kinds])
+    for keys, most in (((kinds, ids), neighbours), ((kinds,), 2 * neighbours)):
+        surplus = np.all([key[rows[most:]] == key[rows[:-most]] for key in keys], axis=0)
+        rows = np.delete(rows, most + np.flatnonzero(surplus))
+    return vectors.take(rows)
+
+
+def _centres(vectors: DataFrame, seed: int) -> DataFrame:
+    def add_up(batches: Batches) -> Iterator[Output]:
+        for rows, matrix in _by_length(batches):
+            yield [(matrix.shape[1], len(rows), _units(matrix).sum(axis=0).tolist())]
+
+    return (
+        map_partitions(vectors, add_up, "dimensions int, vectors bigint, sums array<double>")
+        .selectExpr("dimensions", "vectors", "posexplode(sums) AS (place, sum)")
+        .groupBy("dimensions", "place")
+        .agg(*named({"vectors": "sum(vectors)", "mean": "sum(sum) / sum(vectors)"}))
+        .groupBy("dimensions", "vectors")
+        .agg(F.expr("sort_array(collect_list(struct(place, mean))).mean AS centre"))
+        .selectExpr("*", f"{seed:d}L AS seed")
+    )
+
+
 def _usable(embeddings: DataFrame) -> DataFrame:
     is_single = dict(embeddings.dtypes)["embedding"] == "array<float>"
     typed = embeddings.selectExpr(

@@ -5,7 +5,14 @@ import pyarrow as pa
 import pytest
 
 from holdfast.llm.bit_codes import Estimator, Probes, encode, prepare, rotate
-from holdfast.llm.neighbours import CodeIndex, index_embeddings, nearest_neighbours, shortlist
+from holdfast.llm.neighbours import (
+    CodeIndex,
+    extend_index,
+    index_embeddings,
+    measure_recall,
+    nearest_neighbours,
+    shortlist,
+)
 from holdfast.llm.queries import embedding_neighbours
 from holdfast.llm.statements import EXACT_NEIGHBOURS_SQL
 from tests.llm.corpus import pairs
@@ -99,6 +106,35 @@ def test_copies_of_one_vector_tie_towards_the_smallest_ids(spark):
     assert copies == brute_force(vectors, range(0, 900, 3)).keys()
 
 
+def test_a_query_looks_past_any_number_of_its_own_repeats(spark):
+    rows = [(0, [1, 2])] * 30 + [(1, [1, 2])] * 3 + [(n, [1, 2]) for n in range(2, 40)]
+    found = sorted(searched(embeddings(spark, rows), "vec_id < 2"))
+    assert [vec_id for _, _, vec_id in found] == [1, 1, 1, 2, 3, 0, 0, 0, 0, 0]
+
+
+def test_an_extended_index_keeps_its_codes_and_finds_rows_far_from_its_centre(spark):
+    vectors = np.vstack([cloud(400, 24), -cloud(400, 24, seed=1)])
+    table = embeddings(spark, [*enumerate(vectors), (801, [1, 0]), (802, [1, 1])])
+    first = index_embeddings(table.where("vec_id < 400"), seed=9)
+    index = extend_index(first, table.where("vec_id >= 400"))
+    assert first.vectors.exceptAll(index.vectors).isEmpty()
+    assert pairs(index.centres, "dimensions", "vectors", "seed") == [(2, 2, 0), (24, 800, 9)]
+    found = nearest_neighbours(index, table.where("vec_id % 9 = 0"))
+    found = set(pairs(found, "query_id", "rank", "vec_id"))
+    expected = brute_force(vectors, range(0, 800, 9)).keys()
+    assert (801, 1, 802) in found and len(found & expected) >= 0.98 * len(expected)
+
+
+def test_measured_recall_is_that_against_brute_force(spark):
+    vectors = cloud(1500, 40)
+    table = embeddings(spark, list(enumerate(vectors)))
+    found = {(query, at) for query, _, at in searched(table, "vec_id < 60", confidence=0)}
+    hits = len(found & {(query, at) for query, _, at in brute_force(vectors, range(60))})
+    recall = measure_recall(index_embeddings(table), table.where("vec_id < 60"), confidence=0)
+    assert tuple(recall.selectExpr("sum(found)", "sum(has)").first()) == (hits, 300)
+    assert hits < 300
+
+
 def test_unusable_vectors_take_no_part_and_lengths_do_not_mix(spark):
     unusable = [None, [], [0, 0], [1, None], [1, float("nan")], [float("-inf"), 1]]
     rows = [
