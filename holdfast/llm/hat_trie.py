@@ -28,9 +28,9 @@ class HatTrie:
     def __init__(self, width: int, container_keys: int = CONTAINER_KEYS) -> None:
         self._root = _Node(0, 0, [_Container(0, _BEYOND_IDS, 0, width, container_keys)])
 
-    def add(self, keys: np.ndarray) -> None:
-        """Count each row once more."""
-        self._root.add(keys, np.ones(len(keys), np.uint32))
+    def add(self, keys: np.ndarray, counts: np.ndarray | None = None) -> None:
+        """Count each row once more, or so many times. No key's count may reach 2^32."""
+        self._root.add(keys, np.ones(len(keys), np.uint32) if counts is None else counts)
 
     def subtrees(self) -> Iterator[Counted]:
         """Each container's keys and counts. Laid end to end, they are in ascending order."""

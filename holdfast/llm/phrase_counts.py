@@ -7,11 +7,18 @@ Berberich and Bedathur, "Computing n-Gram Statistics in MapReduce", 2013).
 Tasks count keys in a HAT-trie and spill it, a bounded number of words at a time, as one sorted run
 for each prefix partition. A key belongs to the partition of its shortest prefix that is not hot.
 Whole subtrees thus stay together, while what follows "of the" is spread over all partitions.
+
+A spill is cut into a bounded number of runs, as runs of a few keys would be all overhead. Where
+there are more partitions, a run covers a range of them, and further tasks count each range's runs
+together and cut them finer, as in a radix sort. The work per word grows only with the logarithm of
+the corpus: one shuffle serves 4 GB, two serve 4 TB and three 4 PB.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import count, groupby, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -22,31 +29,37 @@ from xxhash import xxh3_64_intdigest
 
 from holdfast.llm.hat_trie import HatTrie
 from holdfast.llm.phrase_runs import Run, merge_runs
-from holdfast.llm.tasks import Batches, Output, map_partitions
+from holdfast.llm.tasks import Batches, Output, map_partitions, row_values
 from holdfast.llm.words import NO_WORD, number_words, split_words
 from holdfast.sources.scratch import materialize
 
 UNKNOWN_LANGUAGE = "und"
 PARTITION_BYTES = 4 << 20
 SPILL_WORDS = 1 << 20
+RUNS_PER_SPILL = 1 << 10
 
 # What lies between words, and what no phrase reaches across.
 _BLANKS = b" \t"
 _STOPS = b".,;:!?\n\v\f\r"
 
-# A hot prefix starts over half a partition's share of the keys, so each length has under twice
-# this many of them.
-_MOST_PARTITIONS = 1 << 20
+# A hot prefix starts over half a partition's share of the keys, among at most so many partitions.
+# Each length thus has under twice this many hot prefixes.
+_FINEST_SHARES = 1 << 20
 _PROBES_PER_PARTITION = 4096
+# Runs are cut finer in lanes, and lanes in tasks, that hold about so many partitions' keys.
+_PARTITIONS_PER_LANE, _PARTITIONS_PER_TASK = 4, 16
+_MOST_OCCURRENCES = (1 << 32) - 1
+_RUNS = "partition int, run binary"
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _MERGED = pa.schema({"prefix": pa.list_(pa.binary()), "count": pa.int64()})
 
 
 class _Keys(NamedTuple):
-    """The keys of a stretch of text, as rows of positions in ``symbols``."""
+    """Some keys as rows of positions in ``symbols``, and how often each was met."""
 
     symbols: pa.Array
     positions: np.ndarray
+    counts: np.ndarray
 
 
 def count_phrases(
@@ -55,6 +68,7 @@ def count_phrases(
     min_count: int,
     partition_bytes: int = PARTITION_BYTES,
     spill_words: int = SPILL_WORDS,
+    runs_per_spill: int = RUNS_PER_SPILL,
 ) -> DataFrame:
     """The ``lang``, ``words`` and ``count`` of each phrase that occurs ``min_count`` times or more.
 
@@ -63,27 +77,29 @@ def count_phrases(
     of its language.
 
     A partition merges the keys of about ``partition_bytes`` of text, and a task spills after about
-    ``spill_words`` words. Neither changes the result.
+    ``spill_words`` words, into at most ``runs_per_spill`` runs. None of these changes the result.
     """
+    if runs_per_spill < 2:
+        raise ValueError(f"a spill must be cut into two runs or more, not {runs_per_spill}")
     lang = "CAST(lang AS string)" if "lang" in documents.columns else "NULL"
     texts = documents.selectExpr(
         f"CAST(coalesce({lang}, '{UNKNOWN_LANGUAGE}') AS binary) AS lang",
         "coalesce(CAST(text AS string), '') AS text",
     )
     (size,) = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()
-    partitions = min(size // partition_bytes + 1, _MOST_PARTITIONS)
-    spacing = size // (partitions * _PROBES_PER_PARTITION) + 1
-    hot = _hot_prefixes(texts, max_words, spill_words, partitions, spacing)
+    partitions = size // partition_bytes + 1
+    shares = min(partitions, _FINEST_SHARES)
+    spacing = size // (shares * _PROBES_PER_PARTITION) + 1
+    hot = _hot_prefixes(texts, max_words, spill_words, shares, spacing)
+    spans = _spans(partitions, runs_per_spill)
 
     def spill(batches: Batches) -> Iterator[Output]:
-        held: list[_Keys] = []
-        for keys in _keys_of(batches, max_words, spill_words):
-            if sum(len(some.positions) for some in (*held, keys)) > spill_words:
-                yield _spilled(held, hot, partitions)
-                held = []
-            held.append(keys)
-        if held:
-            yield _spilled(held, hot, partitions)
+        for held in _spill_loads(_keys_of(batches, max_words, spill_words), spill_words):
+            yield _spilled(held, hot, partitions, spans[0])
+
+    runs = map_partitions(texts, spill, _RUNS)
+    for span, finer in pairwise(spans):
+        runs = _cut_finer(runs, hot, partitions, span, finer, spill_words)
 
     def merge(runs: pa.Table) -> pa.Table:
         unpacked = [Run.unpacked(run.as_py()) for run in runs["run"]]
@@ -91,8 +107,7 @@ def count_phrases(
         return pa.Table.from_batches(found, _MERGED)
 
     return (
-        map_partitions(texts, spill, "partition int, run binary")
-        .groupBy("partition")
+        runs.groupBy("partition")
         .applyInArrow(merge, "prefix array<binary>, count bigint")
         .groupBy(F.col("prefix").cast("array<string>").alias("prefix"))
         .agg(F.sum("count").alias("count"))
@@ -101,6 +116,47 @@ def count_phrases(
     )
 
 
+def _spans(partitions: int, most_runs: int) -> list[int]:
+    """How many partitions a run covers in each shuffle, for the fewest shuffles and even cuts."""
+    shuffles = next(number for number in count(1) if most_runs**number >= partitions)
+    cuts = next(number for number in count(1) if number**shuffles >= partitions)
+    return [cuts**left for left in reversed(range(shuffles))]
+
+
+def _cut_finer(
+    runs: DataFrame, hot: np.ndarray, partitions: int, span: int, finer: int, spill_words: int
+) -> DataFrame:
+    """Turn runs that cover ``span`` partitions each into runs that cover ``finer`` of them."""
+
+    def respill(batches: Batches) -> Iterator[Output]:
+        rows = (row for batch in batches for row in row_values(batch))
+        for _, of_range in groupby(rows, itemgetter(0)):
+            unpacked = (Run.unpacked(run) for _, run in of_range)
+            keys = (_Keys(run.words, run.keys, run.counts) for run in unpacked)
+            for held in _spill_loads(keys, spill_words):
+                yield _spilled(held, hot, partitions, finer)
+
+    # A repeated task may cut its spills elsewhere, so a lane goes by the task and not by the run.
+    lane = F.spark_partition_id() % (span // _PARTITIONS_PER_LANE + 1)
+    tasks = partitions // _PARTITIONS_PER_TASK + 1
+    dealt = runs.withColumn("lane", lane).repartition(tasks, "partition", "lane").drop("lane")
+    return map_partitions(dealt.sortWithinPartitions("partition"), respill, _RUNS)
+
+
+def _spill_loads(stretches: Iterable[_Keys], most: int) -> Iterator[list[_Keys]]:
+    """Gather stretches into loads of about so many keys, whose counts fit into 32 bits together."""
+    held, keys, occurrences = [], 0, 0
+    for stretch in stretches:
+        own = int(stretch.counts.sum(dtype=np.int64))
+        if held and (keys + len(stretch.counts) > most or occurrences + own > _MOST_OCCURRENCES):
+            yield held
+            held, keys, occurrences = [], 0, 0
+        held.append(stretch)
+        keys, occurrences = keys + len(stretch.counts), occurrences + own
+    if held:
+        yield held
+
+
 def _keys_of(batches: Batches, max_words: int, most: int) -> Iterator[_Keys]:
     """The key at every word, at most so many at a time however long a text is."""
     for batch in batches:
@@ -115,7 +171,8 @@ def _keys_of(batches: Batches, max_words: int, most: int) -> Iterator[_Keys]:
                 in_piece = pieces[start + ahead : stop + ahead] == pieces[start:stop]
                 positions[1 + ahead] = (first_words + ahead) * in_piece
             symbols = [NO_WORD, batch["lang"], words.spelled[start : stop + max_words]]
-            yield _Keys(pa.concat_arrays([s.cast(pa.binary()) for s in symbols]), positions.T)
+            spelled = pa.concat_arrays([some.cast(pa.binary()) for some in symbols])
+            yield _Keys(spelled, positions.T, np.ones(stop - start, np.uint32))
 
 
 def _hot_prefixes(
@@ -128,7 +185,7 @@ def _hot_prefixes(
 
     def probe(batches: Batches) -> Iterator[Output]:
         draw = np.random.default_rng(0)
-        for symbols, positions in _keys_of(batches, max_words, most):
+        for symbols, positions, _ in _keys_of(batches, max_words, most):
             probed = positions[draw.integers(spacing, size=len(positions)) == 0]
             prefixes = np.zeros(len(probed), np.uint64)
             for column in probed.T:
@@ -142,10 +199,12 @@ def _hot_prefixes(
     return np.sort(hot.toArrow()["prefix"].to_numpy().view(np.uint64))
 
 
-def _spilled(stretches: Sequence[_Keys], hot: np.ndarray, partitions: int) -> list[tuple]:
-    """Count some keys in a trie, and deal its subtrees out into one packed run per partition."""
+def _spilled(
+    stretches: Sequence[_Keys], hot: np.ndarray, partitions: int, span: int = 1
+) -> list[tuple]:
+    """Count some keys in a trie, and deal its subtrees out: a packed run per ``span`` partitions."""
     words, ids = number_words([keys.symbols for keys in stretches])
-    keys, counts = _counted([own.take(keys.positions) for own, keys in zip(ids, stretches)])
+    keys, counts = _counted(stretches, ids)
     word_hashes = _word_hashes(words)
     prefixes, shared = np.zeros(len(keys), np.uint64), np.zeros(len(keys), np.uint32)
     rows = np.arange(len(keys))
@@ -154,17 +213,17 @@ def _spilled(stretches: Sequence[_Keys], hot: np.ndarray, partitions: int) -> li
         rows = rows[_is_among(prefixes[rows], hot)]
         shared[rows] += 1
 
-    targets = (prefixes % np.uint64(partitions)).astype(np.int32)
+    targets = (prefixes % np.uint64(partitions)).astype(np.int32) // span
     order = np.argsort(targets, kind="stable")
     starts = np.flatnonzero(np.diff(targets[order]))
     whole = Run(words, keys, counts, shared)
     return [(int(targets[own[0]]), whole.part(own).packed()) for own in np.split(order, starts + 1)]
 
 
-def _counted(stretches: Sequence[np.ndarray]) -> list[np.ndarray]:
-    trie = HatTrie(stretches[0].shape[1])
-    for keys in stretches:
-        trie.add(keys)
+def _counted(stretches: Sequence[_Keys], ids: Sequence[np.ndarray]) -> list[np.ndarray]:
+    trie = HatTrie(stretches[0].positions.shape[1])
+    for keys, own in zip(stretches, ids):
+        trie.add(own.take(keys.positions), keys.counts)
     return [np.concatenate(parts) for parts in zip(*trie.subtrees())]
 
 

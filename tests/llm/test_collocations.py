@@ -124,6 +124,26 @@ def test_counts_are_exact_for_any_partitions_and_spills(spark, partition_bytes,
     assert sorted(((lang, *words), count) for lang, words, count in found) == expected
 
 
+@pytest.mark.parametrize("runs_per_spill", [3, 8])
+def test_counts_are_exact_where_runs_are_cut_finer_in_further_shuffles(spark, runs_per_spill):
+    rows = babble(3) + [("en", "one text with very many copies")] * 30
+    found = count_phrases(corpus(spark, rows), 4, 3, 700, 400, runs_per_spill).collect()
+    expected = sorted((key, count) for key, count in plain_counts(rows, 4).items() if count >= 3)
+    assert sorted(((lang, *words), count) for lang, words, count in found) == expected
+
+
+@given(st.integers(1, 10**8), st.integers(2, 1024))
+def test_no_spill_is_cut_into_more_runs_than_allowed(partitions, most):
+    spans = phrase_counts._spans(partitions, most)
+    assert spans[-1] == 1 and (len(spans) == 1 or most ** (len(spans) - 1) < partitions)
+    assert all(wider <= most * span for wider, span in zip([partitions, *spans], spans))
+
+
+def test_counts_that_would_pass_32_bits_are_spilled_apart():
+    stretch = phrase_counts._Keys(None, None, np.array([2**31 - 1], np.uint32))
+    assert list(map(len, phrase_counts._spill_loads([stretch] * 5, 100))) == [2, 2, 1]
+
+
 def test_a_pair_that_starts_a_third_of_all_keys_is_spread_over_the_partitions(spark):
     text = " ".join(f"of the w{number}" for number in range(4000))
     batch = pa.record_batch({"lang": [b"en"], "text": [text]})
