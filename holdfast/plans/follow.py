@@ -61,7 +61,7 @@ class Follower:
             warehouse.publish(self.table, self.combine(rows), label, buckets, self.key)
 
     def _update_since(self, reached: Mark, warehouse: Warehouse) -> tuple[KeySet, DataFrame] | None:
-        """The keys that changed and all rows to combine for them, unless starting anew is better."""
+        """The changed keys and all rows to combine for them, unless starting anew is better."""
         version = reached.versions[self.source]
         if (unseen := warehouse.appended_since(self.source, version, self.schema)) is not None:
             keys = KeySet(added := self.extract(unseen), self.key)

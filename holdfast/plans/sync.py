@@ -80,14 +80,14 @@ class _LastRun(NamedTuple):
 def sync_published(book: Book, warehouse: Warehouse) -> SyncReport:
     """Make the customers, the recommendations and all else that is published those of the book.
 
-    The book's raw tables must be the warehouse's. Calls count once they are in the enrichment store.
-    Afterwards every table equals a full build, except that rows stamped with a time keep the one at
-    which they were computed.
+    The book's raw tables must be the warehouse's. Calls count once they are in the enrichment
+    store. Afterwards every table equals a full build, except that a block's ``suppressed_at`` stays
+    the time at which its party was last stale.
 
     Ages and day counts move at midnight, so the first run of a day republishes the tables that have
-    them. All tables are republished by the very first run, and after a change of rules, a clock that
-    went back, another job's full refresh, or the removal of folders that the last run had read. A
-    stopped run is made good by the next.
+    them. All tables are republished by the very first run, and after a change of rules, a clock
+    that went back, another job's full refresh, or the removal of folders that the last run had
+    read. A stopped run is made good by the next.
     """
     for table in RAW_TABLES:
         warehouse.require(layout.raw(table))

@@ -117,7 +117,7 @@ def incremental_nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def intraday_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync at midnight, after the last week's rows of five tables arrive, and by the clock alone.
 
-    Only the first run scores everyone. Returns the recommendations, which are those of a full build.
+    Only the first run scores everyone. Returns the recommendations, equal to a full build's.
     """
     given, warehouse = open_book(spark, data_dir), new_warehouse(spark)
     tables, last_week = CurrentTables(warehouse, data_dir), given.as_of - timedelta(weeks=1)

@@ -155,7 +155,7 @@ class Warehouse:
         return self._scan([self.folder.path(commit.folder) for commit in later], schema)
 
     def rewritten_since(self, table: str, version: int, schema: Schema) -> list[DataFrame]:
-        """The rows in the ``parts`` that the table has lost since a version, and in those gained."""
+        """The rows in the ``parts`` that the table lost since a version, and in those gained."""
         then, now = self.parts(table, version), self.parts(table)
         lost_and_gained = (sorted(map(self.folder.path, own)) for own in (then - now, now - then))
         return [self._scan(folders, schema) for folders in lost_and_gained]
