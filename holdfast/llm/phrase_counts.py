@@ -202,7 +202,7 @@ def _hot_prefixes(
 def _spilled(
     stretches: Sequence[_Keys], hot: np.ndarray, partitions: int, span: int = 1
 ) -> list[tuple]:
-    """Count some keys in a trie, and deal its subtrees out: a packed run per ``span`` partitions."""
+    """Count some keys in a trie, and deal its subtrees into a run per ``span`` partitions."""
     words, ids = number_words([keys.symbols for keys in stretches])
     keys, counts = _counted(stretches, ids)
     word_hashes = _word_hashes(words)
