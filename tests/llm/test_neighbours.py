@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from holdfast.llm.bit_codes import Estimator, Probes, encode, prepare, rotate
+from holdfast.llm.cli import main
 from holdfast.llm.neighbours import (
     CodeIndex,
     extend_index,
@@ -177,3 +178,15 @@ def test_the_report_finds_the_neighbours_of_its_exact_sql(spark, data):
     shared = found.keys() & expected.keys()
     assert len(found) == len(expected) > 0 and len(shared) >= 0.98 * len(expected)
     assert all(found[key] == pytest.approx(expected[key], abs=1e-12) for key in shared)
+
+
+def test_the_commands_extend_a_saved_index_and_report_recall(spark, tmp_path):
+    rows = list(enumerate(cloud(4, 8)))
+    old, new, first, both, recall = (str(tmp_path / name) for name in "abcde")
+    embeddings(spark, rows[:3]).write.parquet(old)
+    embeddings(spark, rows[3:]).write.parquet(new)
+    main(["index-vectors", old, first])
+    main(["index-vectors", new, both, "--index", first])
+    main(["find-neighbours", old, recall, "--index", both, "--recall"])
+    found = pairs(spark.read.parquet(recall), "query_id", "has", "found")
+    assert found == [(query, 3, 3) for query in range(3)]
