@@ -28,6 +28,7 @@ from holdfast.plans.nightly import run_nightly
 from holdfast.plans.pages import customer_pages, publish_pages
 from holdfast.plans.rebuild import rebuild_warehouse
 from holdfast.plans.rollover import roll_clock, rollover_report, watched_tables
+from holdfast.plans.search_sync import sync_indexes
 from holdfast.plans.sync import sync_published
 from holdfast.plans.views import register_views
 from holdfast.queries.listing import all_queries
@@ -257,6 +258,13 @@ def index(run: Run) -> None:
     indexes.build_vector_index(embedding.searchable_calls(run.book(), run.warehouse), run.warehouse)
 
 
+def sync_search(run: Run) -> None:
+    """Let both search indexes and the stored vectors follow every change to the interactions."""
+    run.tables.adopt("interactions")
+    for table, upkeep in sync_indexes(run.book(), run.warehouse, run.options.embedder).items():
+        print(f"{table}: {upkeep or 'renewed from all interactions'}")
+
+
 def search(run: Run) -> None:
     """Find the best interactions for the agents' questions in the published indexes."""
     run.deliver(SEARCH_METHODS[run.options.method](run.tables["agent_questions"], run.warehouse))

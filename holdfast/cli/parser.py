@@ -102,6 +102,7 @@ def build_parser() -> argparse.ArgumentParser:
     log.add_argument("--notes", help="a note on the entry")
     add(commands.embed, "--warehouse", "--data", "--embedder")
     add(commands.index, "--warehouse", "--data")
+    add(commands.sync_search, "--warehouse", "--data", "--embedder")
     add(commands.search, "--warehouse", "--data", "--output").add_argument(
         "method", choices=commands.SEARCH_METHODS
     )

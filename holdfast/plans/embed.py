@@ -12,6 +12,7 @@ from holdfast.operators.keys import KeySet
 from holdfast.operators.rows import missing_from, stack
 from holdfast.plans import layout
 from holdfast.plans.book import Book
+from holdfast.search.keyword import DOCUMENT
 from holdfast.search.semantic import call_vectors, with_unit_vector
 from holdfast.sources.scratch import materialize
 from holdfast.sources.warehouse import Warehouse
@@ -20,7 +21,7 @@ from holdfast.sources.warehouse import Warehouse
 DELIVERED = "delivered"
 LEARNED = "word regression"
 
-_STORE_SCHEMA = f"{EMBEDDED_CALLS}, texts bigint, model string, replaces_reply boolean"
+VECTOR_STORE_SCHEMA = f"{EMBEDDED_CALLS}, texts bigint, model string, replaces_reply boolean"
 
 
 def stored_embeddings(warehouse: Warehouse, parties: KeySet | None = None) -> DataFrame:
@@ -30,8 +31,8 @@ def stored_embeddings(warehouse: Warehouse, parties: KeySet | None = None) -> Da
     marks a vector that was made after a merge, which the call's reply knew nothing of.
     """
     if parties:
-        return warehouse.lookup(layout.CALL_VECTORS, parties, _STORE_SCHEMA)
-    return warehouse.read(layout.CALL_VECTORS, _STORE_SCHEMA)
+        return warehouse.lookup(layout.CALL_VECTORS, parties, VECTOR_STORE_SCHEMA)
+    return warehouse.read(layout.CALL_VECTORS, VECTOR_STORE_SCHEMA)
 
 
 def vector_store(warehouse: Warehouse) -> DataFrame:
@@ -78,15 +79,29 @@ def backfill_vectors(
     """
     calls = _with_digests(book.interactions)
     lacking = materialize(missing_from(calls, stored_embeddings(warehouse), *CALL))
-    replies = first_replies(book.tables["model_replies"], "summary_vector")
-    answered = lacking.join(replies.toDF("interaction_id", "embedding"), "interaction_id")
-    delivered = warehouse.append(layout.CALL_VECTORS, _as_stored(answered, DELIVERED, False))
-    lacking = missing_from(lacking, delivered, *CALL)
-    made = _embedded(lacking, book.interactions, warehouse, embedder)
-    warehouse.append(layout.CALL_VECTORS, _as_stored(made, _name_of(embedder), False))
+    _add_vectors(lacking, book, warehouse, embedder)
     return vector_store(warehouse)
 
 
+def reconcile_vectors(
+    book: Book, warehouse: Warehouse, embedder: Embedder | None = None, keys: KeySet | None = None
+) -> int:
+    """Make the book's calls all that the store holds, or all of some ``keys``; count the changes.
+
+    A deleted call goes, a changed one is embedded afresh, and a new one is backfilled.
+    """
+    calls = materialize(_with_digests(book.interactions))
+    held = materialize(stored_embeddings(warehouse, keys).select(*calls.columns))
+    outdated = KeySet(missing_from(held, calls, *calls.columns), *DOCUMENT)
+    if outdated.count():
+        sync_vectors(outdated, outdated.pick(book.interactions), warehouse, embedder)
+    lacking = materialize(missing_from(calls, held, *CALL))
+    added = 0 if lacking.isEmpty() else _add_vectors(lacking, book, warehouse, embedder).count()
+    if warehouse.is_due(layout.CALL_VECTORS):
+        warehouse.compact(layout.CALL_VECTORS, warehouse.fitting_buckets(layout.CALL_VECTORS))
+    return outdated.count() + added
+
+
 def sync_vectors(
     parties: KeySet, interactions: DataFrame, warehouse: Warehouse, embedder: Embedder | None = None
 ) -> None:
@@ -125,6 +140,18 @@ def vector_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def _add_vectors(
+    lacking: DataFrame, book: Book, warehouse: Warehouse, embedder: Embedder | None
+) -> DataFrame:
+    replies = first_replies(book.tables["model_replies"], "summary_vector")
+    answered = lacking.join(replies.toDF("interaction_id", "embedding"), "interaction_id")
+    delivered = warehouse.append(layout.CALL_VECTORS, _as_stored(answered, DELIVERED, False))
+    lacking = missing_from(lacking, delivered, *CALL)
+    made = _embedded(lacking, book.interactions, warehouse, embedder)
+    made = warehouse.append(layout.CALL_VECTORS, _as_stored(made, _name_of(embedder), False))
+    return stack([delivered, made])
+
+
 def _with_digests(interactions: DataFrame) -> DataFrame:
     digest = "xxhash64(summary IS NULL, summary, transcript_text) AS texts"
     return transcribed_calls(interactions).selectExpr(*CALL, digest).dropDuplicates(CALL)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from holdfast.operators.differences import differing_keys
 from holdfast.operators.keys import KeySet
 from holdfast.operators.rows import missing_from, replace_rows, rows_with, stack
 from holdfast.plans import layout
@@ -53,9 +54,7 @@ def refresh_term_index(interactions: DataFrame, warehouse: Warehouse) -> DataFra
         indexed = term_index(warehouse).where(keyword.DOCUMENT_ROW)
         ids = interactions.where("summary IS NOT NULL").select(*document).distinct()
         interactions = rows_with(interactions, missing_from(ids, indexed, *document))
-    profiles = term_profiles(warehouse)
-    added = warehouse.append(layout.TERM_INDEX, _postings(interactions), order=_BY_TERM)
-    _save_profiles(keyword.updated_profiles(profiles, added), warehouse)
+    _add_postings(_postings(interactions), warehouse)
     return term_index(warehouse)
 
 
@@ -81,6 +80,23 @@ def reindex_parties(
     return term_index(warehouse)
 
 
+def reindex_documents(documents: KeySet, interactions: DataFrame, warehouse: Warehouse) -> int:
+    """Make some documents' postings those of their interactions, and count those that differed.
+
+    While no posting has to go, the new ones are appended and no bucket is written again.
+    """
+    summaries = materialize(keyword.documents(interactions))
+    held = materialize(warehouse.lookup(layout.TERM_INDEX, documents, ddl(keyword.INDEX_COLUMNS)))
+    wrong = _differing(held, _postings(summaries))
+    if not wrong.count():
+        return 0
+    if wrong.pick(held).isEmpty() and not warehouse.is_due(layout.TERM_INDEX):
+        _add_postings(_postings(wrong.pick(summaries)), warehouse)
+    else:
+        reindex_parties(wrong, wrong.pick(summaries), warehouse)
+    return wrong.count()
+
+
 def build_vector_index(call_vectors: DataFrame, warehouse: Warehouse) -> None:
     """Replace the vector index."""
     calls, cells = file_calls(call_vectors)
@@ -112,6 +128,17 @@ def refile_parties(parties: KeySet, call_vectors: DataFrame, warehouse: Warehous
     warehouse.replace(layout.VECTOR_INDEX, KeySet(stack([touched.rows, rows]), "cell"), rows)
 
 
+def refile_calls(calls: KeySet, call_vectors: DataFrame, warehouse: Warehouse) -> int:
+    """Give some calls just these vectors in the index, and count those that differed."""
+    cells = KeySet(calls.pick(vector_index(warehouse)[0]), "cell")
+    held = calls.pick(warehouse.lookup(layout.VECTOR_INDEX, cells, FILED_CALLS))
+    call_vectors = materialize(call_vectors)
+    wrong = _differing(held, call_vectors)
+    if wrong.count():
+        refile_parties(wrong, wrong.pick(call_vectors), warehouse)
+    return wrong.count()
+
+
 def vector_index(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
     """The filed calls and the cells of the published vector index."""
     warehouse.require(layout.VECTOR_INDEX)
@@ -153,6 +180,16 @@ def _postings(interactions: DataFrame) -> DataFrame:
     return keyword.index_rows(keyword.documents(interactions))
 
 
+def _add_postings(postings: DataFrame, warehouse: Warehouse) -> None:
+    profiles = term_profiles(warehouse)
+    added = warehouse.append(layout.TERM_INDEX, postings, order=_BY_TERM)
+    _save_profiles(keyword.updated_profiles(profiles, added), warehouse)
+
+
+def _differing(held: DataFrame, wanted: DataFrame) -> KeySet:
+    return KeySet(differing_keys(held, wanted, *keyword.DOCUMENT), *keyword.DOCUMENT)
+
+
 def _save_profiles(profiles: DataFrame, warehouse: Warehouse) -> None:
     warehouse.publish(layout.TERM_PROFILES, profiles, _index_version(warehouse), order=_BY_TERM)
 

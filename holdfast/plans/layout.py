@@ -63,6 +63,11 @@ def export(table: str) -> str:
     return f"export/{table}"
 
 
+def progress(table: str) -> str:
+    """The notes on which versions of its sources a table has reached."""
+    return f"progress/{table}"
+
+
 def stream_progress(stream: str) -> str:
     """The checkpoint of a stream. It belongs with the tables that the stream has written."""
     return f"streams/{stream}"

@@ -14,16 +14,19 @@ from holdfast.plans.embed import (
     vector_changes,
     vector_store,
 )
+from holdfast.plans.follow import HISTORY
 from holdfast.plans.index import (
     build_vector_index,
     refresh_term_index,
     reindex_parties,
+    search_both,
     search_keywords,
     search_meaning_approximately,
 )
 from holdfast.plans.merge import refresh_search, staged_extract
 from holdfast.plans.parallel import run_together
-from holdfast.queries.inputs import new_warehouse, open_book, until_last_week
+from holdfast.plans.search_sync import sync_indexes
+from holdfast.queries.inputs import new_warehouse, open_book, since_last_week, until_last_week
 from holdfast.search import answers
 from holdfast.search.keyword import (
     documents,
@@ -92,6 +95,15 @@ def hybrid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return fuse_rankings(**run_together(spark, rankings))
 
 
+def synced_hybrid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hybrid hits from stored indexes, which find the last week's interactions themselves."""
+    book, warehouse = open_book(spark, data_dir), new_warehouse(spark)
+    for interactions in (until_last_week(book), since_last_week(book)):
+        warehouse.append(HISTORY, interactions)
+        sync_indexes(book, warehouse)
+    return search_both(book.tables["agent_questions"], warehouse)
+
+
 def approx_semantic_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a vector index, and answer the book-wide questions from it."""
     book, warehouse = open_book(spark, data_dir), new_warehouse(spark)

@@ -20,6 +20,9 @@ INDEX_COLUMNS = {
     "occurrences": "bigint",
 }
 
+# What identifies a document. The party comes first, as tables lie in buckets by it.
+DOCUMENT = ("party_id", "interaction_id")
+
 # Every document is also indexed under the empty term. Those rows list the documents, wordless ones
 # included, and are committed in the same write as the real terms.
 DOCUMENT_ROW = "term = ''"

@@ -166,6 +166,19 @@ def test_questions_are_searched_and_answered_from_the_indexes(served, tiny_data,
     assert not served.read(layout.ANSWERS).where("size(cited_ids) > 0").isEmpty()
 
 
+def test_a_loaded_note_is_found_after_the_next_search_sync(spark, warehouse, tmp_path, capsys):
+    # The notes and the question are made up for the test.
+    known = {"interactions": [{"party_id": "A", "summary": "Asked about a bill"}]}
+    data = write_tables(tmp_path / "data", agent_questions=[{"question": "hail"}], **known)
+    assert holdfast("sync-search", warehouse, "--data", data) == 0
+    note = {"interaction_id": "late note", "party_id": "A", "summary": "Hail broke the skylight"}
+    warehouse.append(layout.raw("interactions"), table(spark, "interactions", note))
+    for command in ("sync-search", "search keyword"):
+        assert holdfast(command, warehouse, "--data", data) == 0
+    printed = capsys.readouterr().out
+    assert "examined=1, changed=1" in printed and "late note" in printed
+
+
 @pytest.mark.parametrize(
     ("job", "written"),
     [
