@@ -4,11 +4,14 @@ The job is meant to run every few minutes beside those that load, merge, enrich
 the stale parties itself: those whose rows have changed in any input, their housemates, and those
 who have had a call, a contact or a cooldown run out of its window. The last come from an index of
 when each party's windows next change. Only their rows are computed and only their buckets written.
+Rows that were merely appended are appended to the tables that list them, so a new visit of a very
+large account does not rewrite its history.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Container, Iterable
+from collections import ChainMap
+from collections.abc import Collection, Container, Iterable, Mapping
 from datetime import datetime
 from functools import partial
 from typing import NamedTuple
@@ -24,6 +27,7 @@ from holdfast.plans.book import Book
 from holdfast.plans.changes import HOUSEMATE, STALE, Mark, changed_owners, fingerprint, housemates
 from holdfast.plans.enrich import STORE_SCHEMA, enrichment_store, refresh_enrichment
 from holdfast.plans.follow import follow_activity
+from holdfast.plans.inputs import CurrentTables
 from holdfast.plans.nightly import with_stored_activity
 from holdfast.plans.parallel import run_together
 from holdfast.plans.serve import (
@@ -62,6 +66,12 @@ _LISTINGS = {
     "call_sentiment": (_INTERACTIONS, layout.ENRICHED_CALLS),
     "timeline": tuple(map(layout.raw, CHILD_TABLES)),
 }
+# The causes of which a listing shows each row by itself, whatever other rows there are.
+_ROW_BY_ROW = {
+    **{name: _LISTINGS[name] for name in ("claims", "billing", "quotes")},
+    **{name: (_INTERACTIONS,) for name in ("interactions", "web_sessions")},
+    "timeline": (layout.raw("claims"), layout.raw("billing"), _INTERACTIONS),
+}
 _TIME_FORMAT = "%Y%m%d%H%M%S%f"
 
 
@@ -75,6 +85,7 @@ class SyncReport(NamedTuple):
 class _LastRun(NamedTuple):
     mark: Mark
     is_same_day: bool
+    wrote_listings_last: bool
 
 
 def sync_published(book: Book, warehouse: Warehouse) -> SyncReport:
@@ -87,7 +98,7 @@ def sync_published(book: Book, warehouse: Warehouse) -> SyncReport:
     Ages and day counts move at midnight, so the first run of a day republishes the tables that have
     them. All tables are republished by the very first run, and after a change of rules, a clock
     that went back, another job's full refresh, or the removal of folders that the last run had
-    read. A stopped run is made good by the next.
+    read. A stopped run is made good by the next, and so are rows that arrive during a run.
     """
     for table in RAW_TABLES:
         warehouse.require(layout.raw(table))
@@ -95,23 +106,29 @@ def sync_published(book: Book, warehouse: Warehouse) -> SyncReport:
         refresh_enrichment(book.interactions, book.tables["model_replies"], warehouse, book.as_of)
     mark, last = Mark.of(warehouse, _INPUTS), _last_run(book, warehouse)
     snapshots, causes = _snapshots(warehouse), {}
+    # The listings must hold no row beyond the mark, as the next run would append it again.
+    marked = warehouse.at(mark.versions)
+    others = {table: book.tables[table] for table in ("model_replies", "action_log")}
+    listed = book.over(ChainMap(others, CurrentTables(marked)))
 
     if last is None:
-        _republish(book, warehouse, unchanged=())
+        _republish(listed, warehouse, unchanged=())
     else:
         stale = _note_stale(last, mark, book, warehouse)
         causes = dict(sorted(stale.groupBy("cause").count().collect()))
+        relistings = partial(_relistings, stale, causes, _arrivals(last, marked), listed, warehouse)
         if last.is_same_day:
-            jobs = _relistings(_LISTINGS, stale, causes, book, warehouse)
+            jobs = relistings(_LISTINGS)
             if causes:
                 jobs["scores"] = partial(_rescore, stale, book, warehouse)
             run_together(warehouse.spark, jobs)
         else:
             kept = [name for name in TIMELESS if name in _LISTINGS]
-            run_together(warehouse.spark, _relistings(kept, stale, causes, book, warehouse))
-            _republish(book, warehouse, unchanged=kept)
+            run_together(warehouse.spark, relistings(kept))
+            _republish(listed, warehouse, unchanged=kept)
 
-    own, time = warehouse.version(layout.STALE_PARTIES), book.as_of.strftime(_TIME_FORMAT)
+    own = f"{warehouse.version(layout.STALE_PARTIES)}_{_listing_versions(warehouse)}"
+    time = book.as_of.strftime(_TIME_FORMAT)
     label = f"{_basis(book, warehouse)}-{_day(book)}-{time}-{mark}-{own}"
     warehouse.publish(layout.STALE_PARTIES, empty_table(warehouse.spark, STALE), label)
     republished = [name for name, now in _snapshots(warehouse).items() if now != snapshots[name]]
@@ -122,11 +139,22 @@ def _last_run(book: Book, warehouse: Warehouse) -> _LastRun | None:
     """The last finished run, if this one can build on it."""
     if not (label := warehouse.last_batch(layout.STALE_PARTIES)) or not book.can_condense:
         return None
-    basis, day, time, reached, _ = label.split("-")
+    basis, day, time, reached, own = label.split("-")
     if basis != _basis(book, warehouse) or time > book.as_of.strftime(_TIME_FORMAT):
         return None
     mark = Mark.parse(reached, _INPUTS)
-    return _LastRun(mark, day == _day(book)) if mark and mark.is_readable(warehouse) else None
+    if not mark or not mark.is_readable(warehouse):
+        return None
+    return _LastRun(mark, day == _day(book), own.endswith(f"_{_listing_versions(warehouse)}"))
+
+
+def _arrivals(last: _LastRun, marked: Warehouse) -> dict[str, DataFrame]:
+    """The new rows of each input that was only appended to, if no listing can have them yet."""
+    if not last.wrote_listings_last:
+        return {}
+    moved = {t: then for t, then in last.mark.versions.items() if marked.version(t) != then}
+    added = {t: marked.appended_since(t, then, _INPUTS[t]) for t, then in moved.items()}
+    return {table: rows for table, rows in added.items() if rows is not None}
 
 
 def _note_stale(last: _LastRun, mark: Mark, book: Book, warehouse: Warehouse) -> DataFrame:
@@ -142,12 +170,27 @@ def _note_stale(last: _LastRun, mark: Mark, book: Book, warehouse: Warehouse) ->
 
 
 def _relistings(
-    names: Iterable[str], stale: DataFrame, causes: Container[str], book: Book, warehouse: Warehouse
+    stale: DataFrame,
+    causes: Container[str],
+    arrivals: Mapping[str, DataFrame],
+    book: Book,
+    warehouse: Warehouse,
+    names: Iterable[str],
 ) -> dict[str, partial]:
     """A job for each of the named listings that is published and that one of the causes touches."""
 
     def relist(name: str) -> None:
-        own = stale.where(one_of("cause", _LISTINGS[name]))
+        # A listing that is due takes the other way, as a replacement folds it.
+        by_row = () if warehouse.is_due(PLACES[name]) else _ROW_BY_ROW.get(name, ())
+        added = {table: arrivals[table] for table in by_row if table in arrivals}
+        if added:
+            none = {table: empty_table(warehouse.spark, schema_of(table)) for table in CHILD_TABLES}
+            new = {table: added.get(layout.raw(table), empty) for table, empty in none.items()}
+            warehouse.append(PLACES[name], getattr(Book(new, book.as_of, book.rules), name))
+        if others := [c for c in _LISTINGS[name] if c in causes and c not in added]:
+            replace(name, stale.where(one_of("cause", others)))
+
+    def replace(name: str, own: DataFrame) -> None:
         if name == "quotes" and not own.where("party_id IS NULL").isEmpty():
             # Anonymous quotes have no party by which they could be replaced.
             publish_serving(book, warehouse, name)
@@ -199,6 +242,10 @@ def _snapshots(warehouse: Warehouse) -> dict[str, int]:
     return {name: warehouse.snapshot_version(place) for name, place in PLACES.items()}
 
 
+def _listing_versions(warehouse: Warehouse) -> str:
+    return fingerprint([warehouse.version(PLACES[name]) for name in _ROW_BY_ROW])
+
+
 def _basis(book: Book, warehouse: Warehouse) -> str:
     """Stands for the rules whatever the time, and for the last full refresh of each table."""
     rules = book.rules

@@ -16,7 +16,9 @@ rebuilt from itself. Each table has one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+import copy
+import math
+from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,6 +69,13 @@ class Warehouse:
         # A commit never changes, so it is listed, and its columns are found, only once.
         self._listings: dict[_Commit, tuple[Buckets | None, set[int]]] = {}
         self._schemas: dict[_Commit, StructType] = {}
+        self._last_versions: Mapping[str, int] = {}
+
+    def at(self, versions: Mapping[str, int]) -> Warehouse:
+        """A view for reading some tables as they were at these versions, whatever comes later."""
+        view = copy.copy(self)
+        view._last_versions = versions
+        return view
 
     def publish(
         self,
@@ -227,7 +236,8 @@ class Warehouse:
         return [path for path in map(self.folder.path, folders) if path not in live]
 
     def _commits(self, table: str) -> list[_Commit]:
-        return [_Commit.named(table, name) for name in self.folder.names(f"{table}/{_MARKERS}")]
+        commits = (_Commit.named(table, name) for name in self.folder.names(f"{table}/{_MARKERS}"))
+        return [c for c in commits if c.number <= self._last_versions.get(table, math.inf)]
 
     def _live_commits(self, table: str, version: int | None = None) -> list[_Commit]:
         commits = [c for c in self._commits(table) if version is None or c.number <= version]
