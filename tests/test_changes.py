@@ -99,7 +99,7 @@ def test_a_follower_takes_in_a_replacement_from_its_bucket_if_it_can(spark, ware
 
     with mock.patch.object(Folder, "names", remaining), opened_files() as files:
         follower.catch_up(warehouse, NOW)
-    assert sum("/t/" in file for file in files) == (16 if is_cleared else 2)
+    assert sum("/warehouse/t/" in file for file in files) == (16 if is_cleared else 2)
     expected = {str(party): 4 * party + 600 for party in range(100) if party != 7}
     assert keyed(warehouse.read("sums"), "party_id", "n") == expected
 
