@@ -5,6 +5,8 @@ Where an operator's output is bulky, such as token ids, the report gives its che
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.expressions import one_of
@@ -15,7 +17,7 @@ from holdfast.llm.neighbours import index_embeddings, nearest_neighbours
 from holdfast.llm.packing import cut_pieces, place_pieces
 from holdfast.llm.pii import replace_personal_data
 from holdfast.llm.quality import assess_quality
-from holdfast.llm.secret_kinds import GENERIC_KINDS
+from holdfast.llm.secret_kinds import GENERIC_KINDS, ISSUER_KINDS
 from holdfast.llm.secret_scan import find_secrets
 from holdfast.llm.sharding import shard_documents
 from holdfast.llm.simhash import near_duplicate_groups
@@ -46,14 +48,18 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: counts and a digest of the generic kinds, and all spans."""
+    """Each document's secrets: counts and a digest of the generic kinds, and all spans.
+
+    The span of a generic kind is its whole match, so that of an assignment starts at its keyword.
+    """
 
     def listed(spans: str) -> str:
         return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
 
     generic = [kind.name for kind in GENERIC_KINDS]
     generic_spans = f"filter(spans, s -> {one_of('s.kind', generic)})"
-    return find_secrets(read_corpus_table(spark, data_dir)).selectExpr(
+    kinds = [*(replace(kind, whole_match=True) for kind in GENERIC_KINDS), *ISSUER_KINDS]
+    return find_secrets(read_corpus_table(spark, data_dir), kinds).selectExpr(
         "doc_id",
         *(f"bigint(size(filter(spans, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in generic),
         f"sha2({listed(generic_spans)}, 256) AS base_sha256",

@@ -24,7 +24,8 @@ class SecretKind:
 
     In a keyword, case does not matter and any hex digit stands for all of them. None may lie inside
     another of its kind. The secret is the group named ``secret``, or else the whole match. It
-    counts if it has at least ``shortest`` characters and passes ``check``.
+    counts if it has at least ``shortest`` characters and passes ``check``. Its span covers just the
+    secret, or with ``whole_match`` all that the pattern matched.
     """
 
     name: str
@@ -32,6 +33,7 @@ class SecretKind:
     pattern: str
     shortest: int = 1
     check: Callable[[str], bool] = bool
+    whole_match: bool = False
 
 
 def has_crc32_suffix(token: str) -> bool:

@@ -62,7 +62,8 @@ class SecretScanner:
                 resume_at[number] = match.end()
                 group = pattern.groupindex.get("secret", 0)
                 if len(match[group]) >= kind.shortest and kind.check(match[group]):
-                    found.append((match.start(group), number, Span(kind.name, *match.span(group))))
+                    span = Span(kind.name, *match.span(0 if kind.whole_match else group))
+                    found.append((span.start, number, span))
         return [span for _, _, span in sorted(found)]
 
 

@@ -119,6 +119,18 @@ def test_the_secret_report_counts_and_digests_its_spans(spark, data):
         assert (row["n_assign"], row["n_hex"]) == tuple(map(row["spans"].count, ("assign", "hex")))
 
 
+def test_the_secret_report_spans_an_assignment_from_its_keyword(spark, tmp_path):
+    # These credentials are made up for the test.
+    texts = [f'😀 Token = "{"ab" * 12}" apikey:AKIA{"Q" * 16}', "password=short", None]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    columns = ("n_assign", "n_access", "n_hex", "spans", "base_sha256")
+    found = keyed(queries.secret_findings(spark, str(tmp_path)), "doc_id", *columns)
+    spans = "assign:2:35,hex:11:35,assign:37:64,access:44:64"
+    leaky = (2, 1, 1, spans, hashlib.sha256(spans.encode()).hexdigest())
+    clean = (0, 0, 0, "", hashlib.sha256(b"").hexdigest())
+    assert found == {0: leaky, 1: clean, 2: clean}
+
+
 def test_the_sample_documents_that_hold_an_item_are_the_contaminated_ones(spark, tiny_data, sample):
     items = [row["text"].lower() for row in read_rows(tiny_data, "benchmark")]
     found = keyed(queries.benchmark_contamination(spark, tiny_data), "doc_id", "contaminated")
