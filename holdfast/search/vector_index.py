@@ -176,9 +176,11 @@ def _divide(
 def _in_blocks(filed: DataFrame) -> DataFrame:
     """Each call with its cell as its ``parent``, and its ``block`` among that one's ``blocks``."""
     sizes = {"size": "count(*)", "blocks": f"count(*) DIV {_CALLS_PER_TASK} + 1"}
-    blocks = filed.groupBy("cell").agg(*named(sizes))
+    # There is one row per region at most. A shuffle by cell would send a whole region's calls, and
+    # at first all calls, to one task.
+    blocks = filed.groupBy("cell").agg(*named(sizes)).hint("broadcast")
     return materialize(
-        join_skewed(filed, blocks, ["cell"], "inner")
+        filed.join(blocks, "cell")
         .withColumnRenamed("cell", "parent")
         .selectExpr("*", "xxhash64(interaction_id, party_id, parent) AS draw")
         .selectExpr("*", "pmod(hash(draw), blocks) AS block")
