@@ -31,6 +31,9 @@ DOCUMENT_ROW = "term = ''"
 SATURATION = 1.2
 LENGTH_WEIGHT = 0.75
 
+# About how many pairs of a question and a posting one task adds up and ranks.
+MATCHES_PER_TASK = 250_000
+
 # What a posting adds to its document's score, given its term's row of ``_rarities``.
 _RELATIVE_LENGTH = f"{literal(1 - LENGTH_WEIGHT)} + {literal(LENGTH_WEIGHT)} * length / mean_length"
 _POSTING_SCORE = (
@@ -194,17 +197,23 @@ def _rarities(profiles: DataFrame) -> DataFrame:
 def _ranked(
     postings: DataFrame, rarities: DataFrame, questions: DataFrame, depth: Depth
 ) -> DataFrame:
-    # With each document's postings in one task, its scores are summed and all but the best are
-    # dropped where they arise, however many questions there are. A posting is offered to the whole
-    # book and to its own party, so a question about a customer meets no one else's documents.
-    offered = (
-        postings.repartition("interaction_id")
-        .selectExpr("*", "explode(array(TRUE, FALSE)) AS book_wide")
-        .selectExpr("*", "IF(book_wide, '', party_id) AS scope")
-    )
     weighted = broadcast_if_small(_asked(questions).join(rarities, "term"))
+
+    def matched(offered: DataFrame) -> DataFrame:
+        # A posting is offered to the whole book and to its own party, so a question about a
+        # customer meets no one else's documents.
+        return (
+            offered.selectExpr("*", "explode(array(TRUE, FALSE)) AS book_wide")
+            .selectExpr("*", "IF(book_wide, '', party_id) AS scope")
+            .join(weighted, ["term", "book_wide", "scope"])
+        )
+
+    # With each document's postings in one task, its scores are summed and all but the best are
+    # dropped where they arise. Spark would size the tasks by their postings, but what they hold is
+    # their matches, of which a posting has one for each question with its term.
+    tasks = matched(postings).count() // MATCHES_PER_TASK + 1
     matches = (
-        offered.join(weighted, ["term", "book_wide", "scope"])
+        matched(postings.repartition(tasks, "interaction_id"))
         .groupBy("question_id", "book_wide", "interaction_id", "party_id")
         .agg(*named({"score": f"sum({_POSTING_SCORE})"}))
     )
