@@ -10,7 +10,8 @@ from holdfast.sources.schemas import COLUMNS, RAW_TABLES
 from holdfast.sources.tables import Tables, small_table
 
 _COLUMN = {"table_name": "string", "column_name": "string"}
-_DIGEST_CHARS = 64
+_NAMES = [(table, column) for table in RAW_TABLES for column in COLUMNS[table]]
+_DIGEST_FROM_BYTES = 64
 
 
 def reconcile_columns(source: Tables, restored: Tables, rejects: DataFrame) -> DataFrame:
@@ -18,7 +19,8 @@ def reconcile_columns(source: Tables, restored: Tables, rejects: DataFrame) -> D
 
     ``null_values`` and ``multiline_values`` are those of the restored column. ``unmatched_values``
     are those of the source that are left once each is paired with an equal restored one, and nulls
-    with nulls. Values are counted before the shuffle, and long ones cross it as digests.
+    with nulls. Values are counted before the shuffle, and long ones cross it as digests. A column
+    crosses it as its number.
     """
     sides = {"TRUE": restored, "FALSE": source}
     values = stack(
@@ -26,12 +28,12 @@ def reconcile_columns(source: Tables, restored: Tables, rejects: DataFrame) -> D
         for flag, tables in sides.items()
         for table in RAW_TABLES
     )
-    tallies = values.groupBy(*_COLUMN, "value", "is_multiline").agg(
+    tallies = values.groupBy("number", "value", "is_multiline").agg(
         *named({"loaded": "count_if(is_restored)", "exported": "count_if(NOT is_restored)"})
     )
-    names = [dict(zip(_COLUMN, (t, column))) for t in RAW_TABLES for column in COLUMNS[t]]
+    names = [dict(zip(_COLUMN, name), number=number) for number, name in enumerate(_NAMES)]
     rejected = rejects.groupBy(*named({"table_name": "target_table"})).count()
-    columns = small_table(rejects.sparkSession, names, _COLUMN).join(rejected, "table_name", "left")
+    columns = small_table(rejects.sparkSession, names, {**_COLUMN, "number": "int"})
     sums = {
         "rows_loaded": "loaded",
         "rows_rejected": "count",
@@ -40,13 +42,19 @@ def reconcile_columns(source: Tables, restored: Tables, rejects: DataFrame) -> D
         "unmatched_values": "greatest(exported - loaded, 0)",
     }
     totals = {name: f"coalesce(sum({amount}), 0)" for name, amount in sums.items()}
-    return stack([tallies, columns]).groupBy(*_COLUMN).agg(*named(totals))
+    counted = stack([tallies, columns.join(rejected, "table_name", "left")])
+    figures = counted.groupBy("number").agg(*named(totals))
+    return columns.join(figures, "number").select(*_COLUMN, *totals)
 
 
 def _values(rows: DataFrame, table: str) -> DataFrame:
-    cells = ({"column_name": literal(name), "text": f"string({name})"} for name in COLUMNS[table])
-    return rows.selectExpr(f"{literal(table)} AS table_name", rows_of(cells)).selectExpr(
-        *_COLUMN,
-        f"IF(octet_length(text) < {_DIGEST_CHARS}, text, sha2(text, 256)) AS value",
+    cells = (
+        {"number": literal(_NAMES.index((table, name))), "text": f"string({name})"}
+        for name in COLUMNS[table]
+    )
+    value = f"IF(octet_length(text) < {_DIGEST_FROM_BYTES}, binary(text), unhex(sha2(text, 256)))"
+    return rows.selectExpr(rows_of(cells)).selectExpr(
+        "number",
+        f"{value} AS value",
         r"contains(text, '\n') OR contains(text, '\r') AS is_multiline",
     )

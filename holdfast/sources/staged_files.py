@@ -15,8 +15,10 @@ skipped.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -79,7 +81,6 @@ def read_staged_files(
         spark.read.text(list(parts or [folder]), lineSep="\n", recursiveFileLookup=True)
         .selectExpr(
             "value AS line_text",
-            f"int({has_open_quote('value') if multiline else 'FALSE'}) AS is_odd",
             f"{relative} AS path",
             f"regexp_extract(lower({relative}), {literal(_PREFIX)}, 1) AS prefix",
             "_metadata.file_modification_time AS modified",
@@ -92,8 +93,12 @@ def read_staged_files(
             "monotonically_increasing_id() AS position",
         )
     )
+    if multiline:
+        blocks = _count_odd_lines(blocks)
+    else:
+        blocks = blocks.selectExpr("*", "0 AS is_odd", "0L AS odd_before_in_task")
     landing = scratch_folder(spark, "staged-lines")
-    blocks.write.partitionBy("target_table").parquet(landing)
+    blocks.write.partitionBy("target_table").parquet(landing, compression="zstd")
     landed = spark.read.schema(blocks.schema).parquet(landing)
     if Folder(spark, landing).exists(f"target_table={_NO_TABLE}"):
         stray = landed.where(f"target_table = {literal(_NO_TABLE)}").first().path
@@ -113,24 +118,43 @@ def read_staged_files(
     return records.withColumn("line_text", F.expr(text)).select(*COLUMNS["staged_lines"])
 
 
+def _count_odd_lines(lines: DataFrame) -> DataFrame:
+    """Mark the lines with an odd number of quotes, and count them in the order they are read."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = 0
+        for batch in batches:
+            is_odd = batch["is_odd"].to_numpy().astype(np.int64)
+            before = seen + is_odd.cumsum() - is_odd
+            seen += is_odd.sum()
+            yield batch.append_column("odd_before_in_task", pa.array(before))
+
+    marked = lines.selectExpr("*", f"int({has_open_quote('line_text')}) AS is_odd")
+    schema = f"{marked.schema.toNullable().toDDL()}, odd_before_in_task bigint"
+    return marked.mapInArrow(count, schema)
+
+
 def _whole_records(lines: DataFrame) -> DataFrame:
     """Join the lines of each record that spans several, also across the blocks of a file.
 
     The lines with an odd number of quotes open and close such records in turn. How many of them
-    precede a line therefore tells whether it lies in one, and in which.
+    precede a line therefore tells whether it lies in one, and in which. No other line is shuffled.
     """
-    odd_so_far = "sum(is_odd) OVER (PARTITION BY path, block ORDER BY position)"
-    record = "IF(is_odd = 1 OR odd_before % 2 = 1, -(odd_before DIV 2), line_no)"
+    lines = lines.selectExpr("*", "odd_before_block + odd_before_in_task - odd_start AS odd_before")
+    is_part = "(is_odd = 1 OR odd_before % 2 = 1)"
     joined = {
         "line_id": "min(line_id)",
         "line_no": "min(line_no)",
         "line_text": r"array_join(sort_array(collect_list((line_no, line_text))).line_text, '\n')",
     }
-    return (
-        lines.selectExpr("*", f"odd_before_block + {odd_so_far} - is_odd AS odd_before")
-        .groupBy("target_table", "file_name", "path", *named({"record": record}))
+    record = {"file_start": "line_id - line_no", "record": "odd_before DIV 2"}
+    spanning = (
+        lines.where(is_part)
+        .groupBy(*named(record), "target_table", "file_name")
         .agg(*named(joined))
+        .drop(*record)
     )
+    return lines.where(f"NOT {is_part}").select(*spanning.columns).union(spanning)
 
 
 def _block_starts(landed: DataFrame) -> DataFrame:
@@ -141,13 +165,14 @@ def _block_starts(landed: DataFrame) -> DataFrame:
         return F.coalesce(F.sum(count).over(earlier), F.lit(0))
 
     in_file = Window.partitionBy("path").orderBy("block")
+    starts = {"start": "min(position)", "odd_start": "min(odd_before_in_task)"}
     return (
         landed.groupBy("modified", "path", "block")
-        .agg(*named({"lines": "count(*)", "odd": "sum(is_odd)", "start": "min(position)"}))
+        .agg(*named({"lines": "count(*)", "odd": "sum(is_odd)", **starts}))
         .select(
             "path",
             "block",
-            "start",
+            *starts,
             before("lines", Window.orderBy("modified", "path", "block")).alias("lines_before"),
             before("lines", in_file).alias("lines_before_in_file"),
             before("odd", in_file).alias("odd_before_block"),

@@ -48,7 +48,7 @@ def checked_lines(lines: DataFrame) -> DataFrame:
         )
     )
     folder = scratch_folder(lines.sparkSession, "checked-lines")
-    checked.write.partitionBy("target_table").parquet(folder)
+    checked.write.partitionBy("target_table").parquet(folder, compression="zstd")
     return lines.sparkSession.read.schema(checked.schema).parquet(folder)
 
 

@@ -7,6 +7,7 @@ import pytest
 from holdfast.cli import main
 from holdfast.plans import layout
 from holdfast.plans.load import publish_export, restore_raw
+from holdfast.sources.staged_files import read_staged_files
 from holdfast.sources.tables import ParquetTables
 from holdfast.sources.warehouse import Warehouse
 from tests.support import (
@@ -19,6 +20,7 @@ from tests.support import (
     stop_before_commit,
     write_tables,
 )
+from tests.test_keys import shuffled_rows
 
 
 @pytest.fixture(scope="module")
@@ -55,3 +57,12 @@ def test_a_compressed_export_is_restored_and_reconciled(spark, awkward_data, tmp
     assert {row.table_name for row in differing.collect()} == {"households"}
     figures = ("rows_loaded", "rows_rejected", "null_values", "unmatched_values")
     assert keyed(differing, "column_name", *figures)["address"] == (1, 1, 1, 2)
+
+
+def test_only_the_records_that_span_lines_are_shuffled(spark, tmp_path):
+    records = [f'{n},"two\nlines"' if n % 100 == 1 else f"{n},one line" for n in range(1_000)]
+    (tmp_path / "households.csv").write_text("\n".join(records))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        lines = read_staged_files(spark, str(tmp_path), multiline=True)
+    assert shuffled_rows(lines) == 10
+    assert [row.line_text for row in lines.orderBy("line_no").collect()] == records
