@@ -10,6 +10,7 @@ from tests.support import all_plans, write_tables
 SCORERS = [
     search.hybrid_search,
     search.keyword_search,
+    search.answer_context,
 ]
 
 
