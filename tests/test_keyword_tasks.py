@@ -11,6 +11,7 @@ SCORERS = [
     search.hybrid_search,
     search.keyword_search,
     search.answer_context,
+    search.question_answering,
 ]
 
 
