@@ -2,9 +2,11 @@
 
 import pytest
 
+from holdfast.operators import bloom
 from holdfast.operators.bloom import BloomFilter
 from holdfast.operators.keys import LISTED_KEYS_SETTING, KeySet
 from holdfast.operators.rows import replace_rows, rows_with, rows_without
+from holdfast.sources.scratch import BROADCAST_ROWS_SETTING
 from tests.support import AS_IF_LARGE, settings
 
 WITHOUT_SKEW_SPLITTING = AS_IF_LARGE | {
@@ -61,6 +63,18 @@ def test_neither_a_party_with_a_third_of_the_rows_nor_other_parties_are_shuffled
         assert result.count() == (24_000 if join is rows_with else 36_000)
 
 
+def test_no_row_is_shuffled_while_few_other_keys_pass_the_filter(spark, monkeypatch):
+    # A filter of one block is full, so every other key passes it, the null one too.
+    monkeypatch.setattr(bloom, "MOST_BLOCKS", 1)
+    rows = spark.range(3_000).selectExpr("id", "nullif(string(id % 1000), '999') AS party_id")
+    with settings(spark, AS_IF_LARGE | {BROADCAST_ROWS_SETTING: "100"}):
+        keys = KeySet(rows.where("id < 900"), "party_id")
+        picked, dropped = keys.pick(rows), keys.drop(rows)
+        assert shuffled_rows(picked) == shuffled_rows(dropped) == 0
+        assert ids(picked) == [n for n in range(3_000) if n % 1000 < 900]
+        assert ids(dropped) == [n for n in range(3_000) if n % 1000 >= 900]
+
+
 def test_a_bloom_filter_passes_all_its_keys_and_few_others(spark):
     marked = BloomFilter(spark.range(20_000), 20_000).mark(spark.range(120_000), "passes")
     own, others = marked.where("passes").selectExpr("count_if(id < 20000)", "count(*)").first()
