@@ -32,6 +32,8 @@ def publish_pages(book: Book, warehouse: Warehouse) -> None:
     """
     needed = book.tables["parties"].count() // PARTIES_PER_BUCKET
     buckets = min(max(1 << needed.bit_length(), _FEWEST_BUCKETS), SLOTS)
+    # Scores, blocks, proposals and the call sentiment all read the parsed replies.
+    book = book.with_readings_stored()
     publish_layer(book, warehouse, ("timeline", "call_sentiment", "worklist"), buckets=buckets)
 
 

@@ -2,10 +2,13 @@
 
 import re
 from collections import Counter
+from unittest import mock
 
 import pytest
 
+from holdfast.plans import layout
 from holdfast.plans.enrich import enrichment_store, refresh_enrichment
+from holdfast.plans.pages import publish_pages
 from holdfast.queries.inputs import open_book
 from holdfast.queries.listing import all_queries
 from tests.support import NOW, all_plans, final_plan, settings
@@ -79,6 +82,14 @@ def test_a_reply_is_parsed_once_and_its_text_is_not_shuffled(spark, tiny_data):
     assert operators_using("raw_response", plan) <= {"FileScan", "Project"}
 
 
+def test_the_page_tables_share_one_reading_of_the_replies(spark, couple_data, warehouse):
+    with mock.patch.object(warehouse, "publish", wraps=warehouse.publish) as publish:
+        publish_pages(open_book(spark, couple_data), warehouse)
+    sources = {call.args[0]: call.args[1].inputFiles() for call in publish.call_args_list}
+    for table in (layout.CUSTOMER_360, layout.CALL_SENTIMENT):
+        assert not any("model_replies" in file for file in sources[table])
+
+
 def test_filters_reach_the_scan(spark, tiny_data):
     assert "EqualTo(channel,WEB)" in final_plan(QUERIES["web_rollup"](spark, tiny_data))
     plan = final_plan(QUERIES["staged_interactions"](spark, tiny_data))
