@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from holdfast.functions.codes import RECOMMENDED
-from holdfast.functions.expressions import literal, named
+from holdfast.functions.expressions import literal, named, rows_of
 from holdfast.operators.rollups import per_party
 from holdfast.operators.rows import stack
 from holdfast.plans import layout
@@ -15,7 +15,6 @@ from holdfast.plans.book import Book
 from holdfast.plans.enrich import enrichment_store
 from holdfast.plans.nightly import with_stored_activity
 from holdfast.plans.serve import PLACES, TIMELESS, publish_guardrails, publish_layer, published
-from holdfast.sources.tables import small_table
 from holdfast.sources.warehouse import Warehouse
 
 # The tables of a book that move with the clock: the name of each in a report, and a value to watch.
@@ -57,30 +56,29 @@ def rollover_report(moments: Sequence[Moment]) -> DataFrame:
     ``parties_changed`` counts those whose own count or total is not that of the moment before,
     newcomers and leavers included. It is null for the first moment.
     """
-    figures = {"row_count": "count(*)", "total": "coalesce(sum(CAST(watched AS decimal(26,4))), 0)"}
-    parts, listed = [], []
-    for run_no, tables in enumerate(moments):
-        for name, rows in tables.items():
-            table_name, watched = WATCHED[name]
-            own = per_party(rows.selectExpr("party_id", f"{watched} AS watched"), figures)
-            listed.append(label := {"run_no": run_no, "table_name": table_name})
-            parts.append(own.select("*", *named({k: literal(v) for k, v in label.items()})))
-
-    # A party's figures in one run are set against the same figures carried over to the next.
-    sides = stack(parts).selectExpr("*", "explode(array(TRUE, FALSE)) AS is_own")
-    differs = "count(*) = 1 OR min(row_count) <> max(row_count) OR min(total) <> max(total)"
-    own_sums = {name: f"sum({name}) FILTER (WHERE is_own)" for name in figures}
-    totals = (
-        sides.groupBy(*named({"run_no": "run_no + int(NOT is_own)"}), "table_name", "party_id")
-        .agg(*named({**own_sums, "changed": f"int({differs})"}))
-        .groupBy("run_no", "table_name")
-        .agg(*named({name: f"sum({name})" for name in (*figures, "changed")}))
-    )
-    every_table = small_table(sides.sparkSession, listed, {"run_no": "int", "table_name": "string"})
-    return every_table.join(totals, ["run_no", "table_name"], "left").selectExpr(
-        "run_no",
-        "table_name",
-        "coalesce(row_count, 0) AS row_count",
-        "CAST(coalesce(total, 0) AS decimal(32,4)) AS total",
-        "IF(run_no > 0, coalesce(changed, 0), NULL) AS parties_changed",
+    names = dict.fromkeys(name for tables in moments for name in tables)
+    runs_of = {n: {no: at[n] for no, at in enumerate(moments) if n in at} for n in names}
+    return stack(_table_report(runs, *WATCHED[name]) for name, runs in runs_of.items())
+
+
+def _table_report(runs: Mapping[int, DataFrame], table_name: str, watched: str) -> DataFrame:
+    """One table's rows of the report. A party's figures of all runs meet in a single shuffle."""
+    own, totals, report = {}, {}, []
+    for no in runs:
+        own[f"rows_{no}"] = f"count_if(run_no = {no})"
+        own[f"total_{no}"] = f"coalesce(sum(watched) FILTER (WHERE run_no = {no}), 0)"
+        moved = f"rows_{no} <> rows_{no - 1} OR total_{no} <> total_{no - 1}"
+        differs = moved if no - 1 in runs else f"rows_{no} > 0"
+        figures = {
+            "row_count": f"coalesce(sum(rows_{no}), 0)",
+            "total": f"CAST(coalesce(sum(total_{no}), 0) AS decimal(32,4))",
+            "parties_changed": f"IF({no} > 0, count_if({differs}), NULL)",
+        }
+        totals |= {f"{name}_{no}": figure for name, figure in figures.items()}
+        label = {"run_no": literal(no), "table_name": literal(table_name)}
+        report.append(label | {name: f"{name}_{no}" for name in figures})
+    rows = stack(
+        table.selectExpr("party_id", f"{no} AS run_no", f"{watched} AS watched")
+        for no, table in runs.items()
     )
+    return per_party(rows, own).agg(*named(totals)).selectExpr(rows_of(report))

@@ -12,7 +12,7 @@ from holdfast.plans.book import Book
 from holdfast.plans.inputs import CurrentTables
 from holdfast.plans.nightly import run_nightly
 from holdfast.plans.pages import read_published
-from holdfast.plans.rollover import WATCHED
+from holdfast.plans.rollover import WATCHED, rollover_report
 from holdfast.plans.serve import PLACES, publish_serving
 from holdfast.queries.operations import ROLLOVER_TIMES, clock_rollover
 from holdfast.sources.schemas import RAW_TABLES
@@ -31,6 +31,7 @@ from tests.support import (
     table,
     write_tables,
 )
+from tests.test_keys import shuffled_rows
 
 
 def command(name, warehouse, data, as_of, *options):
@@ -135,3 +136,13 @@ def test_an_entry_moves_the_blocks_and_the_feed_at_once_even_after_a_stop(
     final = write_tables(tmp_path / "final", **at_risk_couple() | {"action_log": logged})
     statements = {"suppressions": "suppression_list", "recommendations": "next_best_actions"}
     assert_published(warehouse, final, NOW, statements)
+
+
+def test_the_report_shuffles_a_party_once_for_each_run(spark):
+    def blocks(first, last):
+        return {"suppressions": spark.range(first, last, 1, 1).selectExpr("string(id) AS party_id")}
+
+    report = rollover_report([{}, blocks(0, 1_000), blocks(10, 1_005), blocks(0, 0)])
+    assert shuffled_rows(report) < 2_100
+    figures = keyed(report, "run_no", "row_count", "total", "parties_changed")
+    assert figures == {1: (1_000, 1_000, 1_000), 2: (995, 995, 15), 3: (0, 0, 995)}
