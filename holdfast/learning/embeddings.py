@@ -60,7 +60,9 @@ def call_terms(interactions: DataFrame, *columns: str) -> DataFrame:
     """
     noted = f"transform({words('coalesce(summary, space(1))')}, word -> '#' || word)"
     terms = f"array_distinct(concat(array(''), {noted}, {words('transcript_text')})) AS terms"
-    return transcribed_calls(interactions).selectExpr(*CALL, *columns, terms).dropDuplicates(CALL)
+    # The texts are smaller than the lists of their words, so they are split after the shuffle.
+    texts = transcribed_calls(interactions).dropDuplicates(CALL)
+    return texts.selectExpr(*CALL, *columns, terms)
 
 
 def fit_embedder(examples: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
