@@ -65,7 +65,7 @@ def file_into(calls: DataFrame, cells: DataFrame) -> DataFrame:
         members = _in_blocks(materialize(filed))
         parents = members.select("parent", "blocks").distinct()
         centres = join_skewed(cells, parents, ["parent"], "inner")
-        return _under_nearest(members, materialize(centres)).select(*filed.columns)
+        return _under_nearest(members, materialize(centres), members.count()).select(*filed.columns)
 
     unfiled = calls.selectExpr("interaction_id", "party_id", "unit", "0L AS cell")
     return one_level_down(one_level_down(unfiled))
@@ -159,14 +159,14 @@ def _divide(
 
     A large cell's calls are dealt into blocks, each of which is sent that cell's centres.
     """
-    members = _in_blocks(filed)
+    members, calls = _in_blocks(filed), filed.count()
     part = f"pmod(draw, least(size DIV {calls_per_part} + 1, {parts}))"
     dealt = members.selectExpr("*", f"{last_cell}L + parent * {parts} + 1 + {part} AS cell")
     centre = "min_by(unit, draw)"
     for _ in range(_ROUNDS + 1):
         centres = dealt.groupBy("parent", "blocks", "cell").agg(*named({"centre": centre}))
         centres, centre = materialize(centres), mean_vector("unit", dimensions)
-        dealt = _under_nearest(members, centres)
+        dealt = _under_nearest(members, centres, calls)
     filed = materialize(dealt.select(*filed.columns))
     sizes = filed.groupBy("cell").agg(*named({"calls": "count(*)"}))
     cells = centres.join(sizes, "cell")
@@ -187,8 +187,8 @@ def _in_blocks(filed: DataFrame) -> DataFrame:
     )
 
 
-def _under_nearest(members: DataFrame, centres: DataFrame) -> DataFrame:
-    """Each member with the ``cell`` of its parent whose centre is nearest."""
+def _under_nearest(members: DataFrame, centres: DataFrame, count: int) -> DataFrame:
+    """Each of ``count`` members with the ``cell`` of its parent whose centre is nearest."""
     rows_per_product = 4_096
 
     def matrix(vectors: pa.ChunkedArray) -> np.ndarray:
@@ -207,6 +207,11 @@ def _under_nearest(members: DataFrame, centres: DataFrame) -> DataFrame:
     offered = centres.selectExpr(
         "parent AS home", "explode(sequence(0, blocks - 1)) AS place", "cell", "centre"
     )
+    # Spark merges small tasks but never splits these, so a large book needs more than usual.
+    tasks = math.ceil(count / _CALLS_PER_TASK)
+    if tasks > int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        members = members.repartition(tasks, "parent", "block")
+        offered = offered.repartition(tasks, "home", "place")
     tiles = members.groupBy("parent", "block").cogroup(offered.groupBy("home", "place"))
     return tiles.applyInArrow(assign, f"{members.schema.toNullable().toDDL()}, cell bigint")
 
