@@ -74,11 +74,17 @@ def serve_pages(
     arrived = warehouse.append(HISTORY, interactions, label)
     replies = warehouse.append(layout.MODEL_REPLIES, replies, label)
     jobs = {
-        "ids": partial(KeySet, stack([distinct_calls(arrived), replies]), "interaction_id"),
         "calls": partial(_follow_calls, book, warehouse),
         "replies": partial(_follow_replies, book, warehouse),
     }
-    if is_served := has_pages(warehouse):
+    is_served = has_pages(warehouse)
+    if not is_served and not warehouse.exists(layout.ENRICHED_CALLS):
+        # A new store is built from the whole history, which leaves no call of the batch to read.
+        run_together(warehouse.spark, jobs | {"store": partial(_enrich_history, book, warehouse)})
+        publish_pages(_whole_book(book, warehouse), warehouse)
+        return
+    jobs["ids"] = partial(KeySet, stack([distinct_calls(arrived), replies]), "interaction_id")
+    if is_served:
         jobs |= _preparations(book, warehouse)
     ids = run_together(warehouse.spark, jobs)["ids"]
     readings = _read_calls(warehouse.lookup(layout.KNOWN_CALLS, ids), ids, book, warehouse)

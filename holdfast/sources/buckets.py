@@ -50,6 +50,11 @@ class Buckets:
         """The buckets that hold some slots."""
         return {slot % self.count for slot in slots}
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Bring each bucket's rows together, so that ``write`` makes few files of them."""
+        # Rebalancing spreads the bucket of a very large party over several tasks.
+        return self._numbered(rows).hint("rebalance", self._column).drop(self._column)
+
     def write(
         self, rows: DataFrame, target: Folder, order: Sequence[str], slots: Collection[int] | None
     ) -> None:
@@ -59,10 +64,7 @@ class Buckets:
         """
         if slots is not None and not slots:
             return
-        # Rebalancing spreads the bucket of a very large party over several tasks.
-        dealt = rows.selectExpr("*", f"{slot_of(self.key)} % {self.count} AS {self._column}")
-        dealt = dealt.hint("rebalance", self._column)
-        in_order = dealt.sortWithinPartitions(self._column, *(order or [self.key]))
+        in_order = self._numbered(rows).sortWithinPartitions(self._column, *(order or [self.key]))
         in_order.write.partitionBy(self._column).parquet(target.root)
 
         _, written = self.among(target.names("."))
@@ -73,6 +75,9 @@ class Buckets:
         for number in required - written:
             empty.write.parquet(target.path(self.folder(number)))
 
+    def _numbered(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", f"{slot_of(self.key)} % {self.count} AS {self._column}")
+
     @property
     def _column(self) -> str:
         return f"{self.key}_bucket_of_{self.count}"

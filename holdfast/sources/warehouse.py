@@ -115,15 +115,20 @@ class Warehouse:
 
         Only the buckets of the first key column are read and written. A table that is not in such
         buckets yet, or that is due to be folded, is written whole.
+
+        With many keys, the rows that stay in their buckets are not shuffled, and the new rows get
+        a file of their own there.
         """
         keys, layout = KeySet.of(keys), self._layout(table)
         if layout and layout.key == keys.columns[0] and not self.is_due(table):
             kind, slots = _REPLACE, keys.slots
         else:
             kind, slots, layout = _FOLD, None, Buckets(keys.columns[0], self.fitting_buckets(table))
+        if is_gathered := kind == _REPLACE and keys.has_many:
+            rows = layout.gather(rows)
         if self.exists(table):
             rows = stack([keys.drop(self.read(table, slots=slots)), rows])
-        self._write(table, kind, batch, rows, layout, order, slots)
+        self._write(table, kind, batch, rows, layout, order, slots, is_gathered)
 
     def compact(self, table: str, buckets: int | None = None) -> DataFrame:
         """Fold a table's folders into one snapshot of evenly sized files."""
@@ -298,10 +303,12 @@ class Warehouse:
         layout: Buckets | None,
         order: Sequence[str],
         slots: Collection[int] | None = None,
+        is_gathered: bool = False,
     ) -> _Commit:
         def write(path: str) -> None:
             if layout:
-                layout.write(rows, Folder(self.spark, path), order, slots)
+                gathered = rows if is_gathered else layout.gather(rows)
+                layout.write(gathered, Folder(self.spark, path), order, slots)
             else:
                 (rows.sortWithinPartitions(*order) if order else rows).write.parquet(path)
 
