@@ -117,13 +117,17 @@ class Warehouse:
         buckets yet, or that is due to be folded, is written whole.
 
         With many keys, the rows that stay in their buckets are not shuffled, and the new rows get
-        a file of their own there.
+        a file of their own there. Many keys that would touch every bucket gain nothing from
+        buckets, so without an ``order`` they leave a plain table plain, for fewer keys to lay out.
         """
         keys, layout = KeySet.of(keys), self._layout(table)
+        may_stay_plain = not layout and not order and self.exists(table) and keys.has_many
         if layout and layout.key == keys.columns[0] and not self.is_due(table):
             kind, slots = _REPLACE, keys.slots
         else:
             kind, slots, layout = _FOLD, None, Buckets(keys.columns[0], self.fitting_buckets(table))
+        if may_stay_plain and len(layout.holding(keys.slots)) == layout.count:
+            layout = None
         if is_gathered := kind == _REPLACE and keys.has_many:
             rows = layout.gather(rows)
         if self.exists(table):

@@ -53,3 +53,18 @@ def test_the_first_batch_of_pages_stores_its_calls_once(spark, warehouse, book_o
     published, _ = publish.call_args.args
     assert keyed(published.enriched_calls, "interaction_id", "ai_churn_signal") == {"I": True}
     assert warehouse.version(layout.ENRICHED_CALLS) == 1
+
+
+def test_a_plain_table_is_laid_out_only_by_a_change_that_gains_from_buckets(spark, warehouse):
+    warehouse.publish("t", scores(spark, 3_000, 0))
+    with written_plans() as plans:
+        warehouse.replace("t", scores(spark, 2_000, 1).select("party_id"), scores(spark, 1_500, 1))
+    assert "Exchange hashpartitioning" not in plans[0] and "Sort" not in plans[0]
+    expected = {str(n): int(n < 1_500) for n in range(3_000) if not 1_500 <= n < 2_000}
+    assert stored_scores(warehouse) == expected
+    lost, gained = warehouse.rewritten_since("t", 1, "party_id string")
+    assert (lost.count(), gained.count(), warehouse.snapshot_version("t")) == (3_000, 2_500, 1)
+
+    warehouse.replace("t", scores(spark, 1, 2).select("party_id"), scores(spark, 1, 2))
+    assert stored_scores(warehouse) == expected | {"0": 2}
+    assert all("party_id_bucket_of_" in part for part in warehouse.parts("t"))
