@@ -67,7 +67,10 @@ def renew_standing(book: Book, warehouse: Warehouse) -> None:
 
 def book_of(parties: KeySet, book: Book, warehouse: Warehouse) -> Book:
     """The book of some parties, from their buckets of the standing, the activity and the calls."""
-    standing = materialize(warehouse.lookup(layout.STANDING, parties))
+    standing = warehouse.lookup(layout.STANDING, parties)
+    # A copy spares opening the files again, but each of its readers gets the columns of all parts.
+    if not parties.has_many:
+        standing = materialize(standing)
     parts = {
         name: standing.where(f"{name} IS NOT NULL").select(f"{name}.*")
         for name in standing.columns[1:]

@@ -5,9 +5,11 @@ from unittest import mock
 
 from pyspark.sql import DataFrameWriter
 
-from holdfast.plans import arrivals, layout
+from holdfast.operators.keys import KeySet
+from holdfast.plans import arrivals, layout, standing
 from holdfast.sources.warehouse import Warehouse
-from tests.support import final_plan, keyed, table
+from tests.books import at_risk_couple
+from tests.support import final_plan, keyed, rows_of, table
 
 
 @contextmanager
@@ -68,3 +70,15 @@ def test_a_plain_table_is_laid_out_only_by_a_change_that_gains_from_buckets(spar
     warehouse.replace("t", scores(spark, 1, 2).select("party_id"), scores(spark, 1, 2))
     assert stored_scores(warehouse) == expected | {"0": 2}
     assert all("party_id_bucket_of_" in part for part in warehouse.parts("t"))
+
+
+def test_many_parties_are_rescored_from_just_the_columns_in_use(spark, warehouse, book_of):
+    book = book_of(**at_risk_couple())
+    standing.renew_standing(book, warehouse)
+    for unused in (layout.ACTIVITY, layout.ENRICHED_CALLS):
+        warehouse.publish(unused, scores(spark, 1, 0))
+    parties = KeySet(spark.range(2_000).selectExpr("IF(id = 0, 'A', string(id)) AS party_id"))
+    accounts = standing.book_of(parties, book, warehouse).accounts
+    (scan,) = [line for line in final_plan(accounts).splitlines() if "FileScan" in line]
+    assert "accounts#" in scan and "customers#" not in scan
+    assert rows_of(accounts) == rows_of(book.accounts.where("party_id = 'A'"))
