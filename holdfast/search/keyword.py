@@ -8,7 +8,7 @@ from holdfast.functions.expressions import evaluated_once, literal, named
 from holdfast.functions.text import words
 from holdfast.operators.keys import KeySet
 from holdfast.operators.rows import stack
-from holdfast.operators.skew import join_skewed
+from holdfast.operators.skew import join_skewed, spread_distinct
 from holdfast.search.ranking import ANSWER_DEPTH, Depth, best_hits
 from holdfast.sources.scratch import broadcast_if_small, materialize
 
@@ -31,6 +31,8 @@ DOCUMENT_ROW = "term = ''"
 SATURATION = 1.2
 LENGTH_WEIGHT = 0.75
 
+# About how many documents one task splits into postings and passes on.
+DOCUMENTS_PER_TASK = 250_000
 # About how many pairs of a question and a posting one task adds up and ranks.
 MATCHES_PER_TASK = 250_000
 
@@ -46,9 +48,13 @@ _TIE = 2e-6
 
 
 def documents(interactions: DataFrame) -> DataFrame:
-    """Each interaction that has a summary, once."""
-    summaries = interactions.where("summary IS NOT NULL")
-    return summaries.select("interaction_id", "party_id", "summary").distinct()
+    """Each interaction that has a summary, once.
+
+    A task holds the postings of all its documents while it sorts or shuffles them, so the summaries
+    are counted now, and more of them get more tasks.
+    """
+    summaries = interactions.select("interaction_id", "party_id", "summary")
+    return spread_distinct(summaries.where("summary IS NOT NULL"), DOCUMENTS_PER_TASK)
 
 
 def index_rows(documents: DataFrame) -> DataFrame:

@@ -1,11 +1,14 @@
 """Keyword scoring gives each task a bounded share. Summaries and questions are made up."""
 
 import re
+from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from holdfast.queries import search
-from tests.support import all_plans, write_tables
+from holdfast.search import keyword
+from tests.support import all_plans, assert_same_rows, rows_of, write_tables
 
 SCORERS = [
     search.hybrid_search,
@@ -25,3 +28,38 @@ def test_few_postings_with_many_matches_are_scored_by_several_tasks(spark, tmp_p
     plans = "".join(all_plans(lambda: query(spark, folder)))
     tasks = re.findall(r"hashpartitioning\(interaction_id#\d+, (\d+)\), REPARTITION_BY_NUM", plans)
     assert set(tasks) == {"3"}
+
+
+def largest_task(rows):
+    return max(row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect())
+
+
+@pytest.mark.parametrize("query", [search.answer_context])
+def test_no_task_passes_on_the_postings_of_many_documents(spark, tmp_path, monkeypatch, query):
+    folder = write_tables(
+        tmp_path,
+        interactions=[{"party_id": "P", "summary": "late claim"}] * 1_000,
+        agent_questions=[{"question": "claim"}],
+    )
+    expected = rows_of(query(spark, folder))
+    monkeypatch.setattr(keyword, "DOCUMENTS_PER_TASK", 50)
+    with mock.patch.object(keyword, "_ranked", wraps=keyword._ranked) as ranked:
+        assert_same_rows(rows_of(query(spark, folder)), expected)
+    assert largest_task(ranked.call_args.args[0]) < 100
+
+
+def test_many_copies_of_a_document_are_combined_before_they_are_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr(keyword, "DOCUMENTS_PER_TASK", 100)
+    numbers = spark.range(3_000).selectExpr("IF(id < 1000, 0, id DIV 2) AS number")
+    interactions = numbers.selectExpr(
+        "string(number DIV 2) AS interaction_id",
+        "IF(number % 3 = 0, NULL, 'P') AS party_id",
+        "IF(number % 7 = 1, NULL, concat('claim ', number)) AS summary",
+    )
+    kind = type(interactions)
+    with mock.patch.object(kind, "repartition", autospec=True, side_effect=kind.repartition) as spy:
+        documents = keyword.documents(interactions)
+    expected = interactions.where("summary IS NOT NULL").distinct()
+    assert_same_rows(rows_of(documents), rows_of(expected))
+    assert largest_task(documents) < 100
+    assert largest_task(kind.repartition(*spy.call_args.args)) < 200
