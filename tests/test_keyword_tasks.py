@@ -34,7 +34,7 @@ def largest_task(rows):
     return max(row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect())
 
 
-@pytest.mark.parametrize("query", [search.answer_context])
+@pytest.mark.parametrize("query", [search.answer_context, search.question_answering])
 def test_no_task_passes_on_the_postings_of_many_documents(spark, tmp_path, monkeypatch, query):
     folder = write_tables(
         tmp_path,
